@@ -1,0 +1,124 @@
+"""Stored totals from which profiles are kept current without rereading old input.
+
+A load rewrites only the players or retailers that it touches. The one feature in each profile that
+depends on the whole table is derived when the ledger is read, so it is current for everyone.
+"""
+
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ticketloom.operators.players import (
+    SEEN_VALUE,
+    combine_player_totals,
+    finish_player_profiles,
+    last_day,
+    player_totals,
+    seen_values,
+)
+from ticketloom.operators.retailers import (
+    combine_tallies,
+    finish_retailer_profiles,
+    retailer_totals,
+    span_in_days,
+    tally_claims,
+)
+from ticketloom.runtime import materialize
+from ticketloom.sources.workspace import Workspace
+
+
+def newest_batch_wins(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A merge rule for a ``Table``: of rows with equal keys, keep the highest ``batch_id``."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
+        return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")
+
+    return merge
+
+
+class PlayerLedger:
+    """Each load's player totals, and the dates and games that every player has been seen with.
+
+    All parts of a load, its high-water mark included, are written in one atomic change.
+    """
+
+    def __init__(self, workspace: Workspace) -> None:
+        self._table = workspace.table("player_ledger", partition_by=["part"])
+
+    def exists(self) -> bool:
+        """Whether a first load has been added."""
+        return self._table.exists()
+
+    def add_new_rows(self, transactions: DataFrame) -> None:
+        """Add the rows whose ``loaded_at`` is later than any added before, so repeats do nothing."""
+        number = self._table.commit_count()
+        known_through = self._part("load").agg(F.max("loaded_at")).first()[0] if number else None
+        if known_through is not None:
+            # A literal bound reaches the scan, which then skips the files of earlier loads.
+            bound = F.lit(known_through.isoformat()).cast("timestamp_ntz")
+            transactions = transactions.where(F.col("loaded_at") > bound)
+        if number and transactions.isEmpty():
+            return
+
+        first_seen = seen_values(transactions).distinct()
+        if number:
+            first_seen = first_seen.join(self._part("seen"), SEEN_VALUE, "left_anti")
+        first_seen = materialize(first_seen)
+        parts = {
+            "totals": player_totals(transactions, first_seen).withColumn("load", F.lit(number)),
+            "seen": first_seen,
+            "load": transactions.agg(F.max("loaded_at").alias("loaded_at")),
+        }
+        tagged = (rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
+        self._table.append(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged))
+
+    def profiles(self) -> DataFrame:
+        """Everyone's profile, with the ``action`` of the last load: inserted, updated or kept."""
+        totals, last_load = self._part("totals"), self._table.commit_count() - 1
+        action = (
+            F.when(F.min("load") == last_load, "inserted")
+            .when(F.max("load") == last_load, "updated")
+            .otherwise("kept")
+        )
+        combined = combine_player_totals(totals, action.alias("action"))
+        return finish_player_profiles(combined, last_day(totals), F.col("action"))
+
+    def _part(self, part: str) -> DataFrame:
+        return self._table.read().where(F.col("part") == part)
+
+
+class RetailerLedger:
+    """Every retailer's claims tallied by amount, which keeps percentiles exact, and its totals."""
+
+    def __init__(self, workspace: Workspace, name: str) -> None:
+        self._tallies = workspace.table(f"{name}_tallies", merge=combine_tallies)
+        self._totals = workspace.table(f"{name}_totals", merge=newest_batch_wins("location_id"))
+
+    def exists(self) -> bool:
+        """Whether a first batch has been added."""
+        return self._totals.exists()
+
+    def add(self, claims: DataFrame, batch_id: int) -> None:
+        """Add a batch of claims. Repeating the last batch, even after a stop, is harmless."""
+        token = f"batch {batch_id}"
+        if self._totals.has_applied(token):
+            return
+        fresh = materialize(tally_claims(claims))
+        self._tallies.upsert(fresh, token)
+        touched = fresh.selectExpr("location_id AS touched").distinct()
+        is_touched = F.col("location_id").eqNullSafe(F.col("touched"))
+        tallies = materialize(self._tallies.read(lambda rows: rows.join(touched, is_touched, "semi")))
+        totals = retailer_totals(tallies).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self._totals.upsert(totals, token)
+
+    def span(self) -> Column:
+        """The days between the first and the last claim so far."""
+        return span_in_days(self._totals.read())
+
+    def profiles(self, wanted: Column | None = None) -> DataFrame:
+        """Everyone's profile, or of those whose last ``batch_id`` is ``wanted``."""
+        totals = self._totals.read()
+        return finish_retailer_profiles(totals if wanted is None else totals.where(wanted), self.span())
