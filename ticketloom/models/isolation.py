@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.functions.arrays import stack
+from ticketloom.functions.arrays import in_blocks, stack
 from ticketloom.models.grouped import Fitted, fit_groups
 from ticketloom.operators.metrics import FLAG_THRESHOLD
 from ticketloom.operators.ordered import top_rows
-from ticketloom.operators.points import Points, in_blocks, score_vectors
+from ticketloom.operators.points import Points, score_vectors
 from ticketloom.operators.scaling import Population, Scaling
 from ticketloom.runtime import broadcast_if_small, local_table, materialize
 

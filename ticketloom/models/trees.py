@@ -11,9 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 
+from ticketloom.functions.arrays import in_blocks
+
 # No bin lies above this cut, so a node that has it sends every row to the left.
 NO_SPLIT = 255
-_ROWS_PER_PREDICTION = 64
+_ROWS_PER_PREDICTION = 32
+_SLOTS_AT_ONCE = 32768
 
 
 @dataclass(frozen=True)
@@ -78,19 +81,18 @@ def fit_ensembles(
     position = np.concatenate([np.arange(size) for size in sizes])
     base = np.array([target.mean() for _, target in problems])
     residual = np.concatenate([target for _, target in problems]) - base[owner]
-    widths = bins.max(axis=0).astype(int) + 1
+    by_column = np.ascontiguousarray(bins.T)
 
     shape = (settings.trees, len(problems), 2**settings.depth)
     feature, cut = np.zeros(shape, np.int16), np.full(shape, NO_SPLIT, np.uint8)
     leaf_value = np.zeros(shape)
-    n_columns = max(1, int(settings.column_fraction * len(widths)))
+    n_columns = max(1, int(settings.column_fraction * len(by_column)))
     for tree in range(settings.trees):
         random = np.random.default_rng([settings.seed, tree])
-        columns = random.permutation(len(widths))[:n_columns]
+        columns = random.permutation(len(by_column))[:n_columns]
         drawn = np.flatnonzero(random.random(max(sizes))[position] < settings.row_fraction)
-        column, cut[tree], gain = _grow(
-            bins[drawn][:, columns], widths[columns], residual[drawn], owner[drawn], shape, settings
-        )
+        offered = by_column[columns].take(drawn, axis=1)
+        column, cut[tree], gain = _grow(offered, residual[drawn], owner[drawn], len(sizes), settings)
         feature[tree] = columns[column]
         if settings.max_leaves is not None:
             _keep_best_first(cut[tree], gain, settings.max_leaves)
@@ -136,41 +138,41 @@ def _leaves(
 
 
 def _grow(
-    bins: np.ndarray,
-    widths: np.ndarray,
-    residual: np.ndarray,
-    owner: np.ndarray,
-    shape: tuple[int, int, int],
-    settings: TreeSettings,
+    bins: np.ndarray, residual: np.ndarray, owner: np.ndarray, n_problems: int, settings: TreeSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Grow one tree per problem, level by level; returns each node's column, cut and gain."""
-    _, n_problems, n_leaves = shape
-    column = np.zeros((n_problems, n_leaves), int)
+    """Grow one tree per problem, level by level; returns each node's column, cut and gain.
+
+    ``bins`` has one row per column here, and one column per data row.
+    """
+    column = np.zeros((n_problems, 2**settings.depth), int)
     cut, gain = np.full(column.shape, NO_SPLIT), np.zeros(column.shape)
 
     # The bins of all columns lie side by side in one row of histogram slots per node.
+    widths = bins.max(axis=1, initial=0).astype(int) + 1
     first_slot = np.cumsum(widths) - widths
     slot_column = np.repeat(np.arange(len(widths)), widths)
-    slots = np.ascontiguousarray(bins) + first_slot
-    # A tally is a row count in its low half and an integer-scaled residual in its high half.
+    slots = bins + first_slot.astype(np.int32)[:, None]
+    # A tally is a pair of 32-bit integers, a row count and a scaled residual, added as one number.
     # Integer sums are exact, which keeps problems that share an array independent.
     magnitude = np.bincount(owner, np.abs(residual), n_problems)
-    scaled = residual / np.where(magnitude > 0, magnitude, 1)[owner] * 2**30
+    scaled = residual * (2**30 / np.maximum(magnitude, 1e-200))[owner]
     tally = (np.rint(scaled).astype(np.int64) << 32) + 1
 
-    def left_of_each_cut(rows: np.ndarray, node: np.ndarray, n_nodes: int) -> np.ndarray:
-        histogram = np.zeros((n_nodes, len(slot_column)), np.int64)
-        cells = slots.take(rows, axis=0) + (node * len(slot_column))[:, None]
-        np.add.at(histogram.ravel(), cells.ravel(), tally[rows].repeat(len(widths)))
+    def tally_left_of_cuts(rows: np.ndarray, node: np.ndarray, out: np.ndarray) -> None:
+        histogram = np.zeros(out.shape[1:], "<i8")
+        cells = slots.take(rows, axis=1) + node * len(slot_column)
+        np.add.at(histogram.ravel(), cells.ravel(), np.tile(tally[rows], len(widths)))
         # Taking the node's total off at each new column restarts the running sum there.
         histogram[:, first_slot[1:]] -= histogram[:, : widths[0]].sum(axis=1, keepdims=True)
-        return histogram.cumsum(axis=1)
+        pairs = histogram.cumsum(axis=1, out=histogram).view("<i4")
+        out[0], out[1] = pairs[:, ::2], pairs[:, 1::2]
 
     rows, node = np.arange(len(owner)), owner
     problem, place = np.arange(n_problems), np.ones(n_problems, int)
-    left = left_of_each_cut(rows, node, n_problems)
+    left = np.empty((2, n_problems, len(slot_column)), np.int32)
+    tally_left_of_cuts(rows, node, left)
     for level in range(1, settings.depth + 1):
-        best, best_gain, left_is_smaller = _best_cuts(left, settings)
+        best, best_gain, left_is_smaller = _best_cuts(*left, settings)
         splits = best_gain > 0
         problem, place, best = problem[splits], place[splits], best[splits]
         column[problem, place] = slot_column[best]
@@ -179,13 +181,19 @@ def _grow(
         if level == settings.depth or not len(best):
             break
 
-        # Only the smaller child is tallied; its sibling is what remains of the parent.
-        stays = splits[node]
-        rows, node = rows[stays], (np.cumsum(splits) - 1)[node[stays]]
+        stays = np.flatnonzero(splits.take(node))
+        rows, node = rows.take(stays), (np.cumsum(splits) - 1).take(node.take(stays))
         left_is_smaller = left_is_smaller[splits]
-        in_larger = (slots[rows, slot_column[best][node]] > best[node]) == left_is_smaller[node]
-        smaller = left_of_each_cut(rows[~in_larger], node[~in_larger], len(best))
-        left = np.concatenate([smaller, left[splits] - smaller])
+        own_slot = slots.take((slot_column[best] * len(owner)).take(node) + rows)
+        in_larger = (own_slot > best.take(node)) == left_is_smaller.take(node)
+        in_smaller = np.flatnonzero(~in_larger)
+        # Only the smaller child is tallied; its sibling is what remains of the parent.
+        parents, left = left, np.empty((2, 2 * len(best), len(slot_column)), np.int32)
+        smaller, larger = left[:, : len(best)], left[:, len(best) :]
+        tally_left_of_cuts(rows.take(in_smaller), node.take(in_smaller), smaller)
+        for parent, sibling in zip(parents, larger):
+            parent.take(np.flatnonzero(splits), axis=0, out=sibling, mode="clip")
+        larger -= smaller
         node = node + in_larger * len(best)
         problem = np.concatenate([problem, problem])
         place = np.concatenate([2 * place + ~left_is_smaller, 2 * place + left_is_smaller])
@@ -193,19 +201,37 @@ def _grow(
 
 
 def _best_cuts(
-    left: np.ndarray, settings: TreeSettings
+    count: np.ndarray, total: np.ndarray, settings: TreeSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: the most gainful slot, its gain, and whether fewer rows lie to its left."""
-    count = left.astype(np.int32).astype(np.float32)
-    total = (left >> 32).astype(np.int32).astype(np.float32)
-    right_count, right_total = count[:, -1:] - count, total[:, -1:] - total
-    penalty = np.float32(max(settings.leaf_penalty, 1e-9))
-    score = total**2 / (count + penalty) + right_total**2 / (right_count + penalty)
-    unsplit = score[:, -1].copy()
-    score *= np.minimum(count, right_count) >= settings.min_leaf_rows
-    best = (np.arange(len(score)), score.argmax(axis=1))
-    # The margin keeps single-precision noise from passing as a gain.
-    return best[1], score[best] - unsplit * (1 + 1e-6), count[best] <= right_count[best]
+    """Per node: the most gainful slot, its gain, and whether fewer rows lie to its left.
+
+    With weights a and b on the two sides, a cut gains (a + b) * excess^2 / (a * b) plus a constant,
+    where the excess is what the left residuals sum to beyond their share.
+    """
+    penalty, nodes = max(settings.leaf_penalty, 1e-9), np.arange(len(count))
+    weight = count[:, -1:] + 2 * penalty
+    mean = total[:, -1:] / weight
+    lightest = settings.min_leaf_rows - 0.5 + penalty
+    least_product = np.where(weight > 2 * lightest, lightest * (weight - lightest), np.inf)
+    per_node = np.array([weight, mean, least_product], np.float32)
+
+    best = np.empty(len(count), int)
+    for block in in_blocks(len(count), _SLOTS_AT_ONCE // count.shape[1] + 1):
+        block_weight, block_mean, block_least = per_node[:, block]
+        a, score = count[block].astype(np.float32), total[block].astype(np.float32)
+        a += penalty
+        score -= a * block_mean
+        a *= block_weight - a
+        score *= score
+        score *= a >= block_least
+        score /= np.maximum(a, 1, out=a)
+        best[block] = score.argmax(axis=1)
+
+    n, n_left, residual, on_left = count[:, -1], count[nodes, best], total[:, -1], total[nodes, best]
+    sides = np.array([on_left, residual - on_left, residual], float)
+    fit = sides**2 / (np.array([n_left, n - n_left, n]) + penalty)
+    is_allowed = np.minimum(n_left, n - n_left) >= settings.min_leaf_rows
+    return best, is_allowed * (fit[0] + fit[1] - fit[2] * (1 + 1e-9)), 2 * n_left <= n
 
 
 def _keep_best_first(cut: np.ndarray, gain: np.ndarray, max_leaves: int) -> None:

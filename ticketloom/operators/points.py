@@ -87,11 +87,6 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T
 
 
-def in_blocks(count: int, size: int) -> Iterator[slice]:
-    """Slices that cover ``count`` rows, to keep intermediate matrices within the CPU cache."""
-    return (slice(start, start + size) for start in range(0, count, size))
-
-
 def _sum_into_row(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     first = next(parts, None)
     if first is not None:
