@@ -13,7 +13,7 @@ from ticketloom.functions.arrays import in_blocks, stack, values_of
 from ticketloom.functions.numeric import hash_fraction, or_zero
 from ticketloom.models.kmeans import KMeansSettings, fit_kmeans, nearest_centre
 from ticketloom.operators.players import PLAYER_FEATURES
-from ticketloom.operators.points import Points, squared_distances
+from ticketloom.operators.points import Points, distance_factors
 from ticketloom.operators.scaling import Population, Scaling
 from ticketloom.runtime import materialize, task_count
 
@@ -142,8 +142,8 @@ def mean_silhouette(
 
 
 def _distance_sums(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
-    sums = np.empty(len(vectors))
-    for block in in_blocks(len(vectors), 256):
-        squared = squared_distances(vectors[block], others)
+    (left, right), sums = distance_factors(vectors, others), np.empty(len(vectors))
+    for block in in_blocks(len(vectors), 16):
+        squared = left[block] @ right
         sums[block] = np.sqrt(np.abs(squared, out=squared), out=squared).sum(axis=1)
     return sums

@@ -142,7 +142,7 @@ def _grow(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Grow one tree per problem, level by level; returns each node's column, cut and gain.
 
-    ``bins`` has one row per column here, and one column per data row.
+    ``bins`` comes transposed, with one row per feature.
     """
     column = np.zeros((n_problems, 2**settings.depth), int)
     cut, gain = np.full(column.shape, NO_SPLIT), np.zeros(column.shape)
@@ -151,7 +151,7 @@ def _grow(
     widths = bins.max(axis=1, initial=0).astype(int) + 1
     first_slot = np.cumsum(widths) - widths
     slot_column = np.repeat(np.arange(len(widths)), widths)
-    slots = bins + first_slot.astype(np.int32)[:, None]
+    slots = np.ascontiguousarray((bins + first_slot.astype(np.int32)[:, None]).T)
     # A tally is a pair of 32-bit integers, a row count and a scaled residual, added as one number.
     # Integer sums are exact, which keeps problems that share an array independent.
     magnitude = np.bincount(owner, np.abs(residual), n_problems)
@@ -160,8 +160,10 @@ def _grow(
 
     def tally_left_of_cuts(rows: np.ndarray, node: np.ndarray, out: np.ndarray) -> None:
         histogram = np.zeros(out.shape[1:], "<i8")
-        cells = slots.take(rows, axis=1) + node * len(slot_column)
-        np.add.at(histogram.ravel(), cells.ravel(), np.tile(tally[rows], len(widths)))
+        for block in in_blocks(len(rows), _SLOTS_AT_ONCE // len(widths)):
+            cells = slots.take(rows[block], axis=0).ravel()
+            cells = cells + (node[block] * len(slot_column)).repeat(len(widths))
+            np.add.at(histogram.ravel(), cells, tally.take(rows[block]).repeat(len(widths)))
         # Taking the node's total off at each new column restarts the running sum there.
         histogram[:, first_slot[1:]] -= histogram[:, : widths[0]].sum(axis=1, keepdims=True)
         pairs = histogram.cumsum(axis=1, out=histogram).view("<i4")
@@ -184,7 +186,7 @@ def _grow(
         stays = np.flatnonzero(splits.take(node))
         rows, node = rows.take(stays), (np.cumsum(splits) - 1).take(node.take(stays))
         left_is_smaller = left_is_smaller[splits]
-        own_slot = slots.take((slot_column[best] * len(owner)).take(node) + rows)
+        own_slot = slots.take(rows * len(widths) + slot_column[best].take(node))
         in_larger = (own_slot > best.take(node)) == left_is_smaller.take(node)
         in_smaller = np.flatnonzero(~in_larger)
         # Only the smaller child is tallied; its sibling is what remains of the parent.

@@ -111,28 +111,29 @@ def _share_for_recall(
 
 
 def _bound_kth_distance(queries: pa.RecordBatch, tile: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    squared, error = rough_squared_distances(stack(queries["vector"]), stack(tile["vector"]))
-    kth = np.partition(squared, k - 1, axis=1)[:, k - 1] if tile.num_rows >= k else np.inf
-    bound, nearest = np.sqrt(kth + error), np.sqrt(squared.min(axis=1) + error)
+    bound, nearest = np.full((2, queries.num_rows), np.inf)
+    for rows, squared, error in rough_squared_distances(queries, tile):
+        nearest[rows] = np.sqrt(squared.min(axis=1) + error[:, 0])
+        if tile.num_rows >= k:
+            bound[rows] = _kth_distance(squared, error, k)[:, 0]
     return queries.append_column("bound", pa.array(bound)).append_column("nearest", pa.array(nearest))
 
 
-def _closest_in_tile(queries: pa.RecordBatch, tile: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    """Each query's ``k`` closest points of the tile, as far as they are within its bound."""
-    left, right = stack(queries["vector"]), stack(tile["vector"])
-    squared, error = rough_squared_distances(left, right)
-
-    def no_farther_than(distance: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
-        return squared[rows] <= ((distance + 2 * _TIE) ** 2 + error[rows])[:, None]
+def _kth_distance(squared: np.ndarray, error: np.ndarray, k: int) -> np.ndarray:
+    return np.sqrt(np.partition(squared, k - 1, axis=1)[:, k - 1 : k] + error)
 
-    is_candidate = no_farther_than(values_of(queries, "bound"), slice(None))
-    crowded = np.flatnonzero(np.count_nonzero(is_candidate, axis=1) > 2 * k)
-    if len(crowded):
-        kth = np.partition(squared[crowded], k - 1, axis=1)[:, k - 1]
-        is_candidate[crowded] &= no_farther_than(np.sqrt(kth + error[crowded]), crowded)
 
-    query, point = np.nonzero(is_candidate)
-    distance = exact_distances(left[query], right[point])
+def _closest_in_tile(queries: pa.RecordBatch, tile: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """Each query's ``k`` closest points of the tile, as far as they are within its bound."""
+    bound = values_of(queries, "bound")[:, None]
+    is_candidate = np.empty((queries.num_rows, tile.num_rows), bool)
+    for rows, squared, error in rough_squared_distances(queries, tile):
+        is_candidate[rows] = squared <= (bound[rows] + 2 * _TIE) ** 2 + error
+        if np.count_nonzero(is_candidate[rows]) > 2 * k * len(squared):
+            is_candidate[rows] &= squared <= (_kth_distance(squared, error, k) + 2 * _TIE) ** 2 + error
+
+    query, point = np.divmod(np.flatnonzero(is_candidate), tile.num_rows)
+    distance = exact_distances(stack(queries["vector"])[query], stack(tile["vector"])[point])
     tie_class = np.rint(distance / _TIE)
     # The sort is stable and tiles are ordered by id, so ties already go to the smaller id.
     order = np.lexsort((tie_class, query))
