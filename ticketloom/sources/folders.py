@@ -7,7 +7,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = path
+        self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -36,7 +36,7 @@ class Folder:
         finally:
             stream.close()
         if not self._files.rename(draft, self._at(name)):
-            raise OSError(f"could not create {self._path}/{name}")
+            raise OSError(f"could not create {self.path}/{name}")
 
     def _at(self, name: str):
-        return self._hadoop_path(f"{self._path}/{name}")
+        return self._hadoop_path(f"{self.path}/{name}")
