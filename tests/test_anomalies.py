@@ -9,14 +9,10 @@ from tests import brute_force
 from tests.support import column, copy_tables, deliver, in_order, population_of
 from ticketloom.errors import NotConvergedError
 from ticketloom.models.detectors import DETECTORS, elliptic_envelope, one_class_svm
-from ticketloom.models.isolation import (
-    Forest,
-    IsolationDetector,
-    fit_isolation,
-    with_fixed_scale_scores,
-)
+from ticketloom.models.isolation import IsolationDetector, fit_isolation, with_fixed_scale_scores
 from ticketloom.models.one_class import OneClassSettings
 from ticketloom.models.robust import RobustSettings
+from ticketloom.models.trees import Ensemble
 from ticketloom.operators.metrics import evaluate_detectors
 from ticketloom.operators.scaling import Scaling
 from ticketloom.plans import anomalies as jobs
@@ -100,7 +96,7 @@ def test_equal_profiles_are_all_scored_alike(spark, name):
     ("decision", "verdict"), [(0.05, (0.4167, False)), (-0.15, (0.75, True)), (0.4, (0, False))]
 )
 def test_the_fixed_scale(spark, decision, verdict):
-    always_half = Forest(np.zeros((1, 1), int), np.zeros((1, 1)), np.ones((1, 1)))
+    always_half = Ensemble(0.0, np.zeros((1, 1), int), np.zeros((1, 1)), np.ones((1, 1)))
     detector = IsolationDetector(Scaling.identity(["id"]), always_half, 0.5 + decision, 0.6)
     scored = with_fixed_scale_scores(spark.range(1), detector)
     assert scored.select("anomaly_score", "is_flagged").first() == verdict

@@ -14,7 +14,7 @@ from tests.support import in_order
 from ticketloom.models.boosting import fit_boosted, predict_boosted
 from ticketloom.models.grouped import fit_groups
 from ticketloom.models.trees import TreeSettings, fit_ensembles
-from ticketloom.runtime import MAX_GROUP_ROWS_SETTING, materialize
+from ticketloom.runtime import MAX_GROUP_ROWS_SETTING
 
 QUICK = TreeSettings(trees=30, depth=3, learning_rate=0.3)
 
@@ -84,14 +84,18 @@ def test_partitioning_and_sharding_do_not_change_predictions(spark, configure):
     assert list(plain.p.isna()) == list((plain.n == 0) | (plain.group == "new"))
 
 
-def test_a_group_too_large_for_a_task_is_fitted_by_the_cluster(spark, configure):
+@pytest.mark.parametrize("size", [1200, 7000], ids=["one stage", "three stages"])
+def test_a_group_too_large_for_a_task_is_boosted_in_shards(spark, configure, size):
+    def predictions(rows):
+        models = fit_boosted(rows.where("n >= 50"), ["group"], ["n"], list("abc"), "y", QUICK)
+        return in_order(predict_boosted(rows.where("n < 50"), models, ["group"], "abc", "p"))
+
     configure(MAX_GROUP_ROWS_SETTING, 400)
-    rows = frame(spark, {"large": 1200, "small": 400})
-    few_trees = replace(QUICK, trees=8, learning_rate=0.5, column_fraction=1.0)
-    models = fit_boosted(rows.where("n >= 50"), ["group"], ["n"], list("abc"), "y", few_trees)
-    found = in_order(predict_boosted(rows.where("n < 50"), materialize(models), ["group"], "abc", "p"))
+    rows = frame(spark, {"large": size, "small": 400})
+    found = predictions(rows)
     errors = (found.p - found.y).abs().groupby(found.group).mean()
-    assert len(errors) == 2 and (errors < 0.15 * found.y.std()).all()
+    assert len(errors) == 2 and (errors < 0.1 * found.y.std()).all()
+    np.testing.assert_array_equal(found.p, predictions(rows.repartition(3)).p)
 
 
 def test_a_failing_group_stops_no_other(spark):

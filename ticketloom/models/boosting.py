@@ -1,36 +1,34 @@
-"""Gradient-boosted trees with one model per group of rows.
+"""Gradient-boosted trees: one model per group of rows, or one model over very many rows.
 
 Groups that fit in a task, such as the history of one game, are fitted side by side across the
-cluster. A larger group is never gathered: MLlib fits it with the whole cluster. Both ways give the
-same kind of ``payload``.
+cluster. Anything larger is never gathered but boosted in shards. Both give the same ``payload``.
 """
 
 import math
 import time
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.arrays import from_bytes, matrix_of, to_bytes, values_of
 from ticketloom.functions.lags import LagFeatures
-from ticketloom.models.grouped import Fitted, apply_models, fit_groups_together
-from ticketloom.models.trees import NO_SPLIT, Ensemble, TreeSettings, fit_ensembles
-from ticketloom.runtime import (
-    local_table,
-    materialize,
-    max_group_rows,
-    new_shared_path,
-    task_count,
-)
+from ticketloom.models.grouped import Fitted, apply_models, fit_partitioned_groups
+from ticketloom.models.trees import Ensemble, TreeSettings, fit_ensembles
+from ticketloom.operators.points import score_vectors
+from ticketloom.runtime import local_table, materialize_by, max_group_rows, spread
 
 _ROWS_AT_ONCE = 8000
 
+# How many shards grow trees at the same time, and the fewest rows that are worth a shard.
+_SHARDS_AT_ONCE = 8
+_SMALLEST_SHARD = 1000
+
 
 def fit_boosted(
     rows: DataFrame,
@@ -45,23 +43,64 @@ def fit_boosted(
     ``order`` must be strict within a group. It fixes which rows each tree samples, so a model
     depends on its own rows alone and reruns agree.
     """
-
-    def fit(groups: list[pa.Table]) -> list[Fitted]:
-        problems = [(matrix_of(group, features), values_of(group, target)) for group in groups]
-        return [{"payload": to_bytes(model._asdict())} for model in fit_ensembles(problems, settings)]
-
-    rows = rows.select(*dict.fromkeys([*keys, *order, *features, target]))
-    sizes = rows.groupBy(*keys).count()
-    large_models = []
-    for group in sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).collect():
-        is_member = reduce(lambda a, b: a & b, (F.col(key) == group[key] for key in keys))
-        model = _fit_large(rows.where(is_member), group["count"], order, features, target, settings)
-        large_models.append(model.withColumns({key: F.lit(group[key]) for key in keys}))
+    spark, large_models = rows.sparkSession, []
+    for group in rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(spark)).collect():
+        is_member = reduce(and_, (F.col(key) == group[key] for key in keys))
+        started, payload, failure = time.perf_counter(), None, None
+        try:
+            model = fit_boosted_in_shards(rows.where(is_member), order, features, target, settings)
+            payload = to_bytes(model._asdict())
+        except ArithmeticError as error:
+            failure = str(error)
+        outcome = (payload, time.perf_counter() - started, failure)
+        fitted = local_table(spark, [outcome], "payload binary, fit_seconds double, failure string")
+        large_models.append(fitted.withColumns({key: F.lit(group[key]) for key in keys}))
         rows = rows.where(~is_member)
-    small_models = fit_groups_together(rows, keys, order, fit, "payload binary", _ROWS_AT_ONCE)
+    small_models = _fit_in_tasks(spread(rows, *keys), keys, order, features, target, settings)
     return reduce(DataFrame.unionByName, large_models, small_models)
 
 
+def fit_boosted_in_shards(
+    rows: DataFrame,
+    order: Sequence[str],
+    features: Sequence[str],
+    target: str,
+    settings: TreeSettings,
+) -> Ensemble | None:
+    """Fit one model on any number of rows; None if there are no rows.
+
+    The rows are dealt into shards of bounded size, a few of which make a stage. In each stage every
+    shard boosts the residuals of the model so far, and the model gains the average of their trees.
+    The boosting steps are divided among the stages, so each row is read once and the model does
+    not grow with the data. Agreeing on every split instead would take a pass per tree and level.
+    """
+    n_rows = rows.count()
+    if n_rows == 0:
+        return None
+    needed = math.ceil(n_rows / max_group_rows(rows.sparkSession))
+    stages = min(math.ceil(needed / _SHARDS_AT_ONCE), settings.trees)
+    width = max(math.ceil(needed / stages), min(n_rows // _SMALLEST_SHARD, _SHARDS_AT_ONCE))
+    dealt = F.pmod(F.xxhash64(*order), F.lit(stages * width)).cast("int")
+    rows = rows.withColumns({"stage": F.floor(dealt / width), "shard": dealt % width})
+    if stages > 1:
+        rows = materialize_by(rows, "stage")
+
+    parts: list[Ensemble] = []
+    for stage, steps in enumerate(np.array_split(range(settings.trees), stages)):
+        residual = F.col(target)
+        if parts:
+            residual -= score_vectors(_total(parts).predict, F.array(*features))
+        shards = rows.where(F.col("stage") == stage).withColumn("_residual", residual)
+        own = replace(settings, trees=len(steps), seed=settings.seed + stage)
+        shards = shards.repartitionById(width, "shard")
+        fits = _fit_in_tasks(shards, ["shard"], order, features, "_residual", own).collect()
+        for fit in fits:
+            if fit.failure is not None:
+                raise ArithmeticError(fit.failure)
+        parts.append(Ensemble.weighted_sum(list(map(_load, fits)), [1 / len(fits)] * len(fits)))
+    return _total(parts)
+
+
 def predict_boosted(
     rows: DataFrame,
     models: DataFrame,
@@ -126,68 +165,22 @@ def _load(model: Fitted) -> Ensemble:
     return Ensemble(**from_bytes(model["payload"]))
 
 
-def _fit_large(
+def _total(parts: Sequence[Ensemble]) -> Ensemble:
+    return Ensemble.weighted_sum(parts, [1] * len(parts))
+
+
+def _fit_in_tasks(
     rows: DataFrame,
-    n_rows: int,
+    keys: Sequence[str],
     order: Sequence[str],
     features: Sequence[str],
     target: str,
     settings: TreeSettings,
 ) -> DataFrame:
-    """Fit one model with MLlib. It has no leaf penalty, and meets a leaf cap by growing less deep."""
-    spark, started = rows.sparkSession, time.perf_counter()
-    # MLlib samples by partition and position, so both are made repeatable.
-    examples = (
-        rows.repartition(task_count(spark, n_rows, 25_000, 500_000), *order)
-        .sortWithinPartitions(*order)
-        .select(array_to_vector(F.array(*features)).alias("features"), F.col(target).alias("label"))
-    )
-    depth = min(settings.depth, int(math.log2(settings.max_leaves or 2**settings.depth)))
-    model = GBTRegressor(
-        maxIter=settings.trees,
-        maxDepth=depth,
-        # MLlib fits the full gradient of the squared error, which is twice the residual.
-        stepSize=settings.learning_rate / 2,
-        subsamplingRate=settings.row_fraction,
-        featureSubsetStrategy=str(float(settings.column_fraction)),
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=settings.bins,
-        seed=settings.seed,
-    ).fit(materialize(examples))
-    payload = to_bytes(_to_ensemble(rows, model, depth)._asdict())
-    fitted = (payload, time.perf_counter() - started, None)
-    return local_table(spark, [fitted], "payload binary, fit_seconds double, failure string")
-
-
-def _to_ensemble(rows: DataFrame, model: GBTRegressionModel, depth: int) -> Ensemble:
-    """Read MLlib's trees from their saved form; their number and depth bound the node count."""
-    folder = new_shared_path(rows.sparkSession, "trees")
-    model.save(folder)
-    saved = rows.sparkSession.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    nodes = {(node.treeID, node.id): node for node in saved.collect()}
-
-    edges = np.full((model.numFeatures, NO_SPLIT), np.inf)
-    splits = [node.split for node in nodes.values() if node.leftChild >= 0]
-    for column, own in enumerate(edges):
-        used = {s.leftCategoriesOrThreshold[0] for s in splits if s.featureIndex == column}
-        own[: len(used)] = sorted(used)
-
-    weights = model.treeWeights
-    shape = (len(weights), 2**depth)
-    feature, cut = np.zeros(shape, np.int16), np.full(shape, NO_SPLIT, np.uint8)
-    leaf_value = np.zeros(shape)
-
-    def place(tree: int, node: Row, position: int) -> None:
-        if node.leftChild < 0:
-            leftmost_leaf = (position << (depth + 1 - position.bit_length())) - 2**depth
-            leaf_value[tree, leftmost_leaf] = weights[tree] * node.prediction
-            return
-        column, threshold = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]
-        feature[tree, position] = column
-        cut[tree, position] = np.searchsorted(edges[column], threshold)
-        place(tree, nodes[tree, node.leftChild], 2 * position)
-        place(tree, nodes[tree, node.rightChild], 2 * position + 1)
-
-    for tree in range(len(weights)):
-        place(tree, nodes[tree, 0], 1)
-    return Ensemble(0.0, edges, feature, cut, leaf_value)
+    def fit(groups: list[pa.Table]) -> list[Fitted]:
+        problems = [(matrix_of(group, features), values_of(group, target)) for group in groups]
+        models = fit_ensembles(problems, settings)
+        return [{"payload": to_bytes(model._asdict())} for model in models]
+
+    rows = rows.select(*keys, *order, *features, target)
+    return fit_partitioned_groups(rows, keys, order, fit, "payload binary", _ROWS_AT_ONCE)

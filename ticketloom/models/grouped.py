@@ -12,7 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ticketloom.functions.arrays import groups_of, key_of
-from ticketloom.runtime import materialize, max_group_rows, spread
+from ticketloom.operators.skew import with_shards
+from ticketloom.runtime import max_group_rows, spread
 
 Fitted = Mapping[str, Any]
 
@@ -31,10 +32,11 @@ def fit_groups(
 
     A group must fit in a task. Arithmetic that fails marks its own group and stops no other.
     """
-    return fit_groups_together(rows, keys, order, lambda groups: [fit(groups[0])], columns, 1)
+    rows = spread(rows, *keys)
+    return fit_partitioned_groups(rows, keys, order, lambda groups: [fit(groups[0])], columns, 1)
 
 
-def fit_groups_together(
+def fit_partitioned_groups(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
@@ -42,7 +44,10 @@ def fit_groups_together(
     columns: str,
     rows_at_once: int,
 ) -> DataFrame:
-    """Like ``fit_groups``, for a ``fit`` that is faster if it gets several groups in one call."""
+    """Like ``fit_groups``, for rows that are already partitioned by their keys.
+
+    ``fit`` gets as many groups in one call as it takes to reach ``rows_at_once``.
+    """
     outputs = StructType.fromDDL(f"{columns}, fit_seconds double, failure string")
     schema = StructType([*(rows.schema[key] for key in keys), *outputs])
     arrow_schema = to_arrow_schema(schema)
@@ -66,7 +71,7 @@ def fit_groups_together(
         for groups in _bundles(groups_of(batches, keys), rows_at_once):
             yield pa.RecordBatch.from_pylist(attempt(groups), arrow_schema)
 
-    return spread(rows, *keys).sortWithinPartitions(*keys, *order).mapInArrow(fit_partition, schema)
+    return rows.sortWithinPartitions(*keys, *order).mapInArrow(fit_partition, schema)
 
 
 def apply_models(
@@ -79,8 +84,7 @@ def apply_models(
 ) -> DataFrame:
     """Set the double columns ``outputs`` from each group's model, or to null if it has none.
 
-    If groups can be large, name a column to ``shard_by``. A group is then cut by that column's
-    hash into as many shards as its size calls for, and each shard gets a copy of the model.
+    If groups can be large, name a column to ``shard_by``; each shard gets a copy of the model.
     """
     kept = [name for name in rows.columns if name not in outputs]
     added = StructType.fromDDL(", ".join(f"{name} double" for name in outputs))
@@ -95,20 +99,11 @@ def apply_models(
         return result
 
     if shard_by is not None:
-        rows, models = _with_shards(rows, models, list(keys), shard_by)
+        shard_rows = max(max_group_rows(rows.sparkSession) // _APPLY_COST, 1)
+        rows, models = with_shards(rows, models, keys, shard_by, shard_rows)
         keys = [*keys, "shard"]
-    return rows.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInArrow(apply_to_group, schema)
-
-
-def _with_shards(
-    rows: DataFrame, models: DataFrame, keys: list[str], shard_by: str
-) -> tuple[DataFrame, DataFrame]:
-    shard_rows = max(max_group_rows(rows.sparkSession) // _APPLY_COST, 1)
-    shards = materialize(rows.groupBy(*keys).agg(F.ceil(F.count("*") / shard_rows).alias("shards")))
-    return (
-        rows.join(shards, keys).withColumn("shard", F.pmod(F.xxhash64(shard_by), "shards")),
-        models.join(shards, keys).withColumn("shard", F.expr("explode(sequence(0, shards - 1))")),
-    )
+    groups = spread(rows, *keys).groupBy(*keys)
+    return groups.cogroup(models.groupBy(*keys)).applyInArrow(apply_to_group, schema)
 
 
 def _bundles(groups: Iterable[pa.Table], rows_at_once: int) -> Iterator[list[pa.Table]]:

@@ -3,15 +3,15 @@
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.functions.arrays import in_blocks, stack
+from ticketloom.functions.arrays import stack
 from ticketloom.models.grouped import Fitted, fit_groups
+from ticketloom.models.trees import Ensemble
 from ticketloom.operators.metrics import FLAG_THRESHOLD
 from ticketloom.operators.ordered import top_rows
 from ticketloom.operators.points import Points, score_vectors
@@ -35,76 +35,25 @@ class ForestSettings:
     seed: int = 42
 
 
-class Forest(NamedTuple):
-    """One row per tree, in heap order. A node that doesn't split sends every point to the left."""
-
-    feature: np.ndarray
-    cut: np.ndarray
-    relative_path: np.ndarray
-
-    @classmethod
-    def grow(cls, points: Points, settings: ForestSettings) -> "Forest":
-        """Grow the trees in parallel. Their size depends on the settings, not on the data."""
-        per_tree = min(settings.rows_per_tree, points.size)
-        pool_size = min(settings.trees * per_tree, points.size)
-        pool = points.sample_rows(pool_size, settings.seed).select(
-            "vector", F.row_number().over(Window.orderBy("draw", "id")).alias("place")
-        )
-        random = np.random.default_rng(settings.seed)
-        picks = [
-            (tree, random.choice(pool_size, per_tree, replace=False) + 1)
-            for tree in range(settings.trees)
-        ]
-        drawn = (
-            local_table(pool.sparkSession, picks, "tree int, places array<int>")
-            .select("tree", F.explode("places").alias("place"))
-            .join(broadcast_if_small(pool, pool_size), "place")
-        )
-
-        def grow_tree(rows: pa.Table) -> Fitted:
-            own_random = np.random.default_rng([settings.seed, rows["tree"][0].as_py()])
-            return _grow_tree(stack(rows["vector"]), own_random)
-
-        columns = "feature array<int>, cut array<double>, relative_path array<double>"
-        trees = fit_groups(drawn, ["tree"], ["place"], grow_tree, columns).toArrow().sort_by("tree")
-        return cls(*(stack(trees[name]) for name in cls._fields))
-
-    def score(self, vectors: np.ndarray) -> np.ndarray:
-        """Isolation scores between 0 and 1; higher is more anomalous."""
-        n_trees, n_leaves = self.feature.shape
-        tree_start, scores = np.arange(n_trees) * n_leaves, np.empty(len(vectors))
-        for block in in_blocks(len(vectors), 128):
-            part = vectors[block]
-            row_start = np.arange(len(part))[:, None] * part.shape[1]
-            node = np.ones((len(part), n_trees), int)
-            for _ in range(n_leaves.bit_length() - 1):
-                at = tree_start + node
-                node = 2 * node + (part.take(row_start + self.feature.take(at)) > self.cut.take(at))
-            scores[block] = 2 ** -self.relative_path.take(tree_start + node - n_leaves).mean(axis=1)
-        return scores
-
-
 @dataclass(frozen=True)
 class IsolationDetector:
     """All that scoring needs: scaling, forest, the training percentile and the flag threshold."""
 
     scaling: Scaling
-    forest: Forest
+    forest: Ensemble
     offset: float
     threshold: float
 
     @classmethod
     def from_arrays(cls, arrays: Mapping[str, np.ndarray]) -> "IsolationDetector":
         """The detector that ``to_arrays`` saved."""
-        forest = Forest(*(arrays[name] for name in Forest._fields))
-        return cls(
-            Scaling.from_arrays(arrays), forest, float(arrays["offset"]), float(arrays["threshold"])
-        )
+        forest = Ensemble(*(arrays[name] for name in Ensemble._fields))
+        return cls(Scaling.from_arrays(arrays), forest, *arrays["cutoffs"].tolist())
 
     def to_arrays(self) -> dict[str, np.ndarray]:
         """The detector in the form that the model store takes."""
-        limits = {"offset": np.array(self.offset), "threshold": np.array(self.threshold)}
-        return self.scaling.to_arrays() | self.forest._asdict() | limits
+        cutoffs = np.array([self.offset, self.threshold])
+        return dict(**self.scaling.to_arrays(), **self.forest._asdict(), cutoffs=cutoffs)
 
 
 def fit_isolation(
@@ -117,8 +66,8 @@ def fit_isolation(
     if population.size == 0:
         unknown = dict.fromkeys(["isolation_score", "decision_value"], F.lit(None).cast("double"))
         return None, population.profiles.withColumns(unknown)
-    forest = Forest.grow(population.members, settings)
-    score = score_vectors(forest.score, population.scaling.vector())
+    forest = _grow_forest(population.members, settings)
+    score = _isolation_score(forest, population.scaling)
     scored = materialize(population.profiles.withColumn("isolation_score", score))
 
     position = (1 - settings.contamination) * (population.size - 1)
@@ -137,7 +86,7 @@ def with_fixed_scale_scores(profiles: DataFrame, detector: IsolationDetector | N
     """
     decision = threshold = F.lit(None).cast("double")
     if detector is not None:
-        decision = detector.offset - score_vectors(detector.forest.score, detector.scaling.vector())
+        decision = detector.offset - _isolation_score(detector.forest, detector.scaling)
         threshold = F.lit(detector.threshold)
     unlimited = (DECISION_RANGE - F.col("decision_value")) / (2 * DECISION_RANGE)
     score = F.when(unlimited < 0, 0.0).when(unlimited > 1, 1.0).otherwise(unlimited)
@@ -146,7 +95,38 @@ def with_fixed_scale_scores(profiles: DataFrame, detector: IsolationDetector | N
     )
 
 
-def average_path(rows: np.ndarray | int) -> np.ndarray:
+def _isolation_score(forest: Ensemble, scaling: Scaling) -> Column:
+    return F.pow(2.0, -score_vectors(forest.predict, scaling.vector()))
+
+
+def _grow_forest(points: Points, settings: ForestSettings) -> Ensemble:
+    """Grow, in parallel, trees whose sum is a point's mean path length relative to the expected one.
+
+    Trees draw their rows from a random pool whose size depends on the settings, not on the data.
+    """
+    per_tree = min(settings.rows_per_tree, points.size)
+    pool_size = min(settings.trees * per_tree, points.size)
+    pool = points.sample_rows(pool_size, settings.seed).select(
+        "vector", F.row_number().over(Window.orderBy("draw", "id")).alias("place")
+    )
+    random = np.random.default_rng(settings.seed)
+    picks = [random.choice(pool_size, per_tree, replace=False) + 1 for _ in range(settings.trees)]
+    trees = local_table(pool.sparkSession, list(enumerate(picks)), "tree int, places array<int>")
+    drawn = trees.select("tree", F.explode("places").alias("place")).join(
+        broadcast_if_small(pool, pool_size), "place"
+    )
+
+    def grow(rows: pa.Table) -> Fitted:
+        own_random = np.random.default_rng([settings.seed, rows["tree"][0].as_py()])
+        return _grow_tree(stack(rows["vector"]), own_random)
+
+    columns = "feature array<int>, cut array<double>, relative_path array<double>"
+    grown = fit_groups(drawn, ["tree"], ["place"], grow, columns).toArrow().sort_by("tree")
+    paths = stack(grown["relative_path"]) / settings.trees
+    return Ensemble(0.0, stack(grown["feature"]), stack(grown["cut"]), paths)
+
+
+def _average_path(rows: np.ndarray | int) -> np.ndarray:
     """The expected number of splits that it takes to isolate one of so many rows."""
     many = np.maximum(rows, 3)
     expected = 2 * (np.log(many - 1) + EULER_GAMMA) - 2 * (many - 1) / many
@@ -169,6 +149,6 @@ def _grow_tree(sample: np.ndarray, random: np.random.Generator) -> Fitted:
         splits[2 * nodes] = splits[2 * nodes + 1] = splits[nodes] + varies[chosen]
         node = 2 * node + (sample[np.arange(len(sample)), feature[node]] > cut[node])
 
-    paths = splits[2**depth :] + average_path(np.bincount(node - 2**depth, minlength=2**depth))
-    relative = paths / average_path(len(sample)) if len(sample) > 1 else np.ones(1)
+    paths = splits[2**depth :] + _average_path(np.bincount(node - 2**depth, minlength=2**depth))
+    relative = paths / _average_path(len(sample)) if len(sample) > 1 else np.ones(1)
     return {"feature": feature, "cut": cut, "relative_path": relative}

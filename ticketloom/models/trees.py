@@ -14,8 +14,8 @@ import numpy as np
 from ticketloom.functions.arrays import in_blocks
 
 # No bin lies above this cut, so a node that has it sends every row to the left.
-NO_SPLIT = 255
-_ROWS_PER_PREDICTION = 32
+_NO_SPLIT = 255
+_PREDICTION_BLOCK = 100
 _SLOTS_AT_ONCE = 32768
 
 
@@ -35,34 +35,42 @@ class TreeSettings:
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not 2 <= self.bins <= NO_SPLIT + 1:
-            raise ValueError(f"bins must be between 2 and {NO_SPLIT + 1}")
+        if not 2 <= self.bins <= _NO_SPLIT + 1:
+            raise ValueError(f"bins must be between 2 and {_NO_SPLIT + 1}")
         if self.min_leaf_rows < 1:
             raise ValueError("min_leaf_rows must be at least 1")
 
 
 class Ensemble(NamedTuple):
-    """Fitted trees in heap order: node 1 is the root and node i has the children 2i and 2i + 1.
+    """A sum of trees, one per row. Node 1 is the root and node i has the children 2i and 2i + 1.
 
-    ``edges`` holds each feature's bin boundaries. ``feature`` and ``cut`` have a row per tree, and
-    a data row goes right if its bin of that feature is above the cut.
+    A data row goes right where its ``feature`` is above the ``threshold``. A node that doesn't
+    split has an infinite threshold.
     """
 
     base: float
-    edges: np.ndarray
     feature: np.ndarray
-    cut: np.ndarray
+    threshold: np.ndarray
     leaf_value: np.ndarray
 
+    @classmethod
+    def weighted_sum(cls, parts: Sequence["Ensemble"], weights: Sequence[float]) -> "Ensemble":
+        """Several ensembles of equal depth as one."""
+        return cls(
+            sum(weight * part.base for part, weight in zip(parts, weights)),
+            np.vstack([part.feature for part in parts]),
+            np.vstack([part.threshold for part in parts]),
+            np.vstack([weight * part.leaf_value for part, weight in zip(parts, weights)]),
+        )
+
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The ensemble's value for every row of ``features``."""
-        bins = _to_bins(features, self.edges)
-        trees = np.arange(len(self.feature))
-        predictions = np.full(len(bins), float(self.base))
-        for start in range(0, len(bins), _ROWS_PER_PREDICTION):
-            rows = np.arange(start, min(start + _ROWS_PER_PREDICTION, len(bins)))
-            leaves = _leaves(bins, rows[:, None], self.feature, self.cut, trees)
-            predictions[rows] += self.leaf_value.take(leaves).sum(axis=1)
+        features, rows = np.ascontiguousarray(features), np.arange(len(features))[:, None]
+        predictions, trees = np.full(len(features), float(self.base)), np.arange(len(self.feature))
+        for some_trees in in_blocks(len(trees), _PREDICTION_BLOCK):
+            for block in in_blocks(len(features), _PREDICTION_BLOCK):
+                leaves = _leaves(features, rows[block], self.feature, self.threshold, trees[some_trees])
+                predictions[block] += self.leaf_value.take(leaves).sum(axis=-1)
         return predictions
 
 
@@ -84,7 +92,7 @@ def fit_ensembles(
     by_column = np.ascontiguousarray(bins.T)
 
     shape = (settings.trees, len(problems), 2**settings.depth)
-    feature, cut = np.zeros(shape, np.int16), np.full(shape, NO_SPLIT, np.uint8)
+    feature, cut = np.zeros(shape, np.int16), np.full(shape, _NO_SPLIT, np.uint8)
     leaf_value = np.zeros(shape)
     n_columns = max(1, int(settings.column_fraction * len(by_column)))
     for tree in range(settings.trees):
@@ -100,18 +108,18 @@ def fit_ensembles(
         leaves = _leaves(bins, np.arange(len(bins)), feature[tree], cut[tree], owner)
         sums = np.bincount(leaves[drawn], residual[drawn], gain.size).reshape(gain.shape)
         counts = np.bincount(leaves[drawn], minlength=gain.size).reshape(gain.shape)
-        rate = settings.learning_rate * (cut[tree][:, 1:2] != NO_SPLIT)
+        rate = settings.learning_rate * (cut[tree][:, 1:2] != _NO_SPLIT)
         leaf_value[tree] = rate * sums / np.maximum(counts + settings.leaf_penalty, 1)
         residual -= leaf_value[tree].take(leaves)
     return [
-        Ensemble(base[i], edges[i], feature[:, i].copy(), cut[:, i].copy(), leaf_value[:, i].copy())
-        for i in range(len(problems))
+        Ensemble(base[i], feature[:, i].copy(), own[feature[:, i], cut[:, i]], leaf_value[:, i].copy())
+        for i, own in enumerate(edges)
     ]
 
 
 def _bin_edges(features: np.ndarray, n_bins: int) -> np.ndarray:
     """Per feature, boundaries halfway between values, at quantiles if there are too many."""
-    edges = np.full((features.shape[1], n_bins - 1), np.inf)
+    edges = np.full((features.shape[1], _NO_SPLIT + 1), np.inf)
     for column, values in enumerate(np.sort(features, axis=0).T):
         steps = np.flatnonzero(values[1:] > values[:-1])
         if len(steps) >= n_bins:
@@ -126,14 +134,14 @@ def _to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 
 def _leaves(
-    bins: np.ndarray, rows: np.ndarray, feature: np.ndarray, cut: np.ndarray, trees: np.ndarray
+    values: np.ndarray, rows: np.ndarray, feature: np.ndarray, cut: np.ndarray, trees: np.ndarray
 ) -> np.ndarray:
     """The flat index of the leaf that each of ``rows`` reaches in the matching one of ``trees``."""
     n_leaves = feature.shape[1]
-    row_start, tree_start, node = rows * bins.shape[1], trees * n_leaves, 1
+    row_start, tree_start, node = rows * values.shape[1], trees * n_leaves, 1
     for _ in range(n_leaves.bit_length() - 1):
         at = tree_start + node
-        node = 2 * node + (bins.take(row_start + feature.take(at)) > cut.take(at))
+        node = 2 * node + (values.take(row_start + feature.take(at)) > cut.take(at))
     return node + (tree_start - n_leaves)
 
 
@@ -145,7 +153,7 @@ def _grow(
     ``bins`` comes transposed, with one row per feature.
     """
     column = np.zeros((n_problems, 2**settings.depth), int)
-    cut, gain = np.full(column.shape, NO_SPLIT), np.zeros(column.shape)
+    cut, gain = np.full(column.shape, _NO_SPLIT), np.zeros(column.shape)
 
     # The bins of all columns lie side by side in one row of histogram slots per node.
     widths = bins.max(axis=1, initial=0).astype(int) + 1
@@ -247,4 +255,4 @@ def _keep_best_first(cut: np.ndarray, gain: np.ndarray, max_leaves: int) -> None
             for child in (2 * node, 2 * node + 1):
                 if child < len(gains) and gains[child] > 0:
                     heapq.heappush(frontier, (-gains[child], child))
-        cut[problem, ~kept] = NO_SPLIT
+        cut[problem, ~kept] = _NO_SPLIT

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.calendar import calendar_parts
 from ticketloom.functions.lags import LagFeatures
 from ticketloom.functions.numeric import finite, flag, or_zero
-from ticketloom.operators.ordered import OrderedGroups, with_percentile
+from ticketloom.operators.ordered import OrderedGroups, has_large_group, with_percentile
 
 DRAW_ORDER = ("draw_date", "sheet_row")
 DRAW_LAGS = LagFeatures(lags=(1, 2, 3, 7, 14), means=(3, 7, 14), trend=(7, 14))
@@ -36,9 +36,11 @@ def with_game_settings(rows: DataFrame, settings: DataFrame) -> DataFrame:
     return rows.join(settings.drop("source_file"), "game_name", "left")
 
 
-def draw_series(draws: DataFrame) -> OrderedGroups:
-    """Each game's draws in draw order. A repeated date is a draw of its own."""
-    return OrderedGroups.of(draws, ["game_name"], DRAW_ORDER)
+def draw_series(draws: DataFrame, settings: DataFrame | None = None) -> OrderedGroups:
+    """Each game's draws in draw order, with its ``settings``. A repeated date is its own draw."""
+    split = has_large_group(draws, ["game_name"])
+    rows = draws if settings is None else with_game_settings(draws, settings)
+    return OrderedGroups.of(rows, ["game_name"], DRAW_ORDER, split)
 
 
 def with_calendar_features(rows: DataFrame, date: str = "draw_date") -> DataFrame:
@@ -48,7 +50,7 @@ def with_calendar_features(rows: DataFrame, date: str = "draw_date") -> DataFram
 
 def with_jackpot_features(draws: DataFrame, settings: DataFrame) -> DataFrame:
     """Add the jackpot on the game's own curve, its growth, its predecessor and ``is_draw_day``."""
-    return draw_series(with_game_settings(draws, settings)).with_lookback(1, _jackpot_columns).rows
+    return draw_series(draws, settings).with_lookback(1, _jackpot_columns).rows
 
 
 def with_sales_lags(draws: DataFrame, lags: LagFeatures = DRAW_LAGS) -> DataFrame:
@@ -92,7 +94,7 @@ def finish_features(rows: DataFrame, keys: Sequence[str], split: bool) -> DataFr
 
 def build_draw_features(draws: DataFrame, settings: DataFrame) -> DataFrame:
     """Add all 25 features, built from each game's whole history. Nulls stay null."""
-    series = with_causal_features(draw_series(with_game_settings(draws, settings)))
+    series = with_causal_features(draw_series(draws, settings))
     return finish_features(series.rows, series.keys, series.is_split)
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.numeric import finite, holds, money_sum, or_zero, sample_deviation
 from ticketloom.operators.ordered import OrderedGroups, Percentile
-from ticketloom.runtime import materialize
+from ticketloom.operators.skew import with_shards
+from ticketloom.runtime import materialize, max_group_rows
 from ticketloom.sources.schemas import RETAILER_FEATURES
 
 # A claim is large above this amount, and off hours in these hours of the day.
@@ -51,7 +52,7 @@ def measure_concentration(claims: DataFrame) -> DataFrame:
 
 
 def estimate_concentration(claims: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Median, 90th percentile and concentration from fixed-size sketches, without any sort.
+    """Median, 90th percentile and concentration from sketches of bounded size.
 
     An estimate is off by at most ``1 / accuracy`` in rank. The ratio is exact for that estimate.
     """
@@ -64,12 +65,15 @@ def estimate_concentration(claims: DataFrame, accuracy: int = 1000) -> DataFrame
         sketch[0].alias("median_claim_amount"),
         sketch[1].alias("p90_claim_amount"),
     )
-    top = money_sum(F.when(F.col("amount") >= F.col("p90_claim_amount"), F.col("amount")))
-    return (
-        amounts.join(materialize(estimates), "location_id")
-        .groupBy(*estimates.columns)
-        .agg(_concentration(top, money_sum("amount"), F.count("*")).alias("top10_amount_ratio"))
+    counts = materialize(amounts.groupBy("location_id", "amount").count())
+    counts, copies = with_shards(
+        counts, estimates, ["location_id"], "amount", max_group_rows(claims.sparkSession)
     )
+    amount, times = F.col("amount"), F.col("count")
+    top = money_sum(F.when(amount >= F.col("p90_claim_amount"), amount), times)
+    ratio = _concentration(top, money_sum(amount, times), F.sum(times))
+    joined = counts.join(copies, ["location_id", "shard"])
+    return joined.groupBy(*estimates.columns).agg(ratio.alias("top10_amount_ratio"))
 
 
 def label_retailers(claims: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from ticketloom.operators.draw_features import (
     draw_series,
     finish_features,
     with_causal_features,
-    with_game_settings,
 )
 from ticketloom.operators.ordered import OrderedGroups
 
@@ -42,7 +41,7 @@ def build_fold_features(
     draws: DataFrame, settings: DataFrame, n_folds: int = N_FOLDS, horizon: int = FOLD_HORIZON
 ) -> DataFrame:
     """The rows of ``cut_expanding_folds`` with leak-free features and ``is_complete``."""
-    series = with_causal_features(draw_series(with_game_settings(draws, settings)))
+    series = with_causal_features(draw_series(draws, settings))
     return _finish_each_side(_folds(series, n_folds, horizon), FOLD_KEYS, series.is_split)
 
 
@@ -52,7 +51,7 @@ def build_holdout_features(
     """Leak-free features, ``is_complete`` and ``split``: a game's last ``days`` are its test."""
     is_early = F.datediff("last_date", "draw_date") >= days
     series = (
-        with_causal_features(draw_series(with_game_settings(draws, settings)))
+        with_causal_features(draw_series(draws, settings))
         .with_totals({"last_date": (F.max, F.col("draw_date"))})
         .with_totals({"n_train": (F.sum, flag(is_early))}, running={"draw_number": F.lit(1)})
     )

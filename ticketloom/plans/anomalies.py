@@ -62,7 +62,7 @@ def top_decile_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 def retailer_quantiles_approx(
     spark: SparkSession, data_dir: str, *, accuracy: int = 1000
 ) -> DataFrame:
-    """Estimate each retailer's median claim and concentration from sketches, without sorting."""
+    """Estimate each retailer's median claim and concentration from mergeable sketches."""
     return estimate_concentration(_claims(spark, data_dir), accuracy)
 
 

@@ -82,19 +82,15 @@ def _prepare(
         publish_game_models(materialize(build_holdout_features(draws, settings)), workspace)
     models = latest_game_models(workspace.models)
     tails = materialize(recent_draws(draws, settings))
+    ready = models.select(*_GAME).join(tails, _GAME, "left")
+    ready = ready.selectExpr(*_GAME, "if(recent IS NULL, 'no_draws', 'ok') AS readiness")
 
     requests = check_forecast_requests(read_table(spark, data_dir, "forecast_requests"), settings)
-    status = (
-        F.when(F.col("status") != "ok", F.col("status"))
-        .when(F.col("version").isNull(), "no_model")
-        .when(F.col("n_recent").isNull(), "no_draws")
-        .otherwise("ok")
-    )
+    status = F.expr("if(status = 'ok', coalesce(readiness, 'no_model'), status)")
+    # With both sides computed beforehand, Spark can split a game that most requests ask for.
+    requests, ready = run_together(spark, lambda: materialize(requests), lambda: materialize(ready))
     requests = materialize(
-        requests.join(materialize(models.select(*_GAME, "version")), _GAME, "left")
-        .join(tails.select(*_GAME, F.size("recent").alias("n_recent")), _GAME, "left")
-        .withColumn("status", status)
-        .select(*requests.columns)
+        requests.join(ready, _GAME, "left").withColumn("status", status).select(*requests.columns)
     )
     features, _ = run_together(
         spark,

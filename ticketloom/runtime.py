@@ -56,6 +56,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_by(rows: DataFrame, part: str) -> DataFrame:
+    """Like ``materialize``, laid out so that a filter on ``part`` reads only its own rows."""
+    path = new_shared_path(rows.sparkSession, "parts")
+    rows.hint("rebalance", part).write.partitionBy(part).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor memory for the passes of an iterative fit."""

@@ -5,7 +5,7 @@ depends on the whole table is derived when the ledger is read, so it is current
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ class PlayerLedger:
     """
 
     def __init__(self, workspace: Workspace) -> None:
-        self._table = workspace.table("player_ledger", partition_by=["part"])
+        self._table = workspace.table("player_ledger", merge=_merge_loads, partition_by=["part"])
 
     def exists(self) -> bool:
         """Whether a first load has been added."""
@@ -67,29 +67,37 @@ class PlayerLedger:
         if number:
             first_seen = first_seen.join(self._part("seen"), SEEN_VALUE, "left_anti")
         first_seen = materialize(first_seen)
-        parts = {
-            "totals": player_totals(transactions, first_seen).withColumn("load", F.lit(number)),
-            "seen": first_seen,
-            "load": transactions.agg(F.max("loaded_at").alias("loaded_at")),
-        }
-        tagged = (rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
-        self._table.append(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged))
+        loads = dict.fromkeys(["first_load", "last_load"], F.lit(number))
+        totals = player_totals(transactions, first_seen).withColumns(loads)
+        self._table.upsert(_stack_parts(totals, first_seen, transactions))
 
     def profiles(self) -> DataFrame:
         """Everyone's profile, with the ``action`` of the last load: inserted, updated or kept."""
-        totals, last_load = self._part("totals"), self._table.commit_count() - 1
+        totals, newest = self._part("totals"), self._table.commit_count() - 1
         action = (
-            F.when(F.min("load") == last_load, "inserted")
-            .when(F.max("load") == last_load, "updated")
+            F.when(F.col("first_load") == newest, "inserted")
+            .when(F.col("last_load") == newest, "updated")
             .otherwise("kept")
         )
-        combined = combine_player_totals(totals, action.alias("action"))
-        return finish_player_profiles(combined, last_day(totals), F.col("action"))
+        return finish_player_profiles(totals, last_day(totals), action.alias("action"))
 
     def _part(self, part: str) -> DataFrame:
         return self._table.read().where(F.col("part") == part)
 
 
+def _stack_parts(totals: DataFrame, seen: DataFrame, loaded: DataFrame) -> DataFrame:
+    mark = loaded.agg(F.max("loaded_at").alias("loaded_at"))
+    parts = {"totals": totals, "seen": seen.select(*SEEN_VALUE), "load": mark}
+    tagged = (rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+
+
+def _merge_loads(rows: DataFrame) -> DataFrame:
+    totals, seen, marks = (rows.where(F.col("part") == part) for part in ("totals", "seen", "load"))
+    loads = F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
+    return _stack_parts(combine_player_totals(totals, *loads), seen, marks)
+
+
 class RetailerLedger:
     """Every retailer's claims tallied by amount, which keeps percentiles exact, and its totals."""
 
