@@ -180,7 +180,8 @@ def workbook(rows: Mapping[int, Sequence], shared_text: bool = False) -> bytes:
             return f'<c r="{address}"><v>{value}</v></c>'
         if not shared_text:
             return f'<c r="{address}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
-        shared.append(f"<si><r><t>{escape(value[:2])}</t></r><r><t>{escape(value[2:])}</t></r></si>")
+        runs = "".join(f"<r><t>{escape(run)}</t></r>" for run in (value[:2], value[2:]))
+        shared.append(f"<si>{runs}</si>")
         return f'<c r="{address}" t="s"><v>{len(shared) - 1}</v></c>'
 
     def row(number: int) -> str:
@@ -213,7 +214,7 @@ def population_of(spark: SparkSession, values: np.ndarray) -> tuple[Population,
 
 @contextmanager
 def stop_at(table: str, committed: bool = False) -> Iterator[None]:
-    """Expect the enclosed job to die right before, or right after, a change to that table counts."""
+    """Expect the enclosed job to die just before, or just after, a change to that table counts."""
     write_text = Folder.write_text
 
     def write_or_die(folder: Folder, name: str, text: str) -> None:

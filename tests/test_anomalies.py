@@ -73,7 +73,8 @@ def test_the_robust_support_is_stable(planted):
     found = in_order(elliptic_envelope(population, RobustSettings(seeding_rows=100)))
     inside = found.in_support.to_numpy()
     assert inside.sum() == 1107 and not inside[1200:].any()
-    np.testing.assert_allclose(found.squared_distance, brute_force.mahalanobis(points, inside), 1e-6)
+    wanted = brute_force.mahalanobis(points, inside)
+    np.testing.assert_allclose(found.squared_distance, wanted, rtol=1e-6)
     assert found.squared_distance[inside].max() <= found.squared_distance[~inside].min()
 
 
@@ -105,9 +106,13 @@ def test_the_fixed_scale(spark, decision, verdict):
 def test_detection_metrics_by_hand(spark):
     scores = [("m", "a", 0.9), ("m", "b", 0.6), ("m", "c", 0.6 + 1e-12), ("m", "d", 0.1)]
     scores = local_table(
-        spark, [*scores, ("none", "d", 0.1)], "model string, location_id string, anomaly_score double"
+        spark,
+        [*scores, ("none", "d", 0.1)],
+        "model string, location_id string, anomaly_score double",
+    )
+    labels = scores.where("location_id IN ('a', 'c')").selectExpr(
+        "location_id", "true AS is_anomalous"
     )
-    labels = local_table(spark, [("a", True), ("c", True)], "location_id string, is_anomalous boolean")
     assert sorted(evaluate_detectors(scores, labels).collect()) == [
         ("m", 0.6667, 1, 0.8, 0.5, 3, 2, 4),
         ("none", 0, 0, 0, None, 0, 0, 1),
@@ -117,7 +122,8 @@ def test_detection_metrics_by_hand(spark):
 def test_sample_scores_match_brute_force(results, retailers):
     isolation = results[jobs.isolation_scores].isolation_score
     assert np.abs(isolation - brute_force.isolation_scores(retailers)).mean() < 0.015
-    support, exact = results[jobs.one_class_scores].support_value, brute_force.support_values(retailers)
+    support = results[jobs.one_class_scores].support_value
+    exact = brute_force.support_values(retailers)
     assert np.abs(support - exact).mean() < 0.003 and np.corrcoef(support, exact)[0, 1] > 0.99
     robust = results[jobs.robust_distance_scores]
     wanted = brute_force.mahalanobis(retailers, robust.in_support.to_numpy())
@@ -127,7 +133,8 @@ def test_sample_scores_match_brute_force(results, retailers):
 
 
 def test_the_ranking_puts_labelled_retailers_first(results):
-    ranking, raw = results[jobs.train_retailer_anomaly], results[jobs.isolation_scores].isolation_score
+    ranking = results[jobs.train_retailer_anomaly]
+    raw = results[jobs.isolation_scores].isolation_score
     np.testing.assert_allclose(ranking.anomaly_score, (raw - raw.min()) / (np.ptp(raw) + 1e-9))
     assert list(ranking.score_rank) == list(raw.rank(method="first", ascending=False))
     precision = ranking.is_anomalous[ranking.score_rank <= ranking.is_anomalous.sum()].mean()
@@ -144,7 +151,7 @@ def test_the_threshold_sweep_counts_the_same_scores(results):
     assert list(sweep.n_hits) == [(rows & ranking.is_anomalous).sum() for rows in flagged]
 
 
-def test_a_reloaded_detector_scores_training_profiles_as_before(spark, small_dir, tmp_path, workspace):
+def test_a_reloaded_detector_scores_as_before(spark, small_dir, tmp_path, workspace):
     data_dir = copy_tables(small_dir, tmp_path, "retailer_claims")
     profiles = in_order(jobs.retailer_profiles(spark, data_dir))
     requests = profiles.assign(request_id=profiles.index).to_dict("records")

@@ -126,4 +126,4 @@ def test_components_of_long_paths_and_a_star(spark, configure, task_rows):
 def test_unfinished_components_are_an_error(spark, configure):
     configure(MAX_GROUP_ROWS_SETTING, 2)
     with pytest.raises(NotConvergedError):
-        connected_components(spark.range(50).selectExpr("id AS a", "id + 1 AS b"), max_contractions=1)
+        connected_components(spark.range(50).selectExpr("id a", "id + 1 b"), max_contractions=1)

@@ -10,7 +10,7 @@ from ticketloom.operators.draw_features import (
     build_draw_features,
     fit_jackpot_exponents,
 )
-from ticketloom.operators.draws import clean_draws
+from ticketloom.operators.draws import DrawHistory
 from ticketloom.operators.requests import (
     check_allocation_requests,
     check_forecast_requests,
@@ -30,13 +30,13 @@ NAN = float("nan")
 
 def history(spark, rows, *games):
     settings = input_table(spark, "game_settings", games or [game()])
-    return clean_draws(input_table(spark, "draw_sheet_rows", rows), settings), settings
+    return DrawHistory.from_sheets(input_table(spark, "draw_sheet_rows", rows), settings)
 
 
 def test_jackpot_and_lag_features(spark):
     curved = game(jackpot_exponent=0.5, use_prior_jackpot=True, draw_days=[0, None, 2])
     rows = sheet("Heron", [10, 20, 30, 40], [4, 16, None, 9])[::-1]
-    found = in_order(build_draw_features(*history(spark, rows, curved)))
+    found = in_order(build_draw_features(history(spark, rows, curved)))
     wanted = {
         "jackpot_power": [2, 4, NAN, 3],
         "jackpot_growth": [0, 12, 0, 0],
@@ -53,22 +53,24 @@ def test_jackpot_and_lag_features(spark):
 
 def test_negative_jackpots_count_as_zero_and_overflows_as_missing(spark):
     rows = sheet("Heron", [1, 1], [-5, 1e200])
-    features = build_draw_features(*history(spark, rows, game(jackpot_exponent=2.0)))
+    features = build_draw_features(history(spark, rows, game(jackpot_exponent=2.0)))
     assert column(features, "jackpot_power", "sheet_row") == [0, None]
 
 
 def test_fold_sizes(spark):
     rows = sheet("Heron", range(100)) + sheet("Stoat", range(5))
-    draws, _ = history(spark, rows, game("Heron"), game("Stoat"))
-    sizes = cut_expanding_folds(draws).groupBy("game_name", "split", "fold").count()
+    folds = cut_expanding_folds(history(spark, rows, game("Heron"), game("Stoat")))
+    sizes = folds.groupBy("game_name", "split", "fold").count()
     assert column(sizes, "count", "split", "fold") == [30, 30, 30, 30, 20, 16, 32, 48, 64, 80]
 
 
-@pytest.mark.parametrize(("build", "n_train"), [(build_holdout_features, 30), (build_fold_features, 50)])
+@pytest.mark.parametrize(
+    ("build", "n_train"), [(build_holdout_features, 30), (build_fold_features, 50)]
+)
 def test_test_amounts_never_reach_training_rows(spark, build, n_train):
     def training_rows(later: float) -> pd.DataFrame:
         amounts = [*range(100, 100 + n_train), *[later] * (60 - n_train)]
-        features = build(*history(spark, sheet("Heron", amounts, amounts, every=3)))
+        features = build(history(spark, sheet("Heron", amounts, amounts, every=3)))
         return in_order(features.where("split = 'train'"))
 
     low = training_rows(1)
@@ -83,17 +85,17 @@ def test_all_fold_features_share_one_shuffle(spark, small_dir):
 def test_a_planted_exponent_is_recovered(spark):
     jackpots = [10, 20, 50, 0]
     rows = sheet("Heron", [3 * j**1.5 for j in jackpots], jackpots) + sheet("Flat", [5, 6])
-    fits = fit_jackpot_exponents(*history(spark, rows, game("Heron"), game("Flat"), game("None")))
+    fits = fit_jackpot_exponents(history(spark, rows, game("Heron"), game("Flat"), game("None")))
     flat, heron, none = fits.orderBy("game_name").collect()
     assert heron[1:] == pytest.approx((3, 1.5, np.log(3), 1, 1))
     assert (flat[1:5], none[1:5]) == ((2, None, None, None), (0, None, None, None))
 
 
 def test_future_days_have_zero_sales_and_no_nulls(spark):
-    draws, settings = history(spark, sheet("Heron", [30, 60]))
+    tails = recent_draws(history(spark, sheet("Heron", [30, 60])))
     asked = [{"request_id": 1, "game_name": "Heron", "horizon_days": 2, "jackpot_amount": 5000.0}]
     requests = input_table(spark, "forecast_requests", asked)
-    found = in_order(build_scenario_features(requests, recent_draws(draws, settings)))
+    found = in_order(build_scenario_features(requests, tails))
     assert list(found.forecast_date) == [day(2), day(3)]
     assert (list(found.sales_lag_1), list(found.sales_roll_3)) == ([60, 0], [0, 30])
     assert (list(found.jackpot_growth_power), list(found.is_large_jackpot)) == ([4000, 0], [1, 1])
@@ -127,4 +129,6 @@ def test_all_violations_of_a_profile_are_listed(spark):
 def test_allocation_requests_get_defaults(spark):
     rows = [{"request_id": 1}, {"request_id": 2, "horizon_weeks": 0, "top_n": 3001}]
     checked = check_allocation_requests(input_table(spark, "allocation_requests", rows))
-    assert sorted(checked.collect()) == [(1, 1, 20, "", True), (2, 0, 3001, "horizon_weeks,top_n", False)]
+    filled, refused = sorted(checked.collect())
+    assert filled == (1, 1, 20, "", True)
+    assert refused == (2, 0, 3001, "horizon_weeks,top_n", False)

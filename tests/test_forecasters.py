@@ -14,7 +14,7 @@ from ticketloom.models.arimax import arimax_prediction, fit_arimax
 from ticketloom.models.forecasters import FORECASTERS, Forecaster
 from ticketloom.models.ridge import fit_ridge, ridge_prediction
 from ticketloom.models.seasonal import fit_seasonal, seasonal_parts
-from ticketloom.operators.draws import clean_draws
+from ticketloom.operators.draws import DrawHistory
 from ticketloom.operators.splits import build_fold_features
 from ticketloom.plans.forecasting import forecast_arimax, forecast_comparison
 from ticketloom.runtime import MAX_GROUP_ROWS_SETTING, materialize, run_together
@@ -92,12 +92,13 @@ def test_a_short_history_does_not_blow_up_the_seasons(spark):
 def before_and_after(spark):
     """Every forecaster's rows for one game, then with its last sales changed and a game added."""
     plain = lively("Heron", 90)
-    changed = plain[:80] + [{**row, "draw_sales": "7"} for row in plain[80:]] + lively("Stoat", 60, 1)
+    changed = plain[:80] + [{**row, "draw_sales": "7"} for row in plain[80:]]
+    changed += lively("Stoat", 60, seed=1)
     settings = input_table(spark, "game_settings", [game("Heron"), game("Stoat")])
 
     def forecasts(rows):
-        draws = clean_draws(input_table(spark, "draw_sheet_rows", rows), settings)
-        folds = materialize(build_fold_features(draws, settings))
+        history = DrawHistory.from_sheets(input_table(spark, "draw_sheet_rows", rows), settings)
+        folds = materialize(build_fold_features(history))
         runs = (
             lambda method=method: in_order(method.forecast(folds)).query("game_name == 'Heron'")
             for method in FORECASTERS.values()

@@ -51,7 +51,7 @@ def test_forecaster_beats_the_trailing_mean(results, job):
     assert relative_errors(rows).median() < limit
 
 
-@pytest.mark.parametrize("job", [jobs.forecast_ridge, jobs.forecast_boosted], ids=["ridge", "trees"])
+@pytest.mark.parametrize("job", [jobs.forecast_ridge, jobs.forecast_boosted])
 def test_feature_models_answer_folds_with_a_complete_training_row(results, job):
     folds = results.sql("fold_features")
     trainable = folds.query("split == 'train' and is_complete")[DRAW[:2]].drop_duplicates()
@@ -114,7 +114,8 @@ def test_the_training_report_covers_every_game(results):
     holdout = results.sql("holdout_features")
     report = results[jobs.train_draw_forecast].set_index("game_name")
     sizes = pd.crosstab(holdout.game_name, holdout.split)
-    assert (list(report.train_rows), list(report.test_rows)) == (list(sizes.train), list(sizes.test))
+    assert list(report.train_rows) == list(sizes.train)
+    assert list(report.test_rows) == list(sizes.test)
     assert report.model_name["Grand Marmot"] == "forecast-grand-marmot"
     sales = holdout.query("split == 'train' and is_complete").groupby("game_name").draw_sales
     spread = sales.agg(lambda values: (values - values.mean()).abs().mean())
@@ -132,9 +133,10 @@ def test_stored_ridge_models_predict_as_before(results):
 
 def test_recursive_scenarios_feed_predictions_back(results):
     direct, recursive = results[scenario_forecast], results[scenario_forecast_recursive]
-    assert (direct.groupby("request_id").horizon_days.transform("size") == direct.horizon_days).all()
+    assert list(direct.groupby("request_id").transform("size")) == list(direct.horizon_days)
     first = recursive.step == 1
-    np.testing.assert_allclose(recursive.predicted_sales[first].round(2), direct.predicted_sales[first])
+    first_day = recursive.predicted_sales[first].round(2)
+    np.testing.assert_allclose(first_day, direct.predicted_sales[first])
     earlier, late = recursive.predicted_sales.shift(), recursive.step > 3
     np.testing.assert_array_equal(recursive.sales_lag_1[~first], earlier[~first])
     np.testing.assert_allclose(recursive.sales_roll_3[late], earlier.rolling(3).mean()[late])
@@ -143,8 +145,10 @@ def test_recursive_scenarios_feed_predictions_back(results):
 def test_requests_are_answered_from_saved_models_or_refused(spark, tmp_path, workspace, caplog):
     jackpots = np.random.default_rng(0).choice([100, 900], 200)
     deliver(tmp_path, "game_settings", [game("Heron"), game("Young")])
-    deliver(tmp_path, "draw_sheet_rows", sheet("Heron", jackpots * 2, jackpots) + sheet("Young", [5]))
-    asked = [("Heron", 100), ("Heron", 900), ("Heron", 900), ("Young", 1), ("Stoat", 1), ("Heron", -1)]
+    rows = sheet("Heron", jackpots * 2, jackpots) + sheet("Young", [5])
+    deliver(tmp_path, "draw_sheet_rows", rows)
+    asked = [("Heron", 100), ("Heron", 900), ("Heron", 900)]
+    asked += [("Young", 1), ("Stoat", 1), ("Heron", -1)]
     requests = [
         {"request_id": number, "game_name": name, "horizon_days": 1, "jackpot_amount": jackpot}
         for number, (name, jackpot) in enumerate(asked)

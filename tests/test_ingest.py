@@ -29,7 +29,7 @@ DAY_0 = 45292
 def delivery(number, hour, *draws):
     content = workbook(dict(enumerate([HEADINGS, *draws], start=1)))
     sent = night(9).replace(hour=hour)
-    return {"delivery_id": number, "source_file": "Heron.xlsx", "delivered_at": sent, "content": content}
+    return dict(delivery_id=number, source_file="Heron.xlsx", delivered_at=sent, content=content)
 
 
 DELIVERIES = [
@@ -82,12 +82,13 @@ def test_undated_daily_sales_are_quarantined(spark, tmp_path, workspace):
     stamps = {"fiscal_year": 2024, "fiscal_quarter": 3, "fiscal_month": 1, "fiscal_week": 1}
     dated = {"calendar_date": day(0), **stamps}
     data_dir = deliver(tmp_path, "daily_sales", [dated, {**dated, "fiscal_week": None}, stamps])
-    assert column(ingest.daily_sales_ingest(spark, data_dir, workspace), "stamps_ok") == [False, True]
+    stored = ingest.daily_sales_ingest(spark, data_dir, workspace)
+    assert column(stored, "stamps_ok") == [False, True]
     assert workspace.quarantine("daily_sales").read().count() == 1
 
 
 def test_undated_sheet_rows_are_quarantined(spark, tmp_path, history_dir, workspace):
-    total = {"source_file": "Heron.xlsx", "sheet_row": 9, "jackpot_date": "Total", "draw_sales": "60"}
+    total = dict(source_file="Heron.xlsx", sheet_row=9, jackpot_date="Total", draw_sales="60")
     deliver(tmp_path, "draw_sheet_rows", [total])
     assert column(ingest.draws_clean(spark, history_dir, workspace), "draw_sales") == [10, 20, 30]
     assert column(workspace.quarantine("sheet_rows").read(), "jackpot_date") == ["Total"]
@@ -138,7 +139,7 @@ def test_a_folder_of_workbooks_is_loaded_despite_bad_files(spark, tmp_path, work
             ("Stoat", 2, day(2), 150, None),
         ]
     problems = column(workspace.quarantine("workbooks").read(), "problem", "source_file")
-    assert [problem.split()[0] for problem in problems] == ["unreadable", "empty", "unlisted", "missing"]
+    assert [text.split()[0] for text in problems] == ["unreadable", "empty", "unlisted", "missing"]
     assert column(workspace.quarantine("workbook_rows").read(), "sheet_row") == [5]
     assert "without a file: Absent" in caplog.text
     assert features.calendar_features(spark, data_dir).count() == 3

@@ -107,7 +107,8 @@ def test_profiles_read_only_the_columns_they_need(spark, small_dir):
 def test_refreshing_equals_profiling_everything(spark, tmp_path, workspace):
     def refresh():
         profiles = segmentation.player_profiles_refresh(spark, str(tmp_path), workspace)
-        assert_same_rows(profiles.drop("action"), segmentation.player_profiles(spark, str(tmp_path)))
+        from_scratch = segmentation.player_profiles(spark, str(tmp_path))
+        assert_same_rows(profiles.drop("action"), from_scratch)
         return column(profiles, "action", "player_id")
 
     history = [purchase("a", 0, 2.1), purchase("a", 1, 2.1), purchase("b", 1, 5, loaded=10)]

@@ -32,7 +32,7 @@ def points(sample):
 
 def test_centres_are_fitted_on_all_points_and_not_just_the_sample(spark):
     random = np.random.default_rng(0)
-    blobs = [random.normal(centre, 1, (size, 2)) for centre, size in ((0, 900), (9, 600), (20, 300))]
+    blobs = [random.normal(at, 1, (size, 2)) for at, size in ((0, 900), (9, 600), (20, 300))]
     population, points = population_of(spark, np.vstack([*blobs, [[900, -900]]]))
     centres = fit_kmeans(population.distinct, KMeansSettings(4, seeding_rows=60, tolerance=1e-12))
     wanted = [part.mean(axis=0) for part in np.split(points, [900, 1500, 1800])]
@@ -49,7 +49,7 @@ def test_few_distinct_profiles_are_their_own_centres(spark):
     [
         ([(1, 1, 0, 0)] * 2, ["dormant", "high_value"]),
         (
-            [(1, 1, 0.1, 0.1), (9, 9, 0.9, 0.9), (1, 5, 0.8, 0), (1, 1, 0.2, 0.8), (1, 1, 0.5, 0.9)],
+            [(1, 1, 0, 0), (9, 9, 0.9, 0.9), (1, 5, 0.8, 0), (1, 1, 0.2, 0.8), (1, 1, 0.5, 0.9)],
             ["casual", "dormant", "high_value", "regular_scratcher", "draw_enthusiast"],
         ),
     ],
@@ -97,7 +97,8 @@ def test_segment_reports_describe_their_members(results):
     profiles = results.sql("player_profiles")[list(PLAYER_FEATURES)]
     summary, sizes = results[jobs.segment_summary], results[jobs.segment_names]
     assert list(summary.n_players) == list(sizes.n_players) == list(names.groupby(names).size())
-    np.testing.assert_allclose(summary[profiles.columns], profiles.groupby(names).mean(), atol=0.0051)
+    means = profiles.groupby(names).mean()
+    np.testing.assert_allclose(summary[profiles.columns], means, atol=0.0051)
     recency = profiles.days_since_last_txn.fillna(0).groupby(names).mean()
     np.testing.assert_allclose(sizes.mean_recency, recency)
     assert recency.idxmax() == "dormant"
@@ -109,11 +110,13 @@ def test_cluster_quality_equals_brute_force(results, points):
     wanted = brute_force.silhouette(points, segments.kmeans_segment.to_numpy())
     assert quality.silhouette_score == pytest.approx(wanted, abs=1e-4)
     assert quality.kmeans_inertia == pytest.approx(segments.squared_distance.sum(), abs=0.01)
-    assert (quality.n_dbscan_clusters, quality.n_outliers) == (clusters.max() + 1, sum(clusters < 0))
+    assert quality.n_dbscan_clusters == clusters.max() + 1
+    assert quality.n_outliers == sum(clusters < 0)
 
 
 def test_an_earlier_model_places_new_players_too(results):
-    placed, actions = results[jobs.segment_saved_model], results.sql("player_profiles_refresh").action
+    placed = results[jobs.segment_saved_model]
+    actions = results.sql("player_profiles_refresh").action
     assert placed.is_new.any() and list(placed.is_new) == list(actions == "inserted")
     assert placed.segment_name.notna().all()
     assert 0.8 < (placed.segment_name == placed.earlier_segment_name)[~placed.is_new].mean() < 1

@@ -36,7 +36,8 @@ def damage(table: pa.Table, random: np.random.Generator, may_repeat: bool) -> pa
             faults += [(np.nan, 0.01), (np.inf, 0.01), (-np.inf, 0.01), (-12.345, 0.01)]
         values = table[position]
         for fault, share in faults:
-            values = pc.if_else(random.random(len(table)) < share, pa.scalar(fault, field.type), values)
+            is_hit = random.random(len(table)) < share
+            values = pc.if_else(is_hit, pa.scalar(fault, field.type), values)
         table = table.set_column(position, field.name, values)
     repeats = random.integers(len(table), size=len(table) // 10 if may_repeat else 0)
     return table.take(random.permutation(np.append(np.arange(len(table)), repeats)))

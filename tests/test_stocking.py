@@ -67,7 +67,8 @@ def test_past_shares_count_rows_and_current_shares_count_weeks(sparse):
 
 
 def test_any_forecast_is_allocated_in_full(spark, sparse):
-    forecast = local_table(spark, [(3, 900), (2, None)], "week_index int, predicted_system_sales double")
+    columns = "week_index int, predicted_system_sales double"
+    forecast = local_table(spark, [(3, 900), (2, None)], columns)
     allocated = allocate(trailing_shares(WeeklySales.of(sparse), 2), forecast)
     assert column(allocated, "location_forecast") == pytest.approx([400, 500])
 
@@ -159,7 +160,8 @@ def test_weeks_ahead_build_on_each_other(results):
 
 def test_par_levels_follow_shares_and_the_forecast(results):
     levels = results[stocking.par_levels]
-    shares = results.sql("current_shares").dropna().sort_values("share", ascending=False, kind="stable")
+    shares = results.sql("current_shares").dropna()
+    shares = shares.sort_values("share", ascending=False, kind="stable")
     requests = results.sql("validate_allocation_requests").query("is_valid")
     assert list(levels.groupby("request_id").size()) == list(requests.top_n.clip(upper=len(shares)))
     ranked = shares.iloc[levels.par_rank - 1]

@@ -36,7 +36,8 @@ def test_a_stopped_change_is_invisible_and_its_repeat_counts_once(spark, workspa
 
 def test_upserts_are_merged_and_compacted(spark, workspace, monkeypatch):
     monkeypatch.setattr(tables, "_MAX_OPEN_UPSERTS", 2)
-    table = workspace.table("counts", merge=lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    total = F.sum("n").alias("n")
+    table = workspace.table("counts", merge=lambda rows: rows.groupBy("id").agg(total))
     for batch in (1, 2, 3, 3, 4, 2):
         table.upsert(spark.range(batch).selectExpr("id", "1L AS n"), token=str(batch))
     assert column(table.read(), "n", "id") == [4, 3, 2, 1]
@@ -67,13 +68,15 @@ def test_games_that_share_a_model_name_keep_their_own_models(spark, workspace):
     def publish(*games):
         rows = [(name, ["x"], name.encode()) for name in games]
         models = local_table(spark, rows, "series string, features array<string>, payload binary")
-        workspace.models.publish(models.withColumn("model_name", game_model_name("series")), "games")
+        named = models.withColumn("model_name", game_model_name("series"))
+        workspace.models.publish(named, step="games")
 
     publish("Rosé Wren", "rosé-wren")
     publish("Rosé Wren")
     latest = workspace.models.latest().orderBy("series").collect()
     assert {model.model_name for model in latest} == {"forecast-rosé-wren"}
-    assert [(model.series, model.version) for model in latest] == [("Rosé Wren", 2), ("rosé-wren", 1)]
+    assert {model.series: model.version for model in latest} == {"Rosé Wren": 2, "rosé-wren": 1}
+    assert len(latest) == 2
 
 
 def test_one_run_id_publishes_and_records_once(spark, workspace):
@@ -82,7 +85,8 @@ def test_one_run_id_publishes_and_records_once(spark, workspace):
         restarted.models.save("scale", ["x"], {"factor": np.array(1.0)})
         restarted.record_run("fit", {"depth": 3}, spark.range(1).selectExpr("0.5D AS error"))
     (record,) = workspace.runs.read().collect()
-    assert (json.loads(record.parameters), json.loads(record.results)) == ({"depth": 3}, {"error": 0.5})
+    assert json.loads(record.parameters) == {"depth": 3}
+    assert json.loads(record.results) == {"error": 0.5}
     assert column(workspace.models.versions(), "version") == [1]
 
 

@@ -9,7 +9,7 @@ from ticketloom.cli import JOBS, main
 from ticketloom.plans.training import TRAINING_JOBS, train_all_models
 
 
-def test_a_restart_finishes_the_rest_and_publishes_nothing_twice(spark, small_dir, workspace, caplog):
+def test_a_restart_finishes_the_rest_and_publishes_once(spark, small_dir, workspace, caplog):
     with stop_at("retailer_scores"):
         train_all_models(spark, small_dir, workspace)
     assert set(column(workspace.runs.read(), "job")) == set(TRAINING_JOBS) - {"anomaly"}

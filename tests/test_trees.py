@@ -47,7 +47,8 @@ def test_a_tree_equals_an_exhaustive_search(seed, rows, depth, min_rows, leaves,
     features, target = problem(seed, rows)
     one_tree = TreeSettings(1, depth, 1.0, 1.0, 1.0, min_rows, leaves, penalty)
     (model,) = fit_ensembles([(features, target)], one_tree)
-    wanted = brute_force.tree_values(features, target - target.mean(), depth, min_rows, leaves, penalty)
+    centred = target - target.mean()
+    wanted = brute_force.tree_values(features, centred, depth, min_rows, leaves, penalty)
     np.testing.assert_allclose(model.predict(features), wanted + target.mean(), atol=1e-9)
 
 

@@ -27,12 +27,6 @@ def stack(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(vectors), len(flat) // max(len(vectors), 1))
 
 
-def unstack(matrix: np.ndarray) -> pa.ListArray:
-    """A matrix as a column with one array per row."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
 def in_blocks(count: int, size: int) -> Iterator[slice]:
     """Slices that cover ``count`` rows, to keep intermediate matrices within the CPU cache."""
     return (slice(start, start + size) for start in range(0, count, size))

@@ -44,7 +44,8 @@ def fit_boosted(
     depends on its own rows alone and reruns agree.
     """
     spark, large_models = rows.sparkSession, []
-    for group in rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(spark)).collect():
+    sizes = rows.groupBy(*keys).count()
+    for group in sizes.where(F.col("count") > max_group_rows(spark)).collect():
         is_member = reduce(and_, (F.col(key) == group[key] for key in keys))
         started, payload, failure = time.perf_counter(), None, None
         try:

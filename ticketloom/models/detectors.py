@@ -30,7 +30,9 @@ def with_batch_scores(rows: DataFrame, raw: Column, threshold: float = FLAG_THRE
     return _flagged(rows, _within_range(rows, raw), threshold)
 
 
-def isolation_forest(population: Population, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def isolation_forest(
+    population: Population, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """How few random splits it takes to cut a member off."""
     _, scored = fit_isolation(population, settings)
     return with_batch_scores(scored, F.col("isolation_score"), settings.threshold)
@@ -53,7 +55,9 @@ def local_outlier_factor(population: Population, k: int = N_NEIGHBOURS) -> DataF
         .agg((1 / (F.avg(reach) + 1e-10)).alias("density"))
     )
     around = of_neighbour(densities).groupBy(member).agg(F.avg("density").alias("around"))
-    factors = around.join(densities, member).selectExpr(member, "around / density AS outlier_factor")
+    factors = around.join(densities, member).withColumn(
+        "outlier_factor", F.col("around") / F.col("density")
+    )
     return with_batch_scores(materialize(factors), F.col("outlier_factor"))
 
 

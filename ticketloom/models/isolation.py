@@ -91,7 +91,11 @@ def with_fixed_scale_scores(profiles: DataFrame, detector: IsolationDetector | N
     unlimited = (DECISION_RANGE - F.col("decision_value")) / (2 * DECISION_RANGE)
     score = F.when(unlimited < 0, 0.0).when(unlimited > 1, 1.0).otherwise(unlimited)
     return profiles.withColumn("decision_value", decision).withColumns(
-        {"anomaly_score": F.bround(score, 4), "is_flagged": score >= threshold, "threshold": threshold}
+        {
+            "anomaly_score": F.bround(score, 4),
+            "is_flagged": score >= threshold,
+            "threshold": threshold,
+        }
     )
 
 
@@ -100,7 +104,7 @@ def _isolation_score(forest: Ensemble, scaling: Scaling) -> Column:
 
 
 def _grow_forest(points: Points, settings: ForestSettings) -> Ensemble:
-    """Grow, in parallel, trees whose sum is a point's mean path length relative to the expected one.
+    """Grow, in parallel, trees that sum to a point's mean path length over the expected one.
 
     Trees draw their rows from a random pool whose size depends on the settings, not on the data.
     """

@@ -126,7 +126,10 @@ def _sum_all(points: Points, candidates: list[np.ndarray]) -> list[np.ndarray]:
     return np.split(points.sum(contribution).reshape(ends[-1], -1), ends[:-1])
 
 
-def _step(centres: np.ndarray, sums: np.ndarray, settings: KMeansSettings) -> tuple[np.ndarray, bool]:
+def _step(
+    centres: np.ndarray, sums: np.ndarray, settings: KMeansSettings
+) -> tuple[np.ndarray, bool]:
+    """The means of the centres' members, and whether the centres are as good as there already."""
     sizes = sums[:, -2:-1]
     means = np.divide(sums[:, :-2], sizes, out=centres.copy(), where=sizes > 0)
     return means, ((means - centres) ** 2).sum() <= settings.tolerance

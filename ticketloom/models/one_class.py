@@ -10,7 +10,6 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +63,8 @@ def support_values(
         return problem.support(rows[:, :-1], rows[:, -1], model)
 
     value = score_vectors(score, F.array_append("vector", F.col("copies").cast("double")))
-    return population.to_members(materialize(points.rows.select("id", value.alias("support_value"))))
+    values = materialize(points.rows.select("id", value.alias("support_value")))
+    return population.to_members(values)
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,8 @@ class _Problem:
         for block in in_blocks(len(vectors), 4096):
             kernel = self._kernel(vectors[block])
             outside = kernel @ (self.basis @ model[:-1]) < model[-1]
-            features, caps = kernel[outside] @ self.basis, copies[block][outside] * self.cap_per_copy
+            features = kernel[outside] @ self.basis
+            caps = copies[block][outside] * self.cap_per_copy
             depth, softness, weight = self._weigh(features, caps, model)
             slopes = np.column_stack([-features, np.ones(len(features))])
             rising = slopes[weight < caps] / np.sqrt(softness[weight < caps, None])

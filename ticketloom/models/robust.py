@@ -58,23 +58,29 @@ def robust_distances(points: Points, settings: RobustSettings = RobustSettings()
         return points.rows.selectExpr("id", "true AS in_support", "0D AS squared_distance").limit(0)
     n_outside = points.size - settings.support_size(points.size)
     distance, in_support = F.col("squared_distance"), F.col("in_support")
-    is_stable = F.max(F.when(in_support, distance)) <= F.min(F.when(~in_support, distance))
 
     def measured(rows: DataFrame, ellipsoid: _Ellipsoid) -> DataFrame:
         squared = score_vectors(ellipsoid.squared_distance)
         return materialize(rows.withColumn("squared_distance", squared))
 
+    def nearest_marked(rows: DataFrame) -> DataFrame:
+        outside = top_rows(rows.select(distance, "id"), [distance.desc(), F.desc("id")], n_outside)
+        edge, edge_id = outside.orderBy(distance, "id").first()
+        is_tied_inside = (distance == edge) & (F.col("id") < edge_id)
+        return rows.withColumn("in_support", (distance < edge) | is_tied_inside)
+
     ellipsoid = _best_start(points.sample(settings.seeding_rows, settings.seed), settings)
-    rows = measured(points.rows, ellipsoid)
+    rows = nearest_marked(measured(points.rows, ellipsoid))
     for _ in range(settings.max_steps):
-        place = F.struct(distance, "id")
-        outside = top_rows(rows.select(distance, "id"), [distance.desc(), F.desc("id")], n_outside)
-        edge = outside.agg(F.min(place)).first()[0]
-        bar = F.struct(F.lit(edge[0]).alias("squared_distance"), F.lit(edge[1]).alias("id"))
-        rows = rows.withColumn("in_support", place < bar)
         ellipsoid = _around(Points(rows.where(in_support), points.size), ellipsoid.mean, settings)
         rows = measured(rows, ellipsoid)
-        if rows.agg(is_stable).first()[0]:
+        farthest_inside, nearest_outside = rows.agg(
+            F.max(F.when(in_support, distance)), F.min(F.when(~in_support, distance))
+        ).first()
+        if farthest_inside > nearest_outside:
+            rows = nearest_marked(rows)
+        # Profiles that differ only by rounding could otherwise trade places for ever.
+        if farthest_inside <= nearest_outside * (1 + 1e-11):
             return rows.select("id", in_support, distance)
     raise NotConvergedError(f"the support is still changing after {settings.max_steps} steps")
 
@@ -89,7 +95,8 @@ def _around(support: Points, near_mean: np.ndarray, settings: RobustSettings) ->
     sums = Points(support.rows.select("vector"), support.size).sum(products)
     moments = sums.reshape(len(near_mean) + 1, -1) / sums[-1]
     shift = moments[-1, :-1]
-    return _Ellipsoid.of(near_mean + shift, moments[:-1, :-1] - np.outer(shift, shift), settings.ridge)
+    covariance = moments[:-1, :-1] - np.outer(shift, shift)
+    return _Ellipsoid.of(near_mean + shift, covariance, settings.ridge)
 
 
 def _best_start(sample: np.ndarray, settings: RobustSettings) -> _Ellipsoid:

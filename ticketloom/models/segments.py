@@ -38,7 +38,9 @@ class SegmentModel:
     names: tuple[str, ...]
 
     @classmethod
-    def fit(cls, players: Population, settings: KMeansSettings = KMeansSettings()) -> "SegmentModel":
+    def fit(
+        cls, players: Population, settings: KMeansSettings = KMeansSettings()
+    ) -> "SegmentModel":
         """Cluster the players and name the clusters. Without players there are no segments."""
         if players.size == 0:
             return cls.empty()

@@ -67,9 +67,9 @@ class Ensemble(NamedTuple):
         """The ensemble's value for every row of ``features``."""
         features, rows = np.ascontiguousarray(features), np.arange(len(features))[:, None]
         predictions, trees = np.full(len(features), float(self.base)), np.arange(len(self.feature))
-        for some_trees in in_blocks(len(trees), _PREDICTION_BLOCK):
+        for some in in_blocks(len(trees), _PREDICTION_BLOCK):
             for block in in_blocks(len(features), _PREDICTION_BLOCK):
-                leaves = _leaves(features, rows[block], self.feature, self.threshold, trees[some_trees])
+                leaves = _leaves(features, rows[block], self.feature, self.threshold, trees[some])
                 predictions[block] += self.leaf_value.take(leaves).sum(axis=-1)
         return predictions
 
@@ -100,7 +100,7 @@ def fit_ensembles(
         columns = random.permutation(len(by_column))[:n_columns]
         drawn = np.flatnonzero(random.random(max(sizes))[position] < settings.row_fraction)
         offered = by_column[columns].take(drawn, axis=1)
-        column, cut[tree], gain = _grow(offered, residual[drawn], owner[drawn], len(sizes), settings)
+        column, cut[tree], gain = _grow(offered, residual[drawn], owner[drawn], len(base), settings)
         feature[tree] = columns[column]
         if settings.max_leaves is not None:
             _keep_best_first(cut[tree], gain, settings.max_leaves)
@@ -111,8 +111,9 @@ def fit_ensembles(
         rate = settings.learning_rate * (cut[tree][:, 1:2] != _NO_SPLIT)
         leaf_value[tree] = rate * sums / np.maximum(counts + settings.leaf_penalty, 1)
         residual -= leaf_value[tree].take(leaves)
+    feature, cut, leaf_value = (part.swapaxes(0, 1).copy() for part in (feature, cut, leaf_value))
     return [
-        Ensemble(base[i], feature[:, i].copy(), own[feature[:, i], cut[:, i]], leaf_value[:, i].copy())
+        Ensemble(base[i], feature[i], own[feature[i], cut[i]], leaf_value[i])
         for i, own in enumerate(edges)
     ]
 
@@ -146,7 +147,11 @@ def _leaves(
 
 
 def _grow(
-    bins: np.ndarray, residual: np.ndarray, owner: np.ndarray, n_problems: int, settings: TreeSettings
+    bins: np.ndarray,
+    residual: np.ndarray,
+    owner: np.ndarray,
+    n_problems: int,
+    settings: TreeSettings,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Grow one tree per problem, level by level; returns each node's column, cut and gain.
 
@@ -237,7 +242,8 @@ def _best_cuts(
         score /= np.maximum(a, 1, out=a)
         best[block] = score.argmax(axis=1)
 
-    n, n_left, residual, on_left = count[:, -1], count[nodes, best], total[:, -1], total[nodes, best]
+    n, n_left = count[:, -1], count[nodes, best]
+    residual, on_left = total[:, -1], total[nodes, best]
     sides = np.array([on_left, residual - on_left, residual], float)
     fit = sides**2 / (np.array([n_left, n - n_left, n]) + penalty)
     is_allowed = np.minimum(n_left, n - n_left) >= settings.min_leaf_rows

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ticketloom.functions.calendar import calendar_parts
 from ticketloom.functions.lags import LagFeatures
 from ticketloom.functions.numeric import finite, flag, or_zero
-from ticketloom.operators.ordered import OrderedGroups, has_large_group, with_percentile
+from ticketloom.operators.draws import DrawHistory
+from ticketloom.operators.ordered import OrderedGroups, with_percentile
 
-DRAW_ORDER = ("draw_date", "sheet_row")
 DRAW_LAGS = LagFeatures(lags=(1, 2, 3, 7, 14), means=(3, 7, 14), trend=(7, 14))
 LARGE_JACKPOT_PERCENTILE = 0.9
 
@@ -31,31 +31,19 @@ DRAW_FEATURES = (
 )
 
 
-def with_game_settings(rows: DataFrame, settings: DataFrame) -> DataFrame:
-    """Attach each game's jackpot curve and draw days. Unlisted games get nulls, the defaults."""
-    return rows.join(settings.drop("source_file"), "game_name", "left")
-
-
-def draw_series(draws: DataFrame, settings: DataFrame | None = None) -> OrderedGroups:
-    """Each game's draws in draw order, with its ``settings``. A repeated date is its own draw."""
-    split = has_large_group(draws, ["game_name"])
-    rows = draws if settings is None else with_game_settings(draws, settings)
-    return OrderedGroups.of(rows, ["game_name"], DRAW_ORDER, split)
-
-
 def with_calendar_features(rows: DataFrame, date: str = "draw_date") -> DataFrame:
     """Add weekday, month, quarter, fiscal year, ISO week and their indicators."""
     return rows.withColumns(calendar_parts(date))
 
 
-def with_jackpot_features(draws: DataFrame, settings: DataFrame) -> DataFrame:
+def with_jackpot_features(history: DrawHistory) -> DataFrame:
     """Add the jackpot on the game's own curve, its growth, its predecessor and ``is_draw_day``."""
-    return draw_series(draws, settings).with_lookback(1, _jackpot_columns).rows
+    return history.series().with_lookback(1, _jackpot_columns).rows
 
 
-def with_sales_lags(draws: DataFrame, lags: LagFeatures = DRAW_LAGS) -> DataFrame:
+def with_sales_lags(history: DrawHistory, lags: LagFeatures = DRAW_LAGS) -> DataFrame:
     """Add earlier sales, their rolling means and their trend."""
-    series = draw_series(draws)
+    series = history.series(with_settings=False)
     return series.with_lookback(lags.reach, lambda window: lags.over("draw_sales", window)).rows
 
 
@@ -92,15 +80,15 @@ def finish_features(rows: DataFrame, keys: Sequence[str], split: bool) -> DataFr
     return flagged.withColumns({name: F.expr(f"double({name})") for name in DRAW_FEATURES})
 
 
-def build_draw_features(draws: DataFrame, settings: DataFrame) -> DataFrame:
+def build_draw_features(history: DrawHistory) -> DataFrame:
     """Add all 25 features, built from each game's whole history. Nulls stay null."""
-    series = with_causal_features(draw_series(draws, settings))
+    series = with_causal_features(history.series())
     return finish_features(series.rows, series.keys, series.is_split)
 
 
-def fit_jackpot_exponents(draws: DataFrame, settings: DataFrame) -> DataFrame:
+def fit_jackpot_exponents(history: DrawHistory) -> DataFrame:
     """Regress log sales on log jackpot per listed game, next to its configured exponent."""
-    logs = draws.where("draw_sales > 0 AND jackpot_amount > 0").select(
+    logs = history.draws.where("draw_sales > 0 AND jackpot_amount > 0").select(
         "game_name", F.ln("draw_sales").alias("y"), F.ln("jackpot_amount").alias("x")
     )
     has_slope = F.min("x") < F.max("x")
@@ -110,7 +98,7 @@ def fit_jackpot_exponents(draws: DataFrame, settings: DataFrame) -> DataFrame:
         F.when(has_slope, F.regr_intercept("y", "x")).alias("log_intercept"),
         F.when(has_slope & (F.min("y") < F.max("y")), F.regr_r2("y", "x")).alias("r_squared"),
     )
-    return settings.join(fits, "game_name", "left").select(
+    return history.settings.join(fits, "game_name", "left").select(
         "game_name",
         or_zero("n_draws").alias("n_draws"),
         "fitted_exponent",

@@ -1,16 +1,50 @@
 """From sheet cells to typed draws, and from repeated deliveries to one history."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.cells import amount_from_text, date_from_day_number, date_from_text
+from ticketloom.operators.ordered import OrderedGroups, has_large_group
 
 DRAW_COLUMNS = ("game_name", "sheet_row", "draw_date", "draw_sales", "jackpot_amount")
+DRAW_ORDER = ("draw_date", "sheet_row")
 
 # A later value of these beats an earlier one. History rows have no delivery, and null sorts first.
 _PRECEDENCE = ("delivered_at", "delivery_id", "sheet_row")
 
 
+@dataclass(frozen=True)
+class DrawHistory:
+    """Typed ``draws``, their games' ``settings``, and the ``sheet_rows`` they came from, if any."""
+
+    draws: DataFrame
+    settings: DataFrame
+    sheet_rows: DataFrame | None = None
+
+    @classmethod
+    def from_sheets(cls, sheet_rows: DataFrame, settings: DataFrame) -> "DrawHistory":
+        """The history that hand-kept sheets record."""
+        return cls(clean_draws(sheet_rows, settings), settings, sheet_rows)
+
+    def has_long_game(self) -> bool:
+        """Whether a game may be too long for one task. Counting sheet rows spares parsing them."""
+        if self.sheet_rows is None:
+            return has_large_group(self.draws, ["game_name"])
+        return has_large_group(self.sheet_rows, ["source_file"])
+
+    def series(self, with_settings: bool = True) -> OrderedGroups:
+        """Each game's draws in draw order. A repeated date is a draw of its own."""
+        rows = with_game_settings(self.draws, self.settings) if with_settings else self.draws
+        return OrderedGroups.of(rows, ["game_name"], DRAW_ORDER, self.has_long_game())
+
+
+def with_game_settings(rows: DataFrame, settings: DataFrame) -> DataFrame:
+    """Attach each game's jackpot curve and draw days. Unlisted games get nulls, the defaults."""
+    return rows.join(settings.drop("source_file"), "game_name", "left")
+
+
 def with_game_name(rows: DataFrame, settings: DataFrame, how: str = "inner") -> DataFrame:
     """Name the game whose ``source_file`` the rows come from."""
     return rows.join(settings.select("source_file", "game_name"), "source_file", how)

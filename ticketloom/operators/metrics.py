@@ -13,7 +13,7 @@ FLAG_THRESHOLD = 0.6
 
 
 def mape(actual: str, predicted: Column | str) -> Column:
-    """Aggregate: the mean relative error as a fraction, to 4 decimals. Null predictions are skipped."""
+    """Aggregate: the mean relative error, to 4 decimals. Null predictions are skipped."""
     floor = F.greatest(F.abs(actual), F.lit(MACHINE_EPSILON))
     return F.bround(F.avg(_absolute_error(actual, predicted) / floor), 4)
 

@@ -93,7 +93,7 @@ def _closest(index: PointIndex, bounded: DataFrame, k: int, reach_share: float)
 def _share_for_recall(
     index: PointIndex, bounded: Points, targets: Points, k: int, recall: float
 ) -> float:
-    """The share of its bound that a query must search for ``recall``, learned from exact answers."""
+    """How much of its bound a query must search for ``recall``, judged by some exact answers."""
     trial = materialize(bounded.sample_rows(_CALIBRATION_QUERIES, seed=1).drop("draw"))
     exact = _closest(index, trial, k, reach_share=1.0).join(trial, "id")
     pairs = (
@@ -116,7 +116,7 @@ def _bound_kth_distance(queries: pa.RecordBatch, tile: pa.RecordBatch, k: int) -
         nearest[rows] = np.sqrt(squared.min(axis=1) + error[:, 0])
         if tile.num_rows >= k:
             bound[rows] = _kth_distance(squared, error, k)[:, 0]
-    return queries.append_column("bound", pa.array(bound)).append_column("nearest", pa.array(nearest))
+    return pa.record_batch([*queries.columns, bound, nearest], ["id", "vector", "bound", "nearest"])
 
 
 def _kth_distance(squared: np.ndarray, error: np.ndarray, k: int) -> np.ndarray:
@@ -130,7 +130,8 @@ def _closest_in_tile(queries: pa.RecordBatch, tile: pa.RecordBatch, k: int) -> p
     for rows, squared, error in rough_squared_distances(queries, tile):
         is_candidate[rows] = squared <= (bound[rows] + 2 * _TIE) ** 2 + error
         if np.count_nonzero(is_candidate[rows]) > 2 * k * len(squared):
-            is_candidate[rows] &= squared <= (_kth_distance(squared, error, k) + 2 * _TIE) ** 2 + error
+            tighter = _kth_distance(squared, error, k)
+            is_candidate[rows] &= squared <= (tighter + 2 * _TIE) ** 2 + error
 
     query, point = np.divmod(np.flatnonzero(is_candidate), tile.num_rows)
     distance = exact_distances(stack(queries["vector"])[query], stack(tile["vector"])[point])

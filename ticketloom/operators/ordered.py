@@ -41,7 +41,7 @@ class OrderedGroups:
         order: Sequence[Column | str],
         split: bool | None = None,
     ) -> "OrderedGroups":
-        """Group and order ``rows``. Pass ``split`` if the group sizes are known, to save a count."""
+        """Group and order ``rows``. Pass ``split`` if group sizes are known, to save a count."""
         if split is None:
             split = has_large_group(rows, keys)
         if split:
@@ -90,7 +90,7 @@ class OrderedGroups:
     def with_lookback(
         self, reach: int, columns: Callable[[WindowSpec], Mapping[str, Column]]
     ) -> "OrderedGroups":
-        """Add window ``columns`` that look at most ``reach`` rows back. The order must be strict."""
+        """Add window ``columns`` that look at most ``reach`` rows back in a strict order."""
         if not self.is_split:
             return self.with_columns(columns(Window.partitionBy(*self.keys).orderBy(*self.order)))
 
@@ -98,10 +98,11 @@ class OrderedGroups:
         size = max(max_group_rows(self._rows.sparkSession), reach)
         own_block = F.expr(f"(_position - 1) div {size}")
         last_block = F.expr(f"(_position - 1 + {reach}) div {size}")
+        in_block = Window.partitionBy(*self.keys, "_block").orderBy("_position")
+        numbered = self.with_totals(running={"_position": F.lit(1)})._rows
         rows = (
-            self.with_totals(running={"_position": F.lit(1)})
-            ._rows.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
-            .withColumns(dict(columns(Window.partitionBy(*self.keys, "_block").orderBy("_position"))))
+            numbered.withColumn("_block", F.explode(F.sequence(own_block, last_block)))
+            .withColumns(dict(columns(in_block)))
             .where(F.col("_block") == own_block)
         )
         return replace(self, _rows=materialize(rows.drop("_position", "_block")))

@@ -34,7 +34,7 @@ def split_by_load_time(rows: DataFrame, days: int = NEW_LOAD_DAYS) -> tuple[Data
 
 
 def restamp_daily_sales(daily: DataFrame) -> DataFrame:
-    """Dated rows with fiscal columns worked out anew; ``stamps_ok`` if the delivered ones agreed."""
+    """Dated rows with their fiscal columns worked out anew; ``stamps_ok`` if none changed."""
     stamps = fiscal_stamps("calendar_date")
     agreed = F.array(*stamps).eqNullSafe(F.array(*stamps.values()))
     dated = with_finite_numbers(daily).where(F.col("calendar_date").isNotNull())

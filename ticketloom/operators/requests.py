@@ -52,7 +52,8 @@ def check_allocation_requests(requests: DataFrame) -> DataFrame:
 
 def check_score_requests(requests: DataFrame) -> DataFrame:
     """Each scoring request once, with ``violations`` and ``is_valid``."""
-    return check_profiles(requests.select("request_id", "location_id", *RETAILER_FEATURES).distinct())
+    once = requests.select("request_id", "location_id", *RETAILER_FEATURES).distinct()
+    return check_profiles(once)
 
 
 def check_profiles(profiles: DataFrame) -> DataFrame:

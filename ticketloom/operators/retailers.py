@@ -66,9 +66,8 @@ def estimate_concentration(claims: DataFrame, accuracy: int = 1000) -> DataFrame
         sketch[1].alias("p90_claim_amount"),
     )
     counts = materialize(amounts.groupBy("location_id", "amount").count())
-    counts, copies = with_shards(
-        counts, estimates, ["location_id"], "amount", max_group_rows(claims.sparkSession)
-    )
+    limit = max_group_rows(claims.sparkSession)
+    counts, copies = with_shards(counts, materialize(estimates), ["location_id"], "amount", limit)
     amount, times = F.col("amount"), F.col("count")
     top = money_sum(F.when(amount >= F.col("p90_claim_amount"), amount), times)
     ratio = _concentration(top, money_sum(amount, times), F.sum(times))
@@ -79,7 +78,8 @@ def estimate_concentration(claims: DataFrame, accuracy: int = 1000) -> DataFrame
 def label_retailers(claims: DataFrame) -> DataFrame:
     """A retailer ``is_anomalous`` if any of its claims was found to be."""
     located = claims.where(F.col("location_id").isNotNull())
-    return located.groupBy("location_id").agg(holds(F.bool_or("is_anomalous")).alias("is_anomalous"))
+    is_anomalous = holds(F.bool_or("is_anomalous"))
+    return located.groupBy("location_id").agg(is_anomalous.alias("is_anomalous"))
 
 
 def tally_claims(claims: DataFrame) -> DataFrame:

@@ -3,27 +3,22 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.operators.draw_features import (
-    DRAW_FEATURES,
-    DRAW_ORDER,
-    finish_features,
-    with_causal_features,
-    with_game_settings,
-)
+from ticketloom.operators.draw_features import DRAW_FEATURES, finish_features, with_causal_features
+from ticketloom.operators.draws import DRAW_ORDER, DrawHistory, with_game_settings
 from ticketloom.operators.ordered import OrderedGroups
 from ticketloom.runtime import spread
 
 HISTORY_DRAWS = 30
 
 
-def recent_draws(draws: DataFrame, settings: DataFrame, count: int = HISTORY_DRAWS) -> DataFrame:
+def recent_draws(history: DrawHistory, count: int = HISTORY_DRAWS) -> DataFrame:
     """One row per game with its settings and ``recent``, its last draws from oldest to newest."""
-    newest_first = Window.partitionBy("game_name").orderBy(*map(F.desc, DRAW_ORDER))
+    age = F.row_number().over(Window.partitionBy("game_name").orderBy(*map(F.desc, DRAW_ORDER)))
     # Spark applies this limit in every task before the shuffle, so long histories stay spread out.
-    last = draws.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= count)
+    last = history.draws.withColumn("age", age).where(F.col("age") <= count)
     draw = F.struct(*DRAW_ORDER, "draw_sales", "jackpot_amount")
     tails = last.groupBy("game_name").agg(F.sort_array(F.collect_list(draw)).alias("recent"))
-    return with_game_settings(tails, settings)
+    return with_game_settings(tails, history.settings)
 
 
 def build_scenario_features(requests: DataFrame, tails: DataFrame) -> DataFrame:

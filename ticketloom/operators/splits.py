@@ -9,10 +9,10 @@ from ticketloom.functions.numeric import flag
 from ticketloom.operators.draw_features import (
     DRAW_FEATURES,
     DRAW_LAGS,
-    draw_series,
     finish_features,
     with_causal_features,
 )
+from ticketloom.operators.draws import DrawHistory
 from ticketloom.operators.ordered import OrderedGroups
 
 HOLDOUT_DAYS = 90
@@ -27,31 +27,29 @@ def is_complete(features: Sequence[str]) -> Column:
 
 
 def cut_expanding_folds(
-    draws: DataFrame, n_folds: int = N_FOLDS, horizon: int = FOLD_HORIZON
+    history: DrawHistory, n_folds: int = N_FOLDS, horizon: int = FOLD_HORIZON
 ) -> DataFrame:
     """One row per fold and draw in it, with ``fold``, ``draw_number`` and ``split``.
 
     A history is cut into ``n_folds + 1`` equal stretches. Fold i trains on the first i of them and
     tests on the next ``horizon`` draws. Games too short for that give no rows.
     """
-    return _folds(draw_series(draws), n_folds, horizon)
+    return _folds(history.series(with_settings=False), n_folds, horizon)
 
 
 def build_fold_features(
-    draws: DataFrame, settings: DataFrame, n_folds: int = N_FOLDS, horizon: int = FOLD_HORIZON
+    history: DrawHistory, n_folds: int = N_FOLDS, horizon: int = FOLD_HORIZON
 ) -> DataFrame:
     """The rows of ``cut_expanding_folds`` with leak-free features and ``is_complete``."""
-    series = with_causal_features(draw_series(draws, settings))
+    series = with_causal_features(history.series())
     return _finish_each_side(_folds(series, n_folds, horizon), FOLD_KEYS, series.is_split)
 
 
-def build_holdout_features(
-    draws: DataFrame, settings: DataFrame, days: int = HOLDOUT_DAYS
-) -> DataFrame:
+def build_holdout_features(history: DrawHistory, days: int = HOLDOUT_DAYS) -> DataFrame:
     """Leak-free features, ``is_complete`` and ``split``: a game's last ``days`` are its test."""
     is_early = F.datediff("last_date", "draw_date") >= days
     series = (
-        with_causal_features(draw_series(draws, settings))
+        with_causal_features(history.series())
         .with_totals({"last_date": (F.max, F.col("draw_date"))})
         .with_totals({"n_train": (F.sum, flag(is_early))}, running={"draw_number": F.lit(1)})
     )

@@ -177,7 +177,7 @@ def train_retailer_anomaly(
     *,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Rank all retailers by suspicion, publish the detector, and log how well it finds the labels."""
+    """Rank all retailers by suspicion, publish the detector, and log its hits on the labels."""
     workspace = workspace or Workspace(spark)
     claims = _claims(spark, data_dir)
     detector, scored = fit_isolation(retailers_of(claims), settings)

@@ -28,13 +28,12 @@ _DRAW = ("game_name", "sheet_row", "draw_date")
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every draw its weekday, month, quarter, fiscal year and week."""
-    draws, _ = load_draws(spark, data_dir)
-    return with_calendar_features(draws.select(*_DRAW))
+    return with_calendar_features(load_draws(spark, data_dir).draws.select(*_DRAW))
 
 
 def jackpot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each game's own jackpot curve, jackpot growth, prior jackpot and draw days."""
-    return with_jackpot_features(*load_draws(spark, data_dir)).select(
+    return with_jackpot_features(load_draws(spark, data_dir)).select(
         *_DRAW,
         "jackpot_power",
         "jackpot_growth",
@@ -46,36 +45,35 @@ def jackpot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def large_jackpot_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the draws whose jackpot is in the top tenth of their game."""
-    draws, _ = load_draws(spark, data_dir)
-    return with_large_jackpot_flag(draws.select(*_DRAW, "jackpot_amount"))
+    history = load_draws(spark, data_dir)
+    jackpots = history.draws.select(*_DRAW, "jackpot_amount")
+    return with_large_jackpot_flag(jackpots, split=history.has_long_game())
 
 
 def sales_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every draw the earlier sales, rolling means and trend of its game."""
-    draws, _ = load_draws(spark, data_dir)
-    return with_sales_lags(draws).select(*_DRAW, *DRAW_LAGS.names)
+    return with_sales_lags(load_draws(spark, data_dir)).select(*_DRAW, *DRAW_LAGS.names)
 
 
 def draw_features(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Build and store all 25 forecasting features, in model order."""
-    features = build_draw_features(*load_draws(spark, data_dir))
+    features = build_draw_features(load_draws(spark, data_dir))
     table = features.select(*_DRAW, "draw_sales", *DRAW_FEATURES)
     return (workspace or Workspace(spark)).store("draw_features", table)
 
 
 def holdout_features(spark: SparkSession, data_dir: str, *, days: int = HOLDOUT_DAYS) -> DataFrame:
     """Build training and test rows, holding out each game's last ``days``."""
-    return build_holdout_features(*load_draws(spark, data_dir), days).drop("draw_number", "n_train")
+    return build_holdout_features(load_draws(spark, data_dir), days).drop("draw_number", "n_train")
 
 
 def expanding_folds(
     spark: SparkSession, data_dir: str, *, folds: int = N_FOLDS, horizon: int = FOLD_HORIZON
 ) -> DataFrame:
     """Cut every game's history into expanding cross-validation folds."""
-    draws, _ = load_draws(spark, data_dir)
-    return cut_expanding_folds(draws, folds, horizon).selectExpr(
+    return cut_expanding_folds(load_draws(spark, data_dir), folds, horizon).selectExpr(
         "game_name", "fold", "sheet_row", "draw_date", "int(draw_number) AS draw_number", "split"
     )
 
@@ -84,10 +82,10 @@ def fold_features(
     spark: SparkSession, data_dir: str, *, folds: int = N_FOLDS, horizon: int = FOLD_HORIZON
 ) -> DataFrame:
     """Build training and test rows for every game and fold, with no test data in training."""
-    features = build_fold_features(*load_draws(spark, data_dir), folds, horizon)
+    features = build_fold_features(load_draws(spark, data_dir), folds, horizon)
     return features.drop("draw_number", "n_train")
 
 
 def jackpot_exponent_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-estimate each game's jackpot exponent, to compare with the configured one."""
-    return fit_jackpot_exponents(*load_draws(spark, data_dir))
+    return fit_jackpot_exponents(load_draws(spark, data_dir))

@@ -42,8 +42,7 @@ PUBLISHED_TREES = TreeSettings()
 
 def forecast_trailing_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast every game and fold by the mean of its last seven training draws: the baseline."""
-    draws, _ = load_draws(spark, data_dir)
-    return answered(forecasters.trailing_mean(cut_expanding_folds(draws)))
+    return answered(forecasters.trailing_mean(cut_expanding_folds(load_draws(spark, data_dir))))
 
 
 def forecast_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +84,9 @@ def forecast_hybrid(
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the trailing-mean and ridge forecasts per game and fold."""
     folds = _folds(spark, data_dir)
-    both = (_labelled(name, FORECASTERS[name].forecast(folds)) for name in ("trailing_mean", "ridge"))
-    return score_folds(reduce(DataFrame.unionByName, both)).drop("fit_seconds")
+    baseline = _labelled("trailing_mean", forecasters.trailing_mean(folds))
+    both = baseline.unionByName(_labelled("ridge", forecasters.ridge(folds)))
+    return score_folds(both).drop("fit_seconds")
 
 
 def forecast_comparison(
@@ -132,7 +132,7 @@ def forecast_pooled(
     spark: SparkSession, data_dir: str, *, settings: TreeSettings = PUBLISHED_TREES
 ) -> DataFrame:
     """Forecast every game's holdout with one shared model, so young games get a forecast too."""
-    holdout = materialize(build_holdout_features(*load_draws(spark, data_dir)))
+    holdout = materialize(build_holdout_features(load_draws(spark, data_dir)))
     return forecast_with_pooled_model(holdout, settings).select(
         "game_name", "sheet_row", "draw_date", "draw_sales", "predicted_sales"
     )
@@ -148,7 +148,7 @@ def train_draw_forecast(
 ) -> DataFrame:
     """Train, publish and evaluate a sales forecaster for every game; one report row per game."""
     workspace = workspace or Workspace(spark)
-    holdout = materialize(build_holdout_features(*load_draws(spark, data_dir), days))
+    holdout = materialize(build_holdout_features(load_draws(spark, data_dir), days))
     models = publish_game_models(holdout, workspace, settings)
     predicted = predict_boosted(
         holdout, models, ["game_name"], DRAW_FEATURES, "predicted_sales", shard_by="draw_number"
@@ -209,13 +209,19 @@ def model_registry_latest(
         .join(loaded, list(FOLD_KEYS))
         .withColumn("predicted_sales", forecasters.ridge_sales())
         .select(
-            "game_name", "model_name", "version", "fold", "sheet_row", "draw_date", "predicted_sales"
+            "game_name",
+            "model_name",
+            "version",
+            "fold",
+            "sheet_row",
+            "draw_date",
+            "predicted_sales",
         )
     )
 
 
 def _folds(spark: SparkSession, data_dir: str, game: str | None = None) -> DataFrame:
-    return materialize(build_fold_features(*load_draws(spark, data_dir, game)))
+    return materialize(build_fold_features(load_draws(spark, data_dir, game)))
 
 
 def _as_game_models(models: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from ticketloom.operators.draws import (
     delivery_versions,
     describe_versions,
     games_without_file,
-    history_versions,
     summarize_coverage,
     undated_rows,
     with_game_name,
@@ -21,9 +20,8 @@ from ticketloom.operators.records import (
 from ticketloom.operators.weekly import WeeklySales
 from ticketloom.plans.inputs import load_draws, require_game, warn_about_games
 from ticketloom.runtime import materialize, run_together
-from ticketloom.sources.draw_tables import DrawTable, draw_history
+from ticketloom.sources.draw_tables import DrawTable, merged_history
 from ticketloom.sources.readers import read_table
-from ticketloom.sources.tables import Table
 from ticketloom.sources.workbooks import open_workbooks, read_workbook_folder, unusable_files
 from ticketloom.sources.workspace import Workspace
 
@@ -62,7 +60,9 @@ def ingest_workbooks(workbooks: DataFrame, settings: DataFrame, workspace: Works
     return table.read().drop("delivered_at")
 
 
-def draws_clean(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def draws_clean(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
     """Turn hand-kept sheet rows into typed draws, and quarantine those without a readable date."""
     workspace = workspace or Workspace(spark)
     sheet_rows = read_table(spark, data_dir, "draw_sheet_rows")
@@ -87,25 +87,19 @@ def draws_for_game(
     game: str = DEFAULT_GAME,
 ) -> DataFrame:
     """Store the draw history game by game and fetch one game from it. An unlisted name raises."""
-    draws, settings = load_draws(spark, data_dir)
-    require_game(settings, game)
-    return DrawTable(workspace or Workspace(spark), "draws").replace(draws).read(game)
+    history = load_draws(spark, data_dir)
+    require_game(history.settings, game)
+    return DrawTable(workspace or Workspace(spark), "draws").replace(history.draws).read(game)
 
 
 def draws_upsert(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Merge delivered workbooks into the stored history, adding new draws and restating old ones."""
-    draws, settings = load_draws(spark, data_dir)
-    history = seed_draw_history(draws, workspace or Workspace(spark))
-    workbooks = read_table(spark, data_dir, "draw_workbooks")
-    history.upsert(delivery_versions(delivered_draws(open_workbooks(workbooks, settings))))
-    return describe_versions(history.read())
-
-
-def seed_draw_history(draws: DataFrame, workspace: Workspace) -> Table:
-    """The stored history, started from the hand-kept ``draws`` unless that has been done before."""
-    return draw_history(workspace).replace(history_versions(draws), token="hand-kept history")
+    """Merge delivered workbooks into the stored history, adding new draws and restating others."""
+    history = load_draws(spark, data_dir)
+    stored = merged_history(workspace or Workspace(spark), history.draws)
+    cells = open_workbooks(read_table(spark, data_dir, "draw_workbooks"), history.settings)
+    return describe_versions(stored.upsert(delivery_versions(delivered_draws(cells))).read())
 
 
 def transactions_ingest(
@@ -122,7 +116,8 @@ def claims_ingest(
 ) -> DataFrame:
     """Load prize claims into a table that holds each claim once."""
     claims = read_table(spark, data_dir, "retailer_claims", with_load_time=True)
-    return (workspace or Workspace(spark)).store("claims", collapse_copies(claims.drop("loaded_at")))
+    once = collapse_copies(claims.drop("loaded_at"))
+    return (workspace or Workspace(spark)).store("claims", once)
 
 
 def location_panel(

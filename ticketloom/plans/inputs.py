@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.errors import UnknownGameError
-from ticketloom.operators.draws import DRAW_COLUMNS, clean_draws, delivered_draws
+from ticketloom.operators.draws import DRAW_COLUMNS, DrawHistory, delivered_draws
 from ticketloom.operators.players import PLAYER_FEATURES, build_player_profiles
 from ticketloom.operators.retailers import build_retailer_profiles
 from ticketloom.operators.scaling import Population
 from ticketloom.operators.weekly import WeeklySales
+from ticketloom.runtime import materialize
 from ticketloom.sources.folders import Folder
 from ticketloom.sources.readers import read_table
 from ticketloom.sources.schemas import RETAILER_FEATURES
@@ -20,10 +21,8 @@ logger = logging.getLogger(__name__)
 _NAMES_PER_WARNING = 20
 
 
-def load_draws(
-    spark: SparkSession, data_dir: str, game: str | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The typed draw history and the game settings, of all games or of one.
+def load_draws(spark: SparkSession, data_dir: str, game: str | None = None) -> DrawHistory:
+    """The draw history of all games, or of one.
 
     The history comes from ``draw_sheet_rows``, or else from the workbooks lying in ``data_dir``.
     """
@@ -31,12 +30,12 @@ def load_draws(
     if game is not None:
         settings = require_game(settings, game)
     try:
-        return clean_draws(read_table(spark, data_dir, "draw_sheet_rows"), settings), settings
+        return DrawHistory.from_sheets(read_table(spark, data_dir, "draw_sheet_rows"), settings)
     except FileNotFoundError:
         if not Folder(spark, data_dir).children("*.xlsx"):
             raise
-    cells = open_workbooks(read_workbook_folder(spark, data_dir), settings)
-    return delivered_draws(cells).select(*DRAW_COLUMNS), settings
+    cells = open_workbooks(read_workbook_folder(spark, f"{data_dir}/*.xlsx"), settings)
+    return DrawHistory(materialize(delivered_draws(cells).select(*DRAW_COLUMNS)), settings)
 
 
 def require_game(settings: DataFrame, game: str) -> DataFrame:

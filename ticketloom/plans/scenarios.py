@@ -25,9 +25,8 @@ def validate_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the future feature rows of every valid request whose game has draws."""
-    draws, settings = load_draws(spark, data_dir)
-    requests = check_forecast_requests(read_table(spark, data_dir, "forecast_requests"), settings)
-    tails = materialize(recent_draws(draws, settings))
+    requests = validate_forecast_requests(spark, data_dir)
+    tails = materialize(recent_draws(load_draws(spark, data_dir)))
     features = build_scenario_features(requests.where("status = 'ok'"), tails)
     return features.select("request_id", "forecast_date", "game_name", *DRAW_FEATURES)
 
@@ -76,16 +75,16 @@ def _prepare(
     spark: SparkSession, data_dir: str, workspace: Workspace | None
 ) -> tuple[Workspace, DataFrame, DataFrame, DataFrame]:
     """Refuse what can't be answered; return the rest's features, the models and recent draws."""
-    draws, settings = load_draws(spark, data_dir)
+    history = load_draws(spark, data_dir)
     if workspace is None:
         workspace = Workspace(spark)
-        publish_game_models(materialize(build_holdout_features(draws, settings)), workspace)
+        publish_game_models(materialize(build_holdout_features(history)), workspace)
     models = latest_game_models(workspace.models)
-    tails = materialize(recent_draws(draws, settings))
+    tails = materialize(recent_draws(history))
     ready = models.select(*_GAME).join(tails, _GAME, "left")
     ready = ready.selectExpr(*_GAME, "if(recent IS NULL, 'no_draws', 'ok') AS readiness")
 
-    requests = check_forecast_requests(read_table(spark, data_dir, "forecast_requests"), settings)
+    requests = validate_forecast_requests(spark, data_dir)
     status = F.expr("if(status = 'ok', coalesce(readiness, 'no_model'), status)")
     # With both sides computed beforehand, Spark can split a game that most requests ask for.
     requests, ready = run_together(spark, lambda: materialize(requests), lambda: materialize(ready))

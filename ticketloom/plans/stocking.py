@@ -64,7 +64,9 @@ def location_shares(
     return trailing_shares(load_weekly_sales(spark, data_dir), window)
 
 
-def current_shares(spark: SparkSession, data_dir: str, *, window: int = TRAILING_WEEKS) -> DataFrame:
+def current_shares(
+    spark: SparkSession, data_dir: str, *, window: int = TRAILING_WEEKS
+) -> DataFrame:
     """Give each location's present share of sales, for allocating weeks still to come."""
     return latest_shares(read_table(spark, data_dir, "location_weekly_sales"), window)
 
@@ -167,7 +169,9 @@ def par_levels_baseline(
 ) -> DataFrame:
     """Set par levels for every active location over the next ``weeks``, without a trained model."""
     sales = read_table(spark, data_dir, "location_weekly_sales")
-    weekly, shares = run_together(spark, lambda: WeeklySales.of(sales), lambda: latest_shares(sales))
+    weekly, shares = run_together(
+        spark, lambda: WeeklySales.of(sales), lambda: latest_shares(sales)
+    )
     levels = plan_par_levels(shares, extend_by_moving_average(weekly, weeks), safety_factor)
     table = levels.select("location_id", "step", *WEEK, "share", *_AMOUNTS)
     return (workspace or Workspace(spark)).store("baseline_par_levels", table)
@@ -226,7 +230,10 @@ def par_levels(
 
 def _four_week_average(weekly: WeeklySales) -> DataFrame:
     return weekly.features().withColumns(
-        {"predicted_system_sales": F.col("sales_roll_4"), "is_complete": is_complete(SYSTEM_FEATURES)}
+        {
+            "predicted_system_sales": F.col("sales_roll_4"),
+            "is_complete": is_complete(SYSTEM_FEATURES),
+        }
     )
 
 

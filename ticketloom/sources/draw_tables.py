@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.operators.draws import winning_versions
+from ticketloom.operators.draws import history_versions, winning_versions
 from ticketloom.sources.tables import Table
 from ticketloom.sources.workspace import Workspace
 
@@ -31,9 +31,10 @@ class DrawTable:
         return draws.drop("game_bucket")
 
 
-def draw_history(workspace: Workspace) -> Table:
-    """The table with the winning version of every game and draw date."""
-    return workspace.table("draw_history", merge=winning_versions)
+def merged_history(workspace: Workspace, hand_kept: DataFrame) -> Table:
+    """The winning version of every game and date. The table is started once from ``hand_kept``."""
+    table = workspace.table("draw_history", merge=winning_versions)
+    return table.replace(history_versions(hand_kept), token="hand-kept history")
 
 
 def _bucket(game_name: Column | str) -> Column:
@@ -41,6 +42,7 @@ def _bucket(game_name: Column | str) -> Column:
 
 
 def _by_game(draws: DataFrame) -> DataFrame:
+    bucketed = draws.withColumn("game_bucket", _bucket("game_name"))
     # Rebalancing, unlike repartitioning, spreads an oversized bucket over several writers.
-    bucketed = draws.withColumn("game_bucket", _bucket("game_name")).hint("rebalance", "game_bucket")
-    return bucketed.sortWithinPartitions("game_bucket", "game_name", "draw_date")
+    balanced = bucketed.hint("rebalance", "game_bucket")
+    return balanced.sortWithinPartitions("game_bucket", "game_name", "draw_date")

@@ -53,7 +53,7 @@ class PlayerLedger:
         return self._table.exists()
 
     def add_new_rows(self, transactions: DataFrame) -> None:
-        """Add the rows whose ``loaded_at`` is later than any added before, so repeats do nothing."""
+        """Add the rows that were loaded later than any added before, so a repeat does nothing."""
         number = self._table.commit_count()
         known_through = self._part("load").agg(F.max("loaded_at")).first()[0] if number else None
         if known_through is not None:
@@ -118,15 +118,18 @@ class RetailerLedger:
         self._tallies.upsert(fresh, token)
         touched = fresh.selectExpr("location_id AS touched").distinct()
         is_touched = F.col("location_id").eqNullSafe(F.col("touched"))
-        tallies = materialize(self._tallies.read(lambda rows: rows.join(touched, is_touched, "semi")))
+        stored = self._tallies.read(merged=False).join(touched, is_touched, "left_semi")
+        tallies = materialize(combine_tallies(stored))
         totals = retailer_totals(tallies).withColumn("batch_id", F.lit(batch_id).cast("long"))
         self._totals.upsert(totals, token)
 
     def span(self) -> Column:
         """The days between the first and the last claim so far."""
-        return span_in_days(self._totals.read())
+        return span_in_days(self._totals.read(merged=False))
 
     def profiles(self, wanted: Column | None = None) -> DataFrame:
         """Everyone's profile, or of those whose last ``batch_id`` is ``wanted``."""
         totals = self._totals.read()
-        return finish_retailer_profiles(totals if wanted is None else totals.where(wanted), self.span())
+        if wanted is not None:
+            totals = totals.where(wanted)
+        return finish_retailer_profiles(totals, self.span())

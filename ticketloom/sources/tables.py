@@ -74,10 +74,10 @@ class Table:
         """Whether the change with this token has been completed."""
         return _digest(token) in {commit.token for commit in self._commits()}
 
-    def read(self, pick_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, merged: bool = True) -> DataFrame:
         """The table as of now; later changes don't affect the returned DataFrame.
 
-        ``pick_keys`` narrows the stored rows to some keys before any merging is done.
+        If not ``merged``, a key may have several rows, and reading needs no shuffle.
         """
         current = self._current()
         if not current:
@@ -89,9 +89,7 @@ class Table:
             .parquet(*(f"{self.path}/{commit.folder}" for commit in current))
             .drop("commit")
         )
-        if pick_keys is not None:
-            rows = pick_keys(rows)
-        return self._merge(rows) if self._merge and len(current) > 1 else rows
+        return self._merge(rows) if merged and self._merge and len(current) > 1 else rows
 
     def replace(self, rows: DataFrame, token: str | None = None) -> "Table":
         """Make ``rows`` the whole content."""

@@ -8,9 +8,9 @@ from ticketloom.operators.draws import (
     describe_versions,
     undated_rows,
 )
-from ticketloom.plans.ingest import seed_draw_history
 from ticketloom.plans.inputs import load_draws
 from ticketloom.runtime import materialize
+from ticketloom.sources.draw_tables import merged_history
 from ticketloom.sources.readers import stream_table
 from ticketloom.sources.workbooks import open_workbooks, stream_workbook_folder, unusable_files
 from ticketloom.sources.workspace import Workspace
@@ -30,19 +30,19 @@ def stream_draw_deliveries(
     order doesn't matter: a stored draw yields only to a delivery that takes precedence over it.
     """
     workspace = workspace or Workspace(spark)
-    draws, settings = load_draws(spark, data_dir)
-    history = seed_draw_history(draws, workspace)
+    history = load_draws(spark, data_dir)
+    stored = merged_history(workspace, history.draws)
 
     def merge(workbooks: DataFrame, batch_id: int) -> None:
         token = f"batch {batch_id}"
-        cells = materialize(open_workbooks(workbooks, settings))
+        cells = materialize(open_workbooks(workbooks, history.settings))
         workspace.quarantine("streamed_workbooks").append(unusable_files(cells), token)
         workspace.quarantine("streamed_workbook_rows").append(undated_rows(cells), token)
-        history.upsert(delivery_versions(delivered_draws(cells)), token)
+        stored.upsert(delivery_versions(delivered_draws(cells)), token)
 
     if folder is None:
         workbooks = stream_table(spark, data_dir, "draw_workbooks")
     else:
         workbooks = stream_workbook_folder(spark, folder)
     run_stream(workbooks, workspace, "draw_history", merge)
-    return describe_versions(history.read()).drop("action")
+    return describe_versions(stored.read()).drop("action")

@@ -23,9 +23,10 @@ def stream_player_profiles(
     Spark's state holds one row of totals per player and one key per value seen, so a batch costs
     as much as it is large, and no state entry grows with a player's history.
     """
+    workspace = workspace or Workspace(spark)
     purchases = stream_table(spark, data_dir, "player_transactions")
     running = player_totals(purchases, first_occurrences(seen_values(purchases), SEEN_VALUE))
-    totals = stream_into(running, workspace or Workspace(spark), "player_totals", ["player_id"]).read()
+    totals = stream_into(running, workspace, "player_totals", ["player_id"]).read()
     return finish_player_profiles(totals, last_day(totals))
 
 

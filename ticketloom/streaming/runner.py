@@ -42,7 +42,9 @@ def run_stream(
         handle(workspace.spark.createDataFrame([], rows.schema), -1)
 
 
-def stream_into(rows: DataFrame, workspace: Workspace, name: str, keys: Sequence[str] = ()) -> Table:
+def stream_into(
+    rows: DataFrame, workspace: Workspace, name: str, keys: Sequence[str] = ()
+) -> Table:
     """Run a stateful stream into the table ``name``: upserted by ``keys``, or else appended."""
     table = workspace.table(name, merge=newest_batch_wins(*keys) if keys else None)
     write = table.upsert if keys else table.append

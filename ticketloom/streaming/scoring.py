@@ -62,7 +62,7 @@ def stream_retailer_alerts(
         is_stale, span = F.col("batch_id") == batch_id, ledger.span()
         if watch_list.exists():
             # A longer span changes everyone's claims per month, with or without new claims.
-            is_stale |= span != watch_list.read().agg(F.max("span_days")).scalar()
+            is_stale |= span != watch_list.read(merged=False).agg(F.max("span_days")).scalar()
         stale = ledger.profiles(is_stale & F.lit(detector is not None))
         scored = with_fixed_scale_scores(stale, detector).join(known.read(), "location_id", "left")
         entries = scored.select(
