@@ -176,3 +176,5 @@ def test_a_broken_detector_is_recorded_and_stops_no_other(spark, small_dir, work
     assert column(ranking, "model") == ["isolation_forest"]
     forest, own = map(json.loads, column(workspace.runs.read(), "results"))
     assert forest["run_seconds"] > 0 and "out of memory" in own["failure"]
+    with pytest.raises(RuntimeError, match="no model ran"):
+        jobs.detector_comparison(spark, small_dir, models={"own": broken})

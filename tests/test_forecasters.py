@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import column, day, deliver, game, in_order, input_table, sheet
 from ticketloom.errors import UnknownGameError
+from ticketloom.models import blocks
 from ticketloom.models.arimax import arimax_prediction, fit_arimax
 from ticketloom.models.forecasters import FORECASTERS, Forecaster
 from ticketloom.models.ridge import fit_ridge, ridge_prediction
@@ -17,7 +18,7 @@ from ticketloom.models.seasonal import fit_seasonal, seasonal_parts
 from ticketloom.operators.draws import DrawHistory
 from ticketloom.operators.splits import build_fold_features
 from ticketloom.plans.forecasting import forecast_arimax, forecast_comparison
-from ticketloom.runtime import MAX_GROUP_ROWS_SETTING, materialize, run_together
+from ticketloom.runtime import materialize, run_together
 
 
 def series(spark, **columns):
@@ -32,8 +33,8 @@ def lively(name: str, draws: int, seed: int = 0) -> list[dict]:
 
 
 @pytest.mark.parametrize("block_rows", [1000, 9])
-def test_ridge_solves_its_least_squares_problem(spark, configure, block_rows):
-    configure(MAX_GROUP_ROWS_SETTING, block_rows)
+def test_ridge_solves_its_least_squares_problem(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(blocks, "block_rows", lambda spark: block_rows)
     random = np.random.default_rng(0)
     a, b = random.normal(1e14, 1e13, 50), random.normal(size=50)
     y = a / 1e12 - 7 * b + random.normal(size=50)
@@ -47,8 +48,8 @@ def test_ridge_solves_its_least_squares_problem(spark, configure, block_rows):
 
 
 @pytest.mark.parametrize("block_rows", [10_000, 700])
-def test_arimax_recovers_a_planted_process(spark, configure, block_rows):
-    configure(MAX_GROUP_ROWS_SETTING, block_rows)
+def test_arimax_recovers_a_planted_process(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(blocks, "block_rows", lambda spark: block_rows)
     random = np.random.default_rng(1)
     shocks, changes, x = random.normal(size=3000), np.zeros(3000), random.uniform(0, 10, 3000)
     for t in range(1, 3000):

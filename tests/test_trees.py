@@ -85,13 +85,13 @@ def test_partitioning_and_sharding_do_not_change_predictions(spark, configure):
     assert list(plain.p.isna()) == list((plain.n == 0) | (plain.group == "new"))
 
 
-@pytest.mark.parametrize("size", [1200, 7000], ids=["one stage", "three stages"])
+@pytest.mark.parametrize("size", [3000, 9000], ids=["one stage", "three stages"])
 def test_a_group_too_large_for_a_task_is_boosted_in_shards(spark, configure, size):
     def predictions(rows):
         models = fit_boosted(rows.where("n >= 50"), ["group"], ["n"], list("abc"), "y", QUICK)
         return in_order(predict_boosted(rows.where("n < 50"), models, ["group"], "abc", "p"))
 
-    configure(MAX_GROUP_ROWS_SETTING, 400)
+    configure(MAX_GROUP_ROWS_SETTING, 1600)
     rows = frame(spark, {"large": size, "small": 400})
     found = predictions(rows)
     errors = (found.p - found.y).abs().groupby(found.group).mean()

@@ -32,6 +32,19 @@ def in_blocks(count: int, size: int) -> Iterator[slice]:
     return (slice(start, start + size) for start in range(0, count, size))
 
 
+def in_bundles(parts: Iterable[ArrowRows], rows: int, least_each: int = 1) -> Iterator[list]:
+    """Gather consecutive ``parts`` until they have so many ``rows`` between them."""
+    bundle, gathered = [], 0
+    for part in parts:
+        bundle.append(part)
+        gathered += max(len(part), least_each)
+        if gathered >= rows:
+            yield bundle
+            bundle, gathered = [], 0
+    if bundle:
+        yield bundle
+
+
 def runs_of(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Cut a batch wherever its non-null ``keys`` change from one row to the next."""
     if batch.num_rows == 0:

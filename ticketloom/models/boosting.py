@@ -23,8 +23,12 @@ from ticketloom.models.trees import Ensemble, TreeSettings, fit_ensembles
 from ticketloom.operators.points import score_vectors
 from ticketloom.runtime import local_table, materialize_by, max_group_rows, spread
 
+# Short series are fitted together until they have this many rows between them.
 _ROWS_AT_ONCE = 8000
 
+# Boosting is so heavy per row that its tasks should be this much smaller than the general limit.
+_FIT_COST = 4
+
 # How many shards grow trees at the same time, and the fewest rows that are worth a shard.
 _SHARDS_AT_ONCE = 8
 _SMALLEST_SHARD = 1000
@@ -45,7 +49,7 @@ def fit_boosted(
     """
     spark, large_models = rows.sparkSession, []
     sizes = rows.groupBy(*keys).count()
-    for group in sizes.where(F.col("count") > max_group_rows(spark)).collect():
+    for group in sizes.where(F.col("count") > max_group_rows(spark) // _FIT_COST).collect():
         is_member = reduce(and_, (F.col(key) == group[key] for key in keys))
         started, payload, failure = time.perf_counter(), None, None
         try:
@@ -78,9 +82,9 @@ def fit_boosted_in_shards(
     n_rows = rows.count()
     if n_rows == 0:
         return None
-    needed = math.ceil(n_rows / max_group_rows(rows.sparkSession))
-    stages = min(math.ceil(needed / _SHARDS_AT_ONCE), settings.trees)
-    width = max(math.ceil(needed / stages), min(n_rows // _SMALLEST_SHARD, _SHARDS_AT_ONCE))
+    fewest_shards = n_rows / max_group_rows(rows.sparkSession)
+    stages = min(math.ceil(fewest_shards * _FIT_COST / _SHARDS_AT_ONCE), settings.trees)
+    width = max(math.ceil(fewest_shards / stages), min(n_rows // _SMALLEST_SHARD, _SHARDS_AT_ONCE))
     dealt = F.pmod(F.xxhash64(*order), F.lit(stages * width)).cast("int")
     rows = rows.withColumns({"stage": F.floor(dealt / width), "shard": dealt % width})
     if stages > 1:
@@ -88,12 +92,12 @@ def fit_boosted_in_shards(
 
     parts: list[Ensemble] = []
     for stage, steps in enumerate(np.array_split(range(settings.trees), stages)):
-        residual = F.col(target)
+        shards = rows.where(F.col("stage") == stage).withColumn("_residual", F.col(target))
         if parts:
-            residual -= score_vectors(_total(parts).predict, F.array(*features))
-        shards = rows.where(F.col("stage") == stage).withColumn("_residual", residual)
-        own = replace(settings, trees=len(steps), seed=settings.seed + stage)
+            so_far = score_vectors(_total(parts).predict, F.array(*features))
+            shards = spread(shards, *order).withColumn("_residual", F.col(target) - so_far)
         shards = shards.repartitionById(width, "shard")
+        own = replace(settings, trees=len(steps), seed=settings.seed + stage)
         fits = _fit_in_tasks(shards, ["shard"], order, features, "_residual", own).collect()
         for fit in fits:
             if fit.failure is not None:

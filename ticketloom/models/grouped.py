@@ -1,7 +1,7 @@
 """Fitting many small models at once, and applying each to its own rows."""
 
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -10,15 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ticketloom.functions.arrays import groups_of, key_of
+from ticketloom.functions.arrays import groups_of, in_bundles, key_of
 from ticketloom.operators.skew import with_shards
-from ticketloom.runtime import max_group_rows, spread
+from ticketloom.runtime import spread
 
 Fitted = Mapping[str, Any]
 
-# Applying a model is far heavier per row than a window, so its tasks take this much fewer rows.
-_APPLY_COST = 50
-
 
 def fit_groups(
     rows: DataFrame,
@@ -67,7 +64,8 @@ def fit_partitioned_groups(
         ]
 
     def fit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups in _bundles(groups_of(batches, keys), rows_at_once):
+        # A model takes memory however short its series, so tiny groups count for more.
+        for groups in in_bundles(groups_of(batches, keys), rows_at_once, least_each=100):
             yield pa.RecordBatch.from_pylist(attempt(groups), arrow_schema)
 
     return rows.sortWithinPartitions(*keys, *order).mapInArrow(fit_partition, schema)
@@ -98,21 +96,7 @@ def apply_models(
         return result
 
     if shard_by is not None:
-        shard_rows = max(max_group_rows(rows.sparkSession) // _APPLY_COST, 1)
-        rows, models = with_shards(rows, models, keys, shard_by, shard_rows)
+        rows, models = with_shards(rows, models, keys, shard_by)
         keys = [*keys, "shard"]
     groups = spread(rows, *keys).groupBy(*keys)
     return groups.cogroup(models.groupBy(*keys)).applyInArrow(apply_to_group, schema)
-
-
-def _bundles(groups: Iterable[pa.Table], rows_at_once: int) -> Iterator[list[pa.Table]]:
-    bundle, n_rows = [], 0
-    for group in groups:
-        bundle.append(group)
-        # A model takes memory however short its series, so tiny groups count for more.
-        n_rows += max(len(group), 100)
-        if n_rows >= rows_at_once:
-            yield bundle
-            bundle, n_rows = [], 0
-    if bundle:
-        yield bundle

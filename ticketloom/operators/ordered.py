@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticketloom.functions.numeric import or_zero
-from ticketloom.runtime import materialize, max_group_rows
+from ticketloom.runtime import block_rows, materialize, max_group_rows
 
 # An aggregate function that can be applied to its own results (sum, min, max), and its input.
 Total = tuple[Callable[[Column | str], Column], Column]
@@ -95,7 +95,7 @@ class OrderedGroups:
             return self.with_columns(columns(Window.partitionBy(*self.keys).orderBy(*self.order)))
 
         # The last rows of every block are repeated at the head of the next, then dropped again.
-        size = max(max_group_rows(self._rows.sparkSession), reach)
+        size = max(block_rows(self._rows.sparkSession), reach)
         own_block = F.expr(f"(_position - 1) div {size}")
         last_block = F.expr(f"(_position - 1 + {reach}) div {size}")
         in_block = Window.partitionBy(*self.keys, "_block").orderBy("_position")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.numeric import finite, holds, money_sum, or_zero, sample_deviation
 from ticketloom.operators.ordered import OrderedGroups, Percentile
 from ticketloom.operators.skew import with_shards
-from ticketloom.runtime import materialize, max_group_rows
+from ticketloom.runtime import materialize
 from ticketloom.sources.schemas import RETAILER_FEATURES
 
 # A claim is large above this amount, and off hours in these hours of the day.
@@ -66,8 +66,7 @@ def estimate_concentration(claims: DataFrame, accuracy: int = 1000) -> DataFrame
         sketch[1].alias("p90_claim_amount"),
     )
     counts = materialize(amounts.groupBy("location_id", "amount").count())
-    limit = max_group_rows(claims.sparkSession)
-    counts, copies = with_shards(counts, materialize(estimates), ["location_id"], "amount", limit)
+    counts, copies = with_shards(counts, materialize(estimates), ["location_id"], "amount")
     amount, times = F.col("amount"), F.col("count")
     top = money_sum(F.when(amount >= F.col("p90_claim_amount"), amount), times)
     ratio = _concentration(top, money_sum(amount, times), F.sum(times))

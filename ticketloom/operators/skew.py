@@ -5,18 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.runtime import broadcast_if_small, materialize
+from ticketloom.runtime import block_rows, broadcast_if_small, materialize
 
 
 def with_shards(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], shard_by: str, shard_rows: int
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], shard_by: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides a ``shard``, so that they can meet on keys and shard in even tasks.
 
-    A key with more than ``shard_rows`` rows is cut, by the hash of ``shard_by``, into as many
+    A key with more than a block of rows is cut, by the hash of ``shard_by``, into as many
     shards as its size calls for, and its row of ``per_key`` is copied to each of them.
     """
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+    shards = F.ceil(F.count("*") / block_rows(rows.sparkSession))
+    sizes = rows.groupBy(*keys).agg(shards.alias("shards"))
     large = materialize(sizes.where("shards > 1"))
     large = broadcast_if_small(large, large.count())
     own_shard = F.expr(f"pmod(xxhash64({shard_by}), coalesce(shards, 1))")

@@ -1,7 +1,5 @@
 """Jobs that profile retailers by their prize claims and look for suspicious ones."""
 
-import logging
-import time
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import partial, reduce
@@ -35,18 +33,15 @@ from ticketloom.operators.retailers import (
 )
 from ticketloom.operators.scaling import Population
 from ticketloom.plans.inputs import retailers_of
-from ticketloom.runtime import local_table, materialize, run_together
+from ticketloom.runtime import attempt_each, local_table, materialize, run_together
 from ticketloom.sources.model_store import ANOMALY_MODEL
 from ticketloom.sources.readers import read_table
 from ticketloom.sources.schemas import RETAILER_FEATURES
 from ticketloom.sources.workspace import Workspace
 
-logger = logging.getLogger(__name__)
-
 RETAILER_SCALING = "scaling-retailer-profiles"
 
 _VERDICT = ("anomaly_score", "is_flagged")
-_SCORES = "model string, location_id string, anomaly_score double"
 
 
 def retailer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,21 +146,16 @@ def detector_comparison(
     workspace = workspace or Workspace(spark)
     claims = _claims(spark, data_dir)
     retailers = retailers_of(claims)
-
-    def attempt(name: str) -> tuple[DataFrame, tuple[str, float, str | None]]:
-        started, failure = time.perf_counter(), None
-        try:
-            scores = _scores(name, models[name], retailers)
-        except Exception as error:
-            logger.exception("detector %s failed", name)
-            scores, failure = local_table(spark, [], _SCORES), repr(error)
-        return scores, (name, time.perf_counter() - started, failure)
-
-    scores, outcomes = zip(*run_together(spark, *(partial(attempt, name) for name in models)))
+    attempts = attempt_each(spark, models, lambda name: _scores(name, models[name], retailers))
+    scores = (attempt.rows for attempt in attempts if attempt.failure is None)
     metrics = evaluate_detectors(reduce(DataFrame.unionByName, scores), label_retailers(claims))
     ranking = materialize(rank_detectors(metrics))
-    attempts = local_table(spark, outcomes, "model string, run_seconds double, failure string")
-    record = attempts.join(ranking, "model", "left")
+    outcomes = local_table(
+        spark,
+        [(attempt.name, attempt.seconds, attempt.failure) for attempt in attempts],
+        "model string, run_seconds double, failure string",
+    )
+    record = outcomes.join(ranking, "model", "left")
     workspace.record_run("detector_comparison", {"threshold": FLAG_THRESHOLD}, record)
     return ranking
 
@@ -256,8 +246,7 @@ def _retailers(spark: SparkSession, data_dir: str) -> Population:
 
 
 def _scores(name: str, detect: Detector, retailers: Population) -> DataFrame:
-    scored = detect(retailers)
-    return materialize(scored.select(F.lit(name).alias("model"), "location_id", "anomaly_score"))
+    return detect(retailers).select(F.lit(name).alias("model"), "location_id", "anomaly_score")
 
 
 def _publish(detector: IsolationDetector | None, workspace: Workspace) -> None:

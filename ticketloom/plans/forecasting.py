@@ -1,9 +1,8 @@
 """Jobs that cross-validate, compare, train and publish draw forecasters."""
 
-import logging
 from collections.abc import Mapping
 from dataclasses import asdict
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +30,10 @@ from ticketloom.operators.splits import (
     cut_expanding_folds,
 )
 from ticketloom.plans.inputs import load_draws, warn_about_games
-from ticketloom.runtime import materialize, run_together
+from ticketloom.runtime import Attempt, attempt_each, materialize, run_together
 from ticketloom.sources.model_store import GAME_MODEL_PREFIX, ModelStore, game_model_name
 from ticketloom.sources.workspace import Workspace
 
-logger = logging.getLogger(__name__)
-
 PUBLISHED_TREES = TreeSettings()
 
 
@@ -103,8 +100,8 @@ def forecast_comparison(
     """
     workspace = workspace or Workspace(spark)
     folds = _folds(spark, data_dir, game)
-    attempts = (partial(_attempt, name, forecaster, folds) for name, forecaster in models.items())
-    forecasts = reduce(DataFrame.unionByName, run_together(spark, *attempts))
+    attempts = attempt_each(spark, models, lambda name: models[name].forecast(folds))
+    forecasts = reduce(DataFrame.unionByName, (_outcome(attempt, folds) for attempt in attempts))
     one_step = [name for name, forecaster in models.items() if forecaster.is_one_step]
     ranked = rank_within_games(score_folds(forecasts))
     comparison, _ = run_together(
@@ -244,12 +241,10 @@ def _recording_skips(name: str, folds: DataFrame, workspace: Workspace) -> DataF
     return answered(forecasts)
 
 
-def _attempt(name: str, forecaster: Forecaster, folds: DataFrame) -> DataFrame:
-    """A forecaster's rows. If it breaks down altogether, all its folds count as failed."""
-    try:
-        return materialize(_labelled(name, forecaster.forecast(folds)))
-    except Exception as error:
-        logger.exception("forecaster %s failed", name)
-        unknown = dict.fromkeys(["predicted_sales", "fit_seconds"], F.lit(None).cast("double"))
-        test = folds.where(F.col("split") == "test")
-        return _labelled(name, test.withColumns({**unknown, "failure": F.lit(repr(error))}))
+def _outcome(attempt: Attempt, folds: DataFrame) -> DataFrame:
+    """A forecaster's rows. If it broke down altogether, all its folds count as failed."""
+    if attempt.failure is None:
+        return _labelled(attempt.name, attempt.rows)
+    unknown = dict.fromkeys(["predicted_sales", "fit_seconds"], F.lit(None).cast("double"))
+    failed = folds.withColumns({**unknown, "failure": F.lit(attempt.failure)})
+    return _labelled(attempt.name, failed.where(F.col("split") == "test"))

@@ -1,14 +1,17 @@
 """How jobs use the cluster: checkpoints, task sizes, checked broadcasts and parallel actions."""
 
+import logging
 import math
 import re
 import tempfile
 import threading
+import time
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from functools import partial
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+logger = logging.getLogger(__name__)
+
 MAX_GROUP_ROWS_SETTING = "spark.ticketloom.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 200_000
+DEFAULT_MAX_GROUP_ROWS = 100_000
 
 _checkpoint_setup = threading.Lock()
 
@@ -28,6 +33,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def block_rows(spark: SparkSession) -> int:
+    """The size of the blocks that a group is cut into: small enough to spread evenly over tasks."""
+    return max(max_group_rows(spark) // 20, 1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -106,3 +116,35 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+class Attempt(NamedTuple):
+    """The computed ``rows`` of one of several rival models, or else its ``failure``."""
+
+    name: str
+    rows: DataFrame | None
+    seconds: float
+    failure: str | None
+
+
+def attempt_each(
+    spark: SparkSession, names: Iterable[str], build: Callable[[str], DataFrame]
+) -> list[Attempt]:
+    """Compute ``build(name)`` for all names side by side, so that one failure stops no other.
+
+    If every one fails, the cause is hardly the models, and that is an error.
+    """
+
+    def attempt(name: str) -> Attempt:
+        started, rows, failure = time.perf_counter(), None, None
+        try:
+            rows = materialize(build(name))
+        except Exception as error:
+            logger.exception("model %s failed", name)
+            failure = f"{type(error).__name__}: {error}"
+        return Attempt(name, rows, time.perf_counter() - started, failure)
+
+    attempts = run_together(spark, *(partial(attempt, name) for name in names))
+    if all(attempt.failure for attempt in attempts):
+        raise RuntimeError(f"no model ran to its end: {[attempt.failure for attempt in attempts]}")
+    return attempts
