@@ -10,9 +10,9 @@ from tests.support import in_order, population_of
 from ticketloom.errors import NotConvergedError
 from ticketloom.models.dbscan import DensitySettings, find_clusters
 from ticketloom.models.detectors import dbscan_outlier, local_outlier_factor
+from ticketloom.operators.cell_tree import CELL_ROWS_SETTING
 from ticketloom.operators.components import connected_components
 from ticketloom.operators.neighbours import nearest_peers
-from ticketloom.operators.spatial import CELL_ROWS_SETTING
 from ticketloom.runtime import MAX_GROUP_ROWS_SETTING, local_table
 
 

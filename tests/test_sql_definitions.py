@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import Results, assert_same_rows, deliver
 from ticketloom.cli import JOBS
-from ticketloom.operators.spatial import CELL_ROWS_SETTING
+from ticketloom.operators.cell_tree import CELL_ROWS_SETTING
 from ticketloom.runtime import MAX_GROUP_ROWS_SETTING
 from ticketloom.sources.schemas import TABLES
 

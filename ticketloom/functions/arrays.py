@@ -79,3 +79,16 @@ def from_bytes(payload: bytes) -> dict[str, np.ndarray]:
     """The arrays written by ``to_bytes``. Loading never runs pickled code."""
     with np.load(io.BytesIO(payload), allow_pickle=False) as archive:
         return dict(archive)
+
+
+def batch_to_bytes(rows: pa.RecordBatch) -> bytes:
+    """Rows as one opaque value, which Spark can move without converting each number."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def batch_from_bytes(value: pa.BinaryScalar) -> pa.RecordBatch:
+    """The rows written by ``batch_to_bytes``."""
+    return pa.ipc.open_stream(value.as_py()).read_next_batch()

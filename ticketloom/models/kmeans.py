@@ -14,7 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ticketloom.functions.arrays import stack, values_of
-from ticketloom.operators.points import Points, squared_distances
+from ticketloom.functions.distances import squared_distances
+from ticketloom.operators.points import Points
 from ticketloom.runtime import cached
 
 

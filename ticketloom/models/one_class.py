@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ticketloom.errors import NotConvergedError
 from ticketloom.functions.arrays import in_blocks, stack, values_of
-from ticketloom.operators.points import Points, score_vectors, squared_distances
+from ticketloom.functions.distances import squared_distances
+from ticketloom.operators.points import Points, score_vectors
 from ticketloom.operators.scaling import Population
 from ticketloom.runtime import cached, materialize
 

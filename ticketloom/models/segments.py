@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.arrays import in_blocks, stack, values_of
+from ticketloom.functions.distances import distance_factors
 from ticketloom.functions.numeric import hash_fraction, or_zero
 from ticketloom.models.kmeans import KMeansSettings, fit_kmeans, nearest_centre
 from ticketloom.operators.players import PLAYER_FEATURES
-from ticketloom.operators.points import Points, distance_factors
+from ticketloom.operators.points import Points
 from ticketloom.operators.scaling import Population, Scaling
 from ticketloom.runtime import materialize, task_count
 

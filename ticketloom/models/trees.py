@@ -15,13 +15,19 @@ from ticketloom.functions.arrays import in_blocks
 
 # No bin lies above this cut, so a node that has it sends every row to the left.
 _NO_SPLIT = 255
+
+# Block sizes that keep intermediate arrays within the CPU cache.
 _PREDICTION_BLOCK = 100
 _SLOTS_AT_ONCE = 32768
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Settings of a squared-error boosted ensemble."""
+    """Settings of a squared-error boosted ensemble.
+
+    With ``max_leaves``, a tree keeps its most gainful splits first. ``leaf_penalty`` shrinks a
+    leaf as if it had so many more rows with no residual.
+    """
 
     trees: int = 500
     depth: int = 6
@@ -37,8 +43,8 @@ class TreeSettings:
     def __post_init__(self) -> None:
         if not 2 <= self.bins <= _NO_SPLIT + 1:
             raise ValueError(f"bins must be between 2 and {_NO_SPLIT + 1}")
-        if self.min_leaf_rows < 1:
-            raise ValueError("min_leaf_rows must be at least 1")
+        if min(self.trees, self.depth, self.min_leaf_rows) < 1:
+            raise ValueError("trees, depth and min_leaf_rows must be at least 1")
 
 
 class Ensemble(NamedTuple):
@@ -99,8 +105,8 @@ def fit_ensembles(
         random = np.random.default_rng([settings.seed, tree])
         columns = random.permutation(len(by_column))[:n_columns]
         drawn = np.flatnonzero(random.random(max(sizes))[position] < settings.row_fraction)
-        offered = by_column[columns].take(drawn, axis=1)
-        column, cut[tree], gain = _grow(offered, residual[drawn], owner[drawn], len(base), settings)
+        offered = _Histograms(by_column[columns].take(drawn, axis=1), residual[drawn], owner[drawn])
+        column, cut[tree], gain = _grow(offered, owner[drawn], len(problems), settings)
         feature[tree] = columns[column]
         if settings.max_leaves is not None:
             _keep_best_first(cut[tree], gain, settings.max_leaves)
@@ -108,6 +114,7 @@ def fit_ensembles(
         leaves = _leaves(bins, np.arange(len(bins)), feature[tree], cut[tree], owner)
         sums = np.bincount(leaves[drawn], residual[drawn], gain.size).reshape(gain.shape)
         counts = np.bincount(leaves[drawn], minlength=gain.size).reshape(gain.shape)
+        # A tree that found no split adds nothing, so a problem without any keeps its mean.
         rate = settings.learning_rate * (cut[tree][:, 1:2] != _NO_SPLIT)
         leaf_value[tree] = rate * sums / np.maximum(counts + settings.leaf_penalty, 1)
         residual -= leaf_value[tree].take(leaves)
@@ -146,70 +153,90 @@ def _leaves(
     return node + (tree_start - n_leaves)
 
 
-def _grow(
-    bins: np.ndarray,
-    residual: np.ndarray,
-    owner: np.ndarray,
-    n_problems: int,
-    settings: TreeSettings,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Grow one tree per problem, level by level; returns each node's column, cut and gain.
+class _Histograms:
+    """For the rows of one tree: how many, and how much residual, lie left of every possible cut.
 
-    ``bins`` comes transposed, with one row per feature.
+    The bins of all columns stand side by side as *slots*. A histogram array holds counts in its
+    first plane and residual sums in its second, with a row per node and a column per slot.
     """
-    column = np.zeros((n_problems, 2**settings.depth), int)
-    cut, gain = np.full(column.shape, _NO_SPLIT), np.zeros(column.shape)
 
-    # The bins of all columns lie side by side in one row of histogram slots per node.
-    widths = bins.max(axis=1, initial=0).astype(int) + 1
-    first_slot = np.cumsum(widths) - widths
-    slot_column = np.repeat(np.arange(len(widths)), widths)
-    slots = np.ascontiguousarray((bins + first_slot.astype(np.int32)[:, None]).T)
-    # A tally is a pair of 32-bit integers, a row count and a scaled residual, added as one number.
-    # Integer sums are exact, which keeps problems that share an array independent.
-    magnitude = np.bincount(owner, np.abs(residual), n_problems)
-    scaled = residual * (2**30 / np.maximum(magnitude, 1e-200))[owner]
-    tally = (np.rint(scaled).astype(np.int64) << 32) + 1
-
-    def tally_left_of_cuts(rows: np.ndarray, node: np.ndarray, out: np.ndarray) -> None:
-        histogram = np.zeros(out.shape[1:], "<i8")
-        for block in in_blocks(len(rows), _SLOTS_AT_ONCE // len(widths)):
-            cells = slots.take(rows[block], axis=0).ravel()
-            cells = cells + (node[block] * len(slot_column)).repeat(len(widths))
-            np.add.at(histogram.ravel(), cells, tally.take(rows[block]).repeat(len(widths)))
+    def __init__(self, columns: np.ndarray, residual: np.ndarray, owner: np.ndarray) -> None:
+        self._widths = columns.max(axis=1, initial=0).astype(np.int32) + 1
+        self._first_slot = self._widths.cumsum(dtype=np.int32) - self._widths
+        self._slots = np.ascontiguousarray((columns + self._first_slot[:, None]).T)
+        self.slot_column = np.repeat(np.arange(len(columns)), self._widths)
+        self.slot_bin = np.arange(self._widths.sum()) - self._first_slot[self.slot_column]
+        # A tally is a pair of 32-bit integers, a count and a scaled residual, added as one number.
+        # Integer sums are exact, which keeps problems that share an array independent.
+        magnitude = np.maximum(np.bincount(owner, np.abs(residual)), 1e-200)
+        self._tally = (np.rint(residual * (2**30 / magnitude)[owner]).astype(np.int64) << 32) + 1
+
+    def of_roots(self, owner: np.ndarray, n_problems: int) -> np.ndarray:
+        """One node per problem, with all of its rows."""
+        roots = np.empty((2, n_problems, len(self.slot_column)), np.int32)
+        self._fill(roots, np.arange(len(owner)), owner)
+        return roots
+
+    def of_children(
+        self, level: np.ndarray, parents: np.ndarray, rows: np.ndarray, parent: np.ndarray
+    ) -> np.ndarray:
+        """The smaller children of ``parents``, which have these ``rows``, then the larger ones.
+
+        Only the smaller child is tallied; its sibling is what remains of the parent.
+        """
+        children = np.empty((2, 2 * len(parents), len(self.slot_column)), np.int32)
+        smaller, larger = children[:, : len(parents)], children[:, len(parents) :]
+        self._fill(smaller, rows, parent)
+        for plane in range(2):
+            level[plane].take(parents, axis=0, out=larger[plane], mode="clip")
+        larger -= smaller
+        return children
+
+    def goes_right(self, rows: np.ndarray, cut_slot: np.ndarray) -> np.ndarray:
+        """Whether each of ``rows`` lies above its own cut."""
+        own_slot = self._slots.take(rows * len(self._widths) + self.slot_column.take(cut_slot))
+        return own_slot > cut_slot
+
+    def _fill(self, histograms: np.ndarray, rows: np.ndarray, node: np.ndarray) -> None:
+        sums, n_columns = np.zeros(histograms.shape[1:], "<i8"), len(self._widths)
+        for block in in_blocks(len(rows), _SLOTS_AT_ONCE // n_columns):
+            cells = (node[block] * len(self.slot_column)).repeat(n_columns)
+            cells += self._slots.take(rows[block], axis=0).ravel()
+            np.add.at(sums.ravel(), cells, self._tally.take(rows[block]).repeat(n_columns))
         # Taking the node's total off at each new column restarts the running sum there.
-        histogram[:, first_slot[1:]] -= histogram[:, : widths[0]].sum(axis=1, keepdims=True)
-        pairs = histogram.cumsum(axis=1, out=histogram).view("<i4")
-        out[0], out[1] = pairs[:, ::2], pairs[:, 1::2]
+        sums[:, self._first_slot[1:]] -= sums[:, : self._widths[0]].sum(axis=1, keepdims=True)
+        pairs = sums.cumsum(axis=1, out=sums).view("<i4")
+        histograms[0], histograms[1] = pairs[:, ::2], pairs[:, 1::2]
 
+
+def _grow(
+    histograms: _Histograms, owner: np.ndarray, n_problems: int, settings: TreeSettings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Grow one tree per problem, level by level; returns each node's column, cut and gain."""
+    column = np.zeros((n_problems, 2**settings.depth), int)
+    cut, gain = np.full(column.shape, _NO_SPLIT), np.zeros(column.shape)
+
+    # The open nodes of all trees are numbered together. Each knows its problem and its place there.
     rows, node = np.arange(len(owner)), owner
     problem, place = np.arange(n_problems), np.ones(n_problems, int)
-    left = np.empty((2, n_problems, len(slot_column)), np.int32)
-    tally_left_of_cuts(rows, node, left)
-    for level in range(1, settings.depth + 1):
-        best, best_gain, left_is_smaller = _best_cuts(*left, settings)
+    level = histograms.of_roots(owner, n_problems)
+    for depth in range(1, settings.depth + 1):
+        best, best_gain, left_is_smaller = _best_cuts(*level, settings)
         splits = best_gain > 0
         problem, place, best = problem[splits], place[splits], best[splits]
-        column[problem, place] = slot_column[best]
-        cut[problem, place] = best - first_slot[slot_column[best]]
+        column[problem, place] = histograms.slot_column[best]
+        cut[problem, place] = histograms.slot_bin[best]
         gain[problem, place] = best_gain[splits]
-        if level == settings.depth or not len(best):
+        if depth == settings.depth or not len(best):
             break
 
         stays = np.flatnonzero(splits.take(node))
-        rows, node = rows.take(stays), (np.cumsum(splits) - 1).take(node.take(stays))
+        rows, parent = rows.take(stays), (np.cumsum(splits) - 1).take(node.take(stays))
         left_is_smaller = left_is_smaller[splits]
-        own_slot = slots.take(rows * len(widths) + slot_column[best].take(node))
-        in_larger = (own_slot > best.take(node)) == left_is_smaller.take(node)
-        in_smaller = np.flatnonzero(~in_larger)
-        # Only the smaller child is tallied; its sibling is what remains of the parent.
-        parents, left = left, np.empty((2, 2 * len(best), len(slot_column)), np.int32)
-        smaller, larger = left[:, : len(best)], left[:, len(best) :]
-        tally_left_of_cuts(rows.take(in_smaller), node.take(in_smaller), smaller)
-        for parent, sibling in zip(parents, larger):
-            parent.take(np.flatnonzero(splits), axis=0, out=sibling, mode="clip")
-        larger -= smaller
-        node = node + in_larger * len(best)
+        in_larger = histograms.goes_right(rows, best.take(parent)) == left_is_smaller.take(parent)
+        few = np.flatnonzero(~in_larger)
+        level = histograms.of_children(level, np.flatnonzero(splits), rows[few], parent[few])
+        node = parent + in_larger * len(best)
         problem = np.concatenate([problem, problem])
         place = np.concatenate([2 * place + ~left_is_smaller, 2 * place + left_is_smaller])
     return column, cut, gain

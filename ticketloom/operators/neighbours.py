@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.arrays import stack, values_of
+from ticketloom.functions.distances import exact_distances, rough_squared_distances
 from ticketloom.operators.points import Points
 from ticketloom.operators.scaling import Population
-from ticketloom.operators.spatial import PointIndex, exact_distances, rough_squared_distances
+from ticketloom.operators.spatial import PointIndex
 from ticketloom.runtime import broadcast_if_small, materialize
 
 N_NEIGHBOURS = 20

@@ -77,22 +77,6 @@ def score_vectors(
     return score_batch(vector)
 
 
-def distance_factors(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two matrices whose product holds the squared distances from left rows to right rows.
-
-    Rounding leaves an error relative to the vectors' squared lengths, even below zero.
-    """
-    return (
-        np.column_stack([left, np.einsum("ij,ij->i", left, left), np.ones(len(left))]),
-        np.vstack([-2 * right.T, np.ones(len(right)), np.einsum("ij,ij->i", right, right)]),
-    )
-
-
-def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Squared distances between the rows of two small blocks, up to rounding."""
-    return np.matmul(*distance_factors(left, right))
-
-
 def _sum_into_row(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     first = next(parts, None)
     if first is not None:

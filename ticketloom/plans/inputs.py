@@ -32,7 +32,7 @@ def load_draws(spark: SparkSession, data_dir: str, game: str | None = None) -> D
     try:
         return DrawHistory.from_sheets(read_table(spark, data_dir, "draw_sheet_rows"), settings)
     except FileNotFoundError:
-        if not Folder(spark, data_dir).children("*.xlsx"):
+        if not any(Folder(spark, data_dir).children("*.xlsx")):
             raise
     cells = open_workbooks(read_workbook_folder(spark, f"{data_dir}/*.xlsx"), settings)
     return DrawHistory(materialize(delivered_draws(cells).select(*DRAW_COLUMNS)), settings)

@@ -50,7 +50,7 @@ def train_all_models(
         raise ValueError(f"unknown training jobs {unknown}; choose from {list(TRAINING_JOBS)}")
     workspace = workspace or Workspace(spark)
     reports = workspace.table("model_status")
-    run_id = workspace.run_id or f"training-{reports.commit_count() + 1}"
+    run_id = workspace.run_id or f"training-{reports.version() + 1}"
     run = Workspace(spark, workspace.root, run_id)
 
     pending = [job for job in dict.fromkeys(jobs) if not run.has_recorded(job)]

@@ -1,5 +1,7 @@
 """Small files and listings on whichever file system Spark itself reads and writes."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -11,13 +13,17 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def children(self, pattern: str, holding: str | None = None) -> list[str]:
-        """The names that match a glob pattern; if asked, only of folders ``holding`` a file."""
-        if holding is None:
-            found = self._files.globStatus(self._at(pattern)) or []
-            return [status.getPath().getName() for status in found]
-        found = self._files.globStatus(self._at(f"{pattern}/{holding}")) or []
-        return [status.getPath().getParent().getName() for status in found]
+    def children(self, pattern: str) -> Iterator[str]:
+        """The names that match a glob pattern, from last to first in sort order.
+
+        Each name costs a few calls into the JVM, so they are fetched only as they are asked for.
+        """
+        found = self._files.globStatus(self._at(pattern)) or []
+        return (found[index].getPath().getName() for index in reversed(range(len(found))))
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of that name is in it."""
+        return self._files.exists(self._at(name))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -53,8 +53,11 @@ class PlayerLedger:
         return self._table.exists()
 
     def add_new_rows(self, transactions: DataFrame) -> None:
-        """Add the rows that were loaded later than any added before, so a repeat does nothing."""
-        number = self._table.commit_count()
+        """Add the rows that were loaded later than any added before, so a repeat does nothing.
+
+        A load must be complete when it is added: rows that turn up later with its time are missed.
+        """
+        number = self._table.version()
         known_through = self._part("load").agg(F.max("loaded_at")).first()[0] if number else None
         if known_through is not None:
             # A literal bound reaches the scan, which then skips the files of earlier loads.
@@ -73,16 +76,17 @@ class PlayerLedger:
 
     def profiles(self) -> DataFrame:
         """Everyone's profile, with the ``action`` of the last load: inserted, updated or kept."""
-        totals, newest = self._part("totals"), self._table.commit_count() - 1
+        totals, per_load = self._part("totals", merged=True), self._part("totals")
+        newest = per_load.agg(F.max("last_load")).scalar()
         action = (
             F.when(F.col("first_load") == newest, "inserted")
             .when(F.col("last_load") == newest, "updated")
             .otherwise("kept")
         )
-        return finish_player_profiles(totals, last_day(totals), action.alias("action"))
+        return finish_player_profiles(totals, last_day(per_load), action.alias("action"))
 
-    def _part(self, part: str) -> DataFrame:
-        return self._table.read().where(F.col("part") == part)
+    def _part(self, part: str, merged: bool = False) -> DataFrame:
+        return self._table.read(merged).where(F.col("part") == part)
 
 
 def _stack_parts(totals: DataFrame, seen: DataFrame, loaded: DataFrame) -> DataFrame:

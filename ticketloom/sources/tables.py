@@ -6,7 +6,7 @@ or removed, so readers are never disturbed and a failed attempt is simply ignore
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,17 +62,17 @@ class Table:
         self._arrange = arrange
         self._partition_by = list(partition_by)
 
-    def commit_count(self) -> int:
-        """How many changes have been completed."""
-        return len(self._commits())
+    def version(self) -> int:
+        """A number that rises with every completed change; 0 before the first."""
+        return next((commit.number for commit in self._completed()), 0)
 
     def exists(self) -> bool:
         """Whether there is anything to read."""
-        return self.commit_count() > 0
+        return self.version() > 0
 
     def has_applied(self, token: str) -> bool:
         """Whether the change with this token has been completed."""
-        return _digest(token) in {commit.token for commit in self._commits()}
+        return any(self._completed(f"*-{_digest(token)}"))
 
     def read(self, merged: bool = True) -> DataFrame:
         """The table as of now; later changes don't affect the returned DataFrame.
@@ -114,8 +114,7 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, token: str | None) -> "Table":
         if token is not None and self.has_applied(token):
             return self
-        attempts = [_Commit.from_folder(name) for name in self._folder.children("commit=*")]
-        number = max((attempt.number for attempt in attempts), default=0) + 1
+        number = next((attempt.number for attempt in self._attempts()), 0) + 1
         commit = _Commit(number, kind, _digest(token or uuid.uuid4().hex))
         if self._arrange is not None:
             rows = self._arrange(rows)
@@ -123,14 +122,21 @@ class Table:
         self._folder.write_text(f"{commit.folder}/{_MARKER}", rows.schema.json())
         return self
 
-    def _commits(self) -> list[_Commit]:
-        names = self._folder.children("commit=*", holding=_MARKER)
-        return sorted(_Commit.from_folder(name) for name in names)
+    def _attempts(self, pattern: str = "*") -> Iterator[_Commit]:
+        """Changes that were begun, newest first. Old ones cost nothing unless they are reached."""
+        return map(_Commit.from_folder, self._folder.children(f"commit={pattern}"))
+
+    def _completed(self, pattern: str = "*") -> Iterator[_Commit]:
+        attempts = self._attempts(pattern)
+        return (commit for commit in attempts if self._folder.has(f"{commit.folder}/{_MARKER}"))
 
     def _current(self) -> list[_Commit]:
-        commits = self._commits()
-        last_full = max((i for i, commit in enumerate(commits) if commit.kind == "full"), default=0)
-        return commits[last_full:]
+        current = []
+        for commit in self._completed():
+            current.append(commit)
+            if commit.kind == "full":
+                break
+        return current[::-1]
 
 
 def _digest(token: str) -> str:

@@ -38,7 +38,7 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    if not Folder(workspace.spark, progress).children("commits/[0-9]*"):
+    if not any(Folder(workspace.spark, progress).children("commits/[0-9]*")):
         handle(workspace.spark.createDataFrame([], rows.schema), -1)
 
 
