@@ -1,6 +1,9 @@
 """Anomaly detectors, their evaluation, and scoring with a saved detector."""
 
 import json
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -68,6 +71,23 @@ def test_the_one_class_model_is_fitted_on_all_points(planted, configure):
     assert found[900:1200].nunique() == 1
 
 
+def test_the_one_class_solver_does_not_hang_after_a_fork():
+    script = """
+import os
+import numpy as np
+from ticketloom.models import one_class
+
+if os.fork() == 0:
+    os._exit(0)
+sample = np.random.default_rng(0).normal(size=(201, 15))
+one_class._choose_landmarks(sample, 1 / 15, one_class.OneClassSettings())
+bowl = lambda model: np.concatenate([[model @ model / 2], model, np.eye(201).ravel()])
+one_class._minimize(bowl, np.zeros(201), 20)
+"""
+    repository = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-c", script], cwd=repository, timeout=120, check=True)
+
+
 def test_the_robust_support_is_stable(planted):
     population, points = planted
     found = in_order(elliptic_envelope(population, RobustSettings(seeding_rows=100)))

@@ -136,7 +136,19 @@ def _choose_landmarks(
         factor[len(chosen)] = (similarity - done[:, pivot] @ done) / np.sqrt(remaining[pivot])
         remaining -= factor[len(chosen)] ** 2
         chosen.append(pivot)
-    return sample[chosen], np.linalg.inv(factor[: len(chosen), chosen])
+    return sample[chosen], _invert_lower(factor[: len(chosen), chosen].T).T
+
+
+def _invert_lower(triangle: np.ndarray) -> np.ndarray:
+    """Invert a lower triangular matrix by substitution.
+
+    NumPy's ``inv`` and ``solve`` must not be used at this size: their threaded LU factorization can
+    deadlock in OpenBLAS 0.3.30 once the process has forked, and starting a Spark session forks it.
+    """
+    inverse = np.diag(1 / triangle.diagonal())
+    for row in range(1, len(triangle)):
+        inverse[row, :row] = -inverse[row, row] * (triangle[row, :row] @ inverse[:row, :row])
+    return inverse
 
 
 def _minimize(
@@ -155,7 +167,9 @@ def _minimize(
             continue
         model, best, length = trial, value, 1.0
         gradient = np.append(model[:-1], -1) + terms[1 : size + 1]
-        step = np.linalg.solve(curvature + terms[size + 1 :].reshape(size, size), gradient)
+        hessian = curvature + terms[size + 1 :].reshape(size, size)
+        root = _invert_lower(np.linalg.cholesky(hessian))
+        step = root.T @ (root @ gradient)
         promised = gradient @ step
         if promised < 1e-7:
             return model

@@ -6,7 +6,7 @@ WITH RECURSIVE ahead AS (
     FROM system_series
     HAVING count(*) >= 4
     UNION ALL
-    SELECT step + 1, year + (week >= 52)::INT, if(week >= 52, week - 51, week + 1),
+    SELECT step + 1, year + greatest(week, 0) // 52, if(week >= 52, week % 52, week) + 1,
            list_append(totals[2:], list_avg(totals))
     FROM ahead
     WHERE step < 8
