@@ -31,6 +31,12 @@ def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))
 
 
+@pytest.fixture
+def early_compaction(monkeypatch) -> None:
+    """Make merged tables rewrite themselves from their third change on."""
+    monkeypatch.setattr("ticketloom.sources.tables._MAX_OPEN_UPSERTS", 2)
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""

@@ -104,7 +104,7 @@ def test_profiles_read_only_the_columns_they_need(spark, small_dir):
     assert "transaction_id" not in plan and "Python" not in plan and "partial_count" in plan
 
 
-def test_refreshing_equals_profiling_everything(spark, tmp_path, workspace):
+def test_refreshing_equals_profiling_everything(spark, tmp_path, workspace, early_compaction):
     def refresh():
         profiles = segmentation.player_profiles_refresh(spark, str(tmp_path), workspace)
         from_scratch = segmentation.player_profiles(spark, str(tmp_path))

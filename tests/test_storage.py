@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.support import column, stop_at
 from ticketloom.runtime import local_table, shared_folder
-from ticketloom.sources import tables
 from ticketloom.sources.model_store import game_model_name
 from ticketloom.sources.workspace import Workspace
 
@@ -34,8 +33,7 @@ def test_a_stopped_change_is_invisible_and_its_repeat_counts_once(spark, workspa
     assert column(table.read(), "id") == [0, 7]
 
 
-def test_upserts_are_merged_and_compacted(spark, workspace, monkeypatch):
-    monkeypatch.setattr(tables, "_MAX_OPEN_UPSERTS", 2)
+def test_upserts_are_merged_and_compacted(spark, workspace, early_compaction):
     total = F.sum("n").alias("n")
     table = workspace.table("counts", merge=lambda rows: rows.groupBy("id").agg(total))
     for batch in (1, 2, 3, 3, 4, 2):

@@ -133,22 +133,30 @@ def _choose_landmarks(
         odds = np.where(remaining > 1e-6, remaining, 0)
         pivot, done = random.choice(len(sample), p=odds / odds.sum()), factor[: len(chosen)]
         similarity = np.exp(-gamma * ((sample - sample[pivot]) ** 2).sum(axis=1))
-        factor[len(chosen)] = (similarity - done[:, pivot] @ done) / np.sqrt(remaining[pivot])
+        explained = np.einsum("i,ij", done[:, pivot], done)
+        factor[len(chosen)] = (similarity - explained) / np.sqrt(remaining[pivot])
         remaining -= factor[len(chosen)] ** 2
         chosen.append(pivot)
-    return sample[chosen], _invert_lower(factor[: len(chosen), chosen].T).T
+    return sample[chosen], _substitute(factor[: len(chosen), chosen].T, np.eye(len(chosen))).T
 
 
-def _invert_lower(triangle: np.ndarray) -> np.ndarray:
-    """Invert a lower triangular matrix by substitution.
+def _solve_positive(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system.
 
     NumPy's ``inv`` and ``solve`` must not be used at this size: their threaded LU factorization can
     deadlock in OpenBLAS 0.3.30 once the process has forked, and starting a Spark session forks it.
     """
-    inverse = np.diag(1 / triangle.diagonal())
-    for row in range(1, len(triangle)):
-        inverse[row, :row] = -inverse[row, row] * (triangle[row, :row] @ inverse[:row, :row])
-    return inverse
+    lower = np.linalg.cholesky(matrix)
+    return _substitute(lower.T[::-1, ::-1], _substitute(lower, right)[::-1])[::-1]
+
+
+def _substitute(lower: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve a lower triangular system, row by row."""
+    solution = np.zeros(right.shape)
+    for row, factors in enumerate(lower):
+        known = np.einsum("i,i...", factors[:row], solution[:row])
+        solution[row] = (right[row] - known) / factors[row]
+    return solution
 
 
 def _minimize(
@@ -167,9 +175,7 @@ def _minimize(
             continue
         model, best, length = trial, value, 1.0
         gradient = np.append(model[:-1], -1) + terms[1 : size + 1]
-        hessian = curvature + terms[size + 1 :].reshape(size, size)
-        root = _invert_lower(np.linalg.cholesky(hessian))
-        step = root.T @ (root @ gradient)
+        step = _solve_positive(curvature + terms[size + 1 :].reshape(size, size), gradient)
         promised = gradient @ step
         if promised < 1e-7:
             return model
