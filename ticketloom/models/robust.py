@@ -48,7 +48,7 @@ class _Ellipsoid(NamedTuple):
         return cls(mean, axes / np.sqrt(variances), np.log(variances).sum())
 
     def squared_distance(self, vectors: np.ndarray) -> np.ndarray:
-        # Unlike a matrix product, einsum rounds a row the same way wherever it stands in a batch.
+        # Unlike a matrix product, einsum gives a row the same value wherever it is in a batch.
         return (np.einsum("ij,jk->ik", vectors - self.mean, self.whitening) ** 2).sum(axis=1)
 
 

@@ -23,7 +23,7 @@ _SAMPLE_PER_CELL = 24
 _SMALLEST_SAMPLE = 512
 _MOST_ROWS_PER_TASK = 100_000
 
-# Turning points onto the principal axes rounds them, so boxes are probed a little too generously.
+# Turning points onto the principal axes is inexact, so boxes are probed a little too generously.
 _ROUTING_SLACK = 1e-7
 
 
