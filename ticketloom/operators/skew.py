@@ -5,7 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.runtime import block_rows, broadcast_if_small, materialize
+from ticketloom.runtime import block_rows, broadcast_if_small, materialize, max_group_rows
+
+
+def lookup(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    n_keys: int | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a table with one row per key, without gathering a hot key in one task.
+
+    A table of checked size is broadcast. Otherwise hot keys are salted by the columns ``spread_by``,
+    which reads ``rows`` twice. Pass ``n_keys`` for a table that is stored and counted already.
+    """
+    if n_keys is None:
+        per_key = materialize(per_key)
+        n_keys = per_key.count()
+    if n_keys <= max_group_rows(rows.sparkSession):
+        return rows.join(F.broadcast(per_key), list(keys), how)
+    rows, per_key = with_shards(rows, per_key, keys, ", ".join(spread_by))
+    return rows.join(per_key.hint("merge"), [*keys, "shard"], how).drop("shard")
 
 
 def with_shards(
