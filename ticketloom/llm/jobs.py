@@ -6,13 +6,20 @@ Each returns a report that is easy to store and compare: digests stand in for lo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.llm.bpe import decode_ids, encode_texts
+from ticketloom.llm.curve_search import nearest_neighbours
 from ticketloom.llm.exact_dedup import exact_duplicates
 from ticketloom.llm.jaccard_join import near_duplicate_groups
 from ticketloom.llm.language import fit_languages, identify_languages
+from ticketloom.llm.licenses import fit_licenses, scan_licenses
 from ticketloom.llm.packing import pack, token_pieces
+from ticketloom.llm.sharding import SHARD_BYTES, write_shards
 from ticketloom.llm.substring_dedup import repeated_spans
 from ticketloom.llm.tokenizing import read_tokenizer
+from ticketloom.llm.toxicity import fit_toxicity, score_toxicity
+from ticketloom.runtime import new_shared_path
 
+WORD_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 
@@ -27,6 +34,19 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0).alias("held_out")
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels that are not held out, and score every document."""
+    docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~held_out())))
+    return scored.select("doc_id", held_out(), "score", "predicted", "n_toxic_windows")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licence families whose notices each document carries."""
+    docs = read_corpus_table(spark, data_dir)
+    return scan_licenses(docs, fit_licenses(docs))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from the documents that are not held out, and identify every document."""
     docs = read_corpus_table(spark, data_dir)
@@ -55,6 +75,39 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, *, tokenizer_file: str = WORD_TOKENIZER
+) -> DataFrame:
+    """Encode every document and decode it again; reports its token count and digests of both."""
+    tokenizer = read_tokenizer(tokenizer_file)
+    decoded = decode_ids(encode_texts(read_corpus_table(spark, data_dir), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def hash_shards(
+    spark: SparkSession, data_dir: str, *, path: str | None = None, max_bytes: int = SHARD_BYTES
+) -> DataFrame:
+    """Write the documents as shards of bounded size, and list what each written shard holds.
+
+    Without ``path``, they go to a new folder inside the shared one.
+    """
+    path = path or new_shared_path(spark, "shards")
+    written = write_shards(read_corpus_table(spark, data_dir), path, max_bytes=max_bytes)
+    sizes = written.selectExpr("doc_id", "shard", "coalesce(octet_length(text), 0L) AS n_bytes")
+    return sizes.selectExpr("*", "sum(n_bytes) OVER (PARTITION BY shard) AS shard_bytes")
+
+
+def curve_neighbours(spark: SparkSession, data_dir: str, *, query_every: int = 100) -> DataFrame:
+    """For each embedding whose id is a multiple of ``query_every``, find the ten nearest of all."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % query_every == 0), vectors)
+
+
 def best_fit_packing(
     spark: SparkSession, data_dir: str, *, tokenizer_file: str = PACKING_TOKENIZER
 ) -> DataFrame:
