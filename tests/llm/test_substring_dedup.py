@@ -37,7 +37,7 @@ def test_the_threshold_and_document_borders(spark):
     rows = [
         (1, text[:100]),
         (2, text[100:200]),
-        (3, f"#{text[10:59]}#"),
+        (3, f"%{text[10:59]}%"),
         (4, f"#{text[10:60]}#"),
         (5, text[60:140]),
         (6, text[250:310] * 2),
