@@ -42,33 +42,39 @@ class BacktrackingEncoder:
                 spellings[merged] = spellings[left] + spellings[right]
             self._merge_ranks[left, right], self._origins[merged] = rank, (rank, left, right)
 
+        # The automaton reports matches by their end, so it reads tokens and words backwards.
         self._matcher = ahocorasick.Automaton()
         for token, spelling in spellings.items():
-            self._matcher.add_word(spelling, token)
+            self._matcher.add_word(spelling[::-1], token)
         self._matcher.make_automaton()
         self._lengths = {token: len(spelling) for token, spelling in spellings.items()}
+        self._next_shorter = {
+            token: self._longest_matches(spelling[:-1]).get(len(spelling) - 2)
+            for token, spelling in spellings.items()
+        }
         # The pair-compatibility table is far too large to fill ahead, so it fills as pairs turn up.
         self._compatible = lru_cache(_TABLE_PAIRS)(self._stay_apart)
 
     def encode(self, word: str) -> list[int]:
         """The ids that merging would give for a word that is not empty."""
-        spelling = word[:-1].translate(self._inner) + self._final[word[-1]]
-        lengths, compatible = self._lengths, self._compatible
-        untried = [[] for _ in spelling]  # The tokens that start at each position, longest last.
-        for last, token in self._matcher.iter(spelling):
-            untried[last + 1 - lengths[token]].append(token)
-
-        tokens, position = [], 0
-        while position < len(spelling):
-            if untried[position]:
-                token = untried[position].pop()
-                if not tokens or compatible(tokens[-1], token):
-                    tokens.append(token)
-                    position += lengths[token]
-            else:
-                position -= lengths[tokens.pop()]
+        untried = self._longest_matches(word[:-1].translate(self._inner) + self._final[word[-1]])
+        lengths, next_shorter, compatible = self._lengths, self._next_shorter, self._compatible
+        tokens, from_end = [], len(word) - 1
+        while from_end >= 0:
+            token = untried[from_end]
+            if token is None:
+                from_end += lengths[tokens.pop()]
+                continue
+            untried[from_end] = next_shorter[token]
+            if not tokens or compatible(tokens[-1], token):
+                tokens.append(token)
+                from_end -= lengths[token]
         return tokens
 
+    def _longest_matches(self, spelling: str) -> dict[int, int]:
+        """The longest token that starts at each position, counted from the end."""
+        return dict(reversed(list(self._matcher.iter(spelling[::-1]))))
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the two tokens' merges, latest first, and look for an earlier one across the border."""
         undone = math.inf
