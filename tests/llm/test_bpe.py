@@ -19,12 +19,12 @@ from ticketloom.runtime import local_table
 # Pieces that try the borders between words: kinds of white space, marks, case and special tokens.
 AWKWARD = (
     *"  \n\n\t\r\x0b\x1c\x85\xa0   　​﻿\0",
-    *"aeZ'.<|>1½éΣİßÅ中😀—",
+    *"aeZ'..,?<|>1½éÉ×÷ЖΣİßÿ́Å中😀—",
     *("'s", "'LL", "the", "ing", "ΟΔΟΣ", "<|endoftext|>", "<|startoftext|>", "</w>"),
 )
 
 
-def awkward_rows(count=400):
+def awkward_rows(count=2000):
     draw = random.Random(0)
     return [(n, "".join(draw.choices(AWKWARD, k=draw.randrange(25)))) for n in range(count)]
 
@@ -55,7 +55,7 @@ def test_awkward_and_odd_texts_round_trip_like_the_library(spark, file, prefix_s
     if prefix_space:
         config["pre_tokenizer"]["add_prefix_space"] = True
     definition, rows = json.dumps(config), awkward_rows() + odd_rows()
-    assert is_wordwise(definition) != prefix_space
+    assert is_wordwise(config) != prefix_space
     library = Tokenizer.from_str(definition)
     encoded = [(doc, library.encode(text or "", add_special_tokens=False).ids) for doc, text in rows]
     found = decode_ids(encode_texts(documents(spark, rows, 1), definition), definition).collect()

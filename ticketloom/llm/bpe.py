@@ -7,7 +7,6 @@ backtracking encoder, and decoding copies bytes out of an offset table.
 import json
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +18,10 @@ from tokenizers import Tokenizer
 from ticketloom.llm.backtracking import BacktrackingEncoder
 from ticketloom.llm.corpus import text_bytes
 from ticketloom.llm.texts import Texts, by_bytes, list_array, offsets_of, slices_of
-from ticketloom.llm.tokenizing import ID_TYPE, MemoizedEncoder, is_wordwise, steps_of
+from ticketloom.llm.tokenizing import BYTE_LETTERS, MemoizedEncoder, steps_of
 
-# Byte-level vocabularies write printable bytes as themselves, and the others as U+0100 onwards.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(byte): byte for byte in _PRINTABLE} | {
-    chr(0x100 + number): byte for number, byte in enumerate(sorted({*range(256)} - {*_PRINTABLE}))
-}
+_BYTE_OF = {letter: byte for byte, letter in enumerate(BYTE_LETTERS)}
 _IDS_PER_SLICE = 1 << 20
-_REMEMBERED_WORDS = 1 << 17
 
 
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -38,12 +32,12 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     repeated document ids are passed on. An empty table gives no rows.
     """
     _require_byte_level_bpe(json.loads(tokenizer))
-    definition, wordwise = docs.sparkSession.sparkContext.broadcast(tokenizer), is_wordwise(tokenizer)
+    definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def backtrack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
         for rows in by_bytes(batches):
-            encode = encode or _backtracking_encoder(definition.value, wordwise)
+            encode = encode or _backtracking_encoder(definition.value)
             ids, offsets = encode(Texts.of(rows["text"]))
             ids = list_array(offsets, ids.view(np.int32))
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
@@ -87,12 +81,11 @@ def _require_byte_level_bpe(config: dict) -> None:
         raise ValueError(f"these tokenizer options are not supported: {', '.join(used)}")
 
 
-def _backtracking_encoder(definition: str, wordwise: bool) -> MemoizedEncoder:
+def _backtracking_encoder(definition: str) -> MemoizedEncoder:
     config = json.loads(definition)
     model = config["model"]
     merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
     encoder = BacktrackingEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-    encode_word = lru_cache(_REMEMBERED_WORDS)(encoder.encode)
 
     specials = {token["content"]: token["id"] for token in config["added_tokens"]}
     longest_first = "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
@@ -102,17 +95,17 @@ def _backtracking_encoder(definition: str, wordwise: bool) -> MemoizedEncoder:
     normalize = front.normalizer.normalize_str if config["normalizer"] else str
     split = front.pre_tokenizer.pre_tokenize_str
 
-    def encode(text: str) -> bytes:
+    def encode(text: str) -> list[int]:
         ids = []
         for part in around_specials.split(text):
             if part in specials:
                 ids.append(specials[part])
             else:
                 for word, _ in split(normalize(part)):
-                    ids += encode_word(word)
-        return np.array(ids, dtype=ID_TYPE).tobytes()
+                    ids += encoder.encode(word)
+        return ids
 
-    return MemoizedEncoder(lambda texts: list(map(encode, texts)), wordwise)
+    return MemoizedEncoder(config, encode, encoder.encode)
 
 
 def _offset_table(config: dict) -> tuple[pa.LargeBinaryArray, bytes]:

@@ -12,7 +12,7 @@ from ticketloom.functions.arrays import values_of
 from ticketloom.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from ticketloom.llm.corpus import columns_of, settle, text_bytes
 from ticketloom.llm.texts import Texts, by_bytes, offsets_of, ranges, run_starts
-from ticketloom.llm.tokenizing import ID_TYPE, is_wordwise, library_encoder
+from ticketloom.llm.tokenizing import ID_TYPE, library_encoder
 
 SEQUENCE_TOKENS = 2048
 
@@ -29,12 +29,12 @@ def token_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    definition, wordwise = docs.sparkSession.sparkContext.broadcast(tokenizer), is_wordwise(tokenizer)
+    definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut_into_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
         for rows in by_bytes(batches):
-            encode = encode or library_encoder(definition.value, wordwise)
+            encode = encode or library_encoder(definition.value)
             ids, offsets = encode(Texts.of(rows["text"]))
             ended = np.insert(ids, offsets[1:], end_id)
             yield _pieces(rows["doc_id"], ended, np.diff(offsets) + 1, capacity)

@@ -1,18 +1,31 @@
 """Turning many texts into token ids while encoding each distinct word only once."""
 
+import codecs
 import json
 import os
-from collections.abc import Callable, Sequence
+import re
+import string
+import struct
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from ticketloom.llm.texts import SPACE, Texts
+from ticketloom.llm.texts import Texts
+
+Encode = Callable[[str], list[int]]
 
 ID_TYPE = np.dtype("<u4")
 
+# Byte-level vocabularies write printable bytes as themselves, and the others as U+0100 onwards.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+")
+
 # The split pattern of word-end vocabularies: it drops white space, so no token reaches across any.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Normalisation steps that give the same result on a text and on its words.
@@ -21,8 +34,26 @@ _WORDWISE_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_MEMO_BYTES = 64 << 20
-_MEMO_ENTRY_BYTES = 150
+_MEMO_BYTES = 96 << 20
+_MEMO_ENTRY_BYTES = 140
+
+# Kinds of UTF-8 bytes. Beyond ASCII, white space begins with C2 (of two bytes) or E1 to E3 (of
+# three). What begins with C3, D0 or D1 is a letter in either case, but for the signs × and ÷.
+_BREAK, _CONTROL, _STOP, _LETTER, _LEADS_TWO, _LEADS_THREE, _LEADS_LETTER, _ENDS_LETTER = range(8)
+_BYTES_OF_KIND = {
+    _BREAK: b" \n",
+    _CONTROL: range(32),
+    _STOP: b".,;:!?",
+    _LETTER: string.ascii_letters.encode(),
+    _LEADS_TWO: b"\xc2",
+    _LEADS_THREE: b"\xe1\xe2\xe3",
+    _LEADS_LETTER: b"\xc3\xd0\xd1",
+    _ENDS_LETTER: {*range(0x80, 0xC0)} - {*"×÷".encode()},
+}
+_BYTE_KINDS = bytes(
+    min((kind for kind, members in _BYTES_OF_KIND.items() if byte in members), default=255)
+    for byte in range(256)
+)
 
 
 def read_tokenizer(file: str, folder: str | None = None) -> str:
@@ -37,9 +68,8 @@ def steps_of(stage: dict | None) -> list[dict]:
     return stage.get("normalizers") or stage.get("pretokenizers") or [stage]
 
 
-def is_wordwise(definition: str) -> bool:
+def is_wordwise(config: dict) -> bool:
     """Whether a text may be cut after each word without changing its ids."""
-    config = json.loads(definition)
     splitters = steps_of(config["pre_tokenizer"])
     if not splitters or splitters[-1]["type"] != "ByteLevel" or splitters[-1]["add_prefix_space"]:
         return False
@@ -50,21 +80,21 @@ def is_wordwise(definition: str) -> bool:
     return (
         splits_words
         and all(step in _WORDWISE_NORMALIZERS for step in steps_of(config["normalizer"]))
-        and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
-            for token in config["added_tokens"]
-        )
+        and not any(map(_reaches_across_words, config["added_tokens"]))
     )
 
 
 class MemoizedEncoder:
-    """Encodes texts through ``encode``, which maps strings to their packed ids.
+    """Encodes texts word by word where the tokenizer allows it, keeping a bounded memo of words.
 
-    With ``wordwise``, it is given single words, and only those that a bounded memo doesn't hold.
+    ``encode`` gives the ids of any string. A word of plain letters needs no normaliser or splitter,
+    which cost more than its merges, and goes in byte-level spelling straight to ``merge``.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[bytes]], wordwise: bool) -> None:
-        self._encode, self._wordwise = encode, wordwise
+    def __init__(self, config: dict, encode: Encode, merge: Encode) -> None:
+        self._encode, self._merge, self._wordwise = encode, merge, is_wordwise(config)
+        self._lowers = {"type": "Lowercase"} in steps_of(config["normalizer"])
+        self._dropped = " " if len(steps_of(config["pre_tokenizer"])) > 1 else ""
         self._memo: dict[bytes, bytes] = {}
         self._memo_bytes = 0
 
@@ -80,37 +110,48 @@ class MemoizedEncoder:
     def _ids_of(self, words: list[bytes]) -> list[bytes]:
         if self._memo_bytes > _MEMO_BYTES:
             self._memo, self._memo_bytes = {}, 0
-        if unknown := [word for word in words if word not in self._memo]:
-            ids = self._encode([word.decode(errors="replace") for word in unknown])
-            self._memo.update(zip(unknown, ids))
-            self._memo_bytes += sum(map(len, [*unknown, *ids])) + _MEMO_ENTRY_BYTES * len(ids)
-        return list(map(self._memo.get, words))
+        known = map(self._memo.get, words)
+        return [self._learn(word) if ids is None else ids for word, ids in zip(words, known)]
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self._wordwise and _PLAIN_WORD.fullmatch(text):
+            letters = (text.lower() if self._lowers else text).lstrip(self._dropped)
+            ids = self._merge(codecs.charmap_decode(letters.encode(), None, BYTE_LETTERS)[0])
+        else:
+            ids = self._encode(text)
+        packed = self._memo[word] = struct.pack(f"<{len(ids)}I", *ids)
+        self._memo_bytes += len(word) + len(packed) + _MEMO_ENTRY_BYTES
+        return packed
 
 
-def library_encoder(definition: str, wordwise: bool) -> MemoizedEncoder:
+def library_encoder(definition: str) -> MemoizedEncoder:
     """An encoder that gives the ids of the tokenizers library, adding no special tokens."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenize = tokenizer.model.tokenize
+    return MemoizedEncoder(
+        json.loads(definition),
+        encode=lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
+        merge=lambda word: [token.id for token in tokenize(word)],
+    )
 
-    def encode(words: list[str]) -> list[bytes]:
-        packed = []
-        for first in range(0, len(words), 1024):
-            some = words[first : first + 1024]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, dtype=ID_TYPE)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            packed += Texts(ids.view(np.uint8), offsets * ID_TYPE.itemsize).to_arrow().to_pylist()
-        return packed
 
-    return MemoizedEncoder(encode, wordwise)
+def _reaches_across_words(token: dict) -> bool:
+    is_cut = len(_word_ends(Texts.of(pa.array([f"a{token['content']}"])))) > 2
+    return is_cut or token["rstrip"] or token["single_word"]
 
 
 def _word_ends(texts: Texts) -> np.ndarray:
-    """The borders of the texts, and each space or line feed that follows a visible character."""
-    data = np.pad(texts.data, (3, 1))
-    is_cut = ((data[3:] == SPACE) | (data[3:] == ord("\n"))) & (data[2:-1] > SPACE)
-    # Beyond ASCII, white space begins with the byte C2 (of two) or E1 to E3 (of three).
-    is_cut &= (data[1:-2] != 0xC2) & ((data[:-3] < 0xE1) | (data[:-3] > 0xE3))
+    """The borders of the texts, and the places where a token is sure to end.
+
+    Those are a space or line feed after a visible character, and punctuation after a letter.
+    """
+    kinds = np.pad(texts.translated(_BYTE_KINDS).data, (3, 1))
+    this, last, second_last, third_last = kinds[3:], kinds[2:-1], kinds[1:-2], kinds[:-3]
+    after_visible = (last > _CONTROL) & (second_last != _LEADS_TWO) & (third_last != _LEADS_THREE)
+    after_letter = (last == _LETTER) | ((second_last == _LEADS_LETTER) & (last == _ENDS_LETTER))
+    is_cut = ((this == _BREAK) & after_visible) | ((this == _STOP) & after_letter)
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)
