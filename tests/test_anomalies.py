@@ -65,7 +65,7 @@ def test_isolation_scores_match_an_independent_forest(planted, configure):
 def test_the_one_class_model_is_fitted_on_all_points(planted, configure):
     configure(MAX_GROUP_ROWS_SETTING, 500)
     population, points = planted
-    found = in_order(one_class_svm(population, OneClassSettings(seeding_rows=400))).support_value
+    found = in_order(one_class_svm(population)).support_value
     exact = brute_force.support_values(points)
     assert np.abs(found - exact).mean() < 0.003 and np.corrcoef(found, exact)[0, 1] > 0.95
     assert found[900:1200].nunique() == 1
@@ -80,7 +80,7 @@ from ticketloom.models import one_class
 if os.fork() == 0:
     os._exit(0)
 sample = np.random.default_rng(0).normal(size=(201, 15))
-one_class._choose_landmarks(sample, 1 / 15, one_class.OneClassSettings())
+one_class._orthonormalize(sample, 1 / 15)
 bowl = lambda model: np.concatenate([[model @ model / 2], model, np.eye(201).ravel()])
 one_class._minimize(bowl, np.zeros(201), 20)
 """
@@ -88,9 +88,11 @@ one_class._minimize(bowl, np.zeros(201), 20)
     subprocess.run([sys.executable, "-c", script], cwd=repository, timeout=120, check=True)
 
 
-def test_the_robust_support_is_stable(planted):
+@pytest.mark.parametrize("task_rows", [100_000, 500])
+def test_the_robust_support_is_stable(planted, configure, task_rows):
+    configure(MAX_GROUP_ROWS_SETTING, task_rows)
     population, points = planted
-    found = in_order(elliptic_envelope(population, RobustSettings(seeding_rows=100)))
+    found = in_order(elliptic_envelope(population))
     inside = found.in_support.to_numpy()
     assert inside.sum() == 1107 and not inside[1200:].any()
     wanted = brute_force.mahalanobis(points, inside)
@@ -101,7 +103,7 @@ def test_the_robust_support_is_stable(planted):
 def test_unfinished_fits_are_errors(planted):
     population, _ = planted
     with pytest.raises(NotConvergedError):
-        elliptic_envelope(population, RobustSettings(seeding_rows=20, max_steps=1))
+        elliptic_envelope(population, RobustSettings(max_steps=1))
     with pytest.raises(NotConvergedError):
         one_class_svm(population, OneClassSettings(max_steps=1))
 

@@ -1,12 +1,12 @@
 """K-means with many starts that share every pass over the data.
 
-Running the starts one after another would read the table once per start and iteration. Here each
-start is seeded and settled on a bounded sample, and then all are refined together on every point.
+Running the starts one after another would read the table once per start and iteration. Here all
+starts draw their next centre from all points in one pass, and are then refined together.
 """
 
 import json
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.arrays import stack, values_of
 from ticketloom.functions.distances import squared_distances
-from ticketloom.operators.points import Points
-from ticketloom.runtime import cached
+from ticketloom.operators.points import Pass, Points, draw_weighted
+
+# Points this close, in squared distance, are the same but for rounding.
+_SAME_POINT = 1e-10
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,6 @@ class KMeansSettings:
     starts: int = 20
     max_iterations: int = 500
     tolerance: float = 1e-4
-    seeding_rows: int = 16384
     seed: int = 42
 
 
@@ -36,22 +37,7 @@ def fit_kmeans(points: Points, settings: KMeansSettings = KMeansSettings()) -> n
 
     There are fewer centres than asked for if there are fewer distinct points.
     """
-    candidates = _seeded_starts(points, settings)
-    finished: list[tuple[float, np.ndarray, np.ndarray]] = []
-    with cached(points.rows.select("vector", "copies")) as rows:
-        for iteration in range(1, settings.max_iterations + 1):
-            moving = []
-            for centres, sums in zip(candidates, _sum_all(Points(rows, points.size), candidates)):
-                means, has_settled = _step(centres, sums, settings)
-                if has_settled or iteration == settings.max_iterations:
-                    finished.append((sums[:, -1].sum(), centres, sums[:, -2]))
-                else:
-                    moving.append(means)
-            candidates = moving
-            if not candidates:
-                break
-    _, centres, sizes = min(finished, key=lambda start: start[0])
-    return centres[np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]]
+    return points.fit(partial(_best_centres, settings=settings))
 
 
 def nearest_centre(centres: np.ndarray, vector: Column | str) -> Column:
@@ -66,48 +52,46 @@ def nearest_centre(centres: np.ndarray, vector: Column | str) -> Column:
     return F.array_min(F.transform(table, to_centre))
 
 
-def _seeded_starts(points: Points, settings: KMeansSettings) -> list[np.ndarray]:
-    """Run the starts on the sample, in parallel; those that end up alike are kept once."""
-    sample, weights = points.weighted_sample(settings.seeding_rows, settings.seed)
-
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start in (start for batch in batches for start in batch["id"].to_pylist()):
-            random = np.random.default_rng([settings.seed, start])
-            centres = _well_spread(sample, weights, settings.clusters, random)
-            for _ in range(settings.max_iterations):
-                centres, has_settled = _step(centres, _sums(sample, weights, centres), settings)
-                if has_settled:
-                    break
-            yield pa.record_batch({"centres": [centres.ravel()]})
-
-    spark = points.rows.sparkSession
-    tasks = min(settings.starts, spark.sparkContext.defaultParallelism)
-    starts = spark.range(0, settings.starts, 1, tasks).mapInArrow(settle, "centres array<double>")
-    distinct = {}
-    for start in starts.collect():
-        centres = np.reshape(start.centres, (-1, sample.shape[1]))
-        distinct.setdefault(frozenset(map(tuple, centres.round(9))), centres)
-    return list(distinct.values())
-
-
-def _well_spread(
-    sample: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator
-) -> np.ndarray:
-    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007)."""
-
-    def from_point(index: int) -> np.ndarray:
-        return ((sample - sample[index]) ** 2).sum(axis=1)
-
-    chosen = [random.choice(len(sample), p=weights / weights.sum())]
-    closest = from_point(chosen[0])
-    while len(chosen) < count and closest.max() > 1e-12:
-        odds = weights * closest
-        trials = random.choice(len(sample), 2 + int(np.log(count)), p=odds / odds.sum())
-        outcomes = np.minimum(closest, [from_point(trial) for trial in trials])
-        best = (outcomes @ weights).argmin()
-        chosen.append(trials[best])
-        closest = outcomes[best]
-    return sample[chosen]
+def _best_centres(over_all: Pass, settings: KMeansSettings) -> np.ndarray:
+    def by_copies(batch: pa.RecordBatch) -> np.ndarray:
+        return np.tile(values_of(batch, "copies"), (settings.starts, 1))
+
+    candidates = draw_weighted(over_all, by_copies, 1, settings.seed)
+    for count in range(1, settings.clusters):
+        candidates = _one_more_centre(over_all, candidates, settings.clusters, settings.seed + count)
+
+    finished: list[tuple[float, np.ndarray, np.ndarray]] = []
+    for iteration in range(1, settings.max_iterations + 1):
+        moving = {}
+        for centres, sums in zip(candidates, _sum_all(over_all, candidates)):
+            means, has_settled = _step(centres, sums, settings)
+            if has_settled or iteration == settings.max_iterations:
+                finished.append((sums[:, -1].sum(), centres, sums[:, -2]))
+            else:
+                moving.setdefault(frozenset(map(tuple, means.round(9))), means)
+        candidates = list(moving.values())
+        if not candidates:
+            break
+    _, centres, sizes = min(finished, key=lambda start: start[0])
+    return centres[np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]]
+
+
+def _one_more_centre(
+    over_all: Pass, starts: list[np.ndarray], clusters: int, seed: int
+) -> list[np.ndarray]:
+    """A step of greedy k-means++ (Arthur and Vassilvitskii, 2007) for every start."""
+    n_trials = 2 + int(np.log(clusters))
+
+    def by_cost(batch: pa.RecordBatch) -> np.ndarray:
+        vectors = stack(batch["vector"])
+        closest = np.array([squared_distances(centres, vectors).min(axis=0) for centres in starts])
+        costs = np.where(closest > _SAME_POINT, closest, 0) * values_of(batch, "copies")
+        return costs.repeat(n_trials, axis=0)
+
+    drawn = draw_weighted(over_all, by_cost, 1, seed)
+    trials = [np.vstack([starts[at // n_trials], centre]) for at, centre in enumerate(drawn)]
+    costs = np.reshape([sums[:, -1].sum() for sums in _sum_all(over_all, trials)], (-1, n_trials))
+    return [trials[start * n_trials + best] for start, best in enumerate(costs.argmin(axis=1))]
 
 
 def _sums(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -118,13 +102,13 @@ def _sums(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.n
     return np.column_stack([membership @ vectors, membership.sum(axis=1), cost])
 
 
-def _sum_all(points: Points, candidates: list[np.ndarray]) -> list[np.ndarray]:
+def _sum_all(over_all: Pass, candidates: list[np.ndarray]) -> list[np.ndarray]:
     def contribution(batch: pa.RecordBatch) -> np.ndarray:
         vectors, weights = stack(batch["vector"]), values_of(batch, "copies").astype(float)
-        return np.vstack([_sums(vectors, weights, centres) for centres in candidates]).ravel()
+        return np.vstack([_sums(vectors, weights, centres) for centres in candidates])
 
     ends = np.cumsum([len(centres) for centres in candidates])
-    return np.split(points.sum(contribution).reshape(ends[-1], -1), ends[:-1])
+    return np.split(over_all(contribution), ends[:-1])
 
 
 def _step(

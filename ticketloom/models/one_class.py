@@ -10,19 +10,22 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.errors import NotConvergedError
 from ticketloom.functions.arrays import in_blocks, stack, values_of
 from ticketloom.functions.distances import squared_distances
-from ticketloom.operators.points import Points, score_vectors
+from ticketloom.operators.points import Pass, draw_weighted, score_vectors
 from ticketloom.operators.scaling import Population
-from ticketloom.runtime import cached, materialize
+from ticketloom.runtime import materialize
 
 # A point's weight rises from 0 to its cap over a band of support values this wide. The start is
 # found with wide bands, which are easy to solve, and the last one is narrow enough not to matter.
 _BANDS = (1.0, 0.1, 0.01, 0.002)
+# Landmarks are drawn so many at a time, among the points that earlier ones leave this unexplained.
+_LANDMARKS_PER_PASS, _NEGLIGIBLE = 48, 1e-6
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,6 @@ class OneClassSettings:
 
     outlier_share: float = 0.05
     landmarks: int = 384
-    seeding_rows: int = 4096
     max_steps: int = 200
     seed: int = 42
 
@@ -47,18 +49,18 @@ def support_values(
     squared_length = F.expr("avg(aggregate(vector, 0D, (sum, x) -> sum + x * x))")
     gamma = 1 / max(round(population.members.rows.agg(squared_length).first()[0]), 1)
 
-    sample, weights = points.weighted_sample(settings.seeding_rows, settings.seed)
-    weights *= population.size / weights.sum()
-    landmarks, basis = _choose_landmarks(sample, gamma, settings)
-    problem = _Problem(gamma, landmarks, basis, 1 / (settings.outlier_share * population.size), 1.0)
-    model = np.append(np.zeros(len(basis)), settings.outlier_share)
-    for band in _BANDS:
-        problem = replace(problem, band=band)
-        model = _minimize(partial(problem.loss_terms, sample, weights), model, settings.max_steps)
+    landmarks = points.fit(partial(_choose_landmarks, gamma=gamma, settings=settings))
+    cap_per_copy = 1 / (settings.outlier_share * population.size)
+    problem = _Problem(gamma, *_orthonormalize(landmarks, gamma), cap_per_copy, _BANDS[-1])
 
-    with cached(points.rows.select("vector", "copies")) as rows:
-        over_all = partial(_sum_loss_terms, Points(rows, points.size), problem)
-        model = _minimize(over_all, model, settings.max_steps)
+    def solve(over_all: Pass) -> np.ndarray:
+        model = np.append(np.zeros(len(problem.basis)), settings.outlier_share)
+        for band in _BANDS:
+            loss_terms = partial(_sum_loss_terms, over_all, replace(problem, band=band))
+            model = _minimize(loss_terms, model, settings.max_steps)
+        return model
+
+    model = points.fit(solve)
 
     def score(rows: np.ndarray) -> np.ndarray:
         return problem.support(rows[:, :-1], rows[:, -1], model)
@@ -116,28 +118,45 @@ def _unexplained(features: np.ndarray) -> np.ndarray:
     return (1 - np.einsum("ij,ij->i", features, features)).clip(min=0)
 
 
-def _sum_loss_terms(points: Points, problem: _Problem, model: np.ndarray) -> np.ndarray:
-    return points.sum(
+def _sum_loss_terms(over_all: Pass, problem: _Problem, model: np.ndarray) -> np.ndarray:
+    return over_all(
         lambda batch: problem.loss_terms(stack(batch["vector"]), values_of(batch, "copies"), model)
     )
 
 
-def _choose_landmarks(
-    sample: np.ndarray, gamma: float, settings: OneClassSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """Landmarks by randomly pivoted Cholesky (Chen et al., 2022), and their orthonormal basis."""
-    random = np.random.default_rng(settings.seed)
-    factor, remaining = np.zeros((settings.landmarks, len(sample))), np.ones(len(sample))
+def _choose_landmarks(over_all: Pass, gamma: float, settings: OneClassSettings) -> np.ndarray:
+    """Landmarks from all points, by randomly pivoted Cholesky in blocks (Chen et al., 2022)."""
+
+    def unexplained(known: tuple | None, batch: pa.RecordBatch) -> np.ndarray:
+        if known is None:
+            return np.ones((1, batch.num_rows))
+        kernel = np.exp(-gamma * squared_distances(stack(batch["vector"]), known[0]))
+        rest = _unexplained(kernel @ known[1])
+        return np.where(rest > 2 * _NEGLIGIBLE, rest, 0)[None]
+
+    known = None
+    for done in range(0, settings.landmarks, _LANDMARKS_PER_PASS):
+        count = min(_LANDMARKS_PER_PASS, settings.landmarks - done)
+        (drawn,) = draw_weighted(over_all, partial(unexplained, known), count, settings.seed + done)
+        known = _orthonormalize(drawn if known is None else np.vstack([known[0], drawn]), gamma)
+        if len(drawn) < count:
+            break
+    return known[0]
+
+
+def _orthonormalize(candidates: np.ndarray, gamma: float) -> tuple[np.ndarray, np.ndarray]:
+    """The candidates that add something to those before them, and their orthonormal basis."""
+    factor, remaining = np.zeros((len(candidates), len(candidates))), np.ones(len(candidates))
     chosen: list[int] = []
-    while len(chosen) < settings.landmarks and remaining.max() > 1e-6:
-        odds = np.where(remaining > 1e-6, remaining, 0)
-        pivot, done = random.choice(len(sample), p=odds / odds.sum()), factor[: len(chosen)]
-        similarity = np.exp(-gamma * ((sample - sample[pivot]) ** 2).sum(axis=1))
-        explained = np.einsum("i,ij", done[:, pivot], done)
-        factor[len(chosen)] = (similarity - explained) / np.sqrt(remaining[pivot])
-        remaining -= factor[len(chosen)] ** 2
-        chosen.append(pivot)
-    return sample[chosen], _substitute(factor[: len(chosen), chosen].T, np.eye(len(chosen))).T
+    for pivot, candidate in enumerate(candidates):
+        if remaining[pivot] > _NEGLIGIBLE:
+            done = factor[: len(chosen)]
+            similarity = np.exp(-gamma * ((candidates - candidate) ** 2).sum(axis=1))
+            explained = np.einsum("i,ij", done[:, pivot], done)
+            factor[len(chosen)] = (similarity - explained) / np.sqrt(remaining[pivot])
+            remaining -= factor[len(chosen)] ** 2
+            chosen.append(pivot)
+    return candidates[chosen], _substitute(factor[: len(chosen), chosen].T, np.eye(len(chosen))).T
 
 
 def _solve_positive(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -1,12 +1,13 @@
 """Distances under the minimum covariance determinant (Rousseeuw and Van Driessen, 1999).
 
 A concentration step measures everyone against the current support and keeps the nearest as the
-next one. Steps on a bounded sample pick the start; steps on all points then run until the support
-reproduces itself.
+next one. Several starts take such steps together, sharing each pass over all points and reading the
+cut-off from a fine histogram. The best then takes exact steps until its support reproduces itself.
 """
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +18,12 @@ from pyspark.sql import functions as F
 from ticketloom.errors import NotConvergedError
 from ticketloom.functions.arrays import stack
 from ticketloom.operators.ordered import top_rows
-from ticketloom.operators.points import Points, score_vectors
+from ticketloom.operators.points import Pass, Points, draw_weighted, score_vectors
 from ticketloom.runtime import materialize
 
+# The histogram of squared distances is logarithmic: so many bins, and so many for a factor of e.
+_BINS, _BINS_PER_E = 8192, 384
+
 
 @dataclass(frozen=True)
 class RobustSettings:
@@ -28,7 +32,6 @@ class RobustSettings:
     support_share: float = 0.9
     ridge: float = 1e-6
     starts: int = 10
-    seeding_rows: int = 8192
     max_steps: int = 100
     seed: int = 42
 
@@ -69,7 +72,8 @@ def robust_distances(points: Points, settings: RobustSettings = RobustSettings()
         is_tied_inside = (distance == edge) & (F.col("id") < edge_id)
         return rows.withColumn("in_support", (distance < edge) | is_tied_inside)
 
-    ellipsoid = _best_start(points.sample(settings.seeding_rows, settings.seed), settings)
+    start = points.fit(partial(_best_start, size=points.size - n_outside, settings=settings))
+    ellipsoid = _Ellipsoid(start[0], start[1:], log_volume=0.0)
     rows = nearest_marked(measured(points.rows, ellipsoid))
     for _ in range(settings.max_steps):
         ellipsoid = _around(Points(rows.where(in_support), points.size), ellipsoid.mean, settings)
@@ -89,32 +93,64 @@ def _around(support: Points, near_mean: np.ndarray, settings: RobustSettings) ->
     """The support's mean and covariance from one distributed sum, taken about ``near_mean``."""
 
     def products(batch: pa.RecordBatch) -> np.ndarray:
-        rows = np.column_stack([stack(batch["vector"]) - near_mean, np.ones(batch.num_rows)])
-        return (rows.T @ rows).ravel()
+        return _products(stack(batch["vector"]) - near_mean)
 
     sums = Points(support.rows.select("vector"), support.size).sum(products)
-    moments = sums.reshape(len(near_mean) + 1, -1) / sums[-1]
+    return _from_products(sums, near_mean, settings)
+
+
+def _products(offsets: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
+    rows = np.column_stack([offsets, np.ones(len(offsets))])
+    return (rows.T * weights) @ rows
+
+
+def _from_products(sums: np.ndarray, origin: np.ndarray, settings: RobustSettings) -> _Ellipsoid:
+    moments = sums / sums[-1, -1]
     shift = moments[-1, :-1]
-    covariance = moments[:-1, :-1] - np.outer(shift, shift)
-    return _Ellipsoid.of(near_mean + shift, covariance, settings.ridge)
-
-
-def _best_start(sample: np.ndarray, settings: RobustSettings) -> _Ellipsoid:
-    """Concentrate from the points around the median and from small random subsets."""
-    random, size = np.random.default_rng(settings.seed), settings.support_size(len(sample))
-
-    def concentrate(support: np.ndarray) -> _Ellipsoid:
-        for _ in range(settings.max_steps):
-            mean = sample[support].mean(axis=0)
-            centred = sample[support] - mean
-            ellipsoid = _Ellipsoid.of(mean, centred.T @ centred / len(support), settings.ridge)
-            nearest = np.sort(ellipsoid.squared_distance(sample).argsort(kind="stable")[:size])
-            if np.array_equal(nearest, support):
-                break
-            support = nearest
-        return ellipsoid
-
-    central = ((sample - np.median(sample, axis=0)) ** 2).sum(axis=1).argsort()[:size]
-    few = sample.shape[1] + 1
-    subsets = [random.permutation(len(sample))[:few] for _ in range(settings.starts - 1)]
-    return min(map(concentrate, [central, *subsets]), key=lambda found: found.log_volume)
+    return _Ellipsoid.of(origin + shift, moments[:-1, :-1] - np.outer(shift, shift), settings.ridge)
+
+
+def _best_start(over_all: Pass, size: int, settings: RobustSettings) -> np.ndarray:
+    """Concentrate from a ball and from small random subsets; the best mean, above its whitening."""
+
+    def evenly(batch: pa.RecordBatch) -> np.ndarray:
+        return np.ones((settings.starts, batch.num_rows))
+
+    starts = []
+    for drawn in draw_weighted(over_all, evenly, 64, settings.seed):
+        few = drawn[: 2 * drawn.shape[1]]
+        starts.append(_from_products(_products(few - few[0]), few[0], settings))
+    starts[0] = _Ellipsoid.of(np.median(drawn, axis=0), np.eye(drawn.shape[1]), 0.0)
+    starts, finished = [start._replace(log_volume=np.inf) for start in starts], []
+    for _ in range(settings.max_steps):
+        stepped = list(zip(starts, _concentrate(over_all, starts, size, settings)))
+        finished += [new for old, new in stepped if new.log_volume > old.log_volume - 1e-6]
+        starts = [new for old, new in stepped if new.log_volume <= old.log_volume - 1e-6]
+        if not starts:
+            break
+    best = min([*finished, *starts], key=lambda found: found.log_volume)
+    return np.vstack([best.mean, best.whitening])
+
+
+def _concentrate(
+    over_all: Pass, starts: list[_Ellipsoid], size: int, settings: RobustSettings
+) -> list[_Ellipsoid]:
+    """One step of every start. The points in the bin of the cut-off each count in part."""
+
+    def bins_of(start: _Ellipsoid, vectors: np.ndarray) -> np.ndarray:
+        scaled = np.log1p(start.squared_distance(vectors)) * _BINS_PER_E
+        return np.minimum(scaled, _BINS - 1).astype(int)
+
+    def histograms(batch: pa.RecordBatch) -> np.ndarray:
+        vectors = stack(batch["vector"])
+        return np.array([np.bincount(bins_of(start, vectors), minlength=_BINS) for start in starts])
+
+    counts = over_all(histograms)
+    shares = np.clip((size - counts.cumsum(axis=1) + counts) / np.maximum(counts, 1), 0, 1)
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        vectors = stack(batch["vector"])
+        weights = (share[bins_of(start, vectors)] for start, share in zip(starts, shares))
+        return np.array([_products(vectors - s.mean, own) for s, own in zip(starts, weights)])
+
+    return [_from_products(sums, s.mean, settings) for s, sums in zip(starts, over_all(products))]

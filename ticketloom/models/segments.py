@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from operator import itemgetter
 
 import numpy as np
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.arrays import in_blocks, stack, values_of
 from ticketloom.functions.distances import distance_factors
-from ticketloom.functions.numeric import hash_fraction, or_zero
+from ticketloom.functions.numeric import or_zero
 from ticketloom.models.kmeans import KMeansSettings, fit_kmeans, nearest_centre
 from ticketloom.operators.players import PLAYER_FEATURES
-from ticketloom.operators.points import Points
+from ticketloom.operators.points import Pass, Points, draw_weighted
 from ticketloom.operators.scaling import Population, Scaling
 from ticketloom.runtime import materialize, task_count
 
@@ -118,35 +119,62 @@ def mean_silhouette(
 ) -> float | None:
     """The mean Euclidean silhouette of all players; None with fewer than two segments.
 
-    Every player is scored. The mean distance to a segment is exact if it has at most ``peers``
-    members, and otherwise taken over about that many of them, which keeps the work linear.
+    Every player is scored against every other, in linear time: the members of a segment gather around
+    at most ``peers`` of them, and each such group stands in with its size, mean and spread. That is
+    exact for a group of one, and otherwise errs only in the second order of its spread.
     """
     if len(sizes) < 2:
         return None
-    n_players, segments = sum(sizes.values()), np.array(sorted(sizes))
-    rates = F.lit([peers / sizes.get(number, 1) for number in range(max(sizes) + 1)])
-    is_peer = hash_fraction("player_id", seed) <= rates[F.col("kmeans_segment")]
-    rows = assigned.select("vector", "kmeans_segment", is_peer.alias("is_peer"))
+    n_players = sum(sizes.values())
+    rows = assigned.select(F.col("player_id").alias("id"), "vector", "kmeans_segment")
     rows = materialize(rows.repartition(task_count(rows.sparkSession, n_players, 1000, 100_000)))
-    drawn = rows.where("is_peer").toArrow()
-    members = [stack(drawn["vector"])[values_of(drawn, "kmeans_segment") == s] for s in segments]
+    total = Points(rows, n_players).fit(partial(_silhouette_sum, sizes=sizes, peers=peers, seed=seed))
+    return float(total / n_players)
 
-    def silhouette_sum(batch: pa.RecordBatch) -> np.ndarray:
+
+def _silhouette_sum(over_all: Pass, sizes: Mapping[int, int], peers: int, seed: int) -> np.ndarray:
+    segments, members = np.array(list(sizes.items())).T
+
+    def membership(batch: pa.RecordBatch) -> np.ndarray:
+        return values_of(batch, "kmeans_segment") == segments[:, None]
+
+    anchors = draw_weighted(over_all, membership, peers, seed)
+
+    def group_sums(batch: pa.RecordBatch) -> np.ndarray:
         vectors = stack(batch["vector"])
-        totals = np.column_stack([_distance_sums(vectors, others) for others in members])
-        is_own = values_of(batch, "kmeans_segment")[:, None] == segments
-        counts = [len(others) for others in members] - is_own * values_of(batch, "is_peer")[:, None]
-        means = totals / np.maximum(counts, 1)
-        own, other = means[is_own], np.where(is_own, np.inf, means).min(axis=1)
-        scores = (other - own) / np.maximum(np.maximum(own, other), np.finfo(float).tiny)
-        return scores[counts[is_own] > 0].sum(keepdims=True)
+        return np.vstack([_gather(vectors[own], a) for own, a in zip(membership(batch), anchors)])
+
+    sums = np.split(over_all(group_sums), np.cumsum(list(map(len, anchors)))[:-1])
+
+    def scores(batch: pa.RecordBatch) -> np.ndarray:
+        vectors, is_own = stack(batch["vector"]), membership(batch).T
+        totals = np.column_stack([_distance_sums(vectors, *own) for own in zip(anchors, sums)])
+        others = members - is_own
+        means = totals / np.maximum(others, 1)
+        own, rival = means[is_own], np.where(is_own, np.inf, means).min(axis=1)
+        gains = (rival - own) / np.maximum(np.maximum(own, rival), np.finfo(float).tiny)
+        return gains[others[is_own] > 0].sum()
 
-    return float(Points(rows, n_players).sum(silhouette_sum)[0] / n_players)
+    return over_all(scores)
 
 
-def _distance_sums(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
-    (left, right), sums = distance_factors(vectors, others), np.empty(len(vectors))
+def _gather(vectors: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Per anchor, over the vectors nearest to it: their number, squared offsets and offsets."""
+    (left, right), nearest = distance_factors(vectors, anchors), np.empty(len(vectors), int)
     for block in in_blocks(len(vectors), 16):
-        squared = left[block] @ right
-        sums[block] = np.sqrt(np.abs(squared, out=squared), out=squared).sum(axis=1)
+        nearest[block] = (left[block] @ right).argmin(axis=1)
+    offsets, sums = vectors - anchors[nearest], np.zeros((len(anchors), anchors.shape[1] + 2))
+    np.add.at(sums, nearest, np.column_stack([np.ones(len(offsets)), (offsets**2).sum(1), offsets]))
     return sums
+
+
+def _distance_sums(vectors: np.ndarray, anchors: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """For each vector, its root-mean-square distance to each group, times the group's size."""
+    sizes, means = sums[:, 0], sums / np.maximum(sums[:, :1], 1)
+    left, right = distance_factors(vectors, anchors + means[:, 2:])
+    right[-1] += means[:, 1] - (means[:, 2:] ** 2).sum(axis=1)
+    totals = np.empty(len(vectors))
+    for block in in_blocks(len(vectors), 16):
+        squared = left[block] @ right
+        totals[block] = np.sqrt(np.abs(squared, out=squared), out=squared) @ sizes
+    return totals

@@ -1,18 +1,25 @@
-"""Tables of vectors, and the three things that models do with them: sample, sum and score."""
+"""Tables of vectors, and what models do with them: sample, reduce, fit in passes and score."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.arrays import stack, values_of
+from ticketloom.errors import NotConvergedError
+from ticketloom.functions.arrays import from_bytes, scrambled, stack, to_bytes, values_of
 from ticketloom.functions.numeric import hash_fraction
-from ticketloom.runtime import max_group_rows
+from ticketloom.runtime import cached, max_group_rows
 
-_SUMMING_TASKS = 16
+Contribution = Callable[[pa.RecordBatch], np.ndarray]
+Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# One pass over all rows, called with a contribution and, unless it is to be summed, a combiner.
+Pass = Callable[..., np.ndarray]
+
+_COMBINING_TASKS = 16
 
 
 @dataclass(frozen=True)
@@ -33,36 +40,83 @@ class Points:
         """The vectors of ``sample_rows``."""
         return stack(self.sample_rows(count, seed).select("vector").toArrow()["vector"])
 
-    def weighted_sample(self, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-        """At most ``count`` standardized vectors, with weights that make them stand for all copies.
+    def sum(self, contribution: Contribution) -> np.ndarray:
+        """Add up an array of fixed shape over all batches of rows; there must be a row."""
+        return reduce_batches(self.rows, self.size, contribution)
+
+    def fit(self, algorithm: Callable[[Pass], np.ndarray]) -> np.ndarray:
+        """Run an algorithm that sees the rows only through passes; there must be a row.
 
-        This is priority sampling (Duffield et al., 2007) by squared distance from the mean, so the
-        rare extreme points that a uniform sample would miss are sure to be in it.
+        Each pass is a Spark job. A table that is too small to be worth so many jobs has the same
+        passes made inside one task. Rows gain a ``luck`` for ``draw_weighted``.
         """
-        spread = F.expr("1 + aggregate(vector, 0D, (sum, x) -> sum + x * x) / size(vector)")
-        ranked = self.rows.withColumn("importance", F.col("copies") * spread).withColumn(
-            "priority", F.col("importance") / hash_fraction("id", seed)
-        )
-        top = ranked.orderBy(F.desc("priority"), "id").limit(count + 1).toArrow()
-        bar = top["priority"][count].as_py() if top.num_rows > count else 0.0
-        top = top.slice(0, count)
-        weights = values_of(top, "copies") * np.maximum(1, bar / values_of(top, "importance"))
-        return stack(top["vector"]), weights
+        rows = self.rows.withColumn("luck", F.xxhash64("id")).drop("id")
+        if self.size > max_group_rows(rows.sparkSession) // 4:
+            with cached(rows):
+                return algorithm(partial(reduce_batches, rows, self.size))
+
+        def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = list(batches)
+
+            def over_all(contribution: Contribution, combine: Combine = np.add) -> np.ndarray:
+                return reduce(combine, map(contribution, held))
+
+            try:
+                outcome = {"values": algorithm(over_all)}
+            except NotConvergedError as error:
+                outcome = {"unfinished": str(error)}
+            yield pa.record_batch({"outcome": [to_bytes(outcome)]})
+
+        together = rows.coalesce(1).sortWithinPartitions("luck")
+        outcome = from_bytes(together.mapInArrow(fit_in_task, "outcome binary").collect()[0][0])
+        if "unfinished" in outcome:
+            raise NotConvergedError(str(outcome["unfinished"]))
+        return outcome["values"]
+
+
+def reduce_batches(
+    rows: DataFrame, size: int, contribution: Contribution, combine: Combine = np.add
+) -> np.ndarray:
+    """Combine the contributions of all batches, in two levels if the ``size`` calls for many tasks."""
 
-    def sum(self, contribution: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-        """Add up an array of fixed length over all batches of rows; there must be a row."""
+    def combined(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        first = next(parts, None)
+        if first is not None:
+            yield _as_row(reduce(combine, parts, first))
 
-        def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _sum_into_row(map(contribution, batches))
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return combined(map(contribution, batches))
 
-        def sum_partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (part for batch in batches for part in batch["total"].to_pylist())
-            return _sum_into_row(map(np.frombuffer, parts))
+    def of_partial_results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return combined(_from_row(part.as_py()) for batch in batches for part in batch["total"])
 
-        sums = self.rows.mapInArrow(sum_partition, "total binary")
-        if self.size > max_group_rows(self.rows.sparkSession):
-            sums = sums.repartition(_SUMMING_TASKS).mapInArrow(sum_partial_sums, "total binary")
-        return np.sum([np.frombuffer(row.total) for row in sums.collect()], axis=0)
+    parts = rows.mapInArrow(of_partition, "total binary")
+    if size > _COMBINING_TASKS * max_group_rows(rows.sparkSession):
+        parts = parts.repartition(_COMBINING_TASKS).mapInArrow(of_partial_results, "total binary")
+    return reduce(combine, (_from_row(row.total) for row in parts.collect()))
+
+
+def draw_weighted(over_all: Pass, odds: Contribution, count: int, seed: int) -> list[np.ndarray]:
+    """For each row of ``odds``, up to ``count`` different vectors, drawn in proportion from all rows.
+
+    Every row enters a race at a speed of its odds (Efraimidis and Spirakis, 2006). Its time follows
+    from its ``luck``, so partitioning doesn't affect who wins.
+    """
+
+    def fastest(entries: np.ndarray) -> np.ndarray:
+        order = np.argsort(entries[..., :1], axis=1, kind="stable")[:, :count]
+        return np.take_along_axis(entries, order, axis=1)
+
+    def race(batch: pa.RecordBatch) -> np.ndarray:
+        speeds, luck = odds(batch), values_of(batch, "luck").view(np.uint64)
+        salts = np.random.default_rng(seed).integers(2**63, size=(len(speeds), 1), dtype=np.uint64)
+        waits = -np.log(((scrambled(luck ^ salts) >> 11) + 1) / 2.0**53)
+        times = np.divide(waits, speeds, out=np.full(waits.shape, np.inf), where=speeds > 0)
+        first = np.argsort(times, axis=1)[:, :count] if count > 1 else times.argmin(1)[:, None]
+        return np.dstack([np.take_along_axis(times, first, axis=1), stack(batch["vector"])[first]])
+
+    winners = over_all(race, lambda one, other: fastest(np.hstack([one, other])))
+    return [entries[entries[:, 0] < np.inf, 1:] for entries in winners]
 
 
 def score_vectors(
@@ -77,7 +131,9 @@ def score_vectors(
     return score_batch(vector)
 
 
-def _sum_into_row(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    first = next(parts, None)
-    if first is not None:
-        yield pa.record_batch({"total": [sum(parts, first).astype(float).tobytes()]})
+def _as_row(values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"total": [to_bytes({"values": values})]})
+
+
+def _from_row(total: bytes) -> np.ndarray:
+    return from_bytes(total)["values"]
