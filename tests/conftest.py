@@ -1,12 +1,11 @@
 """The Spark session and the sample tables that all tests share."""
 
-import os
 from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import Results, start_session
+from tests.support import Results, sample_dir, start_session
 from ticketloom.sources.workspace import Workspace
 
 
@@ -17,13 +16,13 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample(spark) -> Results:
     """Job results on the mid-sized sample tables, each computed at most once."""
-    return Results(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    return Results(spark, sample_dir("sf0.01"))
 
 
 @pytest.fixture

@@ -3,6 +3,8 @@
 import datetime
 import io
 import itertools
+import os
+import tempfile
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
@@ -44,6 +46,7 @@ def start_session() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "2",
         "spark.default.parallelism": "2",
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="ticketloom-"),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
@@ -55,6 +58,13 @@ def start_session() -> SparkSession:
     return build_session("local[*]", settings)
 
 
+def sample_dir(name: str) -> str:
+    """A folder of sample tables, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 class Results:
     """Runs jobs and SQL statements on one folder of tables, and remembers the jobs' results."""
 
@@ -218,7 +228,7 @@ def stop_at(table: str, committed: bool = False) -> Iterator[None]:
     write_text = Folder.write_text
 
     def write_or_die(folder: Folder, name: str, text: str) -> None:
-        is_target = folder.path.endswith(f"/{table}")
+        is_target = folder.path.endswith(f"/{table}") and name.endswith("_schema.json")
         if committed or not is_target:
             write_text(folder, name, text)
         if is_target:

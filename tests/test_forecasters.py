@@ -14,10 +14,10 @@ from ticketloom.models import blocks
 from ticketloom.models.arimax import arimax_prediction, fit_arimax
 from ticketloom.models.forecasters import FORECASTERS, Forecaster
 from ticketloom.models.ridge import fit_ridge, ridge_prediction
-from ticketloom.models.seasonal import fit_seasonal, seasonal_parts
+from ticketloom.models.seasonal import SeasonalSettings, fit_seasonal, seasonal_parts
 from ticketloom.operators.draws import DrawHistory
 from ticketloom.operators.splits import build_fold_features
-from ticketloom.plans.forecasting import forecast_arimax, forecast_comparison
+from ticketloom.plans.forecasting import forecast_arimax, forecast_comparison, forecast_seasonal
 from ticketloom.runtime import materialize, run_together
 
 
@@ -62,6 +62,46 @@ def test_arimax_recovers_a_planted_process(spark, monkeypatch, block_rows):
     assert fit.p == pytest.approx(2.5 * 4 + changes.sum() + 1.6 * next_change, abs=0.2)
 
 
+def test_arimax_does_not_depend_on_its_blocks(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    x = random.uniform(0, 10, 701)
+    rows, fits = series(spark, x=x, y=3 * x + np.convolve(random.normal(size=700), [1, 0.5]).cumsum()), []
+    # With 7 and 700 rows to a block, the last block has a single row.
+    for size in (10**9, 700, 7, 2):
+        monkeypatch.setattr(blocks, "block_rows", lambda spark, size=size: size)
+        fits.append(fit_arimax(rows, ["key"], "n", "x", "y").first()[1:6])
+    assert fits[0][-1] != 0
+    np.testing.assert_allclose(fits[1:], [fits[0]] * 3, rtol=1e-9)
+
+
+def test_additive_seasons_do_not_grow_with_the_trend(spark):
+    days, random = np.arange(800), np.random.default_rng(5)
+    x, season = random.normal(size=800), 90 * np.sin(2 * np.pi * days / 7)
+    y = 500 + 3 * days + season + 40 * x + random.normal(0, 2, 800)
+    rows, settings = series(spark, date=list(map(day, days)), x=x, y=y), SeasonalSettings("additive")
+    model = fit_seasonal(rows.where("n < 770"), ["key"], "date", "x", "y", settings)
+    parts = seasonal_parts("date", "x", settings)
+    found = rows.join(model, "key").withColumns({"season": parts[1], "p": settings.combine(*parts)})
+    np.testing.assert_allclose(column(found, "season", "n"), season, atol=5)
+    np.testing.assert_allclose(column(found, "p", "n"), y, atol=10)
+    with pytest.raises(ValueError, match="mode"):
+        SeasonalSettings("logistic")
+
+
+def test_only_a_season_that_was_not_seen_whole_has_a_tighter_prior():
+    priors = np.array([SeasonalSettings().wave_priors(span) for span in (30, 200, 364, 365)])
+    assert priors.shape == (4, 26) and (np.diff(priors[:, 0]) > 0).all()
+    np.testing.assert_allclose([*priors[-1], *priors[:, 20:].ravel()], 10)
+
+
+def test_seasonal_fits_that_run_out_of_steps_are_recorded(spark, tmp_path, workspace):
+    deliver(tmp_path, "game_settings", [game()])
+    data_dir = deliver(tmp_path, "draw_sheet_rows", lively("Heron", 90))
+    for steps, folds in ((1, [1, 2, 3, 4, 5]), (1000, [])):
+        forecast_seasonal(spark, data_dir, workspace, settings=SeasonalSettings(max_steps=steps))
+        assert column(workspace.table("unconverged_folds_seasonal").read(), "fold") == folds
+
+
 @pytest.mark.parametrize("draws_per_day", [1, 3])
 def test_the_seasonal_model_recovers_its_parts(spark, draws_per_day):
     random = np.random.default_rng(2)

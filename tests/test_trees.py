@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import in_order
-from ticketloom.models.boosting import fit_boosted, predict_boosted
+from ticketloom.models.boosting import fit_and_predict, fit_boosted, load_ensemble, predict_boosted
 from ticketloom.models.grouped import fit_groups
 from ticketloom.models.trees import TreeSettings, fit_ensembles
 from ticketloom.runtime import MAX_GROUP_ROWS_SETTING
@@ -85,18 +85,31 @@ def test_partitioning_and_sharding_do_not_change_predictions(spark, configure):
     assert list(plain.p.isna()) == list((plain.n == 0) | (plain.group == "new"))
 
 
-@pytest.mark.parametrize("size", [3000, 9000], ids=["one stage", "three stages"])
-def test_a_group_too_large_for_a_task_is_boosted_in_shards(spark, configure, size):
-    def predictions(rows):
-        models = fit_boosted(rows.where("n >= 50"), ["group"], ["n"], list("abc"), "y", QUICK)
-        return in_order(predict_boosted(rows.where("n < 50"), models, ["group"], "abc", "p"))
+@pytest.mark.parametrize("max_leaves", [None, 5])
+def test_groups_too_large_for_a_task_get_the_very_same_trees(spark, configure, max_leaves):
+    def models(rows):
+        fits = fit_boosted(rows, ["group"], ["n"], "abc", "y", few).orderBy("group").collect()
+        return [load_ensemble(fit) for fit in fits]
 
+    few = replace(QUICK, trees=6, max_leaves=max_leaves)
+    rows = frame(spark, {"large": 3000, "larger": 5000, "small": 400})
+    in_tasks = models(rows)
     configure(MAX_GROUP_ROWS_SETTING, 1600)
-    rows = frame(spark, {"large": size, "small": 400})
-    found = predictions(rows)
-    errors = (found.p - found.y).abs().groupby(found.group).mean()
-    assert len(errors) == 2 and (errors < 0.1 * found.y.std()).all()
-    np.testing.assert_array_equal(found.p, predictions(rows.repartition(3)).p)
+    for spread_out, in_task in zip(models(rows.repartition(3)), in_tasks, strict=True):
+        assert spread_out.base == pytest.approx(in_task.base, rel=1e-12)
+        np.testing.assert_equal(spread_out[1:], in_task[1:])
+
+
+@pytest.mark.parametrize("task_rows", [1000, 100])
+def test_fitting_and_predicting_in_one_pass(spark, configure, task_rows):
+    configure(MAX_GROUP_ROWS_SETTING, task_rows)
+    few, (features, target) = replace(QUICK, trees=2), problem(0, 210)
+    rows = frame(spark, {"x": 210, "untrained": 5})
+    rows = rows.withColumn("y", F.expr("if(n < 200 AND group = 'x', y, NULL)"))
+    (found,) = fit_and_predict(rows, ["group"], "n", "abc", "y", few).collect()
+    wanted = fit_ensembles([(features[:200], target[:200])], few)[0].predict(features)
+    assert found.predictions == pytest.approx(dict(enumerate(wanted[200:], 200)))
+    assert found.fit_error == pytest.approx(np.abs(wanted - target)[:200].mean())
 
 
 def test_a_failing_group_stops_no_other(spark):

@@ -1,37 +1,29 @@
-"""Gradient-boosted trees: one model per group of rows, or one model over very many rows.
+"""Gradient-boosted trees, one model per group of rows.
 
 Groups that fit in a task, such as the history of one game, are fitted side by side across the
-cluster. Anything larger is never gathered but boosted in shards. Both give the same ``payload``.
+cluster. Larger ones are never gathered; they get the same trees from sums over all their blocks.
 """
 
-import math
 import time
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
-from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.arrays import from_bytes, matrix_of, to_bytes, values_of
 from ticketloom.functions.lags import LagFeatures
 from ticketloom.models.grouped import Fitted, apply_models, fit_partitioned_groups
+from ticketloom.models.spread_boosting import fit_spread_groups
 from ticketloom.models.trees import Ensemble, TreeSettings, fit_ensembles
-from ticketloom.operators.points import score_vectors
-from ticketloom.runtime import local_table, materialize_by, max_group_rows, spread
+from ticketloom.runtime import broadcast_if_small, local_table, materialize, max_group_rows, spread
 
 # Short series are fitted together until they have this many rows between them.
 _ROWS_AT_ONCE = 8000
-
-# Boosting is so heavy per row that its tasks should be this much smaller than the general limit.
-_FIT_COST = 4
-
-# How many shards grow trees at the same time, and the fewest rows that are worth a shard.
-_SHARDS_AT_ONCE = 8
-_SMALLEST_SHARD = 1000
+# So many large groups share their passes, which bounds the histograms that a task returns.
+_LARGE_GROUPS_AT_ONCE = 16
 
 
 def fit_boosted(
@@ -47,63 +39,54 @@ def fit_boosted(
     ``order`` must be strict within a group. It fixes which rows each tree samples, so a model
     depends on its own rows alone and reruns agree.
     """
-    spark, large_models = rows.sparkSession, []
-    sizes = rows.groupBy(*keys).count()
-    for group in sizes.where(F.col("count") > max_group_rows(spark) // _FIT_COST).collect():
-        is_member = reduce(and_, (F.col(key) == group[key] for key in keys))
-        started, payload, failure = time.perf_counter(), None, None
-        try:
-            model = fit_boosted_in_shards(rows.where(is_member), order, features, target, settings)
-            payload = to_bytes(model._asdict())
-        except ArithmeticError as error:
-            failure = str(error)
-        outcome = (payload, time.perf_counter() - started, failure)
-        fitted = local_table(spark, [outcome], "payload binary, fit_seconds double, failure string")
-        large_models.append(fitted.withColumns({key: F.lit(group[key]) for key in keys}))
-        rows = rows.where(~is_member)
-    small_models = _fit_in_tasks(spread(rows, *keys), keys, order, features, target, settings)
-    return reduce(DataFrame.unionByName, large_models, small_models)
-
-
-def fit_boosted_in_shards(
+    rows = rows.select(*keys, *order, *features, target)
+    small, large_models = _fit_large_groups(rows, keys, order, features, target, settings)
+
+    def fit(groups: list[pa.Table]) -> list[Fitted]:
+        problems = [(matrix_of(group, features), values_of(group, target)) for group in groups]
+        return [{"payload": _save(model)} for model in fit_ensembles(problems, settings)]
+
+    models = fit_partitioned_groups(small, keys, order, fit, "payload binary", _ROWS_AT_ONCE)
+    return models if large_models is None else models.unionByName(large_models)
+
+
+def fit_and_predict(
     rows: DataFrame,
-    order: Sequence[str],
+    keys: Sequence[str],
+    position: str,
     features: Sequence[str],
     target: str,
     settings: TreeSettings,
-) -> Ensemble | None:
-    """Fit one model on any number of rows; None if there are no rows.
+) -> DataFrame:
+    """Fit as ``fit_boosted`` does on the complete ``rows`` that have a target, and predict the rest.
 
-    The rows are dealt into shards of bounded size, a few of which make a stage. In each stage every
-    shard boosts the residuals of the model so far, and the model gains the average of their trees.
-    The boosting steps are divided among the stages, so each row is read once and the model does
-    not grow with the data. Agreeing on every split instead would take a pass per tree and level.
+    Each group with a target gives a row: its ``predictions`` by ``position``, the mean absolute
+    ``fit_error``, ``fit_seconds`` and ``failure``. Models stay in the task that made them.
     """
-    n_rows = rows.count()
-    if n_rows == 0:
-        return None
-    fewest_shards = n_rows / max_group_rows(rows.sparkSession)
-    stages = min(math.ceil(fewest_shards * _FIT_COST / _SHARDS_AT_ONCE), settings.trees)
-    width = max(math.ceil(fewest_shards / stages), min(n_rows // _SMALLEST_SHARD, _SHARDS_AT_ONCE))
-    dealt = F.pmod(F.xxhash64(*order), F.lit(stages * width)).cast("int")
-    rows = rows.withColumns({"stage": F.floor(dealt / width), "shard": dealt % width})
-    if stages > 1:
-        rows = materialize_by(rows, "stage")
-
-    parts: list[Ensemble] = []
-    for stage, steps in enumerate(np.array_split(range(settings.trees), stages)):
-        shards = rows.where(F.col("stage") == stage).withColumn("_residual", F.col(target))
-        if parts:
-            so_far = score_vectors(_total(parts).predict, F.array(*features))
-            shards = spread(shards, *order).withColumn("_residual", F.col(target) - so_far)
-        shards = shards.repartitionById(width, "shard")
-        own = replace(settings, trees=len(steps), seed=settings.seed + stage)
-        fits = _fit_in_tasks(shards, ["shard"], order, features, "_residual", own).collect()
-        for fit in fits:
-            if fit.failure is not None:
-                raise ArithmeticError(fit.failure)
-        parts.append(Ensemble.weighted_sum(list(map(_load, fits)), [1 / len(fits)] * len(fits)))
-    return _total(parts)
+    rows = rows.select(*keys, position, *features, target)
+    small, large_models = _fit_large_groups(rows, keys, [position], features, target, settings)
+
+    def fit(groups: list[pa.Table]) -> list[Fitted]:
+        inputs = [(matrix_of(group, features), values_of(group, target)) for group in groups]
+        problems = [(x[~np.isnan(y)], y[~np.isnan(y)]) for x, y in inputs if not np.isnan(y).all()]
+        models = iter(fit_ensembles(problems, settings) if problems else [])
+        return [
+            {} if np.isnan(y).all() else _outcome(next(models).predict(x), y, group[position])
+            for group, (x, y) in zip(groups, inputs)
+        ]
+
+    columns = "predictions map<long, double>, fit_error double"
+    outcomes = fit_partitioned_groups(small, keys, [position], fit, columns, _ROWS_AT_ONCE)
+    outcomes = outcomes.where("predictions IS NOT NULL OR failure IS NOT NULL")
+    if large_models is None:
+        return outcomes
+    valued = predict_boosted(rows, large_models, keys, features, "_value", shard_by=position)
+    asked = F.when(F.col(target).isNull(), F.struct(position, "_value"))
+    large = valued.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(asked)).alias("predictions"),
+        F.avg(F.abs(F.col("_value") - F.col(target))).alias("fit_error"),
+    )
+    return outcomes.unionByName(large.join(large_models.drop("payload"), list(keys)))
 
 
 def predict_boosted(
@@ -118,7 +101,7 @@ def predict_boosted(
 
     def predict(group: pa.Table, model: Fitted) -> dict[str, np.ndarray]:
         matrix = matrix_of(group, features)
-        predicted = _load(model).predict(matrix)
+        predicted = load_ensemble(model).predict(matrix)
         return {output: np.ma.masked_array(predicted, np.isnan(matrix).any(axis=1))}
 
     return apply_models(rows, _usable(models, keys), keys, predict, [output], shard_by)
@@ -143,7 +126,8 @@ def predict_recursively(
     model_order = [[*known, *lags.names].index(name) for name in features]
 
     def predict(group: pa.Table, model: Fitted) -> dict[str, np.ndarray]:
-        ensemble, steps, given = _load(model), values_of(group, "step"), matrix_of(group, known)
+        ensemble = load_ensemble(model)
+        steps, given = values_of(group, "step"), matrix_of(group, known)
         owners = values_of(group, path) if path else np.zeros(len(group))
         paths = np.unique(owners, return_inverse=True)[1]
         series = np.full((paths.max() + 1, lags.reach + steps.max()), np.nan)
@@ -166,26 +150,49 @@ def _usable(models: DataFrame, keys: Sequence[str], *extra: str) -> DataFrame:
     return models.where(F.col("payload").isNotNull()).select(*keys, "payload", *extra)
 
 
-def _load(model: Fitted) -> Ensemble:
+def load_ensemble(model: Fitted) -> Ensemble:
+    """The trees in a model's ``payload``."""
     return Ensemble(**from_bytes(model["payload"]))
 
 
-def _total(parts: Sequence[Ensemble]) -> Ensemble:
-    return Ensemble.weighted_sum(parts, [1] * len(parts))
+def _save(model: Ensemble) -> bytes:
+    return to_bytes(model._asdict())
+
+
+def _outcome(values: np.ndarray, targets: np.ndarray, positions: pa.ChunkedArray) -> Fitted:
+    is_asked = np.isnan(targets)
+    return {
+        "predictions": list(zip(positions.filter(is_asked).to_pylist(), values[is_asked])),
+        "fit_error": np.abs(values[~is_asked] - targets[~is_asked]).mean(),
+    }
 
 
-def _fit_in_tasks(
+def _fit_large_groups(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     features: Sequence[str],
     target: str,
     settings: TreeSettings,
-) -> DataFrame:
-    def fit(groups: list[pa.Table]) -> list[Fitted]:
-        problems = [(matrix_of(group, features), values_of(group, target)) for group in groups]
-        models = fit_ensembles(problems, settings)
-        return [{"payload": to_bytes(model._asdict())} for model in models]
-
-    rows = rows.select(*keys, *order, *features, target)
-    return fit_partitioned_groups(rows, keys, order, fit, "payload binary", _ROWS_AT_ONCE)
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit in a task, and the models of the others if there are any."""
+    spark, training = rows.sparkSession, rows.where(F.col(target).isNotNull())
+    large = training.groupBy(*keys).count().where(F.col("count") > max_group_rows(spark))
+    n_large = large.count()
+    if n_large == 0:
+        return spread(rows, *keys), None
+    number = F.row_number().over(Window.orderBy(*keys)) - 1
+    large = materialize(large.select(*keys, number.alias("_group")))
+
+    def fit_from(first: int) -> DataFrame:
+        started, some = time.perf_counter(), large.withColumn("_group", F.col("_group") - first)
+        some = F.broadcast(some.where(F.col("_group").between(0, _LARGE_GROUPS_AT_ONCE - 1)))
+        fits = fit_spread_groups(training.join(some, list(keys)), order, features, target, settings)
+        seconds = (time.perf_counter() - started) / len(fits)
+        models = [(group, _save(model), seconds, None) for group, model in enumerate(fits)]
+        columns = "_group int, payload binary, fit_seconds double, failure string"
+        return materialize(local_table(spark, models, columns).join(some, "_group").drop("_group"))
+
+    small = rows.join(broadcast_if_small(large, n_large), list(keys), "left_anti")
+    models = map(fit_from, range(0, n_large, _LARGE_GROUPS_AT_ONCE))
+    return spread(small, *keys), reduce(DataFrame.unionByName, models)

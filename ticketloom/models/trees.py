@@ -1,7 +1,8 @@
 """Histogram-based regression trees: the in-task arithmetic of gradient boosting.
 
 The method follows Friedman (2001), with the regularised gain of Chen and Guestrin (2016) and the
-histogram subtraction and leaf cap of Ke et al. (2017).
+histogram subtraction and leaf cap of Ke et al. (2017). Residuals are multiples of a tiny quantum, so
+that their sums are exact and come out the same whether one task adds them up or many.
 """
 
 import heapq
@@ -14,7 +15,7 @@ import numpy as np
 from ticketloom.functions.arrays import in_blocks
 
 # No bin lies above this cut, so a node that has it sends every row to the left.
-_NO_SPLIT = 255
+NO_SPLIT = 255
 
 # Block sizes that keep intermediate arrays within the CPU cache.
 _PREDICTION_BLOCK = 100
@@ -37,12 +38,12 @@ class TreeSettings:
     min_leaf_rows: int = 5
     max_leaves: int | None = None
     leaf_penalty: float = 1.0
-    bins: int = 64
+    bins: int = 256
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not 2 <= self.bins <= _NO_SPLIT + 1:
-            raise ValueError(f"bins must be between 2 and {_NO_SPLIT + 1}")
+        if not 2 <= self.bins <= NO_SPLIT + 1:
+            raise ValueError(f"bins must be between 2 and {NO_SPLIT + 1}")
         if min(self.trees, self.depth, self.min_leaf_rows) < 1:
             raise ValueError("trees, depth and min_leaf_rows must be at least 1")
 
@@ -59,24 +60,14 @@ class Ensemble(NamedTuple):
     threshold: np.ndarray
     leaf_value: np.ndarray
 
-    @classmethod
-    def weighted_sum(cls, parts: Sequence["Ensemble"], weights: Sequence[float]) -> "Ensemble":
-        """Several ensembles of equal depth as one."""
-        return cls(
-            sum(weight * part.base for part, weight in zip(parts, weights)),
-            np.vstack([part.feature for part in parts]),
-            np.vstack([part.threshold for part in parts]),
-            np.vstack([weight * part.leaf_value for part, weight in zip(parts, weights)]),
-        )
-
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The ensemble's value for every row of ``features``."""
         features, rows = np.ascontiguousarray(features), np.arange(len(features))[:, None]
         predictions, trees = np.full(len(features), float(self.base)), np.arange(len(self.feature))
         for some in in_blocks(len(trees), _PREDICTION_BLOCK):
             for block in in_blocks(len(features), _PREDICTION_BLOCK):
-                leaves = _leaves(features, rows[block], self.feature, self.threshold, trees[some])
-                predictions[block] += self.leaf_value.take(leaves).sum(axis=-1)
+                ends = find_leaves(features, rows[block], self.feature, self.threshold, trees[some])
+                predictions[block] += self.leaf_value.take(ends).sum(axis=-1)
         return predictions
 
 
@@ -90,33 +81,33 @@ def fit_ensembles(
     """
     sizes = [len(target) for _, target in problems]
     edges = [_bin_edges(features, settings.bins) for features, _ in problems]
-    bins = np.vstack([_to_bins(features, own) for (features, _), own in zip(problems, edges)])
+    bins = np.vstack([to_bins(features, own) for (features, _), own in zip(problems, edges)])
     owner = np.repeat(np.arange(len(problems)), sizes)
     position = np.concatenate([np.arange(size) for size in sizes])
     base = np.array([target.mean() for _, target in problems])
-    residual = np.concatenate([target for _, target in problems]) - base[owner]
+    quanta = quantum_for(np.array(sizes), np.array([abs(target).max() for _, target in problems]))
+    residual = snap(np.concatenate([target for _, target in problems]), quanta[owner])
+    residual -= snap(np.bincount(owner, residual) / sizes, quanta)[owner]
+    widths = bins.max(axis=0).astype(int) + 1
     by_column = np.ascontiguousarray(bins.T)
 
     shape = (settings.trees, len(problems), 2**settings.depth)
-    feature, cut = np.zeros(shape, np.int16), np.full(shape, _NO_SPLIT, np.uint8)
+    feature, cut = np.zeros(shape, np.int16), np.full(shape, NO_SPLIT, np.uint8)
     leaf_value = np.zeros(shape)
-    n_columns = max(1, int(settings.column_fraction * len(by_column)))
     for tree in range(settings.trees):
-        random = np.random.default_rng([settings.seed, tree])
-        columns = random.permutation(len(by_column))[:n_columns]
-        drawn = np.flatnonzero(random.random(max(sizes))[position] < settings.row_fraction)
-        offered = _Histograms(by_column[columns].take(drawn, axis=1), residual[drawn], owner[drawn])
-        column, cut[tree], gain = _grow(offered, owner[drawn], len(problems), settings)
+        columns, is_drawn = draw(settings, tree, max(sizes), len(by_column))
+        drawn = np.flatnonzero(is_drawn[position])
+        own, values = owner[drawn], residual[drawn]
+        magnitude = np.bincount(own, np.abs(values))[own]
+        offered = Histograms(by_column[columns].take(drawn, 1), widths[columns], values, magnitude)
+        column, cut[tree], gain = _grow(offered, own, len(problems), settings)
         feature[tree] = columns[column]
-        if settings.max_leaves is not None:
-            _keep_best_first(cut[tree], gain, settings.max_leaves)
+        keep_best_first(cut[tree], gain, settings.max_leaves)
 
-        leaves = _leaves(bins, np.arange(len(bins)), feature[tree], cut[tree], owner)
-        sums = np.bincount(leaves[drawn], residual[drawn], gain.size).reshape(gain.shape)
+        leaves = find_leaves(bins, np.arange(len(bins)), feature[tree], cut[tree], owner)
+        sums = np.bincount(leaves[drawn], values, gain.size).reshape(gain.shape)
         counts = np.bincount(leaves[drawn], minlength=gain.size).reshape(gain.shape)
-        # A tree that found no split adds nothing, so a problem without any keeps its mean.
-        rate = settings.learning_rate * (cut[tree][:, 1:2] != _NO_SPLIT)
-        leaf_value[tree] = rate * sums / np.maximum(counts + settings.leaf_penalty, 1)
+        leaf_value[tree] = leaf_values(sums, counts, cut[tree], quanta, settings)
         residual -= leaf_value[tree].take(leaves)
     feature, cut, leaf_value = (part.swapaxes(0, 1).copy() for part in (feature, cut, leaf_value))
     return [
@@ -125,23 +116,58 @@ def fit_ensembles(
     ]
 
 
+def quantum_for(n_rows: np.ndarray, largest: np.ndarray) -> np.ndarray:
+    """A power of two so large that sums over its multiples never need rounding, and barely larger."""
+    return np.ldexp(1.0, np.frexp(np.maximum(n_rows * largest, 1e-150))[1] - 50)
+
+
+def snap(values: np.ndarray, quantum: np.ndarray) -> np.ndarray:
+    """The nearest multiples of ``quantum``."""
+    return np.rint(values / quantum) * quantum
+
+
+def draw(
+    settings: TreeSettings, tree: int, n_rows: int, n_columns: int, first: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The columns that a tree may use, and whether it sees each row from position ``first`` on."""
+    random = np.random.default_rng([settings.seed, tree])
+    columns = random.permutation(n_columns)[: max(1, int(settings.column_fraction * n_columns))]
+    random.bit_generator.advance(first)
+    return columns, random.random(n_rows) < settings.row_fraction
+
+
+def leaf_values(
+    sums: np.ndarray, counts: np.ndarray, cut: np.ndarray, quanta: np.ndarray, settings: TreeSettings
+) -> np.ndarray:
+    """What each leaf adds. A tree without a split adds nothing, so such a problem keeps its mean."""
+    rate = settings.learning_rate * (cut[:, 1:2] != NO_SPLIT)
+    return snap(rate * sums / np.maximum(counts + settings.leaf_penalty, 1), quanta[:, None])
+
+
+def edge_steps(n_steps: int, n_bins: int) -> np.ndarray:
+    """Which of the steps between distinct values get an edge: all, or evenly spaced ones."""
+    if n_steps < n_bins:
+        return np.arange(n_steps)
+    return np.linspace(0, n_steps - 1, n_bins + 1)[1:-1].round().astype(int)
+
+
 def _bin_edges(features: np.ndarray, n_bins: int) -> np.ndarray:
     """Per feature, boundaries halfway between values, at quantiles if there are too many."""
-    edges = np.full((features.shape[1], _NO_SPLIT + 1), np.inf)
+    edges = np.full((features.shape[1], NO_SPLIT + 1), np.inf)
     for column, values in enumerate(np.sort(features, axis=0).T):
         steps = np.flatnonzero(values[1:] > values[:-1])
-        if len(steps) >= n_bins:
-            steps = steps[np.linspace(0, len(steps) - 1, n_bins + 1)[1:-1].round().astype(int)]
+        steps = steps[edge_steps(len(steps), n_bins)]
         edges[column, : len(steps)] = values[steps] / 2 + values[steps + 1] / 2
     return edges
 
 
-def _to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
+def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The bin of every value, given the edges of each feature."""
     bins = [np.searchsorted(own, values) for own, values in zip(edges, features.T)]
     return np.column_stack(bins).astype(np.uint8)
 
 
-def _leaves(
+def find_leaves(
     values: np.ndarray, rows: np.ndarray, feature: np.ndarray, cut: np.ndarray, trees: np.ndarray
 ) -> np.ndarray:
     """The flat index of the leaf that each of ``rows`` reaches in the matching one of ``trees``."""
@@ -153,29 +179,37 @@ def _leaves(
     return node + (tree_start - n_leaves)
 
 
-class _Histograms:
+def slot_layout(widths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The column and the bin of each slot, if columns with so many bins stand side by side."""
+    column = np.repeat(np.arange(len(widths)), widths)
+    return column, np.arange(len(column)) - (widths.cumsum() - widths)[column]
+
+
+class Histograms:
     """For the rows of one tree: how many, and how much residual, lie left of every possible cut.
 
     The bins of all columns stand side by side as *slots*. A histogram array holds counts in its
     first plane and residual sums in its second, with a row per node and a column per slot.
     """
 
-    def __init__(self, columns: np.ndarray, residual: np.ndarray, owner: np.ndarray) -> None:
-        self._widths = columns.max(axis=1, initial=0).astype(np.int32) + 1
+    def __init__(
+        self, columns: np.ndarray, widths: np.ndarray, residual: np.ndarray, magnitude: np.ndarray
+    ) -> None:
+        """``magnitude`` is the sum of the absolute residuals in each row's whole problem."""
+        self._widths = widths.astype(np.int32)
         self._first_slot = self._widths.cumsum(dtype=np.int32) - self._widths
         self._slots = np.ascontiguousarray((columns + self._first_slot[:, None]).T)
-        self.slot_column = np.repeat(np.arange(len(columns)), self._widths)
-        self.slot_bin = np.arange(self._widths.sum()) - self._first_slot[self.slot_column]
+        self.slot_column, self.slot_bin = slot_layout(widths)
         # A tally is a pair of 32-bit integers, a count and a scaled residual, added as one number.
         # Integer sums are exact, which keeps problems that share an array independent.
-        magnitude = np.maximum(np.bincount(owner, np.abs(residual)), 1e-200)
-        self._tally = (np.rint(residual * (2**30 / magnitude)[owner]).astype(np.int64) << 32) + 1
+        scaled = np.rint(residual * (2**30 / np.maximum(magnitude, 1e-200)))
+        self._tally = (scaled.astype(np.int64) << 32) + 1
 
-    def of_roots(self, owner: np.ndarray, n_problems: int) -> np.ndarray:
-        """One node per problem, with all of its rows."""
-        roots = np.empty((2, n_problems, len(self.slot_column)), np.int32)
-        self._fill(roots, np.arange(len(owner)), owner)
-        return roots
+    def of_nodes(self, node: np.ndarray, n_nodes: int) -> np.ndarray:
+        """The histograms of so many nodes, given the ``node`` of every row."""
+        histograms = np.empty((2, n_nodes, len(self.slot_column)), np.int32)
+        self._fill(histograms, np.arange(len(node)), node)
+        return histograms
 
     def of_children(
         self, level: np.ndarray, parents: np.ndarray, rows: np.ndarray, parent: np.ndarray
@@ -210,18 +244,18 @@ class _Histograms:
 
 
 def _grow(
-    histograms: _Histograms, owner: np.ndarray, n_problems: int, settings: TreeSettings
+    histograms: Histograms, owner: np.ndarray, n_problems: int, settings: TreeSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Grow one tree per problem, level by level; returns each node's column, cut and gain."""
     column = np.zeros((n_problems, 2**settings.depth), int)
-    cut, gain = np.full(column.shape, _NO_SPLIT), np.zeros(column.shape)
+    cut, gain = np.full(column.shape, NO_SPLIT), np.zeros(column.shape)
 
     # The open nodes of all trees are numbered together. Each knows its problem and its place there.
     rows, node = np.arange(len(owner)), owner
     problem, place = np.arange(n_problems), np.ones(n_problems, int)
-    level = histograms.of_roots(owner, n_problems)
+    level = histograms.of_nodes(owner, n_problems)
     for depth in range(1, settings.depth + 1):
-        best, best_gain, left_is_smaller = _best_cuts(*level, settings)
+        best, best_gain, left_is_smaller = best_cuts(*level, settings)
         splits = best_gain > 0
         problem, place, best = problem[splits], place[splits], best[splits]
         column[problem, place] = histograms.slot_column[best]
@@ -242,7 +276,7 @@ def _grow(
     return column, cut, gain
 
 
-def _best_cuts(
+def best_cuts(
     count: np.ndarray, total: np.ndarray, settings: TreeSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per node: the most gainful slot, its gain, and whether fewer rows lie to its left.
@@ -277,9 +311,9 @@ def _best_cuts(
     return best, is_allowed * (fit[0] + fit[1] - fit[2] * (1 + 1e-9)), 2 * n_left <= n
 
 
-def _keep_best_first(cut: np.ndarray, gain: np.ndarray, max_leaves: int) -> None:
+def keep_best_first(cut: np.ndarray, gain: np.ndarray, max_leaves: int | None) -> None:
     """Keep the splits that a tree makes if it always splits its most gainful leaf next."""
-    for problem in np.flatnonzero((gain > 0).sum(axis=1) >= max_leaves):
+    for problem in np.flatnonzero((gain > 0).sum(axis=1) >= (max_leaves or np.inf)):
         gains = gain[problem].tolist()
         frontier, kept = [(-gains[1], 1)], np.zeros(len(gains), bool)
         for _ in range(max_leaves - 1):
@@ -288,4 +322,4 @@ def _keep_best_first(cut: np.ndarray, gain: np.ndarray, max_leaves: int) -> None
             for child in (2 * node, 2 * node + 1):
                 if child < len(gains) and gains[child] > 0:
                     heapq.heappush(frontier, (-gains[child], child))
-        cut[problem, ~kept] = _NO_SPLIT
+        cut[problem, ~kept] = NO_SPLIT

@@ -1,17 +1,26 @@
 """Jobs that cross-validate, compare, train and publish draw forecasters."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import asdict
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.models import forecasters
 from ticketloom.models.boosting import fit_boosted, predict_boosted
-from ticketloom.models.forecasters import FORECAST_COLUMNS, FORECASTERS, Forecaster, answered
+from ticketloom.models.forecasters import (
+    DEPTHWISE_TREES,
+    FORECAST_COLUMNS,
+    LEAFWISE_TREES,
+    TRAILING_DRAWS,
+    Forecaster,
+    answered,
+)
 from ticketloom.models.pooled import forecast_with_pooled_model
 from ticketloom.models.ridge import RIDGE_COLUMNS
+from ticketloom.models.seasonal import SeasonalSettings
 from ticketloom.models.trees import TreeSettings
 from ticketloom.operators.draw_features import DRAW_FEATURES
 from ticketloom.operators.metrics import (
@@ -25,11 +34,10 @@ from ticketloom.operators.splits import (
     FOLD_KEYS,
     HOLDOUT_DAYS,
     N_FOLDS,
-    build_fold_features,
     build_holdout_features,
     cut_expanding_folds,
 )
-from ticketloom.plans.inputs import load_draws, warn_about_games
+from ticketloom.plans.inputs import load_draws, load_folds, warn_about_games
 from ticketloom.runtime import Attempt, attempt_each, materialize, run_together
 from ticketloom.sources.model_store import GAME_MODEL_PREFIX, ModelStore, game_model_name
 from ticketloom.sources.workspace import Workspace
@@ -37,50 +45,71 @@ from ticketloom.sources.workspace import Workspace
 PUBLISHED_TREES = TreeSettings()
 
 
-def forecast_trailing_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast every game and fold by the mean of its last seven training draws: the baseline."""
-    return answered(forecasters.trailing_mean(cut_expanding_folds(load_draws(spark, data_dir))))
+def forecast_trailing_mean(
+    spark: SparkSession, data_dir: str, *, draws: int = TRAILING_DRAWS
+) -> DataFrame:
+    """Forecast every game and fold by the mean of its last training ``draws``: the baseline."""
+    folds = cut_expanding_folds(load_draws(spark, data_dir))
+    return answered(forecasters.trailing_mean(folds, draws))
 
 
-def forecast_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_ridge(spark: SparkSession, data_dir: str, *, penalty: float = 1.0) -> DataFrame:
     """Forecast every game and fold with a ridge regression on the 25 features."""
-    return answered(forecasters.ridge(_folds(spark, data_dir)))
+    return answered(forecasters.ridge(load_folds(spark, data_dir), penalty))
 
 
-def forecast_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_boosted(
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = DEPTHWISE_TREES
+) -> DataFrame:
     """Forecast every game and fold with gradient-boosted trees on the 25 features."""
-    return answered(forecasters.boosted(_folds(spark, data_dir)))
+    return answered(forecasters.boosted(load_folds(spark, data_dir), settings))
 
 
-def forecast_boosted_leafwise(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_boosted_leafwise(
+    spark: SparkSession, data_dir: str, *, settings: TreeSettings = LEAFWISE_TREES
+) -> DataFrame:
     """Forecast every game and fold with boosted trees that grow by their best leaf first."""
-    return answered(forecasters.boosted_leafwise(_folds(spark, data_dir)))
+    return forecast_boosted(spark, data_dir, settings=settings)
 
 
 def forecast_arimax(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Forecast every game and fold many draws ahead, from the jackpot and ARIMA errors."""
-    return _recording_skips("arimax", _folds(spark, data_dir), workspace or Workspace(spark))
+    forecasts = forecasters.arimax(load_folds(spark, data_dir))
+    return record_skips("arimax", forecasts, workspace or Workspace(spark))
 
 
 def forecast_seasonal(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    *,
+    settings: SeasonalSettings = SeasonalSettings(),
 ) -> DataFrame:
     """Forecast every game and fold from a bending trend, two seasons and the jackpot."""
-    return _recording_skips("seasonal", _folds(spark, data_dir), workspace or Workspace(spark))
+    values = partial(forecasters.seasonal_values, settings=settings)
+    forecasts = forecasters.seasonal(load_folds(spark, data_dir), values)
+    return record_skips("seasonal", forecasts, workspace or Workspace(spark))
 
 
 def forecast_hybrid(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    *,
+    settings: SeasonalSettings = SeasonalSettings(),
+    corrector: TreeSettings = DEPTHWISE_TREES,
 ) -> DataFrame:
     """Forecast every game and fold with the seasonal model plus trees that correct it."""
-    return _recording_skips("hybrid", _folds(spark, data_dir), workspace or Workspace(spark))
+    values = partial(forecasters.seasonal_values, settings=settings)
+    forecasts = forecasters.hybrid(load_folds(spark, data_dir), values, corrector)
+    return record_skips("hybrid", forecasts, workspace or Workspace(spark))
 
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the trailing-mean and ridge forecasts per game and fold."""
-    folds = _folds(spark, data_dir)
+    folds = load_folds(spark, data_dir)
     baseline = _labelled("trailing_mean", forecasters.trailing_mean(folds))
     both = baseline.unionByName(_labelled("ridge", forecasters.ridge(folds)))
     return score_folds(both).drop("fit_seconds")
@@ -92,14 +121,17 @@ def forecast_comparison(
     workspace: Workspace | None = None,
     *,
     game: str | None = None,
-    models: Mapping[str, Forecaster] = FORECASTERS,
+    models: Mapping[str, Forecaster] | None = None,
 ) -> DataFrame:
     """Cross-validate the forecasters on the same folds and rank them, for all games or one.
 
     Skipped and failed folds go to the table ``skipped_folds``, and fit times to the run log.
     """
     workspace = workspace or Workspace(spark)
-    folds = _folds(spark, data_dir, game)
+    folds = load_folds(spark, data_dir, game)
+    if models is None:
+        one_fit = forecasters.computed_once(forecasters.seasonal_values)
+        models = forecasters.standard_forecasters(one_fit)
     attempts = attempt_each(spark, models, lambda name: models[name].forecast(folds))
     forecasts = reduce(DataFrame.unionByName, (_outcome(attempt, folds) for attempt in attempts))
     one_step = [name for name, forecaster in models.items() if forecaster.is_one_step]
@@ -146,7 +178,32 @@ def train_draw_forecast(
     """Train, publish and evaluate a sales forecaster for every game; one report row per game."""
     workspace = workspace or Workspace(spark)
     holdout = materialize(build_holdout_features(load_draws(spark, data_dir), days))
-    models = publish_game_models(holdout, workspace, settings)
+    report = report_on_models(holdout, publish_game_models(holdout, workspace, settings))
+    workspace.record_run("forecasting", {"holdout_days": days, **asdict(settings)}, report)
+    return report
+
+
+def fit_game_models(holdout: DataFrame, settings: TreeSettings = PUBLISHED_TREES) -> DataFrame:
+    """A model, ready to publish, for every game that has a complete training row."""
+    training = holdout.where("split = 'train' AND is_complete")
+    fitted = fit_boosted(
+        training, ["game_name"], ["draw_number"], DRAW_FEATURES, "draw_sales", settings
+    )
+    models = _as_game_models(fitted.where(F.col("payload").isNotNull()))
+    return models.withColumn("settings", F.lit(json.dumps(asdict(settings))))
+
+
+def publish_game_models(
+    holdout: DataFrame, workspace: Workspace, settings: TreeSettings = PUBLISHED_TREES
+) -> DataFrame:
+    """Fit the games' models, publish them and return them."""
+    models = materialize(fit_game_models(holdout, settings))
+    workspace.models.publish(models, step="forecasting")
+    return models
+
+
+def report_on_models(holdout: DataFrame, models: DataFrame) -> DataFrame:
+    """Each game's row counts, training dates and errors. Games without a model draw a warning."""
     predicted = predict_boosted(
         holdout, models, ["game_name"], DRAW_FEATURES, "predicted_sales", shard_by="draw_number"
     )
@@ -161,23 +218,9 @@ def train_draw_forecast(
         )
     )
     warn_about_games(report.where("train_mae IS NULL"), "games with too little history to train on")
-    workspace.record_run("forecasting", {"holdout_days": days, **asdict(settings)}, report)
     return report
 
 
-def publish_game_models(
-    holdout: DataFrame, workspace: Workspace, settings: TreeSettings = PUBLISHED_TREES
-) -> DataFrame:
-    """Fit every game that has a complete training row, publish the models and return them."""
-    training = holdout.where("split = 'train' AND is_complete")
-    fitted = fit_boosted(
-        training, ["game_name"], ["draw_number"], DRAW_FEATURES, "draw_sales", settings
-    )
-    models = materialize(fitted.where(F.col("payload").isNotNull()))
-    workspace.models.publish(_as_game_models(models), step="forecasting")
-    return models
-
-
 def latest_game_models(store: ModelStore) -> DataFrame:
     """The newest published forecaster of every ``game_name``."""
     latest = store.latest(F.col("model_name").startswith(GAME_MODEL_PREFIX))
@@ -193,7 +236,7 @@ def model_registry_latest(
     """
     workspace = workspace or Workspace(spark)
     store = ModelStore(spark, f"{workspace.root}/ridge_models", workspace.run_id)
-    folds = _folds(spark, data_dir)
+    folds = load_folds(spark, data_dir)
     fitted = forecasters.ridge_models(folds).where(F.col("failure").isNull())
     as_json = F.to_json(F.struct("fold", "means", "deviations", "coefficients", "intercept"))
     models = _as_game_models(fitted.withColumn("payload", as_json.cast("binary")))
@@ -217,8 +260,14 @@ def model_registry_latest(
     )
 
 
-def _folds(spark: SparkSession, data_dir: str, game: str | None = None) -> DataFrame:
-    return materialize(build_fold_features(load_draws(spark, data_dir, game)))
+def record_skips(name: str, forecasts: DataFrame, workspace: Workspace) -> DataFrame:
+    """The answered rows. Skipped folds are stored, and so are those whose fit ran out of steps."""
+    forecasts = materialize(forecasts)
+    workspace.store(f"skipped_folds_{name}", forecasters.skipped_folds(_labelled(name, forecasts)))
+    if "has_converged" in forecasts.columns:
+        unsettled = forecasts.where("NOT has_converged").select(*FOLD_KEYS).distinct()
+        workspace.store(f"unconverged_folds_{name}", unsettled)
+    return answered(forecasts)
 
 
 def _as_game_models(models: DataFrame) -> DataFrame:
@@ -235,12 +284,6 @@ def _labelled(name: str, forecasts: DataFrame) -> DataFrame:
     return forecasts.select(F.lit(name).alias("model"), *FORECAST_COLUMNS, "fit_seconds", "failure")
 
 
-def _recording_skips(name: str, folds: DataFrame, workspace: Workspace) -> DataFrame:
-    forecasts = materialize(FORECASTERS[name].forecast(folds))
-    workspace.store(f"skipped_folds_{name}", forecasters.skipped_folds(_labelled(name, forecasts)))
-    return answered(forecasts)
-
-
 def _outcome(attempt: Attempt, folds: DataFrame) -> DataFrame:
     """A forecaster's rows. If it broke down altogether, all its folds count as failed."""
     if attempt.failure is None:

@@ -9,6 +9,7 @@ from ticketloom.operators.draws import DRAW_COLUMNS, DrawHistory, delivered_draw
 from ticketloom.operators.players import PLAYER_FEATURES, build_player_profiles
 from ticketloom.operators.retailers import build_retailer_profiles
 from ticketloom.operators.scaling import Population
+from ticketloom.operators.splits import build_fold_features
 from ticketloom.operators.weekly import WeeklySales
 from ticketloom.runtime import materialize
 from ticketloom.sources.folders import Folder
@@ -38,6 +39,11 @@ def load_draws(spark: SparkSession, data_dir: str, game: str | None = None) -> D
     return DrawHistory(materialize(delivered_draws(cells).select(*DRAW_COLUMNS)), settings)
 
 
+def load_folds(spark: SparkSession, data_dir: str, game: str | None = None) -> DataFrame:
+    """The cross-validation folds of all games, or of one, with their features and computed once."""
+    return materialize(build_fold_features(load_draws(spark, data_dir, game)))
+
+
 def require_game(settings: DataFrame, game: str) -> DataFrame:
     """The settings of the game with exactly this name."""
     found = settings.where(settings.game_name == game)

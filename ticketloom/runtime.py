@@ -2,8 +2,8 @@
 
 import logging
 import math
+import os
 import re
-import tempfile
 import threading
 import time
 import uuid
@@ -24,6 +24,7 @@ logger = logging.getLogger(__name__)
 
 MAX_GROUP_ROWS_SETTING = "spark.ticketloom.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
+LOCAL_SCRATCH_VARIABLE = "TICKETLOOM_LOCAL_SCRATCH"
 
 _checkpoint_setup = threading.Lock()
 
@@ -41,7 +42,8 @@ def block_rows(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then uses the folder that the environment
+    names in ``TICKETLOOM_LOCAL_SCRATCH``, or else one in its own warehouse.
     """
     context = spark.sparkContext
     with _checkpoint_setup:
@@ -49,7 +51,8 @@ def shared_folder(spark: SparkSession) -> str:
         if folder is None:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="ticketloom-")
+            in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+            folder = os.environ.get(LOCAL_SCRATCH_VARIABLE, in_warehouse)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -66,13 +69,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_by(rows: DataFrame, part: str) -> DataFrame:
-    """Like ``materialize``, laid out so that a filter on ``part`` reads only its own rows."""
-    path = new_shared_path(rows.sparkSession, "parts")
-    rows.hint("rebalance", part).write.partitionBy(part).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in executor memory for the passes of an iterative fit."""

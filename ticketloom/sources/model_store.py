@@ -35,8 +35,9 @@ class ModelStore:
     """Publishes models atomically and reads back the latest version of each.
 
     A model is a row: its name, the ``series`` it was fitted on (empty if there is only one), its
-    ``features`` in order, and a ``payload`` with everything needed to apply it. Earlier versions
-    stay readable. With a ``run_id``, each publication happens once however often it is repeated.
+    ``features`` in order, a ``payload`` with everything needed to apply it, and optionally the
+    ``settings`` of its fit as JSON. Earlier versions stay readable. With a ``run_id``, each
+    publication happens once however often it is repeated.
     """
 
     def __init__(self, spark: SparkSession, path: str, run_id: str | None = None) -> None:
@@ -53,14 +54,15 @@ class ModelStore:
             numbered = numbered.join(before, _IDENTITY, "left").withColumn(
                 "version", F.col("version") + or_zero("before")
             )
-        token = self._run_id and f"{self._run_id}/{step}"
-        self._table.append(numbered.select(*_IDENTITY, "features", "payload", "version"), token)
+        settings = "settings" if "settings" in models.columns else "string(NULL) AS settings"
+        stored = numbered.selectExpr(*_IDENTITY, "features", "payload", "version", settings)
+        self._table.append(stored, self._run_id and f"{self._run_id}/{step}")
 
     def versions(self) -> DataFrame:
         """Every published version of every model."""
         if self._table.exists():
             return self._table.read()
-        return local_table(self._spark, [], f"{_COLUMNS}, version int")
+        return local_table(self._spark, [], f"{_COLUMNS}, version int, settings string")
 
     def latest(self, wanted: Column | None = None) -> DataFrame:
         """The highest version of every model, or of those whose name or series is ``wanted``."""
