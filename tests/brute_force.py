@@ -17,9 +17,11 @@ def nearest(points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     return order, np.take_along_axis(between, order, axis=1)
 
 
-def dbscan(points: np.ndarray, radius: float, min_points: int) -> tuple[np.ndarray, np.ndarray]:
+def dbscan(
+    points: np.ndarray, radius: float, min_points: int, norm: float = 2
+) -> tuple[np.ndarray, np.ndarray]:
     """Cluster numbers and core flags."""
-    near = distances(points, points) <= radius
+    near = np.array([np.linalg.norm(points - row, norm, axis=1) for row in points]) <= radius
     is_core, cluster = near.sum(axis=1) >= min_points, np.full(len(points), -1)
     for founder in np.flatnonzero(is_core):
         if cluster[founder] < 0:

@@ -12,7 +12,7 @@ from ticketloom.models.dbscan import DensitySettings, find_clusters
 from ticketloom.models.detectors import dbscan_outlier, local_outlier_factor
 from ticketloom.operators.cell_tree import CELL_ROWS_SETTING
 from ticketloom.operators.components import connected_components
-from ticketloom.operators.neighbours import nearest_peers
+from ticketloom.operators.neighbours import nearest_peers, nearest_points
 from ticketloom.runtime import MAX_GROUP_ROWS_SETTING, local_table
 
 
@@ -67,6 +67,32 @@ def test_the_approximate_search_meets_its_recall(spark, configure):
     assert 0.9 <= (found.distance <= kth + 1e-9).mean() < 1
 
 
+def test_four_times_the_points_take_far_less_than_sixteen_times_the_comparisons(spark):
+    def comparisons(size):
+        values = kinds[np.arange(size) % len(kinds)] + random.normal(0, 0.1, (size, 15))
+        points, compared = population_of(spark, values)[0].distinct, spark.sparkContext.accumulator(0)
+        assert nearest_points(points, points, 10, compared).count() == 10 * size
+        return compared.value
+
+    random = np.random.default_rng(0)
+    kinds = random.normal(size=(500, 15))
+    assert comparisons(12_000) < 7 * comparisons(3000)
+
+
+def test_the_approximate_search_fills_lists_that_its_cells_cannot(spark, configure):
+    configure(CELL_ROWS_SETTING, 2)
+    population, _ = population_of(spark, np.random.default_rng(0).normal(size=(60, 2)))
+    assert nearest_peers(population, 20, recall=0.1).count() == 60 * 20
+
+
+@pytest.mark.parametrize(("metric", "norm"), [("manhattan", 1), ("chebyshev", np.inf)])
+def test_density_clusters_by_other_metrics_are_exact(spark, configure, metric, norm):
+    configure(CELL_ROWS_SETTING, 8)
+    population, points = population_of(spark, awkward_points())
+    found = in_order(find_clusters(population, DensitySettings(0.11, 6, metric)))
+    np.testing.assert_array_equal(found.dbscan_cluster, brute_force.dbscan(points, 0.11, 6, norm)[0])
+
+
 def test_outlier_factors_are_exact(awkward):
     population, points = awkward
     found = in_order(local_outlier_factor(population, 10))

@@ -1,12 +1,16 @@
-"""Euclidean distances between two bounded blocks of vectors, for use inside tasks."""
+"""Distances between two bounded blocks of vectors, for use inside tasks."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 from ticketloom.functions.arrays import in_blocks, stack
 
+# Each metric as the order of its norm.
+METRICS = {"euclidean": 2, "manhattan": 1, "chebyshev": np.inf}
+
 _QUERIES_AT_ONCE = 48
 
 
@@ -42,14 +46,36 @@ def exact_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(((left - right) ** 2).sum(axis=1))
 
 
-def within(queries: pa.RecordBatch, tile: pa.RecordBatch, radius: float) -> np.ndarray:
-    """Which of the tile's points are at most ``radius`` from each query, close calls rechecked."""
-    surely, possibly = np.empty((2, queries.num_rows, tile.num_rows), bool)
+@dataclass(frozen=True)
+class Ball:
+    """The points that are at most ``radius`` away by a ``metric``."""
+
+    radius: float
+    metric: str = "euclidean"
+
+    def __post_init__(self) -> None:
+        if self.metric not in METRICS:
+            raise ValueError(f"unknown metric {self.metric!r}; choose from {list(METRICS)}")
+
+    def euclidean_radii(self, dimensions: int) -> list[float]:
+        """Of the largest Euclidean ball inside this one, and of the smallest around it."""
+        along_diagonal = self.radius * dimensions ** (1 / 2 - 1 / METRICS[self.metric])
+        return sorted([float(self.radius), along_diagonal])
+
+
+def within(queries: pa.RecordBatch, tile: pa.RecordBatch, ball: Ball) -> np.ndarray:
+    """Which of the tile's points lie in the ball around each query.
+
+    Fast Euclidean distances settle most pairs. The others are measured exactly, by the metric.
+    """
+    left, right = stack(queries["vector"]), stack(tile["vector"])
+    inner, outer = ball.euclidean_radii(right.shape[1])
+    is_near = np.empty((len(left), len(right)), bool)
     for rows, squared, error in rough_squared_distances(queries, tile):
-        np.less(squared, radius**2 - error.max(), out=surely[rows])
-        np.less_equal(squared, radius**2 + error.max(), out=possibly[rows])
-    if np.count_nonzero(possibly) > np.count_nonzero(surely):
-        i, j = np.nonzero(possibly & ~surely)
-        left, right = stack(queries["vector"]), stack(tile["vector"])
-        surely[i, j] = exact_distances(left[i], right[j]) <= radius
-    return surely
+        surely = np.less(squared, inner**2 - error.max(), out=is_near[rows])
+        in_doubt = np.flatnonzero((squared <= outer**2 + error.max()) ^ surely)
+        if len(in_doubt):
+            i, j = np.divmod(in_doubt, len(right))
+            gaps = np.linalg.norm(left[rows][i] - right[j], METRICS[ball.metric], axis=1)
+            surely[i, j] = gaps <= ball.radius
+    return is_near

@@ -17,6 +17,7 @@ from ticketloom.operators.metrics import FLAG_THRESHOLD
 from ticketloom.operators.neighbours import N_NEIGHBOURS, nearest_peers, nearest_points
 from ticketloom.operators.points import Points
 from ticketloom.operators.scaling import Population
+from ticketloom.operators.skew import lookup
 from ticketloom.runtime import materialize
 
 Detector = Callable[[Population], DataFrame]
@@ -44,8 +45,8 @@ def local_outlier_factor(population: Population, k: int = N_NEIGHBOURS) -> DataF
     pairs = materialize(nearest_peers(population, k))
 
     def of_neighbour(values: DataFrame) -> DataFrame:
-        # Both sides are plain scans, so Spark can split a neighbour that very many members share.
-        return pairs.join(values.withColumnRenamed(member, "neighbour_id"), "neighbour_id")
+        renamed = values.withColumnRenamed(member, "neighbour_id")
+        return lookup(pairs, renamed, ["neighbour_id"], [member], "inner", population.size)
 
     last = pairs.where(F.col("neighbour_rank") == min(k, population.size - 1))
     reach = F.greatest("distance", "k_distance")

@@ -39,12 +39,19 @@ class Cells:
     @classmethod
     def fit(cls, points: Points) -> "Cells":
         """Choose the cuts from a sample. A poor sample costs time but never changes a result."""
-        spark = points.rows.sparkSession
-        rows_each = int(spark.conf.get(CELL_ROWS_SETTING, str(DEFAULT_CELL_ROWS)))
-        count = 2 ** min(math.ceil(math.log2(max(points.size / rows_each, 1))), _MAX_DEPTH)
-        sample = points.sample(max(count * _SAMPLE_PER_CELL, _SMALLEST_SAMPLE), seed=0)
+        sample, count, rows_each = _sample_for_cuts(points)
         centred = sample - sample.mean(axis=0)
-        axes = np.linalg.eigh(centred.T @ centred).eigenvectors
+        return cls._cut(sample, np.linalg.eigh(centred.T @ centred).eigenvectors, count, rows_each)
+
+    @classmethod
+    def fit_forest(cls, points: Points, n_trees: int) -> list["Cells"]:
+        """Trees on randomly turned axes, so that each parts other neighbours."""
+        sample, count, rows_each = _sample_for_cuts(points)
+        turns = np.random.default_rng(0).normal(size=(n_trees, sample.shape[1], sample.shape[1]))
+        return [cls._cut(sample, np.linalg.qr(turn).Q, count, rows_each) for turn in turns]
+
+    @classmethod
+    def _cut(cls, sample: np.ndarray, axes: np.ndarray, count: int, rows_each: int) -> "Cells":
         cut_axis, cut_value = np.zeros(count, int), np.zeros(count)
         inside = {1: sample @ axes}
         for node in range(1, count):
@@ -154,3 +161,10 @@ class Boxes:
         located = self.cells.locate(stack(queries["vector"]))
         nearest = occupied[np.searchsorted(occupied, located).clip(max=len(occupied) - 1)]
         return ((cell, np.flatnonzero(nearest == cell)) for cell in np.unique(nearest))
+
+
+def _sample_for_cuts(points: Points) -> tuple[np.ndarray, int, int]:
+    """A sample, the number of cells that it is for, and the points that each should hold."""
+    rows_each = int(points.rows.sparkSession.conf.get(CELL_ROWS_SETTING, str(DEFAULT_CELL_ROWS)))
+    count = 2 ** min(math.ceil(math.log2(max(points.size / rows_each, 1))), _MAX_DEPTH)
+    return points.sample(max(count * _SAMPLE_PER_CELL, _SMALLEST_SAMPLE), seed=0), count, rows_each

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.errors import NotConvergedError
 from ticketloom.functions.arrays import values_of
+from ticketloom.operators.skew import lookup
 from ticketloom.runtime import materialize, max_group_rows
 
 
@@ -41,8 +42,8 @@ def connected_components(links: DataFrame, max_contractions: int = 100) -> DataF
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components. Unlinked nodes stay as they are."""
-    lookup = components.selectExpr(f"node AS {column}", "component AS _new")
-    joined = rows.join(lookup, column, "left")
+    renamed = components.selectExpr(f"node AS {column}", "component AS _new")
+    joined = lookup(rows, renamed, [column], rows.columns, n_keys=components.count())
     return joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 

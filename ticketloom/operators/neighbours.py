@@ -1,24 +1,31 @@
 """Nearest neighbours by Euclidean distance, exact or at a chosen recall."""
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.functions.arrays import stack, values_of
-from ticketloom.functions.distances import exact_distances, rough_squared_distances
+from ticketloom.functions.arrays import in_blocks, stack, values_of
+from ticketloom.functions.distances import distance_factors, exact_distances, squared_distances
+from ticketloom.operators.cell_tree import Cells
 from ticketloom.operators.points import Points
 from ticketloom.operators.scaling import Population
 from ticketloom.operators.spatial import PointIndex
-from ticketloom.runtime import broadcast_if_small, materialize
+from ticketloom.runtime import broadcast_if_small, materialize, spread
 
 N_NEIGHBOURS = 20
 
 # Distances are compared at nine decimals, and the smaller id wins a tie.
 _TIE = 1e-9
+_BALL_POINTS = 16
 _CALIBRATION_QUERIES = 512
+_MAX_TREES = 64
+_FOUND = "id string, neighbour_id string, distance double, tie_class double"
 
 
 def nearest_peers(
@@ -26,7 +33,7 @@ def nearest_peers(
 ) -> DataFrame:
     """Each member's ``k`` nearest others, with ``neighbour_rank``, ``neighbour_id``, ``distance``.
 
-    With a ``recall`` below 1 the search skips cells that are unlikely to matter. Everyone still
+    With a ``recall``, a member is compared with a bounded number of candidates only. Everyone still
     gets ``k`` neighbours at their true distances.
     """
     owner = population.id_column
@@ -36,7 +43,10 @@ def nearest_peers(
 
     # Equal profiles share one list. It has one entry to spare, in case it names the member itself.
     targets = first_copies(population, k + 1)
-    shared = nearest_points(population.distinct, targets, k + 1, recall)
+    if recall is None:
+        shared = nearest_points(population.distinct, targets, k + 1)
+    else:
+        shared = _nearest_in_forest(population.distinct, targets, k + 1, recall)
     in_order = Window.partitionBy(owner).orderBy("neighbour_rank")
     return (
         population.to_members(shared)
@@ -58,93 +68,177 @@ def first_copies(population: Population, count: int) -> Points:
 
 
 def nearest_points(
-    queries: Points, targets: Points, k: int, recall: float | None = None
+    queries: Points, targets: Points, k: int, compared: Accumulator | None = None
 ) -> DataFrame:
     """For each query ``id``, its ``k`` nearest targets, or all of them if there are fewer.
 
-    One nearby tile gives a query an upper ``bound`` on its k-th distance. Only cells within that
-    bound can hold anything closer.
+    One nearby tile gives a query an upper bound on its k-th distance, its ``reach``. It goes only to
+    the cells within that, and there only to the small balls of points that it could get closer to.
+    ``compared`` counts the distances that are computed.
     """
-    index = PointIndex.build(Points(targets.rows.select("id", "vector"), targets.size))
-    arranged = index.cells.arrange(queries).select("id", "vector")
+    rows = targets.rows.select("id", "vector")
+    index = PointIndex.build(Points(rows, targets.size), prepare=_in_balls)
     bounded = index.search_nearby(
-        arranged,
-        partial(_bound_kth_distance, k=k),
-        "id string, vector array<double>, bound double, nearest double",
+        index.cells.arrange(queries).select("id", "vector"),
+        partial(_with_reach, k=k, compared=compared),
+        "id string, vector array<double>, reach double",
     )
-    if recall is None:
-        return _closest(index, bounded, k, reach_share=1.0)
-    bounded = Points(materialize(bounded), queries.size)
-    return _closest(index, bounded.rows, k, _share_for_recall(index, bounded, targets, k, recall))
-
-
-def _closest(index: PointIndex, bounded: DataFrame, k: int, reach_share: float) -> DataFrame:
-    # A query must at least get back to the tile that gave its bound, or it could end up short.
-    reach = F.greatest(F.col("bound") * reach_share, F.col("nearest"))
-    found = index.search(
-        bounded.withColumn("reach", reach).drop("nearest"),
-        partial(_closest_in_tile, k=k),
-        "id string, neighbour_id string, distance double, tie_class double",
+    return _ranked(index.search(bounded, partial(_closest, k=k, compared=compared), _FOUND), k)
+
+
+def _nearest_in_forest(queries: Points, targets: Points, k: int, recall: float) -> DataFrame:
+    """Compare each query with the targets in its own cell of several randomly turned trees."""
+    forest = Cells.fit_forest(targets, _MAX_TREES)
+    forest = forest[: _trees_for_recall(forest, queries, targets, k, recall)]
+
+    @F.arrow_udf("array<long>")
+    def cells_of(vectors: pa.Array) -> pa.Array:
+        return pa.array(list(_locate(forest, stack(vectors))), pa.list_(pa.int64()))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        (rows,) = cell.combine_chunks().to_batches()
+        is_query = values_of(rows, "is_query")
+        tile = _in_balls(rows.filter(~is_query).sort_by("id"))
+        asking = rows.filter(is_query)
+        return pa.Table.from_batches(_closest(asking[at], tile, k) for at in in_blocks(len(asking), 512))
+
+    sides = ((queries.rows, "true"), (targets.rows, "false"))
+    both = DataFrame.union(*(rows.selectExpr("id", "vector", f"{x} AS is_query") for rows, x in sides))
+    placed = both.select("*", F.posexplode(cells_of("vector")).alias("tree", "cell"))
+    found = spread(placed, "tree", "cell").groupBy("tree", "cell").applyInArrow(compare, _FOUND)
+    ranked = materialize(_ranked(found.distinct(), k))
+
+    # A query whose cells hold too few targets is answered exactly.
+    served = ranked.where(F.col("neighbour_rank") == min(k, targets.size)).select("id")
+    short = materialize(queries.rows.join(served, "id", "left_anti"))
+    n_short = short.count()
+    if n_short == 0:
+        return ranked
+    return ranked.join(served, "id").unionByName(nearest_points(Points(short, n_short), targets, k))
+
+
+def _trees_for_recall(
+    forest: list[Cells], queries: Points, targets: Points, k: int, recall: float
+) -> int:
+    """How many trees it takes to bring that share of some exact answers together."""
+    trial = materialize(queries.sample_rows(_CALIBRATION_QUERIES, seed=1).select("id", "vector"))
+    exact = nearest_points(Points(trial, min(queries.size, _CALIBRATION_QUERIES)), targets, k)
+    pairs = (
+        targets.rows.selectExpr("id AS neighbour_id", "vector AS neighbour")
+        .join(broadcast_if_small(exact.join(trial, "id"), _CALIBRATION_QUERIES * k), "neighbour_id")
+        .where("id != neighbour_id")
+        .toArrow()
     )
+    meets = _locate(forest, stack(pairs["vector"])) == _locate(forest, stack(pairs["neighbour"]))
+    return int(np.searchsorted(np.logical_or.accumulate(meets, axis=1).mean(axis=0), recall)) + 1
+
+
+def _locate(forest: list[Cells], vectors: np.ndarray) -> np.ndarray:
+    return np.column_stack([tree.locate(vectors) for tree in forest])
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     closest_first = Window.partitionBy("id").orderBy("tie_class", "neighbour_id")
     ranked = found.withColumn("neighbour_rank", F.row_number().over(closest_first))
     return ranked.where(F.col("neighbour_rank") <= k).drop("tie_class")
 
 
-def _share_for_recall(
-    index: PointIndex, bounded: Points, targets: Points, k: int, recall: float
-) -> float:
-    """How much of its bound a query must search for ``recall``, judged by some exact answers."""
-    trial = materialize(bounded.sample_rows(_CALIBRATION_QUERIES, seed=1).drop("draw"))
-    exact = _closest(index, trial, k, reach_share=1.0).join(trial, "id")
-    pairs = (
-        targets.rows.selectExpr("id AS neighbour_id", "vector AS neighbour")
-        .join(broadcast_if_small(exact, _CALIBRATION_QUERIES * k), "neighbour_id")
-        .select("vector", "neighbour", "bound", "nearest")
-        .toArrow()
-    )
-    cells = index.cells
-    nodes = cells.count + cells.locate(stack(pairs["neighbour"]))
-    gap = index.boxes.gap(stack(pairs["vector"]) @ cells.axes, nodes)
-    gap[gap <= values_of(pairs, "nearest")] = 0
-    needed = gap / np.maximum(values_of(pairs, "bound"), _TIE)
-    return float(np.clip(np.quantile(needed, recall, method="higher"), _TIE, 1))
-
-
-def _bound_kth_distance(queries: pa.RecordBatch, tile: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    bound, nearest = np.full((2, queries.num_rows), np.inf)
-    for rows, squared, error in rough_squared_distances(queries, tile):
-        nearest[rows] = np.sqrt(squared.min(axis=1) + error[:, 0])
-        if tile.num_rows >= k:
-            bound[rows] = _kth_distance(squared, error, k)[:, 0]
-    return pa.record_batch([*queries.columns, bound, nearest], ["id", "vector", "bound", "nearest"])
-
-
-def _kth_distance(squared: np.ndarray, error: np.ndarray, k: int) -> np.ndarray:
-    return np.sqrt(np.partition(squared, k - 1, axis=1)[:, k - 1 : k] + error)
-
-
-def _closest_in_tile(queries: pa.RecordBatch, tile: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    """Each query's ``k`` closest points of the tile, as far as they are within its bound."""
-    bound = values_of(queries, "bound")[:, None]
-    is_candidate = np.empty((queries.num_rows, tile.num_rows), bool)
-    for rows, squared, error in rough_squared_distances(queries, tile):
-        is_candidate[rows] = squared <= (bound[rows] + 2 * _TIE) ** 2 + error
-        if np.count_nonzero(is_candidate[rows]) > 2 * k * len(squared):
-            tighter = _kth_distance(squared, error, k)
-            is_candidate[rows] &= squared <= (tighter + 2 * _TIE) ** 2 + error
-
-    query, point = np.divmod(np.flatnonzero(is_candidate), tile.num_rows)
-    distance = exact_distances(stack(queries["vector"])[query], stack(tile["vector"])[point])
-    tie_class = np.rint(distance / _TIE)
-    # The sort is stable and tiles are ordered by id, so ties already go to the smaller id.
-    order = np.lexsort((tie_class, query))
-    kept = order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+def _in_balls(tile: pa.RecordBatch) -> pa.RecordBatch:
+    """Sort a tile into small balls, keeping its old order as ``id_rank``.
+
+    The pivots are chosen farthest first (Gonzalez, 1985), which keeps the largest radius small.
+    """
+    vectors = stack(tile["vector"])
+    balls, gaps = np.zeros(len(vectors), np.int32), np.full(len(vectors), np.inf)
+    for ball in range(len(vectors) // _BALL_POINTS + 1):
+        to_pivot = exact_distances(vectors, vectors[gaps.argmax()])
+        balls[to_pivot < gaps] = ball
+        gaps = np.minimum(gaps, to_pivot)
+    order = np.argsort(balls, kind="stable")
+    ranked = tile.take(order).append_column("id_rank", pa.array(order))
+    return ranked.append_column("ball", pa.array(balls[order]))
+
+
+def _with_reach(
+    queries: pa.RecordBatch, tile: pa.RecordBatch, k: int, compared: Accumulator | None
+) -> pa.RecordBatch:
+    query, _, distance = _nearest_pairs(queries, tile, k, compared)
+    reach, kth = np.full(queries.num_rows, np.inf), _places(query) == k - 1
+    reach[query[kth]] = distance[kth]
+    return queries.append_column("reach", pa.array(reach))
+
+
+def _closest(
+    queries: pa.RecordBatch, tile: pa.RecordBatch, k: int, compared: Accumulator | None = None
+) -> pa.RecordBatch:
+    query, point, distance = _nearest_pairs(queries, tile, k, compared)
     return pa.record_batch(
         {
-            "id": queries["id"].take(query[kept]),
-            "neighbour_id": tile["id"].take(point[kept]),
-            "distance": distance[kept],
-            "tie_class": tie_class[kept],
+            "id": queries["id"].take(query),
+            "neighbour_id": tile["id"].take(point),
+            "distance": distance,
+            "tie_class": np.rint(distance / _TIE),
         }
     )
+
+
+def _nearest_pairs(
+    queries: pa.RecordBatch, tile: pa.RecordBatch, k: int, compared: Accumulator | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's ``k`` closest points of the tile in order, as far as they are within its reach."""
+    asking, points = stack(queries["vector"]), stack(tile["vector"])
+    balls = _Balls(asking, points, values_of(tile, "ball"))
+    has_reach = "reach" in queries.schema.names
+    query, point = balls.pairs_within(values_of(queries, "reach") if has_reach else balls.bound(k))
+    if compared is not None:
+        compared.add(balls.compared)
+    distance = exact_distances(asking[query], points[point])
+    order = np.lexsort((values_of(tile, "id_rank")[point], np.rint(distance / _TIE), query))
+    kept = order[_places(query[order]) < k]
+    return query[kept], point[kept], distance[kept]
+
+
+def _places(owners: np.ndarray) -> np.ndarray:
+    """For sorted ``owners``, each entry's place among those of its owner."""
+    return np.arange(len(owners)) - np.searchsorted(owners, owners)
+
+
+class _Balls:
+    """Queries against the balls of a tile. A ball is measured only for the queries that need it."""
+
+    def __init__(self, asking: np.ndarray, points: np.ndarray, balls: np.ndarray) -> None:
+        asking, points = asking - points[0], points - points[0]
+        _, starts, self._sizes = np.unique(balls, return_index=True, return_counts=True)
+        centres = np.add.reduceat(points, starts) / self._sizes[:, None]
+        from_centre = exact_distances(points, centres.repeat(self._sizes, axis=0))
+        self._members = [slice(*ends) for ends in pairwise([*starts, len(points)])]
+        self._left, self._right = distance_factors(asking, points)
+        # What rounding can do to a fast distance.
+        self._slack = np.sqrt(1e-13 * (self._left[:, -2] + self._right[-1].max())) + 2 * _TIE
+        self._to_centre = np.sqrt(np.abs(squared_distances(centres, asking)))
+        self._radii = np.maximum.reduceat(from_centre, starts)[:, None]
+        self.compared = self._to_centre.size
+
+    def bound(self, k: int) -> np.ndarray:
+        """For each query, at least its k-th distance: that among the points of its nearest balls."""
+        order = self._to_centre.argsort(axis=0)
+        is_needed, sizes = np.empty(order.shape, bool), self._sizes[order]
+        np.put_along_axis(is_needed, order, sizes.cumsum(axis=0) - sizes < 2 * k, axis=0)
+        closest = np.full((len(self._left), k), np.inf)
+        for rows, _, squared in self._measure(is_needed):
+            closest[rows] = np.partition(np.hstack([closest[rows], squared]), k - 1)[:, :k]
+        return np.sqrt(np.abs(closest).max(axis=1)) + self._slack
+
+    def pairs_within(self, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The queries and points that may be within the query's ``reach`` of each other."""
+        reach, found = reach + self._slack, [np.empty((2, 0), int)]
+        for rows, members, squared in self._measure(self._to_centre - self._radii <= reach):
+            query, point = np.nonzero(squared <= reach[rows, None] ** 2)
+            found.append([rows[query], members.start + point])
+        return np.hstack(found)
+
+    def _measure(self, is_needed: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+        for ball in np.flatnonzero(is_needed.any(axis=1)):
+            rows, members = np.flatnonzero(is_needed[ball]), self._members[ball]
+            self.compared += len(rows) * int(self._sizes[ball])
+            yield rows, members, self._left[rows] @ self._right[:, members]

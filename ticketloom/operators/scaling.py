@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.operators.points import Points
+from ticketloom.operators.skew import lookup
 from ticketloom.runtime import materialize
 
 # Scaled values this close to 0, and relative ranges this narrow, are rounding noise.
@@ -84,18 +85,14 @@ class Population:
         self.id_column = id_column
         self.scaling = Scaling.fit(self.profiles, features)
         self.size = self.scaling.n_rows
-        self._lock = threading.RLock()
-        self._members: Points | None = None
+        self._lock = threading.Lock()
         self._distinct: Points | None = None
 
     @property
     def members(self) -> Points:
         """One point per profile."""
-        with self._lock:
-            if self._members is None:
-                named = [F.col(self.id_column).alias("id"), self.scaling.vector().alias("vector")]
-                self._members = Points(materialize(self.profiles.select(*named)), self.size)
-        return self._members
+        named = [F.col(self.id_column).alias("id"), self.scaling.vector().alias("vector")]
+        return Points(self.profiles.select(*named), self.size)
 
     @property
     def distinct(self) -> Points:
@@ -114,9 +111,8 @@ class Population:
         """Hand results that are keyed by the ``id`` of a distinct point to all of its copies."""
         if self.distinct.size == self.size:
             return results.withColumnRenamed("id", self.id_column)
-        # Both sides of the last join are plain scans, which lets Spark split a hot vector.
         by_vector = self.distinct.rows.select("id", "vector").join(results, "id").drop("id")
-        joined = self.members.rows.join(materialize(by_vector), "vector")
+        joined = lookup(self.members.rows, by_vector, ["vector"], ["id"], "inner")
         return joined.drop("vector").withColumnRenamed("id", self.id_column)
 
 
