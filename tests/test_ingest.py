@@ -87,6 +87,18 @@ def test_undated_daily_sales_are_quarantined(spark, tmp_path, workspace):
     assert workspace.quarantine("daily_sales").read().count() == 1
 
 
+def test_fiscal_totals_by_hand(spark, tmp_path):
+    names = ("calendar_date", "game_name", "game_sub_type", "total_sale_amount")
+    sales = [(day(0), "a", "Charity", 10), (day(1), "b", "Charity", 20), (day(1), "c", None, 90)]
+    rows = [dict(zip(names, sale)) for sale in [*sales, (day(182), "a", "Charity", 5)]]
+    totals = ingest.daily_sales_fiscal_totals(spark, deliver(tmp_path, "daily_sales", rows))
+    assert sorted(totals.collect()) == [
+        (2024, 3, "Charity", 2, 2, 30, 0.25),
+        (2024, 3, "unknown", 1, 1, 90, 0.75),
+        (2025, 1, "Charity", 1, 1, 5, 1),
+    ]
+
+
 def test_undated_sheet_rows_are_quarantined(spark, tmp_path, history_dir, workspace):
     total = dict(source_file="Heron.xlsx", sheet_row=9, jackpot_date="Total", draw_sales="60")
     deliver(tmp_path, "draw_sheet_rows", [total])

@@ -22,6 +22,7 @@ from ticketloom.operators.retailers import (
 )
 from ticketloom.operators.scaling import Scaling
 from ticketloom.plans import anomalies, segmentation
+from ticketloom.plans.ingest import claims_ingest
 from ticketloom.runtime import local_table
 
 
@@ -130,3 +131,28 @@ def test_refreshing_needs_none_of_the_old_rows(spark, tmp_path, workspace):
     profile = segmentation.player_profiles_refresh(spark, new, workspace).first()
     assert (profile.total_spend, profile.active_days) == (40, 1)
     assert profile.spend_std == pytest.approx(200**0.5)
+
+
+def test_a_late_file_of_an_old_load_counts_and_no_old_file_is_opened(spark, tmp_path, workspace):
+    def refresh(loaded):
+        deliver(tmp_path, "player_transactions", [purchase("a", loaded, 10, loaded=loaded)])
+        return segmentation.player_profiles_refresh(spark, str(tmp_path), workspace).first()
+
+    refresh(loaded=5)
+    (history,) = tmp_path.glob("player_transactions.parquet/*")
+    # Made-up damage: the footer stays readable, but reading the rows would fail.
+    history.write_bytes(b"PAR1" + bytes(300) + history.read_bytes()[304:])
+    assert refresh(loaded=5).total_transactions == 2
+    assert refresh(loaded=1)[3:5] == (3, 2)
+
+
+def test_labels_and_claims_by_hand(spark, tmp_path):
+    marks = [("a", None), ("a", True), ("b", False), ("c", None), (None, True)]
+    rows = [
+        {"claim_id": str(number), "location_id": location, "is_anomalous": mark}
+        for number, (location, mark) in enumerate(marks)
+    ]
+    data_dir = deliver(tmp_path, "retailer_claims", [*rows, rows[0]])
+    labels = anomalies.retailer_labels(spark, data_dir).collect()
+    assert sorted(labels) == [("a", True), ("b", False), ("c", False)]
+    assert column(claims_ingest(spark, data_dir), "times_seen", "claim_id") == [2, 1, 1, 1, 1]

@@ -9,6 +9,7 @@ from ticketloom.models.kmeans import KMeansSettings, fit_kmeans
 from ticketloom.models.segments import NAMING_RULES, mean_silhouette, name_segments
 from ticketloom.operators.players import PLAYER_FEATURES
 from ticketloom.plans import segmentation as jobs
+from ticketloom.runtime import MAX_GROUP_ROWS_SETTING
 
 
 @pytest.fixture(scope="module")
@@ -30,11 +31,13 @@ def points(sample):
     return sample.sql("player_profiles_scaled")[list(PLAYER_FEATURES)].to_numpy()
 
 
-def test_centres_are_fitted_on_all_points_and_not_just_the_sample(spark):
+@pytest.mark.parametrize("task_rows", [100_000, 100], ids=["in one task", "in passes"])
+def test_centres_are_seeded_and_fitted_on_all_points(spark, configure, task_rows):
+    configure(MAX_GROUP_ROWS_SETTING, task_rows)
     random = np.random.default_rng(0)
     blobs = [random.normal(at, 1, (size, 2)) for at, size in ((0, 900), (9, 600), (20, 300))]
     population, points = population_of(spark, np.vstack([*blobs, [[900, -900]]]))
-    centres = fit_kmeans(population.distinct, KMeansSettings(4, seeding_rows=60, tolerance=1e-12))
+    centres = fit_kmeans(population.distinct, KMeansSettings(4, tolerance=1e-12))
     wanted = [part.mean(axis=0) for part in np.split(points, [900, 1500, 1800])]
     np.testing.assert_allclose(centres, wanted, atol=1e-9)
 
@@ -86,6 +89,19 @@ def test_density_clusters_equal_brute_force(results, points):
     np.testing.assert_array_equal(results[jobs.train_player_segmentation].is_outlier, clusters < 0)
 
 
+def test_the_density_sweep_equals_brute_force(spark, sample, points):
+    sweep = jobs.dbscan_settings_sweep(spark, sample.data_dir, radius_tenths=[10], min_points=[10])
+    norms = {"euclidean": 2, "manhattan": 1, "chebyshev": np.inf}
+    for row in sweep.collect():
+        clusters, is_core = brute_force.dbscan(points, 1, 10, norms.pop(row.metric))
+        n_noise, *sizes = np.bincount(clusters + 1)
+        counts = (len(points), is_core.sum(), len(sizes), n_noise, max(sizes))
+        assert row[1:] == (10, 10, *counts, n_noise / len(points))
+    assert not norms
+    with pytest.raises(ValueError, match="cosine"):
+        jobs.dbscan_settings_sweep(spark, sample.data_dir, metrics=["cosine"])
+
+
 def test_reruns_and_reloaded_models_agree(results):
     trained = results[jobs.train_player_segmentation]
     assert trained.kmeans_segment.equals(results[jobs.kmeans_segments].kmeans_segment)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import column, deliver, in_order, input_table
+from tests.support import column, deliver, in_order, input_table, plan_of
 from ticketloom.operators.allocation import (
     BacktestGrid,
     allocate,
@@ -16,9 +16,10 @@ from ticketloom.operators.allocation import (
     summarize_backtest,
     trailing_shares,
 )
-from ticketloom.operators.weekly import WeeklySales, extend_by_moving_average
+from ticketloom.operators.weekly import WeeklySales, extend_by_moving_average, in_latest_weeks
 from ticketloom.plans import demand, stocking
 from ticketloom.runtime import local_table
+from ticketloom.sources.readers import read_table
 
 
 def weeks_of(location, amounts):
@@ -87,6 +88,37 @@ def test_both_policies_spend_the_same_budget(spark):
     assert summary == (2, 1, 220, 0.5, 0, 100, 1.1, 1.1, 0)
 
 
+def test_the_bound_on_recent_weeks_reaches_the_scan(spark, tmp_path):
+    data_dir = deliver(tmp_path, "location_weekly_sales", weeks_of("a", [1] * 110))
+    recent = in_latest_weeks(read_table(spark, data_dir, "location_weekly_sales"), 13)
+    assert recent.count() == 13 and "GreaterThan(fiscal_year,2022)" in plan_of(recent)
+
+
+def test_the_holdout_report_by_hand(spark, tmp_path):
+    rows = weeks_of("a", [10, 20, 30]) + weeks_of("b", [5]) + weeks_of(None, [None, None, 1])
+    report = demand.week_holdout(spark, deliver(tmp_path, "location_weekly_sales", rows), test_weeks=1)
+    assert sorted(report.collect()) == [("test", 1, 2, 2, 1, 1, 31), ("train", 2, 0, 1, 3, 2, 35)]
+
+
+def test_stockouts_and_the_sweep_by_hand(spark, tmp_path):
+    # Only the fifth week has a forecast. Both policies split its budget of 220 evenly.
+    rows = weeks_of("a", [100] * 4 + [115]) + weeks_of("b", [100] * 4 + [85])
+    data_dir = deliver(tmp_path, "location_weekly_sales", rows)
+    short, ample = sorted(stocking.location_stockout_report(spark, data_dir).collect())
+    assert short[1:] == pytest.approx((1, 1, 1, 115, 5, 5)) and ample[1:] == (1, 0, 0, 85, 0, 0)
+    grid = {"test_weeks": [1], "window_weeks": [4], "budget_pct": [100, 120]}
+    tight, loose = sorted(stocking.allocation_backtest_sweep(spark, data_dir, **grid).collect())
+    assert (tight[2:], loose[2:]) == ((100, 2, 1, 1, 200, 0.5, 0.5), (120, 2, 0, 0, 240, 0, 0))
+
+
+def test_a_rerun_replaces_the_baseline_par_levels(spark, tmp_path, workspace):
+    for par_level in (110, 220):
+        data_dir = deliver(tmp_path, "location_weekly_sales", weeks_of("a", [100] * 4))
+        stocking.par_levels_baseline(spark, data_dir, workspace, weeks=1)
+        stored = workspace.table("baseline_par_levels").read()
+        assert column(stored, "par_level") == pytest.approx([par_level])
+
+
 def test_a_grid_needs_positive_settings():
     with pytest.raises(ValueError, match="test_weeks"):
         BacktestGrid(test_weeks=(0,))

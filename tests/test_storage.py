@@ -42,6 +42,23 @@ def test_upserts_are_merged_and_compacted(spark, workspace, early_compaction):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_keyed_table_reads_and_compacts_only_the_buckets_in_use(spark, workspace, early_compaction):
+    def counts(size):
+        return spark.range(size).selectExpr("id", "1L AS n")
+
+    total = F.sum("n").alias("n")
+    table = workspace.keyed_table("counts", "id", lambda rows: rows.groupBy("id").agg(total))
+    first_files = set(table.upsert(counts(200)).read().inputFiles())
+    with stop_at("counts"):
+        table.upsert(counts(1), token="a")
+    for token in "aabc":
+        table.upsert(counts(1), token)
+    assert column(table.read(), "n", "id") == [4] + [1] * 199
+    assert len(first_files) == 16 and len(first_files - set(table.read().inputFiles())) == 1
+    assert len(table.read(buckets=table.buckets_of(counts(1))).inputFiles()) == 2
+    assert table.read(buckets=[]).collect() == []
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(spark, workspace):
     empty = spark.range(0).selectExpr("id", "'a' AS part")
     read = workspace.table("nothing", partition_by=["part"]).replace(empty).read()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.cells import amount_from_text, date_from_day_number, date_from_text
 from ticketloom.operators.ordered import OrderedGroups, has_large_group
+from ticketloom.operators.skew import lookup
 
 DRAW_COLUMNS = ("game_name", "sheet_row", "draw_date", "draw_sales", "jackpot_amount")
 DRAW_ORDER = ("draw_date", "sheet_row")
@@ -42,12 +43,12 @@ class DrawHistory:
 
 def with_game_settings(rows: DataFrame, settings: DataFrame) -> DataFrame:
     """Attach each game's jackpot curve and draw days. Unlisted games get nulls, the defaults."""
-    return rows.join(settings.drop("source_file"), "game_name", "left")
+    return _look_up(rows, settings.drop("source_file"), "game_name", "left")
 
 
 def with_game_name(rows: DataFrame, settings: DataFrame, how: str = "inner") -> DataFrame:
     """Name the game whose ``source_file`` the rows come from."""
-    return rows.join(settings.select("source_file", "game_name"), "source_file", how)
+    return _look_up(rows, settings.select("source_file", "game_name"), "source_file", how)
 
 
 def clean_draws(sheet_rows: DataFrame, settings: DataFrame) -> DataFrame:
@@ -119,6 +120,11 @@ def describe_versions(winners: DataFrame) -> DataFrame:
     )
 
 
+def _look_up(rows: DataFrame, settings: DataFrame, key: str, how: str) -> DataFrame:
+    """One game or file may have most of the rows."""
+    return lookup(rows, settings, [key], rows.columns, how, settings.count())
+
+
 def _draw_date(cells: DataFrame) -> Column:
     """Sheet rows hold text only; workbook cells may also hold a date as a day number."""
     written = date_from_text("jackpot_date")

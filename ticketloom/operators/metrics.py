@@ -32,7 +32,7 @@ def errors_by_split(actual: str, predicted: str) -> list[Column]:
     ]
 
 
-def score_folds(predictions: DataFrame) -> DataFrame:
+def score_folds(predictions: DataFrame, *extra: Column) -> DataFrame:
     """Errors per game, model and fold, over the answered draws with positive sales."""
     scored = predictions.where("draw_sales > 0 AND failure IS NULL")
     return scored.groupBy("game_name", "model", "fold").agg(
@@ -40,19 +40,25 @@ def score_folds(predictions: DataFrame) -> DataFrame:
         mape("draw_sales", "predicted_sales").alias("mape"),
         mae("draw_sales", "predicted_sales").alias("mae"),
         F.max("fit_seconds").alias("fit_seconds"),
+        *extra,
     )
 
 
-def rank_within_games(fold_errors: DataFrame) -> DataFrame:
-    """Average each model's fold errors per game, and rank the game's models by them."""
-    means = fold_errors.groupBy("game_name", "model").agg(
+def average_folds(fold_errors: DataFrame, *extra: Column) -> DataFrame:
+    """Each model's mean fold errors per game, with any ``extra`` aggregates."""
+    return fold_errors.groupBy("game_name", "model").agg(
         F.count("*").cast("int").alias("n_folds"),
         _mean_of_rounded("mape", 4).alias("cv_mape"),
         _mean_of_rounded("mae", 2).alias("cv_mae"),
         F.avg("fit_seconds").alias("mean_fit_seconds"),
+        *extra,
     )
+
+
+def rank_within_games(fold_errors: DataFrame) -> DataFrame:
+    """Average each model's fold errors per game, and rank the game's models by them."""
     best_first = Window.partitionBy("game_name").orderBy("cv_mape", "model")
-    return means.withColumn("model_rank", F.row_number().over(best_first))
+    return average_folds(fold_errors).withColumn("model_rank", F.row_number().over(best_first))
 
 
 def rank_across_games(comparison: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.calendar import fiscal_stamps
-from ticketloom.functions.numeric import finite, money_sum, or_zero
+from ticketloom.functions.numeric import finite, holds, money_sum, or_zero
 
 NEW_LOAD_DAYS = 90
 UNKNOWN_GAME_TYPE = "unknown"
@@ -27,10 +27,16 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return with_finite_numbers(rows).groupBy(*rows.columns).agg(F.count("*").alias("times_seen"))
 
 
+def loaded_early(rows: DataFrame, days: int = NEW_LOAD_DAYS) -> Column:
+    """Whether a row was loaded at least ``days`` before the latest load among ``rows``."""
+    (cutoff,) = rows.selectExpr(f"string(max(loaded_at) - INTERVAL {days:d} DAYS)").first()
+    return holds(F.col("loaded_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+
+
 def split_by_load_time(rows: DataFrame, days: int = NEW_LOAD_DAYS) -> tuple[DataFrame, DataFrame]:
-    """The rows loaded at least ``days`` before the latest load, and the rest."""
-    cutoff = rows.selectExpr(f"max(loaded_at) - INTERVAL {days:d} DAYS").scalar()
-    return rows.where(F.col("loaded_at") <= cutoff), rows.where(F.col("loaded_at") > cutoff)
+    """The rows that were ``loaded_early``, and the rest."""
+    is_early = loaded_early(rows, days)
+    return rows.where(is_early), rows.where(~is_early)
 
 
 def restamp_daily_sales(daily: DataFrame) -> DataFrame:

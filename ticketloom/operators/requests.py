@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.numeric import finite, holds
+from ticketloom.operators.skew import lookup
 from ticketloom.sources.schemas import RETAILER_FEATURES
 
 # What a request may ask for, and what it gets if it doesn't say.
@@ -22,21 +23,22 @@ FEATURE_CEILINGS = {
 
 
 def check_forecast_requests(requests: DataFrame, settings: DataFrame) -> DataFrame:
-    """Fill in defaults and add ``status``: 'invalid', 'unknown_game' or 'ok'."""
+    """Fill in defaults and add ``violations`` and ``status``: 'invalid', 'unknown_game' or 'ok'."""
     filled = requests.select(
         "request_id",
         "game_name",
         F.coalesce("horizon_days", F.lit(DEFAULT_HORIZON_DAYS)).alias("horizon_days"),
         finite(F.coalesce("jackpot_amount", F.lit(0.0))).alias("jackpot_amount"),
     ).distinct()
-    is_valid = holds(
-        F.col("game_name").isNotNull()
-        & F.col("horizon_days").between(1, MAX_HORIZON_DAYS)
-        & (F.col("jackpot_amount") >= 0)
-    )
-    status = F.when(~is_valid, "invalid").when(F.col("is_listed"), "ok").otherwise("unknown_game")
+    rules = {
+        "game_name": F.col("game_name").isNotNull(),
+        "horizon_days": F.col("horizon_days").between(1, MAX_HORIZON_DAYS),
+        "jackpot_amount": F.col("jackpot_amount") >= 0,
+    }
     listed = settings.select("game_name", F.lit(True).alias("is_listed"))
-    return filled.join(listed, "game_name", "left").select(*filled.columns, status.alias("status"))
+    known = lookup(filled, listed, ["game_name"], ["request_id"], n_keys=settings.count())
+    status = "CASE WHEN NOT is_valid THEN 'invalid' WHEN is_listed THEN 'ok' ELSE 'unknown_game' END"
+    return _with_violations(known, rules).selectExpr(*filled.columns, f"{status} AS status", "violations")
 
 
 def check_allocation_requests(requests: DataFrame) -> DataFrame:

@@ -103,8 +103,18 @@ def span_in_days(totals: DataFrame) -> Column:
     return totals.agg(or_zero(F.datediff(F.max("last_date"), F.min("first_date")))).scalar()
 
 
+def claims_per_month(n_claims: Column, span: Column) -> Column:
+    """The one feature that depends on other retailers, through the table's ``span`` in days."""
+    return n_claims / F.greatest(span / 30, F.lit(1))
+
+
 def finish_retailer_profiles(totals: DataFrame, span: Column) -> DataFrame:
     """Derive the features from totals, given the ``span`` of the whole table in days."""
+    return retailer_features(totals.where(F.col("location_id").isNotNull()), span)
+
+
+def retailer_features(totals: DataFrame, span: Column, *extra: Column | str) -> DataFrame:
+    """The features of every row of totals, also that without a retailer, and ``extra`` columns."""
     n_claims, mean_hour = F.col("n_claims"), F.try_divide("hour_sum", "n_hours")
     hour_scatter = F.col("hour_squares") - F.col("hour_sum") * mean_hour
     features = {
@@ -115,10 +125,9 @@ def finish_retailer_profiles(totals: DataFrame, span: Column) -> DataFrame:
         "avg_days_since_draw": F.try_divide("delay_sum", "n_delays"),
         "min_days_since_draw": F.col("min_delay").cast("double"),
         "same_day_claim_ratio": F.col("n_same_day") / n_claims,
-        "claims_per_month": n_claims / F.greatest(span / 30, F.lit(1)),
+        "claims_per_month": claims_per_month(n_claims, span),
     }
-    located = totals.where(F.col("location_id").isNotNull())
-    return located.withColumns(features).select("location_id", *RETAILER_FEATURES)
+    return totals.withColumns(features).select("location_id", *RETAILER_FEATURES, *extra)
 
 
 def _combined_measures() -> list[Column]:

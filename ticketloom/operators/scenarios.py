@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketloom.operators.draw_features import DRAW_FEATURES, finish_features, with_causal_features
 from ticketloom.operators.draws import DRAW_ORDER, DrawHistory, with_game_settings
 from ticketloom.operators.ordered import OrderedGroups
+from ticketloom.operators.skew import lookup
 from ticketloom.runtime import spread
 
 HISTORY_DRAWS = 30
@@ -33,8 +34,9 @@ def build_scenario_features(requests: DataFrame, tails: DataFrame) -> DataFrame:
             date_add(last_date, day) AS draw_date, 0 AS sheet_row, 0D AS draw_sales, jackpot_amount
         ))"""
     )
+    started = lookup(requests, tails, ["game_name"], ["request_id"], "inner", tails.count())
     days = (
-        spread(requests.join(tails, "game_name"), "request_id")
+        spread(started, "request_id")
         .withColumn("last_date", F.element_at("recent.draw_date", -1))
         .withColumn("day", F.explode(F.concat("recent", future)))
         .drop("recent", "jackpot_amount")

@@ -147,9 +147,14 @@ def extend_by_moving_average(weekly: WeeklySales, horizon: int, window: int = 4)
 
 
 def in_latest_weeks(sales: DataFrame, weeks: int = TRAILING_WEEKS) -> DataFrame:
-    """The rows of the latest ``weeks`` distinct weeks."""
+    """The rows of the latest ``weeks`` distinct weeks.
+
+    The first of them is looked up ahead, since only a literal bound lets a scan skip older files.
+    """
     latest = _dated(sales).select(*WEEK).distinct().orderBy(*map(F.desc, WEEK)).limit(weeks)
-    return sales.join(broadcast_if_small(latest, weeks), WEEK, "left_semi")
+    first_year, first_week = min(latest.collect(), default=(None, None))
+    year, week = map(F.col, WEEK)
+    return _dated(sales).where((year > first_year) | ((year == first_year) & (week >= first_week)))
 
 
 def _dated(sales: DataFrame) -> DataFrame:

@@ -217,11 +217,15 @@ def score_retailer_requests(
         publish_detector(_claims(spark, data_dir), workspace)
     detector = saved_detector(workspace)
     checked = _checked_requests(spark, data_dir, workspace)
+    return workspace.store("request_scores", answer_score_requests(checked, detector))
+
+
+def answer_score_requests(checked: DataFrame, detector: IsolationDetector | None) -> DataFrame:
+    """The verdict on each valid request; no rows without a detector."""
     answerable = checked.where(F.col("is_valid") & F.lit(detector is not None))
-    scores = with_fixed_scale_scores(answerable, detector).select(
+    return with_fixed_scale_scores(answerable, detector).select(
         "request_id", "location_id", "decision_value", *_VERDICT, "threshold"
     )
-    return workspace.store("request_scores", scores)
 
 
 def publish_detector(claims: DataFrame, workspace: Workspace) -> DataFrame:

@@ -7,6 +7,7 @@ from ticketloom.models.boosting import predict_boosted, predict_recursively
 from ticketloom.operators.draw_features import DRAW_FEATURES, DRAW_LAGS
 from ticketloom.operators.requests import check_forecast_requests
 from ticketloom.operators.scenarios import build_scenario_features, recent_draws
+from ticketloom.operators.skew import lookup
 from ticketloom.operators.splits import build_holdout_features
 from ticketloom.plans.forecasting import latest_game_models, publish_game_models
 from ticketloom.plans.inputs import load_draws
@@ -20,7 +21,8 @@ _GAME = ["game_name"]
 def validate_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill defaults into forecast requests and say which must be refused, and why."""
     requests = read_table(spark, data_dir, "forecast_requests")
-    return check_forecast_requests(requests, read_table(spark, data_dir, "game_settings"))
+    settings = read_table(spark, data_dir, "game_settings")
+    return check_forecast_requests(requests, settings).drop("violations")
 
 
 def scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +38,15 @@ def scenario_forecast(
 ) -> DataFrame:
     """Answer requests from each game's saved model. Future days count as sales of 0 in the lags."""
     workspace, features, models, _ = _prepare(spark, data_dir, workspace)
+    return workspace.store("scenario_forecasts", answer_scenarios(features, models))
+
+
+def answer_scenarios(features: DataFrame, models: DataFrame) -> DataFrame:
+    """The rounded prediction for each request and day."""
     predicted = predict_boosted(
         features, models, _GAME, DRAW_FEATURES, "predicted_sales", shard_by="request_id"
     )
-    answers = predicted.select(
+    return predicted.select(
         "request_id",
         "forecast_date",
         "game_name",
@@ -47,7 +54,6 @@ def scenario_forecast(
         "jackpot_amount",
         F.bround("predicted_sales", 2).alias("predicted_sales"),
     )
-    return workspace.store("scenario_forecasts", answers)
 
 
 def scenario_forecast_recursive(
@@ -71,6 +77,15 @@ def scenario_forecast_recursive(
     return workspace.store("recursive_scenario_forecasts", answers)
 
 
+def with_readiness(requests: DataFrame, models: DataFrame, tails: DataFrame) -> DataFrame:
+    """Turn the ``status`` 'ok' into 'no_model' or 'no_draws' where the game lacks those."""
+    ready = models.select(*_GAME).join(tails, _GAME, "left")
+    ready = ready.selectExpr(*_GAME, "if(recent IS NULL, 'no_draws', 'ok') AS readiness")
+    status = F.expr("if(status = 'ok', coalesce(readiness, 'no_model'), status)")
+    judged = lookup(requests, ready, _GAME, ["request_id"]).withColumn("status", status)
+    return materialize(judged.select(*requests.columns))
+
+
 def _prepare(
     spark: SparkSession, data_dir: str, workspace: Workspace | None
 ) -> tuple[Workspace, DataFrame, DataFrame, DataFrame]:
@@ -81,16 +96,7 @@ def _prepare(
         publish_game_models(materialize(build_holdout_features(history)), workspace)
     models = latest_game_models(workspace.models)
     tails = materialize(recent_draws(history))
-    ready = models.select(*_GAME).join(tails, _GAME, "left")
-    ready = ready.selectExpr(*_GAME, "if(recent IS NULL, 'no_draws', 'ok') AS readiness")
-
-    requests = validate_forecast_requests(spark, data_dir)
-    status = F.expr("if(status = 'ok', coalesce(readiness, 'no_model'), status)")
-    # With both sides computed beforehand, Spark can split a game that most requests ask for.
-    requests, ready = run_together(spark, lambda: materialize(requests), lambda: materialize(ready))
-    requests = materialize(
-        requests.join(ready, _GAME, "left").withColumn("status", status).select(*requests.columns)
-    )
+    requests = with_readiness(validate_forecast_requests(spark, data_dir), models, tails)
     features, _ = run_together(
         spark,
         lambda: materialize(build_scenario_features(requests.where("status = 'ok'"), tails)),

@@ -77,7 +77,9 @@ def allocate_forecast(
     """Split a weekly system ``forecast``, by default the four-week average, down to locations."""
     weekly = load_weekly_sales(spark, data_dir)
     if forecast is None:
-        forecast = weekly.lookup(_four_week_average(weekly))
+        forecast = _four_week_average(weekly)
+    known_weeks = forecast.where(F.col("week_index").between(0, weekly.n_weeks - 1))
+    forecast = broadcast_if_small(known_weeks, known_weeks.count())
     return allocate(trailing_shares(weekly), forecast).select(
         "location_id", "week_index", "share", "predicted_system_sales", "location_forecast"
     )
@@ -196,10 +198,9 @@ def par_levels(
     """
     weekly = load_weekly_sales(spark, data_dir)
     workspace = workspace or trained_workspace(weekly)
-    ahead = forecast_weeks_ahead(weekly, saved_system_model(workspace), MAX_HORIZON_WEEKS)
     forecast, shares, requests = run_together(
         spark,
-        lambda: materialize(ahead.select("step", *WEEK, "predicted_system_sales")),
+        lambda: saved_outlook(weekly, workspace),
         lambda: latest_shares(weekly.sales),
         lambda: materialize(validate_allocation_requests(spark, data_dir)),
     )
@@ -210,7 +211,27 @@ def par_levels(
     valid = requests.where("is_valid")
     weeks_asked = valid.select("request_id", F.expr("explode(sequence(1, horizon_weeks)) AS step"))
     outlook = weeks_asked.join(broadcast_if_small(forecast, MAX_HORIZON_WEEKS), "step")
-    answers = answer_par_requests(valid, shares, forecast, safety_factor).select(
+    answers = rounded_par_levels(requests, shares, forecast, safety_factor)
+    stored, _, _ = run_together(
+        spark,
+        lambda: workspace.store("par_levels", answers),
+        lambda: workspace.store("requested_system_forecasts", outlook),
+        lambda: workspace.quarantine("allocation_requests").replace(refused),
+    )
+    return stored
+
+
+def saved_outlook(weekly: WeeklySales, workspace: Workspace) -> DataFrame:
+    """The saved model's forecast for every week that a request may name; empty without a model."""
+    ahead = forecast_weeks_ahead(weekly, saved_system_model(workspace), MAX_HORIZON_WEEKS)
+    return materialize(ahead.select("step", *WEEK, "predicted_system_sales"))
+
+
+def rounded_par_levels(
+    requests: DataFrame, shares: DataFrame, forecast: DataFrame, safety_factor: float
+) -> DataFrame:
+    """The answers to the valid ones of some checked ``requests``."""
+    return answer_par_requests(requests.where("is_valid"), shares, forecast, safety_factor).select(
         "request_id",
         "par_rank",
         "location_id",
@@ -219,13 +240,6 @@ def par_levels(
         F.bround("share", 6).alias("share"),
         *(F.bround(name, 2).alias(name) for name in _AMOUNTS),
     )
-    stored, _, _ = run_together(
-        spark,
-        lambda: workspace.store("par_levels", answers),
-        lambda: workspace.store("requested_system_forecasts", outlook),
-        lambda: workspace.quarantine("allocation_requests").replace(refused),
-    )
-    return stored
 
 
 def _four_week_average(weekly: WeeklySales) -> DataFrame:

@@ -1,8 +1,9 @@
 """One entry point for the four training jobs, and a report of which models are ready."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,14 +39,17 @@ def train_all_models(
     workspace: Workspace | None = None,
     *,
     jobs: Sequence[str] = tuple(TRAINING_JOBS),
+    options: Mapping[str, Mapping[str, Any]] | None = None,
 ) -> DataFrame:
     """Run the named training ``jobs``, by default all, and report which models can be served.
 
+    ``options`` holds keyword arguments by job, such as ``{"forecasting": {"settings": ...}}``.
     After a stop, call it again on the same workspace: finished jobs are skipped and nothing is
     published twice. Once a training has completed, the next call trains new versions, unless the
     workspace pins a ``run_id``.
     """
-    unknown = [job for job in jobs if job not in TRAINING_JOBS]
+    options = options or {}
+    unknown = [job for job in (*jobs, *options) if job not in TRAINING_JOBS]
     if unknown:
         raise ValueError(f"unknown training jobs {unknown}; choose from {list(TRAINING_JOBS)}")
     workspace = workspace or Workspace(spark)
@@ -54,7 +58,8 @@ def train_all_models(
     run = Workspace(spark, workspace.root, run_id)
 
     pending = [job for job in dict.fromkeys(jobs) if not run.has_recorded(job)]
-    run_together(spark, *(partial(TRAINING_JOBS[job], spark, data_dir, run) for job in pending))
+    calls = (partial(TRAINING_JOBS[job], **options.get(job, {})) for job in pending)
+    run_together(spark, *(partial(call, spark, data_dir, run) for call in calls))
     return reports.replace(model_status(spark, data_dir, run)).read()
 
 

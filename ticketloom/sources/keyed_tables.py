@@ -1,0 +1,81 @@
+"""Merged tables in hash buckets, so that a change costs as much as the keys that it touches."""
+
+import json
+from collections.abc import Callable, Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ticketloom.sources import tables
+from ticketloom.sources.tables import Table
+
+BUCKETS_SETTING = "spark.ticketloom.stateBuckets"
+DEFAULT_BUCKETS = 16
+
+_CONTENTS = "_buckets.json"
+
+
+class KeyedTable(Table):
+    """A ``Table`` for upserts whose rows lie in buckets by the hash of a ``key``.
+
+    Every change lists, for each bucket, the changes that now make it up. Reading some keys opens only
+    their buckets, and a bucket is rewritten only once it has itself been changed often. The number of
+    buckets is that of the session which makes the first change.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        super().__init__(spark, path, merge=merge, arrange=self._bucketed, partition_by=["bucket"])
+        self._key = key
+        configured = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self._n_buckets = len(self._contents()) or configured
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the keys of ``rows`` belong to."""
+        return [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+
+    def read(self, merged: bool = True, buckets: Collection[int] | None = None) -> DataFrame:
+        """The table as of now, or only the given ``buckets`` of it."""
+        latest = next(self._completed(), None)
+        if latest is None:
+            raise FileNotFoundError(f"no table at {self.path}")
+        contents, schema = self._contents(), self._schema_of(latest)
+        wanted = range(len(contents)) if buckets is None else buckets
+        paths = [f"{self.path}/{part}/bucket={at}" for at in wanted for part in contents[at]]
+        reader = self._spark.read.schema(StructType([f for f in schema if f.name != "bucket"]))
+        rows = reader.parquet(*paths)
+        return self._merge(rows) if merged and any(len(contents[at]) > 1 for at in wanted) else rows
+
+    def replace(self, rows: DataFrame, token: str | None = None) -> "KeyedTable":
+        return self._change(rows, token, superseded=range(self._n_buckets))
+
+    def append(self, rows: DataFrame, token: str | None = None) -> "KeyedTable":
+        return self._change(rows, token, superseded=())
+
+    def upsert(self, rows: DataFrame, token: str | None = None) -> "KeyedTable":
+        crowded = [at for at, parts in enumerate(self._contents()) if tables.is_crowded(parts)]
+        if crowded:
+            rows = self._merge(self.read(merged=False, buckets=crowded).unionByName(rows))
+        return self._change(rows, token, superseded=crowded)
+
+    def _change(self, rows: DataFrame, token: str | None, superseded: Collection) -> "KeyedTable":
+        def list_contents(folder: str) -> None:
+            before = self._contents() or [[]] * self._n_buckets
+            contents = [[] if at in superseded else [*parts] for at, parts in enumerate(before)]
+            for written in self._folder.children(f"{folder}/bucket=*"):
+                contents[int(written.removeprefix("bucket="))].append(folder)
+            self._folder.write_text(f"{folder}/{_CONTENTS}", json.dumps(contents))
+
+        return self._write(rows, "part", token, before_it_counts=list_contents)
+
+    def _contents(self) -> list[list[str]]:
+        latest = next(self._completed(), None)
+        return json.loads(self._folder.read_text(f"{latest.folder}/{_CONTENTS}")) if latest else []
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._key), F.lit(self._n_buckets)).cast("int")
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")

@@ -5,7 +5,6 @@ depends on the whole table is derived when the ledger is read, so it is current
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,13 +18,16 @@ from ticketloom.operators.players import (
     seen_values,
 )
 from ticketloom.operators.retailers import (
+    claims_per_month,
     combine_tallies,
-    finish_retailer_profiles,
+    retailer_features,
     retailer_totals,
     span_in_days,
     tally_claims,
 )
+from ticketloom.operators.skew import lookup
 from ticketloom.runtime import materialize
+from ticketloom.sources.schemas import RETAILER_FEATURES
 from ticketloom.sources.workspace import Workspace
 
 
@@ -40,43 +42,34 @@ def newest_batch_wins(*keys: str) -> Callable[[DataFrame], DataFrame]:
 
 
 class PlayerLedger:
-    """Each load's player totals, and the dates and games that every player has been seen with.
-
-    All parts of a load, its high-water mark included, are written in one atomic change.
-    """
+    """Each load's player totals, and the dates and games that every player has been seen with."""
 
     def __init__(self, workspace: Workspace) -> None:
-        self._table = workspace.table("player_ledger", merge=_merge_loads, partition_by=["part"])
-
-    def exists(self) -> bool:
-        """Whether a first load has been added."""
-        return self._table.exists()
-
-    def add_new_rows(self, transactions: DataFrame) -> None:
-        """Add the rows that were loaded later than any added before, so a repeat does nothing.
-
-        A load must be complete when it is added: rows that turn up later with its time are missed.
-        """
-        number = self._table.version()
-        known_through = self._part("load").agg(F.max("loaded_at")).first()[0] if number else None
-        if known_through is not None:
-            # A literal bound reaches the scan, which then skips the files of earlier loads.
-            bound = F.lit(known_through.isoformat()).cast("timestamp_ntz")
-            transactions = transactions.where(F.col("loaded_at") > bound)
-        if number and transactions.isEmpty():
-            return
+        self._seen = workspace.keyed_table("player_values", "player_id", lambda rows: rows)
+        self._totals = workspace.keyed_table("player_ledger", "player_id", _merge_loads)
+
+    def last_load(self) -> int | None:
+        """The highest load number so far, if any rows have been added."""
+        if not self._totals.exists():
+            return None
+        return self._totals.read(merged=False).agg(F.max("last_load")).first()[0]
 
+    def add(self, transactions: DataFrame, load: int, token: str) -> None:
+        """Add rows under a load number. Repeating the last ``token``, even after a stop, is harmless."""
+        if self._totals.has_applied(token):
+            return
         first_seen = seen_values(transactions).distinct()
-        if number:
-            first_seen = first_seen.join(self._part("seen"), SEEN_VALUE, "left_anti")
+        if self._seen.exists():
+            known = self._seen.read(buckets=self._seen.buckets_of(transactions))
+            first_seen = first_seen.join(known.where(F.col("token") != token), SEEN_VALUE, "anti")
         first_seen = materialize(first_seen)
-        loads = dict.fromkeys(["first_load", "last_load"], F.lit(number))
-        totals = player_totals(transactions, first_seen).withColumns(loads)
-        self._table.upsert(_stack_parts(totals, first_seen, transactions))
+        self._seen.upsert(first_seen.withColumn("token", F.lit(token)), token)
+        loads = dict.fromkeys(["first_load", "last_load"], F.lit(load))
+        self._totals.upsert(player_totals(transactions, first_seen).withColumns(loads), token)
 
     def profiles(self) -> DataFrame:
         """Everyone's profile, with the ``action`` of the last load: inserted, updated or kept."""
-        totals, per_load = self._part("totals", merged=True), self._part("totals")
+        totals, per_load = self._totals.read(), self._totals.read(merged=False)
         newest = per_load.agg(F.max("last_load")).scalar()
         action = (
             F.when(F.col("first_load") == newest, "inserted")
@@ -85,55 +78,47 @@ class PlayerLedger:
         )
         return finish_player_profiles(totals, last_day(per_load), action.alias("action"))
 
-    def _part(self, part: str, merged: bool = False) -> DataFrame:
-        return self._table.read(merged).where(F.col("part") == part)
-
 
-def _stack_parts(totals: DataFrame, seen: DataFrame, loaded: DataFrame) -> DataFrame:
-    mark = loaded.agg(F.max("loaded_at").alias("loaded_at"))
-    parts = {"totals": totals, "seen": seen.select(*SEEN_VALUE), "load": mark}
-    tagged = (rows.withColumn("part", F.lit(part)) for part, rows in parts.items())
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-
-
-def _merge_loads(rows: DataFrame) -> DataFrame:
-    totals, seen, marks = (rows.where(F.col("part") == part) for part in ("totals", "seen", "load"))
+def _merge_loads(totals: DataFrame) -> DataFrame:
     loads = F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
-    return _stack_parts(combine_player_totals(totals, *loads), seen, marks)
+    return combine_player_totals(totals, *loads)
 
 
 class RetailerLedger:
-    """Every retailer's claims tallied by amount, which keeps percentiles exact, and its totals."""
+    """Every retailer's claims tallied by amount, which keeps percentiles exact, and its profile."""
 
     def __init__(self, workspace: Workspace, name: str) -> None:
-        self._tallies = workspace.table(f"{name}_tallies", merge=combine_tallies)
-        self._totals = workspace.table(f"{name}_totals", merge=newest_batch_wins("location_id"))
-
-    def exists(self) -> bool:
-        """Whether a first batch has been added."""
-        return self._totals.exists()
-
-    def add(self, claims: DataFrame, batch_id: int) -> None:
-        """Add a batch of claims. Repeating the last batch, even after a stop, is harmless."""
-        token = f"batch {batch_id}"
-        if self._totals.has_applied(token):
-            return
-        fresh = materialize(tally_claims(claims))
-        self._tallies.upsert(fresh, token)
-        touched = fresh.selectExpr("location_id AS touched").distinct()
-        is_touched = F.col("location_id").eqNullSafe(F.col("touched"))
-        stored = self._tallies.read(merged=False).join(touched, is_touched, "left_semi")
-        tallies = materialize(combine_tallies(stored))
-        totals = retailer_totals(tallies).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        self._totals.upsert(totals, token)
+        key = "location_id"
+        self._tallies = workspace.keyed_table(f"{name}_tallies", key, combine_tallies)
+        self._profiles = workspace.keyed_table(f"{name}_profiles", key, newest_batch_wins(key))
+        self._dates = workspace.table(f"{name}_dates")
+
+    def add(self, claims: DataFrame, batch_id: int) -> list[int]:
+        """Add a batch of claims and return its buckets. Repeating the last batch is harmless."""
+        token, fresh = f"batch {batch_id}", materialize(tally_claims(claims))
+        dates = fresh.select("first_date", "last_date")
+        if self._dates.exists():
+            dates = dates.unionByName(self._dates.read())
+        extremes = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+        self._dates.replace(dates.agg(*extremes), token)
+        buckets = self._tallies.upsert(fresh, token).buckets_of(fresh)
+        if not self._profiles.has_applied(token):
+            touched = fresh.select("location_id").distinct()
+            stored = self._tallies.read(merged=False, buckets=buckets)
+            tallies = combine_tallies(lookup(stored, touched, ["location_id"], ["amount"], "inner"))
+            version = F.lit(batch_id).cast("long").alias("batch_id")
+            features = retailer_features(retailer_totals(materialize(tallies)), self.span(), version)
+            self._profiles.upsert(features, token)
+        return buckets
 
     def span(self) -> Column:
         """The days between the first and the last claim so far."""
-        return span_in_days(self._totals.read(merged=False))
-
-    def profiles(self, wanted: Column | None = None) -> DataFrame:
-        """Everyone's profile, or of those whose last ``batch_id`` is ``wanted``."""
-        totals = self._totals.read()
-        if wanted is not None:
-            totals = totals.where(wanted)
-        return finish_retailer_profiles(totals, self.span())
+        return span_in_days(self._dates.read())
+
+    def profiles(self, buckets: list[int] | None = None, batch_id: int | None = None) -> DataFrame:
+        """Everyone's profile, or only those in some ``buckets`` that a batch was the last to change."""
+        stored = self._profiles.read(buckets=buckets)
+        if batch_id is not None:
+            stored = stored.where(F.col("batch_id") == batch_id)
+        current = claims_per_month(F.col("total_claims"), self.span())
+        return stored.withColumn("claims_per_month", current).select("location_id", *RETAILER_FEATURES)

@@ -25,14 +25,17 @@ def read_table(
     return _cast(spark.read.schema(_scan_schema(spark, path, declared)).parquet(path), declared)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, *, with_load_time: bool = False
+) -> DataFrame:
     """Read a table as a stream of its files, with its declared columns and types."""
     path = f"{data_dir}/{name}.parquet"
-    reader = spark.readStream.schema(_scan_schema(spark, path, TABLES[name])).option(
+    declared = {**TABLES[name], **(LOAD_TIME if with_load_time else {})}
+    reader = spark.readStream.schema(_scan_schema(spark, path, declared)).option(
         "maxFilesPerTrigger", spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
     )
     # The file source takes a plain path for a folder, whereas a pattern may also match one file.
-    return _cast(reader.parquet(re.sub(r"parquet$", "{parquet}", path)), TABLES[name])
+    return _cast(reader.parquet(re.sub(r"parquet$", "{parquet}", path)), declared)
 
 
 def _scan_schema(spark: SparkSession, path: str, declared: Mapping[str, str]) -> str:

@@ -82,9 +82,8 @@ class Table:
         current = self._current()
         if not current:
             raise FileNotFoundError(f"no table at {self.path}")
-        schema = json.loads(self._folder.read_text(f"{current[-1].folder}/{_MARKER}"))
         rows = (
-            self._spark.read.schema(StructType.fromJson(schema))
+            self._spark.read.schema(self._schema_of(current[-1]))
             .option("basePath", self.path)
             .parquet(*(f"{self.path}/{commit.folder}" for commit in current))
             .drop("commit")
@@ -107,11 +106,20 @@ class Table:
         """
         if self._merge is None:
             raise ValueError(f"the table at {self.path} has no rule for merging rows")
-        if len(self._current()) < _MAX_OPEN_UPSERTS:
+        if not is_crowded(self._current()):
             return self.append(rows, token)
         return self.replace(self._merge(self.read().unionByName(rows)), token)
 
-    def _write(self, rows: DataFrame, kind: str, token: str | None) -> "Table":
+    def _schema_of(self, commit: _Commit) -> StructType:
+        return StructType.fromJson(json.loads(self._folder.read_text(f"{commit.folder}/{_MARKER}")))
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        token: str | None,
+        before_it_counts: Callable[[str], None] | None = None,
+    ) -> "Table":
         if token is not None and self.has_applied(token):
             return self
         number = next((attempt.number for attempt in self._attempts()), 0) + 1
@@ -119,6 +127,8 @@ class Table:
         if self._arrange is not None:
             rows = self._arrange(rows)
         rows.write.partitionBy(self._partition_by).parquet(f"{self.path}/{commit.folder}")
+        if before_it_counts is not None:
+            before_it_counts(commit.folder)
         self._folder.write_text(f"{commit.folder}/{_MARKER}", rows.schema.json())
         return self
 
@@ -139,6 +149,11 @@ class Table:
         return current[::-1]
 
 
+def is_crowded(changes: Sequence) -> bool:
+    """Whether readers have to merge so many changes that it is time to rewrite them as one."""
+    return len(changes) >= _MAX_OPEN_UPSERTS
+
+
 def _digest(token: str) -> str:
     """Any token in a form that is safe in a folder name."""
     return uuid.uuid5(uuid.NAMESPACE_OID, token).hex

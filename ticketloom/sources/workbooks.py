@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.operators.draws import with_game_name
-from ticketloom.runtime import local_table, spread
 
 # The headings that row 1 must hold, and the cell column that each one fills.
 HEADINGS = {"Jackpot Date": "jackpot_date", "Draw Sales": "draw_sales", "Jackpot": "jackpot"}
@@ -29,27 +28,31 @@ _ARROW_ROW = pa.struct(
 )
 _ARROW_SHEET = pa.struct({"problem": pa.string(), "rows": pa.list_(_ARROW_ROW)})
 _LAST_SHEET_ROW = 2**20
+_NO_CONTENT = "empty or missing file"
 _ABSENT_CELL = (None, False)
 
 
 def read_workbook_folder(
     spark: SparkSession, folder: str, manifest: DataFrame | None = None
 ) -> DataFrame:
-    """Every xlsx file under ``folder`` as a row shaped like the ``draw_workbooks`` table.
+    """Every xlsx file under ``folder`` like a row of ``draw_workbooks``, but with its ``sheet`` read.
 
     By default a file's name is its ``source_file``, its modification time is ``delivered_at`` and
     its ``delivery_id`` is a hash of its path. A ``manifest`` can state those three instead, for
-    each ``file_name``. Files that are empty or listed but absent have no content.
+    each ``file_name``. Files that are empty or listed but absent have no sheet. Files are read in the
+    tasks that scan them, so their bytes are never shuffled.
     """
     found = spark.read.load(folder, "binaryFile", **_FOLDER_OPTIONS)
     if manifest is not None:
         named = found.select(_file_name("_metadata.file_path").alias("file_name"), "content")
-        return manifest.join(named, "file_name", "left").drop("file_name")
+        return manifest.join(_with_sheet(named), "file_name", "left").drop("file_name")
 
-    # A scan gives no row for an empty file, but the listing behind it does name the file.
-    listing = local_table(spark, [(uri,) for uri in found.inputFiles()], "uri string")
-    listed = listing.select(*_identity("uri"))
-    return listed.join(_as_deliveries(found), ["delivery_id", "source_file"], "left")
+    # A scan gives no row for an empty file, but Spark's listing behind it does name the file.
+    jvm = spark._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    listed = DataFrame(listing.toDF(), spark).select(*_identity("value"))
+    return listed.join(_with_sheet(_as_deliveries(found)), ["delivery_id", "source_file"], "left")
 
 
 def stream_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,17 +66,14 @@ def open_workbooks(workbooks: DataFrame, settings: DataFrame) -> DataFrame:
 
     A file that is unlisted, unreadable or lacks a heading gives a single row with a ``problem``.
     """
-
-    @F.arrow_udf(_SHEET)
-    def read_sheets(contents: pa.Array) -> pa.Array:
-        return pa.array([_read_sheet(content.as_py()) for content in contents], _ARROW_SHEET)
-
-    is_listed = F.col("game_name").isNotNull()
-    opened = spread(with_game_name(workbooks, settings, "left"), "delivery_id").withColumn(
-        "sheet", read_sheets(F.when(is_listed, F.col("content")))
+    opened = with_game_name(_with_sheet(workbooks), settings, "left")
+    problem = (
+        F.when(F.col("game_name").isNull(), "unlisted file name")
+        .when(F.col("sheet").isNull(), _NO_CONTENT)
+        .otherwise(F.col("sheet.problem"))
     )
-    problem = F.when(is_listed, F.col("sheet.problem")).otherwise("unlisted file name")
-    return opened.select(*_DELIVERY, problem.alias("problem"), F.inline_outer("sheet.rows"))
+    rows = F.when(problem.isNull(), F.col("sheet.rows"))
+    return opened.select(*_DELIVERY, problem.alias("problem"), F.inline_outer(rows))
 
 
 def unusable_files(cells: DataFrame) -> DataFrame:
@@ -81,6 +81,18 @@ def unusable_files(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("problem").isNotNull()).select(*_DELIVERY, "problem")
 
 
+def _with_sheet(workbooks: DataFrame) -> DataFrame:
+    """Replace the ``content``, if it is still there, by the parsed ``sheet``."""
+    if "content" not in workbooks.columns:
+        return workbooks
+
+    @F.arrow_udf(_SHEET)
+    def read_sheets(contents: pa.Array) -> pa.Array:
+        return pa.array([_read_sheet(content.as_py()) for content in contents], _ARROW_SHEET)
+
+    return workbooks.withColumn("sheet", read_sheets("content")).drop("content")
+
+
 def _as_deliveries(files: DataFrame) -> DataFrame:
     delivered_at = F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at")
     return files.select(*_identity("_metadata.file_path"), delivered_at, "content")
@@ -97,7 +109,7 @@ def _file_name(uri: str) -> Column:
 
 def _read_sheet(content: bytes | None) -> dict[str, object]:
     if not content:
-        return {"problem": "empty or missing file"}
+        return {"problem": _NO_CONTENT}
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet = dict(_first_sheet_rows(archive))

@@ -1,14 +1,15 @@
 """The folder in which jobs keep tables, refused rows, models, run records and stream progress."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.runtime import new_shared_path
+from ticketloom.runtime import local_table, new_shared_path
 from ticketloom.sources.folders import Folder
+from ticketloom.sources.keyed_tables import KeyedTable
 from ticketloom.sources.model_store import ModelStore
 from ticketloom.sources.tables import Table
 
@@ -33,6 +34,12 @@ class Workspace:
         """The result table of that name; see ``Table`` for the options."""
         return Table(self.spark, f"{self.root}/tables/{name}", **options)
 
+    def keyed_table(
+        self, name: str, key: str, merge: Callable[[DataFrame], DataFrame]
+    ) -> KeyedTable:
+        """The table of that name for state that is read and changed a few keys at a time."""
+        return KeyedTable(self.spark, f"{self.root}/tables/{name}", key, merge)
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a result table with ``rows`` and return it as read back."""
         return self.table(name).replace(rows).read()
@@ -56,6 +63,14 @@ class Workspace:
         )
         self.runs.append(records, self.run_id and f"{self.run_id}/{job}")
 
+    def recorded(self, job: str, columns: str) -> DataFrame:
+        """These ``columns`` of all results that the job has logged, with ``recorded_at``."""
+        if not self.runs.exists():
+            return local_table(self.spark, [], f"recorded_at timestamp, {columns}")
+        records = self.runs.read().where(F.col("job") == job)
+        parsed = records.withColumn("results", F.from_json("results", columns))
+        return parsed.select("recorded_at", "results.*")
+
     def has_recorded(self, job: str) -> bool:
         """Whether the job has already logged a run under this ``run_id``."""
         return self.run_id is not None and self.runs.has_applied(f"{self.run_id}/{job}")

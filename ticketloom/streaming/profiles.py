@@ -1,15 +1,18 @@
 """Streams that keep player and retailer profiles current. Nobody expires and no row is too late."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketloom.operators.players import (
+    PLAYER_FEATURES,
     SEEN_VALUE,
-    finish_player_profiles,
     last_day,
+    player_features,
     player_totals,
     seen_values,
 )
-from ticketloom.sources.ledgers import RetailerLedger
+from ticketloom.sources.keyed_tables import KeyedTable
+from ticketloom.sources.ledgers import RetailerLedger, newest_batch_wins
 from ticketloom.sources.readers import stream_table
 from ticketloom.sources.workspace import Workspace
 from ticketloom.streaming.runner import first_occurrences, run_stream, stream_into
@@ -26,8 +29,17 @@ def stream_player_profiles(
     workspace = workspace or Workspace(spark)
     purchases = stream_table(spark, data_dir, "player_transactions")
     running = player_totals(purchases, first_occurrences(seen_values(purchases), SEEN_VALUE))
-    totals = stream_into(running, workspace, "player_totals", ["player_id"]).read()
-    return finish_player_profiles(totals, last_day(totals))
+    features = player_features(running, F.col("last_date"), "last_date").drop("days_since_last_txn")
+    stream_into(features, workspace, "player_totals", ["player_id"], _player_table(workspace))
+    return stored_player_profiles(workspace)
+
+
+def stored_player_profiles(workspace: Workspace) -> DataFrame:
+    """One finished profile per player, as far as the stream has come. It may still be running."""
+    table = _player_table(workspace)
+    recency = F.datediff(last_day(table.read(merged=False)), "last_date").cast("double")
+    players = table.read().where(F.col("player_id").isNotNull())
+    return players.withColumn("days_since_last_txn", recency).select("player_id", *PLAYER_FEATURES)
 
 
 def stream_retailer_profiles(
@@ -35,7 +47,15 @@ def stream_retailer_profiles(
 ) -> DataFrame:
     """Keep every retailer's profile current as claims stream in, exact percentiles included."""
     workspace = workspace or Workspace(spark)
-    ledger = RetailerLedger(workspace, "retailer")
     claims = stream_table(spark, data_dir, "retailer_claims")
-    run_stream(claims, workspace, "retailer_totals", ledger.add)
-    return ledger.profiles()
+    run_stream(claims, workspace, "retailer_totals", RetailerLedger(workspace, "retailer").add)
+    return stored_retailer_profiles(workspace)
+
+
+def stored_retailer_profiles(workspace: Workspace) -> DataFrame:
+    """One finished profile per retailer, as far as the stream has come. It may still be running."""
+    return RetailerLedger(workspace, "retailer").profiles()
+
+
+def _player_table(workspace: Workspace) -> KeyedTable:
+    return workspace.keyed_table("player_profiles", "player_id", newest_batch_wins("player_id"))

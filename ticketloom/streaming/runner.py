@@ -43,10 +43,14 @@ def run_stream(
 
 
 def stream_into(
-    rows: DataFrame, workspace: Workspace, name: str, keys: Sequence[str] = ()
+    rows: DataFrame,
+    workspace: Workspace,
+    name: str,
+    keys: Sequence[str] = (),
+    table: Table | None = None,
 ) -> Table:
-    """Run a stateful stream into the table ``name``: upserted by ``keys``, or else appended."""
-    table = workspace.table(name, merge=newest_batch_wins(*keys) if keys else None)
+    """Run a stateful stream into a table, by default ``name``: upserted by ``keys``, or appended."""
+    table = table or workspace.table(name, merge=newest_batch_wins(*keys) if keys else None)
     write = table.upsert if keys else table.append
 
     def store(batch: DataFrame, batch_id: int) -> None:

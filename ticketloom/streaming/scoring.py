@@ -47,7 +47,7 @@ def stream_retailer_alerts(
     """
     workspace = workspace or Workspace(spark)
     baseline = Workspace(spark, f"{workspace.root}/watch_list_baseline", run_id="baseline")
-    known = baseline.table("retailers")
+    known = baseline.keyed_table("retailers", "location_id", DataFrame.distinct)
     if not known.exists():
         claims = read_table(spark, data_dir, "retailer_claims", with_load_time=True)
         trained_on = publish_detector(split_by_load_time(claims, days)[0], baseline)
@@ -55,26 +55,27 @@ def stream_retailer_alerts(
     detector = saved_detector(baseline)
 
     ledger = RetailerLedger(workspace, "watch_list")
-    watch_list = workspace.table("watch_list", merge=newest_batch_wins("location_id"))
+    watch_list = workspace.keyed_table("watch_list", "location_id", newest_batch_wins("location_id"))
+    scored_span = workspace.table("watch_list_span")
 
     def rescore(claims: DataFrame, batch_id: int) -> None:
-        ledger.add(claims, batch_id)
-        is_stale, span = F.col("batch_id") == batch_id, ledger.span()
-        if watch_list.exists():
+        buckets, token = ledger.add(claims, batch_id), f"batch {batch_id}"
+        if scored_span.exists() and scored_span.read().where(F.col("days") != ledger.span()).isEmpty():
+            stale, trained = ledger.profiles(buckets, batch_id), known.read(buckets=buckets)
+        else:
             # A longer span changes everyone's claims per month, with or without new claims.
-            is_stale |= span != watch_list.read(merged=False).agg(F.max("span_days")).scalar()
-        stale = ledger.profiles(is_stale & F.lit(detector is not None))
-        scored = with_fixed_scale_scores(stale, detector).join(known.read(), "location_id", "left")
-        entries = scored.select(
+            stale, trained = ledger.profiles(), known.read()
+        scored = with_fixed_scale_scores(stale.where(F.lit(detector is not None)), detector)
+        entries = scored.join(trained, "location_id", "left").select(
             "location_id",
             F.col("total_claims").cast("long"),
             F.col("is_new").isNull().alias("is_new"),
             "anomaly_score",
             "is_flagged",
-            span.alias("span_days"),
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
-        watch_list.upsert(entries, f"batch {batch_id}")
+        watch_list.upsert(entries, token)
+        scored_span.replace(spark.range(1).select(ledger.span().alias("days")), token)
 
     run_stream(stream_table(spark, data_dir, "retailer_claims"), workspace, "watch_list", rescore)
-    return watch_list.read().drop("span_days", "batch_id")
+    return watch_list.read().drop("batch_id")
