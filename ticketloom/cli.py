@@ -16,24 +16,26 @@ from ticketloom.plans import (
     features,
     forecasting,
     ingest,
+    retraining,
     scenarios,
     segmentation,
     stocking,
     training,
+    tuning,
 )
 from ticketloom.session import build_session
 from ticketloom.sources.workspace import Workspace
-from ticketloom.streaming import deliveries, profiles, scoring, weekly
+from ticketloom.streaming import deliveries, profiles, scoring, serving, weekly
 
 Job = Callable[..., DataFrame]
 
 _BATCH = (ingest, features, forecasting, scenarios, demand, stocking, segmentation, anomalies)
-_STREAMING = (profiles, weekly, scoring, deliveries)
+_STREAMING = (profiles, weekly, scoring, deliveries, serving)
 
 # A job is a public function of these modules that starts with the two arguments all jobs take.
 JOBS: dict[str, Job] = {
     name: function
-    for module in (*_BATCH, training, *_STREAMING)
+    for module in (*_BATCH, training, tuning, retraining, *_STREAMING)
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__
