@@ -70,8 +70,7 @@ def train_pair(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> DictionaryP
     chosen = chosen.sort_by([("toxic", "descending"), ("string", "ascending")])
     entries = _with_gaps(chosen["string"][:_MAX_ENTRIES])
 
-    pieces = _piece_counts(entries, words)
-    harmless = set(pieces["string"].filter(~_is_overused(pieces, totals, 0)).to_pylist())
+    harmless = _pieces_among(entries, _with_gaps(words["string"].filter(~is_telling)))
     longest = harmless - {part for piece in harmless for part in (piece[1:], piece[:-1])}
     return DictionaryPair(_content(entries), _content(sorted(longest)))
 
@@ -116,21 +115,17 @@ def _with_gaps(words: pa.ChunkedArray) -> list[str]:
     return [(_GAP + word + _GAP).decode("latin-1") for word in words.to_pylist()]
 
 
-def _piece_counts(entries: Sequence[str], words: pa.Table) -> pa.Table:
-    """How often the words hold each part of an entry that is long enough to be matched."""
-    automaton, pieces, holders = ahocorasick.Automaton(), [], []
+def _pieces_among(entries: Sequence[str], words: Sequence[str]) -> set[str]:
+    """The parts of the entries that are long enough to be matched and occur in these words."""
+    pieces = ahocorasick.Automaton()
     for entry in entries:
         for start in range(len(entry)):
             for end in range(start + _MIN_MATCH, len(entry) + 1):
-                automaton.add_word(entry[start:end], entry[start:end])
-    if len(automaton):
-        automaton.make_automaton()
-        for number, word in enumerate(_with_gaps(words["string"])):
-            for _, piece in automaton.iter(word):
-                pieces.append(piece)
-                holders.append(number)
-    held = words.take(pa.array(holders, pa.int64()))
-    return _summed([held.set_column(0, "string", pa.array(pieces, pa.string()))])
+                pieces.add_word(entry[start:end], entry[start:end])
+    if len(pieces) == 0:
+        return set()
+    pieces.make_automaton()
+    return {piece for _, piece in pieces.iter("\n".join(words))}
 
 
 def _content(entries: Sequence[str]) -> bytes:

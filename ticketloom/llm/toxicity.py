@@ -63,7 +63,7 @@ def fit_toxicity(
 
     if is_toxic.all() or not is_toxic.any():
         odds = (is_toxic.sum() + 0.1) / ((~is_toxic).sum() + 0.9)
-        return ToxicityModel(train_pair([], []), 1, np.array([np.log(odds), 0, 0, 0]))
+        return ToxicityModel(train_pair([], []), 1, np.array([np.log(odds), 0, 0, 0, 0]))
 
     # Calibration uses savings from dictionaries that have not seen the text, as in production.
     folds = np.arange(len(texts)) % _FOLDS
@@ -113,12 +113,13 @@ def _features(
     owners: np.ndarray, savings: np.ndarray, min_saving: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """By text: the logistic curve's inputs, and the number of hits."""
-    starts, running = run_starts(owners), offsets_of(savings >= min_saving)
-    ends = np.append(starts, len(owners))[1:]
+    starts, is_hit = run_starts(owners), savings >= min_saving
+    ends, saved = np.append(starts, len(owners))[1:], offsets_of(savings * is_hit) / min_saving
     stretch_ends = np.minimum(np.arange(len(owners)) + _STRETCH_WINDOWS, ends[owners])
-    densest = np.maximum.reduceat(running[stretch_ends] - running[:-1], starts)
-    hits = running[ends] - running[starts]
-    return np.column_stack([np.ones(len(hits)), *np.log1p([hits, densest, ends - starts])]), hits
+    densest = np.maximum.reduceat(saved[stretch_ends] - saved[:-1], starts)
+    hits = np.add.reduceat(is_hit, starts, dtype=np.int64)
+    measures = np.log1p([hits, saved[ends] - saved[starts], densest, ends - starts])
+    return np.column_stack([np.ones(len(hits)), *measures]), hits
 
 
 def _calibrate(unseen: Sequence[tuple], is_toxic: np.ndarray) -> tuple[int, np.ndarray]:
