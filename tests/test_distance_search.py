@@ -70,7 +70,8 @@ def test_the_approximate_search_meets_its_recall(spark, configure):
 def test_four_times_the_points_take_far_less_than_sixteen_times_the_comparisons(spark):
     def comparisons(size):
         values = kinds[np.arange(size) % len(kinds)] + random.normal(0, 0.1, (size, 15))
-        points, compared = population_of(spark, values)[0].distinct, spark.sparkContext.accumulator(0)
+        points = population_of(spark, values)[0].distinct
+        compared = spark.sparkContext.accumulator(0)
         assert nearest_points(points, points, 10, compared).count() == 10 * size
         return compared.value
 
@@ -90,7 +91,8 @@ def test_density_clusters_by_other_metrics_are_exact(spark, configure, metric, n
     configure(CELL_ROWS_SETTING, 8)
     population, points = population_of(spark, awkward_points())
     found = in_order(find_clusters(population, DensitySettings(0.11, 6, metric)))
-    np.testing.assert_array_equal(found.dbscan_cluster, brute_force.dbscan(points, 0.11, 6, norm)[0])
+    clusters, _ = brute_force.dbscan(points, 0.11, 6, norm)
+    np.testing.assert_array_equal(found.dbscan_cluster, clusters)
 
 
 def test_outlier_factors_are_exact(awkward):

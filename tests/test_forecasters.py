@@ -65,7 +65,8 @@ def test_arimax_recovers_a_planted_process(spark, monkeypatch, block_rows):
 def test_arimax_does_not_depend_on_its_blocks(spark, monkeypatch):
     random = np.random.default_rng(4)
     x = random.uniform(0, 10, 701)
-    rows, fits = series(spark, x=x, y=3 * x + np.convolve(random.normal(size=700), [1, 0.5]).cumsum()), []
+    errors = np.convolve(random.normal(size=700), [1, 0.5]).cumsum()
+    rows, fits = series(spark, x=x, y=3 * x + errors), []
     # With 7 and 700 rows to a block, the last block has a single row.
     for size in (10**9, 700, 7, 2):
         monkeypatch.setattr(blocks, "block_rows", lambda spark, size=size: size)
@@ -78,7 +79,8 @@ def test_additive_seasons_do_not_grow_with_the_trend(spark):
     days, random = np.arange(800), np.random.default_rng(5)
     x, season = random.normal(size=800), 90 * np.sin(2 * np.pi * days / 7)
     y = 500 + 3 * days + season + 40 * x + random.normal(0, 2, 800)
-    rows, settings = series(spark, date=list(map(day, days)), x=x, y=y), SeasonalSettings("additive")
+    rows = series(spark, date=list(map(day, days)), x=x, y=y)
+    settings = SeasonalSettings("additive")
     model = fit_seasonal(rows.where("n < 770"), ["key"], "date", "x", "y", settings)
     parts = seasonal_parts("date", "x", settings)
     found = rows.join(model, "key").withColumns({"season": parts[1], "p": settings.combine(*parts)})

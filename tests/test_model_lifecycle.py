@@ -97,7 +97,8 @@ def test_retraining_scores_the_old_model_and_publishes_once(spark, tmp_path, wor
     with stop_at("retraining_reports"):
         cycle()
     first = cycle()
-    assert first["Heron"][1:9] == (35, 30, pytest.approx(0.5, abs=0.01), False, True, 2, 140, day(139))
+    assert first["Heron"][1:5] == (35, 30, pytest.approx(0.5, abs=0.01), False)
+    assert first["Heron"][5:9] == (True, 2, 140, day(139))
     assert first["Stoat"][1:9] == (0, 0, None, None, False, 1, 110, day(109))
     assert first["New"][1:] == (20, 0, None, None, False, None, None, None, None)
     assert cycle() == first and workspace.quarantine("workbooks").read().count() == 1

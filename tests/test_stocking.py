@@ -96,7 +96,8 @@ def test_the_bound_on_recent_weeks_reaches_the_scan(spark, tmp_path):
 
 def test_the_holdout_report_by_hand(spark, tmp_path):
     rows = weeks_of("a", [10, 20, 30]) + weeks_of("b", [5]) + weeks_of(None, [None, None, 1])
-    report = demand.week_holdout(spark, deliver(tmp_path, "location_weekly_sales", rows), test_weeks=1)
+    data_dir = deliver(tmp_path, "location_weekly_sales", rows)
+    report = demand.week_holdout(spark, data_dir, test_weeks=1)
     assert sorted(report.collect()) == [("test", 1, 2, 2, 1, 1, 31), ("train", 2, 0, 1, 3, 2, 35)]
 
 

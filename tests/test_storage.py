@@ -42,7 +42,7 @@ def test_upserts_are_merged_and_compacted(spark, workspace, early_compaction):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
-def test_a_keyed_table_reads_and_compacts_only_the_buckets_in_use(spark, workspace, early_compaction):
+def test_a_keyed_table_reads_and_compacts_only_touched_buckets(spark, workspace, early_compaction):
     def counts(size):
         return spark.range(size).selectExpr("id", "1L AS n")
 

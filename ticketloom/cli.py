@@ -4,8 +4,8 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from types import NoneType
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from types import ModuleType, NoneType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,24 +32,33 @@ Job = Callable[..., DataFrame]
 _BATCH = (ingest, features, forecasting, scenarios, demand, stocking, segmentation, anomalies)
 _STREAMING = (profiles, weekly, scoring, deliveries, serving)
 
-# A job is a public function of these modules that starts with the two arguments all jobs take.
-JOBS: dict[str, Job] = {
-    name: function
-    for module in (*_BATCH, training, tuning, retraining, *_STREAMING)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-}
 
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' own public functions that start with the two arguments that all jobs take."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+
+JOBS = jobs_in(*_BATCH, training, tuning, retraining, *_STREAMING)
+
+
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    jobs: Mapping[str, Job] = JOBS,
+) -> None:
     """Run the job that ``argv`` names, and show or write its result."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = spark or build_session(arguments.master)
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     options = _chosen_options(job, vars(arguments))
     if getattr(arguments, "workspace", None) is not None:
         options["workspace"] = Workspace(spark, arguments.workspace, arguments.run_id)
@@ -60,10 +69,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result.write.parquet(arguments.output)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("ticketloom", description="Retail ticket-sales analytics.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)

@@ -58,7 +58,7 @@ def fit_and_predict(
     target: str,
     settings: TreeSettings,
 ) -> DataFrame:
-    """Fit as ``fit_boosted`` does on the complete ``rows`` that have a target, and predict the rest.
+    """Fit like ``fit_boosted`` on the complete ``rows`` that have a target, and predict the rest.
 
     Each group with a target gives a row: its ``predictions`` by ``position``, the mean absolute
     ``fit_error``, ``fit_seconds`` and ``failure``. Models stay in the task that made them.

@@ -57,8 +57,8 @@ def _best_centres(over_all: Pass, settings: KMeansSettings) -> np.ndarray:
         return np.tile(values_of(batch, "copies"), (settings.starts, 1))
 
     candidates = draw_weighted(over_all, by_copies, 1, settings.seed)
-    for count in range(1, settings.clusters):
-        candidates = _one_more_centre(over_all, candidates, settings.clusters, settings.seed + count)
+    for seed in range(settings.seed + 1, settings.seed + settings.clusters):
+        candidates = _one_more_centre(over_all, candidates, settings.clusters, seed)
 
     finished: list[tuple[float, np.ndarray, np.ndarray]] = []
     for iteration in range(1, settings.max_iterations + 1):

@@ -119,17 +119,17 @@ def mean_silhouette(
 ) -> float | None:
     """The mean Euclidean silhouette of all players; None with fewer than two segments.
 
-    Every player is scored against every other, in linear time: the members of a segment gather around
-    at most ``peers`` of them, and each such group stands in with its size, mean and spread. That is
-    exact for a group of one, and otherwise errs only in the second order of its spread.
+    Every player is scored against every other, in linear time: the members of a segment gather
+    around at most ``peers`` of them, and each such group stands in with its size, mean and spread.
+    That is exact for a group of one, and otherwise errs only in the second order of its spread.
     """
     if len(sizes) < 2:
         return None
     n_players = sum(sizes.values())
     rows = assigned.select(F.col("player_id").alias("id"), "vector", "kmeans_segment")
     rows = materialize(rows.repartition(task_count(rows.sparkSession, n_players, 1000, 100_000)))
-    total = Points(rows, n_players).fit(partial(_silhouette_sum, sizes=sizes, peers=peers, seed=seed))
-    return float(total / n_players)
+    summed = partial(_silhouette_sum, sizes=sizes, peers=peers, seed=seed)
+    return float(Points(rows, n_players).fit(summed) / n_players)
 
 
 def _silhouette_sum(over_all: Pass, sizes: Mapping[int, int], peers: int, seed: int) -> np.ndarray:

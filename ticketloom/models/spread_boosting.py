@@ -1,13 +1,14 @@
 """Boosting groups that are too large for one task, to the very trees that one task would grow.
 
-The rows stay spread out in blocks. For every level of every tree, the blocks' integer histograms are
-summed and the best cuts are read off the total. All sums are exact and rows are drawn by their
+The rows stay spread out in blocks. For every level of every tree, the blocks' integer histograms
+are summed and the best cuts are read off the total. All sums are exact and rows are drawn by their
 position, so neither the blocks nor the cluster affect the model. Several groups share each pass.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,7 @@ from ticketloom.runtime import block_rows, local_table, materialize, max_group_r
 _TREES_PER_CHECKPOINT = 5
 
 
-@dataclass(frozen=True)
-class _Tree:
+class _Tree(NamedTuple):
     """One tree of every group, with a row per group. Its cuts are bin numbers."""
 
     feature: np.ndarray
@@ -76,7 +76,7 @@ def fit_spread_groups(
 
     grower = _Grower(blocks, int(sizes.sum()), np.isfinite(edges).sum(axis=2).max(axis=0) + 1)
     grown = grower.grow_all(sizes, quanta, settings)
-    feature, cut, value = (np.stack(part, axis=1) for part in zip(*(vars(t).values() for t in grown)))
+    feature, cut, value = (np.stack(part, axis=1) for part in zip(*grown))
     return [
         Ensemble(means[group], feature[group], own[feature[group], cut[group]], value[group])
         for group, own in enumerate(edges)
@@ -88,7 +88,9 @@ class _Grower:
         self.blocks, self.n_rows, self.widths = blocks, n_rows, widths
         self.pending: list[_Tree] = []
 
-    def grow_all(self, sizes: np.ndarray, quanta: np.ndarray, settings: TreeSettings) -> list[_Tree]:
+    def grow_all(
+        self, sizes: np.ndarray, quanta: np.ndarray, settings: TreeSettings
+    ) -> list[_Tree]:
         start = _unsplit(len(sizes), settings.depth)
         start.value[:] = trees.snap(self._sum(partial(_leaf_totals, start))[0].T / sizes, quanta).T
         self.pending, grown = [start], []
@@ -118,7 +120,7 @@ class _Grower:
             gain[:, nodes] = (best_gain * splits).reshape(shape)
         trees.keep_best_first(tree.cut, gain, settings.max_leaves)
         sums, counts, _ = over_drawn(partial(_leaf_totals, tree))
-        return replace(tree, value=trees.leaf_values(sums, counts, tree.cut, quanta, settings))
+        return tree._replace(value=trees.leaf_values(sums, counts, tree.cut, quanta, settings))
 
     def _sum(self, measure: Callable[[_Block], np.ndarray]) -> np.ndarray:
         pending = self.pending
@@ -171,12 +173,13 @@ def _bin_edges(rows: DataFrame, features: Sequence[str], n_bins: int) -> np.ndar
     ranked = OrderedGroups.of(distinct, keys, ["value"], split=True)
     ranked = materialize(ranked.with_totals(running={"rank": F.lit(1)}).rows)
     steps = [
-        (group, feature, edge, [step + 1, step + 2])
+        (group, feature, edge, rank)
         for group, feature, n_values in ranked.groupBy(keys).count().collect()
         for edge, step in enumerate(trees.edge_steps(n_values - 1, n_bins))
+        for rank in (step + 1, step + 2)
     ]
-    wanted = local_table(rows.sparkSession, steps, "_group int, feature int, edge int, r array<long>")
-    around = ranked.join(F.broadcast(wanted.withColumn("rank", F.explode("r"))), [*keys, "rank"])
+    wanted = local_table(rows.sparkSession, steps, "_group int, feature int, edge int, rank long")
+    around = ranked.join(F.broadcast(wanted), [*keys, "rank"])
     halfway = around.groupBy(*keys, "edge").agg(F.min("value") / 2 + F.max("value") / 2)
 
     n_groups = rows.agg(F.max("_group")).first()[0] + 1
@@ -204,4 +207,5 @@ def _binned(
     spark, keys = rows.sparkSession, ["_group", "_block"]
     tasks = task_count(spark, n_rows, block_rows(spark), max(max_group_rows(spark), 100_000))
     cut = rows.withColumn("_block", F.expr(f"_position div {block_rows(spark)}"))
-    return materialize(cut.repartition(tasks, *keys).groupBy(keys).applyInArrow(pack, "block binary"))
+    blocks = cut.repartition(tasks, *keys).groupBy(keys)
+    return materialize(blocks.applyInArrow(pack, "block binary"))

@@ -1,8 +1,8 @@
 """Histogram-based regression trees: the in-task arithmetic of gradient boosting.
 
 The method follows Friedman (2001), with the regularised gain of Chen and Guestrin (2016) and the
-histogram subtraction and leaf cap of Ke et al. (2017). Residuals are multiples of a tiny quantum, so
-that their sums are exact and come out the same whether one task adds them up or many.
+histogram subtraction and leaf cap of Ke et al. (2017). Residuals are multiples of a tiny quantum,
+so that their sums are exact and come out the same whether one task adds them up or many.
 """
 
 import heapq
@@ -117,7 +117,7 @@ def fit_ensembles(
 
 
 def quantum_for(n_rows: np.ndarray, largest: np.ndarray) -> np.ndarray:
-    """A power of two so large that sums over its multiples never need rounding, and barely larger."""
+    """A power of two just large enough that sums over its multiples never need rounding."""
     return np.ldexp(1.0, np.frexp(np.maximum(n_rows * largest, 1e-150))[1] - 50)
 
 
@@ -137,9 +137,13 @@ def draw(
 
 
 def leaf_values(
-    sums: np.ndarray, counts: np.ndarray, cut: np.ndarray, quanta: np.ndarray, settings: TreeSettings
+    sums: np.ndarray,
+    counts: np.ndarray,
+    cut: np.ndarray,
+    quanta: np.ndarray,
+    settings: TreeSettings,
 ) -> np.ndarray:
-    """What each leaf adds. A tree without a split adds nothing, so such a problem keeps its mean."""
+    """What each leaf adds. A tree without a split adds nothing, so its problem keeps its mean."""
     rate = settings.learning_rate * (cut[:, 1:2] != NO_SPLIT)
     return snap(rate * sums / np.maximum(counts + settings.leaf_penalty, 1), quanta[:, None])
 

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ticketloom.functions.arrays import in_blocks, stack, values_of
 from ticketloom.functions.distances import distance_factors, exact_distances, squared_distances
@@ -72,9 +74,9 @@ def nearest_points(
 ) -> DataFrame:
     """For each query ``id``, its ``k`` nearest targets, or all of them if there are fewer.
 
-    One nearby tile gives a query an upper bound on its k-th distance, its ``reach``. It goes only to
-    the cells within that, and there only to the small balls of points that it could get closer to.
-    ``compared`` counts the distances that are computed.
+    One nearby tile gives a query an upper bound on its k-th distance, its ``reach``. It goes only
+    to the cells within that, and there only to the small balls of points that it could get closer
+    to. ``compared`` counts the distances that are computed.
     """
     rows = targets.rows.select("id", "vector")
     index = PointIndex.build(Points(rows, targets.size), prepare=_in_balls)
@@ -98,12 +100,16 @@ def _nearest_in_forest(queries: Points, targets: Points, k: int, recall: float)
     def compare(cell: pa.Table) -> pa.Table:
         (rows,) = cell.combine_chunks().to_batches()
         is_query = values_of(rows, "is_query")
-        tile = _in_balls(rows.filter(~is_query).sort_by("id"))
-        asking = rows.filter(is_query)
-        return pa.Table.from_batches(_closest(asking[at], tile, k) for at in in_blocks(len(asking), 512))
-
-    sides = ((queries.rows, "true"), (targets.rows, "false"))
-    both = DataFrame.union(*(rows.selectExpr("id", "vector", f"{x} AS is_query") for rows, x in sides))
+        asking, held = rows.filter(is_query), rows.filter(~is_query).sort_by("id")
+        if len(asking) == 0 or len(held) == 0:
+            return nothing
+        tile, blocks = _in_balls(held), in_blocks(len(asking), 1024)
+        return pa.Table.from_batches([_closest(asking[block], tile, k) for block in blocks])
+
+    nothing = to_arrow_schema(StructType.fromDDL(_FOUND)).empty_table()
+    both = queries.rows.selectExpr("id", "vector", "true AS is_query").union(
+        targets.rows.selectExpr("id", "vector", "false")
+    )
     placed = both.select("*", F.posexplode(cells_of("vector")).alias("tree", "cell"))
     found = spread(placed, "tree", "cell").groupBy("tree", "cell").applyInArrow(compare, _FOUND)
     ranked = materialize(_ranked(found.distinct(), k))
@@ -185,7 +191,7 @@ def _closest(
 def _nearest_pairs(
     queries: pa.RecordBatch, tile: pa.RecordBatch, k: int, compared: Accumulator | None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's ``k`` closest points of the tile in order, as far as they are within its reach."""
+    """Each query's ``k`` closest points of the tile, in order, as far as it can reach them."""
     asking, points = stack(queries["vector"]), stack(tile["vector"])
     balls = _Balls(asking, points, values_of(tile, "ball"))
     has_reach = "reach" in queries.schema.names
@@ -220,7 +226,7 @@ class _Balls:
         self.compared = self._to_centre.size
 
     def bound(self, k: int) -> np.ndarray:
-        """For each query, at least its k-th distance: that among the points of its nearest balls."""
+        """For each query, at least its k-th distance: the one within its nearest balls."""
         order = self._to_centre.argsort(axis=0)
         is_needed, sizes = np.empty(order.shape, bool), self._sizes[order]
         np.put_along_axis(is_needed, order, sizes.cumsum(axis=0) - sizes < 2 * k, axis=0)

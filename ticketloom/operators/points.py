@@ -77,7 +77,7 @@ class Points:
 def reduce_batches(
     rows: DataFrame, size: int, contribution: Contribution, combine: Combine = np.add
 ) -> np.ndarray:
-    """Combine the contributions of all batches, in two levels if the ``size`` calls for many tasks."""
+    """Combine the contributions of all batches, in two levels if ``size`` calls for many tasks."""
 
     def combined(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         first = next(parts, None)
@@ -97,7 +97,7 @@ def reduce_batches(
 
 
 def draw_weighted(over_all: Pass, odds: Contribution, count: int, seed: int) -> list[np.ndarray]:
-    """For each row of ``odds``, up to ``count`` different vectors, drawn in proportion from all rows.
+    """For each row of ``odds``, up to ``count`` different vectors, drawn by them from all rows.
 
     Every row enters a race at a speed of its odds (Efraimidis and Spirakis, 2006). Its time follows
     from its ``luck``, so partitioning doesn't affect who wins.

@@ -37,8 +37,10 @@ def check_forecast_requests(requests: DataFrame, settings: DataFrame) -> DataFra
     }
     listed = settings.select("game_name", F.lit(True).alias("is_listed"))
     known = lookup(filled, listed, ["game_name"], ["request_id"], n_keys=settings.count())
-    status = "CASE WHEN NOT is_valid THEN 'invalid' WHEN is_listed THEN 'ok' ELSE 'unknown_game' END"
-    return _with_violations(known, rules).selectExpr(*filled.columns, f"{status} AS status", "violations")
+    is_valid, is_listed = F.col("is_valid"), F.col("is_listed")
+    status = F.when(~is_valid, "invalid").when(is_listed, "ok").otherwise("unknown_game")
+    checked = _with_violations(known, rules)
+    return checked.select(*filled.columns, status.alias("status"), "violations")
 
 
 def check_allocation_requests(requests: DataFrame) -> DataFrame:

@@ -18,8 +18,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key, without gathering a hot key in one task.
 
-    A table of checked size is broadcast. Otherwise hot keys are salted by the columns ``spread_by``,
-    which reads ``rows`` twice. Pass ``n_keys`` for a table that is stored and counted already.
+    A table of checked size is broadcast. Otherwise hot keys are salted by the columns
+    ``spread_by``, which reads ``rows`` twice. Pass ``n_keys`` for a table that is stored and
+    counted already.
     """
     if n_keys is None:
         per_key = materialize(per_key)

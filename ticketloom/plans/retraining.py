@@ -125,7 +125,7 @@ def _live_errors(workspace: Workspace, history: DrawHistory, before: DataFrame)
 
 def _training_reports(workspace: Workspace) -> DataFrame:
     """What the run log says about the last training that gave each game a model."""
-    columns = "game_name string, train_rows long, train_end date, test_mape double, train_mae double"
+    columns = "game_name string, train_rows long, train_end date, test_mape double, train_mae float"
     reports = workspace.recorded("forecasting", columns).where("train_mae IS NOT NULL")
     latest = F.max_by(F.struct("train_rows", "train_end", "test_mape"), "recorded_at")
     return reports.groupBy("game_name").agg(latest.alias("latest")).select("game_name", "latest.*")

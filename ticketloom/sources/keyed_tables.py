@@ -19,9 +19,9 @@ _CONTENTS = "_buckets.json"
 class KeyedTable(Table):
     """A ``Table`` for upserts whose rows lie in buckets by the hash of a ``key``.
 
-    Every change lists, for each bucket, the changes that now make it up. Reading some keys opens only
-    their buckets, and a bucket is rewritten only once it has itself been changed often. The number of
-    buckets is that of the session which makes the first change.
+    Every change lists, for each bucket, the changes that now make it up. Reading some keys opens
+    only their buckets, and a bucket is rewritten only once it has itself been changed often. The
+    number of buckets is that of the session which makes the first change.
     """
 
     def __init__(

@@ -55,7 +55,7 @@ class PlayerLedger:
         return self._totals.read(merged=False).agg(F.max("last_load")).first()[0]
 
     def add(self, transactions: DataFrame, load: int, token: str) -> None:
-        """Add rows under a load number. Repeating the last ``token``, even after a stop, is harmless."""
+        """Add rows to a load. Repeating the last ``token``, even after a stop, is harmless."""
         if self._totals.has_applied(token):
             return
         first_seen = seen_values(transactions).distinct()
@@ -107,8 +107,8 @@ class RetailerLedger:
             stored = self._tallies.read(merged=False, buckets=buckets)
             tallies = combine_tallies(lookup(stored, touched, ["location_id"], ["amount"], "inner"))
             version = F.lit(batch_id).cast("long").alias("batch_id")
-            features = retailer_features(retailer_totals(materialize(tallies)), self.span(), version)
-            self._profiles.upsert(features, token)
+            totals = retailer_totals(materialize(tallies))
+            self._profiles.upsert(retailer_features(totals, self.span(), version), token)
         return buckets
 
     def span(self) -> Column:
@@ -116,9 +116,9 @@ class RetailerLedger:
         return span_in_days(self._dates.read())
 
     def profiles(self, buckets: list[int] | None = None, batch_id: int | None = None) -> DataFrame:
-        """Everyone's profile, or only those in some ``buckets`` that a batch was the last to change."""
+        """Everyone's profile, or those in some ``buckets`` that a batch was the last to change."""
         stored = self._profiles.read(buckets=buckets)
         if batch_id is not None:
             stored = stored.where(F.col("batch_id") == batch_id)
-        current = claims_per_month(F.col("total_claims"), self.span())
-        return stored.withColumn("claims_per_month", current).select("location_id", *RETAILER_FEATURES)
+        current = {"claims_per_month": claims_per_month(F.col("total_claims"), self.span())}
+        return stored.withColumns(current).select("location_id", *RETAILER_FEATURES)

@@ -35,12 +35,12 @@ _ABSENT_CELL = (None, False)
 def read_workbook_folder(
     spark: SparkSession, folder: str, manifest: DataFrame | None = None
 ) -> DataFrame:
-    """Every xlsx file under ``folder`` like a row of ``draw_workbooks``, but with its ``sheet`` read.
+    """Every xlsx file under ``folder`` as a delivery, with its ``sheet`` already read.
 
     By default a file's name is its ``source_file``, its modification time is ``delivered_at`` and
     its ``delivery_id`` is a hash of its path. A ``manifest`` can state those three instead, for
-    each ``file_name``. Files that are empty or listed but absent have no sheet. Files are read in the
-    tasks that scan them, so their bytes are never shuffled.
+    each ``file_name``. Files that are empty or listed but absent have no sheet. Files are read in
+    the tasks that scan them, so their bytes are never shuffled.
     """
     found = spark.read.load(folder, "binaryFile", **_FOLDER_OPTIONS)
     if manifest is not None:

@@ -49,7 +49,7 @@ def stream_into(
     keys: Sequence[str] = (),
     table: Table | None = None,
 ) -> Table:
-    """Run a stateful stream into a table, by default ``name``: upserted by ``keys``, or appended."""
+    """Run a stateful stream into ``table``, by default ``name``: upserted by any ``keys``."""
     table = table or workspace.table(name, merge=newest_batch_wins(*keys) if keys else None)
     write = table.upsert if keys else table.append
 

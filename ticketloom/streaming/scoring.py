@@ -55,12 +55,14 @@ def stream_retailer_alerts(
     detector = saved_detector(baseline)
 
     ledger = RetailerLedger(workspace, "watch_list")
-    watch_list = workspace.keyed_table("watch_list", "location_id", newest_batch_wins("location_id"))
+    newest_entry = newest_batch_wins("location_id")
+    watch_list = workspace.keyed_table("watch_list", "location_id", newest_entry)
     scored_span = workspace.table("watch_list_span")
 
     def rescore(claims: DataFrame, batch_id: int) -> None:
         buckets, token = ledger.add(claims, batch_id), f"batch {batch_id}"
-        if scored_span.exists() and scored_span.read().where(F.col("days") != ledger.span()).isEmpty():
+        span = ledger.span()
+        if scored_span.exists() and scored_span.read().where(F.col("days") != span).isEmpty():
             stale, trained = ledger.profiles(buckets, batch_id), known.read(buckets=buckets)
         else:
             # A longer span changes everyone's claims per month, with or without new claims.
@@ -75,7 +77,7 @@ def stream_retailer_alerts(
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
         watch_list.upsert(entries, token)
-        scored_span.replace(spark.range(1).select(ledger.span().alias("days")), token)
+        scored_span.replace(spark.range(1).select(span.alias("days")), token)
 
     run_stream(stream_table(spark, data_dir, "retailer_claims"), workspace, "watch_list", rescore)
     return watch_list.read().drop("batch_id")

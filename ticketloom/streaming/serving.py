@@ -42,7 +42,8 @@ def stream_serve_requests(
     """
     if workspace is None:
         workspace = trained_workspace(load_weekly_sales(spark, data_dir))
-        publish_game_models(materialize(build_holdout_features(load_draws(spark, data_dir))), workspace)
+        holdout = build_holdout_features(load_draws(spark, data_dir))
+        publish_game_models(materialize(holdout), workspace)
         anomalies.publish_detector(read_table(spark, data_dir, "retailer_claims"), workspace)
     opening = {"forecast": _forecast_desk, "score": _score_desk, "allocation": _allocation_desk}
     desks = run_together(spark, *(partial(desk, workspace, data_dir) for desk in opening.values()))
