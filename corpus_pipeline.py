@@ -8,9 +8,10 @@ and long texts are processed whole.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.llm.corpus import held_out, read_corpus_table
 from ticketloom.llm.exact_dedup import drop_exact_duplicates
 from ticketloom.llm.jaccard_join import drop_near_duplicates
-from ticketloom.llm.jobs import held_out, packing_layout, read_corpus_table
+from ticketloom.llm.jobs import packing_layout
 from ticketloom.llm.language import fit_languages, keep_identified
 from ticketloom.llm.substring_dedup import drop_repeated_spans
 from ticketloom.runtime import new_shared_path

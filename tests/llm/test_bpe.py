@@ -57,7 +57,7 @@ def test_awkward_and_odd_texts_round_trip_like_the_library(spark, file, prefix_s
     definition, rows = json.dumps(config), awkward_rows() + odd_rows()
     assert is_wordwise(config) != prefix_space
     library = Tokenizer.from_str(definition)
-    encoded = [(doc, library.encode(text or "", add_special_tokens=False).ids) for doc, text in rows]
+    encoded = [(n, library.encode(text or "", add_special_tokens=False).ids) for n, text in rows]
     found = decode_ids(encode_texts(documents(spark, rows, 1), definition), definition).collect()
     assert bag((doc, tuple(ids), text) for doc, ids, text in found) == bag(
         (doc, tuple(ids), library.decode(ids, skip_special_tokens=False)) for doc, ids in encoded
@@ -73,7 +73,8 @@ def test_decoding_skips_unknown_ids_and_mends_broken_characters(spark):
 
 
 def test_the_job_reports_digests(spark, tmp_path):
-    documents(spark, [(1, "Hello, World"), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = documents(spark, [(1, "Hello, World"), (2, None)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     report = jobs.bpe_round_trip(spark, str(tmp_path))
     wanted = spark.sql(
         "VALUES (1, 3, sha2('3306 267 1002', 256), sha2('hello</w> ,</w> world</w>', 256)), "

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import sample_dir
 from ticketloom.llm import jobs
 from ticketloom.llm.curve_search import CurveSettings, nearest_neighbours
 from ticketloom.llm.hilbert import hilbert_keys
@@ -39,8 +40,8 @@ def test_the_curve_visits_every_cell_in_single_steps(n_axes, bits):
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
-def test_the_job_reaches_its_recall(spark, small_dir):
-    data_dir = small_dir.replace("sf0.001", "sf0.1")
+def test_the_job_reaches_its_recall(spark):
+    data_dir = sample_dir("sf0.1")
     table = pq.read_table(f"{data_dir}/embeddings.parquet").sort_by("vec_id")
     found = jobs.curve_neighbours(spark, data_dir)
     n_queries, recall = recall_of(found, np.array(table["embedding"].to_pylist()))
@@ -49,7 +50,7 @@ def test_the_job_reaches_its_recall(spark, small_dir):
 
 def test_clustered_vectors_need_narrow_windows_also_for_untried_queries(spark, tiny_tasks, caplog):
     random = np.random.default_rng(3)
-    vectors = random.normal(size=(100, 32))[np.arange(3000) // 30] + random.normal(0, 0.05, (3000, 32))
+    vectors = random.normal(size=(100, 32)).repeat(30, axis=0) + random.normal(0, 0.05, (3000, 32))
     table = embeddings(spark, list(enumerate(vectors.tolist())))
     with caplog.at_level(logging.INFO, "ticketloom.llm.curve_search"):
         settings = CurveSettings(trial_queries=100, page_rows=16)

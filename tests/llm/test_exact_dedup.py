@@ -31,13 +31,15 @@ def crowded_rows():
 
 
 def test_the_job_matches_its_sql(spark, small_dir):
-    assert_same_rows(jobs.exact_dedup(spark, small_dir), sql_result(EXACT_DUPLICATES_SQL, small_dir))
+    wanted = sql_result(EXACT_DUPLICATES_SQL, small_dir)
+    assert_same_rows(jobs.exact_dedup(spark, small_dir), wanted)
 
 
 @pytest.mark.parametrize("keep, pick", [("smallest", min), ("largest", max)])
 def test_groups_that_span_ranges_and_odd_rows(spark, tiny_tasks, keep, pick):
     rows = crowded_rows() + odd_rows()
-    assert bag(exact_duplicates(documents(spark, rows), keep=keep), "*") == bag(expected(rows, pick))
+    found = exact_duplicates(documents(spark, rows), keep=keep)
+    assert bag(found, "*") == bag(expected(rows, pick))
 
 
 def test_no_checksum_decides_equality(spark, tiny_tasks, monkeypatch):
@@ -50,7 +52,7 @@ def test_dropping_keeps_one_unchanged_row_of_each_group(spark):
     rows = [(1, "Same"), (2, "sAME"), (2, "sAME"), (2, "other"), (None, "lone"), (3, None), (0, "")]
     docs = documents(spark, rows)
     kept = drop_exact_duplicates(docs, keep="largest")
-    assert bag(kept, "doc_id", "text") == bag([(2, "sAME"), (2, "other"), (None, "lone"), (3, None)])
+    assert bag(kept, "doc_id", "text") == bag(rows[2:6])
     assert_columns_survive(kept, docs)
     assert drop_exact_duplicates(docs, fold_case=False).count() == 5
 

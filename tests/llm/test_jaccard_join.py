@@ -22,12 +22,13 @@ from tests.llm.support import (
     sql_result,
 )
 from tests.support import assert_same_rows
+from ticketloom.functions.arrays import scrambled
 from ticketloom.llm import jobs
 from ticketloom.llm.definitions import NEAR_DUPLICATE_GROUPS_SQL
 from ticketloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from ticketloom.llm.shingles import shingle_sets
 from ticketloom.llm.signature_tree import SignatureTree
-from ticketloom.llm.texts import Texts, scrambled
+from ticketloom.llm.texts import Texts
 
 
 def tree_of(sets, threshold=Fraction(4, 5)):
@@ -36,7 +37,7 @@ def tree_of(sets, threshold=Fraction(4, 5)):
 
 
 def tangled_rows():
-    """A crowd around one text, a long chain, pairs close to the threshold, and shared boilerplate."""
+    """A crowd around one text, a long chain, pairs close to the threshold, and boilerplate."""
     base, chain = prose("crowd", 120), prose("chain", 600).split()
     texts = [edited(base, n, n % 5) for n in range(160)]
     texts += [" ".join(chain[start : start + 104]) for start in range(0, 480, 11)]
@@ -52,7 +53,8 @@ def test_shingle_hashes_are_equal_exactly_where_shingles_are(texts):
     hashes, offsets = shingle_sets(Texts.of(pa.array(texts, pa.string())), 3)
     hashed = [set(hashes[start:end]) for start, end in pairwise(offsets)]
     plain = [brute_force.shingles(text, 3) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    found, wanted = ([len(a & b) for a in sets for b in sets] for sets in (hashed, plain))
+    assert found == wanted
 
 
 @settings(deadline=None)

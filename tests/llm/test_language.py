@@ -58,6 +58,7 @@ def test_the_filter_keeps_whole_rows(spark, model):
 
 def test_nothing_to_learn_from_or_to_identify(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
-    blank, docs = fit_languages(documents(spark, [], lang=[])), documents(spark, [(1, "a"), (2, "")])
+    blank = fit_languages(documents(spark, [], lang=[]))
+    docs = documents(spark, [(1, "a"), (2, "")])
     assert bag(identify_languages(docs, blank), "lang_pred", "score") == {("und", 0): 2}
     assert bag(keep_identified(docs, blank), "doc_id") == bag([(1,)])

@@ -54,7 +54,7 @@ def test_odd_rows_and_several_notices_in_a_long_text(spark, model):
     rows = [*odd_rows(), (1, long), (1, long), (None, "ISC License")]
     found = scan_licenses(documents(spark, rows), model).collect()
     assert bag(row[:1] for row in found) == bag({row[:1] for row in rows})
-    notices = {row.doc_id: (row.families, row.n_notices) for row in found if row.family != "unknown"}
+    notices = {row.doc_id: (row.families, row.n_notices) for row in found if row.families}
     assert notices == {1: (["mit", "proprietary"], 2), None: (["isc"], 1)}
     assert scan_licenses(documents(spark, []), model).collect() == []
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import bag, documents, odd_rows, prose
+from tests.support import sample_dir
 from ticketloom.llm import jobs, toxicity
 from ticketloom.llm.dictionaries import train_pair
 from ticketloom.llm.texts import Texts
@@ -40,8 +41,8 @@ def model(training):
     return fit_toxicity(*training)
 
 
-def test_held_out_documents_are_classified_well(spark, small_dir):
-    data_dir = small_dir.replace("sf0.001", "sf0.1")
+def test_held_out_documents_are_classified_well(spark):
+    data_dir = sample_dir("sf0.1")
     labels = pq.read_table(f"{data_dir}/labels.parquet").to_pandas()
     unseen = jobs.toxicity(spark, data_dir).where("held_out").toArrow().to_pandas().merge(labels)
     assert unseen[unseen.toxic == 1].predicted.mean() > 0.88

@@ -76,7 +76,7 @@ class BacktrackingEncoder:
         return dict(reversed(list(self._matcher.iter(spelling[::-1]))))
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        """Undo the two tokens' merges, latest first, and look for an earlier one across the border."""
+        """Undo both tokens' merges, latest first, looking for an earlier one across the border."""
         undone = math.inf
         while self._merge_ranks.get((left, right), math.inf) >= undone:
             left_rank, _, left_tail = self._origins[left]
@@ -84,7 +84,8 @@ class BacktrackingEncoder:
             if left_rank > right_rank:
                 left, undone = left_tail, left_rank
             elif right_rank >= 0:
-                right, undone = right_head, right_rank + 1  # Of equal merges the leftmost goes first.
+                # Of equal merges the leftmost goes first, so a tie counts as earlier here.
+                right, undone = right_head, right_rank + 1
             else:
                 return True
         return False

@@ -28,9 +28,9 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
 def improve_by_swaps(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
     """Move and exchange items between underfull bins; returns the new bins, numbered from 0.
 
-    A step moves one item, or swaps one or two for one, and must raise the sum of squared fills. That
-    makes full bins fuller and drains the others until they are empty. The search ends when no step
-    is left, or no fewer bins could hold the items.
+    A step moves one item, or swaps one or two for one, and must raise the sum of squared fills.
+    That makes full bins fuller and drains the others until they are empty. The search ends when no
+    step is left, or no fewer bins could hold the items.
     """
     search = _SwapSearch(lengths, bins, capacity)
     fewest = -(-int(lengths.sum()) // capacity)

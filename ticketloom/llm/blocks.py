@@ -18,14 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketloom.functions.arrays import batch_to_bytes, values_of
+from ticketloom.functions.arrays import batch_to_bytes, scrambled, values_of
 from ticketloom.llm.corpus import settle
-from ticketloom.llm.texts import SLICE_BYTES, Texts, by_bytes, run_starts, scrambled
+from ticketloom.llm.texts import SLICE_BYTES, Texts, by_bytes, run_starts
 
 BLOCK_BYTES_SETTING = "spark.ticketloom.blockBytes"
 
 # A block's number is that of its first row: its partition, its place there, and room for its rows.
 _ROW_BITS, _PLACE_BITS = 20, 18
+# A bucket takes about as many fingerprints as so many blocks have. Its number has 24 bits.
+_BLOCKS_PER_BUCKET, _MAX_BUCKETS = 2, 1 << 24
 
 # The 64-bit fingerprints in a block's rows, and for each the site (0 to 255) where it was seen.
 Observer = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray | int]]
@@ -87,9 +89,8 @@ class Blocks:
         self,
         observe: Observer,
         question: Question,
-        bytes_per_fingerprint: int,
         visit: Callable[[int, pa.RecordBatch, Census], pa.Table],
-        schema: str,
+        schema: StructType | str,
     ) -> DataFrame:
         """Count what ``observe`` finds, then call ``visit(block, its rows, census)`` everywhere.
 
@@ -98,7 +99,7 @@ class Blocks:
         travel shortened, so a single one may pass for recurring, but never the other way round, and
         equal fingerprints always get equal answers.
         """
-        n_buckets = self.n_bytes * 4 // (bytes_per_fingerprint * self.block_bytes) + 1
+        n_buckets = min(self.n_bytes // (_BLOCKS_PER_BUCKET * self.block_bytes) + 1, _MAX_BUCKETS)
 
         def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -134,7 +135,7 @@ def _unpack(content: pa.BinaryScalar) -> pa.RecordBatch:
 
 
 def _keys_of(fingerprints: np.ndarray, n_buckets: int) -> np.ndarray:
-    """A bucket, chosen by the upper half of a fingerprint, followed by the lower half as its tag."""
+    """A bucket, chosen by the upper half of a fingerprint, and then the lower half as its tag."""
     return ((fingerprints >> 32) * np.uint64(n_buckets)) >> 32 << 32 | fingerprints & 0xFFFFFFFF
 
 

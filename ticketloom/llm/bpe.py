@@ -1,7 +1,7 @@
 """Encoding a corpus to token ids and back, for byte-level BPE tokenizers.
 
-The tokenizer's file decides how text is normalised and split into words. The merges are those of the
-backtracking encoder, and decoding copies bytes out of an offset table.
+The tokenizer's file decides how text is normalised and split into words. The merges are those of
+the backtracking encoder, and decoding copies bytes out of an offset table.
 """
 
 import json
@@ -27,9 +27,9 @@ _IDS_PER_SLICE = 1 << 20
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """For every row: ``doc_id`` and the ``ids`` that the tokenizers library gives for its text.
 
-    ``tokenizer`` is the JSON that ``read_tokenizer`` returns. Nothing is added, truncated or padded,
-    but the string of a special token becomes that token. A null or empty text has no ids. Null and
-    repeated document ids are passed on. An empty table gives no rows.
+    ``tokenizer`` is the JSON that ``read_tokenizer`` returns. Nothing is added, truncated or
+    padded, but the string of a special token becomes that token. A null or empty text has no ids.
+    Null and repeated document ids are passed on. An empty table gives no rows.
     """
     _require_byte_level_bpe(json.loads(tokenizer))
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
@@ -48,9 +48,9 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
 def decode_ids(rows: DataFrame, tokenizer: str) -> DataFrame:
     """``rows`` with the text of their ``ids`` as ``decoded``, which replaces a column of that name.
 
-    Special tokens are spelled out. Ids that are null or not in the vocabulary are skipped, a null list
-    gives an empty text, and broken UTF-8 becomes U+FFFD. A tokenizer that names no decoder has its
-    tokens joined by spaces. All this is as in the tokenizers library.
+    Special tokens are spelled out. Ids that are null or not in the vocabulary are skipped, a null
+    list gives an empty text, and broken UTF-8 becomes U+FFFD. A tokenizer that names no decoder has
+    its tokens joined by spaces. All this is as in the tokenizers library.
     """
     table, separator = _offset_table(json.loads(tokenizer))
     shared = rows.sparkSession.sparkContext.broadcast(table)
@@ -121,7 +121,8 @@ def _offset_table(config: dict) -> tuple[pa.LargeBinaryArray, bytes]:
     separator, entries = b"" if decoder else b" ", [b""] * (max(tokens) + 2)
     for number, text in tokens.items():
         is_bytes = decoder and all(letter in _BYTE_OF for letter in text)
-        entries[number] = separator + (bytes(map(_BYTE_OF.get, text)) if is_bytes else text.encode())
+        spelled = bytes(map(_BYTE_OF.get, text)) if is_bytes else text.encode()
+        entries[number] = separator + spelled
     return pa.array(entries, pa.large_binary()), separator
 
 
@@ -131,4 +132,4 @@ def _decode(
     ids = lists.flatten().fill_null(-1).to_numpy()
     spelled = Texts.of(table.take(np.where((ids >= 0) & (ids < len(table)), ids, len(table) - 1)))
     texts = Texts(spelled.data, spelled.offsets[offsets_of(counts)]).to_arrow().to_pylist()
-    return pa.array([text[len(separator) :].decode(errors="replace") for text in texts], pa.string())
+    return pa.array([text.removeprefix(separator).decode(errors="replace") for text in texts])

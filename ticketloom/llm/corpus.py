@@ -1,14 +1,26 @@
 """DataFrame steps that the corpus operators share."""
 
+import threading
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketloom.operators.skew import lookup
 from ticketloom.runtime import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_changing_cleanup = threading.Lock()
+
+
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """The table at ``<data_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def held_out() -> Column:
+    """Marks the fifth of all ids that classifiers never learn from. A null id is not among them."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0).alias("held_out")
 
 
 def text_bytes(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -28,7 +40,7 @@ def columns_of(rows: DataFrame) -> list[Column]:
 
 
 def rows_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are chosen, one for each such pair."""
+    """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are chosen, one row per pair."""
     identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash())
     keyed = docs.select(identity.alias("identity"), F.struct(*columns_of(docs)).alias("row"))
     copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
@@ -43,19 +55,21 @@ def settle(rows: DataFrame) -> DataFrame:
     Those can be as large as the corpus, and would otherwise wait for a garbage collection.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        cleaning_up = rows.select("*")
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    # A DataFrame takes the setting over when it is made, so the session has it only for a moment.
+    with _changing_cleanup:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            cleaning_up = rows.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
     return materialize(cleaning_up)
 
 
 def split_heavy(
     rows: DataFrame, key: str, weight: Column, capacity: int, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Add ``parts`` and ``part``, so that the rows of a key and part weigh about ``capacity`` at most.
+    """Add ``parts`` and ``part``, which cut each key into parts of about ``capacity`` at most.
 
     ``spread_by`` must tell the rows of a key apart. ``rows`` is read more than once.
     """

@@ -1,11 +1,12 @@
 """Approximate nearest neighbours along shifted Hilbert curves (Liao, Lopez and Leutenegger, 2001).
 
 Each curve sorts all distinct vectors by a range-partitioned key. A query is compared with a window
-of its neighbours in each order, and the candidates of all curves are merged by their exact distance.
+of its neighbours in each order, and the candidates of all curves are merged by their exact
+distance.
 
-How wide the window must be depends on the data, so it is measured against brute force. Vectors of low
-intrinsic dimension need narrow ones. For noise in many dimensions no order helps, and the windows
-then cover much of the table.
+How wide the window must be depends on the data, so it is measured against brute force. Vectors of
+low intrinsic dimension need narrow ones. For noise in many dimensions no order helps, and the
+windows then cover much of the table.
 """
 
 import logging
@@ -28,6 +29,7 @@ from ticketloom.runtime import local_table
 logger = logging.getLogger(__name__)
 
 _MATCHES = "query long, entry long, ids array<long>, score double"
+_RESULT = "query_id long, rank int, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -55,19 +57,19 @@ def nearest_neighbours(
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. The score is the Euclidean distance in double
-    precision, and ties go to the smaller id. A query never finds its own id. Rows take no part if the
-    id is null, or the vector is null, zero, has a null or non-finite component, or differs from the
-    commonest length. A repeated id is found once, at its nearest vector, and asks once, with its
-    smallest. Without queries or vectors there are no rows.
+    precision, and ties go to the smaller id. A query never finds its own id. Rows take no part if
+    the id is null, or the vector is null, zero, has a null or non-finite component, or differs from
+    the commonest length. A repeated id is found once, at its nearest vector, and asks once, with
+    its smallest. Without queries or vectors there are no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
     vectors, queries = _usable(vectors), _usable(queries)
     dimension = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
     if dimension is None:
-        return local_table(vectors.sparkSession, [], "query_id long, rank int, vec_id long, score double")
+        return local_table(vectors.sparkSession, [], _RESULT)
     vectors, queries = (rows.where(F.size("vector") == dimension) for rows in (vectors, queries))
-    queries = queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
+    queries = queries.groupBy("vec_id").agg(F.min("vector")).toDF("query_id", "vector")
 
     # One more than k is looked for, since one of them may be the query itself.
     index = _CurveIndex(_entries(queries, vectors, k + 1), k + 1, settings)
@@ -133,7 +135,8 @@ class _CurveIndex:
 
     def calibrated_window(self) -> int:
         """Find trial queries' true neighbours among all entries, and see how far along they lie."""
-        trial, wanted = _sample(self.entries.where("is_asked"), self.settings.trial_queries), self.wanted
+        trial = _sample(self.entries.where("is_asked"), self.settings.trial_queries)
+        wanted = self.wanted
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batches:
@@ -143,12 +146,14 @@ class _CurveIndex:
         pairs = settle(self._best(matches).where("query != entry").select("query", "entry"))
         origins = self.positions.toDF("query", "curve", "origin")
         origins = origins.join(F.broadcast(pairs), "query")
-        apart = self.positions.join(F.broadcast(origins), ["entry", "curve"]).groupBy("query", "entry")
-        gaps = values_of(apart.agg(F.expr("min(abs(position - origin)) AS gap")).toArrow(), "gap")
+        placed = self.positions.join(F.broadcast(origins), ["entry", "curve"])
+        closest = placed.groupBy("query", "entry").agg(F.expr("min(abs(position - origin)) AS gap"))
+        gaps = values_of(closest.toArrow(), "gap")
         if len(gaps) == 0:
             return wanted
         window = max(int(np.quantile(gaps, self.settings.target_recall, method="higher")), wanted)
-        logger.info("window %d of %d: trial recall %.3f", window, self.size, np.mean(gaps <= window))
+        recall = np.mean(gaps <= window)
+        logger.info("window of %d among %d vectors: trial recall %.3f", window, self.size, recall)
         return window
 
     def search(self, window: int) -> DataFrame:

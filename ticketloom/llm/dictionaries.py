@@ -2,8 +2,9 @@
 
 Zstandard's own trainer keeps what is frequent. Both kinds of text are mostly the same language, so
 its two dictionaries differ by chance far more than by the few words that matter. The trainer here
-keeps what is telling: the toxic dictionary gets the words that toxic texts overuse, and the ordinary
-one the pieces of ordinary text that look like them, so that a harmless near match saves nothing.
+keeps what is telling: the toxic dictionary gets the words that toxic texts overuse, and the
+ordinary one the pieces of ordinary text that look like them, so that a harmless near match saves
+nothing.
 """
 
 from collections.abc import Sequence
@@ -15,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from ticketloom.functions.arrays import matrix_of
-from ticketloom.llm.texts import LETTERS_ONLY, SPACE, Texts, offsets_of, run_starts, scrambled
+from ticketloom.functions.arrays import matrix_of, scrambled
+from ticketloom.llm.texts import LETTERS_ONLY, SPACE, Texts, offsets_of, run_starts
 
 # Below 64 bytes zstandard leaves literals as they are, so a match saves what it covers.
 WINDOW_BYTES, WINDOW_STRIDE = 60, 44

@@ -8,7 +8,7 @@ _KEY_BITS = 63
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """The position on the Hilbert curve of each row of ``bits``-bit coordinates (Skilling, 2004)."""
+    """The place on the Hilbert curve of each row of ``bits``-bit coordinates (Skilling, 2004)."""
     axes = np.array(cells.T, dtype=np.int64)
     for level in range(bits - 1, 0, -1):
         below = (1 << level) - 1
@@ -49,7 +49,7 @@ def fit_curves(sample: np.ndarray, n_curves: int, n_axes: int, seed: int) -> lis
     centred = sample - centre
     scatter, curves = centred.T @ centred, []
     for _ in range(n_curves):
-        axes, _ = np.linalg.qr(scatter @ random.normal(size=(len(centre), min(n_axes, len(centre)))))
+        axes = np.linalg.qr(scatter @ random.normal(size=(len(centre), n_axes))).Q
         reach = np.quantile(np.abs(centred @ axes), 0.999) or 1.0
         curves.append(Curve(centre, axes / reach, random.uniform(0, 0.5, axes.shape[1])))
     return curves

@@ -63,8 +63,8 @@ _PROFILES = pa.schema(
 class SimilarPairs(NamedTuple):
     """The result of the join, in which documents with equal sets appear through one of them.
 
-    ``members`` has every row's ``doc_id``, ``n_shingles`` and ``class_id``, the smallest id with the
-    same set. ``pairs`` has ``class_a``, ``class_b`` and ``similarity`` for all linked classes.
+    ``members`` has every row's ``doc_id``, ``n_shingles`` and ``class_id``, the smallest id with
+    the same set. ``pairs`` has ``class_a``, ``class_b`` and ``similarity`` for all linked classes.
     """
 
     members: DataFrame
@@ -77,9 +77,9 @@ def near_duplicate_groups(
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     Documents link if the Jaccard similarity of their shingle sets is at least ``threshold``. The
-    component's id is the smallest ``doc_id`` that links lead to, and exactly one row with that id is
-    kept. A null, empty or blank text links with nothing. Repeated rows, and rows that share an id,
-    are documents of their own. A null id comes after all others. An empty table gives no rows.
+    component's id is the smallest ``doc_id`` that links lead to, and exactly one row with that id
+    is kept. A null, empty or blank text links with nothing. Repeated rows, and rows that share an
+    id, are documents of their own. A null id comes after all others. An empty table gives no rows.
     """
     return _Join(docs, n_words, threshold).groups().drop("text_hash")
 
@@ -114,7 +114,6 @@ class _Join:
             blocks.revisit_with_census(
                 partial(_observe, n_words=n_words),
                 "count",
-                6,
                 partial(_profiles, n_words=n_words, threshold=self.threshold),
                 from_arrow_schema(_PROFILES),
             )
@@ -207,7 +206,7 @@ class _Join:
         return seated.groupBy("tile", "part").applyInArrow(join_tile, _LINKS)
 
     def _grouped(self, links: DataFrame) -> DataFrame:
-        """The residents with their ``group`` by these links, its ``group_size`` and its ``head``."""
+        """The residents with their ``group`` by these links, its ``group_size`` and ``head``."""
         components = connected_components(links.select("a", "b"))
         labelled = self.residents.join(components, "node", "left")
         labelled = labelled.withColumn("group", F.coalesce("component", "node"))

@@ -3,10 +3,11 @@
 Each returns a report that is easy to store and compare: digests stand in for long texts and ids.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.llm.bpe import decode_ids, encode_texts
+from ticketloom.llm.corpus import held_out, read_corpus_table
 from ticketloom.llm.curve_search import nearest_neighbours
 from ticketloom.llm.exact_dedup import exact_duplicates
 from ticketloom.llm.jaccard_join import near_duplicate_groups
@@ -24,16 +25,6 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table at ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def held_out() -> Column:
-    """Marks the fifth of all ids that classifiers never learn from. A null id is not among them."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0).alias("held_out")
-
-
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from the labels that are not held out, and score every document."""
     docs, labels = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "labels")

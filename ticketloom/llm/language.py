@@ -1,7 +1,7 @@
 """Language identification that allows for several languages in one document.
 
-A language is a distribution of byte n-grams. A document is a row of short spans, each written in one
-language, and expectation-maximisation finds the proportions that make it most likely. A further
+A language is a distribution of byte n-grams. A document is a row of short spans, each written in
+one language, and expectation-maximisation finds the proportions that make it most likely. A further
 language is accepted only if it gains more likelihood than a penalty (Lui, Lau and Baldwin, 2014).
 """
 
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,9 +29,7 @@ _SPAN_BYTES = 32
 # Every byte is in several n-grams, so their summed evidence is scaled down.
 _OVERLAP = 4.0
 _SMOOTHING = 0.02
-_RESULT = (
-    "lang_pred string, score double, mixture array<struct<lang: string, proportion: double>>"
-)
+_RESULT = "lang_pred string, score double, mixture array<struct<lang: string, proportion: double>>"
 
 
 @dataclass(frozen=True)
@@ -85,11 +83,11 @@ def identify_languages(
 ) -> DataFrame:
     """For every row: ``doc_id``, its main language ``lang_pred``, a ``score`` and the ``mixture``.
 
-    The mixture lists the chosen languages by falling proportion; ties go to the first name. The score,
-    from 0 to 1, is the main language's proportion times the probability that this part of the text
-    is in that language. Whole texts count, however long. A text that is null or has no letter is
-    ``und`` with score 0, as is every text if the model knows no language. Ids are only passed on, so
-    null and repeated ones stay. An empty table gives no rows.
+    The mixture lists the chosen languages by falling proportion; ties go to the first name. The
+    score, from 0 to 1, is the main language's proportion times the probability that this part of
+    the text is in that language. Whole texts count, however long. A text that is null or has no
+    letter is ``und`` with score 0, as is every text if the model knows no language. Ids are only
+    passed on, so null and repeated ones stay. An empty table gives no rows.
     """
     return _with_languages(docs.select("doc_id", "text"), "text", model, settings, keep_text=False)
 
@@ -111,7 +109,7 @@ def keep_identified(
     names = [f"column{number}" for number in range(len(docs.columns))]
     text = names[[name.lower() for name in docs.columns].index("text")]
     judged = _with_languages(docs.toDF(*names), text, model, settings, keep_text=True)
-    is_wanted: Column = F.col("lang_pred").isin(*(languages or model.languages))
+    is_wanted = F.col("lang_pred").isin(*(languages or model.languages))
     return judged.where(is_wanted & (F.col("score") >= min_score)).select(names).toDF(*docs.columns)
 
 
@@ -217,7 +215,7 @@ class _Spans:
         return chosen.T, proportions.T, proportions[0] * certainty
 
     def _maximise(self, likelihoods: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
-        """Expectation-maximisation from equal shares: proportions and log-likelihood by document."""
+        """Expectation-maximisation from equal shares: the proportions and the log-likelihoods."""
         shape = (len(likelihoods), len(self.counts))
         proportions = np.full(shape, 1 / len(likelihoods), dtype=np.float32)
         for _ in range(steps):

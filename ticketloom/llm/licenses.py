@@ -1,9 +1,9 @@
 """Finding licence notices with a paragraph classifier, in DataFrame operations alone.
 
 A multinomial logistic regression over the presence of words and word pairs names each paragraph's
-licence family, or ``unknown``. Its temperature and its leaning towards ``unknown`` are calibrated on
-held-out examples. A prediction counts only if the paragraph also holds most of one of the family's
-notices, which serve as templates.
+licence family, or ``unknown``. Its temperature and its leaning towards ``unknown`` are calibrated
+on held-out examples. A prediction counts only if the paragraph also holds most of one of the
+family's notices, which serve as templates.
 """
 
 import json
@@ -19,6 +19,7 @@ from ticketloom.llm.license_notices import FRAMES, LOOKALIKES, NOTICES
 from ticketloom.runtime import materialize
 
 UNKNOWN = "unknown"
+MIN_SIMILARITY = 0.6
 
 # A paragraph ends at a blank line, or with a line that ends a sentence.
 _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))"
@@ -31,8 +32,8 @@ _UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 class LicenseModel:
     """Class 0 is ``unknown``. The two tables grow with the notices, never with a corpus.
 
-    ``weights`` has a ``gram`` with its ``weights`` by class, and ``templates`` a ``family`` with the
-    grams of each of its ``notices``.
+    ``weights`` has a ``gram`` with its ``weights`` by class, and ``templates`` a ``family`` with
+    the grams of each of its ``notices``.
     """
 
     classes: Sequence[str]
@@ -82,13 +83,13 @@ def fit_licenses(
 
 
 def classify_paragraphs(
-    docs: DataFrame, model: LicenseModel, *, min_similarity: float = 0.6
+    docs: DataFrame, model: LicenseModel, *, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """A row for each paragraph that has a word or word pair of the model; all others are unknown.
 
-    The columns are ``doc_id``, the paragraph's ``number`` from 0, its likeliest ``family`` with that
-    ``probability``, the ``similarity`` (the largest share of one of the family's notices that it
-    holds), and whether this has ``confirmed`` the family. Ties go to the earlier class.
+    The columns are ``doc_id``, the paragraph's ``number`` from 0, its likeliest ``family`` with
+    that ``probability``, the ``similarity`` (the largest share of one of the family's notices that
+    it holds), and whether this has ``confirmed`` the family. Ties go to the earlier class.
     """
     paragraphs = _paragraphs(docs).withColumn("fingerprint", F.xxhash64("paragraph"))
     scored = _logits(paragraphs, model).withColumn("best", F.array_max("logits"))
@@ -106,13 +107,15 @@ def classify_paragraphs(
     )
 
 
-def scan_licenses(docs: DataFrame, model: LicenseModel, *, min_similarity: float = 0.6) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, model: LicenseModel, *, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
     """For every ``doc_id``: its best confirmed ``family``, all its ``families`` and ``n_notices``.
 
-    ``probability`` and ``similarity`` are those of the best notice. Without one, as for a null or empty
-    text, they are null and the family is ``unknown``. Every paragraph of a long text is classified.
-    Rows with the same id, or with none, form one document, in which a repeated row adds nothing. An
-    empty table gives no rows.
+    ``probability`` and ``similarity`` are those of the best notice. Without one, as for a null or
+    empty text, they are null and the family is ``unknown``. Every paragraph of a long text is
+    classified. Rows with the same id, or with none, form one document, in which a repeated row adds
+    nothing. An empty table gives no rows.
     """
     found = classify_paragraphs(docs, model, min_similarity=min_similarity).where("confirmed")
     everyone = found.unionByName(docs.select("doc_id"), allowMissingColumns=True)
@@ -177,7 +180,7 @@ def _logits(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
 
 def _similarity() -> Column:
     """The largest share of one of the ``notices`` that is among the ``grams``."""
-    shares = F.transform("notices", lambda own: F.size(F.array_intersect(own, "grams")) / F.size(own))
+    shares = F.expr("transform(notices, own -> size(array_intersect(own, grams)) / size(own))")
     return F.array_max(shares)
 
 
@@ -220,7 +223,7 @@ def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
     trials = _logits(held_out, model)
     for name, values in {"temperature": _TEMPERATURES, "shift": _UNKNOWN_SHIFTS}.items():
         trials = trials.withColumn(name, F.explode(F.lit(list(values))))
-    adjusted = F.expr("transform(logits, (x, class) -> (x + if(class = 0, shift, 0)) / temperature)")
+    adjusted = F.expr("transform(logits, (x, at) -> (x + if(at = 0, shift, 0)) / temperature)")
     loss = F.avg(_log_sum_exp(F.col("adjusted")) - F.expr("adjusted[label]")).alias("loss")
     losses = trials.withColumn("adjusted", adjusted).groupBy("temperature", "shift").agg(loss)
     best = losses.orderBy("loss", "temperature", "shift").first()

@@ -24,8 +24,9 @@ def token_pieces(
 
     ``tokenizer`` is the JSON that ``read_tokenizer`` returns. A document is its token ids followed
     by ``end_id``, so a null or empty text is that one id. Only a document longer than ``capacity``
-    is cut, with the remainder as its first piece. ``ids`` are little-endian unsigned 32-bit numbers.
-    Rows with a null or repeated id are documents like any other. An empty table gives no rows.
+    is cut, with the remainder as its first piece. ``ids`` are little-endian unsigned 32-bit
+    numbers. Rows with a null or repeated id are documents like any other. An empty table gives no
+    rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -48,10 +49,10 @@ def pack(
 ) -> DataFrame:
     """Give every row a ``sequence_id`` and an ``offset``, to fill few sequences without gaps.
 
-    Rows need a ``length`` from 1 to ``capacity``; any other, or null, is an error. All their columns
-    are passed on, except earlier ones of the two new names. They are dealt at random into searches
-    of about ``pieces_per_search``, so each sees the same mix of lengths however many rows are alike,
-    and leaves about one sequence part full. The same input files give the same packing.
+    Rows need a ``length`` from 1 to ``capacity``; any other, or null, is an error. All their
+    columns are passed on, except earlier ones of the two new names. They are dealt at random into
+    searches of about ``pieces_per_search``, so each sees the same mix of lengths however many rows
+    are alike, and leaves about one sequence part full. The same input files give the same packing.
     """
     if capacity < 1 or pieces_per_search < 1:
         raise ValueError("capacity and pieces_per_search must be positive")

@@ -1,9 +1,9 @@
-"""Cutting a corpus into shards of bounded size by extendible hashing, in DataFrame operations alone.
+"""Shards of bounded size by extendible hashing, in DataFrame operations alone.
 
-A bucket holds the rows whose hash begins with its prefix. Only a bucket over the byte limit is split,
-on the next bit, so more rows never move those of other buckets. A directory indexed by leading hash
-bits leads to the buckets. It has a further level only below slots that are still too full, which
-keeps a few deep splits from doubling all of it again and again.
+A bucket holds the rows whose hash begins with its prefix. Only a bucket over the byte limit is
+split, on the next bit, so more rows never move those of other buckets. A directory indexed by
+leading hash bits leads to the buckets. It has a further level only below slots that are still too
+full, which keeps a few deep splits from doubling all of it again and again.
 """
 
 from dataclasses import dataclass
@@ -23,7 +23,7 @@ _BITS_PER_LEVEL = 8
 
 @dataclass(frozen=True)
 class _Level:
-    """For each ``slot`` of so many leading ``bits``, its ``bucket``; null if a deeper level has it."""
+    """For each ``slot`` of so many leading ``bits``, its ``bucket``; null if that lies deeper."""
 
     bits: int
     slots: DataFrame
@@ -39,11 +39,11 @@ class _Level:
 def assign_shards(docs: DataFrame, *, max_bytes: int = SHARD_BYTES) -> DataFrame:
     """``docs`` with the name of each row's ``shard``, which replaces a column of that name.
 
-    The name is ``b`` and the bucket's prefix bits, such as ``b0110``. A shard has at most ``max_bytes``
-    of UTF-8 text, where null counts as none; only a longer text exceeds that, in a shard of its own.
-    Rows are hashed by id and text together, so null or shared ids spread like any others. No bit can
-    part rows that repeat both. If they overflow, they fill pages such as ``b0110-3-0``, numbered by
-    input partition. An empty table gives no rows.
+    The name is ``b`` and the bucket's prefix bits, such as ``b0110``. A shard has at most
+    ``max_bytes`` of UTF-8 text, where null counts as none; only a longer text exceeds that, in a
+    shard of its own. Rows are hashed by id and text together, so null or shared ids spread like any
+    others. No bit can part rows that repeat both. If they overflow, they fill pages such as
+    ``b0110-3-0``, numbered by input partition. An empty table gives no rows.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")

@@ -4,6 +4,7 @@ from itertools import pairwise
 
 import numpy as np
 
+from ticketloom.functions.arrays import scrambled
 from ticketloom.llm.texts import (
     GOLDEN_RATIO,
     LOWER_CASE,
@@ -12,7 +13,6 @@ from ticketloom.llm.texts import (
     eight_bytes_from,
     offsets_of,
     ranges,
-    scrambled,
 )
 
 _WORD_BYTES = LOWER_CASE.translate(bytes.maketrans(b"\t\n\v\f\r", b"     "))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketloom.functions.arrays import groups_of, values_of
+from ticketloom.functions.arrays import groups_of, scrambled, values_of
 from ticketloom.llm.blocks import Blocks, Census
 from ticketloom.llm.bwt import MAX_TEXT_BYTES, common_prefixes, suffix_array
 from ticketloom.llm.corpus import columns_of, settle, split_heavy, text_bytes
@@ -31,7 +31,6 @@ from ticketloom.llm.texts import (
     list_array,
     offsets_of,
     run_starts,
-    scrambled,
 )
 
 MIN_BYTES = 50
@@ -50,9 +49,9 @@ def repeated_spans(docs: DataFrame, *, min_bytes: int = MIN_BYTES) -> DataFrame:
     """For every row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
     A byte is removed if it lies in a string of ``min_bytes`` that also occurs in a document with a
-    smaller id. Spans are maximal, in order, and count UTF-8 bytes with the end excluded; they may cut
-    a character. A null text is empty, and short texts stay whole. Repeats within a document, or among
-    rows of one id, stay. A null id comes after all others. An empty table gives no rows.
+    smaller id. Spans are maximal, in order, and count UTF-8 bytes with the end excluded; they may
+    cut a character. A null text is empty, and short texts stay whole. Repeats within a document, or
+    among rows of one id, stay. A null id comes after all others. An empty table gives no rows.
     """
     cut = _cut_repeats(text_bytes(docs), min_bytes, whole_characters=False)
     return cut.select("doc_id", "n_bytes", "spans", F.col("text").alias("kept"))
@@ -61,8 +60,8 @@ def repeated_spans(docs: DataFrame, *, min_bytes: int = MIN_BYTES) -> DataFrame:
 def drop_repeated_spans(docs: DataFrame, *, min_bytes: int = MIN_BYTES) -> DataFrame:
     """``docs`` with the ``repeated_spans`` cut from ``text``; other columns stay as they are.
 
-    A character that a span touches goes whole. A row goes if the cuts leave nothing of it, whereas a
-    text that was null or empty before stays so.
+    A character that a span touches goes whole. A row goes if the cuts leave nothing of it, whereas
+    a text that was null or empty before stays so.
     """
     names = [f"column{number}" for number in range(len(docs.columns))]
     is_text = [name.lower() == "text" for name in docs.columns]
@@ -85,11 +84,7 @@ def _cut_repeats(rows: DataFrame, width: int, whole_characters: bool) -> DataFra
     blocks = Blocks(rows)
     excerpts = settle(
         blocks.revisit_with_census(
-            partial(_observe, width=width),
-            "home",
-            (width - _minimizer_bytes(width)) // 2 + 1,
-            partial(_excerpts, width=width),
-            _EXCERPTS,
+            partial(_observe, width=width), "home", partial(_excerpts, width=width), _EXCERPTS
         )
     )
     capacity = min(blocks.block_bytes, MAX_TEXT_BYTES // 4)
@@ -170,7 +165,7 @@ def _excerpts(block: int, rows: pa.RecordBatch, census: Census, width: int) -> p
             "block": np.full(len(starts), block),
             "start": starts,
             "doc_id": rows["doc_id"].fill_null(_NO_DOCUMENT).take(texts.owners(starts)),
-            "text": texts.excerpts(starts, ends - starts + width - 1).to_arrow(),
+            "text": texts.excerpts(starts, ends + width - 1),
         }
     )
 
@@ -221,7 +216,7 @@ def _mark_repeats(excerpts: pa.Table, width: int) -> Iterator[pa.RecordBatch]:
             np.append(firsts, len(starts)),
             starts,
             starts + width,
-            window=texts.excerpts(starts[firsts], np.full(len(firsts), width)).to_arrow(),
+            window=texts.excerpts(starts[firsts], starts[firsts] + width),
             doc_id=doc_ids[standing[firsts]],
         )
 

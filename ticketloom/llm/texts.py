@@ -52,9 +52,10 @@ class Texts:
         """The texts with every byte replaced through a table of 256."""
         return Texts(np.frombuffer(self.data.tobytes().translate(table), np.uint8), self.offsets)
 
-    def excerpts(self, starts: np.ndarray, lengths: np.ndarray) -> "Texts":
-        """Stretches of ``data`` as texts of their own."""
-        return Texts(self.data[ranges(starts, lengths)], offsets_of(lengths))
+    def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+        """Stretches of ``data``, which may overlap, as a column."""
+        data, stretches = self.data.tobytes(), zip(starts.tolist(), ends.tolist())
+        return pa.array([data[start:end] for start, end in stretches], pa.binary())
 
     def owners(self, positions: np.ndarray) -> np.ndarray:
         """The text that each position of ``data`` lies in."""
@@ -63,7 +64,8 @@ class Texts:
     def windows(self, width: int, stride: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Windows that cover all texts, a few thousand at a time: their texts, and their bytes.
 
-        Every text has at least one. It begins a byte early, and what lies outside the text is blank.
+        Every text has at least one. It begins a byte early, and what lies outside the text is
+        blank.
         """
         counts = self.lengths // stride + 1
         owners = np.repeat(np.arange(len(self)), counts)
@@ -121,13 +123,6 @@ def eight_bytes_from(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
 
-def scrambled(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finalizer: a one-to-one map in which every bit affects every other."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
-
-
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """An Arrow column whose row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -51,9 +51,9 @@ def fit_toxicity(
     """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
     The fit sees a random sample of whole texts: for each label at most ``sample_rows`` rows and
-    ``sample_bytes`` bytes. Null ids and null labels are ignored, repeated rows count once, and an id
-    with both labels is toxic. Without examples of both kinds, every text gets the same score, about
-    the share of toxic examples; without any, that is below one half.
+    ``sample_bytes`` bytes. Null ids and null labels are ignored, repeated rows count once, and an
+    id with both labels is toxic. Without examples of both kinds, every text gets the same score,
+    about the share of toxic examples; without any, that is below one half.
     """
     sample = _sample(docs, labels, sample_rows, sample_bytes)
     texts, is_toxic = values_of(sample, "text"), values_of(sample, "toxic") == 1
@@ -78,9 +78,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row: ``doc_id``, a ``score`` from 0 to 1, ``predicted`` and ``n_toxic_windows``.
 
-    ``predicted`` is 1 from a score of 0.5 on. Only the text counts, all of it; a null text is scored
-    like an empty one, which has no hit. Null and repeated ids are passed on. An empty table gives no
-    rows.
+    ``predicted`` is 1 from a score of 0.5 on. Only the text counts, all of it; a null text is
+    scored like an empty one, which has no hit. Null and repeated ids are passed on. An empty table
+    gives no rows.
     """
 
     def compress_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
