@@ -39,7 +39,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
 def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     """For each sorted suffix, the bytes it shares with the one before, counted up to ``limit``.
 
-    The suffixes that begin with one string form an interval. Round ``k`` holds intervals of strings
+    The suffixes that begin with one string form an interval. Level ``k`` holds intervals of strings
     with ``k + 1`` bytes; where one ends at a border that no shorter string has drawn, the common
     prefix is ``k``. Only those intervals are extended by a further byte to the left.
     """
