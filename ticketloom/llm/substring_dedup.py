@@ -7,20 +7,29 @@ One index of a whole corpus fits nowhere, so the work is dealt out without losin
 2. The other windows travel, as whole excerpts, to the place where their minimizer was first seen.
 3. There a suffix array and its Burrows-Wheeler transform are built. Interval expansion up to
    ``min_bytes`` groups the equal windows, and all but those of the earliest document are marked.
-4. A place that draws too many excerpts is indexed in parts. Each part reports the windows it let
-   stand, once each, and the earliest document among the parts keeps them.
+4. A place that draws too many excerpts is indexed in parts. Each part deals the windows that it let
+   stand into as many contests, by their hash, where the earliest document of all parts wins.
 """
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketloom.functions.arrays import groups_of, scrambled, values_of
+from ticketloom.functions.arrays import (
+    batch_from_bytes,
+    batch_to_bytes,
+    groups_of,
+    runs_of,
+    scrambled,
+    values_of,
+)
 from ticketloom.llm.blocks import Blocks, Census
 from ticketloom.llm.bwt import MAX_TEXT_BYTES, common_prefixes, suffix_array
 from ticketloom.llm.corpus import columns_of, settle, split_heavy, text_bytes
@@ -41,7 +50,8 @@ _SHARED_INDEX_BYTES = 1 << 16
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
 _EXCERPTS = "home long, block long, start long, doc_id long, text binary"
-_MARKS = "blocks array<long>, starts array<long>, ends array<long>, window binary, doc_id long"
+_SPANS = "block long, starts array<long>, ends array<long>"
+_MARKS = f"{_SPANS}, contest long, entries binary"
 _REMOVED = "n_bytes long, spans array<struct<start: long, end: long>>"
 
 
@@ -92,11 +102,9 @@ def _cut_repeats(rows: DataFrame, width: int, whole_characters: bool) -> DataFra
     together = dealt.repartition("home", "part").sortWithinPartitions("home", "part")
     marks = settle(together.mapInArrow(partial(_index_places, width=width), _MARKS))
 
-    earliest = F.min("doc_id").over(Window.partitionBy("window"))
-    contested = marks.where("window IS NOT NULL").withColumn("earliest", earliest)
-    lost = contested.where("doc_id > earliest").drop("earliest")
-    spans = marks.where("window IS NULL").unionByName(lost)
-    spans = spans.selectExpr("inline(arrays_zip(blocks, starts, ends)) AS (block, start, end)")
+    contests = marks.where("contest IS NOT NULL").select("contest", "entries").groupBy("contest")
+    lost = contests.applyInArrow(lambda entries: _lost_windows(entries, width), _SPANS)
+    spans = marks.where("contest IS NULL").select(lost.columns).union(lost)
     schema = StructType(rows.schema.fields + StructType.fromDDL(_REMOVED).fields)
     return blocks.revisit(spans, partial(_cut, whole_characters=whole_characters), schema)
 
@@ -171,60 +179,108 @@ def _excerpts(block: int, rows: pa.RecordBatch, census: Census, width: int) -> p
 
 
 def _index_places(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    places, gathered = [], 0
-    for place in groups_of(batches, ["home", "part"]):
+    """The repeated spans by block, and the entries that split places send to their contests."""
+    for excerpts in _sharing_an_index(groups_of(batches, ["home", "part"])):
+        index = _Index(excerpts, width)
+        marks = [index.repeated_spans(), index.contest_entries()]
+        yield from pa.concat_tables(marks, promote_options="default").to_batches()
+
+
+def _sharing_an_index(places: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    together, gathered = [], 0
+    for place in places:
         size = sum(chunk.total_values_length for chunk in place["text"].chunks)
-        if places and gathered + size > _SHARED_INDEX_BYTES:
-            yield from _mark_repeats(pa.concat_tables(places), width)
-            places, gathered = [], 0
-        places.append(place)
+        if together and gathered + size > _SHARED_INDEX_BYTES:
+            yield pa.concat_tables(together)
+            together, gathered = [], 0
+        together.append(place)
         gathered += size
-    if places:
-        yield from _mark_repeats(pa.concat_tables(places), width)
-
-
-def _mark_repeats(excerpts: pa.Table, width: int) -> Iterator[pa.RecordBatch]:
-    """Index the excerpts. Yields their repeated spans, then the windows that parts may contest."""
-    texts = Texts.of(excerpts["text"])
-    suffixes = suffix_array(texts.data, width)
-    strings = np.cumsum(common_prefixes(texts.data[suffixes - 1], width) < width)
-    is_window = _begins_window(texts, width)[suffixes]
-    windows, strings = suffixes[is_window], strings[is_window]
-
-    owners = np.repeat(np.arange(len(texts), dtype=np.int32), texts.lengths)
-    doc_ids, firsts = values_of(excerpts, "doc_id")[owners[windows]], run_starts(strings)
-    earliest = np.repeat(np.minimum.reduceat(doc_ids, firsts), np.diff(firsts, append=len(windows)))
-    is_repeat = doc_ids > earliest
-
-    def marks(offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray, **more) -> pa.RecordBatch:
-        shifts = (values_of(excerpts, "start") - texts.offsets[:-1])[owners[starts]]
-        blocks = values_of(excerpts, "block")[owners[starts]]
-        spans = {"blocks": blocks, "starts": starts + shifts, "ends": ends + shifts}
-        return pa.record_batch({key: list_array(offsets, spans[key]) for key in spans} | more)
-
-    repeats = np.zeros(len(texts.data), dtype=bool)
-    repeats[windows[is_repeat]] = True
-    starts, ends = np.flatnonzero(np.diff(repeats, prepend=False)).reshape(-1, 2).T
-    settled = {"window": pa.nulls(1, pa.binary()), "doc_id": pa.nulls(1, pa.int64())}
-    yield marks(np.array([0, len(starts)]), starts, ends + width - 1, **settled)
-
-    is_split = values_of(excerpts, "parts") > 1
-    if is_split.any():
-        standing = np.flatnonzero(is_split[owners[windows]] & ~is_repeat)
-        starts, firsts = windows[standing], run_starts(strings[standing])
-        yield marks(
-            np.append(firsts, len(starts)),
-            starts,
-            starts + width,
-            window=texts.excerpts(starts[firsts], starts[firsts] + width),
-            doc_id=doc_ids[standing[firsts]],
+    if together:
+        yield pa.concat_tables(together)
+
+
+class _Index:
+    """The windows of some excerpts in suffix order, with a number for each distinct string."""
+
+    def __init__(self, excerpts: pa.Table, width: int) -> None:
+        self.excerpts, self.width, self.texts = excerpts, width, Texts.of(excerpts["text"])
+        suffixes = suffix_array(self.texts.data, width)
+        shared = common_prefixes(self.texts.data[suffixes - 1], width)
+        is_window = _begins_window(self.texts, width)[suffixes]
+        self.windows, self.strings = suffixes[is_window], np.cumsum(shared < width)[is_window]
+
+        self.owners = np.repeat(np.arange(len(excerpts), dtype=np.int32), self.texts.lengths)
+        doc_ids, firsts = self._of_excerpt("doc_id", self.windows), run_starts(self.strings)
+        copies = np.diff(firsts, append=len(doc_ids))
+        self.is_repeat = doc_ids > np.repeat(np.minimum.reduceat(doc_ids, firsts), copies)
+
+    def repeated_spans(self) -> pa.Table:
+        repeats = np.zeros(len(self.texts.data), dtype=bool)
+        repeats[self.windows[self.is_repeat]] = True
+        firsts, afters = np.flatnonzero(np.diff(repeats, prepend=False)).reshape(-1, 2).T
+        blocks, starts = self._origins(firsts)
+        return _spans_by_block(blocks, starts, starts + afters - firsts + self.width - 1)
+
+    def contest_entries(self) -> pa.Table:
+        """Each string that a split place let stand, with its document and wherever that has it."""
+        is_split = self._of_excerpt("parts", self.windows) > 1
+        standing = np.flatnonzero(is_split & ~self.is_repeat)
+        offsets = np.append(run_starts(self.strings[standing]), len(standing))
+        blocks, starts = self._origins(self.windows[standing])
+        examples = self.windows[standing[offsets[:-1]]]
+        strings = self.texts.excerpts(examples, examples + self.width)
+        lots = np.fromiter(map(zlib.crc32, strings.to_pylist()), np.int64)
+        homes, parts = (self._of_excerpt(name, examples) for name in ("home", "parts"))
+        entries = pa.record_batch(
+            {
+                "contest": homes << 31 | lots % parts,
+                "string": strings,
+                "doc_id": self._of_excerpt("doc_id", examples),
+                "blocks": list_array(offsets, blocks),
+                "starts": list_array(offsets, starts),
+            }
         )
+        contests = list(runs_of(entries.sort_by("contest"), ["contest"]))
+        return pa.table(
+            {
+                "contest": pa.array([own["contest"][0] for own in contests], pa.int64()),
+                "entries": pa.array(map(batch_to_bytes, contests), pa.binary()),
+            }
+        )
+
+    def _of_excerpt(self, column: str, positions: np.ndarray) -> np.ndarray:
+        return values_of(self.excerpts, column)[self.owners[positions]]
+
+    def _origins(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The block that each position came from, and its place there."""
+        within = positions - self.texts.offsets[self.owners[positions]]
+        return self._of_excerpt("block", positions), self._of_excerpt("start", positions) + within
+
+
+def _lost_windows(contest: pa.Table, width: int) -> pa.Table:
+    """The windows whose string another part has found in an earlier document."""
+    entries = pa.concat_batches(list(map(batch_from_bytes, contest["entries"])))
+    strings = entries["string"].dictionary_encode().indices.to_numpy()
+    doc_ids, earliest = values_of(entries, "doc_id"), np.full(len(entries), _NO_DOCUMENT)
+    np.minimum.at(earliest, strings, doc_ids)
+    lost = entries.filter(doc_ids > earliest[strings])
+    blocks, starts = (pc.list_flatten(lost[name]).to_numpy() for name in ("blocks", "starts"))
+    return _spans_by_block(blocks, starts, starts + width)
+
+
+def _spans_by_block(blocks: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+    order = np.argsort(blocks, kind="stable")
+    offsets = np.append(run_starts(blocks[order]), len(order))
+    spans = {"starts": list_array(offsets, starts[order]), "ends": list_array(offsets, ends[order])}
+    return pa.table({"block": blocks[order[offsets[:-1]]], **spans})
 
 
 def _cut(block: int, rows: pa.RecordBatch, spans: pa.Table, whole_characters: bool) -> pa.Table:
     """Merge the spans of a block and take them out of its texts."""
-    texts, spans = Texts.of(rows["text"]), spans.sort_by("start")
-    starts, ends = values_of(spans, "start"), values_of(spans, "end")
+    texts = Texts.of(rows["text"])
+    starts, ends = (pc.list_flatten(spans[name]).to_numpy() for name in ("starts", "ends"))
+    order = np.argsort(starts)
+    starts, ends = starts[order], ends[order]
     owners = texts.owners(starts)
     if whole_characters:
         continues = np.append(texts.data & 0xC0 == 0x80, False)
