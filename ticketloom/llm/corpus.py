@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ticketloom.operators.skew import lookup
 from ticketloom.runtime import materialize
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _changing_cleanup = threading.Lock()
 
@@ -23,8 +24,19 @@ def held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0).alias("held_out")
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to two megabytes, unless it has a limit of its own.
+
+    By default a batch of documents is ten times that or more, and every task holds several copies
+    of it outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, str(2 << 20))
+
+
 def text_bytes(docs: DataFrame, *more: Column | str) -> DataFrame:
     """``doc_id``, the ``text`` as UTF-8 bytes with null as empty, and any further columns."""
+    keep_batches_small(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketloom.functions.arrays import values_of
-from ticketloom.llm.corpus import text_bytes
+from ticketloom.llm.corpus import keep_batches_small, text_bytes
 from ticketloom.llm.texts import LETTERS_ONLY, Texts, by_bytes, list_array, offsets_of, run_starts
 
 UNDETERMINED = "und"
@@ -116,6 +116,7 @@ def keep_identified(
 def _with_languages(
     rows: DataFrame, text: str, model: LanguageModel, settings: MixtureSettings, keep_text: bool
 ) -> DataFrame:
+    keep_batches_small(rows.sparkSession)
     languages, evidence = model.languages, rows.sparkSession.sparkContext.broadcast(model.evidence)
     rows = rows.withColumn(text, F.col(text).cast("string")).withColumnRenamed(text, "text")
     carried = [field for field in rows.schema if keep_text or field.name != "text"]

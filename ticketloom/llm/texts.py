@@ -93,11 +93,19 @@ def slices_of(weights: np.ndarray, limit: int) -> Iterator[slice]:
 def by_bytes(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the size of their ``text``, which bounds the arrays that a task derives."""
+    """Regroup rows by the size of their ``text``, which bounds the arrays that a task derives."""
+    gathered, gathered_bytes = [], 0
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for rows in slices_of(np.maximum(sizes, LEAST_ROW_BYTES), limit):
-            yield batch[rows]
+        sizes = np.maximum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), LEAST_ROW_BYTES)
+        for rows in slices_of(sizes, limit // 8):
+            size = int(sizes[rows].sum())
+            if gathered and gathered_bytes + size > limit:
+                yield pa.concat_batches(gathered)
+                gathered, gathered_bytes = [], 0
+            gathered.append(batch[rows])
+            gathered_bytes += size
+    if gathered:
+        yield pa.concat_batches(gathered)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
