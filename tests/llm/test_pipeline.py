@@ -1,12 +1,11 @@
 """Every stage of the corpus pipeline takes effect, on odd and on empty tables as well."""
 
-from pyspark.sql import functions as F
-
 import corpus_pipeline
 from tests.llm.support import assert_columns_survive, documents, edited, odd_rows, prose
 
 
-def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path):
+def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path, configure):
+    configure("spark.sql.session.timeZone", "Europe/Paris")
     clean = {number: prose(number, 200, ("ka", "br")[number % 2]) for number in range(20)}
     planted = {
         30: "404 - 500",
@@ -18,7 +17,8 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path):
     rows = [*clean.items(), *planted.items(), *odd_rows()]
     labels = [("ka", "br")[number % 2] if number < 20 else None for number in range(len(rows))]
     docs = documents(spark, rows, lang=labels)
-    docs = docs.select(F.length("text").cast("long").alias("n_chars"), "*")
+    nested = "map(1, array(current_timestamp())) AS fetched"
+    docs = docs.selectExpr("bigint(length(text)) AS n_chars", nested, "*")
 
     gone = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketloom.functions.arrays import batch_to_bytes, scrambled, values_of
-from ticketloom.llm.corpus import settle
+from ticketloom.llm.corpus import arrow_schema, settle
 from ticketloom.llm.texts import SLICE_BYTES, Texts, by_bytes, run_starts
 
 BLOCK_BYTES_SETTING = "spark.ticketloom.blockBytes"
@@ -78,9 +78,11 @@ class Blocks:
         schema: StructType | str,
     ) -> DataFrame:
         """Call ``visit(block, its rows, its notes)`` for every block; ``notes`` has a ``block``."""
+        returned = arrow_schema(schema)
 
         def visit_block(block: pa.Table, its_notes: pa.Table) -> pa.Table:
-            return visit(block["block"][0].as_py(), _unpack(block["content"][0]), its_notes)
+            rows = _unpack(block["content"][0])
+            return visit(block["block"][0].as_py(), rows, its_notes).cast(returned)
 
         together = self._blocks.groupBy("block").cogroup(notes.groupBy("block"))
         return together.applyInArrow(visit_block, schema)

@@ -3,8 +3,11 @@
 import threading
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ticketloom.operators.skew import lookup
 from ticketloom.runtime import materialize
@@ -51,6 +54,11 @@ def columns_of(rows: DataFrame) -> list[Column]:
     return [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
 
 
+def arrow_schema(schema: StructType | str) -> pa.Schema:
+    """What a grouped Arrow function must return. Timestamps arrive in another zone than this."""
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+
 def rows_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are chosen, one row per pair."""
     identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash())

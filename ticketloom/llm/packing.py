@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from ticketloom.functions.arrays import values_of
 from ticketloom.llm.bin_search import best_fit_decreasing, improve_by_swaps
-from ticketloom.llm.corpus import columns_of, settle, text_bytes
+from ticketloom.llm.corpus import arrow_schema, columns_of, settle, text_bytes
 from ticketloom.llm.texts import Texts, by_bytes, offsets_of, ranges, run_starts
 from ticketloom.llm.tokenizing import ID_TYPE, library_encoder
 
@@ -62,6 +62,8 @@ def pack(
     n_pieces, n_fitting = stored.agg(F.count("*"), F.count_if(length.between(1, capacity))).first()
     if n_fitting < n_pieces:
         raise ValueError(f"{n_pieces - n_fitting} pieces have no length from 1 to {capacity}")
+    schema = StructType([stored.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
+    returned = arrow_schema(schema)
 
     def search(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("position")
@@ -75,13 +77,12 @@ def pack(
                 "sequence_id": rows["search"][0].as_py() << 32 | bins,
                 "offset": before - before[run_starts(bins)][bins],
             }
-        )
+        ).cast(returned)
 
     # Positions in a checkpoint are the same whenever a task is run again.
     numbered = stored.withColumn("position", F.monotonically_increasing_id())
     n_searches = n_pieces // pieces_per_search + 1
     dealt = numbered.withColumn("search", F.pmod(F.xxhash64("position"), F.lit(n_searches)))
-    schema = StructType([stored.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
     packed = dealt.repartition(4 * n_searches, "search").groupBy("search")
     return packed.applyInArrow(search, schema).select("piece.*", "sequence_id", "offset")
 
