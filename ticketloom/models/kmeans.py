@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticketloom.functions.arrays import stack, values_of
+from ticketloom.functions.arrays import in_blocks, stack, values_of
 from ticketloom.functions.distances import squared_distances
 from ticketloom.operators.points import Pass, Points, draw_weighted
 
@@ -94,21 +94,26 @@ def _one_more_centre(
     return [trials[start * n_trials + best] for start, best in enumerate(costs.argmin(axis=1))]
 
 
-def _sums(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Per centre, over the points nearest to it: their sum, their weight and their cost."""
-    squared = squared_distances(centres, vectors)
-    membership = (squared.argmin(axis=0) == np.arange(len(centres))[:, None]) * weights
-    cost = np.einsum("ij,ij->i", membership, squared)
-    return np.column_stack([membership @ vectors, membership.sum(axis=1), cost])
-
-
 def _sum_all(over_all: Pass, candidates: list[np.ndarray]) -> list[np.ndarray]:
+    """Per start and centre, over the points nearest to it: their sum, weight and cost."""
+    centres, ends = np.vstack(candidates), np.cumsum(list(map(len, candidates)))[:-1]
+
     def contribution(batch: pa.RecordBatch) -> np.ndarray:
-        vectors, weights = stack(batch["vector"]), values_of(batch, "copies").astype(float)
-        return np.vstack([_sums(vectors, weights, centres) for centres in candidates])
+        return sum(of_block(batch[block]) for block in in_blocks(batch.num_rows, 1024))
+
+    def of_block(rows: pa.RecordBatch) -> np.ndarray:
+        vectors = stack(rows["vector"])
+        squared = squared_distances(centres, vectors)
+        is_nearest = np.vstack(list(map(_is_least, np.split(squared, ends))))
+        weights = is_nearest * values_of(rows, "copies").astype(float)
+        cost = np.einsum("ij,ij->i", weights, squared)
+        return np.column_stack([weights @ vectors, weights.sum(axis=1), cost])
+
+    return np.split(over_all(contribution), ends)
+
 
-    ends = np.cumsum([len(centres) for centres in candidates])
-    return np.split(over_all(contribution), ends[:-1])
+def _is_least(squared: np.ndarray) -> np.ndarray:
+    return squared.argmin(axis=0) == np.arange(len(squared))[:, None]
 
 
 def _step(

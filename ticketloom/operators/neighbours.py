@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Accumulator
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -85,7 +85,8 @@ def nearest_points(
         partial(_with_reach, k=k, compared=compared),
         "id string, vector array<double>, reach double",
     )
-    return _ranked(index.search(bounded, partial(_closest, k=k, compared=compared), _FOUND), k)
+    found = index.search(bounded, partial(_closest, k=k, compared=compared), _FOUND)
+    return _ranked(found, k, F.row_number())
 
 
 def _nearest_in_forest(queries: Points, targets: Points, k: int, recall: float) -> DataFrame:
@@ -112,7 +113,8 @@ def _nearest_in_forest(queries: Points, targets: Points, k: int, recall: float)
     )
     placed = both.select("*", F.posexplode(cells_of("vector")).alias("tree", "cell"))
     found = spread(placed, "tree", "cell").groupBy("tree", "cell").applyInArrow(compare, _FOUND)
-    ranked = materialize(_ranked(found.distinct(), k))
+    # A neighbour that several trees found has one dense rank, so no further shuffle is needed.
+    ranked = materialize(_ranked(found, k, F.dense_rank()).distinct())
 
     # A query whose cells hold too few targets is answered exactly.
     served = ranked.where(F.col("neighbour_rank") == min(k, targets.size)).select("id")
@@ -143,9 +145,9 @@ def _locate(forest: list[Cells], vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([tree.locate(vectors) for tree in forest])
 
 
-def _ranked(found: DataFrame, k: int) -> DataFrame:
+def _ranked(found: DataFrame, k: int, rank: Column) -> DataFrame:
     closest_first = Window.partitionBy("id").orderBy("tie_class", "neighbour_id")
-    ranked = found.withColumn("neighbour_rank", F.row_number().over(closest_first))
+    ranked = found.withColumn("neighbour_rank", rank.over(closest_first))
     return ranked.where(F.col("neighbour_rank") <= k).drop("tie_class")
 
 
