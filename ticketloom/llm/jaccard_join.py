@@ -229,22 +229,22 @@ def _necessary_visits(residents: DataFrame) -> DataFrame:
         "struct(group_size, group) AS standing",
         "struct(node, size, group) AS member",
     ).withColumn("is_short", F.expr("place < short_prefix"))
-    parties = postings.groupBy("token", "tile", "standing", "is_short").agg(
-        F.collect_list("member").alias("members")
+    parties = postings.groupBy("token", "tile", "standing", "is_short")
+    parties = settle(parties.agg(F.collect_list("member").alias("members")))
+    tokens = parties.groupBy("token").agg(
+        F.max("standing").alias("highest"),
+        F.expr("any(is_short) AND min(tile) < max(tile) AND min(standing) < max(standing) AS open"),
     )
-    contested = parties.selectExpr(
-        "*",
-        "max(standing) OVER (PARTITION BY token) AS highest",
-        "min(standing) OVER (PARTITION BY token) AS lowest",
-        "min(tile) OVER (PARTITION BY token) < max(tile) OVER (PARTITION BY token) AS is_spread",
-    )
-    contested = settle(contested.where("is_spread AND lowest < highest"))
-    hosts = contested.groupBy("token", F.col("tile").alias("host")).agg(
-        F.max("standing").alias("any_host"),
-        F.max(F.when(F.col("is_short"), F.col("standing"))).alias("short_host"),
-    )
-    trips = contested.where("standing < highest").join(hosts, "token")
-    trips = trips.where("tile != host AND standing < if(is_short, any_host, short_host)")
+    open_tokens = tokens.where("open").drop("open")
+    parties = settle(lookup(parties, open_tokens, ["token"], ["tile", "standing"], "inner"))
+
+    # Per tile, the highest standing that a visitor can meet, by whether its token is a short one.
+    hosts = parties.withColumn("is_short", F.expr("explode(array(true, NOT is_short))"))
+    hosts = hosts.groupBy("token", "is_short", F.col("tile").alias("host"))
+    hosts = hosts.agg(F.max("standing").alias("host_standing"))
+    travellers = parties.where("standing < highest")
+    trips = lookup(travellers, hosts, ["token", "is_short"], ["tile", "standing"], "inner")
+    trips = trips.where("tile != host AND standing < host_standing")
     return trips.selectExpr("inline(members)", "host AS tile").distinct()
 
 
