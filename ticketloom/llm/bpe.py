@@ -6,12 +6,12 @@ the backtracking encoder, and decoding copies bytes out of an offset table.
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
@@ -20,6 +20,9 @@ from ticketloom.llm.corpus import text_bytes
 from ticketloom.llm.texts import Texts, by_bytes, list_array, offsets_of, slices_of
 from ticketloom.llm.tokenizing import BYTE_LETTERS, MemoizedEncoder, steps_of
 
+Batches = Iterator[pa.RecordBatch]
+
+_ENCODED = "doc_id long, ids array<int>"
 _BYTE_OF = {letter: byte for byte, letter in enumerate(BYTE_LETTERS)}
 _IDS_PER_SLICE = 1 << 20
 
@@ -31,10 +34,36 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     padded, but the string of a special token becomes that token. A null or empty text has no ids.
     Null and repeated document ids are passed on. An empty table gives no rows.
     """
+    return text_bytes(docs).mapInArrow(_encoding(docs.sparkSession, tokenizer), _ENCODED)
+
+
+def decode_ids(rows: DataFrame, tokenizer: str) -> DataFrame:
+    """``rows`` with the text of their ``ids`` as ``decoded``, which replaces a column of that name.
+
+    Special tokens are spelled out. Ids that are null or not in the vocabulary are skipped, a null
+    list gives an empty text, and broken UTF-8 becomes U+FFFD. A tokenizer that names no decoder has
+    its tokens joined by spaces. All this is as in the tokenizers library.
+    """
+    rows = rows.drop("decoded")
+    schema = StructType(list(rows.schema)).add("decoded", "string")
+    return rows.mapInArrow(_decoding(rows.sparkSession, tokenizer), schema)
+
+
+def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``decode_ids`` of ``encode_texts``, in one Python worker per task instead of two."""
+    encode, decode = (step(docs.sparkSession, tokenizer) for step in (_encoding, _decoding))
+
+    def there_and_back(batches: Batches) -> Batches:
+        return decode(encode(batches))
+
+    return text_bytes(docs).mapInArrow(there_and_back, f"{_ENCODED}, decoded string")
+
+
+def _encoding(spark: SparkSession, tokenizer: str) -> Callable[[Batches], Batches]:
     _require_byte_level_bpe(json.loads(tokenizer))
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    definition = spark.sparkContext.broadcast(tokenizer)
 
-    def backtrack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def backtrack(batches: Batches) -> Batches:
         encode = None
         for rows in by_bytes(batches):
             encode = encode or _backtracking_encoder(definition.value)
@@ -42,28 +71,21 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
             ids = list_array(offsets, ids.view(np.int32))
             yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
 
-    return text_bytes(docs).mapInArrow(backtrack, "doc_id long, ids array<int>")
-
+    return backtrack
 
-def decode_ids(rows: DataFrame, tokenizer: str) -> DataFrame:
-    """``rows`` with the text of their ``ids`` as ``decoded``, which replaces a column of that name.
 
-    Special tokens are spelled out. Ids that are null or not in the vocabulary are skipped, a null
-    list gives an empty text, and broken UTF-8 becomes U+FFFD. A tokenizer that names no decoder has
-    its tokens joined by spaces. All this is as in the tokenizers library.
-    """
+def _decoding(spark: SparkSession, tokenizer: str) -> Callable[[Batches], Batches]:
     table, separator = _offset_table(json.loads(tokenizer))
-    shared = rows.sparkSession.sparkContext.broadcast(table)
-    rows = rows.drop("decoded")
+    shared = spark.sparkContext.broadcast(table)
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Batches) -> Batches:
         for batch in batches:
             counts = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy()
             for some in slices_of(counts, _IDS_PER_SLICE):
                 texts = _decode(batch["ids"][some], counts[some], shared.value, separator)
                 yield batch[some].append_column("decoded", texts)
 
-    return rows.mapInArrow(look_up, StructType(list(rows.schema)).add("decoded", "string"))
+    return look_up
 
 
 def _require_byte_level_bpe(config: dict) -> None:

@@ -6,7 +6,7 @@ Each returns a report that is easy to store and compare: digests stand in for lo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.llm.bpe import decode_ids, encode_texts
+from ticketloom.llm.bpe import round_trip
 from ticketloom.llm.corpus import held_out, read_corpus_table
 from ticketloom.llm.curve_search import nearest_neighbours
 from ticketloom.llm.exact_dedup import exact_duplicates
@@ -70,9 +70,7 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, *, tokenizer_file: str = WORD_TOKENIZER
 ) -> DataFrame:
     """Encode every document and decode it again; reports its token count and digests of both."""
-    tokenizer = read_tokenizer(tokenizer_file)
-    decoded = decode_ids(encode_texts(read_corpus_table(spark, data_dir), tokenizer), tokenizer)
-    return decoded.select(
+    return round_trip(read_corpus_table(spark, data_dir), read_tokenizer(tokenizer_file)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
