@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.functions.arrays import values_of
+from ticketloom.functions.numeric import hash_fraction
 from ticketloom.llm.corpus import text_bytes, text_hash
 from ticketloom.llm.dictionaries import DictionaryPair, train_pair
 from ticketloom.llm.texts import Texts, by_bytes, offsets_of, run_starts
+from ticketloom.runtime import materialize
 
 SAMPLE_ROWS = 4_000
 SAMPLE_BYTES = 8 << 20
@@ -100,8 +102,14 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -
     known = known.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts, identity = text_bytes(docs, text_hash()), ["doc_id", "text_hash"]
     sizes = texts.select(*identity, F.length("text").alias("size")).distinct()
-    shuffled = Window.partitionBy("toxic").orderBy(F.xxhash64(*identity))
-    drawn = sizes.where(F.col("size") <= max_bytes).join(known, "doc_id")
+    eligible = materialize(sizes.where(F.col("size") <= max_bytes).join(known, "doc_id"))
+
+    # This filter all but certainly passes enough rows, and bounds what is ranked in one task.
+    n_ordinary, n_toxic = eligible.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first()
+    luck = hash_fraction(F.struct(*identity), seed=0)
+    n_alike = F.when(F.col("toxic") == 1, n_toxic).otherwise(n_ordinary)
+    drawn = eligible.where(luck * n_alike <= 1.1 * max_rows + 100)
+    shuffled = Window.partitionBy("toxic").orderBy(luck)
     drawn = drawn.withColumn("draw", F.row_number().over(shuffled)).where(F.col("draw") <= max_rows)
     drawn = drawn.withColumn("size", F.sum("size").over(shuffled)).where(F.col("size") <= max_bytes)
     examples = texts.join(F.broadcast(drawn), identity).dropDuplicates(identity)
