@@ -209,7 +209,9 @@ def _reworded(notices: DataFrame) -> DataFrame:
 
 def _unlicensed(docs: DataFrame, templates: DataFrame, n_rows: int) -> DataFrame:
     """Examples of ``unknown``: random paragraphs that hold under half of every notice."""
-    some_docs = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id", "text")).limit(n_rows)
+    luck = F.xxhash64("doc_id")
+    luckiest = docs.select(luck.alias("luck")).orderBy("luck").limit(n_rows)
+    some_docs = docs.where(luck <= luckiest.agg(F.max("luck")).first()[0])
     some = _paragraphs(some_docs).orderBy(F.xxhash64("paragraph")).limit(n_rows)
     all_notices = templates.agg(F.flatten(F.collect_list("notices"))).scalar()
     unlike = some.withColumns({"grams": _content_grams(), "notices": all_notices})
