@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import assert_columns_survive, bag, documents, odd_rows, prose, sql_result
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 from ticketloom.llm import jobs
 from ticketloom.llm.definitions import EXACT_DUPLICATES_SQL
 from ticketloom.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from ticketloom.runtime import MAX_GROUP_ROWS_SETTING
 
 
 def expected(rows, pick):
@@ -42,6 +43,17 @@ def test_groups_that_span_ranges_and_odd_rows(spark, tiny_tasks, keep, pick):
     assert bag(found, "*") == bag(expected(rows, pick))
 
 
+@pytest.mark.parametrize("stretch_rows", [1, 7])
+def test_a_range_is_compared_in_stretches_and_many_edges_are_not_broadcast(
+    spark, configure, stretch_rows
+):
+    configure(MAX_GROUP_ROWS_SETTING, stretch_rows)
+    rows = crowded_rows() + odd_rows()
+    found = exact_duplicates(documents(spark, rows), keep="largest")
+    assert "Broadcast" not in plan_of(found)
+    assert bag(found, "*") == bag(expected(rows, max))
+
+
 def test_no_checksum_decides_equality(spark, tiny_tasks, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.lit(0).cast("long"))
     rows = crowded_rows()

@@ -6,17 +6,19 @@ to each other, and each text is compared in full with the one before it. No hash
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
+from itertools import chain
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.llm.corpus import rows_among, settle, text_bytes, text_hash
-from ticketloom.llm.texts import LOWER_CASE, Texts, by_bytes
+from ticketloom.llm.texts import LEAST_ROW_BYTES, LOWER_CASE, SLICE_BYTES, Texts, by_bytes
+from ticketloom.runtime import broadcast_if_small, materialize, max_group_rows
 
 Keep = Literal["smallest", "largest"]
 
@@ -67,9 +69,11 @@ def _verdicts(docs: DataFrame, fold_case: bool, keep: Keep) -> DataFrame:
     )
     in_ranges = keyed.repartitionByRange("leading", "checksum", "doc_id", "origin")
     ordered = in_ranges.sortWithinPartitions("leading", "checksum", "text", *preference)
-    runs = settle(ordered.drop("leading", "origin").mapInArrow(_compare_neighbours, _RUNS))
+    numbered = ordered.withColumn("position", F.monotonically_increasing_id())
+    compare = partial(_compare_neighbours, stretch_rows=max_group_rows(docs.sparkSession))
+    runs = settle(numbered.drop("leading", "origin").mapInArrow(compare, _RUNS))
 
-    # Only the runs at the two edges of a range can go on in another, so these are few.
+    # Only the runs at the two edges of a stretch can go on in another, so these are few.
     same_text = Window.partitionBy("edge_text")
     best_first = same_text.orderBy(*preference, "edge")
     whole_group = F.struct(
@@ -77,8 +81,10 @@ def _verdicts(docs: DataFrame, fold_case: bool, keep: Keep) -> DataFrame:
         F.sum("group_size").over(same_text).alias("group_size"),
         (F.row_number().over(best_first) == 1).alias("kept"),
     )
-    edges = runs.where("edge_text IS NOT NULL").select("edge", whole_group.alias("whole"))
-    return runs.join(F.broadcast(edges), "edge", "left").selectExpr(
+    heads = runs.where("edge_text IS NOT NULL")
+    edges = materialize(heads.select("edge", whole_group.alias("whole")))
+    outer = runs.where("edge IS NOT NULL").join(broadcast_if_small(edges, edges.count()), "edge")
+    return outer.unionByName(runs.where("edge IS NULL"), allowMissingColumns=True).selectExpr(
         "doc_id",
         "coalesce(whole.keep_id, keep_id) AS keep_id",
         "coalesce(whole.group_size, group_size) AS group_size",
@@ -94,12 +100,21 @@ def _fold_case(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows.set_column(rows.schema.get_field_index("text"), "text", lowered)
 
 
-def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find the runs of equal texts in one sorted range. Texts stream by; only ids are held."""
+def _compare_neighbours(
+    batches: Iterator[pa.RecordBatch], stretch_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Find the runs of equal texts in a sorted range of any size, one stretch after the other."""
+    slices = by_bytes(batches, min(SLICE_BYTES, stretch_rows * LEAST_ROW_BYTES))
+    for first in slices:
+        yield _next_stretch(chain([first], slices), stretch_rows)
+
+
+def _next_stretch(slices: Iterator[pa.RecordBatch], n_rows: int) -> pa.RecordBatch:
+    """The runs in as many slices as make up ``n_rows``. Texts stream by; only ids are held."""
     identities, begins_run, digests = [], [], []
     low_edge, high_edge = {}, {}
     previous = first_checksum = last_checksum = None
-    for rows in by_bytes(batches):
+    for rows in slices:
         texts = rows["text"]
         differs = pc.not_equal(texts[1:], texts[:-1]).to_numpy(zero_copy_only=False)
         is_head = np.append(texts[0].as_py() != previous, differs)
@@ -114,10 +129,12 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         previous = texts[-1].as_py()
         begins_run.append(is_head)
         # Taking the ids copies them, which lets go of the batch that the texts came in.
-        identities.append(rows.select(["doc_id", "text_hash"]).take(np.arange(len(rows))))
-    if identities:
-        members = pa.concat_batches(identities)
-        yield _describe_runs(members, np.concatenate(begins_run), digests, low_edge | high_edge)
+        identities.append(rows.drop_columns(["text", "checksum"]).take(np.arange(len(rows))))
+        n_rows -= len(rows)
+        if n_rows <= 0:
+            break
+    members = pa.concat_batches(identities)
+    return _describe_runs(members, np.concatenate(begins_run), digests, low_edge | high_edge)
 
 
 def _describe_runs(
@@ -134,7 +151,7 @@ def _describe_runs(
             "group_size": np.diff(heads, append=len(run))[run],
             "kept": is_head,
             "text_sha256": pa.array(digests).take(run),
-            "edge": pa.array(TaskContext.get().partitionId() << 32 | edge, mask=is_inner),
+            "edge": members["position"].take(pa.array(heads[run], mask=is_inner)),
             "edge_text": edge_texts.take(pa.array(edge, mask=is_inner | ~is_head)),
         }
     )
