@@ -48,6 +48,12 @@ def test_written_shards_hold_all_odd_and_repeated_rows_within_the_limit(spark, t
         write_shards(docs.limit(1), f"{tmp_path}/shards")
 
 
+def test_rows_without_text_cannot_crowd_one_shard(spark):
+    rows = [(None, None)] * 200 + [(n, "") for n in range(200)]
+    sizes = bag(assign_shards(documents(spark, rows), max_bytes=25), "shard")
+    assert sizes.total() == len(rows) and max(sizes.values()) <= 25
+
+
 def test_the_job_lists_every_document(spark, small_dir):
     report = jobs.hash_shards(spark, small_dir, max_bytes=100_000).toArrow().to_pandas()
     assert sorted(report.doc_id) == list(range(200))

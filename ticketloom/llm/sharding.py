@@ -40,10 +40,11 @@ def assign_shards(docs: DataFrame, *, max_bytes: int = SHARD_BYTES) -> DataFrame
     """``docs`` with the name of each row's ``shard``, which replaces a column of that name.
 
     The name is ``b`` and the bucket's prefix bits, such as ``b0110``. A shard has at most
-    ``max_bytes`` of UTF-8 text, where null counts as none; only a longer text exceeds that, in a
-    shard of its own. Rows are hashed by id and text together, so null or shared ids spread like any
-    others. No bit can part rows that repeat both. If they overflow, they fill pages such as
-    ``b0110-3-0``, numbered by input partition. An empty table gives no rows.
+    ``max_bytes`` of UTF-8 text; only a longer text exceeds that, in a shard of its own. A null or
+    empty text counts as one byte, so that the limit bounds a shard's rows too. Rows are hashed by
+    id and text together, so null or shared ids spread like any others. No bit can part rows that
+    repeat both. If they overflow, they fill pages such as ``b0110-3-0``, numbered by input
+    partition. An empty table gives no rows.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be positive")
@@ -51,7 +52,7 @@ def assign_shards(docs: DataFrame, *, max_bytes: int = SHARD_BYTES) -> DataFrame
     rows = docs.select(
         F.struct(*columns_of(docs)).alias("row"),
         F.shiftrightunsigned(F.xxhash64("doc_id", text), 1).alias("hash"),
-        F.coalesce(F.octet_length(text), F.lit(0)).alias("n_bytes"),
+        F.greatest(F.octet_length(text), F.lit(1)).alias("n_bytes"),
         F.spark_partition_id().alias("origin"),
     )
     directory = _directory(materialize(rows.drop("row")), max_bytes)
