@@ -5,6 +5,7 @@ would be many times the corpus. Here a block merges its own repeats and sends th
 arrays, so a fingerprint costs a few bytes, and a very common one arrives only once per block.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +24,7 @@ from ticketloom.llm.corpus import arrow_schema, settle
 from ticketloom.llm.texts import SLICE_BYTES, Texts, by_bytes, run_starts
 
 BLOCK_BYTES_SETTING = "spark.ticketloom.blockBytes"
+MAX_BLOCK_BYTES = 64 << 20
 
 # A block's number is that of its first row: its partition, its place there, and room for its rows.
 _ROW_BITS, _PLACE_BITS = 20, 18
@@ -56,6 +58,15 @@ class Census:
         return answers
 
 
+def block_bytes_for(n_bytes: int) -> int:
+    """The block size at which a corpus of so many bytes still fills the packs of its census.
+
+    Every block sends a pack to every bucket, and the buckets grow in number with the blocks. A pack
+    keeps a dozen fingerprints or so if blocks grow with the square root of the corpus.
+    """
+    return min(max(8 * math.isqrt(n_bytes), SLICE_BYTES), MAX_BLOCK_BYTES)
+
+
 class Blocks:
     """Rows with a binary ``text``, checkpointed as compressed blocks of a few megabytes.
 
@@ -64,12 +75,13 @@ class Blocks:
     """
 
     def __init__(self, rows: DataFrame) -> None:
-        self.block_bytes = int(rows.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(SLICE_BYTES)))
-        if not 0 < self.block_bytes <= 64 << 20:
+        self.n_bytes = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+        configured = rows.sparkSession.conf.get(BLOCK_BYTES_SETTING, None)
+        self.block_bytes = int(configured or block_bytes_for(self.n_bytes))
+        if not 0 < self.block_bytes <= MAX_BLOCK_BYTES:
             raise ValueError(f"{BLOCK_BYTES_SETTING} must be positive and at most 64 MiB")
         pack = partial(_pack, limit=self.block_bytes)
-        self._blocks = settle(rows.mapInArrow(pack, "block long, n_bytes long, content binary"))
-        self.n_bytes = self._blocks.agg(F.sum("n_bytes")).first()[0] or 0
+        self._blocks = settle(rows.mapInArrow(pack, "block long, content binary"))
 
     def revisit(
         self,
@@ -126,7 +138,6 @@ def _pack(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBa
         yield pa.record_batch(
             {
                 "block": [((partition << _PLACE_BITS) + place) << _ROW_BITS],
-                "n_bytes": [len(Texts.of(rows["text"]).data)],
                 "content": [compressor.compress(batch_to_bytes(rows))],
             }
         )
