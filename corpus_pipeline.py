@@ -5,10 +5,12 @@ columns that they were given, further ones included. An empty table passes throu
 and long texts are processed whole.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.llm.corpus import held_out, read_corpus_table
+from ticketloom.llm.corpus import held_out, read_corpus_table, written_once
 from ticketloom.llm.exact_dedup import drop_exact_duplicates
 from ticketloom.llm.jaccard_join import drop_near_duplicates
 from ticketloom.llm.jobs import packing_layout
@@ -60,11 +62,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is a Parquet table in the shared folder."""
-    docs, folder = read_corpus_table(spark, sf_dir), new_shared_path(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is a Parquet table under ``folder``.
+
+    A stage that is already complete there is not run again, so a stopped run can be resumed, and
+    other input needs another folder. The default is a new one inside the shared folder.
+    """
+    docs, folder = read_corpus_table(spark, sf_dir), folder or new_shared_path(spark, "corpus")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        docs = written_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
     return docs

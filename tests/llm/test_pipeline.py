@@ -1,5 +1,7 @@
 """Every stage of the corpus pipeline takes effect, on odd and on empty tables as well."""
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import assert_columns_survive, documents, edited, odd_rows, prose
 
@@ -43,3 +45,22 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path, configure):
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, [], lang=[]).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_with_the_stage_that_it_did_not_finish(spark, tmp_path, monkeypatch):
+    def run_with(**conditions):
+        stages = [(name, stage_for(condition)) for name, condition in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, str(tmp_path), folder=f"{tmp_path}/stages")
+
+    def stage_for(condition):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    documents(spark, [(n, prose(n)) for n in range(6)]).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    stop = "if(doc_id = 4, raise_error('the job was stopped'), true)"
+    with pytest.raises(Exception, match="the job was stopped"):
+        run_with(first="doc_id > 1", second=stop)
+    resumed = run_with(first=stop, second="doc_id < 5")
+    assert sorted(row.doc_id for row in resumed.collect()) == [2, 3, 4]

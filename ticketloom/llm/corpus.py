@@ -1,7 +1,8 @@
 """DataFrame steps that the corpus operators share."""
 
 import threading
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from ticketloom.operators.skew import lookup
 from ticketloom.runtime import materialize
+from ticketloom.sources.folders import Folder
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -22,6 +24,20 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def written_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The complete Parquet table under ``path``, which ``build`` supplies if there is none yet.
+
+    Every attempt has a folder of its own, so one that was stopped halfway is simply passed over.
+    """
+    attempts = Folder(spark, path)
+    complete = (name for name in attempts.children("attempt-*") if attempts.has(f"{name}/_SUCCESS"))
+    attempt = next(complete, None)
+    if attempt is None:
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        build().write.parquet(f"{path}/{attempt}")
+    return spark.read.parquet(f"{path}/{attempt}")
+
+
 def held_out() -> Column:
     """Marks the fifth of all ids that classifiers never learn from. A null id is not among them."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0).alias("held_out")
