@@ -18,7 +18,13 @@ from ticketloom.functions.lags import LagFeatures
 from ticketloom.models.grouped import Fitted, apply_models, fit_partitioned_groups
 from ticketloom.models.spread_boosting import fit_spread_groups
 from ticketloom.models.trees import Ensemble, TreeSettings, fit_ensembles
-from ticketloom.runtime import broadcast_if_small, local_table, materialize, max_group_rows, spread
+from ticketloom.runtime import (
+    broadcast_if_small,
+    local_table,
+    materialize,
+    max_group_rows,
+    spread_evenly,
+)
 
 # Short series are fitted together until they have this many rows between them.
 _ROWS_AT_ONCE = 8000
@@ -180,7 +186,7 @@ def _fit_large_groups(
     large = training.groupBy(*keys).count().where(F.col("count") > max_group_rows(spark))
     n_large = large.count()
     if n_large == 0:
-        return spread(rows, *keys), None
+        return spread_evenly(rows, *keys), None
     number = F.row_number().over(Window.orderBy(*keys)) - 1
     large = materialize(large.select(*keys, number.alias("_group")))
 
@@ -195,4 +201,4 @@ def _fit_large_groups(
 
     small = rows.join(broadcast_if_small(large, n_large), list(keys), "left_anti")
     models = map(fit_from, range(0, n_large, _LARGE_GROUPS_AT_ONCE))
-    return spread(small, *keys), reduce(DataFrame.unionByName, models)
+    return spread_evenly(small, *keys), reduce(DataFrame.unionByName, models)

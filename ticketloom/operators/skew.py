@@ -37,15 +37,21 @@ def with_shards(
     """Give both sides a ``shard``, so that they can meet on keys and shard in even tasks.
 
     A key with more than a block of rows is cut, by the hash of ``shard_by``, into as many
-    shards as its size calls for, and its row of ``per_key`` is copied to each of them.
+    shards as its size calls for, and its row of ``per_key`` is copied to each of them. Null is cut
+    like any other key, since an outer join sends all its rows to one task although none can match.
     """
     shards = F.ceil(F.count("*") / block_rows(rows.sparkSession))
-    sizes = rows.groupBy(*keys).agg(shards.alias("shards"))
+    hot_keys = [f"_hot_{key}" for key in keys]
+    sizes = rows.groupBy(*keys).agg(shards).toDF(*hot_keys, "shards")
     large = materialize(sizes.where("shards > 1"))
     large = broadcast_if_small(large, large.count())
-    own_shard = F.expr(f"pmod(xxhash64({shard_by}), coalesce(shards, 1))")
-    every_shard = F.expr("explode(sequence(0, coalesce(shards, 1) - 1))")
+    same_key = [F.col(key).eqNullSafe(F.col(hot)) for key, hot in zip(keys, hot_keys)]
+
+    def sharded(side: DataFrame, shard: str) -> DataFrame:
+        sized = side.join(large, same_key, "left")
+        return sized.withColumn("shard", F.expr(shard)).drop("shards", *hot_keys)
+
     return (
-        rows.join(large, list(keys), "left").withColumn("shard", own_shard).drop("shards"),
-        per_key.join(large, list(keys), "left").withColumn("shard", every_shard).drop("shards"),
+        sharded(rows, f"pmod(xxhash64({shard_by}), coalesce(shards, 1))"),
+        sharded(per_key, "explode(sequence(0, coalesce(shards, 1) - 1))"),
     )

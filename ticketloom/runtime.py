@@ -102,9 +102,20 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by bytes and would merge such input into a few of them.
     """
-    spark = rows.sparkSession
+    return rows.repartition(_full_width(rows.sparkSession), *keys)
+
+
+def spread_evenly(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like ``spread``, with about as many rows in every task, at the price of a sampling pass.
+
+    With only a few groups to a task, hashing leaves some tasks twice the work of the average one.
+    """
+    return rows.repartitionByRange(_full_width(rows.sparkSession), *keys)
+
+
+def _full_width(spark: SparkSession) -> int:
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return max(configured, spark.sparkContext.defaultParallelism)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
