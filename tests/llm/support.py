@@ -21,6 +21,7 @@ SYLLABLES = {
 CLASHING = (
     "score", "kept", "block", "text_hash", "row", "identity", "copy", "hash", "slot", "size",
     "n_bytes", "spans", "ids", "piece", "length", "family", "toxic", "lang_pred", "column0", "a.b",
+    "segment", "term", "terms", "weight", "rank", "fingerprint", "key0", "version", "whitened",
 )
 
 
@@ -84,5 +85,6 @@ def assert_columns_survive(result: DataFrame, docs: DataFrame) -> None:
 
 def sql_result(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        connection.sql(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        for table in ("documents", "benchmark"):
+            connection.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return connection.sql(statement).to_arrow_table()

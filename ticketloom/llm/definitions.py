@@ -1,4 +1,4 @@
-"""Plain SQL statements of what two corpus jobs return, in DuckDB's dialect and for small tables."""
+"""Plain SQL for what some corpus jobs return, in DuckDB's dialect and for small tables."""
 
 EXACT_DUPLICATES_SQL = """
 WITH normalised AS (
@@ -52,3 +52,47 @@ SELECT doc_id,
 FROM reachable
 GROUP BY doc_id
 """
+
+LEXICAL_RANKING_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_document, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT DISTINCT false, item_id, text FROM benchmark
+),
+occurrences AS (
+    SELECT is_document, id,
+           unnest(regexp_extract_all(
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+           )) AS term
+    FROM texts
+),
+postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf,
+           sum(count(*)) OVER (PARTITION BY id) AS n_own,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM occurrences
+    WHERE is_document
+    GROUP BY id, term
+),
+corpus AS (
+    SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM postings
+),
+scores AS (
+    SELECT asked.id AS item_id, doc_id,
+           sum(
+               floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+               * ((1000000000 * tf) // (1000 * tf + 12 * (75 + (25 * n_own * n_docs) // n_terms)))
+           )::BIGINT AS score
+    FROM occurrences asked JOIN postings USING (term), corpus
+    WHERE NOT asked.is_document
+    GROUP BY ALL
+)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+       doc_id,
+       score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 20
+"""

@@ -1,24 +1,28 @@
-"""The corpus operators as jobs over the tables ``documents``, ``labels`` and ``embeddings``.
+"""The corpus operators as jobs over ``documents``, ``labels``, ``benchmark`` and ``embeddings``.
 
 Each returns a report that is easy to store and compare: digests stand in for long texts and ids.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.llm.bpe import round_trip
 from ticketloom.llm.corpus import held_out, read_corpus_table
 from ticketloom.llm.curve_search import nearest_neighbours
 from ticketloom.llm.exact_dedup import exact_duplicates
+from ticketloom.llm.fingerprints import N_SAMPLES, fingerprint_texts
 from ticketloom.llm.jaccard_join import near_duplicate_groups
 from ticketloom.llm.language import fit_languages, identify_languages
+from ticketloom.llm.lexical_index import LexicalIndex
+from ticketloom.llm.lexical_search import N_RESULTS, search
 from ticketloom.llm.licenses import fit_licenses, scan_licenses
 from ticketloom.llm.packing import pack, token_pieces
 from ticketloom.llm.sharding import SHARD_BYTES, write_shards
 from ticketloom.llm.substring_dedup import repeated_spans
 from ticketloom.llm.tokenizing import read_tokenizer
 from ticketloom.llm.toxicity import fit_toxicity, score_toxicity
-from ticketloom.runtime import new_shared_path
+from ticketloom.llm.whitening import finite_vectors, fit_whitening, identity_error, whiten
+from ticketloom.runtime import materialize, new_shared_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -55,6 +59,11 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir))
 
 
+def fingerprints(spark: SparkSession, data_dir: str, *, n_samples: int = N_SAMPLES) -> DataFrame:
+    """Give every document a short fingerprint, from which its likeness to any other follows."""
+    return fingerprint_texts(read_corpus_table(spark, data_dir), n_samples=n_samples)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how much of each document lies in 50-byte strings that an earlier one holds."""
     return repeated_spans(read_corpus_table(spark, data_dir)).select(
@@ -97,6 +106,55 @@ def curve_neighbours(spark: SparkSession, data_dir: str, *, query_every: int = 1
     return nearest_neighbours(vectors.where(F.col("vec_id") % query_every == 0), vectors)
 
 
+def embedding_whitening(
+    spark: SparkSession, data_dir: str, *, n_components: int = 4, levels: int = 256
+) -> DataFrame:
+    """Quantize the embeddings to steps of 1 / ``levels``, and whiten them on their leading axes.
+
+    The fit counts each distinct quantized vector once, so copies don't tilt the axes; there are
+    ``n`` of them. A row per vector and component also has the ``deviation``, exactly ``n`` squared
+    times the squared distance from the mean, or null if that exceeds 64 bits.
+    """
+    vectors = finite_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    steps = F.transform("embedding", lambda entry: F.floor(levels * entry))
+    quantized = vectors.withColumn("embedding", steps)
+    distinct = materialize(quantized.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")))
+    model = fit_whitening(distinct, n_components)
+    rows = whiten(quantized, model).withColumn("deviation", _deviation(distinct, model.n_vectors))
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n_vectors).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(explained, "pos").alias("explained"),
+        F.lit(identity_error(distinct, model)).alias("identity_error"),
+    )
+
+
+def _deviation(fitted: DataFrame, n_vectors: int) -> Column:
+    """The sum of ``(n * x - total) ** 2`` over an integer ``embedding``, by the fitted totals."""
+    by_dimension = fitted.select(F.posexplode("embedding")).groupBy("pos")
+    sums = by_dimension.agg(F.sum(F.col("col").cast("decimal(28, 0)")).try_cast("long")).collect()
+    totals = F.lit([total for _, total in sorted(sums)]).cast("array<long>")
+
+    def gap(entry: Column, total: Column) -> Column:
+        whole = F.coalesce(entry, F.lit(0)).try_cast("long")
+        return F.try_subtract(F.try_multiply(whole, F.lit(n_vectors)), total)
+
+    gaps, zero = F.zip_with("embedding", totals, gap), F.lit(0).cast("long")
+    return F.aggregate(gaps, zero, lambda so_far, x: F.try_add(so_far, F.try_multiply(x, x)))
+
+
+def lexical_search(spark: SparkSession, data_dir: str, *, k: int = N_RESULTS) -> DataFrame:
+    """For each benchmark item, rank the ``k`` documents that match its words best."""
+    index = LexicalIndex.build(read_corpus_table(spark, data_dir))
+    items = read_corpus_table(spark, data_dir, "benchmark")
+    ranking = search(index, items.selectExpr("item_id AS query_id", "text"), k)
+    return ranking.withColumnRenamed("query_id", "item_id")
+
+
 def best_fit_packing(
     spark: SparkSession, data_dir: str, *, tokenizer_file: str = PACKING_TOKENIZER
 ) -> DataFrame:
