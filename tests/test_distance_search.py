@@ -1,18 +1,27 @@
 """Neighbour search, components and density clustering equal brute force, however space is cut."""
 
 import itertools
+from unittest import mock
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.support import in_order, population_of
 from ticketloom.errors import NotConvergedError
+from ticketloom.functions.pivots import Tile, cut_into_balls
 from ticketloom.models.dbscan import DensitySettings, find_clusters
+from ticketloom.models.density_sweep import DensityGrid, cluster_sizes
 from ticketloom.models.detectors import dbscan_outlier, local_outlier_factor
 from ticketloom.operators.cell_tree import CELL_ROWS_SETTING
 from ticketloom.operators.components import connected_components
-from ticketloom.operators.neighbours import nearest_peers, nearest_points
+from ticketloom.operators.neighbour_descent import DescentSettings, _RecallGauge, _Search
+from ticketloom.operators.neighbour_index import Effort, NeighbourIndex
+from ticketloom.operators.neighbours import nearest_peers
+from ticketloom.operators.spatial import PointIndex
+from ticketloom.plans import anomalies
 from ticketloom.runtime import MAX_GROUP_ROWS_SETTING, local_table
 
 
@@ -30,6 +39,10 @@ def awkward_points() -> np.ndarray:
     return random.permutation(np.vstack(parts))
 
 
+def watching(owner: type, method: str):
+    return mock.patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
+
+
 def row_numbers(ids) -> np.ndarray:
     return ids.str[1:].astype(int).to_numpy()
 
@@ -55,35 +68,95 @@ def test_a_small_population_lists_everyone_else(spark, size):
     assert nearest_peers(population).count() == size * (size - 1)
 
 
-def test_the_approximate_search_meets_its_recall(spark, configure):
+@settings(max_examples=100, deadline=None, derandomize=True, database=None)
+@given(st.integers(0, 10**6), st.integers(1, 300), st.integers(1, 40), st.integers(1, 8))
+def test_no_bound_in_a_tile_hides_a_neighbour(seed, size, k, dimensions):
+    random = np.random.default_rng(seed)
+    everything = random.standard_cauchy((size + 50, dimensions)).round(seed % 2)
+    queries, points = everything[:50], everything[50:]
+    reach = random.choice([0.0, 1.0, 3.0, np.inf], len(queries))
+    tile = Tile(points, cut_into_balls(points))
+    query, point, _ = tile.nearest(queries, cut_into_balls(queries), reach, k)
+    for row, distances in enumerate(brute_force.distances(queries, points)):
+        order = np.argsort(distances.round(9), kind="stable")
+        assert list(point[query == row]) == list(order[distances[order] <= reach[row]][:k])
+
+
+def test_a_crowd_meets_a_few_far_targets_in_sittings(spark, configure, monkeypatch):
+    configure(CELL_ROWS_SETTING, 20)
+    monkeypatch.setattr("ticketloom.operators.neighbour_index._MAX_CELLS", 4)
+    population, points = population_of(spark, np.random.default_rng(0).normal(size=(400, 4)))
+    index = population.index
+    chosen = index.among(index.rows.where("vector[0] > 1.5"))
+    found = in_order(index.nearest(3, targets=chosen).select("id", "nearest.distance"))
+    wanted = np.sort(brute_force.distances(points, points[points[:, 0] > 1.5]))[:, :3]
+    assert max(index.tiles_by_cell) > 1
+    np.testing.assert_allclose(np.vstack(found.distance), wanted, atol=1e-12)
+
+
+def recall_of(found, points, k) -> float:
+    assert len(found) == k * len(points) and not found.duplicated(["member", "neighbour_id"]).any()
+    gaps = points[row_numbers(found.member)] - points[row_numbers(found.neighbour_id)]
+    np.testing.assert_allclose(found.distance, np.linalg.norm(gaps, axis=1))
+    return (found.distance <= brute_force.nearest(points, k)[1][:, -1].repeat(k) + 1e-9).mean()
+
+
+def test_neighbours_of_neighbours_make_up_for_a_forest_that_falls_short(spark, configure):
     configure(CELL_ROWS_SETTING, 40)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 500)
     values = np.vstack([np.random.default_rng(0).normal(size=(1200, 6)), np.full((1, 6), 30.0)])
     population, points = population_of(spark, values)
-    found = in_order(nearest_peers(population, 10, recall=0.93))
-    assert len(found) == 10 * len(points) and not found.duplicated(["member", "neighbour_id"]).any()
-    gaps = points[row_numbers(found.member)] - points[row_numbers(found.neighbour_id)]
-    np.testing.assert_allclose(found.distance, np.linalg.norm(gaps, axis=1))
-    kth = brute_force.nearest(points, 10)[1][:, -1].repeat(10)
-    assert 0.9 <= (found.distance <= kth + 1e-9).mean() < 1
+    with pytest.raises(NotConvergedError, match=r"recall is 0\.[0-6]"):
+        nearest_peers(population, 10, DescentSettings(0.93, max_steps=0))
+    with watching(_Search, "plant") as planted:
+        found = in_order(nearest_peers(population, 10, DescentSettings(0.93)))
+    assert 0.9 <= recall_of(found, points, 10) < 1 and planted.call_count == 1
 
 
-def test_four_times_the_points_take_far_less_than_sixteen_times_the_comparisons(spark):
-    def comparisons(size):
-        values = kinds[np.arange(size) % len(kinds)] + random.normal(0, 0.1, (size, 15))
-        points = population_of(spark, values)[0].distinct
-        compared = spark.sparkContext.accumulator(0)
-        assert nearest_points(points, points, 10, compared).count() == 10 * size
-        return compared.value
+def test_a_fresh_sample_overrules_a_flattering_one_and_stuck_lists_get_trees(spark, configure):
+    configure(CELL_ROWS_SETTING, 40)
+    population, points = population_of(spark, np.random.default_rng(0).normal(size=(1200, 4)))
+    # The leaves of a single tree have no neighbours in common, so refining them gains nothing.
+    with mock.patch.object(_RecallGauge, "on_used_samples", return_value=1.0):
+        found = in_order(nearest_peers(population, 10, DescentSettings(trees=1, sample_rows=100)))
+    assert recall_of(found, points, 10) >= 0.9
+
+
+@pytest.mark.parametrize(("jitter", "most_growth"), [(0.1, 7), (0.3, 8)])
+def test_four_times_the_points_take_well_under_16_times_the_work(spark, jitter, most_growth):
+    def work(size):
+        values = kinds[np.arange(size) % len(kinds)] + random.normal(0, jitter, (size, 15))
+        effort = Effort(spark.sparkContext.accumulator(0))
+        lists = population_of(spark, values)[0].index.nearest(10, effort=effort)
+        assert lists.where("size(nearest) = 10").count() == size
+        return np.array([effort.compared.value, effort.routed])
 
     random = np.random.default_rng(0)
     kinds = random.normal(size=(500, 15))
-    assert comparisons(12_000) < 7 * comparisons(3000)
+    assert all(work(12_000) < most_growth * work(3000))
 
 
 def test_the_approximate_search_fills_lists_that_its_cells_cannot(spark, configure):
     configure(CELL_ROWS_SETTING, 2)
     population, _ = population_of(spark, np.random.default_rng(0).normal(size=(60, 2)))
-    assert nearest_peers(population, 20, recall=0.1).count() == 60 * 20
+    assert nearest_peers(population, 20, DescentSettings(0.01)).count() == 60 * 20
+
+
+@pytest.mark.parametrize(("metric", "norm"), [("euclidean", 2), ("manhattan", 1)])
+def test_a_sweep_counts_once_and_equals_separate_clusterings(spark, configure, metric, norm):
+    configure(CELL_ROWS_SETTING, 16)
+    configure(MAX_GROUP_ROWS_SETTING, 2000 if norm == 2 else 100_000)
+    population, points = population_of(spark, awkward_points())
+    grid, distinct = DensityGrid(metric, [0.05, 0.11, 0.4], [3, 6, 250]), population.distinct
+    with watching(PointIndex, "search_itself") as passes:
+        found = in_order(cluster_sizes(distinct, PointIndex.build(distinct), grid))
+    # A count, then scouts if tasks are small, then the links.
+    assert passes.call_count == (3 if norm == 2 else 2)
+    for number, (least, level) in enumerate(grid.settings):
+        clusters, is_core = brute_force.dbscan(points, grid.radii[level], least, norm)
+        own = found[found.setting == number]
+        assert list(own["size"]) == list(np.bincount(clusters[clusters >= 0]))
+        assert list(own.n_core) == list(np.bincount(clusters[is_core]))
 
 
 @pytest.mark.parametrize(("metric", "norm"), [("manhattan", 1), ("chebyshev", np.inf)])
@@ -129,13 +202,38 @@ def test_a_border_point_joins_the_lower_cluster_and_links_nothing(spark):
 
 def test_density_scores_are_exact(awkward):
     population, points = awkward
-    found = in_order(dbscan_outlier(population, DensitySettings(0.11, 6)))
-    is_noise = brute_force.dbscan(points, 0.11, 6)[0] < 0
+    with watching(NeighbourIndex, "nearest") as calls:
+        found = in_order(dbscan_outlier(population, DensitySettings(0.11, 6)))
+    clusters, is_core = brute_force.dbscan(points, 0.11, 6)
+    bounded, unbounded = (call.kwargs for call in calls.call_args_list)
+    assert bounded == {"within": 0.11} and unbounded["of"].count() == (~is_core).sum()
+    is_noise = clusters < 0
     remoteness = np.sort(brute_force.distances(points, points[~is_noise]))[:, :5].mean(axis=1)
     np.testing.assert_array_equal(found.is_flagged, is_noise)
     np.testing.assert_allclose(found.mean_distance, remoteness, atol=1e-12)
 
 
+@pytest.mark.parametrize(("metric", "norm"), [("euclidean", 2), ("chebyshev", np.inf)])
+def test_density_scores_where_a_core_has_fewer_than_five_members(spark, metric, norm):
+    population, points = population_of(spark, np.random.default_rng(0).normal(size=(80, 2)))
+    found = in_order(dbscan_outlier(population, DensitySettings(0.25, 2, metric)))
+    is_noise = brute_force.dbscan(points, 0.25, 2, norm)[0] < 0
+    remoteness = np.sort(brute_force.distances(points, points[~is_noise]))[:, :5].mean(axis=1)
+    np.testing.assert_array_equal(found.is_noise, is_noise)
+    np.testing.assert_allclose(found.mean_distance, remoteness, atol=1e-12)
+
+
+@pytest.mark.parametrize("job", [anomalies.detector_comparison, anomalies.detection_metrics])
+def test_all_detectors_share_one_index(spark, small_dir, job):
+    with (
+        mock.patch.object(NeighbourIndex, "build", wraps=NeighbourIndex.build) as by_pivots,
+        mock.patch.object(PointIndex, "build", wraps=PointIndex.build) as by_cuts,
+    ):
+        models = {row.model for row in job(spark, small_dir).collect()}
+    assert {"local_outlier_factor", "dbscan_outlier"} <= models
+    assert by_pivots.call_count + by_cuts.call_count == 1
+
+
 @pytest.mark.parametrize(("min_points", "score"), [(1, 0), (9, 1)])
 def test_density_scores_when_none_or_all_are_noise(spark, min_points, score):
     population, _ = population_of(spark, np.array([[1.0], [1.0], [5.0]]))

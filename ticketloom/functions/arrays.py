@@ -27,6 +27,21 @@ def stack(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(vectors), len(flat) // max(len(vectors), 1))
 
 
+def as_list_column(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of arrays."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def as_matrix(column: pa.Array) -> np.ndarray:
+    """A column of numbers, or of equally long arrays, with a matrix row for each of its rows."""
+    return stack(column) if pa.types.is_list(column.type) else column.to_numpy()[:, None]
+
+
+def places_among(owners: np.ndarray) -> np.ndarray:
+    """For sorted ``owners``, each entry's place among those of its owner."""
+    return np.arange(len(owners)) - np.searchsorted(owners, owners)
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a one-to-one map in which every bit affects every other."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -1,6 +1,6 @@
 """Distances between two bounded blocks of vectors, for use inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,9 @@ from ticketloom.functions.arrays import in_blocks, stack
 # Each metric as the order of its norm.
 METRICS = {"euclidean": 2, "manhattan": 1, "chebyshev": np.inf}
 
+# Neighbours are ranked by their distance in multiples of this.
+TIE = 1e-9
+
 _QUERIES_AT_ONCE = 48
 
 
@@ -79,3 +82,43 @@ def within(queries: pa.RecordBatch, tile: pa.RecordBatch, ball: Ball) -> np.ndar
             gaps = np.linalg.norm(left[rows][i] - right[j], METRICS[ball.metric], axis=1)
             surely[i, j] = gaps <= ball.radius
     return is_near
+
+
+def smallest_balls(
+    queries: pa.RecordBatch, tile: pa.RecordBatch, balls: Sequence[Ball]
+) -> np.ndarray:
+    """By query and point, the first of some growing balls of one metric that holds the point.
+
+    It is their number if none does. Fast distances decide, except within rounding of a radius.
+    """
+    left, right, norm = stack(queries["vector"]), stack(tile["vector"]), METRICS[balls[0].metric]
+    radii = [ball.radius for ball in balls]
+    if norm == 2:
+        blocks, limits = rough_squared_distances(queries, tile), np.square(radii)
+    else:
+        blocks, limits = _single_precision_distances(left, right, norm), radii
+    levels = np.zeros((len(left), len(right)), np.min_scalar_type(len(balls)))
+    for rows, rough, error in blocks:
+        at_least, at_most = levels[rows], np.zeros_like(levels[rows])
+        for limit in limits:
+            at_least += rough > float(limit + error.max())
+            at_most += rough >= float(limit - error.max())
+        i, j = np.divmod(np.flatnonzero(at_least != at_most), len(right))
+        at_least[i, j] = np.searchsorted(radii, np.linalg.norm(left[rows][i] - right[j], norm, 1))
+    return levels
+
+
+def _single_precision_distances(
+    left: np.ndarray, right: np.ndarray, norm: float
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """A few left rows at a time: their Manhattan or Chebyshev distances, and a bound on errors."""
+    left, columns = (left - right[0]).astype("f4"), (right - right[0]).T.astype("f4", order="C")
+    error = 3e-7 * len(columns) * (np.abs(left).sum(axis=1) + np.abs(columns).sum(axis=0).max())
+    combine = np.add if norm == 1 else np.maximum
+    for rows in in_blocks(len(left), _QUERIES_AT_ONCE):
+        distances = np.zeros((len(left[rows]), len(right)), "f4")
+        gaps = np.empty_like(distances)
+        for own, theirs in zip(left[rows].T, columns):
+            np.subtract(own[:, None], theirs, out=gaps)
+            combine(distances, np.abs(gaps, out=gaps), out=distances)
+        yield rows, distances, error[rows]

@@ -9,16 +9,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.models.dbscan import Density, DensitySettings
+from ticketloom.models.dbscan import NOISE, Density, DensitySettings
 from ticketloom.models.isolation import ForestSettings, fit_isolation
 from ticketloom.models.one_class import OneClassSettings, support_values
 from ticketloom.models.robust import RobustSettings, robust_distances
 from ticketloom.operators.metrics import FLAG_THRESHOLD
-from ticketloom.operators.neighbours import N_NEIGHBOURS, nearest_peers, nearest_points
-from ticketloom.operators.points import Points
+from ticketloom.operators.neighbours import N_NEIGHBOURS, nearest_peers
 from ticketloom.operators.scaling import Population
 from ticketloom.operators.skew import lookup
-from ticketloom.runtime import materialize
+from ticketloom.runtime import local_table, materialize
 
 Detector = Callable[[Population], DataFrame]
 
@@ -81,27 +80,64 @@ def elliptic_envelope(
 def dbscan_outlier(
     population: Population, settings: DensitySettings = DensitySettings()
 ) -> DataFrame:
-    """Whether a member ``is_noise``, and its ``mean_distance`` to the nearest ones that are not."""
-    points = population.distinct
-    marked = points.rows.withColumn("is_noise", F.lit(True))
-    if points.size > 0:
-        marked = materialize(Density.measure(points, settings).with_noise_flag())
-    repeats = F.least("copies", F.lit(DENSE_NEIGHBOURS))
+    """Whether a member ``is_noise``, and its ``mean_distance`` to the nearest ones that are not.
+
+    Whatever lies within the radius of a core point is dense, so the one search within the radius
+    that finds the core points finds their nearest too. Only the others search without a bound.
+    """
+    marked = _marked_by_density(population, settings)
     is_noise = F.col("is_noise")
-    n_noise, n_dense = marked.agg(F.count_if(is_noise), F.sum(F.when(~is_noise, repeats))).first()
-    if not n_noise or not n_dense:
+    if not all(marked.agg(F.count_if(is_noise), F.count_if(~is_noise)).first()):
         rows = marked.select("id", is_noise, F.lit(None).cast("double").alias("mean_distance"))
         return _flagged(population.to_members(rows), is_noise.cast("double"))
 
-    dense = marked.where(~is_noise).withColumn("copy", F.explode(F.sequence(F.lit(1), repeats)))
-    nearest = nearest_points(points, Points(dense, n_dense), DENSE_NEIGHBOURS)
-    distances = nearest.groupBy("id").agg(F.avg("distance").alias("mean_distance"))
-    rows = materialize(marked.select("id", is_noise).join(distances, "id"))
+    unsettled = marked.where("mean_distance IS NULL")
+    dense = population.index.among(marked.where(~is_noise))
+    found = population.index.nearest(DENSE_NEIGHBOURS, of=unsettled, targets=dense)
+    searched = unsettled.join(found, "id").select("id", is_noise, _mean_distance())
+    rows = materialize(marked.where("mean_distance IS NOT NULL").union(searched))
     remoteness = _within_range(rows, F.col("mean_distance"))
     score = NOISE_WEIGHT * is_noise.cast("double") + DISTANCE_WEIGHT * remoteness
     return _flagged(population.to_members(rows), score)
 
 
+def _marked_by_density(population: Population, settings: DensitySettings) -> DataFrame:
+    """Each distinct ``id``, whether it ``is_noise``, and its ``mean_distance`` if known already."""
+    if population.size == 0:
+        columns = "id string, is_noise boolean, mean_distance double"
+        return local_table(population.profiles.sparkSession, [], columns)
+    if settings.metric != "euclidean":
+        clusters = Density.measure(population.distinct, settings).clusters()
+        is_noise = f"dbscan_cluster = {NOISE} AS is_noise"
+        return materialize(clusters.selectExpr("id", is_noise, "double(NULL) AS mean_distance"))
+
+    k = max(settings.min_points, DENSE_NEIGHBOURS)
+    n_near = F.expr("aggregate(nearest, 0L, (so_far, entry) -> so_far + entry.copies)")
+    is_core = n_near >= settings.min_points
+    # A point that is not core has so few neighbours that all of them are listed.
+    near = materialize(
+        population.index.nearest(k, within=settings.radius).select(
+            "id",
+            is_core.alias("is_core"),
+            F.when(n_near >= k, _mean_distance()).alias("mean_distance"),
+            F.when(~is_core, F.col("nearest.id")).alias("neighbours"),
+        )
+    )
+    contacts = near.selectExpr("id AS border", "explode(neighbours) AS id")
+    borders = contacts.join(near.where("is_core"), "id", "left_semi").select("border").distinct()
+    marked = near.join(borders, F.col("id") == F.col("border"), "left")
+    is_noise = "NOT is_core AND border IS NULL AS is_noise"
+    return materialize(marked.selectExpr("id", is_noise, "mean_distance"))
+
+
+def _mean_distance() -> Column:
+    """To the first members among the ``nearest`` points, copies counted."""
+    repeated = f"array_repeat(entry.distance, int(least(entry.copies, {DENSE_NEIGHBOURS})))"
+    distances = F.expr(f"flatten(transform(nearest, entry -> {repeated}))")
+    first = F.slice(distances, 1, DENSE_NEIGHBOURS)
+    return F.try_divide(F.aggregate(first, F.lit(0.0), lambda total, x: total + x), F.size(first))
+
+
 DETECTORS: dict[str, Detector] = {
     "isolation_forest": isolation_forest,
     "local_outlier_factor": local_outlier_factor,

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.arrays import stack, values_of
+from ticketloom.functions.arrays import as_matrix, stack, values_of
 from ticketloom.operators.points import Points, score_vectors
 from ticketloom.runtime import task_count
 
@@ -25,6 +25,7 @@ _MOST_ROWS_PER_TASK = 100_000
 
 # Turning points onto the principal axes is inexact, so boxes are probed a little too generously.
 _ROUTING_SLACK = 1e-7
+_SMALLER_EACH = "(these, those) -> zip_with(these, those, (a, b) -> least(a, b))"
 
 
 @dataclass(frozen=True)
@@ -44,10 +45,10 @@ class Cells:
         return cls._cut(sample, np.linalg.eigh(centred.T @ centred).eigenvectors, count, rows_each)
 
     @classmethod
-    def fit_forest(cls, points: Points, n_trees: int) -> list["Cells"]:
+    def fit_forest(cls, points: Points, n_trees: int, seed: int) -> list["Cells"]:
         """Trees on randomly turned axes, so that each parts other neighbours."""
         sample, count, rows_each = _sample_for_cuts(points)
-        turns = np.random.default_rng(0).normal(size=(n_trees, sample.shape[1], sample.shape[1]))
+        turns = np.random.default_rng(seed).normal(size=(n_trees, *[sample.shape[1]] * 2))
         return [cls._cut(sample, np.linalg.qr(turn).Q, count, rows_each) for turn in turns]
 
     @classmethod
@@ -95,7 +96,10 @@ class Cells:
 
 @dataclass(frozen=True)
 class Boxes:
-    """For every node of the cell tree: the box around its points and their smallest label."""
+    """For every node of the cell tree: the box around its points and their smallest label.
+
+    Points may carry a list of labels, one for each of several labellings.
+    """
 
     cells: Cells
     low: np.ndarray
@@ -105,13 +109,13 @@ class Boxes:
     @classmethod
     def around(cls, tiles: DataFrame, cells: Cells) -> "Boxes":
         """Gather one box per cell from its tiles, and merge the boxes up the tree."""
-        dimensions = range(len(cells.axes))
+        dimensions, labels = range(len(cells.axes)), "collect_list(label)"
         found = (
             tiles.groupBy("cell")
             .agg(
                 F.expr(f"array({', '.join(f'min(low[{i}])' for i in dimensions)}) AS low"),
                 F.expr(f"array({', '.join(f'max(high[{i}])' for i in dimensions)}) AS high"),
-                F.min("label").alias("label"),
+                F.expr(f"aggregate({labels}, {labels}[0], {_SMALLER_EACH}) AS label"),
             )
             .toArrow()
         )
@@ -128,7 +132,7 @@ class Boxes:
             cells,
             up_the_tree(stack(found["low"]), np.inf, np.minimum),
             up_the_tree(stack(found["high"]), -np.inf, np.maximum),
-            up_the_tree(values_of(found, "label"), np.iinfo(np.int64).max, np.minimum),
+            up_the_tree(stack(found["label"]), np.iinfo(np.int64).max, np.minimum),
         )
 
     def gap(self, turned: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
@@ -140,28 +144,23 @@ class Boxes:
         """Each cell that some queries can reach, with their row numbers.
 
         A query with a ``label`` also skips every part of the tree that has no smaller label.
+        With several labels it has a reach for each, and goes wherever any of them takes it.
         """
         turned = stack(queries["vector"]) @ self.cells.axes
-        reach = values_of(queries, "reach") + _ROUTING_SLACK
-        labels = values_of(queries, "label") if "label" in queries.schema.names else None
+        reach = as_matrix(queries["reach"]) + _ROUTING_SLACK
+        labels = as_matrix(queries["label"]) if "label" in queries.schema.names else None
         pending = [(1, np.arange(queries.num_rows))]
         while pending:
             node, rows = pending.pop()
+            goes_on = self.gap(turned[rows], node)[:, None] <= reach[rows]
             if labels is not None:
-                rows = rows[labels[rows] > self.label[node]]
-            rows = rows[self.gap(turned[rows], node) <= reach[rows]]
+                goes_on &= labels[rows] > self.label[node]
+            rows = rows[goes_on.any(axis=1)]
             if len(rows) and node >= self.cells.count:
                 yield node - self.cells.count, rows
             elif len(rows):
                 pending += [(2 * node, rows), (2 * node + 1, rows)]
 
-    def own_cell(self, queries: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        """Send each query to its own cell or, if that is empty, to the next one that is not."""
-        occupied = np.flatnonzero(np.isfinite(self.low[self.cells.count :, 0]))
-        located = self.cells.locate(stack(queries["vector"]))
-        nearest = occupied[np.searchsorted(occupied, located).clip(max=len(occupied) - 1)]
-        return ((cell, np.flatnonzero(nearest == cell)) for cell in np.unique(nearest))
-
 
 def _sample_for_cuts(points: Points) -> tuple[np.ndarray, int, int]:
     """A sample, the number of cells that it is for, and the points that each should hold."""

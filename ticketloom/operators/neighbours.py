@@ -1,42 +1,22 @@
-"""Nearest neighbours by Euclidean distance, exact or at a chosen recall."""
+"""Every member's nearest peers by Euclidean distance, exact or at a checked recall."""
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
-from pyspark import Accumulator
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from ticketloom.functions.arrays import in_blocks, stack, values_of
-from ticketloom.functions.distances import distance_factors, exact_distances, squared_distances
-from ticketloom.operators.cell_tree import Cells
-from ticketloom.operators.points import Points
+from ticketloom.operators.neighbour_descent import DescentSettings, approximate_nearest
 from ticketloom.operators.scaling import Population
-from ticketloom.operators.spatial import PointIndex
-from ticketloom.runtime import broadcast_if_small, materialize, spread
+from ticketloom.operators.skew import lookup
 
 N_NEIGHBOURS = 20
 
-# Distances are compared at nine decimals, and the smaller id wins a tie.
-_TIE = 1e-9
-_BALL_POINTS = 16
-_CALIBRATION_QUERIES = 512
-_MAX_TREES = 64
-_FOUND = "id string, neighbour_id string, distance double, tie_class double"
-
 
 def nearest_peers(
-    population: Population, k: int = N_NEIGHBOURS, recall: float | None = None
+    population: Population, k: int = N_NEIGHBOURS, approximately: DescentSettings | None = None
 ) -> DataFrame:
     """Each member's ``k`` nearest others, with ``neighbour_rank``, ``neighbour_id``, ``distance``.
 
-    With a ``recall``, a member is compared with a bounded number of candidates only. Everyone still
-    gets ``k`` neighbours at their true distances.
+    Distances are compared at nine decimals, and the smaller id wins a tie. If found only
+    ``approximately``, everyone still gets ``k`` neighbours at their true distances.
     """
     owner = population.id_column
     if population.size < 2:
@@ -44,209 +24,38 @@ def nearest_peers(
         return population.members.rows.selectExpr(*columns).limit(0)
 
     # Equal profiles share one list. It has one entry to spare, in case it names the member itself.
-    targets = first_copies(population, k + 1)
-    if recall is None:
-        shared = nearest_points(population.distinct, targets, k + 1)
+    if approximately is None:
+        lists = population.index.nearest(k + 1)
     else:
-        shared = _nearest_in_forest(population.distinct, targets, k + 1, recall)
-    in_order = Window.partitionBy(owner).orderBy("neighbour_rank")
-    return (
-        population.to_members(shared)
-        .where(F.col("neighbour_id") != F.col(owner))
-        .withColumn("neighbour_rank", F.row_number().over(in_order))
-        .where(F.col("neighbour_rank") <= k)
-        .select(owner, "neighbour_rank", "neighbour_id", "distance")
-    )
-
-
-def first_copies(population: Population, count: int) -> Points:
-    """Of each group of equal profiles, the ``count`` smallest ids; the rest lose every tie."""
-    if population.distinct.size == population.size:
-        return population.members
-    copy_number = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    numbered = population.members.rows.withColumn("copy", copy_number)
-    rows = materialize(numbered.where(F.col("copy") <= count).drop("copy"))
-    return Points(rows, rows.count())
-
-
-def nearest_points(
-    queries: Points, targets: Points, k: int, compared: Accumulator | None = None
-) -> DataFrame:
-    """For each query ``id``, its ``k`` nearest targets, or all of them if there are fewer.
-
-    One nearby tile gives a query an upper bound on its k-th distance, its ``reach``. It goes only
-    to the cells within that, and there only to the small balls of points that it could get closer
-    to. ``compared`` counts the distances that are computed.
-    """
-    rows = targets.rows.select("id", "vector")
-    index = PointIndex.build(Points(rows, targets.size), prepare=_in_balls)
-    bounded = index.search_nearby(
-        index.cells.arrange(queries).select("id", "vector"),
-        partial(_with_reach, k=k, compared=compared),
-        "id string, vector array<double>, reach double",
-    )
-    found = index.search(bounded, partial(_closest, k=k, compared=compared), _FOUND)
-    return _ranked(found, k, F.row_number())
-
-
-def _nearest_in_forest(queries: Points, targets: Points, k: int, recall: float) -> DataFrame:
-    """Compare each query with the targets in its own cell of several randomly turned trees."""
-    forest = Cells.fit_forest(targets, _MAX_TREES)
-    forest = forest[: _trees_for_recall(forest, queries, targets, k, recall)]
-
-    @F.arrow_udf("array<long>")
-    def cells_of(vectors: pa.Array) -> pa.Array:
-        return pa.array(list(_locate(forest, stack(vectors))), pa.list_(pa.int64()))
-
-    def compare(cell: pa.Table) -> pa.Table:
-        (rows,) = cell.combine_chunks().to_batches()
-        is_query = values_of(rows, "is_query")
-        asking, held = rows.filter(is_query), rows.filter(~is_query).sort_by("id")
-        if len(asking) == 0 or len(held) == 0:
-            return nothing
-        tile, blocks = _in_balls(held), in_blocks(len(asking), 1024)
-        return pa.Table.from_batches([_closest(asking[block], tile, k) for block in blocks])
-
-    nothing = to_arrow_schema(StructType.fromDDL(_FOUND)).empty_table()
-    both = queries.rows.selectExpr("id", "vector", "true AS is_query").union(
-        targets.rows.selectExpr("id", "vector", "false")
-    )
-    placed = both.select("*", F.posexplode(cells_of("vector")).alias("tree", "cell"))
-    found = spread(placed, "tree", "cell").groupBy("tree", "cell").applyInArrow(compare, _FOUND)
-    # A neighbour that several trees found has one dense rank, so no further shuffle is needed.
-    ranked = materialize(_ranked(found, k, F.dense_rank()).distinct())
-
-    # A query whose cells hold too few targets is answered exactly.
-    served = ranked.where(F.col("neighbour_rank") == min(k, targets.size)).select("id")
-    short = materialize(queries.rows.join(served, "id", "left_anti"))
-    n_short = short.count()
-    if n_short == 0:
-        return ranked
-    return ranked.join(served, "id").unionByName(nearest_points(Points(short, n_short), targets, k))
-
-
-def _trees_for_recall(
-    forest: list[Cells], queries: Points, targets: Points, k: int, recall: float
-) -> int:
-    """How many trees it takes to bring that share of some exact answers together."""
-    trial = materialize(queries.sample_rows(_CALIBRATION_QUERIES, seed=1).select("id", "vector"))
-    exact = nearest_points(Points(trial, min(queries.size, _CALIBRATION_QUERIES)), targets, k)
-    pairs = (
-        targets.rows.selectExpr("id AS neighbour_id", "vector AS neighbour")
-        .join(broadcast_if_small(exact.join(trial, "id"), _CALIBRATION_QUERIES * k), "neighbour_id")
-        .where("id != neighbour_id")
-        .toArrow()
+        lists = _approximate_lists(population, k + 1, approximately)
+    shared = population.to_members(_naming_all_copies(lists, population, k + 1))
+    others = F.slice(F.filter("nearest", lambda entry: entry["id"] != F.col(owner)), 1, k)
+    return shared.select(owner, F.posexplode(others)).select(
+        owner,
+        (F.col("pos") + 1).alias("neighbour_rank"),
+        F.col("col.id").alias("neighbour_id"),
+        "col.distance",
     )
-    meets = _locate(forest, stack(pairs["vector"])) == _locate(forest, stack(pairs["neighbour"]))
-    return int(np.searchsorted(np.logical_or.accumulate(meets, axis=1).mean(axis=0), recall)) + 1
 
 
-def _locate(forest: list[Cells], vectors: np.ndarray) -> np.ndarray:
-    return np.column_stack([tree.locate(vectors) for tree in forest])
+def _approximate_lists(population: Population, k: int, settings: DescentSettings) -> DataFrame:
+    """A point that has met too few others is answered exactly."""
+    lists = approximate_nearest(population.distinct, k, settings)
+    is_short = F.size("nearest") < min(k, population.distinct.size)
+    if lists.where(is_short).isEmpty():
+        return lists
+    return lists.where(~is_short).union(population.index.nearest(k, of=lists.where(is_short)))
 
 
-def _ranked(found: DataFrame, k: int, rank: Column) -> DataFrame:
-    closest_first = Window.partitionBy("id").orderBy("tie_class", "neighbour_id")
-    ranked = found.withColumn("neighbour_rank", rank.over(closest_first))
-    return ranked.where(F.col("neighbour_rank") <= k).drop("tie_class")
-
-
-def _in_balls(tile: pa.RecordBatch) -> pa.RecordBatch:
-    """Sort a tile into small balls, keeping its old order as ``id_rank``.
-
-    The pivots are chosen farthest first (Gonzalez, 1985), which keeps the largest radius small.
-    """
-    vectors = stack(tile["vector"])
-    balls, gaps = np.zeros(len(vectors), np.int32), np.full(len(vectors), np.inf)
-    for ball in range(len(vectors) // _BALL_POINTS + 1):
-        to_pivot = exact_distances(vectors, vectors[gaps.argmax()])
-        balls[to_pivot < gaps] = ball
-        gaps = np.minimum(gaps, to_pivot)
-    order = np.argsort(balls, kind="stable")
-    ranked = tile.take(order).append_column("id_rank", pa.array(order))
-    return ranked.append_column("ball", pa.array(balls[order]))
-
-
-def _with_reach(
-    queries: pa.RecordBatch, tile: pa.RecordBatch, k: int, compared: Accumulator | None
-) -> pa.RecordBatch:
-    query, _, distance = _nearest_pairs(queries, tile, k, compared)
-    reach, kth = np.full(queries.num_rows, np.inf), _places(query) == k - 1
-    reach[query[kth]] = distance[kth]
-    return queries.append_column("reach", pa.array(reach))
-
-
-def _closest(
-    queries: pa.RecordBatch, tile: pa.RecordBatch, k: int, compared: Accumulator | None = None
-) -> pa.RecordBatch:
-    query, point, distance = _nearest_pairs(queries, tile, k, compared)
-    return pa.record_batch(
-        {
-            "id": queries["id"].take(query),
-            "neighbour_id": tile["id"].take(point),
-            "distance": distance,
-            "tie_class": np.rint(distance / _TIE),
-        }
-    )
-
-
-def _nearest_pairs(
-    queries: pa.RecordBatch, tile: pa.RecordBatch, k: int, compared: Accumulator | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each query's ``k`` closest points of the tile, in order, as far as it can reach them."""
-    asking, points = stack(queries["vector"]), stack(tile["vector"])
-    balls = _Balls(asking, points, values_of(tile, "ball"))
-    has_reach = "reach" in queries.schema.names
-    query, point = balls.pairs_within(values_of(queries, "reach") if has_reach else balls.bound(k))
-    if compared is not None:
-        compared.add(balls.compared)
-    distance = exact_distances(asking[query], points[point])
-    order = np.lexsort((values_of(tile, "id_rank")[point], np.rint(distance / _TIE), query))
-    kept = order[_places(query[order]) < k]
-    return query[kept], point[kept], distance[kept]
-
-
-def _places(owners: np.ndarray) -> np.ndarray:
-    """For sorted ``owners``, each entry's place among those of its owner."""
-    return np.arange(len(owners)) - np.searchsorted(owners, owners)
-
-
-class _Balls:
-    """Queries against the balls of a tile. A ball is measured only for the queries that need it."""
-
-    def __init__(self, asking: np.ndarray, points: np.ndarray, balls: np.ndarray) -> None:
-        asking, points = asking - points[0], points - points[0]
-        _, starts, self._sizes = np.unique(balls, return_index=True, return_counts=True)
-        centres = np.add.reduceat(points, starts) / self._sizes[:, None]
-        from_centre = exact_distances(points, centres.repeat(self._sizes, axis=0))
-        self._members = [slice(*ends) for ends in pairwise([*starts, len(points)])]
-        self._left, self._right = distance_factors(asking, points)
-        # What rounding can do to a fast distance.
-        self._slack = np.sqrt(1e-13 * (self._left[:, -2] + self._right[-1].max())) + 2 * _TIE
-        self._to_centre = np.sqrt(np.abs(squared_distances(centres, asking)))
-        self._radii = np.maximum.reduceat(from_centre, starts)[:, None]
-        self.compared = self._to_centre.size
-
-    def bound(self, k: int) -> np.ndarray:
-        """For each query, at least its k-th distance: the one within its nearest balls."""
-        order = self._to_centre.argsort(axis=0)
-        is_needed, sizes = np.empty(order.shape, bool), self._sizes[order]
-        np.put_along_axis(is_needed, order, sizes.cumsum(axis=0) - sizes < 2 * k, axis=0)
-        closest = np.full((len(self._left), k), np.inf)
-        for rows, _, squared in self._measure(is_needed):
-            closest[rows] = np.partition(np.hstack([closest[rows], squared]), k - 1)[:, :k]
-        return np.sqrt(np.abs(closest).max(axis=1)) + self._slack
-
-    def pairs_within(self, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The queries and points that may be within the query's ``reach`` of each other."""
-        reach, found = reach + self._slack, [np.empty((2, 0), int)]
-        for rows, members, squared in self._measure(self._to_centre - self._radii <= reach):
-            query, point = np.nonzero(squared <= reach[rows, None] ** 2)
-            found.append([rows[query], members.start + point])
-        return np.hstack(found)
-
-    def _measure(self, is_needed: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
-        for ball in np.flatnonzero(is_needed.any(axis=1)):
-            rows, members = np.flatnonzero(is_needed[ball]), self._members[ball]
-            self.compared += len(rows) * int(self._sizes[ball])
-            yield rows, members, self._left[rows] @ self._right[:, members]
+def _naming_all_copies(lists: DataFrame, population: Population, k: int) -> DataFrame:
+    """Turn lists of distinct points into lists of members. Only ``k`` copies can win a tie."""
+    if population.distinct.size == population.size:
+        return lists
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    firsts = population.members.rows.withColumn("copy", copy).where(F.col("copy") <= k)
+    copied = firsts.groupBy("vector").agg(F.min("id"), F.collect_list("id")).toDF("_", "id", "ids")
+    entries = lists.selectExpr("id AS asker", "inline(nearest)")
+    entries = lookup(entries, copied.where("size(ids) > 1").drop("_"), ["id"], ["asker"])
+    named = entries.withColumn("id", F.explode(F.coalesce("ids", F.array("id"))))
+    nearest = F.sort_array(F.collect_list(F.struct("tie_class", "id", "distance")))
+    return named.groupBy("asker").agg(F.slice(nearest, 1, k)).toDF("id", "nearest")

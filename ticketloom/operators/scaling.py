@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.operators.neighbour_index import NeighbourIndex
 from ticketloom.operators.points import Points
 from ticketloom.operators.skew import lookup
 from ticketloom.runtime import materialize
@@ -76,7 +77,7 @@ class Scaling:
 class Population:
     """Profiles, computed once, together with the scaling that was fitted on them.
 
-    Models that run side by side may share a population; its points are built only once.
+    Models that run side by side may share a population; its points and index are built only once.
     """
 
     def __init__(self, profiles: DataFrame, id_column: str, features: Sequence[str]) -> None:
@@ -85,8 +86,9 @@ class Population:
         self.id_column = id_column
         self.scaling = Scaling.fit(self.profiles, features)
         self.size = self.scaling.n_rows
-        self._lock = threading.Lock()
+        self._lock, self._index_lock = threading.Lock(), threading.Lock()
         self._distinct: Points | None = None
+        self._index: NeighbourIndex | None = None
 
     @property
     def members(self) -> Points:
@@ -107,6 +109,14 @@ class Population:
                 self._distinct = Points(rows, rows.count())
         return self._distinct
 
+    @property
+    def index(self) -> NeighbourIndex:
+        """The distinct points, stored for neighbour searches. There must be at least one."""
+        with self._index_lock:
+            if self._index is None:
+                self._index = NeighbourIndex.build(self.distinct)
+        return self._index
+
     def to_members(self, results: DataFrame) -> DataFrame:
         """Hand results that are keyed by the ``id`` of a distinct point to all of its copies."""
         if self.distinct.size == self.size:

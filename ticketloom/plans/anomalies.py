@@ -22,6 +22,7 @@ from ticketloom.operators.metrics import (
     rank_detectors,
     sweep_thresholds,
 )
+from ticketloom.operators.neighbour_descent import DescentSettings
 from ticketloom.operators.neighbours import N_NEIGHBOURS, nearest_peers
 from ticketloom.operators.ordered import with_rank
 from ticketloom.operators.requests import check_score_requests
@@ -82,10 +83,14 @@ def retailer_neighbours(spark: SparkSession, data_dir: str, *, k: int = N_NEIGHB
 
 
 def retailer_neighbours_approx(
-    spark: SparkSession, data_dir: str, *, k: int = N_NEIGHBOURS, recall: float = 0.96
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = N_NEIGHBOURS,
+    settings: DescentSettings = DescentSettings(),
 ) -> DataFrame:
-    """List ``k`` close peers of each retailer, of which about ``recall`` are the very closest."""
-    return nearest_peers(_retailers(spark, data_dir), k, recall)
+    """List ``k`` close peers of each retailer, of which a checked share are the very closest."""
+    return nearest_peers(_retailers(spark, data_dir), k, settings)
 
 
 def isolation_scores(
