@@ -1,6 +1,7 @@
 """Boosted trees: the arithmetic inside a task, and the Spark operators around it."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import in_order
+from ticketloom.models import spread_boosting
 from ticketloom.models.boosting import fit_and_predict, fit_boosted, load_ensemble, predict_boosted
 from ticketloom.models.grouped import fit_groups
 from ticketloom.models.trees import TreeSettings, fit_ensembles
+from ticketloom.operators.points import reduce_batches
 from ticketloom.runtime import MAX_GROUP_ROWS_SETTING
 
 QUICK = TreeSettings(trees=30, depth=3, learning_rate=0.3)
@@ -100,6 +103,26 @@ def test_groups_too_large_for_a_task_get_the_very_same_trees(spark, configure, m
         np.testing.assert_equal(spread_out[1:], in_task[1:])
 
 
+def test_a_long_spread_fit_takes_a_pass_per_level_and_outlives_its_cache(spark, configure):
+    def model():
+        return load_ensemble(fit_boosted(rows, ["group"], ["n"], "abc", "y", many).first())
+
+    def pass_and_lose_cache(blocks, *arguments):
+        were_cached.append(blocks.is_cached)
+        if len(were_cached) == 30:
+            spark.catalog.clearCache()
+        return reduce_batches(blocks, *arguments)
+
+    many, rows, were_cached = replace(QUICK, trees=22, depth=2), frame(spark, {"x": 900}), []
+    in_task = model()
+    configure(MAX_GROUP_ROWS_SETTING, 800)
+    changes = {"reduce_batches": pass_and_lose_cache, "_TREES_PER_CHECKPOINT": 10}
+    with mock.patch.multiple(spread_boosting, **changes):
+        np.testing.assert_equal(model()[1:], in_task[1:])
+    # Beyond a pass per level, there is one for the mean and one whenever the residuals halve.
+    assert 2 * 22 < len(were_cached) <= 2 * 22 + 8 and all(were_cached[1:])
+
+
 @pytest.mark.parametrize("task_rows", [1000, 100])
 def test_fitting_and_predicting_in_one_pass(spark, configure, task_rows):
     configure(MAX_GROUP_ROWS_SETTING, task_rows)

@@ -39,14 +39,18 @@ def fit_boosted(
     features: Sequence[str],
     target: str,
     settings: TreeSettings,
+    task_rows: int | None = None,
 ) -> DataFrame:
     """Fit each group's complete ``rows``; returns ``payload``, ``fit_seconds`` and ``failure``.
 
     ``order`` must be strict within a group. It fixes which rows each tree samples, so a model
-    depends on its own rows alone and reruns agree.
+    depends on its own rows alone and reruns agree. A group is spread out if it has more than
+    ``task_rows``, by default the most that a task may hold.
     """
     rows = rows.select(*keys, *order, *features, target)
-    small, large_models = _fit_large_groups(rows, keys, order, features, target, settings)
+    small, large_models = _fit_large_groups(
+        rows, keys, order, features, target, settings, task_rows
+    )
 
     def fit(groups: list[pa.Table]) -> list[Fitted]:
         problems = [(matrix_of(group, features), values_of(group, target)) for group in groups]
@@ -180,10 +184,12 @@ def _fit_large_groups(
     features: Sequence[str],
     target: str,
     settings: TreeSettings,
+    task_rows: int | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit in a task, and the models of the others if there are any."""
     spark, training = rows.sparkSession, rows.where(F.col(target).isNotNull())
-    large = training.groupBy(*keys).count().where(F.col("count") > max_group_rows(spark))
+    is_large = F.col("count") > (task_rows or max_group_rows(spark))
+    large = training.groupBy(*keys).count().where(is_large)
     n_large = large.count()
     if n_large == 0:
         return spread_evenly(rows, *keys), None

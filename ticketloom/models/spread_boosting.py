@@ -1,11 +1,12 @@
 """Boosting groups that are too large for one task, to the very trees that one task would grow.
 
-The rows stay spread out in blocks. For every level of every tree, the blocks' integer histograms
-are summed and the best cuts are read off the total. All sums are exact and rows are drawn by their
-position, so neither the blocks nor the cluster affect the model. Several groups share each pass.
+The rows stay spread out in cached blocks. For every level of every tree, one pass sums the blocks'
+histograms of the smaller child of each node; its sibling is what remains of the parent. The best
+cuts, and in the end the leaf values, are read off the totals. All sums are exact and rows are drawn
+by their position, so neither the blocks nor the cluster affect the model. Groups share each pass.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -17,13 +18,16 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.arrays import from_bytes, matrix_of, to_bytes, values_of
 from ticketloom.models import trees
-from ticketloom.models.trees import NO_SPLIT, Ensemble, Histograms, TreeSettings
+from ticketloom.models.trees import NO_SPLIT, Ensemble, TreeSettings, draw, find_leaves
 from ticketloom.operators.ordered import OrderedGroups
 from ticketloom.operators.points import reduce_batches
 from ticketloom.runtime import block_rows, local_table, materialize, max_group_rows, task_count
 
-# The residuals are rewritten after so many trees; until then each pass applies the new ones itself.
-_TREES_PER_CHECKPOINT = 5
+# Each pass applies the latest trees itself. After so many the residuals are cached anew, and after
+# so many they are checkpointed, which bounds the work that a lost executor has to redo.
+_TREES_PER_CACHE, _TREES_PER_CHECKPOINT = 5, 50
+# In a group of more than 2**20 rows, residuals are tallied with as many more bits.
+_ROW_BITS_OF_A_TASK = 20
 
 
 class _Tree(NamedTuple):
@@ -43,20 +47,22 @@ class _Block:
     bins: np.ndarray
     residual: np.ndarray
 
-    @classmethod
-    def load(cls, payload: bytes, pending: Sequence[_Tree]) -> "_Block":
-        block = cls(**from_bytes(payload))
-        for tree in pending:
-            block = replace(block, residual=block.residual - tree.value.take(block.leaves(tree)))
-        return block
+    def after(self, grown: Sequence[_Tree]) -> "_Block":
+        gained = sum(tree.value.take(self.leaves(tree)) for tree in grown)
+        return replace(self, residual=self.residual - gained)
 
     def leaves(self, tree: _Tree) -> np.ndarray:
-        rows = np.arange(len(self.bins))
-        return trees.find_leaves(self.bins, rows, tree.feature, tree.cut, self.group)
+        return find_leaves(self.bins, np.arange(len(self.bins)), tree.feature, tree.cut, self.group)
 
-    def drawn_for(self, number: int, settings: TreeSettings) -> "_Block":
-        _, drawn = trees.draw(settings, number, *self.bins.shape, first=int(self.first))
-        return replace(self, bins=self.bins[drawn], residual=self.residual[drawn])
+
+class _Level(NamedTuple):
+    """A pass over one ``depth`` of a tree. ``is_tallied`` has a row of nodes for each group."""
+
+    number: int
+    tree: _Tree
+    depth: int
+    is_tallied: np.ndarray
+    scales: np.ndarray
 
 
 def fit_spread_groups(
@@ -66,7 +72,7 @@ def fit_spread_groups(
     target: str,
     settings: TreeSettings,
 ) -> list[Ensemble]:
-    """The ensemble of each ``_group``, numbered from 0. Costs ``depth + 2`` passes per tree."""
+    """The ensemble of each ``_group``, numbered from 0. Costs ``depth`` passes per tree."""
     numbered = OrderedGroups.of(rows, ["_group"], order, split=True)
     rows = materialize(numbered.with_totals(running={"_position": F.lit(1)}).rows)
     groups = rows.groupBy("_group").agg(F.count("*"), F.max(F.abs(target)), F.avg(target))
@@ -74,8 +80,8 @@ def fit_spread_groups(
     quanta, edges = trees.quantum_for(sizes, largest), _bin_edges(rows, features, settings.bins)
     blocks = _binned(rows, features, target, edges, quanta, int(sizes.sum()))
 
-    grower = _Grower(blocks, int(sizes.sum()), np.isfinite(edges).sum(axis=2).max(axis=0) + 1)
-    grown = grower.grow_all(sizes, quanta, settings)
+    widths = np.isfinite(edges).sum(axis=2).max(axis=0) + 1
+    grown = _Grower(blocks, sizes, quanta, widths, settings).grow_all()
     feature, cut, value = (np.stack(part, axis=1) for part in zip(*grown))
     return [
         Ensemble(means[group], feature[group], own[feature[group], cut[group]], value[group])
@@ -84,60 +90,106 @@ def fit_spread_groups(
 
 
 class _Grower:
-    def __init__(self, blocks: DataFrame, n_rows: int, widths: np.ndarray) -> None:
-        self.blocks, self.n_rows, self.widths = blocks, n_rows, widths
-        self.pending: list[_Tree] = []
-
-    def grow_all(
-        self, sizes: np.ndarray, quanta: np.ndarray, settings: TreeSettings
-    ) -> list[_Tree]:
-        start = _unsplit(len(sizes), settings.depth)
-        start.value[:] = trees.snap(self._sum(partial(_leaf_totals, start))[0].T / sizes, quanta).T
-        self.pending, grown = [start], []
-        for number in range(settings.trees):
-            grown.append(self._grow(number, quanta, settings))
-            self.pending.append(grown[-1])
-            if len(self.pending) >= _TREES_PER_CHECKPOINT:
-                self._rewrite_residuals()
-        return grown
-
-    def _grow(self, number: int, quanta: np.ndarray, settings: TreeSettings) -> _Tree:
-        def over_drawn(measure: Callable[[_Block], np.ndarray]) -> np.ndarray:
-            return self._sum(lambda block: measure(block.drawn_for(number, settings)))
-
-        tree = _unsplit(len(quanta), settings.depth)
-        columns, _ = trees.draw(settings, number, 0, len(self.widths))
+    """Histograms have planes of counts, scaled residuals and exact residuals, by node and slot."""
+
+    def __init__(
+        self,
+        blocks: DataFrame,
+        sizes: np.ndarray,
+        quanta: np.ndarray,
+        widths: np.ndarray,
+        settings: TreeSettings,
+    ) -> None:
+        self._sizes, self._quanta, self._widths, self._settings = sizes, quanta, widths, settings
+        self._stored = self._cached = blocks
+        self._n_stored = self._n_cached = 0
+        self._grown: list[_Tree] = []
+        self._scales = np.ones(len(sizes))
+
+    def grow_all(self) -> list[_Tree]:
+        try:
+            self._grown.append(self._means())
+            for number in range(self._settings.trees):
+                if number % _TREES_PER_CACHE == 0:
+                    self._renew_cache()
+                self._grown.append(self._grow(number))
+        finally:
+            self._cached.unpersist()
+        return self._grown[1:]
+
+    def _means(self) -> _Tree:
+        """A tree that gives every row its group's mean."""
+        start, one_hot = _unsplit(len(self._sizes), self._settings.depth), np.eye(len(self._sizes))
+
+        def total(batch: pa.RecordBatch) -> np.ndarray:
+            return sum(one_hot[block.group] * block.residual.sum() for block in _blocks(batch))
+
+        totals = reduce_batches(self._stored, int(self._sizes.sum()), total)
+        start.value[:] = trees.snap(totals / self._sizes, self._quanta)[:, None]
+        return start
+
+    def _grow(self, number: int) -> _Tree:
+        settings, n_groups = self._settings, len(self._sizes)
+        tree, columns = _unsplit(n_groups, settings.depth), self._drawn_columns(number)
         tree.feature[:] = columns[0]
-        widths, gain = self.widths[columns], np.zeros(tree.value.shape)
-        slot_column, slot_bin = trees.slot_layout(widths)
-        magnitude = over_drawn(partial(_leaf_totals, tree))[2, :, 0]
+        gain, (slot_column, slot_bin) = tree.value.copy(), trees.slot_layout(self._widths[columns])
+        level = self._roots(number, tree)
         for depth in range(settings.depth):
-            level = over_drawn(partial(_histograms, tree, depth, columns, widths, magnitude))
-            best, best_gain, _ = trees.best_cuts(*level.astype(np.int32), settings)
-            nodes, shape, splits = slice(2**depth, 2 ** (depth + 1)), (-1, 2**depth), best_gain > 0
+            best, best_gain, left_is_smaller = trees.best_cuts(level[0], level[1], settings)
+            nodes, shape, splits = slice(2**depth, 2 ** (depth + 1)), (n_groups, -1), best_gain > 0
             tree.feature[:, nodes] = columns[slot_column[best] * splits].reshape(shape)
             tree.cut[:, nodes] = np.where(splits, slot_bin[best], NO_SPLIT).reshape(shape)
             gain[:, nodes] = (best_gain * splits).reshape(shape)
+            if depth + 1 < settings.depth:
+                # A node without a split sends all its rows left, so its right child is the smaller.
+                is_tallied = (left_is_smaller & splits)[:, None] == [True, False]
+                children = _Level(number, tree, depth + 1, is_tallied.reshape(shape), self._scales)
+                smaller = self._histograms(children)[:, :, None] if splits.any() else 0.0
+                siblings = np.where(is_tallied[..., None], smaller, level[:, :, None] - smaller)
+                level = siblings.reshape(len(level), -1, len(slot_column))
+
+        whole = level[..., -1]
+        left = np.where(splits, level[:, np.arange(len(best)), best], whole)
+        counts, _, sums = np.stack([left, whole - left], axis=-1).reshape(3, n_groups, -1)
         trees.keep_best_first(tree.cut, gain, settings.max_leaves)
-        sums, counts, _ = over_drawn(partial(_leaf_totals, tree))
-        return tree._replace(value=trees.leaf_values(sums, counts, tree.cut, quanta, settings))
-
-    def _sum(self, measure: Callable[[_Block], np.ndarray]) -> np.ndarray:
-        pending = self.pending
-
-        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-            return sum(measure(_Block.load(block.as_py(), pending)) for block in batch["block"])
-
-        return reduce_batches(self.blocks, self.n_rows, of_batch)
-
-    def _rewrite_residuals(self) -> None:
-        pending, self.pending = self.pending, []
-
-        @F.arrow_udf("binary")
-        def updated(blocks: pa.Array) -> pa.Array:
-            return pa.array(to_bytes(vars(_Block.load(block.as_py(), pending))) for block in blocks)
-
-        self.blocks = materialize(self.blocks.select(updated("block").alias("block")))
+        sums, counts = (_under_kept_cuts(tree.cut, totals) for totals in (sums, counts))
+        tree.value[:] = trees.leaf_values(sums, counts, tree.cut, self._quanta, settings)
+        return tree
+
+    def _roots(self, number: int, tree: _Tree) -> np.ndarray:
+        """The pass bets that the last tree's scale still fits, and measures if it does."""
+        spare_bits = np.maximum(np.frexp(self._sizes)[1] - _ROW_BITS_OF_A_TASK, 0)
+        while True:
+            roots = _Level(number, tree, 0, np.ones((len(self._sizes), 1), bool), self._scales)
+            level = self._histograms(roots)
+            self._scales = np.ldexp(trees.tally_scale(level[3, :, -1]), spare_bits)
+            if np.array_equal(self._scales, roots.scales):
+                return level[:3]
+
+    def _histograms(self, level: _Level) -> np.ndarray:
+        """One pass. Returns what lies left of each possible cut in each tallied node."""
+        latest = self._grown[self._n_cached :]
+        tally = partial(_tally, level, latest, self._widths, self._settings)
+        by_slot = reduce_batches(self._cached, int(self._sizes.sum()), tally)
+        ends = self._widths[self._drawn_columns(level.number)].cumsum()
+        return np.dstack([column.cumsum(axis=2) for column in np.dsplit(by_slot, ends[:-1])])
+
+    def _drawn_columns(self, number: int) -> np.ndarray:
+        return draw(self._settings, number, 0, len(self._widths))[0]
+
+    def _renew_cache(self) -> None:
+        latest = self._grown[self._n_stored :]
+
+        def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in (block for batch in batches for block in _blocks(batch)):
+                yield pa.record_batch({"block": [to_bytes(vars(block.after(latest)))]})
+
+        self._cached.unpersist()
+        current = self._stored.mapInArrow(update, "block binary")
+        if len(latest) >= _TREES_PER_CHECKPOINT:
+            self._stored = current = materialize(current)
+            self._n_stored = len(self._grown)
+        self._cached, self._n_cached = current.persist(), len(self._grown)
 
 
 def _unsplit(n_groups: int, depth: int) -> _Tree:
@@ -145,25 +197,43 @@ def _unsplit(n_groups: int, depth: int) -> _Tree:
     return _Tree(np.zeros(shape, np.int16), np.full(shape, NO_SPLIT, np.uint8), np.zeros(shape))
 
 
-def _leaf_totals(tree: _Tree, block: _Block) -> np.ndarray:
-    """By group and leaf: the sum of the residuals, their number, and the sum of their sizes."""
-    leaves, weights = block.leaves(tree), (block.residual, None, np.abs(block.residual))
-    totals = [np.bincount(leaves, each, tree.value.size) for each in weights]
-    return np.reshape(totals, (3, *tree.value.shape)).astype(float)
+def _blocks(batch: pa.RecordBatch) -> Iterator[_Block]:
+    return (_Block(**from_bytes(payload.as_py())) for payload in batch["block"])
 
 
-def _histograms(
-    tree: _Tree,
-    depth: int,
-    columns: np.ndarray,
+def _tally(
+    level: _Level,
+    latest: Sequence[_Tree],
     widths: np.ndarray,
-    magnitude: np.ndarray,
-    block: _Block,
+    settings: TreeSettings,
+    batch: pa.RecordBatch,
 ) -> np.ndarray:
-    """The block's histograms for all nodes at one depth. Below it, nothing splits yet."""
-    nodes = block.leaves(tree) // (tree.value.shape[1] >> depth)
-    offered = Histograms(block.bins.T[columns], widths, block.residual, magnitude[block.group])
-    return offered.of_nodes(nodes, len(magnitude) << depth)
+    """What falls into each slot of the tallied nodes. Roots also sum the sizes of residuals."""
+    (n_groups, n_leaves), n_nodes = level.tree.cut.shape, max(2**level.depth // 2, 1)
+    columns, _ = draw(settings, level.number, 0, len(widths))
+    first_slots, n_slots = widths[columns].cumsum() - widths[columns], widths[columns].sum()
+    planes = np.zeros((3 if level.depth else 4, n_groups, n_nodes * n_slots))
+    for block in _blocks(batch):
+        _, is_drawn = draw(settings, level.number, *block.bins.shape, first=int(block.first))
+        nodes = block.leaves(level.tree) % n_leaves // (n_leaves >> level.depth)
+        rows = np.flatnonzero(is_drawn & level.is_tallied[block.group, nodes])
+        chosen = replace(block, bins=block.bins[rows], residual=block.residual[rows]).after(latest)
+        cells = chosen.bins[:, columns] + first_slots + n_slots * (nodes[rows, None] // 2)
+        scaled = np.rint(chosen.residual * level.scales[block.group])
+        measures = np.ones(len(rows)), scaled, chosen.residual, np.abs(chosen.residual)
+        for plane, values in zip(planes[:, int(block.group)], measures):
+            plane += np.bincount(cells.ravel(), values.repeat(len(columns)), len(plane))
+    return planes.reshape(len(planes), -1, n_slots)
+
+
+def _under_kept_cuts(cut: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Move each leaf's total to the leaf that its rows reach now that some cuts are gone."""
+    groups, leaves = np.indices(cut.shape)
+    node, moved = np.ones(cut.shape, int), np.zeros(cut.shape)
+    for bit in reversed(range(cut.shape[1].bit_length() - 1)):
+        node = 2 * node + (leaves >> bit & 1) * (cut[groups, node] != NO_SPLIT)
+    np.add.at(moved, (groups, node - cut.shape[1]), totals)
+    return moved
 
 
 def _bin_edges(rows: DataFrame, features: Sequence[str], n_bins: int) -> np.ndarray:

@@ -121,6 +121,11 @@ def quantum_for(n_rows: np.ndarray, largest: np.ndarray) -> np.ndarray:
     return np.ldexp(1.0, np.frexp(np.maximum(n_rows * largest, 1e-150))[1] - 50)
 
 
+def tally_scale(magnitude: np.ndarray) -> np.ndarray:
+    """The power of two that makes residuals of that total size fill 30 bits."""
+    return np.ldexp(1.0, 30 - np.frexp(np.maximum(magnitude, 1e-200))[1])
+
+
 def snap(values: np.ndarray, quantum: np.ndarray) -> np.ndarray:
     """The nearest multiples of ``quantum``."""
     return np.rint(values / quantum) * quantum
@@ -206,7 +211,7 @@ class Histograms:
         self.slot_column, self.slot_bin = slot_layout(widths)
         # A tally is a pair of 32-bit integers, a count and a scaled residual, added as one number.
         # Integer sums are exact, which keeps problems that share an array independent.
-        scaled = np.rint(residual * (2**30 / np.maximum(magnitude, 1e-200)))
+        scaled = np.rint(residual * tally_scale(magnitude))
         self._tally = (scaled.astype(np.int64) << 32) + 1
 
     def of_nodes(self, node: np.ndarray, n_nodes: int) -> np.ndarray:
