@@ -19,7 +19,9 @@ from tests.support import (
 )
 from ticketloom.errors import MissingColumnsError, UnknownGameError
 from ticketloom.plans import features, ingest
+from ticketloom.sources.listing import list_files
 from ticketloom.sources.readers import read_table
+from ticketloom.sources.workbooks import read_workbook_folder
 from ticketloom.streaming.deliveries import stream_draw_deliveries
 
 HEADINGS = ["Jackpot Date", "Draw Sales", "Jackpot"]
@@ -177,6 +179,31 @@ def test_streamed_deliveries_merge_in_any_order(spark, tmp_path, history_dir, wo
     assert column(workspace.quarantine("streamed_workbooks").read(), "delivery_id") == [4]
 
 
+def test_executors_list_nested_folders_with_their_empty_files(spark, tmp_path):
+    folder = tmp_path / "in box é"
+    sizes = {"a.xlsx": 0, "2024/b%20 +.xlsx": 3, "2024/may/a.xlsx": 0, "2025/notes.txt": 0}
+    for name, size in (sizes | {"_draft/c.xlsx": 0, "2024/.d.xlsx": 0}).items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(bytes(size))
+    listed = list_files(spark, str(folder))
+    assert "LocalTableScan" not in plan_of(listed)
+    found = {row.path.removeprefix(f"{folder}/"): row.length for row in listed.collect()}
+    assert found == sizes
+    assert column(list_files(spark, f"file://{folder}", recursive=False), "name") == ["a.xlsx"]
+
+    deliveries = read_workbook_folder(spark, str(folder)).orderBy("source_file").collect()
+    named = [(row.source_file, row.sheet is None) for row in deliveries]
+    assert named == [("a.xlsx", True), ("a.xlsx", True), ("b%20 +.xlsx", False)]
+    assert len({row.delivery_id for row in deliveries if row.delivered_at}) == 3
+
+
+def test_a_folder_that_only_spark_can_open_is_still_read(spark, tmp_path, monkeypatch, caplog):
+    (tmp_path / "Heron.xlsx").write_bytes(DELIVERIES[0]["content"])
+    monkeypatch.setattr("ticketloom.sources.folders.Folder.uri", "unheardof://folder")
+    assert read_workbook_folder(spark, str(tmp_path)).count() == 1
+    assert "empty workbooks will count as not delivered" in caplog.text
+
+
 def test_a_watched_folder_of_workbooks_is_merged(spark, tmp_path, history_dir, workspace):
     (tmp_path / "inbox" / "march").mkdir(parents=True)
     (tmp_path / "inbox" / "march" / "Heron.xlsx").write_bytes(DELIVERIES[0]["content"])

@@ -9,5 +9,9 @@ class UnknownGameError(ValueError):
     """A game was asked for that the game settings don't list."""
 
 
+class UnlistableFolderError(OSError):
+    """A folder lies on a file system that only Spark's own readers can open."""
+
+
 class NotConvergedError(RuntimeError):
     """An iterative job ran out of steps. It raises this rather than return unfinished results."""

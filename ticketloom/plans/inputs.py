@@ -35,7 +35,7 @@ def load_draws(spark: SparkSession, data_dir: str, game: str | None = None) -> D
     except FileNotFoundError:
         if not any(Folder(spark, data_dir).children("*.xlsx")):
             raise
-    cells = open_workbooks(read_workbook_folder(spark, f"{data_dir}/*.xlsx"), settings)
+    cells = open_workbooks(read_workbook_folder(spark, data_dir, recursive=False), settings)
     return DrawHistory(materialize(delivered_draws(cells).select(*DRAW_COLUMNS)), settings)
 
 

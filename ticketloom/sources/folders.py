@@ -1,5 +1,6 @@
 """Small files and listings on whichever file system Spark itself reads and writes."""
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,11 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with the default file system filled in."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def children(self, pattern: str) -> Iterator[str]:
         """The names that match a glob pattern, from last to first in sort order.
 
@@ -25,6 +31,10 @@ class Folder:
         """Whether a file or folder of that name is in it."""
         return self._files.exists(self._at(name))
 
+    def bytes_in(self, name: str) -> int:
+        """The size of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(name))
@@ -35,7 +45,7 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that appears either whole or not at all."""
-        draft = self._at(f"{name}.draft")
+        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

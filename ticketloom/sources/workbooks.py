@@ -1,16 +1,21 @@
 """Draw workbooks: finding the files, and opening them in parallel as rows of cell text."""
 
 import io
+import logging
 import posixpath
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.errors import UnlistableFolderError
 from ticketloom.operators.draws import with_game_name
+from ticketloom.sources.listing import list_files
+
+logger = logging.getLogger(__name__)
 
 # The headings that row 1 must hold, and the cell column that each one fills.
 HEADINGS = {"Jackpot Date": "jackpot_date", "Draw Sales": "draw_sales", "Jackpot": "jackpot"}
@@ -33,7 +38,7 @@ _ABSENT_CELL = (None, False)
 
 
 def read_workbook_folder(
-    spark: SparkSession, folder: str, manifest: DataFrame | None = None
+    spark: SparkSession, folder: str, manifest: DataFrame | None = None, recursive: bool = True
 ) -> DataFrame:
     """Every xlsx file under ``folder`` as a delivery, with its ``sheet`` already read.
 
@@ -42,17 +47,24 @@ def read_workbook_folder(
     each ``file_name``. Files that are empty or listed but absent have no sheet. Files are read in
     the tasks that scan them, so their bytes are never shuffled.
     """
-    found = spark.read.load(folder, "binaryFile", **_FOLDER_OPTIONS)
+    scanned = folder if recursive else f"{folder}/*.xlsx"
+    found = _with_sheet(_as_deliveries(spark.read.load(scanned, "binaryFile", **_FOLDER_OPTIONS)))
     if manifest is not None:
-        named = found.select(_file_name("_metadata.file_path").alias("file_name"), "content")
-        return manifest.join(_with_sheet(named), "file_name", "left").drop("file_name")
+        named = found.selectExpr("source_file AS file_name", "sheet")
+        return manifest.join(named, "file_name", "left").drop("file_name")
 
-    # A scan gives no row for an empty file, but Spark's listing behind it does name the file.
-    jvm = spark._jvm
-    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
-    listed = DataFrame(listing.toDF(), spark).select(*_identity("value"))
-    return listed.join(_with_sheet(_as_deliveries(found)), ["delivery_id", "source_file"], "left")
+    # A scan gives no row for an empty file, so those come from a listing.
+    try:
+        listed = list_files(spark, folder, recursive)
+    except UnlistableFolderError as error:
+        logger.warning("empty workbooks will count as not delivered: %s", error)
+        return found
+    empty = listed.where("length = 0 AND endswith(name, '.xlsx')").selectExpr(
+        "xxhash64(path) AS delivery_id",
+        "name AS source_file",
+        "CAST(modified_at AS timestamp_ntz) AS delivered_at",
+    )
+    return found.unionByName(empty, allowMissingColumns=True)
 
 
 def stream_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,17 +106,13 @@ def _with_sheet(workbooks: DataFrame) -> DataFrame:
 
 
 def _as_deliveries(files: DataFrame) -> DataFrame:
-    delivered_at = F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at")
-    return files.select(*_identity("_metadata.file_path"), delivered_at, "content")
-
-
-def _identity(uri: str) -> list[Column]:
-    one_spelling = F.regexp_replace(uri, ":/+", ":/")
-    return [F.xxhash64(one_spelling).alias("delivery_id"), _file_name(uri).alias("source_file")]
-
-
-def _file_name(uri: str) -> Column:
-    return F.expr(f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))")
+    uri = "_metadata.file_path"
+    return files.selectExpr(
+        f"xxhash64(regexp_replace({uri}, ':/+', ':/')) AS delivery_id",
+        f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B')) AS source_file",
+        "CAST(modificationTime AS timestamp_ntz) AS delivered_at",
+        "content",
+    )
 
 
 def _read_sheet(content: bytes | None) -> dict[str, object]:
