@@ -2,7 +2,6 @@
 
 import logging
 import math
-import os
 import re
 import threading
 import time
@@ -24,7 +23,6 @@ logger = logging.getLogger(__name__)
 
 MAX_GROUP_ROWS_SETTING = "spark.ticketloom.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
-LOCAL_SCRATCH_VARIABLE = "TICKETLOOM_LOCAL_SCRATCH"
 
 _checkpoint_setup = threading.Lock()
 
@@ -42,8 +40,7 @@ def block_rows(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then uses the folder that the environment
-    names in ``TICKETLOOM_LOCAL_SCRATCH``, or else one in its own warehouse.
+    Only a local session may leave the setting out; it then uses a folder in its own warehouse.
     """
     context = spark.sparkContext
     with _checkpoint_setup:
@@ -51,8 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
         if folder is None:
             if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
-            folder = os.environ.get(LOCAL_SCRATCH_VARIABLE, in_warehouse)
+            folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
