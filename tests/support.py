@@ -223,12 +223,16 @@ def population_of(spark: SparkSession, values: np.ndarray) -> tuple[Population,
 
 
 @contextmanager
-def stop_at(table: str, committed: bool = False) -> Iterator[None]:
-    """Expect the enclosed job to die just before, or just after, a change to that table counts."""
-    write_text = Folder.write_text
+def stop_at(table: str, committed: bool = False, spared: int = 0) -> Iterator[None]:
+    """Expect the enclosed job to die just before, or just after, a change to that table counts.
+
+    The first ``spared`` changes go through.
+    """
+    write_text, changes = Folder.write_text, itertools.count()
 
     def write_or_die(folder: Folder, name: str, text: str) -> None:
         is_target = folder.path.endswith(f"/{table}") and name.endswith("_schema.json")
+        is_target = is_target and next(changes) >= spared
         if committed or not is_target:
             write_text(folder, name, text)
         if is_target:

@@ -1,9 +1,11 @@
 """Player and retailer profiles, on rows small enough to work out by hand."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
+    Results,
     assert_same_rows,
     column,
     day,
@@ -24,6 +26,7 @@ from ticketloom.operators.scaling import Scaling
 from ticketloom.plans import anomalies, segmentation
 from ticketloom.plans.ingest import claims_ingest
 from ticketloom.runtime import local_table
+from ticketloom.sources.readers import FILES_PER_BATCH_SETTING
 
 
 def purchase(player, date, amount, kind="Scratcher", loaded=0):
@@ -118,11 +121,46 @@ def test_refreshing_equals_profiling_everything(spark, tmp_path, workspace, earl
     assert refresh() == refresh() == ["updated", "kept", "inserted"]
 
     deliver(tmp_path, "player_transactions", [purchase("b", 30, 9, "Charity", loaded=101)])
-    with stop_at("player_ledger"):
+    with stop_at("player_refresh"):
         refresh()
     assert refresh() == ["kept", "updated", "kept"]
 
 
+def test_a_refresh_that_stops_in_every_batch_equals_an_unbroken_one(
+    spark, small_dir, tmp_path, workspace, configure
+):
+    def refresh():
+        return segmentation.player_profiles_refresh(spark, str(tmp_path), workspace)
+
+    configure(FILES_PER_BATCH_SETTING, 1)
+    rows = pq.read_table(f"{small_dir}/player_transactions.parquet")
+    for mixed in np.array_split(np.random.default_rng(0).permutation(len(rows)), 3):
+        deliver(tmp_path, "player_transactions", rows.take(mixed))
+    for committed, spared in ((True, 0), (False, 0), (True, 1)):
+        with stop_at("player_refresh", committed, spared):
+            refresh()
+    wanted = Results(spark, tmp_path).sql_table("player_profiles_refresh")
+    assert set(wanted["action"].to_pylist()) == {"inserted", "updated", "kept"}
+    assert_same_rows(refresh(), wanted)
+    assert_same_rows(refresh(), wanted)
+
+
+def test_the_cutoff_is_set_by_the_first_rows_and_survives_a_stop(spark, tmp_path, workspace):
+    def refresh():
+        return segmentation.player_profiles_refresh(spark, str(tmp_path), workspace)
+
+    (tmp_path / "player_transactions.parquet").mkdir()
+    nothing = refresh()
+    first = [purchase("a", 0, 1), purchase("b", 0, 1, loaded=100)]
+    deliver(tmp_path, "player_transactions", first)
+    with stop_at("player_refresh"):
+        refresh()
+    deliver(tmp_path, "player_transactions", [purchase("c", 0, 1, loaded=500)])
+    resumed = refresh()
+    assert column(resumed, "action", "player_id") == ["kept", "inserted", "inserted"]
+    assert nothing.isEmpty() and nothing.dtypes == resumed.dtypes
+
+
 def test_refreshing_needs_none_of_the_old_rows(spark, tmp_path, workspace):
     old = deliver(tmp_path / "old", "player_transactions", [purchase("a", 0, 10)])
     first = segmentation.player_profiles_refresh(spark, old, workspace)

@@ -42,21 +42,31 @@ def test_upserts_are_merged_and_compacted(spark, workspace, early_compaction):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
-def test_a_keyed_table_reads_and_compacts_only_touched_buckets(spark, workspace, early_compaction):
+def test_small_upserts_never_rewrite_a_large_table(spark, workspace, monkeypatch):
     def counts(size):
         return spark.range(size).selectExpr("id", "1L AS n")
 
+    monkeypatch.setattr("ticketloom.sources.tables._MAX_OPEN_UPSERTS", 3)
     total = F.sum("n").alias("n")
-    table = workspace.keyed_table("counts", "id", lambda rows: rows.groupBy("id").agg(total))
-    first_files = set(table.upsert(counts(200)).read().inputFiles())
+    table = workspace.table("counts", merge=lambda rows: rows.groupBy("id").agg(total))
+    first_files = set(table.upsert(counts(20_000)).read().inputFiles())
+    for token in "ab":
+        table.upsert(counts(1), token)
     with stop_at("counts"):
-        table.upsert(counts(1), token="a")
-    for token in "aabc":
+        table.upsert(counts(1), token="c")
+    for token in "ccdefga":
         table.upsert(counts(1), token)
-    assert column(table.read(), "n", "id") == [4] + [1] * 199
-    assert len(first_files) == 16 and len(first_files - set(table.read().inputFiles())) == 1
-    assert len(table.read(buckets=table.buckets_of(counts(1))).inputFiles()) == 2
-    assert table.read(buckets=[]).collect() == []
+    files = set(table.read().inputFiles())
+    assert column(table.read(), "n", "id") == [8] + [1] * 19_999
+    assert first_files < files and len({Path(file).parent for file in files}) <= 4
+
+
+def test_a_load_stays_open_until_it_is_finished(workspace):
+    journal = workspace.loads("refresh")
+    first = journal.begin("2024-01-01 02:00:00")
+    assert workspace.loads("refresh").begin("2025-01-01 02:00:00") == first
+    journal.finish(first)
+    assert (first.number, journal.begin()) == (1, (2, None))
 
 
 def test_an_empty_partitioned_table_keeps_its_schema(spark, workspace):

@@ -40,6 +40,13 @@ def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     return or_zero(F.try_divide(numerator, denominator))
 
 
+def in_cents(amount: Column | str) -> tuple[Column, Column]:
+    """A dollar amount as whole cents, and the dollars that are left over."""
+    amount = as_column(amount)
+    cents = F.when(F.abs(amount) < _LARGEST_EXACT_DOLLARS, F.rint(amount * 100)).otherwise(0.0)
+    return cents, amount - cents / 100
+
+
 def money_sum(
     amount: Column | str, times: Column | int = 1, over: WindowSpec | None = None
 ) -> Column:
@@ -48,9 +55,7 @@ def money_sum(
     Whole cents add up exactly, so the total doesn't depend on how rows are partitioned and
     refunds cancel to exactly 0. Fractions of a cent are summed apart and are not lost.
     """
-    amount = as_column(amount)
-    cents = F.when(F.abs(amount) < _LARGEST_EXACT_DOLLARS, F.rint(amount * 100)).otherwise(0.0)
-    whole, rest = F.sum(cents * times), F.sum((amount - cents / 100) * times)
+    whole, rest = (F.sum(part * times) for part in in_cents(amount))
     if over is not None:
         whole, rest = whole.over(over), rest.over(over)
     return whole / 100 + rest

@@ -153,6 +153,10 @@ class Percentile:
         """The percentile, given the smallest ``from_lower`` and the smallest ``from_upper``."""
         return lower + (upper - lower) * (self._position - F.floor(self._position))
 
+    def of_group(self) -> Column:
+        """Aggregate: the percentile, from any rows that include the two interpolated ones."""
+        return self.between(F.min(self.from_lower), F.min(self.from_upper))
+
 
 def with_percentile(
     rows: DataFrame,

@@ -27,15 +27,19 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return with_finite_numbers(rows).groupBy(*rows.columns).agg(F.count("*").alias("times_seen"))
 
 
-def loaded_early(rows: DataFrame, days: int = NEW_LOAD_DAYS) -> Column:
-    """Whether a row was loaded at least ``days`` before the latest load among ``rows``."""
-    (cutoff,) = rows.selectExpr(f"string(max(loaded_at) - INTERVAL {days:d} DAYS)").first()
+def history_cutoff(rows: DataFrame, days: int = NEW_LOAD_DAYS) -> str | None:
+    """The time, as text, that lies ``days`` before the latest load among ``rows``, if any."""
+    return rows.selectExpr(f"string(max(loaded_at) - INTERVAL {days:d} DAYS)").first()[0]
+
+
+def loaded_by(cutoff: str | None) -> Column:
+    """Whether a row was loaded at or before that time. Without one, none was."""
     return holds(F.col("loaded_at") <= F.lit(cutoff).cast("timestamp_ntz"))
 
 
 def split_by_load_time(rows: DataFrame, days: int = NEW_LOAD_DAYS) -> tuple[DataFrame, DataFrame]:
-    """The rows that were ``loaded_early``, and the rest."""
-    is_early = loaded_early(rows, days)
+    """The rows that were loaded at least ``days`` before the latest, and the rest."""
+    is_early = loaded_by(history_cutoff(rows, days))
     return rows.where(is_early), rows.where(~is_early)
 
 

@@ -1,9 +1,8 @@
 """Retailer profiles: the volume, timing and concentration of prize claims.
 
 Claims are first reduced to *tallies*, one per retailer and distinct amount. Most amounts are
-fixed prizes, so tallies are far fewer than claims; they can be added up across loads, and exact
-percentiles follow from them. Claims without a retailer keep one tally, because their dates count
-toward the span of the table.
+fixed prizes, so tallies are far fewer than claims, and exact percentiles follow from them. Claims
+without a retailer keep one tally, because their dates count toward the span of the table.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +17,7 @@ from ticketloom.sources.schemas import RETAILER_FEATURES
 # A claim is large above this amount, and off hours in these hours of the day.
 LARGE_CLAIM = 1000
 OFF_HOURS = (22, 23, 0, 1, 2, 3, 4, 5)
-TOP_DECILE = 0.9
+MEDIAN, TOP_DECILE = 0.5, 0.9
 
 # Each measure of a tally: how it is combined, and what one claim contributes.
 _MEASURES = {
@@ -59,7 +58,7 @@ def estimate_concentration(claims: DataFrame, accuracy: int = 1000) -> DataFrame
     amounts = claims.where(F.col("location_id").isNotNull()).select(
         "location_id", finite("claim_amount").alias("amount")
     )
-    sketch = F.percentile_approx("amount", [0.5, TOP_DECILE], accuracy)
+    sketch = F.percentile_approx("amount", [MEDIAN, TOP_DECILE], accuracy)
     estimates = amounts.groupBy("location_id").agg(
         F.count("amount").alias("n_amounts"),
         sketch[0].alias("median_claim_amount"),
@@ -81,16 +80,40 @@ def label_retailers(claims: DataFrame) -> DataFrame:
     return located.groupBy("location_id").agg(is_anomalous.alias("is_anomalous"))
 
 
+def profiled_columns(claims: DataFrame) -> DataFrame:
+    """What profiles need of each claim. Its ``amount`` is null unless finite and a retailer's."""
+    amount = F.when(F.col("location_id").isNotNull(), finite("claim_amount")).alias("amount")
+    return claims.select("location_id", amount, "calendar_date", "claim_hour", "days_since_draw")
+
+
 def tally_claims(claims: DataFrame) -> DataFrame:
     """One tally per retailer and distinct finite amount, and one for its claims without any."""
-    amount = F.when(F.col("location_id").isNotNull(), finite("claim_amount"))
-    measures = (F.expr(f"{how}({value}) AS {name}") for name, (how, value) in _MEASURES.items())
-    return claims.groupBy("location_id", amount.alias("amount")).agg(*measures)
+    return profiled_columns(claims).groupBy("location_id", "amount").agg(*_measures())
+
+
+def unordered_totals(profiled: DataFrame) -> DataFrame:
+    """A retailer's totals that need no order of its amounts, and that a stream can keep running."""
+    total, n_amounts = money_sum("amount"), F.count("amount")
+    return profiled.groupBy("location_id").agg(
+        n_amounts.alias("n_amounts"),
+        or_zero(total).alias("total_claim_amount"),
+        F.try_divide(total, n_amounts).alias("avg_claim_amount"),
+        F.max("amount").alias("max_claim_amount"),
+        or_zero(F.stddev_samp("amount")).alias("claim_amount_std"),
+        (F.count_if(F.col("amount") > LARGE_CLAIM) / F.count("*")).alias("large_claim_ratio"),
+        *_measures(),
+    )
 
 
-def combine_tallies(tallies: DataFrame) -> DataFrame:
-    """Add up tallies of the same retailer and amount."""
-    return tallies.groupBy("location_id", "amount").agg(*_combined_measures())
+def percentiles_of(amount: Column, reached: Column, count: Column) -> list[Percentile]:
+    """The median and the top decile of sorted amounts."""
+    return [Percentile(fraction, amount, reached, count) for fraction in (MEDIAN, TOP_DECILE)]
+
+
+def with_concentration(totals: DataFrame) -> DataFrame:
+    """Add ``top10_amount_ratio`` to ``unordered_totals`` that have been given a ``top_amount``."""
+    top, total, n_claims = map(F.col, ("top_amount", "total_claim_amount", "n_claims"))
+    return totals.withColumn("top10_amount_ratio", _concentration(top, total, n_claims))
 
 
 def retailer_totals(tallies: DataFrame) -> DataFrame:
@@ -130,6 +153,10 @@ def retailer_features(totals: DataFrame, span: Column, *extra: Column | str) ->
     return totals.withColumns(features).select("location_id", *RETAILER_FEATURES, *extra)
 
 
+def _measures() -> list[Column]:
+    return [F.expr(f"{how}({value}) AS {name}") for name, (how, value) in _MEASURES.items()]
+
+
 def _combined_measures() -> list[Column]:
     return [F.expr(f"{how}({name}) AS {name}") for name, (how, _) in _MEASURES.items()]
 
@@ -143,12 +170,7 @@ def _by_amount(tallies: DataFrame, *extra: Column) -> DataFrame:
         running={"reached": n_with_amount},
     )
     n_amounts = F.col("n_amounts")
-    median = Percentile(0.5, amount, F.col("reached"), n_amounts)
-    decile = Percentile(TOP_DECILE, amount, F.col("reached"), n_amounts)
-
-    def value_of(percentile: Percentile) -> Column:
-        return percentile.between(F.min(percentile.from_lower), F.min(percentile.from_upper))
-
+    median, decile = percentiles_of(amount, F.col("reached"), n_amounts)
     total = money_sum(amount, n_claims)
     gap = amount - F.try_divide("amount_sum", n_amounts)
     scatter = F.when(F.count(amount) > 1, F.sum(gap * gap * n_claims))
@@ -157,8 +179,8 @@ def _by_amount(tallies: DataFrame, *extra: Column) -> DataFrame:
     return walked.rows.groupBy("location_id", "n_amounts").agg(
         or_zero(total).alias("total_claim_amount"),
         F.try_divide(total, n_amounts).alias("avg_claim_amount"),
-        value_of(median).alias("median_claim_amount"),
-        value_of(decile).alias("p90_claim_amount"),
+        median.of_group().alias("median_claim_amount"),
+        decile.of_group().alias("p90_claim_amount"),
         F.max(amount).alias("max_claim_amount"),
         sample_deviation(scatter, n_amounts).alias("claim_amount_std"),
         (n_large / F.sum(n_claims)).alias("large_claim_ratio"),

@@ -5,6 +5,7 @@ or removed, so readers are never disturbed and a failed attempt is simply ignore
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
@@ -19,7 +20,10 @@ _MAX_OPEN_UPSERTS = 16
 
 
 class _Commit(NamedTuple):
-    """A change to a table. A ``full`` one supersedes all before it; a ``part`` adds to them."""
+    """A change to a table. A ``full`` one supersedes all before it; a ``part`` adds to them.
+
+    Any other kind is the number of the first change that it supersedes.
+    """
 
     number: int
     kind: str
@@ -34,6 +38,10 @@ class _Commit(NamedTuple):
     def folder(self) -> str:
         return f"commit={self.number:08d}-{self.kind}-{self.token}"
 
+    @property
+    def stands_from(self) -> int:
+        return int({"full": 0, "part": self.number}.get(self.kind, self.kind))
+
 
 class Table:
     """A stored table with atomic, repeatable changes.
@@ -82,12 +90,7 @@ class Table:
         current = self._current()
         if not current:
             raise FileNotFoundError(f"no table at {self.path}")
-        rows = (
-            self._spark.read.schema(self._schema_of(current[-1]))
-            .option("basePath", self.path)
-            .parquet(*(f"{self.path}/{commit.folder}" for commit in current))
-            .drop("commit")
-        )
+        rows = self._rows_of(current)
         return self._merge(rows) if merged and self._merge and len(current) > 1 else rows
 
     def replace(self, rows: DataFrame, token: str | None = None) -> "Table":
@@ -101,25 +104,28 @@ class Table:
     def upsert(self, rows: DataFrame, token: str | None = None) -> "Table":
         """Merge ``rows``, which hold each key once, into the content.
 
-        Usually only ``rows`` are written and readers do the merging. Once in a while the table is
-        rewritten in merged form, so that reading stays cheap.
+        Usually only ``rows`` are written and readers do the merging. Once in a while the latest
+        changes are rewritten as one, but an old one only when the newer ones outweigh it.
         """
         if self._merge is None:
             raise ValueError(f"the table at {self.path} has no rule for merging rows")
-        if not is_crowded(self._current()):
-            return self.append(rows, token)
-        return self.replace(self._merge(self.read().unionByName(rows)), token)
+        current = self._current()
+        if len(current) >= _MAX_OPEN_UPSERTS:
+            sizes = [self._folder.bytes_in(commit.folder) for commit in current]
+            for at, size in enumerate(sizes):
+                if size <= sum(sizes[at + 1 :]):
+                    merged = self._merge(self._rows_of(current[at:]).unionByName(rows))
+                    return self._write(merged, str(current[at].stands_from), token)
+        return self.append(rows, token)
+
+    def _rows_of(self, commits: Sequence[_Commit]) -> DataFrame:
+        reader = self._spark.read.schema(self._schema_of(commits[-1])).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{each.folder}" for each in commits)).drop("commit")
 
     def _schema_of(self, commit: _Commit) -> StructType:
         return StructType.fromJson(json.loads(self._folder.read_text(f"{commit.folder}/{_MARKER}")))
 
-    def _write(
-        self,
-        rows: DataFrame,
-        kind: str,
-        token: str | None,
-        before_it_counts: Callable[[str], None] | None = None,
-    ) -> "Table":
+    def _write(self, rows: DataFrame, kind: str, token: str | None) -> "Table":
         if token is not None and self.has_applied(token):
             return self
         number = next((attempt.number for attempt in self._attempts()), 0) + 1
@@ -127,8 +133,6 @@ class Table:
         if self._arrange is not None:
             rows = self._arrange(rows)
         rows.write.partitionBy(self._partition_by).parquet(f"{self.path}/{commit.folder}")
-        if before_it_counts is not None:
-            before_it_counts(commit.folder)
         self._folder.write_text(f"{commit.folder}/{_MARKER}", rows.schema.json())
         return self
 
@@ -137,23 +141,23 @@ class Table:
         return map(_Commit.from_folder, self._folder.children(f"commit={pattern}"))
 
     def _completed(self, pattern: str = "*") -> Iterator[_Commit]:
-        attempts = self._attempts(pattern)
-        return (commit for commit in attempts if self._folder.has(f"{commit.folder}/{_MARKER}"))
+        return filter(self._is_complete, self._attempts(pattern))
+
+    def _is_complete(self, commit: _Commit) -> bool:
+        return self._folder.has(f"{commit.folder}/{_MARKER}")
 
     def _current(self) -> list[_Commit]:
-        current = []
-        for commit in self._completed():
-            current.append(commit)
-            if commit.kind == "full":
-                break
+        current, superseded_from = [], math.inf
+        for commit in self._attempts():
+            if commit.number < superseded_from and self._is_complete(commit):
+                current.append(commit)
+                if commit.kind == "full":
+                    break
+                if commit.kind != "part":
+                    superseded_from = commit.stands_from
         return current[::-1]
 
 
-def is_crowded(changes: Sequence) -> bool:
-    """Whether readers have to merge so many changes that it is time to rewrite them as one."""
-    return len(changes) >= _MAX_OPEN_UPSERTS
-
-
 def _digest(token: str) -> str:
     """Any token in a form that is safe in a folder name."""
     return uuid.uuid5(uuid.NAMESPACE_OID, token).hex

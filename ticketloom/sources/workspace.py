@@ -1,7 +1,7 @@
 """The folder in which jobs keep tables, refused rows, models, run records and stream progress."""
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.runtime import local_table, new_shared_path
 from ticketloom.sources.folders import Folder
-from ticketloom.sources.keyed_tables import KeyedTable
+from ticketloom.sources.loads import LoadJournal
 from ticketloom.sources.model_store import ModelStore
 from ticketloom.sources.tables import Table
 
@@ -34,12 +34,6 @@ class Workspace:
         """The result table of that name; see ``Table`` for the options."""
         return Table(self.spark, f"{self.root}/tables/{name}", **options)
 
-    def keyed_table(
-        self, name: str, key: str, merge: Callable[[DataFrame], DataFrame]
-    ) -> KeyedTable:
-        """The table of that name for state that is read and changed a few keys at a time."""
-        return KeyedTable(self.spark, f"{self.root}/tables/{name}", key, merge)
-
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a result table with ``rows`` and return it as read back."""
         return self.table(name).replace(rows).read()
@@ -52,6 +46,10 @@ class Workspace:
         """The checkpoint location of the stream of that name."""
         return f"{self.root}/streams/{name}"
 
+    def loads(self, name: str) -> LoadJournal:
+        """The journal of the loads that the job of that name has taken in."""
+        return LoadJournal(Folder(self.spark, f"{self.root}/loads/{name}"))
+
     def record_run(self, job: str, parameters: Mapping[str, Any], results: DataFrame) -> None:
         """Log a run in ``runs``: one record per row of ``results``, both parts as JSON."""
         records = results.select(

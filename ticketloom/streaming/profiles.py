@@ -1,6 +1,11 @@
-"""Streams that keep player and retailer profiles current. Nobody expires and no row is too late."""
+"""Streams that keep player and retailer profiles current. Nobody expires and no row is too late.
 
-from pyspark.sql import DataFrame, SparkSession
+All running totals are in Spark's state store, where a batch looks up only its own keys. It then
+upserts the profiles that it changed. The one feature of a profile that depends on the whole table
+is derived when the table is read, so it is current for everyone.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.operators.players import (
@@ -11,35 +16,61 @@ from ticketloom.operators.players import (
     player_totals,
     seen_values,
 )
-from ticketloom.sources.keyed_tables import KeyedTable
-from ticketloom.sources.ledgers import RetailerLedger, newest_batch_wins
+from ticketloom.operators.retailers import (
+    claims_per_month,
+    profiled_columns,
+    retailer_features,
+    span_in_days,
+    unordered_totals,
+    with_concentration,
+)
+from ticketloom.runtime import materialize
 from ticketloom.sources.readers import stream_table
+from ticketloom.sources.schemas import RETAILER_FEATURES
+from ticketloom.sources.tables import Table
 from ticketloom.sources.workspace import Workspace
-from ticketloom.streaming.runner import first_occurrences, run_stream, stream_into
+from ticketloom.streaming.amount_ranges import opened_pages, page_requests, read_percentiles
+from ticketloom.streaming.runner import (
+    BatchHandler,
+    first_occurrences,
+    latest_by_key,
+    run_in_two_steps,
+    stamped,
+    stream_into,
+)
 
 
 def stream_player_profiles(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Keep every player's profile current as purchases stream in.
-
-    Spark's state holds one row of totals per player and one key per value seen, so a batch costs
-    as much as it is large, and no state entry grows with a player's history.
-    """
+    """Keep every player's profile current as purchases stream in."""
     workspace = workspace or Workspace(spark)
-    purchases = stream_table(spark, data_dir, "player_transactions")
-    running = player_totals(purchases, first_occurrences(seen_values(purchases), SEEN_VALUE))
-    features = player_features(running, F.col("last_date"), "last_date").drop("days_since_last_txn")
-    stream_into(features, workspace, "player_totals", ["player_id"], _player_table(workspace))
-    return stored_player_profiles(workspace)
+    changed = running_player_profiles(stream_table(spark, data_dir, "player_transactions"))
+    return current_players(stream_into(changed, workspace, "player_profiles", ["player_id"]))
 
 
 def stored_player_profiles(workspace: Workspace) -> DataFrame:
     """One finished profile per player, as far as the stream has come. It may still be running."""
-    table = _player_table(workspace)
+    return current_players(latest_by_key(workspace, "player_profiles", ["player_id"]))
+
+
+def running_player_profiles(purchases: DataFrame, **extra: Column) -> DataFrame:
+    """The profiles that each batch of a stream changes, with any ``extra`` aggregates.
+
+    The state holds one row of totals per player and one key per date, game and game type that a
+    player was seen with, so no entry grows with a player's history.
+    """
+    first_seen = first_occurrences(seen_values(purchases), SEEN_VALUE)
+    totals = player_totals(purchases, first_seen, *(x.alias(name) for name, x in extra.items()))
+    features = player_features(totals, F.col("last_date"), "last_date", *extra)
+    return features.drop("days_since_last_txn")
+
+
+def current_players(table: Table, *extra: Column) -> DataFrame:
+    """Stored ``running_player_profiles`` as of the last purchase of all, with ``extra`` columns."""
     recency = F.datediff(last_day(table.read(merged=False)), "last_date").cast("double")
-    players = table.read().where(F.col("player_id").isNotNull())
-    return players.withColumn("days_since_last_txn", recency).select("player_id", *PLAYER_FEATURES)
+    players = table.read().where("player_id IS NOT NULL").withColumn("days_since_last_txn", recency)
+    return players.select("player_id", *extra, *PLAYER_FEATURES)
 
 
 def stream_retailer_profiles(
@@ -48,14 +79,48 @@ def stream_retailer_profiles(
     """Keep every retailer's profile current as claims stream in, exact percentiles included."""
     workspace = workspace or Workspace(spark)
     claims = stream_table(spark, data_dir, "retailer_claims")
-    run_stream(claims, workspace, "retailer_totals", RetailerLedger(workspace, "retailer").add)
+    profile_retailers(claims, workspace, "retailer_profiles")
     return stored_retailer_profiles(workspace)
 
 
-def stored_retailer_profiles(workspace: Workspace) -> DataFrame:
+def stored_retailer_profiles(workspace: Workspace, name: str = "retailer_profiles") -> DataFrame:
     """One finished profile per retailer, as far as the stream has come. It may still be running."""
-    return RetailerLedger(workspace, "retailer").profiles()
+    table = latest_by_key(workspace, name, ["location_id"])
+    return current_retailers(table.read(), span_in_days(table.read(merged=False)))
+
+
+def profile_retailers(
+    claims: DataFrame, workspace: Workspace, name: str, then: BatchHandler | None = None
+) -> None:
+    """Run a stream of claims into the profile table ``name``.
+
+    ``then`` gets the profiles that each batch has changed, with their first and last dates.
+    """
+    table, claims = latest_by_key(workspace, name, ["location_id"]), profiled_columns(claims)
+
+    def update(relayed: DataFrame) -> DataFrame:
+        arrived, requests = relayed.where("request IS NULL"), relayed.where("request IS NOT NULL")
+        pages = opened_pages(arrived, requests)
+        return unordered_totals(arrived).unionByName(pages, allowMissingColumns=True)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        percentiles = read_percentiles(batch.where("page IS NOT NULL"))
+        # Requests that later claims have overtaken don't match the retailer's number of amounts.
+        totals = batch.where("page IS NULL").join(percentiles, ["location_id", "n_amounts"], "left")
+        dates = "first_date", "last_date"
+        changed = retailer_features(with_concentration(totals), F.lit(0), *dates)
+        changed = materialize(stamped(changed.drop("claims_per_month"), batch_id))
+        table.upsert(changed, f"batch {batch_id}")
+        if then is not None:
+            then(changed, batch_id)
+
+    with_requests = claims.unionByName(page_requests(claims), allowMissingColumns=True)
+    run_in_two_steps(with_requests, update, workspace, name, store)
 
 
-def _player_table(workspace: Workspace) -> KeyedTable:
-    return workspace.keyed_table("player_profiles", "player_id", newest_batch_wins("player_id"))
+def current_retailers(profiles: DataFrame, span: Column) -> DataFrame:
+    """Stored profiles as of a table whose claims ``span`` so many days."""
+    per_month = claims_per_month(F.col("total_claims"), span)
+    located = profiles.where("location_id IS NOT NULL").withColumn("claims_per_month", per_month)
+    return located.select("location_id", *RETAILER_FEATURES)

@@ -4,11 +4,13 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ticketloom.functions.arrays import in_bundles
+from ticketloom.runtime import max_group_rows
 from ticketloom.sources.folders import Folder
-from ticketloom.sources.ledgers import newest_batch_wins
 from ticketloom.sources.tables import Table
 from ticketloom.sources.workspace import Workspace
 
@@ -18,39 +20,59 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 def run_stream(
-    rows: DataFrame, workspace: Workspace, name: str, handle: BatchHandler, mode: str = "append"
+    rows: DataFrame,
+    workspace: Workspace,
+    name: str,
+    handle: BatchHandler,
+    mode: str = "append",
+    *,
+    once: bool = False,
+    feeder: StreamingQuery | None = None,
 ) -> None:
     """Hand each new batch of ``rows`` to ``handle``, which must tolerate a repeat of the last one.
 
-    The stream ends once it has caught up, unless the session sets a trigger interval. If it has
-    never had any input, ``handle`` gets one empty batch, so that its tables exist.
+    The stream ends when it has caught up, unless the session sets a trigger interval and it is not
+    to run just ``once``. It fails if its ``feeder`` does. If it has never had any input, ``handle``
+    gets one empty batch, so that its tables exist.
     """
-    interval = workspace.spark.conf.get(TRIGGER_SETTING, None)
-    progress = workspace.stream_progress(name)
-    query = (
-        rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", progress)
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .foreachBatch(handle)
-        .start()
-    )
+    query = _writer(rows, workspace, name, once).outputMode(mode).foreachBatch(handle).start()
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(1):
+            if feeder is not None and feeder.exception() is not None:
+                raise feeder.exception()
     finally:
         query.stop()
-    if not any(Folder(workspace.spark, progress).children("commits/[0-9]*")):
+    if not any(Folder(workspace.spark, workspace.stream_progress(name)).children("commits/[0-9]*")):
         handle(workspace.spark.createDataFrame([], rows.schema), -1)
 
 
-def stream_into(
-    rows: DataFrame,
+def run_in_two_steps(
+    first: DataFrame,
+    second: Callable[[DataFrame], DataFrame],
     workspace: Workspace,
     name: str,
-    keys: Sequence[str] = (),
-    table: Table | None = None,
+    handle: BatchHandler,
+) -> None:
+    """Run a stream that appends and one that updates, since Spark can't hold both states in one.
+
+    The rows of the ``first`` pass through a folder. The ``second`` sees only whole batches of them.
+    """
+    spark, relay = workspace.spark, f"{workspace.root}/relays/{name}"
+    feeder = _writer(first, workspace, f"{name}_relay").start(relay, "parquet")
+    try:
+        if spark.conf.get(TRIGGER_SETTING, None) is None:
+            feeder.awaitTermination()
+        relayed = spark.readStream.schema(first.schema).parquet(relay)
+        run_stream(second(relayed), workspace, name, handle, "update", feeder=feeder)
+    finally:
+        feeder.stop()
+
+
+def stream_into(
+    rows: DataFrame, workspace: Workspace, name: str, keys: Sequence[str] = (), once: bool = False
 ) -> Table:
-    """Run a stateful stream into ``table``, by default ``name``: upserted by any ``keys``."""
-    table = table or workspace.table(name, merge=newest_batch_wins(*keys) if keys else None)
+    """Run a stateful stream into the table ``name``: upserted by any ``keys``, or else appended."""
+    table = latest_by_key(workspace, name, keys) if keys else workspace.table(name)
     write = table.upsert if keys else table.append
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -59,12 +81,27 @@ def stream_into(
             # Spark saves a batch's state only as its rows are computed, so a repeat must still run.
             batch.write.format("noop").mode("append").save()
         else:
-            write(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), token)
+            write(stamped(batch, batch_id), token)
 
-    run_stream(rows, workspace, name, store, "update" if keys else "append")
+    run_stream(rows, workspace, name, store, "update" if keys else "append", once=once)
     return table
 
 
+def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    """The rows with the ``batch_id`` that wrote them."""
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+
+
+def latest_by_key(workspace: Workspace, name: str, keys: Sequence[str]) -> Table:
+    """A table of ``stamped`` rows in which, of those with equal keys, the newest counts."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch_id")))
+        return rows.withColumn("age", age).where(F.col("age") == 1).drop("age")
+
+    return workspace.table(name, merge=merge)
+
+
 def first_occurrences(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key over the whole life of a stream, however late its copies come.
 
@@ -79,3 +116,28 @@ def first_occurrences(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield batch.take(firsts["row_min"].combine_chunks())
 
     return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(keys))
+
+
+def summed_where_read(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up the other columns of nearby rows with equal keys, without a shuffle.
+
+    Custom state has no partial aggregation of its own, so a hot key's rows would all reach it.
+    """
+    bundle_rows = max_group_rows(rows.sparkSession)
+    summed = [name for name in rows.columns if name not in keys]
+    rows = rows.select(*keys, *summed)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bundle in map(pa.Table.from_batches, in_bundles(batches, bundle_rows)):
+            sums = bundle.group_by(keys, use_threads=False).aggregate([(x, "sum") for x in summed])
+            yield from sums.rename_columns(bundle.column_names).to_batches()
+
+    return rows.mapInArrow(add_up, rows.schema)
+
+
+def _writer(
+    rows: DataFrame, workspace: Workspace, name: str, once: bool = False
+) -> DataStreamWriter:
+    interval = None if once else workspace.spark.conf.get(TRIGGER_SETTING, None)
+    writer = rows.writeStream.option("checkpointLocation", workspace.stream_progress(name))
+    return writer.trigger(**({"processingTime": interval} if interval else {"availableNow": True}))

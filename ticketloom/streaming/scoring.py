@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from ticketloom.models.isolation import with_fixed_scale_scores
 from ticketloom.operators.records import NEW_LOAD_DAYS, split_by_load_time
 from ticketloom.operators.requests import check_profiles
+from ticketloom.operators.retailers import span_in_days
 from ticketloom.plans.anomalies import publish_detector, saved_detector
-from ticketloom.sources.ledgers import RetailerLedger, newest_batch_wins
+from ticketloom.runtime import materialize
 from ticketloom.sources.readers import read_table, stream_table
 from ticketloom.sources.workspace import Workspace
-from ticketloom.streaming.runner import first_occurrences, run_stream, stream_into
+from ticketloom.streaming.profiles import (
+    current_retailers,
+    profile_retailers,
+    stored_retailer_profiles,
+)
+from ticketloom.streaming.runner import first_occurrences, latest_by_key, stamped, stream_into
 
 
 def stream_score_requests(
@@ -46,38 +52,45 @@ def stream_retailer_alerts(
     It is trained on the first call, from the claims loaded at least ``days`` before the latest.
     """
     workspace = workspace or Workspace(spark)
-    baseline = Workspace(spark, f"{workspace.root}/watch_list_baseline", run_id="baseline")
-    known = baseline.keyed_table("retailers", "location_id", DataFrame.distinct)
-    if not known.exists():
+    baseline = _baseline(workspace)
+    if not baseline.table("retailers").exists():
         claims = read_table(spark, data_dir, "retailer_claims", with_load_time=True)
         trained_on = publish_detector(split_by_load_time(claims, days)[0], baseline)
-        known.replace(trained_on.select("location_id", F.lit(False).alias("is_new")))
+        baseline.store("retailers", trained_on.select("location_id", F.lit(False).alias("is_new")))
     detector = saved_detector(baseline)
+    watch_list = latest_by_key(workspace, "watch_list", ["location_id"])
+    scored_dates = workspace.table("watch_list_dates")
 
-    ledger = RetailerLedger(workspace, "watch_list")
-    newest_entry = newest_batch_wins("location_id")
-    watch_list = workspace.keyed_table("watch_list", "location_id", newest_entry)
-    scored_span = workspace.table("watch_list_span")
-
-    def rescore(claims: DataFrame, batch_id: int) -> None:
-        buckets, token = ledger.add(claims, batch_id), f"batch {batch_id}"
-        span = ledger.span()
-        if scored_span.exists() and scored_span.read().where(F.col("days") != span).isEmpty():
-            stale, trained = ledger.profiles(buckets, batch_id), known.read(buckets=buckets)
+    def rescore(changed: DataFrame, batch_id: int) -> None:
+        dates = changed.select("first_date", "last_date")
+        before = scored_dates.read() if scored_dates.exists() else dates
+        extremes = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+        now = materialize(dates.union(before).agg(*extremes))
+        if now.first() == before.agg(*extremes).first():
+            stale = current_retailers(changed, span_in_days(now))
         else:
             # A longer span changes everyone's claims per month, with or without new claims.
-            stale, trained = ledger.profiles(), known.read()
+            stale = stored_retailer_profiles(workspace, "watch_list_profiles")
         scored = with_fixed_scale_scores(stale.where(F.lit(detector is not None)), detector)
-        entries = scored.join(trained, "location_id", "left").select(
-            "location_id",
-            F.col("total_claims").cast("long"),
-            F.col("is_new").isNull().alias("is_new"),
-            "anomaly_score",
-            "is_flagged",
-            F.lit(batch_id).cast("long").alias("batch_id"),
+        entries = scored.select(
+            "location_id", F.col("total_claims").cast("long"), "anomaly_score", "is_flagged"
         )
-        watch_list.upsert(entries, token)
-        scored_span.replace(spark.range(1).select(span.alias("days")), token)
+        watch_list.upsert(stamped(entries, batch_id), f"batch {batch_id}")
+        scored_dates.replace(now, f"batch {batch_id}")
+
+    claims = stream_table(spark, data_dir, "retailer_claims")
+    profile_retailers(claims, workspace, "watch_list_profiles", then=rescore)
+    return stored_watch_list(workspace)
+
+
+def stored_watch_list(workspace: Workspace) -> DataFrame:
+    """The watch list as far as its stream has come. It may still be running."""
+    entries = latest_by_key(workspace, "watch_list", ["location_id"]).read()
+    listed = entries.join(_baseline(workspace).table("retailers").read(), "location_id", "left")
+    return listed.selectExpr(
+        "location_id", "total_claims", "is_new IS NULL AS is_new", "anomaly_score", "is_flagged"
+    )
+
 
-    run_stream(stream_table(spark, data_dir, "retailer_claims"), workspace, "watch_list", rescore)
-    return watch_list.read().drop("batch_id")
+def _baseline(workspace: Workspace) -> Workspace:
+    return Workspace(workspace.spark, f"{workspace.root}/watch_list_baseline", run_id="baseline")
