@@ -16,6 +16,7 @@ from ticketloom.plans import (
     features,
     forecasting,
     ingest,
+    policy_trials,
     retraining,
     scenarios,
     segmentation,
@@ -46,7 +47,7 @@ def jobs_in(*modules: ModuleType) -> dict[str, Job]:
     }
 
 
-JOBS = jobs_in(*_BATCH, training, tuning, retraining, *_STREAMING)
+JOBS = jobs_in(*_BATCH, training, tuning, retraining, policy_trials, *_STREAMING)
 
 
 def main(

@@ -66,6 +66,11 @@ class Scaling:
         """All scaled features of a profile as one array."""
         return F.expr(f"array({', '.join(self._expressions())})")
 
+    def scaled(self, values: np.ndarray) -> np.ndarray:
+        """The very same vectors for a few rows of finite feature values."""
+        scaled = (values - self.means) / self.deviations
+        return np.where(np.abs(scaled) <= _ZERO_NOISE, 0.0, scaled)
+
     def _expressions(self) -> list[str]:
         scaled = (
             f"({_filled(name)} - double('{mean!r}')) / double('{deviation!r}')"

@@ -83,23 +83,21 @@ class WeeklySales:
             "location_id", "week_index", *WEEK, "weekly_sale_amount"
         )
 
-    def weeks_ahead(self, horizon: int, history: int) -> DataFrame:
-        """One row per ``step`` after the last week; ``recent`` has the last ``history`` totals."""
+    def weeks_ahead(self, horizon: int, history: int, origins: int = 1) -> DataFrame:
+        """One row per ``step`` after each of the last ``origins`` weeks.
+
+        ``recent`` has the last ``history`` totals up to that week.
+        """
         if horizon < 1:
             raise ValueError("the horizon must be at least one week")
-        week = F.struct("week_index", *WEEK, "system_sales")
-        tail = self.series.where(self.in_last(history)).agg(
-            F.sort_array(F.collect_list(week)).alias("tail")
-        )
-        last, step = F.element_at("tail", -1), F.col("step")
+        up_to_here = Window.orderBy("week_index").rowsBetween(1 - history, 0)
+        year, week, step = map(F.col, (*WEEK, "step"))
         return (
-            tail.where(F.size("tail") > 0)
+            self.series.withColumn("recent", F.collect_list("system_sales").over(up_to_here))
+            .where(self.in_last(origins))
             .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-            .withColumns(
-                {"week_index": last["week_index"] + step, "recent": F.col("tail.system_sales")}
-                | weeks_later(last["fiscal_year"], last["fiscal_week"], step)
-            )
-            .drop("tail")
+            .withColumns({"week_index": F.col("week_index") + step} | weeks_later(year, week, step))
+            .drop("system_sales")
         )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ticketloom.models import detectors
 from ticketloom.models.dbscan import DensitySettings
 from ticketloom.models.detectors import DETECTORS, Detector, with_batch_scores
+from ticketloom.models.explanations import explain_scores
 from ticketloom.models.isolation import (
     ForestSettings,
     IsolationDetector,
@@ -196,6 +197,19 @@ def train_retailer_anomaly(
     )
 
 
+def explain_retailer_scores(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Tell investigators which features raise each retailer's score under the saved detector."""
+    claims = _claims(spark, data_dir)
+    if workspace is None:
+        workspace = Workspace(spark)
+        profiles = publish_detector(claims, workspace)
+    else:
+        profiles = build_retailer_profiles(claims)
+    return explain_scores(profiles, "location_id", saved_detector(workspace))
+
+
 def flag_threshold_sweep(
     spark: SparkSession, data_dir: str, *, percentages: Sequence[int] = range(0, 100, 5)
 ) -> DataFrame:

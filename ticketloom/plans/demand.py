@@ -107,10 +107,10 @@ def system_forecast_walk_forward(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def trained_workspace(weekly: WeeklySales) -> Workspace:
+def trained_workspace(weekly: WeeklySales, test_weeks: int = TEST_WEEKS) -> Workspace:
     """A new workspace in which a system model for ``weekly`` has been published."""
     workspace = Workspace(weekly.series.sparkSession)
-    _publish(fit_system_model(weekly), workspace)
+    _publish(fit_system_model(weekly, test_weeks), workspace)
     return workspace
 
 
