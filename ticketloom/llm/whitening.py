@@ -4,7 +4,8 @@ Spark sums the vectors and then their centred products. Only those sums, whose s
 dimension alone, reach the driver, where spectrum slicing finds the leading components.
 """
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.arrays import in_blocks, values_of
+from ticketloom.functions.arrays import in_blocks
 from ticketloom.llm.spectrum import Spectrum
 from ticketloom.llm.texts import list_array
 
@@ -21,6 +22,8 @@ from ticketloom.llm.texts import list_array
 MAX_DIMENSIONS = 4096
 
 _ENTRIES_AT_ONCE = 1 << 21
+_REDUCERS, _SLICE_CELLS = 16, 1 << 14
+_SLICES = "first long, sums binary"
 
 
 @dataclass(frozen=True)
@@ -123,22 +126,44 @@ def _moments(
 def _summed(
     vectors: DataFrame, width: int, measure: Callable[[np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """Add up an array over all blocks of vectors. Its cells are spread over the reducers."""
+    """Add up an array over all blocks of vectors.
+
+    It travels in packed slices. Reducers share the slices of a large array, and the partitions of a
+    small one.
+    """
+    total = measure(np.empty((0, width)))
+    n_lanes = max(_REDUCERS * _SLICE_CELLS // max(total.size, _SLICE_CELLS), 1)
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = (block for batch in batches for block in _blocks(batch["embedding"], width))
-        own = np.ravel(sum(map(measure, blocks), 0.0))
-        yield pa.record_batch({"cell": np.flatnonzero(own), "value": own[own != 0]})
+        own = sum(map(measure, blocks), measure(np.empty((0, width)))).ravel()
+        return _as_slices({cells.start: own[cells] for cells in in_blocks(len(own), _SLICE_CELLS)})
 
-    parts = vectors.select("embedding").mapInArrow(of_partition, "cell long, value double")
-    cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    total = measure(np.empty((0, width)))
-    total.flat[values_of(cells, "cell")] = values_of(cells, "value")
+    def of_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_slices(_added_slices(batches))
+
+    parts = vectors.select("embedding").mapInArrow(of_partition, _SLICES)
+    lanes = parts.withColumn("lane", F.spark_partition_id() % n_lanes)
+    reduced = lanes.repartition(_REDUCERS, "first", "lane").mapInArrow(of_slices, _SLICES)
+    for first, sums in _added_slices(reduced.toArrow().to_batches()).items():
+        total.flat[first : first + len(sums)] = sums
     if not np.isfinite(total).all():
         raise OverflowError("the vectors are too long to be multiplied in double precision")
     return total
 
 
+def _as_slices(slices: Mapping[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for first, sums in slices.items():
+        yield pa.record_batch({"first": [first], "sums": [sums.tobytes()]})
+
+
+def _added_slices(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    slices = defaultdict(float)
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        slices[row["first"]] += np.frombuffer(row["sums"])
+    return slices
+
+
 def _blocks(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The vectors as matrices of bounded size, cut or filled up with zeros to ``width``."""
     for rows in in_blocks(len(column), _ENTRIES_AT_ONCE // max(width, 1)):
