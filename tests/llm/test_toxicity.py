@@ -1,15 +1,18 @@
 """Compression distances separate toxic from ordinary documents."""
 
 import random
+import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import bag, documents, odd_rows, prose
-from tests.support import sample_dir
+from tests.support import assert_same_rows, copy_tables, sample_dir
 from ticketloom.llm import jobs, toxicity
-from ticketloom.llm.dictionaries import train_pair
+from ticketloom.llm.corpus import held_out, read_corpus_table
+from ticketloom.llm.dictionaries import WINDOW_BYTES, WINDOW_STRIDE, compressor_for, train_pair
 from ticketloom.llm.texts import Texts
 from ticketloom.llm.toxicity import fit_toxicity, score_toxicity
 from ticketloom.runtime import local_table
@@ -63,6 +66,57 @@ def test_a_harmless_word_that_contains_an_insult_saves_nothing():
     assert insult >= 2 and harmless <= 0
 
 
+@pytest.mark.parametrize(("first_letter", "gap"), [(0x4E00, ""), (0x430, " ")])
+def test_long_insults_are_learned_in_scripts_with_and_without_spaces(spark, first_letter, gap):
+    letters = [chr(first_letter + number) for number in range(32)]
+    # A made-up insult of fifteen letters.
+    insult = "".join(letters[1::2][:15])
+
+    def text(number):
+        draw = random.Random(number)
+        words = ["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(30)]
+        return gap.join(draw.sample(words + [insult] * (number % 2), 30 + number % 2))
+
+    docs = documents(spark, [(number, text(number)) for number in range(340)])
+    learned = fit_toxicity(docs, labels_of(spark, [(number, number % 2) for number in range(300)]))
+    unseen = score_toxicity(docs.where("doc_id >= 300"), learned).collect()
+    assert insult.encode() in learned.dictionaries.toxic
+    assert all(row.predicted == row.doc_id % 2 for row in unseen)
+
+
+def test_each_dictionary_holds_its_own_kind_up_to_the_given_size():
+    draw = random.Random(0)
+    # Made-up vocabularies that only one kind of text uses.
+    rude = ["".join(draw.choices("abcdefghijklmnopqrstu", k=9)) for _ in range(4500)]
+    kind = ["".join(draw.choices("vwxz", k=9)) for _ in range(9)]
+    toxic = [" ".join(draw.sample(rude, len(rude))).encode() for _ in range(25)]
+    ordinary = [f"{prose(n, 8000)} {' '.join(draw.sample(kind, 9))}".encode() for n in range(40)]
+    roomy, tight = train_pair(toxic, ordinary), train_pair(toxic, ordinary, 1000)
+    assert sum(word.encode() in roomy.toxic for word in rude) > 4100
+    assert any(word.encode() in roomy.ordinary for word in kind)
+    assert 400 < len(tight.toxic) <= 1000 and 0 < len(tight.ordinary) <= 1000
+    swapped = train_pair(ordinary, toxic, 1000)
+    assert (swapped.ordinary, swapped.toxic) == (tight.toxic, tight.ordinary)
+
+
+def test_savings_equal_compressing_each_window_on_its_own(model):
+    texts, pair = [abusive(7, 300), "", "Zindle!", "é 12", prose(3, 50, "жу")], model.dictionaries
+    ordinary, toxic, wanted = compressor_for(pair.ordinary), compressor_for(pair.toxic), []
+    for number, text in enumerate(texts):
+        spaced = re.sub(rb"[^a-z\x80-\xff]+", b"  ", f" {text} ".encode().lower())
+        for start in range(0, len(spaced) + 1, WINDOW_STRIDE):
+            window = (b" " + spaced)[start : start + WINDOW_BYTES].ljust(WINDOW_BYTES) + b"\1" * 32
+            wanted.append((number, len(ordinary.compress(window)) - len(toxic.compress(window))))
+    assert list(zip(*pair.savings(Texts.of(pa.array(texts))))) == wanted
+
+
+def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
+    flipped = F.when(held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    labels = read_corpus_table(spark, small_dir, "labels").withColumn("toxic", flipped)
+    labels.write.parquet(f"{copy_tables(small_dir, tmp_path, 'documents')}/labels.parquet")
+    assert_same_rows(jobs.toxicity(spark, str(tmp_path)), jobs.toxicity(spark, small_dir))
+
+
 def test_odd_rows_are_scored_and_clean(spark, model):
     found = score_toxicity(documents(spark, odd_rows()), model).collect()
     assert bag(row[:1] for row in found) == bag(row[:1] for row in odd_rows())

@@ -1,38 +1,50 @@
-"""A pair of zstandard dictionaries that tells two kinds of text apart.
+"""A pair of zstandard dictionaries, each made of byte segments of its own kind of text.
 
-Zstandard's own trainer keeps what is frequent. Both kinds of text are mostly the same language, so
-its two dictionaries differ by chance far more than by the few words that matter. The trainer here
-keeps what is telling: the toxic dictionary gets the words that toxic texts overuse, and the
-ordinary one the pieces of ordinary text that look like them, so that a harmless near match saves
-nothing.
+Zstandard's own trainer keeps the segments whose substrings are frequent (Liao et al., 2016). Both
+kinds of text are mostly the same language, so its two dictionaries would differ by chance far more
+than by what matters. The trainer here treats both kinds alike and keeps two sorts of segments:
+those that the kind overuses, and those that it needs so that the other dictionary compresses it no
+better than its own. It knows nothing of words, so any script will do.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 
-from ticketloom.functions.arrays import matrix_of, scrambled
-from ticketloom.llm.texts import LETTERS_ONLY, SPACE, Texts, offsets_of, run_starts
-
+from ticketloom.functions.arrays import in_blocks, scrambled
+from ticketloom.llm.texts import (
+    GOLDEN_RATIO,
+    LETTERS_ONLY,
+    SPACE,
+    Texts,
+    eight_bytes_from,
+    offsets_of,
+    run_starts,
+)
+
+DICTIONARY_BYTES = 1 << 17
 # Below 64 bytes zstandard leaves literals as they are, so a match saves what it covers.
 WINDOW_BYTES, WINDOW_STRIDE = 60, 44
 
 # Wide gaps between words make a whole word a longer match than the inside of another one.
 _GAP = b"  "
 _MIN_MATCH = 6
-_STEM_LETTERS = range(4, 9)
-_LONGEST_WORD = 24
-_MAX_ENTRIES = 4096
-# A string is toxic if it is this many times as frequent in toxic text, at this G statistic.
+# Strings of these lengths are counted, and grow into segments while most occurrences agree.
+_STRING_BYTES = (6, 8, 11)
+_AGREEMENT = 0.7
+# A kind overuses a string if it is this many times as frequent there, at this G statistic.
 _MIN_RATIO, _MIN_G = 12.0, 20.0
+_CONTEXT_BYTES, _CONTEXT_BITS = 8, 20
+_POSITIONS_AT_ONCE = 1 << 16
 # Zstandard stores a block as it is unless it shrinks well. This filler makes every window shrink.
 _FILLER_BYTES = 32
-_KINDS = ["toxic", "ordinary"]
 
 
 @dataclass(frozen=True)
@@ -44,7 +56,7 @@ class DictionaryPair:
 
     def savings(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """For each window: its text, and how many bytes shorter the toxic dictionary makes it."""
-        compressors = [_compressor(self.ordinary), _compressor(self.toxic)]
+        compressors = [compressor_for(self.ordinary), compressor_for(self.toxic)]
         owners, savings = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for its_owners, windows in _spaced(texts).windows(WINDOW_BYTES, WINDOW_STRIDE):
             padded = np.pad(windows, ((0, 0), (0, _FILLER_BYTES)), constant_values=1)
@@ -55,25 +67,123 @@ class DictionaryPair:
         return np.concatenate(owners), np.concatenate(savings)
 
 
-def train_pair(toxic: Sequence[bytes], ordinary: Sequence[bytes]) -> DictionaryPair:
-    """Select the contents of both dictionaries from examples of each kind."""
-    words = _summed([_word_counts(toxic, "toxic"), _word_counts(ordinary, "ordinary")])
-    totals = np.maximum(matrix_of(words, _KINDS).sum(axis=0), 1)
+def train_pair(
+    toxic: Sequence[bytes], ordinary: Sequence[bytes], max_bytes: int = DICTIONARY_BYTES
+) -> DictionaryPair:
+    """Fill each dictionary with up to ``max_bytes`` of its own examples, the commonest first."""
+    kinds = [_Examples(toxic), _Examples(ordinary)]
+    seeds = [[], []]
+    for length in _STRING_BYTES:
+        counts = [kind.count_strings(length) for kind in kinds]
+        for own, other in ((0, 1), (1, 0)):
+            seeds[own] += kinds[own].locate(*_overused(counts[own], counts[other]), length)
+    cores = [_filled(b"", kind.cover(own), max_bytes // 2) for kind, own in zip(kinds, seeds)]
+    contents = (
+        _filled(core, kind.segments_shared_with(rival, its_core), max_bytes)
+        for kind, core, rival, its_core in zip(kinds, cores, kinds[::-1], cores[::-1])
+    )
+    return DictionaryPair(*contents)
 
-    # The rare forms of a word share their evidence through its beginnings.
-    is_telling = _is_overused(words, totals, _MIN_G)
-    for letters in _STEM_LETTERS:
-        beginnings = pc.binary_slice(words["string"], 0, letters)
-        stems = _summed([words.set_column(0, "string", beginnings)])
-        telling = stems["string"].filter(_is_overused(stems, totals, _MIN_G))
-        is_telling |= pc.is_in(beginnings, telling).to_numpy()
-    chosen = words.filter(is_telling & _is_overused(words, totals, 0))
-    chosen = chosen.sort_by([("toxic", "descending"), ("string", "ascending")])
-    entries = _with_gaps(chosen["string"][:_MAX_ENTRIES])
 
-    harmless = _pieces_among(entries, _with_gaps(words["string"].filter(~is_telling)))
-    longest = harmless - {part for piece in harmless for part in (piece[1:], piece[:-1])}
-    return DictionaryPair(_content(entries), _content(sorted(longest)))
+def compressor_for(content: bytes) -> zstandard.ZstdCompressor:
+    """A compressor that finds the longest matches in a dictionary of that content."""
+    size_bits = max(len(content).bit_length(), 15)
+    parameters = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_GREEDY,
+        min_match=_MIN_MATCH,
+        window_log=size_bits + 3,
+        hash_log=size_bits,
+        chain_log=size_bits,
+        search_log=5,
+    )
+    # Zstandard doesn't index a dictionary's last eight bytes.
+    dictionary = zstandard.ZstdCompressionDict(content + bytes(9), zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+
+
+class _Seed(NamedTuple):
+    """An overused string: its G statistic, its length, and where it occurs."""
+
+    significance: float
+    length: int
+    starts: np.ndarray
+
+
+class _Examples:
+    """Texts of one kind, end to end and as windows see them."""
+
+    def __init__(self, texts: Sequence[bytes]) -> None:
+        self._texts = _spaced(Texts.of(pa.array([*texts, b""], pa.large_binary())))
+        self._data = self._texts.data
+
+    def count_strings(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted hashes, and in how many surroundings each occurs, so that copies count once."""
+        occurrences = _hashes(self._data, length)
+        sides = eight_bytes_from(np.pad(self._data, _CONTEXT_BYTES))
+        for some in in_blocks(len(occurrences), _POSITIONS_AT_ONCE):
+            after = sides[_CONTEXT_BYTES + length :][some]
+            context = scrambled(sides[some][: len(after)] * GOLDEN_RATIO + after)
+            occurrences[some] = occurrences[some] << _CONTEXT_BITS | context >> 64 - _CONTEXT_BITS
+        occurrences.sort()
+        occurrences = occurrences[run_starts(occurrences)]
+        occurrences >>= _CONTEXT_BITS
+        firsts = run_starts(occurrences)
+        return occurrences[firsts], np.diff(firsts, append=len(occurrences)).astype(np.int32)
+
+    def locate(self, hashes: np.ndarray, significance: np.ndarray, length: int) -> Iterator[_Seed]:
+        """The strings with these sorted hashes."""
+        everywhere = _hashes(self._data, length)
+        starts = np.flatnonzero(_is_among(everywhere, hashes))
+        starts = starts[np.argsort(everywhere[starts], kind="stable")]
+        by_string = np.split(starts, run_starts(everywhere[starts])[1:])
+        return (_Seed(g, length, own) for g, own in zip(significance, by_string))
+
+    def cover(self, seeds: Sequence[_Seed]) -> Counter:
+        """Grow the most significant seeds into segments, and count those.
+
+        A seed loses the significance that it owes to repeats within a text, or to places where an
+        earlier segment lies.
+        """
+        is_covered, segments = np.zeros(len(self._data), bool), Counter()
+        for g, length, starts in sorted(seeds, key=lambda seed: -seed.significance):
+            is_free = ~reduce(np.logical_or, (is_covered[starts + at] for at in range(length)))
+            if g * len(np.unique(self._texts.owners(starts[is_free]))) >= _MIN_G * len(starts):
+                starts = starts[is_free]
+                before, after = self._agreed(starts - 1, -1), self._agreed(starts + length, 1)
+                seed = self._data[starts[0] : starts[0] + length].tobytes()
+                segments[before[::-1] + seed + after] += len(starts)
+                for at in range(-len(before), length + len(after)):
+                    is_covered.put(starts + at, True, mode="clip")
+        return segments
+
+    def segments_shared_with(self, rival: "_Examples", content: bytes) -> Counter:
+        """The stretches that the rival's ``content`` shortens, although it doesn't overuse them."""
+        own, theirs = self._stretches_in(content), rival._stretches_in(content)
+        finder = _finder([*own, *content.split(b"\0")])
+        n_own, n_theirs = Counter(), Counter()
+        for stretches, occurrences in ((own, n_own), (theirs, n_theirs)):
+            for stretch, count in stretches.items():
+                occurrences.update(dict.fromkeys(finder(stretch), count))
+        most = _MIN_RATIO * len(rival._data) / len(self._data)
+        overused = {part for part, count in n_theirs.items() if count >= most * n_own[part]}
+        return Counter({part: n for part, n in own.items() if overused.isdisjoint(finder(part))})
+
+    def _stretches_in(self, content: bytes) -> Counter:
+        known = np.unique(_hashes(np.frombuffer(content, np.uint8), _MIN_MATCH))
+        matches, data = _is_among(_hashes(self._data, _MIN_MATCH), known), self._data.tobytes()
+        edges = np.flatnonzero(np.diff(matches, prepend=False, append=False)).reshape(-1, 2)
+        return Counter(data[start : end + _MIN_MATCH - 1] for start, end in edges.tolist())
+
+    def _agreed(self, positions: np.ndarray, step: int) -> bytes:
+        """What most of the positions go on with. More than a window could never be matched."""
+        agreed = bytearray()
+        while len(agreed) < WINDOW_BYTES:
+            votes = np.bincount(self._data.take(positions + step * len(agreed), mode="clip"))
+            if votes.max() < _AGREEMENT * len(positions):
+                break
+            agreed.append(votes.argmax())
+        return bytes(agreed)
 
 
 def _spaced(texts: Texts) -> Texts:
@@ -85,64 +195,61 @@ def _spaced(texts: Texts) -> Texts:
     return Texts(np.repeat(data, copies), offsets_of(np.add.reduceat(copies, starts, dtype=int)))
 
 
-def _word_counts(texts: Sequence[bytes], kind: str) -> pa.Table:
-    """In how many different surroundings each word occurs, so that copied text counts once."""
-    joined = pa.array([b" ".join(texts).translate(LETTERS_ONLY)], pa.large_binary())
-    words = pc.split_pattern(joined, b" ").flatten()
-    lengths = pc.binary_length(words).to_numpy()
-    words = words.filter((lengths > 0) & (lengths <= _LONGEST_WORD)).dictionary_encode()
-    codes = words.indices.to_numpy().astype(np.uint64)
-    surroundings = scrambled(np.roll(codes, 1) << 32 | np.roll(codes, -1)) >> 32
-    occurrences = np.sort(codes << 32 | surroundings)
-    counts = np.bincount((occurrences[run_starts(occurrences)] >> 32).astype(np.int64))
-    return pa.table({"string": words.dictionary} | {k: counts * (k == kind) for k in _KINDS})
-
-
-def _summed(counts: Sequence[pa.Table]) -> pa.Table:
-    by_string = pa.concat_tables(counts).group_by("string", use_threads=False)
-    return by_string.aggregate([(k, "sum") for k in _KINDS]).rename_columns(["string", *_KINDS])
-
-
-def _is_overused(strings: pa.Table, totals: np.ndarray, min_g: float) -> np.ndarray:
-    counts = matrix_of(strings, _KINDS)
-    expected = counts.sum(axis=1, keepdims=True) * totals / totals.sum()
-    g = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-    rates = counts / totals
-    return (rates[:, 0] >= _MIN_RATIO * rates[:, 1]) & (g >= min_g)
-
-
-def _with_gaps(words: pa.ChunkedArray) -> list[str]:
-    """The words as they stand in a window, with a character for each byte."""
-    return [(_GAP + word + _GAP).decode("latin-1") for word in words.to_pylist()]
-
-
-def _pieces_among(entries: Sequence[str], words: Sequence[str]) -> set[str]:
-    """The parts of the entries that are long enough to be matched and occur in these words."""
-    pieces = ahocorasick.Automaton()
-    for entry in entries:
-        for start in range(len(entry)):
-            for end in range(start + _MIN_MATCH, len(entry) + 1):
-                pieces.add_word(entry[start:end], entry[start:end])
-    if len(pieces) == 0:
-        return set()
-    pieces.make_automaton()
-    return {piece for _, piece in pieces.iter("\n".join(words))}
-
-
-def _content(entries: Sequence[str]) -> bytes:
-    """Zstandard doesn't index a dictionary's last eight bytes, and no window holds a zero byte."""
-    return b"\0".join([b"", *(entry.encode("latin-1") for entry in entries), bytes(8)])
-
-
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY,
-        min_match=_MIN_MATCH,
-        window_log=18,
-        hash_log=15,
-        chain_log=15,
-        search_log=5,
-    )
-    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=parameters)
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+def _hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the string at each position, which leaves room for that of its surroundings."""
+    hashes = np.zeros(max(len(data) - length + 1, 0), np.uint64)
+    eights = eight_bytes_from(np.pad(data, (0, 8)))
+    for some in in_blocks(len(hashes), _POSITIONS_AT_ONCE):
+        own = hashes[some]
+        for start in range(0, length, 8):
+            limb = eights[start:][some][: len(own)] << 8 * max(start + 8 - length, 0)
+            own[:] = scrambled(own ^ limb)
+        own >>= _CONTEXT_BITS
+    return hashes
+
+
+def _is_among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Like ``isin``, where most hashes can be ruled out by a table of their low bits."""
+    is_listed, low_bits = np.zeros(1 << 20, bool), hashes.astype(np.uint32) & (1 << 20) - 1
+    is_listed[wanted & (1 << 20) - 1] = True
+    found = is_listed[low_bits]
+    found[found] = np.isin(hashes[found], wanted)
+    return found
+
+
+def _finder(strings: Sequence[bytes]) -> Callable[[bytes], list[bytes]]:
+    """A function that lists which of the strings occur in its argument."""
+    automaton = ahocorasick.Automaton()
+    for string in strings:
+        automaton.add_word(string.decode("latin-1"), string)
+    automaton.make_automaton()
+    return lambda text: [string for _, string in automaton.iter(text.decode("latin-1"))]
+
+
+def _overused(own: Sequence[np.ndarray], other: Sequence[np.ndarray]) -> Sequence[np.ndarray]:
+    """The hashes that are significantly more frequent in the own counts, with their G statistic."""
+    (hashes, counts), (other_hashes, other_counts) = own, other
+    if len(other_hashes) == 0:
+        return hashes[:0], counts[:0]
+    totals = np.array([counts.sum(), other_counts.sum()])
+    hashes, counts = hashes[counts > 1], counts[counts > 1]
+    at = np.searchsorted(other_hashes, hashes).clip(max=len(other_hashes) - 1)
+    observed = np.column_stack([counts, other_counts[at] * (other_hashes[at] == hashes)])
+    expected = observed.sum(axis=1, keepdims=True) * totals / totals.sum()
+    g = 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=1)
+    rates = observed / totals
+    is_overused = (rates[:, 0] >= _MIN_RATIO * rates[:, 1]) & (g >= _MIN_G)
+    return hashes[is_overused], g[is_overused]
+
+
+def _filled(content: bytes, segments: Counter, max_bytes: int) -> bytes:
+    """Add the commonest segments that fit. A zero byte, which no window holds, parts them."""
+    chosen, room = [], max_bytes - len(content)
+    for segment in sorted(segments, key=lambda segment: (-segments[segment], segment)):
+        if len(segment) < room:
+            chosen.append(segment)
+            room -= len(segment) + 1
+    for segment in sorted(chosen, key=len, reverse=True):
+        if segment not in content:
+            content += b"\0" + segment
+    return content

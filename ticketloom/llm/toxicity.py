@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.arrays import values_of
 from ticketloom.functions.numeric import hash_fraction
 from ticketloom.llm.corpus import text_bytes, text_hash
-from ticketloom.llm.dictionaries import DictionaryPair, train_pair
+from ticketloom.llm.dictionaries import DICTIONARY_BYTES, DictionaryPair, train_pair
 from ticketloom.llm.texts import Texts, by_bytes, offsets_of, run_starts
 from ticketloom.runtime import materialize
 
@@ -49,19 +49,21 @@ def fit_toxicity(
     *,
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
+    dictionary_bytes: int = DICTIONARY_BYTES,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks with ``toxic`` 0 or 1.
 
     The fit sees a random sample of whole texts: for each label at most ``sample_rows`` rows and
-    ``sample_bytes`` bytes. Null ids and null labels are ignored, repeated rows count once, and an
-    id with both labels is toxic. Without examples of both kinds, every text gets the same score,
-    about the share of toxic examples; without any, that is below one half.
+    ``sample_bytes`` bytes, of which up to ``dictionary_bytes`` go into its dictionary. Null ids and
+    null labels are ignored, repeated rows count once, and an id with both labels is toxic. Without
+    examples of both kinds, every text gets the same score, about the share of toxic examples;
+    without any, that is below one half.
     """
     sample = _sample(docs, labels, sample_rows, sample_bytes)
     texts, is_toxic = values_of(sample, "text"), values_of(sample, "toxic") == 1
 
     def trained_on(chosen: np.ndarray) -> DictionaryPair:
-        return train_pair(texts[chosen & is_toxic], texts[chosen & ~is_toxic])
+        return train_pair(texts[chosen & is_toxic], texts[chosen & ~is_toxic], dictionary_bytes)
 
     if is_toxic.all() or not is_toxic.any():
         odds = (is_toxic.sum() + 0.1) / ((~is_toxic).sum() + 0.9)
@@ -81,8 +83,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For every row: ``doc_id``, a ``score`` from 0 to 1, ``predicted`` and ``n_toxic_windows``.
 
     ``predicted`` is 1 from a score of 0.5 on. Only the text counts, all of it; a null text is
-    scored like an empty one, which has no hit. Null and repeated ids are passed on. An empty table
-    gives no rows.
+    scored like an empty one, which has no hit. Null and repeated ids are passed on, further
+    columns are ignored, and an empty table gives no rows.
     """
 
     def compress_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
