@@ -1,6 +1,8 @@
 """The paragraph classifier names licences in wordings it has not seen, and leaves prose alone."""
 
+import math
 import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -43,10 +45,72 @@ def test_unseen_wordings_and_the_notices_themselves(spark, model):
     assert {cases[row.doc_id][0]: row.family for row in found} == dict(cases)
 
 
+def families_in(spark, model, texts):
+    found = scan_licenses(documents(spark, list(enumerate(texts))), model).collect()
+    return {list(texts)[row.doc_id]: row.families for row in found}
+
+
+def test_shared_wording_denials_and_second_licences(spark, model):
+    cases = {
+        "SPDX-License-Identifier: BUSL-1.1": [],
+        "SPDX-License-Identifier: SSPL-1.0": [],
+        "SPDX-License-Identifier: EPL-2.0": [],
+        "SPDX-License-Identifier: LicenseRef-Proprietary": [],
+        "SPDX-License-Identifier: GPL-2.0-only": ["gpl"],
+        "Licensed under the Eclipse Public License, Version 2.0.": [],
+        "This file is not licensed under the MIT License.": [],
+        "The ISC License doesn't apply to the pictures.": [],
+        "It is no longer under the GNU GPL but under the BSD License.": ["bsd"],
+        "Dual licensed under the MIT License or Apache License, Version 2.0.": ["apache", "mit"],
+    }
+    assert families_in(spark, model, cases) == cases
+
+
+def test_families_left_out_of_training_are_unknown(spark):
+    left_out = ("mit", "isc", "mpl", "bsd", "public-domain")
+    learned = {name: texts for name, texts in NOTICES.items() if name not in left_out}
+    unlearned = [text for name in left_out for text in NOTICES[name]]
+    found = families_in(spark, fit_licenses(documents(spark, []), learned), unlearned)
+    assert found == dict.fromkeys(unlearned, [])
+
+
+def test_full_licence_texts_go_by_their_own_notice_and_not_by_those_they_mention(spark, model):
+    families = {"GPL-3": "gpl", "LGPL-2": "lgpl", "Apache-2.0": "apache", "MPL-2.0": "mpl"}
+    files = [Path("/usr/share/common-licenses", name) for name in families]
+    if not all(map(Path.exists, files)):
+        pytest.skip("this system ships no licence texts")
+    docs = documents(spark, list(enumerate(map(Path.read_text, files))))
+    found = sorted(scan_licenses(docs, model).collect())
+    assert [row.family for row in found] == list(families.values())
+
+
+def test_probabilities_and_similarities_equal_a_plain_scorer(spark, model):
+    texts = [text for text in UNSEEN if "\n" not in text] + ["Redistribution and use in source"]
+    weights, templates = dict(model.weights.collect()), dict(model.templates.collect())
+    docs = documents(spark, list(enumerate(texts)))
+    found = classify_paragraphs(docs, model, min_probability=0).collect()
+    assert len(found) == len(texts) * len(NOTICES)
+    for row in found:
+        plain = re.sub(r"v?\d[\d.]*", " 0 ", texts[row.doc_id].lower().replace("cence", "cense"))
+        words, label = re.findall(r"\w+", plain), model.classes.index(row.family)
+        grams = {*words, *map(" ".join, zip(words, words[1:]))} & weights.keys()
+        odds = sum(own[label] - own[0] for own in [model.intercepts, *map(weights.get, grams)])
+        assert row.probability == pytest.approx(1 / (1 + math.exp(-odds / model.temperature)))
+        matched = [(sum(t[g] for g in grams & t.keys()), sum(t.values())) for t in templates[label]]
+        _, _, similarity = max((x >= 0.6 * of, round(x, 6), x / of) for x, of in matched)
+        assert row.similarity == pytest.approx(similarity) and row.confirmed <= (similarity >= 0.6)
+
+
 def test_a_prediction_without_most_of_a_template_is_not_confirmed(spark, model):
     docs = documents(spark, [(1, "Redistribution and use in source and binary forms")])
-    (found,) = classify_paragraphs(docs, model).collect()
-    assert 0 <= found.similarity < 0.6 and not found.confirmed
+    (found,) = classify_paragraphs(docs, model, min_probability=0).where("family = 'bsd'").collect()
+    assert 0.2 < found.similarity < 0.6 and not found.confirmed
+
+
+def test_of_equal_notices_the_earlier_names_the_family(spark, model):
+    texts = ["ISC License.\nMIT License.", "MIT License.\nISC License.", "MIT License, ISC License"]
+    found = sorted(scan_licenses(documents(spark, list(enumerate(texts))), model).collect())
+    assert [row.family for row in found] == ["isc", "mit", "isc"]
 
 
 def test_odd_rows_and_several_notices_in_a_long_text(spark, model):

@@ -87,7 +87,8 @@ NOTICES = {
     ),
 }
 
-# Wordings that surround a notice of any family; {} stands for the notice.
+# Wordings that surround a notice of any family; {} stands for the notice. The last one is left out
+# of training, for calibration.
 FRAMES = (
     "{}",
     "Licensed under {}",
@@ -95,6 +96,7 @@ FRAMES = (
     "This work is licensed under the {}, version 3",
     "Distributed under the terms of the {}, version 2.0",
     "Copyright the authors. The text is available under {}; see the license file for details.",
+    "Unless stated otherwise, our material comes with {} attached, free for anyone.",
 )
 
 # Made-up sentences that use the words of licences without applying one.

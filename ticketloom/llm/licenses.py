@@ -1,9 +1,10 @@
 """Finding licence notices with a paragraph classifier, in DataFrame operations alone.
 
-A multinomial logistic regression over the presence of words and word pairs names each paragraph's
-licence family, or ``unknown``. Its temperature and its leaning towards ``unknown`` are calibrated
-on held-out examples. A prediction counts only if the paragraph also holds most of one of the
-family's notices, which serve as templates.
+A multinomial logistic regression over the presence of words and word pairs weighs each licence
+family against ``unknown``, so a paragraph may have several. Its temperature and its leaning towards
+``unknown`` are calibrated on wordings that it has not seen, and on notices whose names are blanked
+out, which is how an unlearned family looks to it. Each prediction must then be confirmed by one of
+the family's notices as a template, in which a gram weighs the more the fewer families share it.
 """
 
 import json
@@ -11,29 +12,28 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketloom.llm.license_notices import FRAMES, LOOKALIKES, NOTICES
+from ticketloom.llm.license_text import content_grams, known_grams, paragraphs_of, with_words
 from ticketloom.runtime import materialize
 
 UNKNOWN = "unknown"
-MIN_SIMILARITY = 0.6
+MIN_PROBABILITY, MIN_SIMILARITY = 0.5, 0.6
 
-# A paragraph ends at a blank line, or with a line that ends a sentence.
-_PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))"
-_VARIANTS = 36
+_VARIANTS_PER_FRAME = 6
 _TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0)
-_UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
+_UNKNOWN_SHIFTS = (-3.0, -2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
 
 @dataclass(frozen=True)
 class LicenseModel:
     """Class 0 is ``unknown``. The two tables grow with the notices, never with a corpus.
 
-    ``weights`` has a ``gram`` with its ``weights`` by class, and ``templates`` a ``family`` with
-    the grams of each of its ``notices``.
+    ``weights`` has a ``gram`` with its ``weights`` by class. ``templates`` has a class's ``label``
+    and, for each of its ``notices``, a map from gram to how well it tells the families apart.
     """
 
     classes: Sequence[str]
@@ -49,28 +49,29 @@ def fit_licenses(
     *,
     background_rows: int = 500,
 ) -> LicenseModel:
-    """Train on reworded and shortened ``notices``, against text that applies no licence.
+    """Train on reworded and shortened ``notices``, against text that applies none of them.
 
-    That text is stray words of the notices, look-alike sentences, and at most ``background_rows``
-    paragraphs from as many ``background`` documents, leaving out those that resemble a notice. The
-    background may be empty.
+    That text is stray words of the notices, notices without their names, look-alike sentences, and
+    at most ``background_rows`` paragraphs from as many ``background`` documents, leaving out those
+    that resemble a notice. The background may be empty.
     """
     spark, classes = background.sparkSession, [UNKNOWN, *notices]
     known = [[label, text] for label, name in enumerate(notices, 1) for text in notices[name]]
     originals = _literal_table(spark, known, label="int", paragraph="string")
-    templates = originals.groupBy(_element(classes, F.col("label")).alias("family"))
-    templates = materialize(templates.agg(F.collect_list(_content_grams()).alias("notices")))
-    vocabulary = materialize(templates.selectExpr("explode(flatten(notices)) AS gram").distinct())
+    templates = materialize(_templates(originals))
+    vocabulary = templates.selectExpr("explode(flatten(transform(notices, x -> map_keys(x))))")
+    vocabulary = materialize(vocabulary.toDF("gram").distinct())
 
-    examples = _reworded(originals).unionByName(_unlicensed(background, templates, background_rows))
+    unlicensed = _unlicensed(background, templates, background_rows)
+    examples = _reworded(originals, templates).unionByName(unlicensed)
     examples = materialize(examples.withColumn("example", F.xxhash64(*examples.columns)).distinct())
-    present = _known_grams(examples, vocabulary).groupBy("example")
+    present = known_grams(examples, vocabulary).groupBy("example")
     examples = examples.join(present.agg(F.collect_set("gram").alias("grams")), "example", "left")
     examples = examples.withColumn("grams", F.coalesce("grams", F.array()))
     # A few thousand rows in a fixed order, so that the fit doesn't depend on the cluster.
     examples = materialize(examples.repartition(1).sortWithinPartitions("example"))
 
-    is_held_out = F.col("variant") % 5 == 4
+    is_held_out = F.col("variant") % len(FRAMES) == len(FRAMES) - 1
     vectorizer = CountVectorizer(inputCol="grams", outputCol="features", binary=True).fit(examples)
     learner = LogisticRegression(
         family="multinomial", regParam=3e-4, standardization=False, maxIter=40
@@ -79,50 +80,61 @@ def fit_licenses(
     by_gram = zip(vectorizer.vocabulary, fitted.coefficientMatrix.toArray().T.round(5).tolist())
     weights = materialize(_literal_table(spark, by_gram, gram="string", weights="array<double>"))
     model = LicenseModel(classes, fitted.interceptVector.tolist(), 1.0, weights, templates)
-    return _calibrated(model, examples.where(is_held_out).select("example", "label", "paragraph"))
+    return _calibrated(model, examples.where(is_held_out).select("example", "label", "words"))
 
 
 def classify_paragraphs(
-    docs: DataFrame, model: LicenseModel, *, min_similarity: float = MIN_SIMILARITY
+    docs: DataFrame,
+    model: LicenseModel,
+    *,
+    min_probability: float = MIN_PROBABILITY,
+    min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """A row for each paragraph that has a word or word pair of the model; all others are unknown.
+    """A row for each paragraph and each family that has ``min_probability`` against ``unknown``.
 
-    The columns are ``doc_id``, the paragraph's ``number`` from 0, its likeliest ``family`` with
-    that ``probability``, the ``similarity`` (the largest share of one of the family's notices that
-    it holds), and whether this has ``confirmed`` the family. Ties go to the earlier class.
+    The columns are ``doc_id``, the paragraph's ``number`` from 0, the ``family``, its
+    ``probability``, and of its best template the matched weight as ``evidence`` and as a share, the
+    ``similarity``. The family is ``confirmed`` from ``min_similarity`` on, unless all that it
+    matches is part of what another such family matches.
     """
-    paragraphs = _paragraphs(docs).withColumn("fingerprint", F.xxhash64("paragraph"))
-    scored = _logits(paragraphs, model).withColumn("best", F.array_max("logits"))
-    predicted = scored.withColumns(
-        {
-            "family": _element(model.classes, F.array_position("logits", F.col("best")) - 1),
-            "probability": F.exp(F.col("best") - _log_sum_exp(F.col("logits"))),
-        }
+    paragraphs = paragraphs_of(docs).withColumn("fingerprint", F.xxhash64("paragraph"))
+    scored = _log_odds(with_words(paragraphs), model).selectExpr("*", "posexplode(log_odds)")
+    predicted = scored.withColumns({"label": F.col("pos") + 1, "probability": _sigmoid("col")})
+    predicted = predicted.where(F.col("probability") >= min_probability)
+    compared = predicted.join(F.broadcast(model.templates), "label").withColumn(
+        "match", F.array_max(_matches(min_similarity))
     )
-    compared = predicted.join(F.broadcast(model.templates), "family", "left")
-    compared = compared.withColumn("similarity", F.coalesce(_similarity(), F.lit(0.0)))
-    confirmed = (F.col("family") != UNKNOWN) & (F.col("similarity") >= min_similarity)
-    return compared.select(
-        "doc_id", "number", "family", "probability", "similarity", confirmed.alias("confirmed")
+    same_paragraph = Window.partitionBy("doc_id", "number", "fingerprint")
+    rivals = F.collect_list(F.expr("if(match.is_close, match.grams, NULL)")).over(same_paragraph)
+    is_within = "size(rival) > size(match.grams) AND size(array_except(match.grams, rival)) = 0"
+    return compared.withColumn("rivals", rivals).select(
+        "doc_id",
+        "number",
+        _element(model.classes, F.col("label")).alias("family"),
+        "probability",
+        "match.evidence",
+        "match.similarity",
+        F.expr(f"match.is_close AND NOT exists(rivals, rival -> {is_within}) AS confirmed"),
     )
 
 
-def scan_licenses(
-    docs: DataFrame, model: LicenseModel, *, min_similarity: float = MIN_SIMILARITY
-) -> DataFrame:
+def scan_licenses(docs: DataFrame, model: LicenseModel, **thresholds: float) -> DataFrame:
     """For every ``doc_id``: its best confirmed ``family``, all its ``families`` and ``n_notices``.
 
-    ``probability`` and ``similarity`` are those of the best notice. Without one, as for a null or
-    empty text, they are null and the family is ``unknown``. Every paragraph of a long text is
-    classified. Rows with the same id, or with none, form one document, in which a repeated row adds
-    nothing. An empty table gives no rows.
+    The best notice has the most evidence; ties go to the earlier paragraph, then to the first name.
+    ``probability`` and ``similarity`` are its own. Without one, as for a null or empty text, they
+    are null and the family is ``unknown``. A licence that is only mentioned by name counts too.
+    Every paragraph of a long text is classified, by the ``thresholds`` of ``classify_paragraphs``.
+    Rows with the same id, or with none, form one document, in which a repeated row adds nothing.
+    Further columns are ignored, and an empty table gives no rows.
     """
-    found = classify_paragraphs(docs, model, min_similarity=min_similarity).where("confirmed")
-    everyone = found.unionByName(docs.select("doc_id"), allowMissingColumns=True)
+    found = classify_paragraphs(docs, model, **thresholds).where("confirmed")
+    notice = "struct(-evidence, number, family, probability, similarity) AS notice"
+    everyone = found.selectExpr("doc_id", notice).unionByName(docs.select("doc_id"), True)
     by_document = everyone.groupBy("doc_id").agg(
-        F.max(F.struct("probability", "similarity", "family")).alias("best"),
-        F.array_sort(F.collect_set("family")).alias("families"),
-        F.count("family").alias("n_notices"),
+        F.min("notice").alias("best"),
+        F.array_sort(F.collect_set("notice.family")).alias("families"),
+        F.count("notice").alias("n_notices"),
     )
     family = F.coalesce("best.family", F.lit(UNKNOWN)).alias("family")
     return by_document.select(
@@ -130,81 +142,79 @@ def scan_licenses(
     )
 
 
-def _paragraphs(docs: DataFrame) -> DataFrame:
-    parts = F.split(F.col("text").cast("string"), _PARAGRAPH_BREAK)
-    return docs.select("doc_id", F.posexplode(parts).alias("number", "paragraph"))
-
+def _templates(notices: DataFrame) -> DataFrame:
+    """A gram's weight is 1 over the square of the families and frames that have it."""
+    frames = [[-number, frame] for number, frame in enumerate(FRAMES)]
+    texts = notices.union(_literal_table(notices.sparkSession, frames, a="int", b="string"))
+    grams = with_words(texts).select("label", "words", F.explode(content_grams()).alias("gram"))
+    weight = F.pow(F.size(F.collect_set("label").over(Window.partitionBy("gram"))), -2)
+    weighted = grams.withColumn("weight", weight).where("label > 0").groupBy("label", "words")
+    notice = F.map_from_entries(F.sort_array(F.collect_set(F.struct("gram", "weight"))))
+    by_notice = weighted.agg(notice.alias("notice"))
+    return by_notice.groupBy("label").agg(F.collect_list("notice").alias("notices"))
 
-def _words() -> Column:
-    one_spelling = F.replace(F.lower("paragraph"), F.lit("licence"), F.lit("license"))
-    return F.array_remove(F.split(one_spelling, r"[^\p{L}\p{N}]+"), "")
 
+def _matches(min_similarity: float) -> Column:
+    """How the ``grams`` match each of the ``notices``. The best match is the greatest."""
 
-def _content_grams() -> Column:
-    """A paragraph's distinct words and word pairs, but none made of function words alone."""
-    function_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    following = F.slice(_words(), 2, F.size(_words()))
-    pairs = F.zip_with(_words(), following, lambda word, after: F.concat_ws(" ", word, after))
-    return F.filter(
-        F.array_union(_words(), pairs),
-        lambda gram: F.size(F.array_except(F.split(gram, " "), function_words)) > 0,
-    )
+    def weight_of(grams: Column, notice: Column) -> Column:
+        return F.aggregate(grams, F.lit(0.0), lambda so_far, gram: so_far + notice[gram])
 
+    def match(notice: Column) -> Column:
+        grams = F.array_intersect(F.map_keys(notice), "grams")
+        similarity = weight_of(grams, notice) / weight_of(F.map_keys(notice), notice)
+        return F.struct(
+            (similarity >= min_similarity).alias("is_close"),
+            F.round(weight_of(grams, notice), 6).alias("evidence"),
+            similarity.alias("similarity"),
+            grams.alias("grams"),
+        )
 
-def _known_grams(paragraphs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """A row for each word and word pair of each ``paragraph`` that the vocabulary has."""
-    keys = [name for name in paragraphs.columns if name != "paragraph"]
-    neighbours = paragraphs.select(*keys, _words().alias("words")).selectExpr(
-        *keys, "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, after)"
-    )
-    openers = vocabulary.selectExpr("substring_index(gram, ' ', 1) AS word")
-    grams = neighbours.join(F.broadcast(openers), "word", "left_semi").selectExpr(
-        *keys, "explode(array(word, concat(word, ' ', after))) AS gram"
-    )
-    return grams.join(F.broadcast(vocabulary.select("gram")), "gram", "left_semi")
+    return F.transform("notices", match)
 
 
-def _logits(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
-    """The ``grams`` and ``logits`` of each paragraph with known grams, by its other columns."""
-    keys = [name for name in paragraphs.columns if name != "paragraph"]
-    present = _known_grams(paragraphs, model.weights).groupBy(keys)
+def _log_odds(worded: DataFrame, model: LicenseModel) -> DataFrame:
+    """For rows with known ``grams``: those, and each family's ``log_odds`` against ``unknown``."""
+    keys = [name for name in worded.columns if name != "words"]
+    present = known_grams(worded, model.weights).groupBy(keys)
     once = present.agg(F.explode(F.collect_set("gram")).alias("gram"))
     # Weights have five decimals. Rounding their sum to as many makes it the same in any order.
-    logits = ", ".join(
-        f"(round(sum(weights[{label}]), 5) + {intercept!r}D) / {model.temperature!r}D"
-        for label, intercept in enumerate(model.intercepts)
+    odds = ", ".join(
+        f"(round(sum(weights[{label}] - weights[0]), 5) + {intercept - model.intercepts[0]!r}D)"
+        f" / {model.temperature!r}D"
+        for label, intercept in enumerate(model.intercepts[1:], 1)
     )
     weighted = once.join(F.broadcast(model.weights), "gram").groupBy(keys)
-    return weighted.agg(F.collect_list("gram").alias("grams"), F.expr(f"array({logits}) AS logits"))
+    return weighted.agg(F.collect_list("gram").alias("grams"), F.expr(f"array({odds}) AS log_odds"))
 
 
-def _similarity() -> Column:
-    """The largest share of one of the ``notices`` that is among the ``grams``."""
-    shares = F.expr("transform(notices, own -> size(array_intersect(own, grams)) / size(own))")
-    return F.array_max(shares)
+def _sigmoid(log_odds: str) -> Column:
+    return 1 / (1 + F.exp(-F.col(log_odds)))
 
 
-def _log_sum_exp(logits: Column) -> Column:
-    top = F.array_max(logits)
-    return top + F.log(F.aggregate(logits, F.lit(0.0), lambda total, x: total + F.exp(x - top)))
-
-
-def _reworded(notices: DataFrame) -> DataFrame:
-    """Examples ``(label, variant, paragraph)``: framed texts, most of which lose some words."""
-    spark = notices.sparkSession
+def _reworded(notices: DataFrame, templates: DataFrame) -> DataFrame:
+    """Examples ``(label, variant, words)``: framed texts, most of which lose some words."""
+    worded = with_words(notices).join(F.broadcast(templates), "label")
+    names = "flatten(transform(notices, x -> map_keys(map_filter(x, (_, weight) -> weight = 1))))"
+    blanked = F.expr(f"transform(words, word -> if(array_contains({names}, word), 'x', word))")
+    nameless = worded.withColumn("words", blanked).withColumn("grams", content_grams())
+    nameless = nameless.where(F.array_max(_matches(0)["similarity"]) < 0.2)
     lookalikes = [[0, text] for text in ("", *LOOKALIKES)]
-    whole = notices.unionByName(_literal_table(spark, lookalikes, label="int", paragraph="string"))
-    variants = whole.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS - 1))))
+    texts = notices.union(nameless.selectExpr("0", "array_join(words, ' ')")).union(
+        _literal_table(notices.sparkSession, lookalikes, label="int", paragraph="string")
+    )
+    last_variant = F.lit(_VARIANTS_PER_FRAME * len(FRAMES) - 1)
+    variants = texts.withColumn("variant", F.explode(F.sequence(F.lit(0), last_variant)))
     frame = _element(FRAMES, F.col("variant") % len(FRAMES))
     framed = variants.withColumn("paragraph", F.replace(frame, F.lit("{}"), "paragraph"))
 
     def survives(word: Column, place: Column) -> Column:
-        is_lost = F.pmod(F.xxhash64("paragraph", "variant", place), F.lit(12)) == 0
-        return (F.col("variant") < 3 * len(FRAMES)) | ~is_lost
+        is_lost = F.pmod(F.xxhash64("words", "variant", place), F.lit(12)) == 0
+        return (2 * F.col("variant") < last_variant) | ~is_lost
 
-    worn = framed.withColumn("paragraph", F.array_join(F.filter(_words(), survives), " "))
-    strays = notices.select(F.lit(0), F.posexplode(_words()))
-    return worn.select("label", "variant", "paragraph").union(strays)
+    worn = with_words(framed).withColumn("words", F.filter("words", survives))
+    strays = worded.selectExpr("posexplode(words)").selectExpr("0", "pos", "array(col)")
+    return worn.select("label", "variant", "words").union(strays)
 
 
 def _unlicensed(docs: DataFrame, templates: DataFrame, n_rows: int) -> DataFrame:
@@ -212,22 +222,26 @@ def _unlicensed(docs: DataFrame, templates: DataFrame, n_rows: int) -> DataFrame
     luck = F.xxhash64("doc_id")
     luckiest = docs.select(luck.alias("luck")).orderBy("luck").limit(n_rows)
     some_docs = docs.where(luck <= luckiest.agg(F.max("luck")).first()[0])
-    some = _paragraphs(some_docs).orderBy(F.xxhash64("paragraph")).limit(n_rows)
+    some = with_words(paragraphs_of(some_docs).orderBy(F.xxhash64("paragraph")).limit(n_rows))
     all_notices = templates.agg(F.flatten(F.collect_list("notices"))).scalar()
-    unlike = some.withColumns({"grams": _content_grams(), "notices": all_notices})
-    return unlike.where(_similarity() < 0.5).selectExpr(
-        "0 AS label", f"pmod(hash(paragraph), {_VARIANTS}) AS variant", "paragraph"
+    compared = materialize(some.withColumn("grams", content_grams()))
+    compared = compared.withColumn("notices", all_notices)
+    return compared.where(~F.array_max(_matches(0.5))["is_close"]).selectExpr(
+        "0 AS label", f"pmod(hash(words), {len(FRAMES)}) AS variant", "words"
     )
 
 
 def _calibrated(model: LicenseModel, held_out: DataFrame) -> LicenseModel:
-    """Choose the temperature and the shift of ``unknown`` with the least held-out log loss."""
-    trials = _logits(held_out, model)
+    """Choose the temperature and the shift of ``unknown`` with the least held-out log loss.
+
+    A notice is judged by the odds of its family, and any other text by those of the likeliest.
+    """
+    trials = _log_odds(held_out, model)
     for name, values in {"temperature": _TEMPERATURES, "shift": _UNKNOWN_SHIFTS}.items():
         trials = trials.withColumn(name, F.explode(F.lit(list(values))))
-    adjusted = F.expr("transform(logits, (x, at) -> (x + if(at = 0, shift, 0)) / temperature)")
-    loss = F.avg(_log_sum_exp(F.col("adjusted")) - F.expr("adjusted[label]")).alias("loss")
-    losses = trials.withColumn("adjusted", adjusted).groupBy("temperature", "shift").agg(loss)
+    against = "if(label > 0, shift - log_odds[label - 1], array_max(log_odds) - shift)"
+    loss = F.expr(f"avg(log1p(exp({against} / temperature))) AS loss")
+    losses = trials.groupBy("temperature", "shift").agg(loss)
     best = losses.orderBy("loss", "temperature", "shift").first()
     intercepts = [model.intercepts[0] + best.shift, *model.intercepts[1:]]
     return replace(model, intercepts=intercepts, temperature=best.temperature)
