@@ -77,6 +77,13 @@ def test_ties_copies_and_unusable_rows(spark):
     ]
 
 
+def test_vectors_of_a_rare_length_find_each_other(spark):
+    rows = [(1, [1.0]), (2, [2.0]), (3, [4.0]), (4, [1.0, 1.0]), (5, [4.0, 5.0]), (6, [1.0] * 3)]
+    table = embeddings(spark, rows)
+    found = nearest_neighbours(table.where("vec_id > 2"), table, k=1)
+    assert sorted(found.collect()) == [(3, 1, 2, 2.0), (4, 1, 5, 5.0), (5, 1, 4, 5.0)]
+
+
 def test_fewer_candidates_than_wanted_and_empty_tables(spark):
     table, nothing = embeddings(spark, [(0, [1.0]), (1, [3.0])]), embeddings(spark, [])
     outsider = embeddings(spark, [(7, [2.5])])

@@ -13,6 +13,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -58,19 +59,25 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``. The score is the Euclidean distance in double
     precision, and ties go to the smaller id. A query never finds its own id. Rows take no part if
-    the id is null, or the vector is null, zero, has a null or non-finite component, or differs from
-    the commonest length. A repeated id is found once, at its nearest vector, and asks once, with
-    its smallest. Without queries or vectors there are no rows.
+    the id is null, or the vector is null, zero or has a null or non-finite component. Vectors of
+    different lengths have no distance, so each length is searched on its own. A repeated id is
+    found once, at its nearest vector, and asks once, with its smallest. Other columns are ignored.
+    Without queries or vectors there are no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    vectors, queries = _usable(vectors), _usable(queries)
-    dimension = vectors.agg(F.mode(F.size("vector"), deterministic=True)).first()[0]
-    if dimension is None:
-        return local_table(vectors.sparkSession, [], _RESULT)
-    vectors, queries = (rows.where(F.size("vector") == dimension) for rows in (vectors, queries))
-    queries = queries.groupBy("vec_id").agg(F.min("vector")).toDF("query_id", "vector")
-
+    vectors = _usable(vectors)
+    queries = _usable(queries).groupBy("vec_id").agg(F.min("vector")).toDF("query_id", "vector")
+    length = F.size("vector")
+    asked, held = (set(rows.select(length).distinct().collect()) for rows in (queries, vectors))
+    searches = [
+        _search(queries.where(length == shared), vectors.where(length == shared), k, settings)
+        for (shared,) in asked & held
+    ]
+    return reduce(DataFrame.union, searches or [local_table(vectors.sparkSession, [], _RESULT)])
+
+
+def _search(queries: DataFrame, vectors: DataFrame, k: int, settings: CurveSettings) -> DataFrame:
     # One more than k is looked for, since one of them may be the query itself.
     index = _CurveIndex(_entries(queries, vectors, k + 1), k + 1, settings)
     found = index.search(settings.window or index.calibrated_window())
