@@ -1,11 +1,52 @@
 """Mixture inference names a document's languages and their proportions."""
 
+import base64
+import random
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import SYLLABLES, assert_columns_survive, bag, documents, odd_rows, prose
+from tests.support import assert_same_rows
 from ticketloom.llm import jobs
-from ticketloom.llm.language import fit_languages, identify_languages, keep_identified
+from ticketloom.llm.corpus import held_out, read_corpus_table
+from ticketloom.llm.language import (
+    fit_languages,
+    identify_languages,
+    keep_identified,
+    span_likelihoods,
+)
+from ticketloom.llm.texts import Texts
+
+# Made-up languages, each of which shares some of its letters with the next.
+ALPHABETS = ("abcdef", "efghij", "ijklmn", "mnopqr", "qrstuv", "uvwxyz")
+
+
+def babble(seed, alphabet, n_words):
+    draw = random.Random(f"{seed} {alphabet}")
+    return " ".join("".join(draw.choices(alphabet, k=draw.randint(2, 7))) for _ in range(n_words))
+
+
+def best_of_all_sets(likelihoods, penalty):
+    """The proportions with the highest penalised likelihood, fitting every set separately."""
+    n_components, n_spans = likelihoods.shape
+    sets = (s for n in range(n_components) for s in combinations(range(n_components), n + 1))
+    allowed = np.array([np.isin(range(n_components), members) for members in sets])
+    shares = allowed / allowed.sum(axis=1, keepdims=True)
+    for _ in range(300):
+        shares *= (1 / (shares @ likelihoods)) @ likelihoods.T / n_spans
+    fits = np.log(shares @ likelihoods).sum(axis=1)
+    return shares[np.argmax(fits - penalty * np.log1p(n_spans) * allowed.sum(axis=1))]
+
+
+@pytest.fixture(scope="module")
+def six_languages(spark):
+    rows = [(number, babble("learn", name, 5000)) for number, name in enumerate(ALPHABETS)]
+    return fit_languages(documents(spark, rows, lang=ALPHABETS))
 
 
 @pytest.fixture(scope="module")
@@ -40,13 +81,59 @@ def test_proportions_are_recovered_and_a_stray_word_is_no_language(spark, model)
     assert all(row.lang_pred == row.mixture[0].lang for row in found)
 
 
+def test_a_text_in_six_languages_has_all_six_and_stays(spark, six_languages):
+    docs = documents(spark, [(1, " ".join(babble("new", name, 300) for name in ALPHABETS))])
+    (found,) = identify_languages(docs, six_languages).collect()
+    assert dict(found.mixture) == pytest.approx(dict.fromkeys(ALPHABETS, 1 / 6), abs=0.01)
+    assert found.background == 0 and keep_identified(docs, six_languages).count() == 1
+
+
+def test_the_chosen_languages_are_the_best_of_all_sets(six_languages):
+    draw, sources = random.Random(0), [*ALPHABETS, "".join(ALPHABETS)]
+    mixes = (draw.sample(sources, number % 7 + 1) for number in range(70))
+    texts = [" ".join(babble(mix, name, draw.choice([1, 4, 30])) for name in mix) for mix in mixes]
+    spans = span_likelihoods(Texts.of(pa.array(texts)), six_languages.evidence)
+    by_document = np.split(np.exp(spans.log_likelihoods), spans.starts[1:], axis=1)
+    wanted = np.column_stack([best_of_all_sets(own, penalty=2) for own in by_document])
+    np.testing.assert_allclose(spans.best(penalty=2, tolerance=1e-4), wanted, atol=1e-3)
+    assert np.count_nonzero(wanted, axis=0).max() > 4 and wanted[-1].any()
+
+
+def test_junk_and_unlearned_scripts_go_and_the_corpus_stays(spark, small_dir):
+    docs, draw = read_corpus_table(spark, small_dir), random.Random(0)
+    learned = fit_languages(docs.where(~held_out()))
+    by_language = docs.where("n_chars > 1000").groupBy("lang").agg(F.expr("left(max(text), 1000)"))
+    # The junk is made up for the test.
+    texts = [
+        base64.b64encode(draw.randbytes(600)).decode(),
+        "Сегодня утром на улице шёл сильный дождь, и мы остались дома.",
+        "今天早上外面下着大雨，所以我们留在家里。",
+        babble(0, "bcdfghjklmnpqrstvwxz", 50),
+        " ".join(text for _, text in by_language.collect()),
+    ]
+    trials = documents(spark, list(enumerate(texts)))
+    assert bag(keep_identified(trials, learned), "doc_id") == bag([(4,)])
+    guesses = {row.lang_pred for row in identify_languages(trials, learned).collect()}
+    assert guesses <= set(learned.languages)
+    assert keep_identified(docs, learned).count() == docs.count()
+
+
+def test_held_out_labels_change_no_prediction(spark, small_dir, tmp_path):
+    relabelled = F.when(held_out(), "xx").otherwise(F.col("lang"))
+    docs = read_corpus_table(spark, small_dir).withColumn("lang", relabelled)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found, wanted = (jobs.language_id(spark, folder) for folder in (str(tmp_path), small_dir))
+    assert_same_rows(found.drop("mixture"), wanted.drop("mixture"))
+
+
 def test_odd_rows(spark, model):
     rows = odd_rows()
     found = identify_languages(documents(spark, rows), model).collect()
     assert model.languages == tuple(sorted(SYLLABLES))
     wanted = ((doc_id, not any(map(str.isalpha, text or ""))) for doc_id, text in rows)
     assert bag((row.doc_id, row.lang_pred == "und") for row in found) == bag(wanted)
-    assert all(0 < row.score <= 1 or (row.lang_pred, row.mixture) == ("und", []) for row in found)
+    assert all(0 < row.score <= 1 or (row.background, row.mixture) == (1, []) for row in found)
+    assert {row.doc_id for row in found if row.score == 0 and row.lang_pred != "und"} == {9009}
 
 
 def test_the_filter_keeps_whole_rows(spark, model):

@@ -3,6 +3,8 @@
 A language is a distribution of byte n-grams. A document is a row of short spans, each written in
 one language, and expectation-maximisation finds the proportions that make it most likely. A further
 language is accepted only if it gains more likelihood than a penalty (Lui, Lau and Baldwin, 2014).
+One more component, the *background*, takes the spans that random bytes explain better than any
+learned language does: encoded data, keyboard noise and unknown scripts.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from ticketloom.functions.arrays import values_of
 from ticketloom.llm.corpus import keep_batches_small, text_bytes
+from ticketloom.llm.mixtures import Mixtures
 from ticketloom.llm.texts import LETTERS_ONLY, Texts, by_bytes, list_array, offsets_of, run_starts
 
 UNDETERMINED = "und"
@@ -28,13 +31,20 @@ _FEATURES = 2 * _PAIRS
 _SPAN_BYTES = 32
 # Every byte is in several n-grams, so their summed evidence is scaled down.
 _OVERLAP = 4.0
-_SMOOTHING = 0.02
-_RESULT = "lang_pred string, score double, mixture array<struct<lang: string, proportion: double>>"
+# A language leaves these shares of its probability to the average language, and to any string.
+_SMOOTHING, _UNSEEN = 0.02, 0.02
+_RESULT = (
+    "lang_pred string, score double, mixture array<struct<lang: string, proportion: double>>, "
+    "background double"
+)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each n-gram feature and language, how much likelier it is there than on average (log)."""
+    """By n-gram feature: how much likelier than on average it is (log) in each of the languages.
+
+    A last column has the same for the background.
+    """
 
     languages: tuple[str, ...]
     evidence: np.ndarray
@@ -42,11 +52,17 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class MixtureSettings:
-    """A further language must raise the log-likelihood by ``penalty * log(1 + spans)``."""
+    """A further language must raise the log-likelihood by ``penalty * log(1 + spans)``.
+
+    Nothing else limits their number. Fitting ends within ``tolerance`` of the best log-likelihood.
+    """
 
-    max_languages: int = 4
     penalty: float = 2.0
-    em_steps: int = 8
+    tolerance: float = 0.01
+
+    def __post_init__(self) -> None:
+        if self.penalty < 0 or self.tolerance < 1e-6:
+            raise ValueError("penalty must not be negative, and tolerance be 1e-6 at least")
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
@@ -83,11 +99,13 @@ def identify_languages(
 ) -> DataFrame:
     """For every row: ``doc_id``, its main language ``lang_pred``, a ``score`` and the ``mixture``.
 
-    The mixture lists the chosen languages by falling proportion; ties go to the first name. The
-    score, from 0 to 1, is the main language's proportion times the probability that this part of
-    the text is in that language. Whole texts count, however long. A text that is null or has no
-    letter is ``und`` with score 0, as is every text if the model knows no language. Ids are only
-    passed on, so null and repeated ones stay. An empty table gives no rows.
+    The mixture lists the chosen languages by falling proportion; ties go to the first name. What is
+    missing to 1 is the share of the ``background``. If that is everything, the main language is the
+    least unlikely one. The score, from 0 to 1, is the main language's proportion times the
+    probability that this part of the text is in that language. Whole texts count, however long. A
+    text that is null or has no letter is ``und`` with score 0, as is every text if the model knows
+    no language. Ids are only passed on, so null and repeated ones stay, and further columns are
+    ignored. An empty table gives no rows.
     """
     return _with_languages(docs.select("doc_id", "text"), "text", model, settings, keep_text=False)
 
@@ -96,21 +114,23 @@ def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
     *,
-    min_score: float = 0.3,
+    min_share: float = 0.5,
     languages: Sequence[str] | None = None,
     settings: MixtureSettings = MixtureSettings(),
 ) -> DataFrame:
-    """The rows, unchanged, whose main language scores ``min_score`` and is among ``languages``.
+    """The rows, unchanged, with at least ``min_share`` of their text in the wanted ``languages``.
 
-    Null texts and texts without letters go. A model that knows no language rejects only those.
+    By default all learned ones are wanted, in any mixture. Null texts and texts without letters go.
+    A model that knows no language rejects only those.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     names = [f"column{number}" for number in range(len(docs.columns))]
     text = names[[name.lower() for name in docs.columns].index("text")]
     judged = _with_languages(docs.toDF(*names), text, model, settings, keep_text=True)
-    is_wanted = F.col("lang_pred").isin(*(languages or model.languages))
-    return judged.where(is_wanted & (F.col("score") >= min_score)).select(names).toDF(*docs.columns)
+    wanted = F.filter("mixture", lambda part: part["lang"].isin(*(languages or model.languages)))
+    share = F.aggregate(wanted, F.lit(0.0), lambda so_far, part: so_far + part["proportion"])
+    return judged.where(share >= min_share).select(names).toDF(*docs.columns)
 
 
 def _with_languages(
@@ -141,94 +161,64 @@ def _span_features(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _model_from(languages: Sequence[str], counts: np.ndarray) -> LanguageModel:
-    """Smooth each language towards the average one, so that unseen n-grams favour none."""
+    """Smooth each language towards the average one, so that unseen n-grams favour none.
+
+    The background finds all strings of four bytes equally likely, and has no opinion on pairs.
+    """
     ((_, blank),) = _span_features(Texts.of(pa.array([""])))
     counts[:, np.unique(blank)] = 0
     is_seen = counts.any(axis=1)
-    shares = counts[is_seen] / counts[is_seen].sum(axis=1, keepdims=True)
-    average = shares.sum(axis=0) / max(len(shares), 1)
-    ratios = np.divide(shares, average, out=np.ones_like(shares), where=average > 0)
-    evidence = np.log1p((1 - _SMOOTHING) * (ratios - 1)) / _OVERLAP
+    shares = counts[is_seen] / counts[is_seen].sum(axis=1, keepdims=True) + _UNSEEN / _FEATURES
+    average = shares.mean(axis=0) if len(shares) else np.ones(_FEATURES)
+    background = np.where(np.arange(_FEATURES) < _PAIRS, average, 1 / _FEATURES)
+    smoothed = np.vstack([(1 - _SMOOTHING) * shares + _SMOOTHING * average, background])
+    evidence = np.log(smoothed / average) / _OVERLAP
+    evidence[:, np.unique(blank)] = 0
     known = tuple(name for name, seen in zip(languages, is_seen) if seen)
     return LanguageModel(known, np.ascontiguousarray(evidence.T, dtype=np.float32))
 
 
+def span_likelihoods(texts: Texts, evidence: np.ndarray) -> Mixtures:
+    """The spans of some documents, with their log-likelihoods by language and background."""
+    owners, sums = [], []
+    for its_owners, features in _span_features(texts):
+        owners.append(its_owners)
+        sums.append(sum(evidence.take(row, axis=0) for row in features))
+    owners, sums = np.concatenate(owners), np.ascontiguousarray(np.vstack(sums).T)
+    # Spans without evidence would only slow the convergence; each document keeps one.
+    is_used = sums.any(axis=0)
+    is_used[run_starts(owners)] = True
+    return Mixtures(sums.compress(is_used, axis=1), np.bincount(owners[is_used]))
+
+
 def _identify(
     column: pa.Array, languages: Sequence[str], evidence: np.ndarray, settings: MixtureSettings
 ) -> dict[str, pa.Array]:
     names = pa.array([*languages, UNDETERMINED])
     has_letter = pc.match_substring_regex(column, r"\pL").fill_null(False)
     is_known = has_letter.to_numpy(zero_copy_only=False) & bool(languages)
+    shares, main, scores = np.ones((1, len(column))), 0, 0.0
     if languages:
-        chosen, proportions, scores = _Spans(Texts.of(column), evidence).best_mixtures(settings)
-    else:
-        chosen, scores = np.zeros((len(column), 1), dtype=int), np.zeros(len(column))
-        proportions = np.zeros(chosen.shape)
+        spans = span_likelihoods(Texts.of(column), evidence)
+        shares = spans.best(settings.penalty, settings.tolerance)
+        main, scores = _main_language(spans, shares)
+    by_share = np.argsort(-shares[:-1].T, axis=1, kind="stable")
+    proportions = np.take_along_axis(shares[:-1].T, by_share, axis=1)
     is_listed = (proportions > 0) & is_known[:, None]
-    entries = [names.take(chosen[is_listed]), proportions[is_listed]]
+    entries = [names.take(by_share[is_listed]), proportions[is_listed]]
     mixtures = pa.StructArray.from_arrays(entries, ["lang", "proportion"])
     return {
-        "lang_pred": names.take(np.where(is_known, chosen[:, 0], len(languages))),
+        "lang_pred": names.take(np.where(is_known, main, len(languages))),
         "score": pa.array(np.where(is_known, np.clip(scores, 0, 1), 0)),
         "mixture": list_array(offsets_of(is_listed.sum(axis=1)), mixtures),
+        "background": pa.array(np.where(is_known, shares[-1], 1)),
     }
 
 
-class _Spans:
-    """The spans of some documents. Arrays have a row per language and a column per span."""
-
-    def __init__(self, texts: Texts, evidence: np.ndarray) -> None:
-        owners, sums = [], []
-        for its_owners, features in _span_features(texts):
-            owners.append(its_owners)
-            sums.append(sum(evidence.take(row, axis=0) for row in features))
-        owners, sums = np.concatenate(owners), np.ascontiguousarray(np.vstack(sums).T)
-        # Spans without evidence would only slow the convergence; each document keeps one.
-        is_used = sums.any(axis=0)
-        is_used[run_starts(owners)] = True
-        self.counts = np.bincount(owners[is_used])
-        self.starts = offsets_of(self.counts)[:-1]
-        sums = sums.compress(is_used, axis=1)
-        self.log_likelihoods = np.maximum(sums - sums.max(axis=0), -30)
-        self.likelihoods = np.exp(self.log_likelihoods)
-
-    def best_mixtures(self, settings: MixtureSettings) -> tuple[np.ndarray, ...]:
-        """By document: its candidate languages, their proportions, largest first, and its score."""
-        overall, _ = self._maximise(self.likelihoods, settings.em_steps)
-        chosen = np.argsort(-overall, axis=0, kind="stable")[: settings.max_languages]
-        candidates = np.take_along_axis(self.likelihoods, self._per_span(chosen), axis=0)
-
-        best, proportions = np.full(len(self.counts), -np.inf), np.zeros(chosen.shape)
-        for size in range(1, len(chosen) + 1):
-            fitted, fit = self._maximise(candidates[:size], settings.em_steps if size > 1 else 0)
-            penalised = fit - settings.penalty * size * np.log1p(self.counts)
-            proportions[:size] = np.where(penalised > best, fitted, proportions[:size])
-            best = np.maximum(best, penalised)
-
-        order = np.argsort(-proportions, axis=0, kind="stable")
-        weighted = candidates * self._per_span(proportions)
-        in_main = np.take_along_axis(weighted, self._per_span(order[:1]), 0) / weighted.sum(axis=0)
-        chosen = np.take_along_axis(chosen, order, axis=0)
-        proportions = np.take_along_axis(proportions, order, axis=0) / proportions.sum(axis=0)
-        rivals = self._per_document(self.log_likelihoods * in_main)
-        odds = np.exp(rivals - rivals.max(axis=0))
-        certainty = np.take_along_axis(odds, chosen[:1], axis=0)[0] / odds.sum(axis=0)
-        return chosen.T, proportions.T, proportions[0] * certainty
-
-    def _maximise(self, likelihoods: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
-        """Expectation-maximisation from equal shares: the proportions and the log-likelihoods."""
-        shape = (len(likelihoods), len(self.counts))
-        proportions = np.full(shape, 1 / len(likelihoods), dtype=np.float32)
-        for _ in range(steps):
-            responsibilities = likelihoods * self._per_span(proportions)
-            responsibilities /= responsibilities.sum(axis=0)
-            proportions = self._per_document(responsibilities)
-            proportions /= proportions.sum(axis=0)
-        mixed = (likelihoods * self._per_span(proportions)).sum(axis=0)
-        return proportions, self._per_document(np.log(mixed).astype(float))
-
-    def _per_span(self, values: np.ndarray) -> np.ndarray:
-        return np.repeat(values, self.counts, axis=-1)
-
-    def _per_document(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self.starts, axis=-1)
+def _main_language(spans: Mixtures, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By document: the learned language with the largest share, and its score."""
+    likeliest = spans.per_document(spans.log_likelihoods[:-1]).argmax(axis=0)
+    main = np.where(shares[:-1].any(axis=0), shares[:-1].argmax(axis=0), likeliest)
+    rivals = spans.per_document(spans.log_likelihoods * spans.responsibilities(shares, main))
+    odds = np.exp(rivals - rivals.max(axis=0))
+    return main, (shares * odds / odds.sum(axis=0))[main, np.arange(len(main))]
