@@ -73,3 +73,16 @@ def test_an_empty_table_and_a_wrong_setting(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="keep"):
         exact_duplicates(documents(spark, []), keep="first")
+
+
+@pytest.mark.parametrize("task_rows", [1, 1000])
+def test_of_rows_that_differ_only_in_further_columns_the_first_stays(spark, configure, task_rows):
+    configure(MAX_GROUP_ROWS_SETTING, task_rows)
+    rows = [(1, "same"), (1, "same"), (1, "same"), (2, "SAME"), (None, "other"), (None, "other")]
+    docs = documents(spark, rows, source=["c", "a", "b", "0", "z", "y"])
+    assert bag(drop_exact_duplicates(docs), "doc_id", "source") == bag([(1, "a"), (None, "y")])
+
+
+def test_dropping_a_few_copies_shuffles_no_whole_row(spark, small_dir):
+    kept = drop_exact_duplicates(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    assert ") Exchange" not in plan_of(kept)

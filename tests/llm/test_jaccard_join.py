@@ -23,11 +23,13 @@ from tests.llm.support import (
 )
 from tests.support import assert_same_rows
 from ticketloom.functions.arrays import scrambled
-from ticketloom.llm import jobs
+from ticketloom.llm import jaccard_join, jobs
+from ticketloom.llm.blocks import BLOCK_BYTES_SETTING
 from ticketloom.llm.definitions import NEAR_DUPLICATE_GROUPS_SQL
 from ticketloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from ticketloom.llm.shingles import shingle_sets
 from ticketloom.llm.signature_tree import SignatureTree
+from ticketloom.llm.sketches import may_link, parity_sketch
 from ticketloom.llm.texts import Texts
 
 
@@ -72,6 +74,41 @@ def test_a_tree_compares_few_sets_in_full():
     assert len(links) == comparison.call_count == 399
 
 
+@settings(deadline=None)
+@given(st.integers(1, 600), st.integers(0, 130), st.integers(0, 130), st.integers(0, 10**6))
+def test_sketches_never_rule_out_a_pair_right_at_the_threshold(shared, left, right, start):
+    def as_table(members, group):
+        sketch = parity_sketch(scrambled(np.array(members, np.uint64)))
+        return pa.table({"sketch": [sketch], "size": [len(members)], "group": [group]})
+
+    members = range(start, start + left + shared + right)
+    similarity = Fraction(shared, len(members))
+    one, other = as_table(members[: left + shared], 1), as_table(members[left:], 2)
+    assert may_link(one, other, similarity).all() and may_link(other, one, similarity).all()
+    assert not may_link(one, one, similarity).any()
+
+
+def test_pages_made_of_shared_paragraphs_send_sketches_but_hardly_any_sets(spark, configure):
+    def page(number):
+        paragraphs = random.Random(number - (number % 50 == 1)).sample(range(150), 8)
+        return edited(" ".join(prose(chosen, 40) for chosen in paragraphs), number, 3)
+
+    def count_and_meet(join, residents, visits, **options):
+        shipped.append(visits.count())
+        return meet(join, residents, visits, **options)
+
+    configure(BLOCK_BYTES_SETTING, 100_000)
+    meet, totals = jaccard_join._Join._meet, []
+    for n_pages in (250, 1000):
+        rows, shipped = [(number, page(number)) for number in range(n_pages)], []
+        with mock.patch.object(jaccard_join._Join, "_meet", count_and_meet):
+            groups = near_duplicate_groups(documents(spark, rows)).collect()
+        assert bag(row[:3] for row in groups) == bag(brute_force.jaccard_groups(rows))
+        totals.append(sum(shipped))
+    # Each set has three anchors, and an anchor sends one set to each of its tiles.
+    assert totals[0] < 3 * 250 and totals[1] < 3 * 1000
+
+
 def test_the_job_matches_its_sql(spark, small_dir):
     wanted = sql_result(NEAR_DUPLICATE_GROUPS_SQL, small_dir)
     assert_same_rows(jobs.jaccard_join(spark, small_dir), wanted)

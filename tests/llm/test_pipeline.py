@@ -11,6 +11,7 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path, configure):
     clean = {number: prose(number, 200, ("ka", "br")[number % 2]) for number in range(20)}
     planted = {
         30: "404 - 500",
+        35: "U29tZSBtYWRlLXVwIGJ5dGVzIGluIHBsYWNlIG9mIHByb3Nl",
         31: clean[0].upper(),
         32: edited(clean[2], "near", 2),
         33: f"{prose('own')}#{clean[4][100:500]}#",
@@ -29,7 +30,7 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path, configure):
         assert_columns_survive(docs, before)
         gone[name] = {row.doc_id for row in before.collect()} - {r.doc_id for r in docs.collect()}
     assert gone == {
-        "language_id": {30, 9001, 9002, 9003, 9004},
+        "language_id": {30, 35, 9001, 9002, 9003, 9004, 9009},
         "exact_dedup": {0, 9005},
         "jaccard_join": {32},
         "suffix_array_dedup": {34},
@@ -40,22 +41,25 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, tmp_path, configure):
     assert all(row.n_chars == len(row.text) for row in left)
     layout = corpus_pipeline.STAGES[-1][1](spark, docs, "unused")
     assert layout.where("piece = 0").count() == len(left)
+    assert layout.where("length(ids) != 4 * length OR crc32(ids) != ids_crc32").isEmpty()
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     documents(spark, [], lang=[]).write.parquet(f"{tmp_path}/documents.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    assert corpus_pipeline.run(spark, str(tmp_path), folder=f"{tmp_path}/stages").collect() == []
+    assert "pieces" in spark.read.parquet(f"{tmp_path}/stages/sequences/*").columns
 
 
 def test_a_stopped_run_resumes_with_the_stage_that_it_did_not_finish(spark, tmp_path, monkeypatch):
     def run_with(**conditions):
         stages = [(name, stage_for(condition)) for name, condition in conditions.items()]
-        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages, packing])
         return corpus_pipeline.run(spark, str(tmp_path), folder=f"{tmp_path}/stages")
 
     def stage_for(condition):
         return lambda spark, docs, sf_dir: docs.where(condition)
 
+    packing = corpus_pipeline.STAGES[-1]
     documents(spark, [(n, prose(n)) for n in range(6)]).write.parquet(
         f"{tmp_path}/documents.parquet"
     )
@@ -64,3 +68,5 @@ def test_a_stopped_run_resumes_with_the_stage_that_it_did_not_finish(spark, tmp_
         run_with(first="doc_id > 1", second=stop)
     resumed = run_with(first=stop, second="doc_id < 5")
     assert sorted(row.doc_id for row in resumed.collect()) == [2, 3, 4]
+    (sequence,) = spark.read.parquet(f"{tmp_path}/stages/sequences/*").collect()
+    assert sequence.ids == b"".join(row.ids for row in resumed.orderBy("offset").collect())

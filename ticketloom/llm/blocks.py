@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from ticketloom.functions.arrays import batch_to_bytes, scrambled, values_of
 from ticketloom.llm.corpus import arrow_schema, settle
 from ticketloom.llm.texts import SLICE_BYTES, Texts, by_bytes, run_starts
+from ticketloom.runtime import task_count
 
 BLOCK_BYTES_SETTING = "spark.ticketloom.blockBytes"
 MAX_BLOCK_BYTES = 64 << 20
@@ -30,6 +31,7 @@ MAX_BLOCK_BYTES = 64 << 20
 _ROW_BITS, _PLACE_BITS = 20, 18
 # A bucket takes about as many fingerprints as so many blocks have. Its number has 24 bits.
 _BLOCKS_PER_BUCKET, _MAX_BUCKETS = 2, 1 << 24
+_BLOCKS_PER_TASK = 8
 
 # The 64-bit fingerprints in a block's rows, and for each the site (0 to 255) where it was seen.
 Observer = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray | int]]
@@ -83,6 +85,11 @@ class Blocks:
         pack = partial(_pack, limit=self.block_bytes)
         self._blocks = settle(rows.mapInArrow(pack, "block long, content binary"))
 
+    def dealt(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """``rows`` of about the corpus's size, dealt by ``keys`` into tasks of a few blocks."""
+        sizes = self.block_bytes // 4 + 1, _BLOCKS_PER_TASK * self.block_bytes
+        return rows.repartition(task_count(rows.sparkSession, self.n_bytes, *sizes), *keys)
+
     def revisit(
         self,
         notes: DataFrame,
@@ -96,8 +103,8 @@ class Blocks:
             rows = _unpack(block["content"][0])
             return visit(block["block"][0].as_py(), rows, its_notes).cast(returned)
 
-        together = self._blocks.groupBy("block").cogroup(notes.groupBy("block"))
-        return together.applyInArrow(visit_block, schema)
+        blocks, notes = (self.dealt(x, "block").groupBy("block") for x in (self._blocks, notes))
+        return blocks.cogroup(notes).applyInArrow(visit_block, schema)
 
     def revisit_with_census(
         self,
@@ -128,7 +135,8 @@ class Blocks:
 
         address = "bucket long, block long, tags binary"
         reports = self._blocks.mapInArrow(report, f"{address}, counts binary, sites binary")
-        replies = reports.groupBy("bucket").applyInArrow(answer, f"{address}, answers binary")
+        buckets = self.dealt(reports, "bucket").groupBy("bucket")
+        replies = buckets.applyInArrow(answer, f"{address}, answers binary")
         return self.revisit(replies, visit_informed, schema)
 
 

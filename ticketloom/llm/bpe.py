@@ -32,7 +32,8 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     ``tokenizer`` is the JSON that ``read_tokenizer`` returns. Nothing is added, truncated or
     padded, but the string of a special token becomes that token. A null or empty text has no ids.
-    Null and repeated document ids are passed on. An empty table gives no rows.
+    A long one is encoded whole, in linear time. Null and repeated document ids are passed on,
+    further columns are ignored, and an empty table gives no rows.
     """
     return text_bytes(docs).mapInArrow(_encoding(docs.sparkSession, tokenizer), _ENCODED)
 

@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ticketloom.operators.skew import lookup
-from ticketloom.runtime import materialize
+from ticketloom.runtime import broadcast_if_small, materialize, max_group_rows
 from ticketloom.sources.folders import Folder
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -75,14 +75,25 @@ def arrow_schema(schema: StructType | str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
-def rows_among(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are chosen, one row per pair."""
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``doc_id`` and ``text_hash`` that is ``kept`` in the verdicts.
+
+    Only the exceptions are joined, so whole rows move once at most. Of rows that differ in nothing
+    but further columns, the one whose text form sorts first stays.
+    """
+    counted = verdicts.groupBy(F.struct("doc_id", "text_hash").alias("identity"))
+    counted = counted.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    exceptions = settle(counted.where("NOT kept OR n_rows > 1"))
+    n_exceptions, n_contested = exceptions.agg(F.count("*"), F.count_if("kept")).first()
+
     identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash())
     keyed = docs.select(identity.alias("identity"), F.struct(*columns_of(docs)).alias("row"))
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    once = keyed.withColumn("copy", copy).where("copy = 1")
-    wanted = chosen.select(F.struct("doc_id", "text_hash").alias("identity"))
-    return once.join(wanted, "identity", "left_semi").select("row.*")
+    copy = F.row_number().over(Window.partitionBy("identity").orderBy(F.col("row").cast("string")))
+    if n_contested > 0 or n_exceptions > max_group_rows(docs.sparkSession):
+        # This thins out repeated rows before the shuffle, which a large join then shares.
+        keyed = keyed.withColumn("copy", copy).where("copy = 1")
+    losers = broadcast_if_small(exceptions.where("NOT kept"), n_exceptions)
+    return keyed.join(losers, "identity", "left_anti").select("row.*")
 
 
 def settle(rows: DataFrame) -> DataFrame:

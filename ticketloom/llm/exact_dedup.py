@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.llm.corpus import rows_among, settle, text_bytes, text_hash
+from ticketloom.llm.corpus import kept_rows, settle, text_bytes, text_hash
 from ticketloom.llm.texts import LEAST_ROW_BYTES, LOWER_CASE, SLICE_BYTES, Texts, by_bytes
 from ticketloom.runtime import broadcast_if_small, materialize, max_group_rows
 
@@ -38,7 +38,8 @@ def exact_duplicates(
     Texts are equal if their bytes are, after lowering A-Z with ``fold_case``; null counts as empty,
     and length doesn't matter. Exactly one row of each group is kept, the one with the smallest or
     largest id. A null id comes last either way. Repeated rows all count, and only one of them can
-    be kept. The digest is that of the normalised text. An empty table gives no rows.
+    be kept. The digest is that of the normalised text. Further columns are ignored, and an empty
+    table gives no rows.
     """
     return _verdicts(docs, fold_case, keep).drop("text_hash")
 
@@ -46,8 +47,11 @@ def exact_duplicates(
 def drop_exact_duplicates(
     docs: DataFrame, *, fold_case: bool = True, keep: Keep = "smallest"
 ) -> DataFrame:
-    """The rows that ``exact_duplicates`` keeps, with all their columns unchanged."""
-    return rows_among(docs, _verdicts(docs, fold_case, keep).where("kept"))
+    """The rows that ``exact_duplicates`` keeps, with all their columns unchanged.
+
+    Of rows with the same id and text, the one whose columns come first as text stays.
+    """
+    return kept_rows(docs, _verdicts(docs, fold_case, keep))
 
 
 def _verdicts(docs: DataFrame, fold_case: bool, keep: Keep) -> DataFrame:

@@ -4,8 +4,9 @@
    and drops out. Of equal sets, one stands for all.
 2. The other sets are dealt into tiles of bounded size, near copies mostly into the same one. Each
    tile becomes a signature tree, which is joined with itself by dual traversal.
-3. Two linked sets must share one of their rarest shingles, their prefix. A set therefore visits
-   every other tile that holds one of its prefix shingles, and is joined in that tile's tree.
+3. Two linked sets must share one of their rarest shingles, their prefix. A set therefore sends its
+   sketch, of a bit or two per shingle, to every other tile that holds one of its prefix shingles.
+4. Only where a sketch leaves a link possible does the set follow, to be joined in the tile's tree.
 
 For groups, links within a known group are never looked for. One central member first visits all the
 tiles of a crowd of near copies and ties them together, so that the crowd itself need not travel.
@@ -21,15 +22,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ticketloom.functions.arrays import values_of
 from ticketloom.llm.blocks import Blocks, Census
-from ticketloom.llm.corpus import rows_among, settle, split_heavy, text_bytes, text_hash
+from ticketloom.llm.corpus import kept_rows, settle, split_heavy, text_bytes, text_hash
 from ticketloom.llm.shingles import shingle_sets
 from ticketloom.llm.signature_tree import SignatureTree
+from ticketloom.llm.sketches import may_link, parity_sketch
 from ticketloom.llm.texts import Texts, offsets_of
 from ticketloom.operators.components import connected_components
 from ticketloom.operators.skew import lookup
@@ -38,10 +40,14 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
 _ANCHORS = 3
+# So many sketches take about the room of one set's shingles.
+_SKETCHES_PER_SET = 16
+_VISIT = ["node", "size", "group", "tile"]
 _LINKS = "a long, b long, overlap long, union_size long"
 _SET = pa.struct(
     {
         "tokens": pa.binary(),
+        "sketch": pa.binary(),
         "prefix": pa.list_(pa.int64()),
         "short_prefix": pa.int32(),
         "anchors": pa.list_(pa.int64()),
@@ -79,7 +85,8 @@ def near_duplicate_groups(
     Documents link if the Jaccard similarity of their shingle sets is at least ``threshold``. The
     component's id is the smallest ``doc_id`` that links lead to, and exactly one row with that id
     is kept. A null, empty or blank text links with nothing. Repeated rows, and rows that share an
-    id, are documents of their own. A null id comes after all others. An empty table gives no rows.
+    id, are documents of their own. A null id comes after all others. A text of any length counts
+    whole. Further columns are ignored, and an empty table gives no rows.
     """
     return _Join(docs, n_words, threshold).groups().drop("text_hash")
 
@@ -87,8 +94,11 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, *, n_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, unchanged, and repeated rows only once."""
-    return rows_among(docs, _Join(docs, n_words, threshold).groups().where("kept"))
+    """The rows that ``near_duplicate_groups`` keeps, unchanged.
+
+    Of rows with the same id and text, only the one whose columns come first as text stays.
+    """
+    return kept_rows(docs, _Join(docs, n_words, threshold).groups())
 
 
 def similar_pairs(
@@ -123,7 +133,7 @@ class _Join:
         candidates = self.profiles.where("digest IS NOT NULL").withColumn("precedence", precedence)
         distinct = candidates.withColumn("copy", F.row_number().over(same_set)).where("copy = 1")
         self.sets = settle(distinct.select("node", "size", "digest", "precedence", "set.*"))
-        self.residents = settle(self._tiled(self.sets.drop("tokens")))
+        self.residents = settle(self._tiled(self.sets.drop("tokens", "sketch")))
 
     def groups(self) -> DataFrame:
         alone = self.residents.withColumn("group", F.col("node"))
@@ -131,6 +141,7 @@ class _Join:
         grouped = settle(self._grouped(links))
         visits = settle(_necessary_visits(grouped))
         if not visits.isEmpty():
+            visits = self._worthwhile(grouped, visits)
             further = settle(self._meet(grouped, visits, every_tile=False))
             if not further.isEmpty():
                 grouped = self._grouped(links.unionByName(further))
@@ -149,7 +160,7 @@ class _Join:
 
     def pairs(self) -> SimilarPairs:
         alone = self.residents.withColumns({"group": F.col("node"), "group_size": F.lit(1)})
-        visits = settle(_necessary_visits(alone))
+        visits = self._worthwhile(alone, settle(_necessary_visits(alone)))
         links = self._meet(alone, visits, every_tile=True, every_link=True).distinct()
         for end in ("a", "b"):
             ids = self.residents.selectExpr(f"node AS {end}", f"precedence AS row_{end}")
@@ -188,22 +199,46 @@ class _Join:
             "centre.node", "centre.size", "centre.node AS group", "tile"
         ).distinct()
 
+    def _worthwhile(self, residents: DataFrame, visits: DataFrame) -> DataFrame:
+        """The visits in which the sketches don't rule out every resident of another group."""
+        threshold = self.threshold
+
+        def screen(sets: pa.Table) -> pa.Table:
+            guests, hosts = (sets.filter(values_of(sets, "is_guest") == x) for x in (True, False))
+            return guests.filter(may_link(guests, hosts, threshold)).select(_VISIT)
+
+        sittings = self._seated(residents, visits, "sketch", _SKETCHES_PER_SET * self.tile_size)
+        return settle(sittings.applyInArrow(screen, ", ".join(f"{name} long" for name in _VISIT)))
+
     def _meet(
         self, residents: DataFrame, visits: DataFrame, every_tile: bool, every_link: bool = False
     ) -> DataFrame:
-        """Join tiles with their visitors. Many visitors meet copies of the tile in sittings."""
-        guests = split_heavy(visits, "tile", F.col("size"), self.tile_size, ["node"])
-        sittings = guests.select("tile", "part").distinct()
-        hosts = residents.join(sittings, "tile", "left" if every_tile else "inner")
-        seat = ["node", "group", "tile", "part"]
-        seats = hosts.fillna(0, "part").select(seat).unionByName(guests.select(seat))
-        seated = seats.join(self.sets.select("node", "size", "tokens").hint("merge"), "node")
+        """Join tiles with their visitors."""
         threshold = self.threshold
 
         def join_tile(sets: pa.Table) -> pa.Table:
             return _tree_links(sets, threshold, every_link)
 
-        return seated.groupBy("tile", "part").applyInArrow(join_tile, _LINKS)
+        sittings = self._seated(residents, visits, "tokens", self.tile_size, every_tile)
+        return sittings.applyInArrow(join_tile, _LINKS)
+
+    def _seated(
+        self,
+        residents: DataFrame,
+        visits: DataFrame,
+        content: str,
+        capacity: int,
+        every_tile: bool = False,
+    ) -> GroupedData:
+        """Tiles and visitors with that ``content``. Many visitors meet the tile in sittings."""
+        guests = split_heavy(visits, "tile", F.col("size"), capacity, ["node"])
+        sittings = guests.select("tile", "part").distinct()
+        hosts = residents.join(sittings, "tile", "left" if every_tile else "inner")
+        seat = ["node", "group", "tile", "part"]
+        seats = hosts.fillna(0, "part").selectExpr(*seat, "false AS is_guest")
+        seats = seats.union(guests.selectExpr(*seat, "true"))
+        contents = self.sets.select("node", "size", content).hint("merge")
+        return seats.join(contents, "node").groupBy("tile", "part")
 
     def _grouped(self, links: DataFrame) -> DataFrame:
         """The residents with their ``group`` by these links, its ``group_size`` and ``head``."""
@@ -259,9 +294,9 @@ def _profiles(
     shingles, offsets = shingle_sets(Texts.of(rows["text"]), n_words)
     counts, sizes = census.about(shingles), np.diff(offsets)
     recurring = np.diff(offsets_of(counts > 0)[offsets])
-    may_link = (sizes > 0) & (recurring * threshold.denominator >= sizes * threshold.numerator)
+    is_candidate = (sizes > 0) & (recurring * threshold.denominator >= sizes * threshold.numerator)
     digests, sets = [None] * len(rows), [None] * len(rows)
-    for row in np.flatnonzero(may_link):
+    for row in np.flatnonzero(is_candidate):
         own = slice(offsets[row], offsets[row + 1])
         digests[row] = hashlib.sha256(shingles[own]).digest()[:16]
         sets[row] = _describe_set(shingles[own], counts[own], threshold)
@@ -279,6 +314,7 @@ def _describe_set(shingles: np.ndarray, counts: np.ndarray, threshold: Fraction)
     rarest_first = tokens[np.argsort(counts, kind="stable")].view(np.int64)
     return {
         "tokens": tokens.tobytes(),
+        "sketch": parity_sketch(shingles),
         "prefix": rarest_first[: len(tokens) - math.ceil(threshold * size) + 1],
         "short_prefix": len(tokens) - math.ceil(2 * threshold / (1 + threshold) * size) + 1,
         "anchors": tokens[:_ANCHORS].view(np.int64),

@@ -46,7 +46,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from the documents that are not held out, and identify every document."""
     docs = read_corpus_table(spark, data_dir)
     identified = identify_languages(docs, fit_languages(docs.where(~held_out())))
-    return identified.select("doc_id", held_out(), "lang_pred", "score", "mixture")
+    return identified.select("doc_id", held_out(), "lang_pred", "score", "mixture", "background")
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,10 +159,10 @@ def best_fit_packing(
     spark: SparkSession, data_dir: str, *, tokenizer_file: str = PACKING_TOKENIZER
 ) -> DataFrame:
     """Lay out all documents in training sequences of 2,048 tokens."""
-    return packing_layout(read_corpus_table(spark, data_dir), tokenizer_file)
+    return pack(checked_pieces(read_corpus_table(spark, data_dir), tokenizer_file).drop("ids"))
 
 
-def packing_layout(docs: DataFrame, tokenizer_file: str = PACKING_TOKENIZER) -> DataFrame:
-    """Where each piece of ``docs`` goes, with a checksum in place of its ids."""
+def checked_pieces(docs: DataFrame, tokenizer_file: str = PACKING_TOKENIZER) -> DataFrame:
+    """The pieces of ``docs``, ready to be packed, with a checksum of their ids."""
     pieces = token_pieces(docs, read_tokenizer(tokenizer_file), end_id=END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.select(*pieces.drop("ids").columns, F.crc32("ids").alias("ids_crc32"), "ids")

@@ -25,8 +25,8 @@ def token_pieces(
     ``tokenizer`` is the JSON that ``read_tokenizer`` returns. A document is its token ids followed
     by ``end_id``, so a null or empty text is that one id. Only a document longer than ``capacity``
     is cut, with the remainder as its first piece. ``ids`` are little-endian unsigned 32-bit
-    numbers. Rows with a null or repeated id are documents like any other. An empty table gives no
-    rows.
+    numbers. Rows with a null or repeated id are documents like any other. Further columns are
+    ignored, and an empty table gives no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

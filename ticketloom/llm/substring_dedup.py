@@ -61,7 +61,8 @@ def repeated_spans(docs: DataFrame, *, min_bytes: int = MIN_BYTES) -> DataFrame:
     A byte is removed if it lies in a string of ``min_bytes`` that also occurs in a document with a
     smaller id. Spans are maximal, in order, and count UTF-8 bytes with the end excluded; they may
     cut a character. A null text is empty, and short texts stay whole. Repeats within a document, or
-    among rows of one id, stay. A null id comes after all others. An empty table gives no rows.
+    among rows of one id, stay. A null id comes after all others. A text longer than a block has one
+    to itself. Further columns are ignored, and an empty table gives no rows.
     """
     cut = _cut_repeats(text_bytes(docs), min_bytes, whole_characters=False)
     return cut.select("doc_id", "n_bytes", "spans", F.col("text").alias("kept"))
@@ -98,8 +99,8 @@ def _cut_repeats(rows: DataFrame, width: int, whole_characters: bool) -> DataFra
         )
     )
     capacity = min(blocks.block_bytes, MAX_TEXT_BYTES // 4)
-    dealt = split_heavy(excerpts, "home", F.length("text"), capacity, ["block", "start"])
-    together = dealt.repartition("home", "part").sortWithinPartitions("home", "part")
+    split = split_heavy(excerpts, "home", F.length("text"), capacity, ["block", "start"])
+    together = blocks.dealt(split, "home", "part").sortWithinPartitions("home", "part")
     marks = settle(together.mapInArrow(partial(_index_places, width=width), _MARKS))
 
     contests = marks.where("contest IS NOT NULL").select("contest", "entries").groupBy("contest")
