@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from ticketloom.llm.corpus import held_out, read_corpus_table, written_once
 from ticketloom.llm.exact_dedup import drop_exact_duplicates
 from ticketloom.llm.jaccard_join import drop_near_duplicates
-from ticketloom.llm.jobs import packing_layout
+from ticketloom.llm.jobs import checked_pieces
 from ticketloom.llm.language import fit_languages, keep_identified
+from ticketloom.llm.packing import assemble_sequences, pack
 from ticketloom.llm.substring_dedup import drop_repeated_spans
 from ticketloom.runtime import new_shared_path
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are in no recognisable language.
+    """Drop the texts that are null, have no letter, or are mostly in none of the learned languages.
 
     The languages are learned from the stage's own labelled rows. A null ``lang`` rejects nothing.
     """
@@ -49,8 +50,8 @@ def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2,048; returns a row per piece."""
-    return packing_layout(docs)
+    """Place every row's tokens in sequences of 2,048; returns a row per piece, with its ids."""
+    return pack(checked_pieces(docs))
 
 
 STAGES = [
@@ -65,10 +66,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Each result is a Parquet table under ``folder``.
 
+    The training sequences, with a row each, are written next to them as ``sequences``.
+
     A stage that is already complete there is not run again, so a stopped run can be resumed, and
     other input needs another folder. The default is a new one inside the shared folder.
     """
     docs, folder = read_corpus_table(spark, sf_dir), folder or new_shared_path(spark, "corpus")
     for name, stage in STAGES:
         docs = written_once(spark, f"{folder}/{name}", partial(stage, spark, docs, sf_dir))
+    written_once(spark, f"{folder}/sequences", partial(assemble_sequences, docs))
     return docs
