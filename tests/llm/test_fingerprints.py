@@ -14,50 +14,74 @@ from pyspark.sql import functions as F
 from tests.llm.support import bag, documents, edited, odd_rows, prose
 from tests.support import plan_of
 from ticketloom.llm import jobs
-from ticketloom.llm.fingerprints import N_SAMPLES, fingerprint_terms, fingerprint_texts, likeness
+from ticketloom.llm.fingerprints import (
+    N_SAMPLES,
+    fingerprint_terms,
+    fingerprint_texts,
+    gamma_quantiles,
+    likeness,
+)
 from ticketloom.runtime import local_table
 
+GAMMA = gamma_quantiles()
+
 
 def spark_hash(content: bytes) -> int:
     return xxhash.xxh64_intdigest(content, seed=42)
 
 
 def by_the_paper(weights, n_samples):
-    """Consistent weighted sampling step by step, from the same random numbers."""
-
-    def value(term, weight, sample):
-        seeds = (spark_hash(term.encode()) ^ (2 * sample + half) for half in range(2))
-        bits = [spark_hash(struct.pack("<Q", seed)) for seed in seeds]
-        u = [(half + 0.5) / 2**32 for word in bits for half in (word % 2**32, word >> 32)]
-        r, c = -math.log(u[0] * u[1]), -math.log(u[2] * u[3])
-        beta = -math.log(u[0]) / r
-        y = math.exp(r * (math.floor(math.log(weight) / r + beta) - beta))
-        return c / (y * math.exp(r))
-
-    least = (min(value(*pair, sample) for pair in weights.items()) for sample in range(n_samples))
-    return "".join(f"{spark_hash(struct.pack('<f', a)) % 2**16:04x}" for a in least)
-
-
-def test_odd_rows_get_the_samples_of_the_paper(spark, tiny_tasks):
-    rows = [*odd_rows()[:-1], (1, "Žena ŽENA, žena: 7"), (2, prose(2, 300, "жу")), (3, "?!")]
-
-    def wanted(text):
-        return by_the_paper(Counter(re.findall(r"[^\W_]+", text.lower()) or [text]), 8)
-
-    found = fingerprint_texts(documents(spark, rows), n_samples=8)
-    assert found.columns == ["doc_id", "fingerprint"]
-    assert bag(found.collect()) == bag((doc_id, wanted(text or "")) for doc_id, text in rows)
-
-
-def test_own_weights_may_be_fractions_and_unusable_ones_add_nothing(spark):
-    weights = {"a": 0.003, "b": 0.4, "c": 1.0, "d": 2.75}
+    """Consistent weighted sampling step by step, from the same random numbers: (term, step)."""
+
+    def draw(term, weight, sample):
+        bits = spark_hash(struct.pack("<Q", spark_hash(term.encode()) ^ sample))
+        v, u = ((bits >> 32) + 0.5) / 2**32, ((bits >> 9) % 2**23 + 0.5) / 2**23
+        r, c = -math.log(u * v), GAMMA[bits % len(GAMMA)]
+        beta = -math.log(u) / r
+        t = math.floor(math.log(weight) / r + beta)
+        return c / (math.exp(r * (t - beta)) * math.exp(r)), term, t
+
+    return [min(draw(*pair, sample) for pair in weights.items())[1:] for sample in range(n_samples)]
+
+
+def assert_same_samples(fingerprints, weightings):
+    """Two fingerprints agree in a place exactly if the paper picks the same term and step there."""
+    n_samples = len(fingerprints[0]) // 4
+    wanted = [by_the_paper(weights, n_samples) for weights in weightings]
+    for at in range(n_samples):
+        digits = [text[4 * at : 4 * at + 4] for text in fingerprints]
+        picks = [samples[at] for samples in wanted]
+        assert len(set(digits)) == len(set(picks)) == len(set(zip(digits, picks)))
+
+
+def test_the_table_follows_a_sum_of_two_exponentials():
+    drawn = np.sort(np.random.default_rng(0).exponential(size=(2, 10**6)).sum(axis=0))
+    reached = np.searchsorted(drawn, GAMMA) / len(drawn)
+    np.testing.assert_allclose(reached, np.linspace(0, 1, len(GAMMA)), atol=0.003)
+
+
+def test_texts_and_odd_rows_get_the_samples_of_the_paper(spark, tiny_tasks):
+    counts = np.random.default_rng(0).geometric(0.3, (60, 4)) - 1
+    rows = list(enumerate(" ".join(np.repeat(["Žena", "ŽENA,", "7", "жу"], own)) for own in counts))
+    rows += [*odd_rows()[:-1], (99, "?!")]
+    found = fingerprint_texts(documents(spark, rows), ["doc_id", "text"], n_samples=12)
+    assert bag(found, "doc_id", "text") == bag(rows)
+    texts, fingerprints = zip(*((row.text or "", row.fingerprint) for row in found.collect()))
+    words = [Counter(re.findall(r"[^\W_]+", text.lower()) or [text]) for text in texts]
+    assert_same_samples(fingerprints, words)
+
+
+def test_own_weights_may_be_tiny_or_huge_and_unusable_ones_add_nothing(spark):
+    scales = np.repeat([1e-9, 0.3, 1e9], 8)[:, None]
+    weights = np.random.default_rng(0).lognormal(size=(24, 3)) * scales
+    weightings = [dict(zip("abc", own)) for own in weights.tolist()]
+    rows = [(number, *pair) for number, own in enumerate(weightings) for pair in own.items()]
     unusable = [("e", 0.0), ("f", -1.0), ("g", None), ("h", math.nan), ("i", math.inf), (None, 1.0)]
-    rows = [(1, *pair) for pair in [*weights.items(), ("d", 2.0), *unusable]]
-    rows += [(2, "a", 0.003), (3, "e", 0.0)]
+    rows += [(0, *pair) for pair in unusable] + [(23, "a", 1.0), (99, "e", 0.0)]
     terms = local_table(spark, rows, "doc_id long, term string, weight double")
-    found = dict(fingerprint_terms(terms).collect())
-    assert found[1] == by_the_paper(weights, N_SAMPLES)
-    assert found[2] == by_the_paper({"a": 0.003}, N_SAMPLES) and len(found[3]) == len(found[1])
+    *found, blank = (text for _, text in sorted(fingerprint_terms(terms).collect()))
+    assert_same_samples(found, weightings)
+    assert len(blank) == 4 * N_SAMPLES
 
 
 def test_samples_collide_at_the_rate_of_the_generalised_jaccard_similarity(spark):
@@ -100,8 +124,10 @@ def test_an_empty_table_gives_no_rows(spark):
     assert fingerprint_texts(documents(spark, [])).collect() == []
 
 
-def test_the_job_needs_no_python_and_shuffles_once(spark, small_dir):
+def test_the_job_needs_no_python_and_shuffles_no_text(spark, small_dir):
     found = jobs.fingerprints(spark, small_dir)
     plan = plan_of(found)
-    assert not re.search("Python|Pandas|Arrow", plan) and len(re.findall(r"\) Exchange", plan)) == 1
+    shuffled = " ".join(re.findall(r"\) Exchange\n(Input.*)", plan))
+    assert not re.search("Python|Pandas|Arrow", plan)
+    assert "key0" in shuffled and not re.search("text|term", shuffled)
     assert found.count() == spark.read.parquet(f"{small_dir}/documents.parquet").count()

@@ -6,7 +6,10 @@ least value. Two documents agree in a sample with the probability of their gener
 similarity: the sum of the smaller of each term's two weights over the sum of the larger.
 """
 
+import math
+from bisect import bisect
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +20,10 @@ N_SAMPLES = 64
 
 # A sample is written as so many hexadecimal digits. Different ones agree once in 65,536 times.
 _DIGITS = 4
+# One row of an aggregation draws so many samples. With more, its code takes long to compile.
+_BAND_SAMPLES = 16
+# A hash is cut into two uniform numbers and the place of a gamma number among its quantiles.
+_V_BITS, _U_BITS, _GAMMA_BITS = 32, 23, 9
 # A term is a run of letters, marks and digits. Chinese and Japanese characters stand alone.
 _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _TERM = r"[\p{L}\p{M}\p{N}&&[^" + _UNSPACED + "]]+|[" + _UNSPACED + "]"
@@ -32,14 +39,14 @@ def fingerprint_texts(
     depends on nothing else, so equal texts have equal ones in any corpus. Null keys and repeated
     rows are passed on, further columns are ignored, and an empty table gives no rows.
 
-    Terms are counted within their row and samples are reduced before the shuffle, so only one row
-    per document moves.
+    Terms are counted within their row and samples are reduced before the shuffle, so neither texts
+    nor terms move.
     """
     own = [f"key{number}" for number in range(len(keys))]
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(*keys, text).toDF(*own, "text").withColumn("version", F.xxhash64("text"))
     terms = _counted_terms(texts, [*own, "version"])
-    sampled = _sampled(terms, [*own, "version"], n_samples, F.count_if("is_first").alias("copies"))
+    sampled = _sampled(terms, [*own, "version"], n_samples)
     repeated = sampled.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(*own, "fingerprint").toDF(*keys, "fingerprint")
 
@@ -55,9 +62,9 @@ def fingerprint_terms(
     own = [f"key{number}" for number in range(len(keys))]
     weight = F.col("weight").cast("double")
     counts = F.col("term").isNotNull() & (weight > 0) & (weight < float("inf"))
-    hashed = terms.select(*keys, F.xxhash64("term"), F.when(counts, weight))
-    sampled = _sampled(hashed.toDF(*own, "term", "weight"), own, n_samples)
-    return sampled.toDF(*keys, "fingerprint")
+    hashed = terms.select(*keys, F.xxhash64("term"), F.when(counts, weight), F.lit(False))
+    sampled = _sampled(hashed.toDF(*own, "term", "weight", "is_first"), own, n_samples)
+    return sampled.drop("copies").toDF(*keys, "fingerprint")
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -93,31 +100,51 @@ def _counted_terms(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _sampled(terms: DataFrame, keys: Sequence[str], n_samples: int, *extra: Column) -> DataFrame:
-    """The least value of each sample names its term and step, so its hash is what is kept."""
+def _sampled(terms: DataFrame, keys: Sequence[str], n_samples: int) -> DataFrame:
+    """By ``keys``: the ``fingerprint``, and as ``copies`` how many terms were ``is_first``.
+
+    The least value of a sample names its term and step, so the hash of that value is what is kept.
+    """
     if n_samples < 1:
         raise ValueError("n_samples must be positive")
-    least = ", ".join(f"min(float({_step_value(sample)}))" for sample in range(n_samples))
-    digits = f"right(lpad(hex(xxhash64(value)), 16, '0'), {_DIGITS})"
-    written = F.expr(f"lower(array_join(transform(least, value -> {digits}), ''))")
-    sampled = terms.groupBy(*keys).agg(F.expr(f"array({least})").alias("least"), *extra)
-    return sampled.withColumn("fingerprint", written).drop("least")
+    least = ", ".join(f"min({_step_value(at)})" for at in range(min(n_samples, _BAND_SAMPLES)))
+    bands = F.explode(F.sequence(F.lit(0), F.lit(n_samples - 1), F.lit(_BAND_SAMPLES)))
+    by_band = terms.withColumn("band", bands).groupBy(*keys, "band")
+    best = by_band.agg(F.expr(f"array({least}) AS least"), F.count_if("is_first").alias("copies"))
+    digits = f"transform(least, x -> right(lpad(hex(xxhash64(x)), 16, '0'), {_DIGITS}))"
+    in_order = f"sort_array(collect_list(struct(band, array_join({digits}, '') AS digits))).digits"
+    return best.groupBy(*keys).agg(
+        F.expr(f"lower(left(array_join({in_order}, ''), {n_samples * _DIGITS})) AS fingerprint"),
+        F.max("copies").alias("copies"),
+    )
 
 
-def _step_value(sample: int) -> str:
+def _step_value(at: int) -> str:
     """SQL for Ioffe's ``c / (y * exp(r))``, which is exponential with the weight as its rate.
 
     With ``r = -ln(u * v)``, the offset ``-ln(u) / r`` is uniform and independent of ``r``. Step 0
-    then runs from ``u`` to ``1 / v`` and holds the weight 1, so most terms need a single logarithm.
+    then runs from ``u`` to ``1 / v``, and each further one multiplies the value by ``u * v``.
+    Logarithms are slow in Spark, so ``c`` is looked up and the commonest steps found by comparing.
     """
+    bits = f"xxhash64(term ^ (band | {at}))"
+    v, u = (
+        f"((double(shiftrightunsigned({bits}, {shift}) & {2**width - 1}L) + 0.5D) * {2.0**-width}D)"
+        for shift, width in ((_GAMMA_BITS + _U_BITS, _V_BITS), (_GAMMA_BITS, _U_BITS))
+    )
+    quantiles = f"CAST(split('{' '.join(map(str, gamma_quantiles()))}', ' ') AS array<double>)"
+    return f"""{quantiles}[int({bits} & {2**_GAMMA_BITS - 1})] * {v} * CASE
+        WHEN weight * {v} < 1 AND weight >= {u} THEN 1D
+        WHEN weight > 1 AND weight * {v} * {u} * {v} < 1 THEN {u} * {v}
+        ELSE pow({u} * {v}, floor(ln(weight / {u}) / -ln({u} * {v})))
+    END"""
+
+
+@cache
+def gamma_quantiles() -> tuple[float, ...]:
+    """Evenly spaced quantiles of Gamma(2, 1), to four decimals."""
 
-    def uniform(number: int) -> str:
-        bits = f"xxhash64(term ^ {2 * sample + number // 2}L)"
-        half = f"shiftrightunsigned({bits}, 32)" if number % 2 else f"{bits} & {2**32 - 1}L"
-        return f"((double({half}) + 0.5D) * {2.0**-32!r}D)"
+    def reached(ten_thousandths: int) -> float:
+        return 1 - (1 + ten_thousandths / 1e4) * math.exp(-ten_thousandths / 1e4)
 
-    u, v, *others = map(uniform, range(4))
-    c, r = f"-ln({' * '.join(others)})", f"-ln({u} * {v})"
-    step = f"floor(ln(weight / {u}) / {r})"
-    shrinking = f"if(weight * {v} < 1 AND weight >= {u}, 1D, pow({u} * {v}, {step}))"
-    return f"{c} * {v} * {shrinking}"
+    shares = ((place + 0.5) / 2**_GAMMA_BITS for place in range(2**_GAMMA_BITS))
+    return tuple(bisect(range(10**6), share, key=reached) / 1e4 for share in shares)
