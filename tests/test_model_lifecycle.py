@@ -22,7 +22,7 @@ from tests.support import (
 )
 from tests.test_forecasters import lively
 from ticketloom.models.trees import TreeSettings
-from ticketloom.plans import anomalies, forecasting, scenarios, stocking, tuning
+from ticketloom.plans import anomalies, forecasting, ingest, scenarios, stocking, tuning
 from ticketloom.plans.retraining import retrain_on_deliveries
 from ticketloom.plans.training import train_all_models
 from ticketloom.sources.workbooks import HEADINGS
@@ -62,6 +62,25 @@ def test_tuning_ranks_candidates_and_publishes_the_winner(spark, tmp_path, works
     assert (many.n_folds, many.cv_mape) == (5, pytest.approx(errors.round(4).mean()))
 
 
+def test_larger_candidates_fit_the_sample_games_more_closely(spark, small_dir):
+    fits = in_order(tuning.tune_draw_forecast(spark, small_dir))
+    errors = fits.groupby(["n_trees", "max_depth", "min_leaf_rows"]).fit_mae.sum()
+    by_capacity = errors.to_numpy().reshape(2, 2, 2)[:, :, ::-1]
+    assert all((np.diff(by_capacity, axis=setting) < 0).all() for setting in range(3))
+
+
+def test_saved_models_beat_the_weekly_mean_on_the_sample_deliveries(spark, small_dir):
+    report = in_order(retrain_on_deliveries(spark, small_dir)).dropna(subset="live_mape")
+    history = in_order(ingest.draws_clean(spark, small_dir))
+    known_until = history.groupby("game_name").draw_date.max()
+    merged, plain = in_order(ingest.draws_upsert(spark, small_dir)).sort_values("draw_date"), []
+    for name in report.game_name:
+        draws = merged[merged.game_name == name]
+        errors = (draws.draw_sales.rolling(7).mean().shift() / draws.draw_sales - 1).abs()
+        plain.append(errors[(draws.draw_date > known_until[name]) & (draws.draw_sales > 0)].mean())
+    assert report.live_mape.median() < np.median(plain) / 2
+
+
 def test_each_game_gets_the_seasonal_mode_that_made_its_sales(spark, tmp_path, workspace):
     trend, wave = 100 + 5 * np.arange(300), np.sin(2 * np.pi * np.arange(300) / 7)
     sales = {"Added": trend + 60 * wave, "Scaled": trend * (1 + wave / 2), "Unsold": 0 * trend}

@@ -1,5 +1,7 @@
 """Player segments: their centres, names, quality and reuse."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -90,14 +92,15 @@ def test_density_clusters_equal_brute_force(results, points):
 
 
 def test_the_density_sweep_equals_brute_force(spark, sample, points):
-    sweep = jobs.dbscan_settings_sweep(spark, sample.data_dir, radius_tenths=[10], min_points=[10])
+    sweep = jobs.dbscan_settings_sweep(spark, sample.data_dir).collect()
     norms = {"euclidean": 2, "manhattan": 1, "chebyshev": np.inf}
-    for row in sweep.collect():
-        clusters, is_core = brute_force.dbscan(points, 1, 10, norms.pop(row.metric))
+    for row in sweep:
+        radius = row.radius_tenths / 10
+        clusters, is_core = brute_force.dbscan(points, radius, row.min_points, norms[row.metric])
         n_noise, *sizes = np.bincount(clusters + 1)
-        counts = (len(points), is_core.sum(), len(sizes), n_noise, max(sizes))
-        assert row[1:] == (10, 10, *counts, n_noise / len(points))
-    assert not norms
+        counts = (len(points), is_core.sum(), len(sizes), n_noise, max(sizes, default=0))
+        assert row[3:] == (*counts, n_noise / len(points))
+    assert sorted(row[:3] for row in sweep) == sorted(product(norms, (5, 10), (10, 50)))
     with pytest.raises(ValueError, match="cosine"):
         jobs.dbscan_settings_sweep(spark, sample.data_dir, metrics=["cosine"])
 

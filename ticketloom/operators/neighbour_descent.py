@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.errors import NotConvergedError
-from ticketloom.functions.arrays import in_blocks, stack, values_of
+from ticketloom.functions.arrays import as_list_column, in_blocks, stack, values_of
 from ticketloom.functions.distances import TIE, distance_factors
 from ticketloom.functions.numeric import hash_fraction
 from ticketloom.functions.pivots import closest_first, rounding_error
@@ -35,6 +35,8 @@ logger = logging.getLogger(__name__)
 
 # A step of refinement pays if it finds this share of the neighbours that were still missing.
 _WORTHWHILE_GAIN = 0.2
+# A point that is listed this many times as often as the average attends only the nearest meetings.
+_POPULAR = 4
 
 
 @dataclass(frozen=True)
@@ -88,15 +90,13 @@ class _Search:
 
     def plant(self, n_trees: int) -> None:
         """Let the points meet in the leaves of so many new trees."""
-        context = self.lists.sparkSession.sparkContext
-        forest = context.broadcast(Cells.fit_forest(self._points, n_trees, seed=self.n_trees))
+        forest = Cells.fit_forest(self._points, n_trees, seed=self.n_trees)
         self.n_trees += n_trees
 
         @F.arrow_udf("array<long>")
         def leaves_of(vectors: pa.Array) -> pa.Array:
-            leaves = np.column_stack([tree.locate(stack(vectors)) for tree in forest.value])
-            numbers = (leaves * n_trees + np.arange(n_trees)).ravel()
-            return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * n_trees, numbers)
+            leaves = np.column_stack([tree.locate(stack(vectors)) for tree in forest])
+            return as_list_column(leaves * n_trees + np.arange(n_trees))
 
         self._meet(self._guests().withColumn("meeting", F.explode(leaves_of("vector"))), n_trees)
 
@@ -104,7 +104,8 @@ class _Search:
         """Let each point's neighbours meet, along with the nearest of those who list it."""
         edges = self.lists.selectExpr("id AS owner", "inline(nearest)")
         place = F.row_number().over(Window.partitionBy("id").orderBy("tie_class", "owner"))
-        listers = edges.withColumn("place", place).where(F.col("place") <= self._k)
+        edges = edges.withColumn("place", place).where(F.col("place") <= _POPULAR * self._k)
+        listers = edges.where(F.col("place") <= self._k)
         seats = edges.selectExpr("id", "xxhash64(owner) AS meeting").union(
             listers.selectExpr("owner", "xxhash64(id)")
         )

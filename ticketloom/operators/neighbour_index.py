@@ -96,11 +96,11 @@ class NeighbourIndex:
         A point finds itself too, unless the ``targets`` are a part of the index without it.
         """
         targets = targets or self
-        cells = self.rows.sparkSession.sparkContext.broadcast(targets.cells)
+        cells = targets.cells
 
         @F.arrow_udf("array<int>")
         def next_cells(vectors: pa.Array, reach: pa.Array, seen: pa.Array, n: pa.Array) -> pa.Array:
-            return cells.value.next_cells(vectors, reach, seen, n[0].as_py())
+            return cells.next_cells(vectors, reach, seen, n[0].as_py())
 
         searching = (self.rows if of is None else self._rows_of(of)).selectExpr(
             "id",
@@ -108,7 +108,7 @@ class NeighbourIndex:
             f"CAST(array() AS {NEAREST}) AS nearest",
         )
         reach = F.least(reach_of(k), F.lit(within))
-        finished, n_unvisited, quota = [], np.count_nonzero(targets.cells.sizes), 1
+        finished, n_unvisited, quota = [], np.count_nonzero(cells.sizes), 1
         while n_unvisited > 0:
             due = next_cells("query.vector", "reach", "query.visited", F.lit(quota))
             routed = materialize(searching.withColumn("reach", reach).withColumn("due", due))

@@ -151,10 +151,10 @@ class Table:
         for commit in self._attempts():
             if commit.number < superseded_from and self._is_complete(commit):
                 current.append(commit)
-                if commit.kind == "full":
-                    break
                 if commit.kind != "part":
                     superseded_from = commit.stands_from
+                if superseded_from <= 1:
+                    break
         return current[::-1]
 
 
