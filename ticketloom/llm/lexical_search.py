@@ -29,7 +29,7 @@ N_RESULTS = 20
 
 # One segment in so many is searched ahead of the others, if the index has that many.
 _PILOT_EVERY = 16
-_SEGMENTS_PER_TASK = 4
+_SEGMENTS_PER_TASK = 2
 _HITS = "query_id long, doc_id long, score long"
 
 
@@ -122,11 +122,12 @@ def _hits(
 ) -> DataFrame:
     """Each query's best documents in each of about ``n_segments`` segments."""
     spark, n_docs, n_terms = terms.sparkSession, index.n_docs, index.n_terms
-    n_blocks = max(math.ceil(terms.count() / max_group_rows(spark)), 1)
+    n_asked = terms.count()
+    n_blocks = max(math.ceil(n_asked / max_group_rows(spark)), 1)
     block = F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)).alias("block")
     askers = F.collect_list(F.struct("query_id", "weight", "least_score")).alias("askers")
     wanted = terms.groupBy("term", block).agg(askers)
-    lists = lookup(index.lists.where(is_searched), wanted, ["term"], ["segment"], "inner")
+    lists = lookup(index.lists.where(is_searched), wanted, ["term"], ["segment"], "inner", n_asked)
     every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
     segments = index.segments.where(is_searched).withColumn("block", every_block)
 
@@ -138,7 +139,7 @@ def _hits(
 
     tasks = task_count(spark, n_segments * n_blocks, 1, _SEGMENTS_PER_TASK)
     both = lists.drop("term").unionByName(segments, allowMissingColumns=True)
-    sittings = both.repartition(2 * tasks, "segment", "block").groupBy("segment", "block")
+    sittings = both.repartition(tasks, "segment", "block").groupBy("segment", "block")
     return sittings.applyInArrow(search_segment, _HITS)
 
 

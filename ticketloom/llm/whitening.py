@@ -87,13 +87,11 @@ def whiten(vectors: DataFrame, model: Whitening) -> DataFrame:
     Rows are left out as in the fit. Null and repeated ids are passed on, and an empty table gives
     no rows. Entries beyond the fitted length lie on no component and change nothing.
     """
-    shared = vectors.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("array<double>")
     def whitened(column: pa.Array) -> pa.Array:
-        fitted = shared.value
-        blocks = [fitted.apply(block).ravel() for block in _blocks(column, len(fitted.mean))]
-        offsets = np.arange(len(column) + 1) * len(fitted.variances)
+        blocks = [model.apply(block).ravel() for block in _blocks(column, len(model.mean))]
+        offsets = np.arange(len(column) + 1) * len(model.variances)
         return list_array(offsets, np.concatenate([np.empty(0), *blocks]))
 
     return finite_vectors(vectors).withColumn("whitened", whitened("embedding"))
