@@ -88,7 +88,8 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash())
     keyed = docs.select(identity.alias("identity"), F.struct(*columns_of(docs)).alias("row"))
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy(F.col("row").cast("string")))
+    further = F.col("row").dropFields("text").cast("string")
+    copy = F.row_number().over(Window.partitionBy("identity").orderBy(further))
     if n_contested > 0 or n_exceptions > max_group_rows(docs.sparkSession):
         # This thins out repeated rows before the shuffle, which a large join then shares.
         keyed = keyed.withColumn("copy", copy).where("copy = 1")

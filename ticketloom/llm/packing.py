@@ -87,6 +87,13 @@ def pack(
     return packed.applyInArrow(search, schema).select("piece.*", "sequence_id", "offset")
 
 
+def pack_with_ids(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """``pack`` for ``token_pieces``. Only lengths go through the searches; ids join them later."""
+    numbered = settle(pieces).withColumn("position", F.monotonically_increasing_id())
+    layout = pack(numbered.select("position", "length"), capacity=capacity).drop("length")
+    return numbered.join(layout, "position").drop("position")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Join packed ``token_pieces`` into a row per sequence: its ``ids``, and its ``pieces``.
 
