@@ -75,8 +75,10 @@ def train_pair(
     seeds = [[], []]
     for length in _STRING_BYTES:
         counts = [kind.count_strings(length) for kind in kinds]
-        for own, other in ((0, 1), (1, 0)):
-            seeds[own] += kinds[own].locate(*_overused(counts[own], counts[other]), length)
+        overused = _overused(*counts), _overused(*reversed(counts))
+        del counts
+        for own, kind, strings in zip(seeds, kinds, overused):
+            own += kind.locate(*strings, length)
     cores = [_filled(b"", kind.cover(own), max_bytes // 2) for kind, own in zip(kinds, seeds)]
     contents = (
         _filled(core, kind.segments_shared_with(rival, its_core), max_bytes)
@@ -111,10 +113,12 @@ class _Seed(NamedTuple):
 
 
 class _Examples:
-    """Texts of one kind, end to end and as windows see them."""
+    """Texts of one kind as windows see them. Zeros keep each out of the next one's surroundings."""
 
     def __init__(self, texts: Sequence[bytes]) -> None:
-        self._texts = _spaced(Texts.of(pa.array([*texts, b""], pa.large_binary())))
+        spaced = _spaced(Texts.of(pa.array([*texts, b""], pa.large_binary()))).to_arrow()
+        apart = bytes(_CONTEXT_BYTES + max(_STRING_BYTES))
+        self._texts = Texts.of(pa.array([text + apart for text in spaced.to_pylist()]))
         self._data = self._texts.data
 
     def count_strings(self, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -180,7 +184,7 @@ class _Examples:
         agreed = bytearray()
         while len(agreed) < WINDOW_BYTES:
             votes = np.bincount(self._data.take(positions + step * len(agreed), mode="clip"))
-            if votes.max() < _AGREEMENT * len(positions):
+            if votes[1:].max(initial=0) < _AGREEMENT * len(positions):
                 break
             agreed.append(votes.argmax())
         return bytes(agreed)
