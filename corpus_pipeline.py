@@ -15,7 +15,7 @@ from ticketloom.llm.exact_dedup import drop_exact_duplicates
 from ticketloom.llm.jaccard_join import drop_near_duplicates
 from ticketloom.llm.jobs import checked_pieces
 from ticketloom.llm.language import fit_languages, keep_identified
-from ticketloom.llm.packing import assemble_sequences, pack
+from ticketloom.llm.packing import assemble_sequences, pack_with_ids
 from ticketloom.llm.substring_dedup import drop_repeated_spans
 from ticketloom.runtime import new_shared_path
 
@@ -51,7 +51,7 @@ def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens in sequences of 2,048; returns a row per piece, with its ids."""
-    return pack(checked_pieces(docs))
+    return pack_with_ids(checked_pieces(docs))
 
 
 STAGES = [
