@@ -16,7 +16,7 @@ from tests.llm.support import bag, documents, odd_rows
 from tests.llm.test_bpe import awkward_rows
 from ticketloom.llm import jobs
 from ticketloom.llm.bin_search import best_fit_decreasing, improve_by_swaps
-from ticketloom.llm.packing import assemble_sequences, pack, token_pieces
+from ticketloom.llm.packing import assemble_sequences, pack, pack_with_ids, token_pieces
 from ticketloom.llm.tokenizing import read_tokenizer
 from ticketloom.runtime import local_table
 
@@ -87,4 +87,5 @@ def test_further_columns_pass_and_unfit_lengths_are_refused(spark):
 
 
 def test_an_empty_table(spark):
-    assert jobs.packing_layout(documents(spark, [])).collect() == []
+    pieces = jobs.checked_pieces(documents(spark, []))
+    assert pack(pieces).collect() == pack_with_ids(pieces).collect() == []
