@@ -4,12 +4,13 @@ import itertools
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from tests.support import in_order, population_of
+from tests.support import in_order, plan_of, population_of
 from ticketloom.errors import NotConvergedError
 from ticketloom.functions.pivots import Tile, cut_into_balls
 from ticketloom.models.dbscan import DensitySettings, find_clusters
@@ -159,6 +160,35 @@ def test_a_sweep_counts_once_and_equals_separate_clusterings(spark, configure, m
         assert list(own.n_core) == list(np.bincount(clusters[is_core]))
 
 
+def test_queries_that_reach_every_cell_are_not_shuffled_to_each(spark, configure):
+    def everywhere(tile):
+        return tile.append_column("reach", pa.array([1e9] * len(tile)))
+
+    def count(queries, tile):
+        return pa.record_batch({"pairs": [len(queries) * len(tile)]})
+
+    configure(CELL_ROWS_SETTING, 4)
+    configure(MAX_GROUP_ROWS_SETTING, 200)
+    population, _ = population_of(spark, np.random.default_rng(0).normal(size=(500, 6)))
+    met = PointIndex.build(population.distinct).search_itself(everywhere, count, "pairs long")
+    assert "Exchange" not in plan_of(met)
+    assert sum(row.pairs for row in met.collect()) == 500**2
+
+
+def test_a_sweep_over_an_index_too_large_to_broadcast_is_exact(spark, configure):
+    configure(CELL_ROWS_SETTING, 4)
+    configure(MAX_GROUP_ROWS_SETTING, 400)
+    population, points = population_of(spark, awkward_points())
+    grid, distinct = DensityGrid("chebyshev", [0.05, 0.11], [6]), population.distinct
+    found = in_order(cluster_sizes(distinct, PointIndex.build(distinct), grid))
+    assert distinct.size > 400
+    for number, radius in enumerate(grid.radii):
+        clusters, is_core = brute_force.dbscan(points, radius, 6, np.inf)
+        own = found[found.setting == number]
+        assert list(own["size"]) == list(np.bincount(clusters[clusters >= 0]))
+        assert list(own.n_core) == list(np.bincount(clusters[is_core]))
+
+
 @pytest.mark.parametrize(("metric", "norm"), [("manhattan", 1), ("chebyshev", np.inf)])
 def test_density_clusters_by_other_metrics_are_exact(spark, configure, metric, norm):
     configure(CELL_ROWS_SETTING, 8)
