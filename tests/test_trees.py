@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import in_order
-from ticketloom.models import spread_boosting
+from ticketloom.models import spread_boosting, trees
 from ticketloom.models.boosting import fit_and_predict, fit_boosted, load_ensemble, predict_boosted
 from ticketloom.models.grouped import fit_groups
 from ticketloom.models.trees import TreeSettings, fit_ensembles
@@ -63,6 +63,17 @@ def test_problems_fitted_together_get_exactly_their_own_models():
         np.testing.assert_array_equal(together.predict(features), alone.predict(features))
 
 
+@pytest.mark.parametrize(("min_rows", "leaves", "penalty"), [(1, None, 1.0), (20, 5, 0.0)])
+def test_short_series_get_the_same_trees_without_histograms(min_rows, leaves, penalty):
+    deep = TreeSettings(trees=40, min_leaf_rows=min_rows, max_leaves=leaves, leaf_penalty=penalty)
+    tied = tuple(values.round() for values in problem(4, 200))
+    problems = [problem(1, 400), problem(2, 1), (np.ones((9, 3)), np.arange(9.0)), tied]
+    with mock.patch.object(trees, "Histograms", side_effect=AssertionError):
+        by_rows = fit_ensembles(problems, deep)
+    with mock.patch.object(trees, "_SHORT_ROWS", 0):
+        np.testing.assert_equal(by_rows, fit_ensembles(problems, deep))
+
+
 def test_too_few_rows_for_two_leaves_give_the_mean():
     features, target = problem(0, 39)
     (model,) = fit_ensembles([(features, target)], replace(QUICK, min_leaf_rows=20))
