@@ -71,6 +71,23 @@ def test_the_one_class_model_is_fitted_on_all_points(planted, configure):
     assert found[900:1200].nunique() == 1
 
 
+def test_one_class_steps_fetch_no_matrix_from_the_executors(planted, configure, monkeypatch):
+    def collect_and_weigh(rows):
+        found = collect(rows)
+        fetched.extend(len(value) for row in found for value in row if isinstance(value, bytes))
+        return found
+
+    (population, _), few, fetched = planted, OneClassSettings(landmarks=96), []
+    in_one_task = in_order(one_class_svm(population, few)).support_value
+    collect = type(population.profiles).collect
+    monkeypatch.setattr(type(population.profiles), "collect", collect_and_weigh)
+    configure(MAX_GROUP_ROWS_SETTING, 500)
+    in_passes = in_order(one_class_svm(population, few)).support_value
+    np.testing.assert_allclose(in_passes, in_one_task, atol=1e-9)
+    # The Hessian of 96 landmarks takes 75 kB.
+    assert 0 < max(fetched) < 10_000
+
+
 def test_the_one_class_solver_does_not_hang_after_a_fork():
     script = """
 import os

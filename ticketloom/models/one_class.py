@@ -2,7 +2,8 @@
 
 The radial kernel is approximated from a fixed number of landmarks (Williams and Seeger, 2001),
 plus an exact diagonal, which is all that matters for isolated points. The model is then a small
-vector, found by Newton's method. Each step is one distributed sum over all points.
+vector, found by Newton's method. Each step is one distributed sum over all points, and is solved
+where that sum ends, so only vectors of the model's size come back from the executors.
 """
 
 from collections.abc import Callable
@@ -56,8 +57,8 @@ def support_values(
     def solve(over_all: Pass) -> np.ndarray:
         model = np.append(np.zeros(len(problem.basis)), settings.outlier_share)
         for band in _BANDS:
-            loss_terms = partial(_sum_loss_terms, over_all, replace(problem, band=band))
-            model = _minimize(loss_terms, model, settings.max_steps)
+            loss_terms = partial(_batch_loss_terms, replace(problem, band=band))
+            model = _minimize(loss_terms, model, settings.max_steps, over_all)
         return model
 
     model = points.fit(solve)
@@ -118,10 +119,8 @@ def _unexplained(features: np.ndarray) -> np.ndarray:
     return (1 - np.einsum("ij,ij->i", features, features)).clip(min=0)
 
 
-def _sum_loss_terms(over_all: Pass, problem: _Problem, model: np.ndarray) -> np.ndarray:
-    return over_all(
-        lambda batch: problem.loss_terms(stack(batch["vector"]), values_of(batch, "copies"), model)
-    )
+def _batch_loss_terms(problem: _Problem, model: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+    return problem.loss_terms(stack(batch["vector"]), values_of(batch, "copies"), model)
 
 
 def _choose_landmarks(over_all: Pass, gamma: float, settings: OneClassSettings) -> np.ndarray:
@@ -160,7 +159,7 @@ def _orthonormalize(candidates: np.ndarray, gamma: float) -> tuple[np.ndarray, n
 
 
 def _solve_positive(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Solve a positive definite system.
+    """Solve a positive definite system, given the lower triangle of its matrix.
 
     NumPy's ``inv`` and ``solve`` must not be used at this size: their threaded LU factorization can
     deadlock in OpenBLAS 0.3.30 once the process has forked, and starting a Spark session forks it.
@@ -178,23 +177,46 @@ def _substitute(lower: np.ndarray, right: np.ndarray) -> np.ndarray:
     return solution
 
 
+def _examine(
+    loss_terms: Callable[..., np.ndarray], model: np.ndarray, over_all: Pass | None
+) -> np.ndarray:
+    """The objective at ``model``, its gradient and the Newton step from there, in one array."""
+    size, normal = len(model), model[:-1]
+
+    def halved(*batch: pa.RecordBatch) -> np.ndarray:
+        head, hessian = np.split(loss_terms(model, *batch), [size + 1])
+        return np.append(head, hessian[np.tri(size, dtype=bool).ravel()])
+
+    def newton_step(terms: np.ndarray) -> np.ndarray:
+        value = normal @ normal / 2 - model[-1] + terms[0]
+        gradient = np.append(normal, -1) + terms[1 : size + 1]
+        hessian = np.diag(np.append(np.ones(size - 1), 1e-2))
+        hessian[np.tri(size, dtype=bool)] += terms[size + 1 :]
+        return np.concatenate([[value], gradient, _solve_positive(hessian, gradient)])
+
+    return newton_step(halved()) if over_all is None else over_all(halved, finish=newton_step)
+
+
 def _minimize(
-    loss_terms: Callable[[np.ndarray], np.ndarray], model: np.ndarray, max_steps: int
+    loss_terms: Callable[..., np.ndarray],
+    model: np.ndarray,
+    max_steps: int,
+    over_all: Pass | None = None,
 ) -> np.ndarray:
-    """Damped Newton steps on ``|normal|^2 / 2 - level + loss``."""
+    """Damped Newton steps on ``|normal|^2 / 2 - level + loss``.
+
+    With ``over_all``, ``loss_terms`` takes a batch after the model and is summed over all batches.
+    """
     size = len(model)
-    curvature = np.diag(np.append(np.ones(size - 1), 1e-2))
     best, step, promised, length = np.inf, np.zeros(size), 0.0, 1.0
     for _ in range(max_steps):
         trial = model - length * step
-        terms = loss_terms(trial)
-        value = trial[:-1] @ trial[:-1] / 2 - trial[-1] + terms[0]
+        examined = _examine(loss_terms, trial, over_all)
+        (value,), gradient, next_step = np.split(examined, [1, size + 1])
         if value > best - 1e-4 * length * promised:
             length /= 4
             continue
-        model, best, length = trial, value, 1.0
-        gradient = np.append(model[:-1], -1) + terms[1 : size + 1]
-        step = _solve_positive(curvature + terms[size + 1 :].reshape(size, size), gradient)
+        model, best, length, step = trial, value, 1.0, next_step
         promised = gradient @ step
         if promised < 1e-7:
             return model

@@ -16,7 +16,9 @@ from ticketloom.runtime import cached, max_group_rows
 
 Contribution = Callable[[pa.RecordBatch], np.ndarray]
 Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
+Finish = Callable[[np.ndarray], np.ndarray]
 # One pass over all rows, called with a contribution and, unless it is to be summed, a combiner.
+# With ``finish``, it returns only what that makes of the total.
 Pass = Callable[..., np.ndarray]
 
 _COMBINING_TASKS = 16
@@ -58,8 +60,11 @@ class Points:
         def fit_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = list(batches)
 
-            def over_all(contribution: Contribution, combine: Combine = np.add) -> np.ndarray:
-                return reduce(combine, map(contribution, held))
+            def over_all(
+                contribution: Contribution, combine: Combine = np.add, finish: Finish | None = None
+            ) -> np.ndarray:
+                total = reduce(combine, map(contribution, held))
+                return total if finish is None else finish(total)
 
             try:
                 outcome = {"values": algorithm(over_all)}
@@ -75,24 +80,40 @@ class Points:
 
 
 def reduce_batches(
-    rows: DataFrame, size: int, contribution: Contribution, combine: Combine = np.add
+    rows: DataFrame,
+    size: int,
+    contribution: Contribution,
+    combine: Combine = np.add,
+    finish: Finish | None = None,
 ) -> np.ndarray:
-    """Combine the contributions of all batches, in two levels if ``size`` calls for many tasks."""
+    """Combine the contributions of all batches, in two levels if ``size`` calls for many tasks.
 
-    def combined(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    With ``finish``, a last task forms the total and applies it, so a bulky total is never fetched.
+    """
+
+    def combined(parts: Iterator[np.ndarray], last: Finish | None) -> Iterator[pa.RecordBatch]:
         first = next(parts, None)
         if first is not None:
-            yield _as_row(reduce(combine, parts, first))
+            total = reduce(combine, parts, first)
+            yield _as_row(total if last is None else last(total))
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return combined(map(contribution, batches))
+        return combined(map(contribution, batches), None)
+
+    def merged(parts: DataFrame, last: Finish | None = None) -> DataFrame:
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = (_from_row(part.as_py()) for batch in batches for part in batch["total"])
+            return combined(totals, last)
 
-    def of_partial_results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return combined(_from_row(part.as_py()) for batch in batches for part in batch["total"])
+        return parts.mapInArrow(merge, "total binary")
 
     parts = rows.mapInArrow(of_partition, "total binary")
     if size > _COMBINING_TASKS * max_group_rows(rows.sparkSession):
-        parts = parts.repartition(_COMBINING_TASKS).mapInArrow(of_partial_results, "total binary")
+        parts = merged(parts.repartition(_COMBINING_TASKS))
+    if finish is not None:
+        # Shuffled parts arrive in any order, and rounding depends on the order of a sum.
+        numbered = parts.withColumn("part", F.spark_partition_id())
+        parts = merged(numbered.repartition(1).sortWithinPartitions("part"), finish)
     return reduce(combine, (_from_row(row.total) for row in parts.collect()))
 
 
