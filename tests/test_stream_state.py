@@ -91,6 +91,29 @@ def test_one_claim_at_the_busiest_retailer_opens_few_of_its_amounts(spark, tmp_p
     assert_same_rows(profiles, Results(spark, tmp_path).sql_table("retailer_profiles"))
 
 
+def test_an_ordinary_retailer_has_two_state_rows_however_many_ranges(spark, tmp_path, workspace):
+    rows = [row for number in range(20) for row in claims(f"r{number}", range(number, 900, 9))]
+    with state_metrics() as cost:
+        data_dir = deliver(tmp_path, "retailer_claims", rows)
+        profiles = stream_retailer_profiles(spark, data_dir, workspace)
+    assert cost["updated"] == 2 * 20
+    assert_same_rows(profiles, Results(spark, tmp_path).sql_table("retailer_profiles"))
+
+
+def test_a_growing_retailer_hands_all_its_amounts_to_pages(spark, tmp_path, workspace, configure):
+    configure(FILES_PER_BATCH_SETTING, 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 300)
+    files = [
+        claims("growing", np.arange(800) / 100) + claims("quiet", [1, 2, 2, 50]),
+        claims("growing", np.arange(500, 1500) / 100) + claims("quiet", [None]),
+        claims("growing", [0.5, 14.99, 700]),
+    ]
+    for rows in files:
+        deliver(tmp_path, "retailer_claims", rows)
+    found = stream_retailer_profiles(spark, str(tmp_path), workspace)
+    assert_same_rows(found, Results(spark, tmp_path).sql_table("retailer_profiles"))
+
+
 def test_percentiles_are_exact_across_ranges_and_overtaken_requests(
     spark, tmp_path, workspace, configure
 ):

@@ -5,6 +5,10 @@ The axis of amounts is cut into fixed *ranges*, and Spark keeps two kinds of sta
 of one retailer in one range. New claims change their own pages and the directory, which then asks
 for the pages that hold the median and the top decile. No other page is read, and the pages of even
 the busiest retailer are spread over the cluster.
+
+Every state row costs a call into Python, and most retailers have only one or two amounts to a
+range. Their directory therefore *holds* the amounts and answers its own requests. It hands them
+over to pages once they are too many to read with every batch.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,6 +25,8 @@ from ticketloom.streaming.runner import summed_where_read
 
 # Ranges are about a dollar wide near zero, and about 1% of their amounts far from it.
 _RANGES_PER_DOUBLING, _EVEN_UP_TO = 64, 100
+# A directory holds up to so many distinct amounts itself.
+_MOST_HELD = 1024
 
 _PAGE_KEY = ["location_id", "amount_range"]
 # A request for a page says where it stands among the retailer's amounts.
@@ -33,37 +39,41 @@ def amount_range() -> Column:
     return (F.signum("amount") * steps).cast("int").alias("amount_range")
 
 
-def page_requests(claims: DataFrame) -> DataFrame:
-    """Enter a stream of claims in the directories; yields the requests of each one touched."""
+def page_messages(claims: DataFrame) -> DataFrame:
+    """Enter a stream of claims in the directories; yields what each one touched has to pass on.
+
+    A row has either new ``entries`` for the page of its ``amount_range``, or a ``request`` for it.
+    A request comes with its ``page`` if the directory holds that itself.
+    """
     cents, rest = in_cents("amount")
     located = claims.where("location_id IS NOT NULL").withColumns({"cents": cents, "rest": rest})
-    entries = located.select("location_id", amount_range(), F.lit(1.0).alias("n"), "cents", "rest")
+    entries = located.select("location_id", "amount", F.lit(1.0).alias("n"), "cents", "rest")
     return _with_state(
-        summed_where_read(entries, _PAGE_KEY).selectExpr(
-            "location_id", "array(amount_range, n, cents, rest) AS entry"
-        ),
+        summed_where_read(entries, ["location_id", "amount"]).select("*", amount_range()),
         ["location_id"],
         _update_directory,
-        "location_id string, amount_range int, request array<double>",
+        "location_id string, amount_range int, entries binary, "
+        "request array<double>, page array<array<double>>",
+        "directory binary, held binary",
     )
 
 
-def opened_pages(claims: DataFrame, requests: DataFrame) -> DataFrame:
-    """Enter a stream of claims in the pages; yields each requested one with its latest request."""
-    entries = claims.where("amount IS NOT NULL").selectExpr("location_id", "amount", "1D AS n")
-    entries = summed_where_read(entries, ["location_id", "amount"]).select(
-        "location_id", amount_range(), F.array("amount", "n").alias("entry")
-    )
-    return _with_state(
-        entries.unionByName(requests.select(*_PAGE_KEY, "request"), allowMissingColumns=True),
+def opened_pages(messages: DataFrame) -> DataFrame:
+    """Enter a stream of ``page_messages`` in the pages; yields each requested one."""
+    stored = _with_state(
+        messages.where("page IS NULL").select(*_PAGE_KEY, "entries", "request"),
         _PAGE_KEY,
         _update_page,
         "location_id string, request array<double>, page array<array<double>>",
+        "page binary",
     )
+    return stored.unionByName(messages.where("page IS NOT NULL").select(stored.columns))
 
 
 def read_percentiles(pages: DataFrame) -> DataFrame:
     """By ``location_id`` and its ``n_amounts``: the median, and the top decile's ``top_amount``."""
+    # A batch whose claims have no amounts repeats the requests of the one before.
+    pages = pages.dropDuplicates(["location_id", "request"])
     tallies = pages.selectExpr("location_id", "request", "explode(page) AS tally").selectExpr(
         "location_id",
         *(f"request[{at}] AS {name}" for at, name in enumerate(_REQUEST)),
@@ -81,21 +91,35 @@ def read_percentiles(pages: DataFrame) -> DataFrame:
     )
 
 
-def _with_state(rows: DataFrame, keys: list[str], update: Callable, columns: str) -> DataFrame:
+def _with_state(
+    rows: DataFrame, keys: list[str], update: Callable, columns: str, state: str
+) -> DataFrame:
     return rows.groupBy(keys).applyInPandasWithState(
-        update, columns, "entries array<array<double>>", "append", GroupStateTimeout.NoTimeout
+        update, columns, state, "append", GroupStateTimeout.NoTimeout
     )
 
 
 def _update_directory(
     key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    directory = _stored(state, width=4)
+    """``held`` has a row of amount, count and range per amount, or is null once there are pages."""
+    directory, held = state.get if state.exists else (b"", b"")
+    directory, held = _table(directory, 4), None if held is None else _table(held, 3)
     for batch in batches:
-        directory = _added(directory, list(batch["entry"]))
+        names = "amount", "amount_range", "n", "cents", "rest"
+        rows = np.column_stack([batch[name].to_numpy(float) for name in names])
+        rows = rows[~np.isnan(rows[:, 0])]
+        directory, amounts = _added(directory, rows[:, 1:]), rows[:, [0, 2, 1]]
+        if held is not None:
+            amounts = _added(held, amounts, summed=1)
+            held = amounts if len(amounts) <= _MOST_HELD else None
+        if held is None and len(amounts):
+            ranges = np.unique(amounts[:, 2])
+            entries = [amounts[amounts[:, 2] == each, :2].tobytes() for each in ranges]
+            yield _messages(key[0], ranges, entries=entries)
     if len(directory) == 0:
         return
-    state.update((directory.tolist(),))
+    state.update((directory.tobytes(), None if held is None else held.tobytes()))
 
     ranges, sums = directory[:, 0], directory[:, 1:]
     reached = sums[:, 0].cumsum()
@@ -103,35 +127,51 @@ def _update_directory(
     ranks = np.append(np.floor(positions), np.ceil(positions))
     asked = np.unique(np.searchsorted(reached, ranks, side="right"))
     requests = [[reached[-1], sums[:at, 0].sum(), *sums[at + 1 :, 1:].sum(axis=0)] for at in asked]
-    yield pd.DataFrame(
-        {"location_id": key[0], "amount_range": ranges[asked].astype("int32"), "request": requests}
-    )
+    pages = None if held is None else [_tallies(held[held[:, 2] == ranges[at], :2]) for at in asked]
+    yield _messages(key[0], ranges[asked], requests=requests, pages=pages)
+
+
+def _messages(
+    location_id: str,
+    ranges: np.ndarray,
+    entries: list[bytes] | None = None,
+    requests: list[list] | None = None,
+    pages: list[list] | None = None,
+) -> pd.DataFrame:
+    keys = {"location_id": location_id, "amount_range": ranges.astype("int32")}
+    return pd.DataFrame(keys | {"entries": entries, "request": requests, "page": pages})
 
 
 def _update_page(
     key: tuple[str, int], batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    page = before = _stored(state, width=2)
+    page = before = _table(state.get[0] if state.exists else b"", 2)
     requests = []
     for batch in batches:
-        page = _added(page, [entry for entry in batch["entry"] if entry is not None])
+        if entries := b"".join(filter(None, batch["entries"])):
+            page = _added(page, _table(entries, 2))
         requests += [list(request) for request in batch["request"] if request is not None]
     if page is not before:
-        state.update((page.tolist(),))
+        state.update((page.tobytes(),))
     if requests:
-        tallies = np.column_stack([page, page[:, 1].cumsum()]).tolist()
-        yield pd.DataFrame({"location_id": key[:1], "request": [max(requests)], "page": [tallies]})
+        opened = {"location_id": key[:1], "request": [max(requests)], "page": [_tallies(page)]}
+        yield pd.DataFrame(opened)
+
+
+def _tallies(page: np.ndarray) -> list[list[float]]:
+    """Each amount of a page with its count and the running count."""
+    return np.column_stack([page, page[:, 1].cumsum()]).tolist()
 
 
-def _stored(state: GroupState, width: int) -> np.ndarray:
-    return np.reshape(state.get[0] if state.exists else [], (-1, width))
+def _table(stored: bytes, width: int) -> np.ndarray:
+    return np.frombuffer(stored, float).reshape(-1, width)
 
 
-def _added(table: np.ndarray, entries: list[np.ndarray]) -> np.ndarray:
-    """Sum both by their first column, in its order. An entry that has none adds nothing."""
-    if not entries:
-        return table
-    rows = np.vstack([table, *entries]).astype(float)
-    rows = rows[~np.isnan(rows[:, 0])]
-    keys, owners = np.unique(rows[:, 0], return_inverse=True)
-    return np.column_stack([keys, *(np.bincount(owners, column) for column in rows.T[1:])])
+def _added(table: np.ndarray, entries: np.ndarray, summed: int | None = None) -> np.ndarray:
+    """Merge both by their first column, in its order, adding up the next ``summed`` or all."""
+    rows = np.vstack([table, entries])
+    _, firsts, owners = np.unique(rows[:, 0], return_index=True, return_inverse=True)
+    merged = rows[firsts]
+    for column in range(1, rows.shape[1])[:summed]:
+        merged[:, column] = np.bincount(owners, rows[:, column])
+    return merged

@@ -29,7 +29,7 @@ from ticketloom.sources.readers import stream_table
 from ticketloom.sources.schemas import RETAILER_FEATURES
 from ticketloom.sources.tables import Table
 from ticketloom.sources.workspace import Workspace
-from ticketloom.streaming.amount_ranges import opened_pages, page_requests, read_percentiles
+from ticketloom.streaming.amount_ranges import opened_pages, page_messages, read_percentiles
 from ticketloom.streaming.runner import (
     BatchHandler,
     first_occurrences,
@@ -99,8 +99,8 @@ def profile_retailers(
     table, claims = latest_by_key(workspace, name, ["location_id"]), profiled_columns(claims)
 
     def update(relayed: DataFrame) -> DataFrame:
-        arrived, requests = relayed.where("request IS NULL"), relayed.where("request IS NOT NULL")
-        pages = opened_pages(arrived, requests)
+        arrived = relayed.where("amount_range IS NULL")
+        pages = opened_pages(relayed.where("amount_range IS NOT NULL"))
         return unordered_totals(arrived).unionByName(pages, allowMissingColumns=True)
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -115,8 +115,8 @@ def profile_retailers(
         if then is not None:
             then(changed, batch_id)
 
-    with_requests = claims.unionByName(page_requests(claims), allowMissingColumns=True)
-    run_in_two_steps(with_requests, update, workspace, name, store)
+    with_messages = claims.unionByName(page_messages(claims), allowMissingColumns=True)
+    run_in_two_steps(with_messages, update, workspace, name, store)
 
 
 def current_retailers(profiles: DataFrame, span: Column) -> DataFrame:
