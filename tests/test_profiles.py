@@ -25,7 +25,7 @@ from ticketloom.operators.retailers import (
 from ticketloom.operators.scaling import Scaling
 from ticketloom.plans import anomalies, segmentation
 from ticketloom.plans.ingest import claims_ingest
-from ticketloom.runtime import local_table
+from ticketloom.runtime import MAX_GROUP_ROWS_SETTING, local_table
 from ticketloom.sources.readers import FILES_PER_BATCH_SETTING
 
 
@@ -60,6 +60,19 @@ def test_a_player_profile(spark):
     assert blank[1:] == (None, 1, 0, None, 0, None, None, 0, 0, 0, 0, 0, 2, 2)
 
 
+def test_only_a_shared_account_keeps_totals_for_each_value(spark, tmp_path, configure):
+    rows = [purchase("shared", n % 7, n, f"kind {n % 3}") for n in range(60)]
+    rows += [purchase(f"p{n % 9}", n % 4, n, f"kind {n % 2}") for n in range(45)]
+    rows += [purchase(player, None, None, None) for player in ("shared", "p0")]
+    data_dir = deliver(tmp_path, "player_transactions", [*rows, purchase(None, 30, 1)])
+    wanted = Results(spark, tmp_path).sql_table("player_profiles")
+    for task_rows, has_shared_account in ((100, False), (20, True)):
+        configure(MAX_GROUP_ROWS_SETTING, task_rows)
+        profiles = segmentation.player_profiles(spark, data_dir)
+        assert ("Expand" in plan_of(profiles)) == has_shared_account
+        assert_same_rows(profiles, wanted)
+
+
 def test_a_retailer_profile(spark):
     names = ("claim_amount", "claim_hour", "days_since_draw")
     claims = [(100, 5, 0), (200, 6, 0), (1000, 21, 3), (2000, 22, 5)]
