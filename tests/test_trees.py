@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import in_order
 from ticketloom.models import spread_boosting, trees
-from ticketloom.models.boosting import fit_and_predict, fit_boosted, load_ensemble, predict_boosted
+from ticketloom.models.boosting import (
+    fit_and_predict,
+    fit_and_predict_stages,
+    fit_boosted,
+    load_ensemble,
+    predict_boosted,
+)
 from ticketloom.models.grouped import fit_groups
 from ticketloom.models.trees import TreeSettings, fit_ensembles
 from ticketloom.operators.points import reduce_batches
@@ -146,6 +152,19 @@ def test_fitting_and_predicting_in_one_pass(spark, configure, task_rows):
     assert found.fit_error == pytest.approx(np.abs(wanted - target)[:200].mean())
 
 
+@pytest.mark.parametrize("task_rows", [1000, 100])
+def test_one_fit_answers_for_every_number_of_trees(spark, configure, task_rows):
+    configure(MAX_GROUP_ROWS_SETTING, task_rows)
+    features, target = problem(0, 210)
+    rows = frame(spark, {"x": 210}).withColumn("y", F.expr("if(n < 200, y, NULL)"))
+    staged = fit_and_predict_stages(rows, ["group"], "n", "abc", "y", QUICK, [1, 2])
+    for n_trees, (found,) in zip([1, 2], (fits.collect() for fits in staged), strict=True):
+        (alone,) = fit_ensembles([(features[:200], target[:200])], replace(QUICK, trees=n_trees))
+        wanted = alone.predict(features)
+        assert found.predictions == pytest.approx(dict(enumerate(wanted[200:], 200)))
+        assert found.fit_error == pytest.approx(np.abs(wanted - target)[:200].mean())
+
+
 def test_a_failing_group_stops_no_other(spark):
     def invert(group):
         return {"inverse": 1 / group["id"][0].as_py()}
