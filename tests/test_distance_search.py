@@ -175,6 +175,16 @@ def test_queries_that_reach_every_cell_are_not_shuffled_to_each(spark, configure
     assert sum(row.pairs for row in met.collect()) == 500**2
 
 
+def test_a_query_names_only_the_regions_that_it_reaches(spark, configure):
+    configure(CELL_ROWS_SETTING, 8)
+    population, points = population_of(spark, np.arange(128.0)[:, None])
+    boxes = PointIndex.build(population.distinct).boxes
+    for reach, n_regions in ((0.1, 1), (9.0, 4)):
+        query = pa.record_batch({"vector": [points[0]], "reach": [reach]})
+        above_cells = {(boxes.cells.count + cell) // 4 for cell, _ in boxes.cells_in_reach(query)}
+        assert set(boxes.nodes_in_reach(query, 4)) == above_cells and len(above_cells) == n_regions
+
+
 def test_a_sweep_over_an_index_too_large_to_broadcast_is_exact(spark, configure):
     configure(CELL_ROWS_SETTING, 4)
     configure(MAX_GROUP_ROWS_SETTING, 400)
