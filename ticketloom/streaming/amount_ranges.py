@@ -48,8 +48,10 @@ def page_messages(claims: DataFrame) -> DataFrame:
     cents, rest = in_cents("amount")
     located = claims.where("location_id IS NOT NULL").withColumns({"cents": cents, "rest": rest})
     entries = located.select("location_id", "amount", F.lit(1.0).alias("n"), "cents", "rest")
+    # Each column is converted anew for every retailer, so the numbers travel as one.
+    entry = F.array("amount", amount_range(), "n", "cents", "rest").alias("entry")
     return _with_state(
-        summed_where_read(entries, ["location_id", "amount"]).select("*", amount_range()),
+        summed_where_read(entries, ["location_id", "amount"]).select("location_id", entry),
         ["location_id"],
         _update_directory,
         "location_id string, amount_range int, entries binary, "
@@ -106,8 +108,7 @@ def _update_directory(
     directory, held = state.get if state.exists else (b"", b"")
     directory, held = _table(directory, 4), None if held is None else _table(held, 3)
     for batch in batches:
-        names = "amount", "amount_range", "n", "cents", "rest"
-        rows = np.column_stack([batch[name].to_numpy(float) for name in names])
+        rows = np.array(batch["entry"].tolist(), float).reshape(-1, 5)
         rows = rows[~np.isnan(rows[:, 0])]
         directory, amounts = _added(directory, rows[:, 1:]), rows[:, [0, 2, 1]]
         if held is not None:
