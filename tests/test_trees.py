@@ -80,6 +80,25 @@ def test_short_series_get_the_same_trees_without_histograms(min_rows, leaves, pe
         np.testing.assert_equal(by_rows, fit_ensembles(problems, deep))
 
 
+@pytest.mark.parametrize("n_wide", [0, 2])
+@pytest.mark.parametrize(("min_rows", "leaves", "penalty"), [(1, None, 1.0), (20, 5, 0.0)])
+def test_columns_with_few_values_are_tallied_not_reordered(n_wide, min_rows, leaves, penalty):
+    def with_calendar(features, target):
+        day = np.arange(len(target))
+        # The sign and the quarter repeat cuts of other columns, so ties have to be broken alike.
+        few = [day % 7 == 0, day % 7 > 4, day // 30 % 12, day // 90 % 4, features[:, 0] > 0]
+        columns = np.column_stack([features[:, :n_wide], *few, features[:, 2], 0 * day])
+        return columns, target + few[1] + few[3] + 5 * few[4]
+
+    deep = TreeSettings(trees=40, min_leaf_rows=min_rows, max_leaves=leaves, leaf_penalty=penalty)
+    problems = [with_calendar(*problem(seed, rows)) for seed, rows in enumerate([700, 1, 30, 150])]
+    with mock.patch.object(trees, "_best_rows", wraps=trees._best_rows) as walk:
+        by_rows = fit_ensembles(problems, deep)
+    assert max((len(call.args[0]) for call in walk.call_args_list), default=0) == n_wide
+    with mock.patch.object(trees, "_SHORT_ROWS", 0):
+        np.testing.assert_equal(by_rows, fit_ensembles(problems, deep))
+
+
 def test_too_few_rows_for_two_leaves_give_the_mean():
     features, target = problem(0, 39)
     (model,) = fit_ensembles([(features, target)], replace(QUICK, min_leaf_rows=20))
