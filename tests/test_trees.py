@@ -110,6 +110,19 @@ def test_unseen_rows_are_predicted_well():
     assert np.abs(model.predict(features) - target).mean() < 0.1 * target.std()
 
 
+def test_fitting_tasks_follow_the_rows_not_the_shuffle_setting(spark, configure):
+    def groups_by_task():
+        models = fit_boosted(rows, ["group"], ["n"], "abc", "y", replace(QUICK, trees=1))
+        return [n for _, n in models.groupBy(F.spark_partition_id()).count().collect()]
+
+    rows = frame(spark, {f"series {number}": 25 for number in range(80)})
+    configure("spark.sql.shuffle.partitions", 16)
+    assert len(groups_by_task()) == spark.sparkContext.defaultParallelism
+    configure("spark.sql.shuffle.partitions", 2)
+    configure(MAX_GROUP_ROWS_SETTING, 250)
+    assert max(groups_by_task()) < 20
+
+
 def test_partitioning_and_sharding_do_not_change_predictions(spark, configure):
     def predictions(rows, **options):
         models = fit_boosted(rows.where("group != 'new'"), ["group"], ["n"], "abc", "y", QUICK)
