@@ -172,6 +172,22 @@ def test_a_long_spread_fit_takes_a_pass_per_level_and_outlives_its_cache(spark,
     assert 2 * 22 < len(were_cached) <= 2 * 22 + 8 and all(were_cached[1:])
 
 
+def test_a_pass_walks_only_the_levels_that_are_grown():
+    bins = np.random.default_rng(0).integers(4, size=(50, 3), dtype=np.uint8)
+    block = spread_boosting._Block(1, 0, bins, np.arange(50.0))
+    tree = spread_boosting._unsplit(2, depth=6)
+    tree.feature[1, 1], tree.cut[1, 1] = 2, 1
+    level = spread_boosting._Level(0, tree, 1, np.array([[False, True]] * 2), np.ones(2))
+    with mock.patch.object(spread_boosting, "find_leaves", wraps=trees.find_leaves) as walk:
+        counts, _, sums = spread_boosting._tally(
+            level, [], np.full(3, 4), TreeSettings(row_fraction=1.0), block.as_row()
+        )
+    assert [call.args[2].shape for call in walk.call_args_list] == [(2, 2)]
+    right = block.residual[bins[:, 2] > 1]
+    assert list(counts[:, :4].sum(axis=1)) == [0, len(right)]
+    assert list(sums[:, :4].sum(axis=1)) == [0, right.sum()]
+
+
 @pytest.mark.parametrize("task_rows", [1000, 100])
 def test_fitting_and_predicting_in_one_pass(spark, configure, task_rows):
     configure(MAX_GROUP_ROWS_SETTING, task_rows)
