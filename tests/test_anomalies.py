@@ -4,9 +4,12 @@ import json
 import subprocess
 import sys
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import column, copy_tables, deliver, in_order, population_of
@@ -17,6 +20,7 @@ from ticketloom.models.one_class import OneClassSettings
 from ticketloom.models.robust import RobustSettings
 from ticketloom.models.trees import Ensemble
 from ticketloom.operators.metrics import evaluate_detectors
+from ticketloom.operators.points import Points
 from ticketloom.operators.scaling import Scaling
 from ticketloom.plans import anomalies as jobs
 from ticketloom.runtime import MAX_GROUP_ROWS_SETTING, local_table
@@ -217,3 +221,22 @@ def test_a_broken_detector_is_recorded_and_stops_no_other(spark, small_dir, work
     assert forest["run_seconds"] > 0 and "out of memory" in own["failure"]
     with pytest.raises(RuntimeError, match="no model ran"):
         jobs.detector_comparison(spark, small_dir, models={"own": broken})
+
+
+def test_results_reach_the_copies_of_a_profile_without_being_broadcast(spark):
+    population, _ = population_of(spark, np.arange(30)[:, None] % 10)
+    results = population.distinct.rows.selectExpr("id", "array_repeat(id, 3) AS peers")
+    with mock.patch.object(F, "broadcast", wraps=F.broadcast) as broadcast:
+        found = dict(population.to_members(results).select("member", "peers").collect())
+    assert found == {f"m{n:05d}": [f"m{n % 10:05d}"] * 3 for n in range(30)}
+    assert not any("peers" in call.args[0].columns for call in broadcast.call_args_list)
+
+
+def test_a_pass_fetches_few_totals_however_finely_the_points_are_stored(spark, configure):
+    def rows_by_task(batch):
+        return np.eye(20)[TaskContext.get().partitionId()] * batch.num_rows
+
+    configure(MAX_GROUP_ROWS_SETTING, 1000)
+    rows = spark.range(0, 400, 1, 20).selectExpr("id", "array(double(id)) AS vector")
+    sizes = Points(rows, 400).fit(lambda over_all: over_all(rows_by_task))
+    assert sizes.sum() == 400 and np.count_nonzero(sizes) <= spark.sparkContext.defaultParallelism

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ticketloom.errors import NotConvergedError
 from ticketloom.functions.arrays import from_bytes, scrambled, stack, to_bytes, values_of
 from ticketloom.functions.numeric import hash_fraction
-from ticketloom.runtime import cached, max_group_rows
+from ticketloom.runtime import block_rows, cached, max_group_rows, task_count
 
 Contribution = Callable[[pa.RecordBatch], np.ndarray]
 Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -53,7 +53,12 @@ class Points:
         passes made inside one task. Rows gain a ``luck`` for ``draw_weighted``.
         """
         rows = self.rows.withColumn("luck", F.xxhash64("id")).drop("id")
-        if self.size > max_group_rows(rows.sparkSession) // 4:
+        spark = rows.sparkSession
+        if self.size > max_group_rows(spark) // 4:
+            # Every task returns a total in every pass. The tasks therefore follow the number of
+            # points, not the far larger table that the points were summed up from.
+            tasks = task_count(spark, self.size, block_rows(spark), max_group_rows(spark))
+            rows = rows.coalesce(tasks)
             with cached(rows):
                 return algorithm(partial(reduce_batches, rows, self.size))
 

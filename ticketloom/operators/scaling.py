@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.operators.neighbour_index import NeighbourIndex
 from ticketloom.operators.points import Points
-from ticketloom.operators.skew import lookup
+from ticketloom.operators.skew import salted_join
 from ticketloom.runtime import materialize
 
 # Scaled values this close to 0, and relative ranges this narrow, are rounding noise.
@@ -123,11 +123,14 @@ class Population:
         return self._index
 
     def to_members(self, results: DataFrame) -> DataFrame:
-        """Hand results that are keyed by the ``id`` of a distinct point to all of its copies."""
+        """Hand results that are keyed by the ``id`` of a distinct point to all of its copies.
+
+        Results such as neighbour lists are wide, so even few of them are never broadcast.
+        """
         if self.distinct.size == self.size:
             return results.withColumnRenamed("id", self.id_column)
         by_vector = self.distinct.rows.select("id", "vector").join(results, "id").drop("id")
-        joined = lookup(self.members.rows, by_vector, ["vector"], ["id"], "inner")
+        joined = salted_join(self.members.rows, materialize(by_vector), ["vector"], ["id"], "inner")
         return joined.drop("vector").withColumnRenamed("id", self.id_column)
 
 

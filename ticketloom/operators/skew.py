@@ -27,6 +27,13 @@ def lookup(
         n_keys = per_key.count()
     if n_keys <= max_group_rows(rows.sparkSession):
         return rows.join(F.broadcast(per_key), list(keys), how)
+    return salted_join(rows, per_key, keys, spread_by, how)
+
+
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """A ``lookup`` that stays on the executors, for tables whose rows are too many or too wide."""
     rows, per_key = with_shards(rows, per_key, keys, ", ".join(spread_by))
     return rows.join(per_key.hint("merge"), [*keys, "shard"], how).drop("shard")
 
