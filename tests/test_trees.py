@@ -123,6 +123,18 @@ def test_fitting_tasks_follow_the_rows_not_the_shuffle_setting(spark, configure)
     assert max(groups_by_task()) < 20
 
 
+def test_the_short_series_of_a_task_are_fitted_in_one_bundle(spark):
+    n_tasks = spark.sparkContext.defaultParallelism
+    rows = frame(spark, {f"series {number}": 1000 for number in range(40 * n_tasks)})
+    models = fit_boosted(rows, ["group"], ["n"], "abc", "y", replace(QUICK, trees=1)).collect()
+    # Equally long series get equal shares of their bundle's time.
+    assert len({model.fit_seconds for model in models}) == n_tasks
+    for model in models:
+        features, target = problem(int(model.group.split()[1]), 1000)
+        (alone,) = fit_ensembles([(features, target)], replace(QUICK, trees=1))
+        assert list(load_ensemble(model).predict(features)) == list(alone.predict(features))
+
+
 def test_partitioning_and_sharding_do_not_change_predictions(spark, configure):
     def predictions(rows, **options):
         models = fit_boosted(rows.where("group != 'new'"), ["group"], ["n"], "abc", "y", QUICK)

@@ -28,7 +28,7 @@ from ticketloom.runtime import (
 )
 
 # Short series are fitted together until they have this many rows between them.
-_ROWS_AT_ONCE = 24_000
+_ROWS_AT_ONCE = 64_000
 # So many large groups share their passes, which bounds the histograms that a task returns.
 _LARGE_GROUPS_AT_ONCE = 16
 _OUTCOME = "struct<predictions: map<long, double>, fit_error: double>"
