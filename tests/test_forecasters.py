@@ -1,6 +1,7 @@
 """The draw forecasters, on made-up series with a known structure."""
 
 import json
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import column, day, deliver, game, in_order, input_table, sheet
 from ticketloom.errors import UnknownGameError
-from ticketloom.models import blocks
+from ticketloom.models import blocks, seasonal
 from ticketloom.models.arimax import arimax_prediction, fit_arimax
 from ticketloom.models.forecasters import FORECASTERS, Forecaster
 from ticketloom.models.ridge import fit_ridge, ridge_prediction
@@ -193,3 +194,18 @@ def test_a_broken_forecaster_or_fold_stops_nothing_else(spark, tmp_path, workspa
     assert json.loads(workspace.runs.read().first().results)["mean_fit_seconds"] > 0
     with pytest.raises(UnknownGameError):
         forecast_comparison(spark, data_dir, game="Stoat")
+
+
+def test_a_seasonal_step_reuses_the_equations_of_the_step_before():
+    time = np.linspace(0, 1, 200)
+    hinges = np.column_stack([np.ones(200), time, (time - 0.5).clip(min=0)])
+    wave = np.sin(40 * time)[:, None]
+    sales = hinges @ [1, 0.5, -1] * (1 + wave[:, 0] / 5)
+    sales += np.random.default_rng(0).normal(0, 0.001, 200)
+    with mock.patch.object(seasonal, "_normal_equations", wraps=seasonal._normal_equations) as form:
+        line, strength, has_converged = seasonal._posterior_mode(
+            hinges, wave, np.array([10.0]), np.ones(200), sales, 0.0, 200, SeasonalSettings()
+        )
+    formed = [design.tobytes() for (design, _), _ in form.call_args_list]
+    assert has_converged and len(set(formed)) == len(formed) > 3
+    assert [*line, *strength] == pytest.approx([1, 0.5, -1, 0.2], abs=0.01)
