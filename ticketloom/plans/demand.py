@@ -110,10 +110,17 @@ def system_forecast_walk_forward(spark: SparkSession, data_dir: str) -> DataFram
 def trained_workspace(weekly: WeeklySales, test_weeks: int = TEST_WEEKS) -> Workspace:
     """A new workspace in which a system model for ``weekly`` has been published."""
     workspace = Workspace(weekly.series.sparkSession)
-    _publish(fit_system_model(weekly, test_weeks), workspace)
+    publish_system_model(weekly, workspace, test_weeks)
     return workspace
 
 
+def publish_system_model(
+    weekly: WeeklySales, workspace: Workspace, test_weeks: int = TEST_WEEKS
+) -> None:
+    """Fit a system model for ``weekly`` and publish it unevaluated."""
+    _publish(fit_system_model(weekly, test_weeks), workspace)
+
+
 def saved_system_model(workspace: Workspace) -> DataFrame:
     """The latest system model as one row; no row, and a warning, if there is none."""
     versions = workspace.models.versions().where(F.col("model_name") == SYSTEM_MODEL)

@@ -16,7 +16,7 @@ from ticketloom.operators.requests import (
 from ticketloom.operators.scenarios import build_scenario_features, recent_draws
 from ticketloom.operators.splits import build_holdout_features
 from ticketloom.plans import anomalies, scenarios, stocking
-from ticketloom.plans.demand import trained_workspace
+from ticketloom.plans.demand import publish_system_model
 from ticketloom.plans.forecasting import latest_game_models, publish_game_models
 from ticketloom.plans.inputs import load_draws, load_weekly_sales
 from ticketloom.runtime import materialize, run_together
@@ -40,11 +40,7 @@ def stream_serve_requests(
     ``served_forecast``, ``served_score`` and ``served_allocation``, and outcomes to
     ``request_outcomes``; all can be read while the stream runs.
     """
-    if workspace is None:
-        workspace = trained_workspace(load_weekly_sales(spark, data_dir))
-        holdout = build_holdout_features(load_draws(spark, data_dir))
-        publish_game_models(materialize(holdout), workspace)
-        anomalies.publish_detector(read_table(spark, data_dir, "retailer_claims"), workspace)
+    workspace = workspace or _with_new_models(spark, data_dir)
     opening = {"forecast": _forecast_desk, "score": _score_desk, "allocation": _allocation_desk}
     desks = run_together(spark, *(partial(desk, workspace, data_dir) for desk in opening.values()))
     outcomes = workspace.table("request_outcomes")
@@ -74,6 +70,24 @@ def stream_serve_requests(
     return outcomes.read()
 
 
+def _with_new_models(spark: SparkSession, data_dir: str) -> Workspace:
+    """The trainings run side by side, so that the short steps of one leave no cores idle."""
+    workspace = Workspace(spark)
+
+    def publish_forecasters() -> None:
+        holdout = build_holdout_features(load_draws(spark, data_dir))
+        publish_game_models(materialize(holdout), workspace)
+
+    claims = read_table(spark, data_dir, "retailer_claims")
+    run_together(
+        spark,
+        lambda: publish_system_model(load_weekly_sales(spark, data_dir), workspace),
+        publish_forecasters,
+        lambda: anomalies.publish_detector(claims, workspace),
+    )
+    return workspace
+
+
 def _forecast_desk(workspace: Workspace, data_dir: str) -> Desk:
     history = load_draws(workspace.spark, data_dir)
     models = materialize(latest_game_models(workspace.models))
