@@ -192,11 +192,24 @@ def _usable(models: DataFrame, keys: Sequence[str], *extra: str) -> DataFrame:
 
 def load_ensemble(model: Fitted) -> Ensemble:
     """The trees in a model's ``payload``."""
-    return Ensemble(**from_bytes(model["payload"]))
+    arrays = from_bytes(model["payload"])
+    if "is_used" not in arrays:
+        return Ensemble(**arrays)
+    shape = arrays["shape"]
+    is_used = np.unpackbits(arrays["is_used"], count=2 * shape.prod()).astype(bool)
+    is_split, adds = is_used.reshape(2, *shape)
+    trees = np.zeros(shape, np.int16), np.full(shape, np.inf), np.zeros(shape)
+    for name, part, places in zip(Ensemble._fields[1:], trees, (is_split, is_split, adds)):
+        part[places] = arrays[name]
+    return Ensemble(arrays["base"], *trees)
 
 
 def _save(model: Ensemble) -> bytes:
-    return to_bytes(model._asdict())
+    """Most of a tree's places are empty, so only its splits and the leaves that add are kept."""
+    is_split, adds = model.threshold != np.inf, model.leaf_value != 0
+    kept = model.feature[is_split], model.threshold[is_split], model.leaf_value[adds]
+    layout = {"shape": is_split.shape, "is_used": np.packbits([is_split, adds])}
+    return to_bytes(Ensemble(model.base, *kept)._asdict() | layout)
 
 
 def _outcome(values: np.ndarray, targets: np.ndarray, positions: pa.ChunkedArray) -> Fitted:
