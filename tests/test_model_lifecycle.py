@@ -1,6 +1,7 @@
 """Tuning, retraining on deliveries, and serving all requests from one store."""
 
 import json
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from tests.support import (
 )
 from tests.test_forecasters import lively
 from ticketloom.models.trees import TreeSettings
-from ticketloom.plans import anomalies, forecasting, ingest, scenarios, stocking, tuning
+from ticketloom.plans import anomalies, forecasting, ingest, retraining, scenarios, stocking, tuning
 from ticketloom.plans.retraining import retrain_on_deliveries
 from ticketloom.plans.training import train_all_models
 from ticketloom.sources.workbooks import HEADINGS
@@ -127,6 +128,18 @@ def test_retraining_scores_the_old_model_and_publishes_once(spark, tmp_path, wor
     assert column(workspace.models.versions(), "version", "series", "version") == [1, 2, 1, 2]
 
 
+def test_a_cycle_does_not_parse_the_sheets_again_after_merging(spark, tmp_path, workspace):
+    deliver(tmp_path, "game_settings", [game()])
+    deliver(tmp_path, "draw_sheet_rows", sheet("Heron", [5] * 9))
+    data_dir = deliver(tmp_path, "draw_workbooks", [delivery(1, "Heron", range(9, 12), 2)])
+    summarize = retraining.summarize_coverage
+    with mock.patch.object(retraining, "summarize_coverage", wraps=summarize) as coverage:
+        report = retrain_on_deliveries(spark, data_dir, workspace, settings=QUICK)
+    (draws,) = coverage.call_args.args
+    assert draws.count() == 9 and draws.inputFiles() == []
+    assert report.first()[:2] == ("Heron", 3)
+
+
 def test_every_request_gets_one_outcome_and_the_batch_answer(spark, small_dir, tmp_path, workspace):
     quick = dict.fromkeys(["forecasting", "location"], {"settings": QUICK})
     train_all_models(spark, small_dir, workspace, jobs=[*quick, "anomaly"], options=quick)

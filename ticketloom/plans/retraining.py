@@ -61,6 +61,7 @@ def retrain_on_deliveries(
     if not report.has_applied(cycle.run_id):
         cells = materialize(open_workbooks(workbooks, history.settings))
         cycle.quarantine("workbooks").replace(unusable_files(cells))
+        history = DrawHistory(materialize(history.draws), history.settings)
         stored = merged_history(cycle, history.draws)
         merged = materialize(stored.upsert(delivery_versions(delivered_draws(cells))).read())
         outcome = _run_cycle(cycle, history, merged, target_mape, settings)
