@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests.support import Results, assert_same_rows, day, deliver, night
 from ticketloom.plans.segmentation import player_profiles_refresh
 from ticketloom.sources.readers import FILES_PER_BATCH_SETTING
+from ticketloom.streaming import amount_ranges
 from ticketloom.streaming.profiles import stream_player_profiles, stream_retailer_profiles
 from ticketloom.streaming.runner import TRIGGER_SETTING, run_in_two_steps
 from ticketloom.streaming.scoring import stream_retailer_alerts
@@ -100,6 +101,16 @@ def test_an_ordinary_retailer_has_two_state_rows_however_many_ranges(spark, tmp_
     assert_same_rows(profiles, Results(spark, tmp_path).sql_table("retailer_profiles"))
 
 
+def test_the_messages_of_a_retailer_are_a_single_block():
+    requests, pages = [[2.0, 0.0], [2.0, 1.0]], [[[1.0, 1.0, 1.0]], [[9.0, 1.0, 1.0]]]
+    messages = amount_ranges._messages("r1", np.array([0.0, 7.0]), requests=requests, pages=pages)
+    assert np.shares_memory(messages.to_numpy(), messages.to_numpy())
+    assert messages.to_numpy().tolist() == [
+        ["r1", 0, None, requests[0], pages[0]],
+        ["r1", 7, None, requests[1], pages[1]],
+    ]
+
+
 def test_a_growing_retailer_hands_all_its_amounts_to_pages(spark, tmp_path, workspace, configure):
     configure(FILES_PER_BATCH_SETTING, 1)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 300)

@@ -31,6 +31,7 @@ _MOST_HELD = 1024
 _PAGE_KEY = ["location_id", "amount_range"]
 # A request for a page says where it stands among the retailer's amounts.
 _REQUEST = ("n_amounts", "n_below", "cents_above", "rest_above")
+_MESSAGE = pd.Index([*_PAGE_KEY, "entries", "request", "page"])
 
 
 def amount_range() -> Column:
@@ -139,8 +140,13 @@ def _messages(
     requests: list[list] | None = None,
     pages: list[list] | None = None,
 ) -> pd.DataFrame:
-    keys = {"location_id": location_id, "amount_range": ranges.astype("int32")}
-    return pd.DataFrame(keys | {"entries": entries, "request": requests, "page": pages})
+    """One block of objects: a frame of typed columns costs more than a retailer's arithmetic."""
+    cells = np.empty((len(ranges), len(_MESSAGE)), object)
+    cells[:, 0], cells[:, 1] = location_id, ranges.astype(int)
+    for column, values in enumerate((entries, requests, pages), 2):
+        for row, value in enumerate(values or ()):
+            cells[row, column] = value
+    return pd.DataFrame(cells, columns=_MESSAGE, dtype=object, copy=False)
 
 
 def _update_page(
