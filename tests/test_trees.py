@@ -20,6 +20,7 @@ from ticketloom.models.boosting import (
     load_ensemble,
     predict_boosted,
 )
+from ticketloom.models.forecasters import LEAFWISE_TREES
 from ticketloom.models.grouped import fit_groups
 from ticketloom.models.trees import TreeSettings, fit_ensembles
 from ticketloom.operators.points import reduce_batches
@@ -99,6 +100,67 @@ def test_columns_with_few_values_are_tallied_not_reordered(n_wide, min_rows, lea
         np.testing.assert_equal(by_rows, fit_ensembles(problems, deep))
 
 
+def test_many_series_with_large_leaves_get_the_same_trees_from_few_cuts():
+    def series(rows):
+        features = random.normal(size=(rows, 10))
+        return features, features[:, 0] + random.standard_t(2, rows)
+
+    random, leafwise = np.random.default_rng(0), replace(LEAFWISE_TREES, trees=30)
+    problems = [series(rows) for rows in [1, 39, 60, 300, *[1200] * 9]]
+    with (
+        mock.patch.object(trees, "_best_rows", wraps=trees._best_rows) as by_row,
+        mock.patch.object(trees, "_scores", wraps=trees._scores) as by_bin,
+    ):
+        models = fit_ensembles(problems, leafwise)
+    # Scoring every cut takes over 30 scores for each row and tree.
+    n_scored = sum(call.args[0].size for call in by_row.call_args_list + by_bin.call_args_list)
+    assert n_scored < 4 * leafwise.trees * sum(len(target) for _, target in problems)
+    with mock.patch.object(trees, "_SHORT_ROWS", 0):
+        np.testing.assert_equal(models, fit_ensembles(problems, leafwise))
+
+
+@settings(max_examples=60, deadline=None, derandomize=True, database=None)
+@given(
+    seed=st.integers(0, 1000),
+    sizes=st.lists(st.sampled_from([1, 39, 40, 41, 90, 257, 900]), min_size=1, max_size=4),
+    depth=st.integers(1, 9),
+    min_rows=st.sampled_from([1, 20, 50]),
+    leaves=st.sampled_from([None, 4, 31]),
+    penalty=st.sampled_from([0.0, 0.3, 100.0]),
+)
+def test_strips_never_miss_the_best_cut(seed, sizes, depth, min_rows, leaves, penalty):
+    def series(rows):
+        smooth, day = random.normal(size=rows), np.arange(rows)
+        # Columns that repeat each other's cuts, and targets of few values, make for ties.
+        columns = [smooth, -smooth, smooth.clip(0), smooth * (day % 3 == 0), day, day // 7, 0 * day]
+        targets = [random.standard_cauchy(rows), day % 2.0, 1e6 * smooth, np.full(rows, 3.3)]
+        return np.column_stack([*columns, day % 7 == 0]), targets[random.integers(len(targets))]
+
+    random = np.random.default_rng(seed)
+    problems = [series(rows) for rows in sizes]
+    few = TreeSettings(6, depth, 0.5, 0.8, 0.8, min_rows, leaves, penalty)
+    only_strips = {"_LARGE_LEAF_ROWS": 0, "_LARGE_BUNDLE_ROWS": 0, "_Presorted": None}
+    with mock.patch.multiple(trees, **only_strips), np.errstate(all="raise"):
+        by_strips = fit_ensembles(problems, few)
+    with mock.patch.object(trees, "_SHORT_ROWS", 0):
+        np.testing.assert_equal(by_strips, fit_ensembles(problems, few))
+
+
+@pytest.mark.parametrize("rows", [2**14 - 1, 2**14])
+def test_one_long_series_among_many_short_ones_gets_its_own_trees(rows):
+    leafwise = replace(LEAFWISE_TREES, trees=3, row_fraction=1.0)
+    problems = [problem(seed, size) for seed, size in enumerate([rows, *[50] * 12])]
+    (alone,) = fit_ensembles(problems[:1], leafwise)
+    np.testing.assert_equal(fit_ensembles(problems, leafwise)[0], alone)
+
+
+def test_a_fit_knows_exactly_what_it_predicts_for_its_own_rows():
+    problems, stages = [problem(1, 120), problem(2, 1), problem(3, 40)], [1, 100, 230]
+    fits = trees.fit_with_values(problems, replace(QUICK, trees=230), stages)
+    for (model, fitted), (features, _) in zip(fits, problems, strict=True):
+        np.testing.assert_equal(fitted, {n: model.first(n).predict(features) for n in stages})
+
+
 def test_too_few_rows_for_two_leaves_give_the_mean():
     features, target = problem(0, 39)
     (model,) = fit_ensembles([(features, target)], replace(QUICK, min_leaf_rows=20))

@@ -18,7 +18,13 @@ from ticketloom.functions.arrays import from_bytes, matrix_of, to_bytes, values_
 from ticketloom.functions.lags import LagFeatures
 from ticketloom.models.grouped import Fitted, apply_models, fit_partitioned_groups
 from ticketloom.models.spread_boosting import fit_spread_groups
-from ticketloom.models.trees import Ensemble, TreeSettings, fit_ensembles
+from ticketloom.models.trees import (
+    Ensemble,
+    TreeSettings,
+    fit_ensembles,
+    fit_with_values,
+    has_large_leaves,
+)
 from ticketloom.runtime import (
     broadcast_if_small,
     local_table,
@@ -58,7 +64,7 @@ def fit_boosted(
         problems = [(matrix_of(group, features), values_of(group, target)) for group in groups]
         return [{"payload": _save(model)} for model in fit_ensembles(problems, settings)]
 
-    models = fit_partitioned_groups(small, keys, order, fit, "payload binary", _ROWS_AT_ONCE)
+    models = fit_partitioned_groups(small, keys, order, fit, "payload binary", _at_once(settings))
     return models if large_models is None else models.unionByName(large_models)
 
 
@@ -93,20 +99,26 @@ def fit_and_predict_stages(
     settings, names = replace(settings, trees=max(stages)), {n: f"_after_{n}" for n in stages}
     small, large_models = _fit_large_groups(rows, keys, [position], features, target, settings)
 
-    def staged(model: Ensemble, x: np.ndarray, y: np.ndarray, at: pa.ChunkedArray) -> Fitted:
-        return {name: _outcome(model.first(n).predict(x), y, at) for n, name in names.items()}
+    def staged(
+        model: Ensemble,
+        fitted: dict[int, np.ndarray],
+        x: np.ndarray,
+        y: np.ndarray,
+        at: pa.ChunkedArray,
+    ) -> Fitted:
+        return {name: _outcome(model.first(n), fitted[n], x, y, at) for n, name in names.items()}
 
     def fit(groups: list[pa.Table]) -> list[Fitted]:
         inputs = [(matrix_of(group, features), values_of(group, target)) for group in groups]
         problems = [(x[~np.isnan(y)], y[~np.isnan(y)]) for x, y in inputs if not np.isnan(y).all()]
-        models = iter(fit_ensembles(problems, settings) if problems else [])
+        models = iter(fit_with_values(problems, settings, stages) if problems else [])
         return [
-            {} if np.isnan(y).all() else staged(next(models), x, y, group[position])
+            {} if np.isnan(y).all() else staged(*next(models), x, y, group[position])
             for group, (x, y) in zip(groups, inputs)
         ]
 
     columns = ", ".join(f"{name} {_OUTCOME}" for name in names.values())
-    fits = fit_partitioned_groups(small, keys, [position], fit, columns, _ROWS_AT_ONCE)
+    fits = fit_partitioned_groups(small, keys, [position], fit, columns, _at_once(settings))
     fits = fits.where(f"{names[settings.trees]} IS NOT NULL OR failure IS NOT NULL")
     fits = materialize(fits) if len(stages) > 1 else fits
 
@@ -212,11 +224,23 @@ def _save(model: Ensemble) -> bytes:
     return to_bytes(Ensemble(model.base, *kept)._asdict() | layout)
 
 
-def _outcome(values: np.ndarray, targets: np.ndarray, positions: pa.ChunkedArray) -> Fitted:
+def _at_once(settings: TreeSettings) -> int:
+    """Large leaves take less work by the row, so more rows have to share the cost of each call."""
+    return 2 * _ROWS_AT_ONCE if has_large_leaves(settings) else _ROWS_AT_ONCE
+
+
+def _outcome(
+    model: Ensemble,
+    fitted: np.ndarray,
+    features: np.ndarray,
+    targets: np.ndarray,
+    positions: pa.ChunkedArray,
+) -> Fitted:
     is_asked = np.isnan(targets)
+    predicted = model.predict(features[is_asked])
     return {
-        "predictions": list(zip(positions.filter(is_asked).to_pylist(), values[is_asked])),
-        "fit_error": np.abs(values[~is_asked] - targets[~is_asked]).mean(),
+        "predictions": list(zip(positions.filter(is_asked).to_pylist(), predicted)),
+        "fit_error": np.abs(fitted - targets[~is_asked]).mean(),
     }
 
 

@@ -6,7 +6,7 @@ so that their sums are exact and come out the same whether one task adds them up
 """
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,6 +26,10 @@ _SHORT_ROWS = 1500
 _FEW_BINS, _FEW_PATTERNS = 12, 64
 # One double holds a count and a scaled residual exactly, for fewer rows than this.
 _COUNT_UNIT, _MOST_COUNTED = 2.0**32, 2**20
+# A column's bins are gathered into so many strips, whose tallies count up to so many rows.
+_STRIPS, _MOST_IN_STRIPS = 36, 2**14 - 1
+# Strips cost time by the node and by the call, so they pay off from these sizes of leaf and bundle.
+_LARGE_LEAF_ROWS, _LARGE_BUNDLE_ROWS = 20, 10_000
 
 
 @dataclass(frozen=True)
@@ -89,6 +93,15 @@ def fit_ensembles(
     Short series are dominated by call overhead, so all problems grow their n-th tree in the same
     array operations. Each result is exactly what the problem would get alone.
     """
+    return [model for model, _ in fit_with_values(problems, settings, stages=())]
+
+
+def fit_with_values(
+    problems: Sequence[tuple[np.ndarray, np.ndarray]],
+    settings: TreeSettings,
+    stages: Collection[int],
+) -> list[tuple[Ensemble, dict[int, np.ndarray]]]:
+    """Like ``fit_ensembles``, with each model's values for its own rows after so many trees."""
     sizes = [len(target) for _, target in problems]
     edges = [_bin_edges(features, settings.bins) for features, _ in problems]
     bins = np.vstack([to_bins(features, own) for (features, _), own in zip(problems, edges)])
@@ -100,13 +113,13 @@ def fit_ensembles(
     residual -= snap(np.bincount(owner, residual) / sizes, quanta)[owner]
     widths = bins.max(axis=0).astype(int) + 1
     by_column = np.ascontiguousarray(bins.T)
-    is_short = np.mean(sizes) <= _SHORT_ROWS and len(bins) < _MOST_COUNTED
-    presorted = _Presorted(by_column, widths, owner) if is_short else None
+    presorted = _presort(by_column, widths, owner, settings)
     starts = np.cumsum(sizes) - sizes
 
     shape = (len(problems), settings.trees, 2**settings.depth)
     by_problem = np.zeros(shape, np.int16), np.full(shape, NO_SPLIT, np.uint8), np.zeros(shape)
     feature, cut, leaf_value = (part.swapaxes(0, 1) for part in by_problem)
+    fitted, settled, settled_residual = {}, base[owner], residual.copy()
     for tree in range(settings.trees):
         columns, is_drawn = draw(settings, tree, max(sizes), len(by_column))
         is_drawn, leaves = _gather(is_drawn, position), None
@@ -129,13 +142,40 @@ def fit_ensembles(
         )
         leaf_value[tree] = leaf_values(sums, counts, cut[tree], quanta, settings)
         residual -= _gather(leaf_value[tree], leaves)
+
+        # Adding up the same blocks of trees as ``predict`` gives the same rounding.
+        if tree + 1 in stages:
+            fitted[tree + 1] = np.split(settled + (settled_residual - residual), starts[1:])
+        if (tree + 1) % _PREDICTION_BLOCK == 0:
+            settled, settled_residual = settled + (settled_residual - residual), residual.copy()
     feature, cut, leaf_value = (part.swapaxes(0, 1) for part in (feature, cut, leaf_value))
     return [
-        Ensemble(base[i], feature[i], own[feature[i], cut[i]], leaf_value[i])
+        (
+            Ensemble(base[i], feature[i], own[feature[i], cut[i]], leaf_value[i]),
+            {trees: values[i] for trees, values in fitted.items()},
+        )
         for i, own in enumerate(edges)
     ]
 
 
+def has_large_leaves(settings: TreeSettings) -> bool:
+    """Whether trees have so few nodes for their rows that searching strips is quickest."""
+    return settings.min_leaf_rows >= _LARGE_LEAF_ROWS
+
+
+def _presort(
+    by_column: np.ndarray, widths: np.ndarray, owner: np.ndarray, settings: TreeSettings
+) -> "_Presorted | _Strips | None":
+    """The quicker way to grow trees from sorted rows, or None if the series are too long."""
+    sizes = np.bincount(owner)
+    if sizes.mean() > _SHORT_ROWS or len(owner) >= _MOST_COUNTED:
+        return None
+    suits_strips = len(owner) >= _LARGE_BUNDLE_ROWS and sizes.max() <= _MOST_IN_STRIPS
+    if suits_strips and has_large_leaves(settings):
+        return _Strips(by_column, owner, settings.min_leaf_rows)
+    return _Presorted(by_column, widths, owner)
+
+
 def quantum_for(n_rows: np.ndarray, largest: np.ndarray) -> np.ndarray:
     """A power of two just large enough that sums over its multiples never need rounding."""
     return np.ldexp(1.0, np.frexp(np.maximum(n_rows * largest, 1e-150))[1] - 50)
@@ -483,6 +523,244 @@ def _best_offers(offers: np.ndarray, n_nodes: int) -> np.ndarray:
     return offers.take(chosen[node[chosen].argsort(kind="stable")], axis=1)
 
 
+class _Strips:
+    """The very trees of ``_grow``, at a cost that suits many short series with large leaves.
+
+    Neighbouring bins form a *strip*, and a node's histogram has a slot for what lies left of each
+    strip's end. That also bounds the scores within a strip, so rows are read only for the few
+    strips that can hold the best cut. The first bin, often a crowded zero, is a strip of its own.
+
+    A row's *label* names its node within its problem. The larger child inherits its parent's label
+    and histogram, so a split touches only the rows of the smaller one.
+    """
+
+    def __init__(self, by_column: np.ndarray, owner: np.ndarray, min_leaf_rows: int) -> None:
+        sizes = np.bincount(owner)
+        self._owner, self._starts = owner, sizes.cumsum() - sizes
+        order = np.argsort(owner << 8 | by_column, axis=1, kind="stable")
+        self._rows = order.astype(np.min_scalar_type(len(owner)))
+
+        # A *lane* is one column of one problem. No cut can part its outermost rows, so their bins
+        # are merged. It knows where each of its 256 bins starts among the sorted rows.
+        inset = np.minimum(min_leaf_rows - 1, (sizes - 1) // 2)
+        self._lowest, highest = (
+            np.take_along_axis(by_column, order[:, self._starts + place], axis=1)
+            for place in (inset, sizes - 1 - inset)
+        )
+        bins = by_column.clip(self._lowest[:, owner], highest[:, owner]) - self._lowest[:, owner]
+        in_bin = [np.bincount(owner << 8 | own, None, len(sizes) << 8) for own in bins]
+        self._bin_starts = np.concatenate([[0], *in_bin], dtype=np.int32).cumsum(dtype=np.int32)
+
+        self._span = np.maximum(np.ceil((highest - self._lowest) / _STRIPS), 1).astype(np.int32)
+        strips = np.ceil(bins / self._span[:, owner]).astype(np.uint8)
+        self._strips, self._widths = np.ascontiguousarray(strips.T), strips.max(axis=1) + np.int_(1)
+        self._is_wide = self._span.max(axis=1) > 1
+        self._steps = np.arange(self._span.max(), dtype=np.int32)[:, None]
+        # By column: its sorted rows past the first bin, and each strip's start, problem and number.
+        self._runs = []
+        for own, rows in zip(strips, order):
+            rows = rows[own[rows] > 0]
+            first = np.flatnonzero(np.diff(owner[rows] << 8 | own[rows], prepend=-1))
+            self._runs.append((rows, first, owner[rows[first]], own[rows[first]].astype(int)))
+
+    def grow(
+        self, columns: np.ndarray, is_drawn: np.ndarray, scaled: np.ndarray, settings: TreeSettings
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's column, cut and gain, and the leaf of every row, drawn or not."""
+        column, leaf = np.zeros((2, len(self._starts), 2**settings.depth), int)
+        cut, gain = np.full(column.shape, NO_SPLIT, np.uint8), np.zeros(column.shape)
+        self._columns, self._tally = columns, _tallies(scaled, is_drawn)
+        self._slot_column, self._slot_strip = slot_layout(self._widths[columns])
+        self._first_slots = np.flatnonzero(self._slot_strip == 0)
+        self._label = np.zeros(len(scaled), np.min_scalar_type(column.shape[1]))
+
+        # The nodes of a level are numbered through all problems, so i has the children 2i, 2i + 1.
+        roots, leaf[:, 0] = self._of_roots(), np.arange(len(column)) << settings.depth
+        nodes = np.flatnonzero(_counts(roots[:, -1]) >= 2 * settings.min_leaf_rows)
+        level, labels = roots[nodes], np.zeros(len(nodes), self._label.dtype)
+        for depth in range(settings.depth):
+            at, best, best_cut, left, gains = self._splits(level, nodes >> depth, labels, settings)
+            problem, place = nodes[at] >> depth, nodes[at] % 2**depth + 2**depth
+            lane = columns[best] * len(column) + problem
+            column[problem, place], gain[problem, place] = best, gains
+            cut[problem, place] = best_cut + _gather(self._lowest, lane)
+
+            sides = np.array([left, level[at, -1] - left])
+            right_is_larger = _counts(sides[1]) > _counts(left)
+            sides = np.where(right_is_larger, sides[::-1], sides)
+            nodes = 2 * nodes[at] + np.array([right_is_larger, ~right_is_larger])
+            labels = np.array([labels[at], place], labels.dtype)
+            leaf[problem, labels] = nodes << (settings.depth - depth - 1)
+            rows, parent = self._move(lane, best_cut, right_is_larger, *labels)
+            is_open = _counts(sides) >= 2 * settings.min_leaf_rows
+            if depth + 1 == settings.depth or not is_open.any():
+                break
+
+            smaller = self._of_smaller(rows, parent, sides[1], is_open[0])
+            level = level.take(at[is_open.nonzero()[1]], axis=0)
+            level[: len(smaller)] -= smaller
+            level[len(smaller) :] = smaller[is_open[1][is_open[0]]]
+            nodes, labels = nodes[is_open], labels[is_open]
+        return column, cut, gain, _gather(leaf, (self._owner << settings.depth) + self._label)
+
+    def _of_roots(self) -> np.ndarray:
+        sums = np.zeros((len(self._starts), len(self._slot_strip)), "<i8")
+        for column, slot in zip(self._columns.tolist(), self._first_slots.tolist()):
+            rows, first, problem, strip = self._runs[column]
+            in_strip = np.add.reduceat(_gather(self._tally, rows), first)
+            sums.ravel()[slot:][problem * sums.shape[1] + strip] = in_strip
+        # A running sum enters each column at the node's total, and a first bin holds what the
+        # other strips leave of that.
+        sums[:, self._first_slots] = -np.add.reduceat(sums, self._first_slots, axis=1)
+        sums[:, 0] += np.add.reduceat(self._tally, self._starts)
+        return sums.cumsum(axis=1, out=sums)
+
+    def _of_smaller(
+        self, rows: np.ndarray, parent: np.ndarray, totals: np.ndarray, is_needed: np.ndarray
+    ) -> np.ndarray:
+        """The histograms of the smaller children that are needed, given the ``rows`` of all."""
+        sums = np.zeros((np.count_nonzero(is_needed), len(self._slot_strip)), "<i8")
+        sums[:, self._first_slots[1:]] = -totals[is_needed, None]
+        tallies = _gather(self._tally, rows)
+        (kept,) = (_gather(is_needed, parent) & (tallies != 0)).nonzero()
+        cells = _gather((is_needed.cumsum() - 1) * sums.shape[1], _gather(parent, kept))
+        strips, tallies = self._strips.take(_gather(rows, kept), axis=0).T, _gather(tallies, kept)
+        for column, slot in zip(self._columns.tolist(), self._first_slots.tolist()):
+            np.add.at(sums.ravel()[slot:], cells + strips[column], tallies)
+        return sums.cumsum(axis=1, out=sums)
+
+    def _splits(
+        self, level: np.ndarray, problem: np.ndarray, labels: np.ndarray, settings: TreeSettings
+    ) -> list[np.ndarray]:
+        """The nodes that split, and for each its column, its cut, the left tally and the gain."""
+        sizes, whole = _counts(level[:, -1]), _totals(level[:, -1])
+        terms, slot_feature = _node_terms(sizes, whole, settings), self._columns[self._slot_column]
+        cell = _promising(level, self._is_wide[slot_feature], terms, settings)
+        node = cell // level.shape[1]
+        slot = cell - node * level.shape[1]
+        lane = _gather(slot_feature * len(self._starts), slot) + _gather(problem, node)
+        strip = _gather(self._slot_strip, slot).astype(np.int32)
+        cuts, left = self._within(lane, strip, _gather(labels, node))
+        left += _gather(level, cell - 1) * (strip > 0)
+        left[-1] = _gather(level, cell)
+
+        score = _scores(_counts(left), _totals(left), terms.take(node, axis=1), settings)
+        best = _first_highest(score, node, len(level))
+        at, column, left = node[best[1]], self._slot_column[slot[best[1]]], left[best]
+        gain = _gain(sizes[at], _counts(left), whole[at], _totals(left), settings)
+        return [each[gain > 0] for each in (at, column, cuts[best], left, gain)]
+
+    def _within(
+        self, lane: np.ndarray, strip: np.ndarray, labels: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """By step and strip: its cuts and, for all but the last, its tally left of them."""
+        span = _gather(self._span, lane)
+        cuts = np.minimum(np.maximum((strip - 1) * span + 1, 0) + self._steps, strip * span)
+        starts = _gather(self._bin_starts, (lane << 8) + cuts)
+        rows, is_member, lengths = self._between(starts[0], starts[-1], labels)
+        running = np.zeros(len(rows) + 1, np.int64)
+        _gather(self._tally, rows, running[1:])
+        running[1:] &= -is_member.view(np.int8)
+        left = _gather(running.cumsum(out=running), starts + (lengths.cumsum() - starts[-1]))
+        left[:-1] = left[1:] - left[0]
+        return cuts, left
+
+    def _move(
+        self,
+        lane: np.ndarray,
+        cut: np.ndarray,
+        from_left: np.ndarray,
+        labels: np.ndarray,
+        new_labels: np.ndarray,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Relabel the rows on one side of each ``cut``; returns them, and which cut moved each."""
+        bins = (lane << 8) + np.where([from_left, ~from_left], [[0], [256]], cut + 1)
+        rows, is_member, lengths = self._between(*_gather(self._bin_starts, bins), labels)
+        (kept,) = is_member.nonzero()
+        rows, parent = _gather(rows, kept), _gather(np.arange(len(cut)).repeat(lengths), kept)
+        self._label[rows] = _gather(new_labels, parent)
+        return rows, parent
+
+    def _between(
+        self, start: np.ndarray, end: np.ndarray, labels: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sorted rows in some ranges, whether each has its range's label, and the lengths."""
+        lengths = (end - start).astype(int)
+        places = (end - lengths.cumsum()).repeat(lengths)
+        places += np.arange(len(places))
+        places[:] = _gather(self._rows, places)
+        return places, _gather(self._label, places) == labels.repeat(lengths), lengths
+
+
+def _tallies(scaled: np.ndarray, is_drawn: np.ndarray) -> np.ndarray:
+    """Each drawn row as one integer: its residual in the upper half, and its *mass* in the lower.
+
+    The mass exceeds the residual's size by more than single precision can err in a node's sums.
+    It is rounded up so that its lowest bits count the row.
+    """
+    residual = scaled.astype(np.int32)
+    mass = ((np.abs(residual) + 4096) | _MOST_IN_STRIPS) + 2
+    return (residual.astype(np.int64) << 32) + mass * is_drawn
+
+
+def _counts(tallies: np.ndarray) -> np.ndarray:
+    return tallies.astype(np.int32) & _MOST_IN_STRIPS
+
+
+def _totals(tallies: np.ndarray) -> np.ndarray:
+    return tallies[..., None].view("<i4")[..., 1]
+
+
+def _promising(
+    level: np.ndarray, is_wide: np.ndarray, terms: np.ndarray, settings: TreeSettings
+) -> np.ndarray:
+    """The flat places of the strips in which a cut may score as high as the best end of a strip.
+
+    From one end of a strip to the other, the excess of ``_scores`` travels no further than the
+    strip's mass and share add up to. Only in a strip that ``is_wide`` are there cuts on the way.
+    """
+    tallies, (weight, share, least) = level.ravel(), terms.repeat(level.shape[1], axis=1)
+    penalty = max(settings.leaf_penalty, 1e-9)
+    mass, excess = tallies.astype(np.int32), _totals(tallies).astype(np.float32)
+    a = (mass & _MOST_IN_STRIPS).astype(np.float32)
+    a += penalty
+    b = np.subtract(weight, a, out=weight)
+    fills_left, fills_right = (side > settings.min_leaf_rows - 0.5 + penalty for side in (a, b))
+    share *= a
+    excess -= share
+    a *= b
+    divisor = np.maximum(a, least, out=a)
+    score = np.square(excess, out=b)
+    score /= divisor
+    score *= fills_left & fills_right
+    best = score.reshape(level.shape).max(axis=1, initial=1e-30).repeat(level.shape[1])
+
+    mass = mass[1:] - mass[:-1]
+    twice_most = np.abs(excess[1:] + excess[:-1], out=least[:-1])
+    twice_most += np.abs(share[1:] - share[:-1], out=excess[:-1])
+    twice_most += mass.astype(np.float32)
+    twice_most *= twice_most
+    # The product of weights is least at one of the ends. The margin covers its rounding.
+    needed = np.minimum(divisor[1:], divisor[:-1], out=excess[:-1])
+    needed *= best[1:]
+    needed *= 4 - 1e-4
+    found = np.zeros(level.shape, bool)
+    found.ravel()[1:] = (twice_most >= needed) & (mass > 0) & fills_left[1:] & fills_right[:-1]
+    found &= is_wide
+    return np.flatnonzero(found.ravel() | (score >= best))
+
+
+def _first_highest(
+    score: np.ndarray, node: np.ndarray, n_nodes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The step and strip at which each ``node`` first has its highest score, if it is positive."""
+    highest, peak = score.max(axis=0), np.zeros(n_nodes, np.float32)
+    np.maximum.at(peak, node, highest)
+    (tops,) = ((highest == _gather(peak, node)) & (highest > 0)).nonzero()
+    tops = tops[np.unique(node[tops], return_index=True)[1]]
+    return score[:, tops].argmax(axis=0), tops
+
+
 def best_cuts(
     count: np.ndarray, total: np.ndarray, settings: TreeSettings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -516,8 +794,7 @@ def _cut_terms(
     weight, mean, least = terms
     a = count.astype(np.float32) + max(settings.leaf_penalty, 1e-9)
     product = a * (weight - a)
-    np.putmask(product, product < least, np.inf)
-    return a * mean, np.maximum(product, np.ones_like(product))
+    return a * mean, np.maximum(product, _gather(np.float32([1, np.inf]), product < least))
 
 
 def _node_terms(n: np.ndarray, residual: np.ndarray, settings: TreeSettings) -> np.ndarray:
