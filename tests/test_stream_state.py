@@ -11,11 +11,16 @@ import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import Results, assert_same_rows, day, deliver, night
+from ticketloom.operators.players import player_totals
 from ticketloom.plans.segmentation import player_profiles_refresh
-from ticketloom.sources.readers import FILES_PER_BATCH_SETTING
+from ticketloom.sources.readers import FILES_PER_BATCH_SETTING, stream_table
 from ticketloom.streaming import amount_ranges
-from ticketloom.streaming.profiles import stream_player_profiles, stream_retailer_profiles
-from ticketloom.streaming.runner import TRIGGER_SETTING, run_in_two_steps
+from ticketloom.streaming.profiles import (
+    running_player_profiles,
+    stream_player_profiles,
+    stream_retailer_profiles,
+)
+from ticketloom.streaming.runner import TRIGGER_SETTING, run_in_two_steps, stream_into
 from ticketloom.streaming.scoring import stream_retailer_alerts
 
 
@@ -79,6 +84,30 @@ def test_sixty_players_cost_the_same_after_ten_times_the_history(spark, tmp_path
     assert_same_rows(profiles.drop("action"), Results(spark, tmp_path).sql_table("player_profiles"))
 
 
+def test_the_players_of_one_value_are_shuffled_side_by_side(spark, tmp_path, workspace, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    rows = purchases(np.random.default_rng(0).permutation(50), range(4))
+    data_dir = deliver(tmp_path, "player_transactions", rows)
+    with mock.patch("ticketloom.streaming.profiles.player_totals", wraps=player_totals) as totals:
+        running_player_profiles(stream_table(spark, data_dir, "player_transactions"))
+    first_seen = stream_into(totals.call_args.args[1], workspace, "first_seen").read().collect()
+    arrived = [(row.value, row.player_id) for row in first_seen]
+    assert len(arrived) == 50 * 5 and arrived == sorted(arrived)
+
+
+def test_a_refresh_counts_null_blank_and_resent_rows(spark, tmp_path, workspace, configure):
+    configure(FILES_PER_BATCH_SETTING, 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows = purchases([3, 1, 2], [2, 0, 1])
+    for name in ("player_id", "game_name", "game_sub_type"):
+        rows += [{**rows[0], name: text, "loaded_at": night(100)} for text in (None, "")]
+    rows.append({**rows[0], "calendar_date": None})
+    for delivered in (rows + rows, [], [{"loaded_at": night(0)}], rows[::-2]):
+        deliver(tmp_path, "player_transactions", delivered)
+    found = player_profiles_refresh(spark, str(tmp_path), workspace)
+    assert_same_rows(found, Results(spark, tmp_path).sql_table("player_profiles_refresh"))
+
+
 def test_one_claim_at_the_busiest_retailer_opens_few_of_its_amounts(spark, tmp_path, workspace):
     amounts = np.random.default_rng(0).uniform(1, 5000, 100_000).round(2)
     deliver(tmp_path, "retailer_claims", claims("hq", amounts))

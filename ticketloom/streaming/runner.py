@@ -102,18 +102,20 @@ def latest_by_key(workspace: Workspace, name: str, keys: Sequence[str]) -> Table
     return workspace.table(name, merge=merge)
 
 
-def first_occurrences(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def first_occurrences(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """Keep one row per key over the whole life of a stream, however late its copies come.
 
     Streaming deduplication shuffles every row it gets, so copies are first thinned out where they
-    are read. Otherwise a much-repeated key would flood one task.
+    are read. Otherwise a much-repeated key would flood one task. Nearby rows are also put in the
+    ``order`` of some of the keys, since like rows side by side compress better in the shuffle.
     """
+    rising = [(name, "ascending") for name in (*order, "row_min")]
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbered = pa.table({key: batch[key] for key in keys} | {"row": np.arange(len(batch))})
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+            yield batch.take(firsts.sort_by(rising)["row_min"].combine_chunks())
 
     return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(keys))
 
