@@ -10,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support import Results, assert_same_rows, day, deliver, night
-from ticketloom.operators.players import player_totals
+from tests.support import Results, assert_same_rows, day, deliver, input_table, night
+from ticketloom.operators.players import player_totals, seen_values
 from ticketloom.plans.segmentation import player_profiles_refresh
 from ticketloom.sources.readers import FILES_PER_BATCH_SETTING, stream_table
 from ticketloom.streaming import amount_ranges
@@ -108,6 +108,27 @@ def test_a_refresh_counts_null_blank_and_resent_rows(spark, tmp_path, workspace,
     assert_same_rows(found, Results(spark, tmp_path).sql_table("player_profiles_refresh"))
 
 
+def test_a_seen_value_adds_one_letter_to_its_text(spark):
+    seen = seen_values(input_table(spark, "player_transactions", purchases([7], [0])))
+    assert sorted(seen.collect()) == [("p7", "d19723"), ("p7", "gHeron")]
+
+
+def test_a_stream_counts_equal_texts_apart_by_column(spark, tmp_path, workspace, configure):
+    configure(FILES_PER_BATCH_SETTING, 1)
+    # Made-up names that look like a date, like one another, or like nothing at all.
+    texts = [None, "", "19723", "d19723", "2024-01-01", "g", "t", "Heron", "heron", "Heron "]
+    rows = [
+        {"player_id": player, "calendar_date": date, "game_name": text, "game_sub_type": text}
+        for player in ("a", "", None)
+        for date in (day(0), day(-20_000), None)
+        for text in texts
+    ]
+    for delivered in (rows[::2], [{"player_id": "blank"}], rows + rows):
+        deliver(tmp_path, "player_transactions", delivered)
+    found = stream_player_profiles(spark, str(tmp_path), workspace)
+    assert_same_rows(found, Results(spark, tmp_path).sql_table("player_profiles"))
+
+
 def test_one_claim_at_the_busiest_retailer_opens_few_of_its_amounts(spark, tmp_path, workspace):
     amounts = np.random.default_rng(0).uniform(1, 5000, 100_000).round(2)
     deliver(tmp_path, "retailer_claims", claims("hq", amounts))

@@ -60,8 +60,7 @@ def running_player_profiles(purchases: DataFrame, **extra: Column) -> DataFrame:
     The state holds one row of totals per player and one key per date, game and game type that a
     player was seen with, so no entry grows with a player's history.
     """
-    alike_together = ["feature", "value", "player_id"]
-    first_seen = first_occurrences(seen_values(purchases), SEEN_VALUE, alike_together)
+    first_seen = first_occurrences(seen_values(purchases), SEEN_VALUE, order=["value", "player_id"])
     totals = player_totals(purchases, first_seen, *(x.alias(name) for name, x in extra.items()))
     features = player_features(totals, F.col("last_date"), "last_date", *extra)
     return features.drop("days_since_last_txn")
