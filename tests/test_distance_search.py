@@ -10,12 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from tests.support import in_order, plan_of, population_of
+from tests.support import Results, assert_same_rows, deliver, in_order, plan_of, population_of
 from ticketloom.errors import NotConvergedError
 from ticketloom.functions.pivots import Tile, cut_into_balls
 from ticketloom.models.dbscan import DensitySettings, find_clusters
 from ticketloom.models.density_sweep import DensityGrid, cluster_sizes
 from ticketloom.models.detectors import dbscan_outlier, local_outlier_factor
+from ticketloom.operators import neighbour_index
 from ticketloom.operators.cell_tree import CELL_ROWS_SETTING
 from ticketloom.operators.components import connected_components
 from ticketloom.operators.neighbour_descent import DescentSettings, _RecallGauge, _Search
@@ -253,6 +254,41 @@ def test_density_scores_are_exact(awkward):
     np.testing.assert_allclose(found.mean_distance, remoteness, atol=1e-12)
 
 
+def test_a_core_point_shuffles_only_the_neighbours_that_it_is_scored_by(spark):
+    population, _ = population_of(spark, np.random.default_rng(0).normal(size=(200, 2)))
+    with watching(neighbour_index, "merged_lists") as merges:
+        dbscan_outlier(population, DensitySettings(100.0, 50))
+    found = merges.call_args.args[1]
+    assert [len(row.nearest) for row in found.collect()] == [5] * 200
+
+
+def test_a_list_that_fills_up_across_tiles_keeps_its_very_nearest(spark, configure, monkeypatch):
+    configure(CELL_ROWS_SETTING, 20)
+    monkeypatch.setattr(neighbour_index, "_MAX_CELLS", 6)
+    population, points = population_of(spark, np.random.default_rng(0).normal(size=(400, 2)))
+    lists = population.index.nearest(20, 3, within=0.5)
+    found = in_order(lists.select("id", "is_full", "nearest.distance"))
+    assert max(population.index.tiles_by_cell) > 1 and 0 < found.is_full.sum() < len(found) == 400
+    for row, distances in zip(found.itertuples(), np.sort(brute_force.distances(points, points))):
+        near = distances[distances <= 0.5]
+        assert row.is_full == (len(near) >= 20)
+        np.testing.assert_allclose(row.distance, near[:3] if row.is_full else near, atol=1e-12)
+
+
+def test_detection_metrics_of_null_blank_and_resent_claims(spark, tmp_path):
+    data_dir = deliver(tmp_path, "retailer_claims", [])
+    assert anomalies.detection_metrics(spark, data_dir).isEmpty()
+    amounts = [*range(70), 5, 5, 900, 4000, None, np.nan]
+    rows = [
+        {"location_id": f"r{n}", "claim_amount": amount, "is_anomalous": n > 71 or None}
+        for n, amount in enumerate(amounts)
+    ]
+    rows += [rows[0], {"location_id": ""}, {"claim_amount": 7, "is_anomalous": True}, {}]
+    deliver(tmp_path, "retailer_claims", rows)
+    wanted = Results(spark, tmp_path).sql_table("detection_metrics")
+    assert_same_rows(anomalies.detection_metrics(spark, data_dir), wanted)
+
+
 @pytest.mark.parametrize(("metric", "norm"), [("euclidean", 2), ("chebyshev", np.inf)])
 def test_density_scores_where_a_core_has_fewer_than_five_members(spark, metric, norm):
     population, points = population_of(spark, np.random.default_rng(0).normal(size=(80, 2)))

detection_metrics: shuffle five neighbours of a core point, not fifty

Symptom: Scoring 26 MB of claims shuffled 208 MB.
Evidence: The largest exchange, 42 MB, held the density detector's lists of up to 50 neighbours per point and tile, although a core point is scored by its nearest five.
Fix: A list that fills up is marked as full and cut to five before it is shuffled, and its point then searches no farther than the fifth. Other points keep their whole lists.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1028 -> 1008 s, shuffle 3.10 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 3722 -> 2852 s, shuffle 17.56 -> 12.01 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 64 -> 53 s, peak JVM execution memory of a task 909 -> 909 MB; with hot keys, at 1 GB of input CPU 1123 -> 862 s, shuffle 2.90 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 219 -> 219 MB.

@@ -112,11 +112,12 @@ def _marked_by_density(population: Population, settings: DensitySettings) -> Dat
         return materialize(clusters.selectExpr("id", is_noise, "double(NULL) AS mean_distance"))
 
     k = max(settings.min_points, DENSE_NEIGHBOURS)
-    n_near = F.expr("aggregate(nearest, 0L, (so_far, entry) -> so_far + entry.copies)")
+    n_listed = F.expr("aggregate(nearest, 0L, (so_far, entry) -> so_far + entry.copies)")
+    n_near = F.when(F.col("is_full"), k).otherwise(n_listed)
     is_core = n_near >= settings.min_points
     # A point that is not core has so few neighbours that all of them are listed.
     near = materialize(
-        population.index.nearest(k, within=settings.radius).select(
+        population.index.nearest(k, DENSE_NEIGHBOURS, within=settings.radius).select(
             "id",
             is_core.alias("is_core"),
             F.when(n_near >= k, _mean_distance()).alias("mean_distance"),

@@ -85,6 +85,7 @@ class NeighbourIndex:
     def nearest(
         self,
         k: int,
+        kept: int | None = None,
         *,
         of: DataFrame | None = None,
         targets: "NeighbourIndex | None" = None,
@@ -94,20 +95,29 @@ class NeighbourIndex:
         """For each ``id``, or those ``of`` a table: its ``k`` ``nearest`` ``within`` a radius.
 
         A point finds itself too, unless the ``targets`` are a part of the index without it.
+
+        Given ``kept``, a point that finds all ``k`` is marked ``is_full`` and lists only so many.
+        The rest are dropped ahead of the shuffle, and it seeks no farther than its last entry.
         """
-        targets = targets or self
+        targets, full_size = targets or self, kept or k
         cells = targets.cells
 
         @F.arrow_udf("array<int>")
         def next_cells(vectors: pa.Array, reach: pa.Array, seen: pa.Array, n: pa.Array) -> pa.Array:
             return cells.next_cells(vectors, reach, seen, n[0].as_py())
 
+        def cut(lists: DataFrame) -> DataFrame:
+            is_full = F.col("is_full") | (F.size("nearest") == k)
+            entries = F.slice("nearest", 1, F.when(is_full, full_size).otherwise(k))
+            return lists.withColumns({"nearest": entries, "is_full": is_full})
+
         searching = (self.rows if of is None else self._rows_of(of)).selectExpr(
             "id",
             "struct(vector, ball, CAST(array() AS array<int>) AS visited) AS query",
             f"CAST(array() AS {NEAREST}) AS nearest",
+            "false AS is_full",
         )
-        reach = F.least(reach_of(k), F.lit(within))
+        reach = F.least(F.when(F.col("is_full"), reach_of(full_size)), F.lit(within))
         finished, n_unvisited, quota = [], np.count_nonzero(cells.sizes), 1
         while n_unvisited > 0:
             due = next_cells("query.vector", "reach", "query.visited", F.lit(quota))
@@ -118,11 +128,13 @@ class NeighbourIndex:
                 break
             finished.append(routed.where("size(due) = 0"))
             asked = F.col("query").withField("visited", F.concat("query.visited", "due"))
-            waiting = routed.where("size(due) > 0").select("id", asked.alias("query"), "nearest")
-            searching = merged_lists(waiting, targets._visit(routed, loads, k, effort), k)
+            waiting = routed.where("size(due) > 0").withColumn("query", asked).drop("reach", "due")
+            found = targets._visit(routed, loads, k, effort).withColumn("is_full", F.lit(False))
+            any_full = F.bool_or("is_full").alias("is_full")
+            searching = cut(merged_lists(waiting, cut(found), k, any_full))
             n_unvisited, quota = n_unvisited - quota, 4 * quota
-        parts = (part.select("id", "nearest") for part in (*finished, searching))
-        return reduce(DataFrame.union, parts)
+        columns = ["id", "nearest", "is_full"] if kept else ["id", "nearest"]
+        return reduce(DataFrame.union, (part.select(columns) for part in (*finished, searching)))
 
     def _visit(
         self, routed: DataFrame, loads: Mapping[int, int], k: int, effort: Effort | None
@@ -166,8 +178,11 @@ def reach_of(k: int) -> Column:
     return F.coalesce(F.get("nearest", k - 1)["distance"] + 2 * TIE, F.lit(math.inf))
 
 
-def merged_lists(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
-    """Each ``id`` and ``query`` with the ``k`` ``nearest`` of its own list and the found ones."""
+def merged_lists(queries: DataFrame, found: DataFrame, k: int, *extra: Column) -> DataFrame:
+    """Each ``id`` and ``query`` with the ``k`` ``nearest`` of its own list and the found ones.
+
+    Any ``extra`` aggregates follow.
+    """
     entries = F.array_distinct(F.flatten(F.collect_list("nearest")))
     return (
         queries.unionByName(found, allowMissingColumns=True)
@@ -175,6 +190,7 @@ def merged_lists(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
         .agg(
             F.any_value("query", True).alias("query"),
             F.slice(F.sort_array(entries), 1, k).alias("nearest"),
+            *extra,
         )
     )
 
