@@ -22,6 +22,7 @@ from ticketloom.operators.components import connected_components
 from ticketloom.operators.neighbour_descent import DescentSettings, _RecallGauge, _Search
 from ticketloom.operators.neighbour_index import Effort, NeighbourIndex
 from ticketloom.operators.neighbours import nearest_peers
+from ticketloom.operators.scaling import Population
 from ticketloom.operators.spatial import PointIndex
 from ticketloom.plans import anomalies
 from ticketloom.runtime import MAX_GROUP_ROWS_SETTING, local_table
@@ -64,6 +65,25 @@ def test_nearest_peers_are_exact(awkward):
     np.testing.assert_allclose(found.distance, distances.ravel(), atol=1e-12)
 
 
+def test_only_lists_that_involve_equal_profiles_are_handed_on(spark):
+    population, points = population_of(spark, np.array([*range(50), 0])[:, None])
+    with watching(Population, "to_members") as handed:
+        found = in_order(nearest_peers(population, 2))
+    assert list(in_order(handed.call_args.args[1]).id) == ["m00000", "m00001"]
+    assert sorted(population.copies.collect()) == [("m00000", "m00000"), ("m00000", "m00050")]
+    wanted = brute_force.nearest(points, 2)[0]
+    np.testing.assert_array_equal(row_numbers(found.neighbour_id), wanted.ravel())
+
+
+def test_a_hot_profile_that_ties_push_out_of_its_own_list_reaches_all_copies(spark, configure):
+    configure(MAX_GROUP_ROWS_SETTING, 100)
+    values = [0, 1e-12, 2e-12, 3e-12, *[4e-12] * 30, 5, 9]
+    population, points = population_of(spark, np.array(values)[:, None])
+    found, wanted = in_order(nearest_peers(population, 2)), brute_force.nearest(points, 2)[0]
+    assert population.distinct.size == 7
+    np.testing.assert_array_equal(row_numbers(found.neighbour_id), wanted.ravel())
+
+
 @pytest.mark.parametrize("size", [1, 2, 4])
 def test_a_small_population_lists_everyone_else(spark, size):
     population, _ = population_of(spark, np.array([[1.0], [1.0], [2.0], [5.0]])[:size])

detection_metrics: reshuffle only what involves equal profiles

Symptom: As soon as two retailers had equal profiles, the results of all of them were shuffled again to reach the copies.
Evidence: For 155 copies among 19,999 retailers, all neighbour lists moved twice (20 MB), and all vectors moved several times for each detector (17 MB).
Fix: The members that share a profile are matched once and get their results by id. Lists that involve no such profile pass straight through. Hot profiles are still salted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1028 -> 1008 s, shuffle 3.10 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 3722 -> 2852 s, shuffle 17.56 -> 12.01 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 64 -> 53 s, peak JVM execution memory of a task 909 -> 909 MB; with hot keys, at 1 GB of input CPU 1123 -> 862 s, shuffle 2.90 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 219 -> 219 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketloom.operators.neighbour_descent import DescentSettings, approximate_nearest
 from ticketloom.operators.scaling import Population
 from ticketloom.operators.skew import lookup
+from ticketloom.runtime import materialize
 
 N_NEIGHBOURS = 20
 
@@ -28,7 +29,7 @@ def nearest_peers(
         lists = population.index.nearest(k + 1)
     else:
         lists = _approximate_lists(population, k + 1, approximately)
-    shared = population.to_members(_naming_all_copies(lists, population, k + 1))
+    shared = _lists_by_member(lists, population, k + 1)
     others = F.slice(F.filter("nearest", lambda entry: entry["id"] != F.col(owner)), 1, k)
     return shared.select(owner, F.posexplode(others)).select(
         owner,
@@ -47,15 +48,25 @@ def _approximate_lists(population: Population, k: int, settings: DescentSettings
     return lists.where(~is_short).union(population.index.nearest(k, of=lists.where(is_short)))
 
 
+def _lists_by_member(lists: DataFrame, population: Population, k: int) -> DataFrame:
+    """Give every member a list. Only the lists that involve equal profiles are shuffled for it."""
+    if population.distinct.size == population.size:
+        return population.to_members(lists)
+    lists = materialize(lists)
+    # Ties can push a point out of its own list, which then doesn't tell whether it has copies.
+    is_final = F.expr("array_max(nearest.copies) = 1 AND array_contains(nearest.id, id)")
+    final = lists.where(is_final).withColumnRenamed("id", population.id_column)
+    rebuilt = population.to_members(_naming_all_copies(lists.where(~is_final), population, k))
+    return final.unionByName(rebuilt, allowMissingColumns=True)
+
+
 def _naming_all_copies(lists: DataFrame, population: Population, k: int) -> DataFrame:
     """Turn lists of distinct points into lists of members. Only ``k`` copies can win a tie."""
-    if population.distinct.size == population.size:
-        return lists
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    firsts = population.members.rows.withColumn("copy", copy).where(F.col("copy") <= k)
-    copied = firsts.groupBy("vector").agg(F.min("id"), F.collect_list("id")).toDF("_", "id", "ids")
+    copy = F.row_number().over(Window.partitionBy("id").orderBy("member"))
+    firsts = population.copies.withColumn("copy", copy).where(F.col("copy") <= k)
+    copied = firsts.groupBy("id").agg(F.collect_list("member").alias("ids"))
     entries = lists.selectExpr("id AS asker", "inline(nearest)")
-    entries = lookup(entries, copied.where("size(ids) > 1").drop("_"), ["id"], ["asker"])
+    entries = lookup(entries, copied, ["id"], ["asker"])
     named = entries.withColumn("id", F.explode(F.coalesce("ids", F.array("id"))))
     nearest = F.sort_array(F.collect_list(F.struct("tie_class", "id", "distance")))
     return named.groupBy("asker").agg(F.slice(nearest, 1, k)).toDF("id", "nearest")

@@ -92,7 +92,9 @@ class Population:
         self.scaling = Scaling.fit(self.profiles, features)
         self.size = self.scaling.n_rows
         self._lock, self._index_lock = threading.Lock(), threading.Lock()
+        self._copies_lock = threading.Lock()
         self._distinct: Points | None = None
+        self._copies: DataFrame | None = None
         self._index: NeighbourIndex | None = None
 
     @property
@@ -114,6 +116,17 @@ class Population:
                 self._distinct = Points(rows, rows.count())
         return self._distinct
 
+    @property
+    def copies(self) -> DataFrame:
+        """Every ``member`` that shares its profile, with the ``id`` of its distinct point."""
+        with self._copies_lock:
+            if self._copies is None:
+                shared = self.distinct.rows.where("copies > 1").select("id", "vector")
+                members = self.members.rows.withColumnRenamed("id", "member")
+                matched = salted_join(members, shared, ["vector"], ["member"], "inner")
+                self._copies = materialize(matched.select("id", "member"))
+        return self._copies
+
     @property
     def index(self) -> NeighbourIndex:
         """The distinct points, stored for neighbour searches. There must be at least one."""
@@ -129,9 +142,10 @@ class Population:
         """
         if self.distinct.size == self.size:
             return results.withColumnRenamed("id", self.id_column)
-        by_vector = self.distinct.rows.select("id", "vector").join(results, "id").drop("id")
-        joined = salted_join(self.members.rows, materialize(by_vector), ["vector"], ["id"], "inner")
-        return joined.drop("vector").withColumnRenamed("id", self.id_column)
+        results, others = materialize(results), self.copies.where("member IS DISTINCT FROM id")
+        copied = salted_join(others, results, ["id"], ["member"], "inner").drop("id")
+        own = results.withColumnRenamed("id", "member")
+        return copied.unionByName(own).withColumnRenamed("member", self.id_column)
 
 
 def _filled(feature: str) -> str:
